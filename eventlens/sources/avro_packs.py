@@ -1,0 +1,218 @@
+"""Sorting the blocks of arbitrary Avro files into scratch files of one schema each.
+
+Spark's reader wants one schema per scan, takes a cut-off file for a short one, and is slow on
+small files. So tasks first check each file's framing and copy its blocks, still encoded, into
+*packs*: a few large files per schema. A pack's record is one source block and the path it came
+from; a block's bytes already are the encoding of an array of its records.
+"""
+
+import hashlib
+import io
+import json
+from collections.abc import Collection, Iterator
+from contextlib import ExitStack
+from functools import lru_cache, partial
+from typing import NamedTuple
+
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventlens import avro_schema
+from eventlens.avro_schema import Schema
+from eventlens.operators.keyed import union_all
+from eventlens.schemas import record
+from eventlens.sources.avro_container import (
+    ContainerReader,
+    ContainerWriter,
+    DamagedFile,
+    encode_bytes,
+    encode_long,
+)
+from eventlens.sources.file_access import CHUNK_BYTES, open_seekable, replacing
+from eventlens.sources.scratch import stage, stage_counted
+from eventlens.sources.sinks import avro_reader
+from eventlens.sources.tasks import Row, map_rows, share_out
+
+MAX_SCHEMAS = 1000
+
+_RANGE_COLUMNS = ["file_path", "size_bytes", "modified_ms", "start", "end"]
+_REPORT_SCHEMA = (
+    "file_path string, size_bytes bigint, modified_ms bigint, start bigint, end bigint, "
+    "schema_json string, record_name string, fields array<struct<name:string,type:string>>, "
+    "codec string, n_records bigint, damage string, pack string"
+)
+
+
+class Packed(NamedTuple):
+    """What was found in each byte range of the files, and the schemas that have packs."""
+
+    ranges: DataFrame
+    schemas: list[str]
+
+
+def pack_files(
+    files: DataFrame, folder: str, record_names: Collection[str] | None, split_bytes: int
+) -> Packed:
+    """Pack listed files into ``folder``, leaving every pack there readable from end to end.
+
+    Only files that can hold one of ``record_names`` are read past their header; None means all.
+    A file larger than ``split_bytes`` is shared among tasks.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(split_bytes))
+    ranges = files.withColumn("start", F.explode(starts)).withColumn(
+        "end", F.least(F.col("start") + split_bytes, "size_bytes")
+    )
+
+    def pack(chosen: DataFrame, alone: bool) -> DataFrame:
+        shares = share_out(chosen.select(*_RANGE_COLUMNS), F.col("end") - F.col("start"))
+        work = partial(_pack_ranges, folder, record_names, alone)
+        return stage(map_rows(shares, work, _REPORT_SCHEMA), "avro-ranges")
+
+    report = pack(ranges, alone=False)
+    schemas = _packed_schemas(report)
+
+    # An undecodable block hides the rest of its pack, so the pack's ranges are tried one by one.
+    suspects = _empty_unreadable_packs(report, folder, schemas, "shared-*")
+    if suspects is None:
+        return Packed(report, schemas)
+    culprits = _empty_unreadable_packs(pack(suspects, alone=True), folder, schemas, "alone-*")
+    if culprits is None:
+        return Packed(report, schemas)
+    damage = F.lit("a block does not decode by the file's schema")
+    return Packed(report.unionByName(culprits.withColumn("damage", damage)), schemas)
+
+
+def read_packs(spark: SparkSession, folder: str, schema_json: str, **options: str) -> DataFrame:
+    """One row per packed block of a schema: its ``records`` and their ``file_path``."""
+    layout = _layout(schema_json.encode())
+    reader = avro_reader(spark, layout.pack_schema).options(**options)
+    return reader.load(f"{folder}/{layout.folder_name}")
+
+
+def _packed_schemas(report: DataFrame) -> list[str]:
+    distinct = report.where(F.col("pack").isNotNull()).select("schema_json").distinct()
+    schemas = sorted(row.schema_json for row in distinct.take(MAX_SCHEMAS + 1))
+    if len(schemas) > MAX_SCHEMAS:
+        raise ValueError(f"more than {MAX_SCHEMAS} different schemas; use narrower patterns")
+    return schemas
+
+
+def _empty_unreadable_packs(
+    report: DataFrame, folder: str, schemas: list[str], pack_pattern: str
+) -> DataFrame | None:
+    """Decode the packs, empty those that give other counts than declared, return their ranges."""
+    if not schemas:
+        return None
+
+    def decoded(schema_json: str) -> DataFrame:
+        options = {"ignoreCorruptFiles": "true", "pathGlobFilter": pack_pattern}
+        return read_packs(report.sparkSession, folder, schema_json, **options).select(
+            F.col("_metadata.file_name").alias("pack"),
+            "file_path",
+            (-F.size("records")).cast("long").alias("n_records"),
+        )
+
+    declared = report.where(F.col("pack").isNotNull()).select("pack", "file_path", "n_records")
+    balance = union_all([declared, *map(decoded, schemas)]).groupBy("pack", "file_path").sum()
+    unreadable, count = stage_counted(
+        balance.where(F.col("sum(n_records)") != 0).select("pack"), "unreadable-packs"
+    )
+    if not count:
+        return None
+    ranges = report.join(unreadable, "pack", "left_semi")
+    packs = ranges.select("pack", "schema_json").distinct()
+    stage(map_rows(packs, partial(_empty_packs, folder), "pack string"), "emptied-packs")
+    return ranges
+
+
+class _Layout(NamedTuple):
+    """What follows from a header's schema, however the header spells it."""
+
+    description: Row
+    record_names: frozenset[str]
+    pack_schema: Schema
+    folder_name: str
+
+
+@lru_cache(maxsize=MAX_SCHEMAS)
+def _layout(schema_text: bytes) -> _Layout:
+    try:
+        schema = avro_schema.resolve(json.loads(schema_text))
+    except ValueError as error:
+        raise DamagedFile(f"unreadable schema: {error}") from error
+    schema_json = avro_schema.to_json(schema, defaults=False)
+    fields = schema["fields"] if avro_schema.kind(schema) == "record" else []
+    description = {
+        "schema_json": schema_json,
+        "record_name": avro_schema.type_name(schema),
+        "fields": [{"name": f["name"], "type": avro_schema.kind(f["type"])} for f in fields],
+    }
+    branches = schema if avro_schema.kind(schema) == "union" else [schema]
+    records = {"type": "array", "items": avro_schema.resolve(schema, logical_types=False)}
+    return _Layout(
+        description,
+        frozenset(map(avro_schema.type_name, branches)),
+        record("eventlens.PackedBlock", records=records, file_path="string"),
+        hashlib.sha256(schema_json.encode()).hexdigest()[:32],
+    )
+
+
+class _OpenPacks(ExitStack):
+    """One pack per schema. Names repeat when a task does, so a second attempt replaces the first."""
+
+    def __init__(self, folder: str, label: str) -> None:
+        super().__init__()
+        self._folder, self._label = folder, label
+        self._writers: dict[str, ContainerWriter] = {}
+
+    def name(self, layout: _Layout) -> str:
+        return f"{self._label}.{layout.folder_name}.avro"
+
+    def writer(self, layout: _Layout) -> ContainerWriter:
+        name = self.name(layout)
+        if name not in self._writers:
+            stream = self.enter_context(replacing(f"{self._folder}/{layout.folder_name}/{name}"))
+            self._writers[name] = ContainerWriter(stream, avro_schema.to_json(layout.pack_schema))
+        return self._writers[name]
+
+
+def _pack_ranges(
+    folder: str, record_names: Collection[str] | None, alone: bool, rows: Iterator[Row]
+) -> Iterator[Row]:
+    task = TaskContext.get().partitionId()
+    if alone:
+        groups = ((f"alone-{task}-{number}", [row]) for number, row in enumerate(rows))
+    else:
+        groups = [(f"shared-{task}", rows)]
+    for label, group in groups:
+        with _OpenPacks(folder, label) as packs:
+            for row in group:
+                yield _pack_range(row, packs, record_names)
+
+
+def _pack_range(row: Row, packs: _OpenPacks, record_names: Collection[str] | None) -> Row:
+    report = dict(row)
+    try:
+        with io.BufferedReader(open_seekable(row["file_path"]), CHUNK_BYTES) as stream:
+            source = ContainerReader(stream, row["size_bytes"])
+            layout = _layout(source.schema_text)
+            report.update(layout.description, codec=source.codec)
+            if record_names is not None and layout.record_names.isdisjoint(record_names):
+                return report
+            report.update(pack=packs.name(layout), n_records=0)
+            writer = packs.writer(layout)
+            ending = encode_long(0) + encode_bytes(row["file_path"].encode())
+            for count, content in source.blocks(row["start"], row["end"]):
+                writer.add_block(1, encode_long(count) + content + ending)
+                report["n_records"] += count
+    except DamagedFile as damage:
+        report["damage"] = str(damage)
+    return report
+
+
+def _empty_packs(folder: str, rows: Iterator[Row]) -> Iterator[Row]:
+    for row in rows:
+        with _OpenPacks(folder, row["pack"].partition(".")[0]) as packs:
+            packs.writer(_layout(row["schema_json"].encode()))
+        yield row
