@@ -49,11 +49,11 @@ class _Resolver:
         if isinstance(schema, str):
             return schema if schema in _SPARK_TYPES else self._look_up(schema, namespace)
         if isinstance(schema, list):
-            branches = [self.resolve(branch, namespace) for branch in schema]
-            labels = [type_name(branch) for branch in branches]
+            union = [self.resolve(branch, namespace) for branch in schema]
+            labels = [type_name(branch) for branch in union]
             if not labels or "union" in labels or len(set(labels)) < len(labels):
                 raise SchemaError(f"invalid union of {labels}")
-            return branches
+            return union
         schema_kind = schema["type"]
         logical = {key: schema[key] for key in self._kept_keys if key in schema}
         if schema_kind in _NAMED_KINDS:
@@ -148,19 +148,24 @@ def element(schema: Schema) -> Schema:
     return schema[_ELEMENT_KEYS[kind(schema)]]
 
 
+def branches(schema: Schema) -> list[Schema]:
+    """The branches of a union; any other type is its own only branch."""
+    return schema if kind(schema) == "union" else [schema]
+
+
 def value_branches(union: list) -> list[Schema]:
     """The branches that Spark tells apart: null is none, and a numeric pair is its wider type.
 
     Spark holds a union with one such branch as that branch's type, and any other as a struct of
     ``member0``, ``member1``, ... of which one is set.
     """
-    branches = [branch for branch in union if kind(branch) != "null"]
-    kinds = sorted(map(kind, branches))
+    values = [branch for branch in union if kind(branch) != "null"]
+    kinds = sorted(map(kind, values))
     if kinds == ["int", "long"]:
         return ["long"]
     if kinds == ["double", "float"]:
         return ["double"]
-    return branches or ["null"]
+    return values or ["null"]
 
 
 def spark_type(schema: Schema) -> T.DataType:

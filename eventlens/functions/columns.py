@@ -15,7 +15,7 @@ def as_column(value: ColumnOrName) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once, however often ``body`` mentions it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.transform(F.array(value), body)[0]
 
 
 def once(value: Column) -> Column:

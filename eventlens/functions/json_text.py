@@ -1,6 +1,6 @@
 """Reading and writing standard JSON, without the liberties that Spark's parser takes by default."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +14,6 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": UNPARSED,
 }
-_INTEGER = r"\A-?(?:0|[1-9][0-9]*)\z"
 _NUMBER = r"\A(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
 _MORE_DIGITS_THAN_A_LONG = 20
 
@@ -41,7 +40,8 @@ def whole_number(line: Column, key: str, value: Column) -> Column:
     """
     quoted = F.regexp_replace(line, rf'("\Q{key}\E"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
     as_written = top_level_texts(quoted, [key])[key]
-    return F.when(value.rlike(_INTEGER), value.try_cast("long")).when(
+    integer = value.try_cast("long")
+    return F.when(integer.cast("string") == value, integer).when(
         value.rlike(_NUMBER), let(as_written, _cut_toward_zero)
     )
 
@@ -76,6 +76,19 @@ def parse_document(text: Column, fields: str) -> Column:
     return let(read(f"{fields}, _end boolean"), first_item)
 
 
+def nested_fields(types: Mapping[str, str]) -> str:
+    """The DDL list that reaches each dotted path and gives it its type."""
+    leaves, branches = [], {}
+    for path, data_type in types.items():
+        name, _, rest = path.partition(".")
+        if rest:
+            branches.setdefault(name, {})[rest] = data_type
+        else:
+            leaves.append(f"`{name}` {data_type}")
+    structs = [f"`{name}` struct<{nested_fields(inner)}>" for name, inner in branches.items()]
+    return ", ".join(leaves + structs)
+
+
 def string_value(value: Column) -> Column:
     """The content of a variant that is a JSON string; null for every other type."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

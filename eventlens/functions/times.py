@@ -19,7 +19,6 @@ WEEK_MS = 7 * DAY_MS
 
 _LONG_MAX = 2**63 - 1
 _TIMESTAMP_MAX_MS = _LONG_MAX // 1000
-_DATE_MAX_MS = (2**31 - 1) * DAY_MS
 
 
 def to_millis(span: timedelta) -> int:
@@ -56,28 +55,19 @@ def elapsed(start_ms: ColumnOrName, end_ms: ColumnOrName) -> Column:
 def event_time(time_ms: ColumnOrName) -> Column:
     """The instant as a timestamp; null where a timestamp cannot hold it."""
     time_ms = as_column(time_ms)
-    in_range = time_ms.between(-_TIMESTAMP_MAX_MS, _TIMESTAMP_MAX_MS)
-    return F.timestamp_millis(F.when(in_range, time_ms))
+    return F.timestamp_millis(F.when(_fits_timestamp(time_ms), time_ms))
 
 
 def iso_instant(time_ms: ColumnOrName) -> Column:
     """The instant in UTC, like ``2024-02-01T07:59:59.999Z``.
 
-    An instant too far off to have a calendar date is written as its number.
+    An instant too far off for a timestamp is written as its number.
     """
     time_ms = as_column(time_ms)
-    in_day = F.pmod(time_ms, F.lit(DAY_MS))
-
-    def digits(unit_ms: int, modulus: int, width: int) -> Column:
-        return F.lpad(((in_day / unit_ms).cast("int") % modulus).cast("string"), width, "0")
-
-    text = F.concat(
-        F.date_from_unix_date(floor_div(time_ms, DAY_MS).cast("int")).cast("string"),
-        F.lit("T"),
-        F.concat_ws(":", digits(HOUR_MS, 24, 2), digits(MINUTE_MS, 60, 2), digits(SECOND_MS, 60, 2)),
-        F.lit("."),
-        digits(1, 1000, 3),
-        F.lit("Z"),
-    )
-    has_date = time_ms.between(-_DATE_MAX_MS, _DATE_MAX_MS)
-    return F.when(has_date, text).otherwise(time_ms.cast("string"))
+    wall_clock = F.timestamp_add("MILLISECOND", time_ms, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    text = F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    return F.when(_fits_timestamp(time_ms), text).otherwise(time_ms.cast("string"))
+
+
+def _fits_timestamp(time_ms: Column) -> Column:
+    return time_ms.between(-_TIMESTAMP_MAX_MS, _TIMESTAMP_MAX_MS)

@@ -4,6 +4,8 @@ The models are Spark ML pipelines: store one with ``save`` and get it back with
 ``PipelineModel.load`` to score new jobs without training again.
 """
 
+import math
+
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -12,8 +14,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.plans.joblogs.messages import FAILED, SUCCEEDED
+from eventlens.functions.times import HOUR_MS
+from eventlens.plans.joblogs.messages import FAILED, REQUEST, SUCCEEDED
 from eventlens.plans.jobreports.requests import unpack_request
+from eventlens.sources.tables import from_rows
 
 # The kinds of steps that shuffle data, which makes them slow and prone to fail.
 _HEAVY_STEPS = ("group", "combine")
@@ -28,6 +32,7 @@ _FEATURES = [
     "heavy_steps",
 ]
 _HASHED_FEATURES = 2**16
+_PENALTY_IN_EXAMPLES = 2.0
 _LONGEST_LOG_RUN = 43.0
 
 
@@ -66,20 +71,20 @@ def split_at(runs: DataFrame, time_ms: int) -> tuple[DataFrame, DataFrame]:
 
 
 def train_failure_model(runs: DataFrame) -> PipelineModel:
-    """Fit a logistic regression to ``decided`` runs with features."""
-    learner = LogisticRegression(family="binomial")
-    return _fit(learner, runs.withColumn("label", F.col("failed").cast("double")), prior_weight=2.0)
+    """Fit a logistic regression to ``decided`` runs with features; without any, odds are even."""
+    examples = runs.withColumn("label", F.col("failed").cast("double"))
+    return _fit(LogisticRegression(family="binomial"), examples, first_guesses=[0.0, 1.0])
 
 
 def train_run_time_model(runs: DataFrame) -> PipelineModel:
-    """Fit the logarithm of the run time to ``successful`` runs with features.
+    """Fit the log of the run time to ``successful`` runs with features; without any, an hour.
 
     A wrong clock can make a run look decades long, so the extremes are pulled in first.
     """
     logs = runs.withColumn("label", F.log("run_ms"))
     low, high = logs.approxQuantile("label", [0.01, 0.99], 0.001) or (None, None)
     examples = logs.withColumn("label", F.least(F.greatest("label", F.lit(low)), F.lit(high)))
-    return _fit(LinearRegression(solver="l-bfgs"), examples, prior_weight=2.0)
+    return _fit(LinearRegression(solver="l-bfgs"), examples, first_guesses=[math.log(HOUR_MS)])
 
 
 def predict_failure(model: PipelineModel, jobs: DataFrame) -> DataFrame:
@@ -98,15 +103,19 @@ def _category(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit("(unknown)"))
 
 
-def _fit(learner: Estimator, examples: DataFrame, prior_weight: float) -> PipelineModel:
+def _fit(learner: Estimator, examples: DataFrame, first_guesses: list[float]) -> PipelineModel:
     """Names are hashed, so the model has a fixed size and takes names it has never seen.
 
-    The penalty is worth ``prior_weight`` examples whatever their number, which pulls rare names
-    toward the average and leaves common ones to their own record.
+    The penalty is worth a fixed number of examples, which pulls rare names toward the average
+    and leaves common ones to their own record. Where there is no history yet, the model is fitted
+    to ``first_guesses``, the labels assumed for a job of which nothing is known.
     """
     n_examples = examples.count()
     if not n_examples:
-        raise ValueError("there are no past runs to learn from")
+        guesses = [{"label": label} for label in first_guesses]
+        schema = f"label double, project_id string, {REQUEST} string"
+        examples = with_features(from_rows(examples.sparkSession, guesses, schema))
+    penalty = _PENALTY_IN_EXAMPLES / max(n_examples, 1)
+    learner.setParams(regParam=penalty, standardization=False, tol=1e-4)
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
-    learner.setParams(regParam=prior_weight / n_examples, standardization=False, tol=1e-4)
     return Pipeline(stages=[hasher, learner]).fit(examples)

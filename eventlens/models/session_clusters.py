@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +39,14 @@ def cluster_sessions(profiles: DataFrame, k: int = 4, starts: int = 4) -> DataFr
     if n_sessions < 2:
         return profiles.withColumn("cluster_no", F.lit(0))
     positions = _with_positions(profiles)
-    fits = (partial(KMeans(k=k, seed=seed, maxIter=50, tol=1e-2).fit, positions) for seed in range(starts))
-    best = min(run_concurrently(profiles.sparkSession, fits), key=lambda m: m.summary.trainingCost)
-    return best.transform(positions).select(*profiles.columns, F.col("prediction").alias("cluster_no"))
+
+    def fit(seed: int) -> KMeansModel:
+        learner = KMeans(k=k, seed=seed, maxIter=50, tol=1e-2, predictionCol="cluster_no")
+        return learner.fit(positions)
+
+    models = run_concurrently(profiles.sparkSession, (partial(fit, seed) for seed in range(starts)))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(positions).select(*profiles.columns, "cluster_no")
 
 
 def _with_positions(profiles: DataFrame) -> DataFrame:
@@ -50,7 +55,9 @@ def _with_positions(profiles: DataFrame) -> DataFrame:
         "length": F.log1p(F.col("length_ms") / SECOND_MS),
         "errors": F.col("error_share"),
     }
-    moments = profiles.select(*(F.struct(F.avg(a), F.stddev_pop(a)).alias(n) for n, a in axes.items())).first()
+    moments = profiles.select(
+        *(F.struct(F.avg(axis), F.stddev_pop(axis)).alias(name) for name, axis in axes.items())
+    ).first()
 
     def standardized(name: str) -> Column:
         mean, deviation = moments[name]

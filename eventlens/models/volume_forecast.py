@@ -21,7 +21,8 @@ def forecast_week(points: DataFrame, start_ms: int, history_weeks: int = 8) -> D
     active = _with_calendar(hours).withColumn("day_total", day_total).where(F.col("day_total") > 0)
     history = stage(active, "history")
 
-    weights = history.groupBy("hour").agg(F.median(F.col("n_points") / F.col("day_total")).alias("weight"))
+    share_of_day = F.col("n_points") / F.col("day_total")
+    weights = history.groupBy("hour").agg(F.median(share_of_day).alias("weight"))
     levels = (
         history.join(weights, "hour")
         .groupBy("weekday")
@@ -31,7 +32,8 @@ def forecast_week(points: DataFrame, start_ms: int, history_weeks: int = 8) -> D
         _with_calendar(_hours(points, start_ms, start_ms + WEEK_MS))
         .join(weights, "hour", "left")
         .join(levels, "weekday", "left")
-        .select("hour_start_ms", F.coalesce(F.col("level") * F.col("weight"), F.lit(0.0)).alias("predicted_points"))
+        .select("hour_start_ms", (F.col("level") * F.col("weight")).alias("predicted_points"))
+        .fillna(0.0)
     )
 
 

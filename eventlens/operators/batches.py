@@ -6,19 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import WEEK_MS, floor_div
+from eventlens.sources.scratch import stage_folders
 
+BATCH = "batch_id"
 
-def pending_batches(
+
+def pending_rows(
     rows: DataFrame, done: Collection[int], span_ms: int = WEEK_MS, time: str = "received_ms"
-) -> Iterator[tuple[int, DataFrame]]:
-    """The batches ``floor(time / span_ms)`` that have rows and are not done, in ascending order.
+) -> DataFrame:
+    """The rows whose ``batch_id``, which is ``floor(time / span_ms)``, is not done yet.
 
-    Each is selected by a range, so a table stored in order of arrival is read once in total.
+    The others are left out by ranges of time, which reach the scan.
     """
-    spans = (
-        rows.groupBy(floor_div(time, span_ms).alias("batch_id"))
-        .agg(F.min(time), F.max(time))
-        .where(~F.col("batch_id").isin(list(done)))
-    )
-    for batch_id, first, last in sorted(spans.collect()):
-        yield batch_id, rows.where(F.col(time).between(first, last))
+    done = set(done)
+    firsts = sorted(batch_id for batch_id in done if batch_id - 1 not in done)
+    lasts = sorted(batch_id for batch_id in done if batch_id + 1 not in done)
+    for first, last in zip(firsts, lasts, strict=True):
+        rows = rows.where((F.col(time) < first * span_ms) | (F.col(time) >= (last + 1) * span_ms))
+    return rows.withColumn(BATCH, floor_div(time, span_ms))
+
+
+def each_batch(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """Each ``batch_id`` with its rows, ascending. The rows are computed once for all batches."""
+    schema = rows.drop(BATCH).schema
+    for batch_id, folder in stage_folders(rows, BATCH).items():
+        yield batch_id, rows.sparkSession.read.schema(schema).parquet(folder)

@@ -5,31 +5,38 @@ table, so a lost executor costs at most one step, and the joins read plain table
 partitions Spark can split around a hub.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.keyed import aggregate_by, union_all
 from eventlens.sources.scratch import stage, stage_counted
+from eventlens.sources.tasks import Row, map_rows
+
+_ENDS = ("source", "target")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, last_edges: int = 100_000) -> DataFrame:
     """Label each ``node`` that has a neighbour with its ``component``, one of that group's nodes.
 
     Directions are ignored. In each step every node merges into the member of its neighbourhood
     with the least hash, which shrinks the graph by a constant factor in expectation (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", ICDE 2020).
+    Brand and Todor, "In-database connected component analysis", ICDE 2020). Once at most
+    ``last_edges`` are left, one task finishes them, which saves the many smallest steps.
     """
-    edges, remaining = stage_counted(_simplified(edges), "edges")
-    merges = []
-    while remaining or not merges:
+    edges, merges = stage(_simplified(edges), "edges"), []
+    while True:
         merged = stage(_merge_targets(edges, seed=len(merges)), "merges")
         merges.append(merged)
-        for end in ("source", "target"):
+        for end in _ENDS:
             joined = edges.join(merged.withColumnRenamed("node", end), end)
             edges = joined.drop(end).withColumnRenamed("component", end)
         edges, remaining = stage_counted(_simplified(edges), "edges")
+        if remaining <= last_edges:
+            break
 
-    labels = merges.pop()
+    labels = stage(map_rows(edges.coalesce(1), _unite, merged.schema.toDDL()), "labels")
     for merged in reversed(merges):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
         labels = merged.join(later, "component", "left").select(
@@ -39,19 +46,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    ends = ("source", "target")
-    proper = edges.where(F.col("source") != F.col("target"))
-    return proper.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
+    ordered = F.least(*_ENDS).alias("source"), F.greatest(*_ENDS).alias("target")
+    return edges.where(F.col("source") != F.col("target")).select(*ordered).distinct()
+
+
+def _unite(edges: Iterator[Row]) -> Iterator[Row]:
+    """Union-find. A group is named after its least node, whatever the order of the edges."""
+    parents = {}
+
+    def root(node: object) -> object:
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for edge in edges:
+        least, other = sorted(root(edge[end]) for end in _ENDS)
+        parents[other] = least
+    for node in parents:
+        yield {"node": node, "component": root(node)}
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     ranked = (
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("source", "target")
-    )
-    offers = edges.select(
-        F.explode(F.array("source", "target")).alias("node"), F.least(*ranked).alias("offer")
+        for end in _ENDS
     )
+    offers = edges.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*ranked).alias("offer"))
     return aggregate_by(offers, ["node"], F.min("offer")["node"].alias("component"))
 
 
@@ -62,29 +83,31 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     which makes them exact. Shortcuts of doubling length, taken for as long as they help, carry
     them down long chains.
     """
-    proper = edges.where(F.col("source") != F.col("target")).select("source", "target")
+    proper = edges.where(F.col("source") != F.col("target")).select(*_ENDS)
     edges, n_edges = stage_counted(proper.distinct(), "edges")
     shortcuts = _Shortcuts(edges)
-    labels = origins.select(
+
+    # A label's stride is the length of the step that has just improved it, and 0 if none has.
+    starts = origins.select(
         "node",
         F.lit(0).cast("long").alias("hops"),
         F.col("node").alias("origin"),
         F.lit(1).cast("long").alias("stride"),
     )
-    labels, longest_stride = stage_counted(labels, "labels")
-    stride = 2
-    while longest_stride:
+    labels, stride = stage(starts, "labels"), 2
+    best = F.min(F.struct("hops", "origin", "stride")).alias("best")
+    while True:
         offers = [
             labels.withColumn("stride", F.lit(0)),
             _follow(labels.where(F.col("stride") > 0), edges, 1),
             _follow(labels, shortcuts.of_length(stride), stride),
         ]
-        best = F.min(F.struct("hops", "origin", "stride")).alias("best")
         improved = aggregate_by(union_all(offers), ["node"], best).select("node", "best.*")
         labels = stage(improved, "labels")
         (longest_stride,) = labels.select(F.max("stride")).first()
+        if not longest_stride:
+            return labels.drop("stride")
         stride = 2 * stride if 1 < longest_stride < n_edges else 2
-    return labels.drop("stride")
 
 
 def _follow(labels: DataFrame, links: DataFrame, length: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keying, reducing and gathering rows by a key, which may be a whole record."""
+"""Keying, reducing and joining rows by a key, which may be a whole record."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -6,13 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import ColumnOrName, as_column
-from eventlens.functions.times import floor_div
-from eventlens.operators.running import along_order, along_time, so_far
 from eventlens.sources.scratch import stage
 
-PAGE_SIZE = 250
-
-_PAGES_PER_BUNDLE = 1000
+KEY_HASH = "_key_hash"
 
 
 def key_by(rows: DataFrame, key: ColumnOrName, *, drop_null_keys: bool = False) -> DataFrame:
@@ -21,14 +17,17 @@ def key_by(rows: DataFrame, key: ColumnOrName, *, drop_null_keys: bool = False)
     return keyed.where(F.col("key").isNotNull()) if drop_null_keys else keyed
 
 
-def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """``groupBy(keys).agg(aggregates)`` for aggregates over text or structs.
+def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``KEY_HASH``, to be put in front of the keys wherever Spark sorts by them.
 
-    Spark computes those by sorting on the keys, and sorts fast only where the first eight bytes
-    differ. Ids tend to share a prefix, so a hash of the keys is put in front.
+    Spark sorts fast only where the first eight bytes differ, and ids tend to share a prefix.
     """
-    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
-    return hashed.groupBy("_key_hash", *keys).agg(*aggregates).drop("_key_hash")
+    return rows.withColumn(KEY_HASH, F.xxhash64(*keys) if keys else F.lit(0))
+
+
+def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(aggregates)`` for aggregates over text or structs, which need a sort."""
+    return with_key_hash(rows, keys).groupBy(KEY_HASH, *keys).agg(*aggregates).drop(KEY_HASH)
 
 
 def latest_by_key(
@@ -66,79 +65,3 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     for other in others:
         first = first.unionByName(other, allowMissingColumns=True)
     return first
-
-
-def group_values(
-    rows: DataFrame, keys: Sequence[str], *, time: str | None = None, page_size: int = PAGE_SIZE
-) -> DataFrame:
-    """Gather the other columns of each key into pages of sorted ``values``; see ``cogroup``."""
-    return cogroup({"values": rows}, keys, time=time, page_size=page_size)
-
-
-def cogroup(
-    inputs: Mapping[str, DataFrame],
-    keys: Sequence[str],
-    *,
-    time: str | None = None,
-    page_size: int = PAGE_SIZE,
-) -> DataFrame:
-    """Put the rows that several inputs have for each key side by side, without multiplying them.
-
-    Each input gives a key one bag of structs of its other columns, sorted, with repeats kept.
-    So that no row grows with the data, bags are cut into pages: the result has one row per key
-    and ``page_no``, with one possibly empty array per input.
-
-    ``time`` names a millisecond column that all inputs have. It then leads the order, and the
-    pages are numbered without sampling the data.
-    """
-    pieces = _page_pieces(_positions(inputs, keys, time), keys, page_size)
-
-    def page(name: str) -> Column:
-        copies = F.when(F.col(name).isNotNull(), F.array_repeat(name, F.col("_on_page")))
-        return F.sort_array(F.flatten(F.collect_list(copies))).alias(name)
-
-    return aggregate_by(pieces, [*keys, "_bundle", "page_no"], *map(page, inputs)).drop("_bundle")
-
-
-def _positions(inputs: Mapping[str, DataFrame], keys: Sequence[str], time: str | None) -> DataFrame:
-    """One row per distinct element, whose copies fill ``_first`` to ``_last`` of its bag."""
-
-    def elements(bag: int, name: str) -> DataFrame:
-        fields = [column for column in inputs[name].columns if column not in (*keys, time)]
-        element = F.struct(time, *fields) if time else F.struct(*fields)
-        return inputs[name].select(*keys, F.lit(bag).alias("_bag"), element.alias(name))
-
-    counted = (
-        union_all(elements(bag, name) for bag, name in enumerate(inputs))
-        .groupBy(*keys, "_bag", *inputs)
-        .agg(F.count("*").alias("_copies"))
-    )
-    bag_keys, filled = [*keys, "_bag"], so_far(F.sum, "_copies")
-    if time:
-        timed = counted.withColumn("_time", F.coalesce(*(F.col(name)[time] for name in inputs)))
-        placed = along_time(timed, bag_keys, ["_time", *inputs], _filled=filled)
-    else:
-        placed = along_order(counted, bag_keys, list(inputs), _filled=filled)
-    return placed.select(
-        *keys,
-        *inputs,
-        (F.col("_filled") - F.col("_copies")).alias("_first"),
-        (F.col("_filled") - 1).alias("_last"),
-    )
-
-
-def _page_pieces(positions: DataFrame, keys: Sequence[str], page_size: int) -> DataFrame:
-    """Cut runs of copies at page boundaries, spreading very long runs over tasks on the way."""
-
-    def cut(runs: DataFrame, name: str, size: int) -> DataFrame:
-        numbers = F.sequence(floor_div("_first", size), floor_div("_last", size))
-        return runs.withColumn(name, F.explode(numbers)).withColumns(
-            {
-                "_first": F.greatest("_first", F.col(name) * size),
-                "_last": F.least("_last", F.col(name) * size + size - 1),
-            }
-        )
-
-    bundles = cut(positions, "_bundle", page_size * _PAGES_PER_BUNDLE).repartition(*keys, "_bundle")
-    on_page = (F.col("_last") - F.col("_first") + 1).cast("int")
-    return cut(bundles, "page_no", page_size).withColumn("_on_page", on_page)

@@ -66,7 +66,8 @@ def _unlinked_sparse_states(links: DataFrame) -> DataFrame:
 def _bypass(links: DataFrame, exits: DataFrame) -> DataFrame:
     """Replace each link into a state of ``exits`` by links to wherever that state leads."""
     onward = exits.select(
-        F.col("state").alias("next_state"), F.struct("next_state", "ending", "weight").alias("onward")
+        F.col("state").alias("next_state"),
+        F.struct("next_state", "ending", "weight").alias("onward"),
     )
     unchanged = F.struct("next_state", "ending", F.lit(1.0).alias("weight"))
     return (

@@ -1,19 +1,21 @@
-"""Running aggregates per key that never bring a whole key to one task.
+"""Running aggregates per key that never bring a large key to one task.
 
 ``Window.partitionBy(key)`` sorts all rows of a key in a single task, which fails once one key
-holds a large share of the data. Here each key's order is cut into slices. A first window runs over
-one total per slice and yields what each slice inherits from the others; that goes into the slice
-as a seed row, and a second window runs within each slice.
+holds a large share of the data. Here such a key's order is cut into slices. A first window runs
+over one total per slice and yields what each slice inherits from the others; that goes into the
+slice as a seed row, and a second window runs within each slice.
 """
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import ColumnOrName, as_column
 from eventlens.functions.times import HOUR_MS, floor_div
+from eventlens.operators.hot_keys import isolate_hot_keys
+from eventlens.operators.keyed import KEY_HASH, aggregate_by, with_key_hash
 from eventlens.sources.scratch import stage
 
 Aggregate = Callable[[ColumnOrName], Column]
@@ -30,23 +32,52 @@ class Running(NamedTuple):
 
     aggregate: Aggregate
     value: Column
-    forward: bool
+    direction: Callable[[str], Column]
     inclusive: bool
 
 
 def so_far(aggregate: Aggregate, value: ColumnOrName) -> Running:
     """Aggregate the row itself and all earlier rows of its key."""
-    return Running(aggregate, as_column(value), forward=True, inclusive=True)
+    return Running(aggregate, as_column(value), F.asc, inclusive=True)
 
 
 def before(aggregate: Aggregate, value: ColumnOrName) -> Running:
     """Aggregate the earlier rows of a key. The ``max`` of a struct led by the order is ``lag``."""
-    return Running(aggregate, as_column(value), forward=True, inclusive=False)
+    return Running(aggregate, as_column(value), F.asc, inclusive=False)
 
 
 def after(aggregate: Aggregate, value: ColumnOrName) -> Running:
     """Aggregate the later rows of a key. The ``min`` of a struct led by the order is ``lead``."""
-    return Running(aggregate, as_column(value), forward=False, inclusive=False)
+    return Running(aggregate, as_column(value), F.desc, inclusive=False)
+
+
+class Along(Protocol):
+    """Adds running aggregates like ``along_time``, for keys that are settled already."""
+
+    def __call__(self, rows: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame: ...
+
+
+def per_timeline(
+    rows: DataFrame,
+    keys: Sequence[str],
+    job: Callable[[DataFrame, Along], DataFrame],
+    slice_ms: int = HOUR_MS,
+) -> DataFrame:
+    """Run a ``job`` that follows each key through time, where most keys are small and some huge.
+
+    The job is written once, in terms of the ``Along`` it is handed. That is a plain window for
+    the usual keys, which so need one shuffle in all, and ``along_time`` for the hot ones.
+    """
+
+    def whole(part: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame:
+        return _accumulate(_with_values(part, columns), keys, order, columns)
+
+    def sliced(part: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame:
+        return along_time(part, keys, order, slice_ms=slice_ms, **columns)
+
+    return isolate_hot_keys(
+        rows, keys, usual=lambda part: job(part, whole), hot=lambda part: job(part, sliced)
+    )
 
 
 def along_time(
@@ -63,7 +94,8 @@ def along_time(
     windows whatever the size of the data: an hour has 3.6 million milliseconds, and a century
     has fewer than a million hours.
     """
-    return _scan(rows.withColumn(_SLICE, floor_div(order[0], slice_ms)), keys, order, columns)
+    sliced = rows.withColumn(_SLICE, floor_div(order[0], slice_ms))
+    return _accumulate_in_slices(sliced, keys, order, columns)
 
 
 def along_order(
@@ -75,35 +107,42 @@ def along_order(
     more shuffle and a scratch table that pins the sampled boundaries.
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    return _scan(stage(ranged, "slices"), keys, order, columns)
+    return _accumulate_in_slices(stage(ranged, "slices"), keys, order, columns)
 
 
-def _scan(
+def _accumulate_in_slices(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]
 ) -> DataFrame:
-    def across_slices(name: str, running: Running) -> Column:
-        direction = F.asc if running.forward else F.desc
-        window = Window.partitionBy(*keys).orderBy(direction(_SLICE))
-        return running.aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-    def within_slice(name: str, running: Running) -> Column:
-        direction = F.asc if running.forward else F.desc
-        window = Window.partitionBy(_SLICE, *keys).orderBy(F.desc(_IS_SEED), *map(direction, order))
+    values = _with_values(sliced, columns)
+    totals = aggregate_by(
+        values, [_SLICE, *keys], *(r.aggregate(name).alias(name) for name, r in columns.items())
+    )
+    other_slices = {name: running._replace(inclusive=False) for name, running in columns.items()}
+    inherited = _accumulate(totals, keys, [_SLICE], other_slices)
+    seeds = inherited.dropna(how="all", subset=list(columns)).withColumn(_IS_SEED, F.lit(True))
+
+    seeded = values.withColumn(_IS_SEED, F.lit(False)).unionByName(seeds, allowMissingColumns=True)
+    accumulated = _accumulate(seeded, [_SLICE, *keys], order, columns, first=[F.desc(_IS_SEED)])
+    return accumulated.where(~F.col(_IS_SEED)).drop(_SLICE, _IS_SEED)
+
+
+def _with_values(rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
+    return rows.withColumns({name: running.value for name, running in columns.items()})
+
+
+def _accumulate(
+    values: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: dict[str, Running],
+    first: Sequence[Column] = (),
+) -> DataFrame:
+    """Replace each value by its running aggregate, in one window per key."""
+
+    def accumulated(name: str, running: Running) -> Column:
+        window = Window.partitionBy(KEY_HASH, *keys).orderBy(*first, *map(running.direction, order))
         frame = window.rowsBetween(Window.unboundedPreceding, 0 if running.inclusive else -1)
         return running.aggregate(name).over(frame)
 
-    values = sliced.withColumns({name: running.value for name, running in columns.items()})
-    seeds = (
-        values.groupBy(_SLICE, *keys)
-        .agg(*(running.aggregate(name).alias(name) for name, running in columns.items()))
-        .withColumns({name: across_slices(name, running) for name, running in columns.items()})
-        .dropna(how="all", subset=list(columns))
-        .withColumn(_IS_SEED, F.lit(True))
-    )
-    return (
-        values.withColumn(_IS_SEED, F.lit(False))
-        .unionByName(seeds, allowMissingColumns=True)
-        .withColumns({name: within_slice(name, running) for name, running in columns.items()})
-        .where(~F.col(_IS_SEED))
-        .drop(_SLICE, _IS_SEED)
-    )
+    results = {name: accumulated(name, running) for name, running in columns.items()}
+    return with_key_hash(values, keys).withColumns(results).drop(KEY_HASH)

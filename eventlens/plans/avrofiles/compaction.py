@@ -60,9 +60,10 @@ def compact_files(
 
 def _versions(catalog: DataFrame) -> list[Row]:
     """The totals of each distinct schema, of which an ``AvroFolder`` has a checked number."""
-    declarations = F.transform("fields", lambda field: F.concat_ws(":", field["name"], field["type"]))
+    declared = F.transform("fields", lambda field: F.concat_ws(":", field["name"], field["type"]))
+    signature = F.array_join(declared, ",").alias("signature")
     return (
-        catalog.groupBy("schema_json", "record_name", F.array_join(declarations, ",").alias("signature"))
+        catalog.groupBy("schema_json", "record_name", signature)
         .agg(
             F.count("*").alias("n_files_in"),
             F.sum("n_records").alias("n_records"),

@@ -21,6 +21,8 @@ from eventlens.sources.sinks import check_shards, read_avro, write_avro, write_p
 from eventlens.sources.storage import require_paths
 from eventlens.sources.tables import no_rows
 
+_TEXT_SCHEMA = "file_path string, record_name string, json_text string"
+
 
 def scan_wide(files: DataFrame, wide: Schema = LEFT_AND_RIGHT) -> Scan:
     """Read the files of the types nested in ``wide`` as wide records."""
@@ -77,11 +79,14 @@ def json_texts(spark: SparkSession, folder: AvroFolder, *, indented: bool = Fals
         )
         for schema_json, schema in folder.schemas.items()
     )
-    return union_all([no_rows(spark, "file_path string, record_name string, json_text string"), *texts])
+    return union_all([no_rows(spark, _TEXT_SCHEMA), *texts])
 
 
 def _publish(output_path: str, write_records: Callable[[str], None], rejected: DataFrame) -> str:
     path = f"{output_path}/records"
-    writes = [lambda: write_records(path), lambda: write_parquet(rejected, f"{output_path}/rejected")]
+    writes = [
+        lambda: write_records(path),
+        lambda: write_parquet(rejected, f"{output_path}/rejected"),
+    ]
     run_concurrently(rejected.sparkSession, writes)
     return path

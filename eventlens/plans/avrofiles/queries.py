@@ -12,6 +12,7 @@ from eventlens.sources.avro_folder import AvroFolder, scan_avro, scan_avro_mixed
 from eventlens.sources.blobs import unpack_files
 from eventlens.sources.listing import list_files
 from eventlens.sources.scratch import scratch_path
+from eventlens.sources.sinks import write_parquet
 from eventlens.sources.tables import read_table
 
 
@@ -34,7 +35,9 @@ class _Inbox:
 def avro_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log entries of all schema versions, read against the current one."""
     inbox = _Inbox(spark, data_dir)
-    return inbox.with_table_paths(scan_avro(inbox.files(), LOG_ENTRY).records)
+    records, rejected = scan_avro(inbox.files(), LOG_ENTRY)
+    write_parquet(rejected, scratch_path(spark, "rejected"))
+    return inbox.with_table_paths(records)
 
 
 def avro_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventlens.avro_schema import spark_type
 from eventlens.functions.times import DAY_MS, day_start, floor_div
-from eventlens.operators.batches import pending_batches
+from eventlens.operators.batches import each_batch, pending_rows
 from eventlens.plans.joblogs.messages import is_creation
 from eventlens.plans.joblogs.parsing import parse_lines
 from eventlens.schemas import ARCHIVED_MESSAGE, field_names
@@ -56,23 +56,14 @@ class MessageArchive:
 
     def catch_up(self, lines: DataFrame) -> None:
         """Load each week of arrival that is not loaded yet. Pass complete weeks only."""
-        for batch_id, batch in pending_batches(lines, self.batch_ids):
-            self.load(batch, batch_id)
+        for batch_id, batch in each_batch(_parsed(pending_rows(lines, self.batch_ids))):
+            self._commit(batch, batch_id)
 
     def load(self, lines: DataFrame, batch_id: int) -> None:
         """Store one batch of raw lines; a batch that is loaded already is skipped."""
-        if batch_id in self.batch_ids:
-            return
-        parsed = parse_lines(lines, permissive=True)
-        text = F.when(F.col("malformed"), F.col("raw_line"))
-        with cached(parsed.withColumn("raw_line", text)) as batch:
-            malformed = batch.where("malformed").select("line_id", "raw_line")
-            writes = [
-                lambda: self._store(batch.where(~F.col("malformed")), batch_id),
-                lambda: self._quarantine.append(malformed, batch_id),
-            ]
-            run_concurrently(self._spark, writes)
-        self._log.add(batch_id)
+        if batch_id not in self.batch_ids:
+            with cached(_parsed(lines)) as batch:
+                self._commit(batch, batch_id)
 
     def messages(self) -> DataFrame:
         """The messages of all loaded batches with their ``day_no`` and ``batch_id``."""
@@ -99,6 +90,15 @@ class MessageArchive:
             )
         )
 
+    def _commit(self, parsed: DataFrame, batch_id: int) -> None:
+        malformed = parsed.where("malformed").select("line_id", "raw_line")
+        writes = [
+            lambda: self._store(parsed.where(~F.col("malformed")), batch_id),
+            lambda: self._quarantine.append(malformed, batch_id),
+        ]
+        run_concurrently(self._spark, writes)
+        self._log.add(batch_id)
+
     def _store(self, messages: DataFrame, batch_id: int) -> None:
         placed = messages.select(
             *field_names(ARCHIVED_MESSAGE),
@@ -112,3 +112,9 @@ class MessageArchive:
             .mode("overwrite")
             .save(self._folder)
         )
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Only the malformed lines keep their text."""
+    text = F.when(F.col("malformed"), F.col("raw_line"))
+    return parse_lines(lines, permissive=True).withColumn("raw_line", text)

@@ -13,7 +13,9 @@ MESSAGE_COLUMNS = field_names(JOB_LOG_MESSAGE)
 _KEYS = [name for name in MESSAGE_COLUMNS if name != "job_name"]
 
 
-def parse_lines(lines: DataFrame, column: str = "raw_line", *, permissive: bool = False) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, column: str = "raw_line", *, permissive: bool = False
+) -> DataFrame:
     """Add ``malformed`` and the message columns to a table or stream of log lines.
 
     A line is malformed unless it begins with a complete JSON object. By default that fails the

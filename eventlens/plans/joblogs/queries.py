@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import comma_separated
-from eventlens.operators import keyed
+from eventlens.operators import keyed, pages
 from eventlens.plans.joblogs.archive import MessageArchive, archive_raw_lines, read_raw_lines
 from eventlens.plans.joblogs.messages import is_creation, split_messages, status_events
 from eventlens.plans.joblogs.parsing import MESSAGE_COLUMNS, parse_lines
@@ -25,7 +25,8 @@ from eventlens.sources.tables import read_table, spread
 def parse_job_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line as a typed message, with the malformed ones marked."""
     parsed = parse_lines(spread(read_table(spark, data_dir, "job_log_lines")), permissive=True)
-    return parsed.select("line_id", "malformed", *MESSAGE_COLUMNS, is_creation().alias("has_request"))
+    has_request = is_creation().alias("has_request")
+    return parsed.select("line_id", "malformed", *MESSAGE_COLUMNS, has_request)
 
 
 def job_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
 
         return comma_separated(F.transform(bag, spelled)).alias(bag)
 
-    return keyed.cogroup(bags, ["job_id"], time="timestamp_ms").select(
+    return pages.cogroup(bags, ["job_id"], time="timestamp_ms").select(
         "job_id",
         "page_no",
         *(F.size(bag).cast("long").alias(f"n_{bag}") for bag in bags),
@@ -120,7 +121,7 @@ def text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day of a typed archive holds after loading every week of lines."""
     archive = MessageArchive(spark, scratch_path(spark, "message-archive"))
-    archive.catch_up(read_table(spark, data_dir, "job_log_lines"))
+    archive.catch_up(spread(read_table(spark, data_dir, "job_log_lines")))
     return archive.days()
 
 

@@ -5,6 +5,8 @@ and any number of times, so the same aggregation serves whole tables, batches an
 job with very many messages is reduced before the shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,13 +60,14 @@ def merge_summaries(
     return summarize_jobs(union_all(parts))
 
 
-def job_states(messages: DataFrame) -> DataFrame:
-    """The state of each job, in ``STATE_SCHEMA``."""
+def job_states(messages: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The state of each job in ``STATE_SCHEMA``, apart for each value of the ``within`` columns."""
+    keys = ["job_id", *within]
     facts = messages.where(has_job() & has_content()).select(
-        "job_id", creation().alias("creation"), *(event(kind).alias(kind) for kind in STATUS_KINDS)
+        *keys, creation().alias("creation"), *(event(kind).alias(kind) for kind in STATUS_KINDS)
     )
     latest = (F.max(kind).alias(kind) for kind in STATUS_KINDS)
-    return aggregate_by(facts, ["job_id"], F.min("creation").alias("creation"), *latest)
+    return aggregate_by(facts, keys, F.min("creation").alias("creation"), *latest)
 
 
 def as_summaries(states: DataFrame) -> DataFrame:

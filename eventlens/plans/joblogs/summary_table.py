@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators.batches import pending_batches
+from eventlens.operators.batches import BATCH, each_batch, pending_rows
 from eventlens.plans.joblogs.messages import STATUS_KINDS
 from eventlens.plans.joblogs.summary import STATE_SCHEMA, as_summaries, job_states
 from eventlens.sources.batch_tables import KeyedTable
@@ -30,33 +30,35 @@ class SummaryTable:
 
     def catch_up(self, messages: DataFrame) -> None:
         """Apply each week of arrival that is not applied yet. Pass complete weeks only."""
-        for batch_id, batch in pending_batches(messages, self.batch_ids):
-            self.apply(batch, batch_id)
+        weekly_states = job_states(pending_rows(messages, self.batch_ids), within=[BATCH])
+        for batch_id, states in each_batch(weekly_states):
+            self._merge(states, batch_id)
 
     def apply(self, messages: DataFrame, batch_id: int) -> None:
         """Merge one batch; a batch that is applied already is skipped."""
-        arrived = job_states(messages).select("job_id", F.struct("*").alias("new"))
-        stored = self._table.read().select("job_id", F.struct("*").alias("old"))
-        old, new, merged = F.col("old"), F.col("new"), F.col("merged")
-        merge = F.struct(
-            F.least(old["creation"], new["creation"]).alias("creation"),
-            *(F.greatest(old[kind], new[kind]).alias(kind) for kind in STATUS_KINDS),
+        self._merge(job_states(messages), batch_id)
+
+    def _merge(self, states: DataFrame, batch_id: int) -> None:
+        stored = self._table.look_up(states).select("job_id", F.struct("*").alias("old"))
+        merged = F.struct(
+            F.least("old.creation", "creation").alias("creation"),
+            *(F.greatest(f"old.{kind}", kind).alias(kind) for kind in STATUS_KINDS),
         )
-        looks_the_same = _visible(old) == _visible(merged)
-        changed_batch = F.when(looks_the_same, old["changed_batch"]).otherwise(batch_id)
+        looks_the_same = _visible("old") == _visible("new")
+        changed_batch = F.when(looks_the_same, F.col("old.changed_batch")).otherwise(batch_id)
         changes = (
-            arrived.join(stored, "job_id", "left")
-            .withColumn("merged", merge)
-            .where(~(looks_the_same & old["creation"].eqNullSafe(merged["creation"])))
-            .select("job_id", "merged.*", changed_batch.alias("changed_batch"))
+            states.join(stored, "job_id", "left")
+            .withColumn("new", merged)
+            .where(~(looks_the_same & F.equal_null("old.creation", "new.creation")))
+            .select("job_id", "new.*", changed_batch.alias("changed_batch"))
         )
         self._table.upsert(changes, batch_id)
 
 
-def _visible(state: Column) -> Column:
+def _visible(state: str) -> Column:
     """What a summary shows of a state; the time of the creation is not part of it."""
     return F.struct(
-        state["creation"].isNotNull().alias("has_create"),
-        state["creation"]["project_id"].alias("project_id"),
-        *(state[kind].alias(kind) for kind in STATUS_KINDS),
+        F.isnotnull(f"{state}.creation").alias("has_create"),
+        f"{state}.creation.project_id",
+        *(f"{state}.{kind}" for kind in STATUS_KINDS),
     )

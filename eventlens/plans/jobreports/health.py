@@ -1,5 +1,6 @@
 """Jobs that need attention: those with a broken history, silent ones and noisy ones."""
 
+import math
 import operator
 from functools import reduce
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import DAY_MS, day_start, elapsed
-from eventlens.operators.keyed import aggregate_by, attach
+from eventlens.operators.keyed import aggregate_by
 from eventlens.plans.joblogs.messages import (
     STATUS_KINDS,
     creation,
@@ -17,7 +18,9 @@ from eventlens.plans.joblogs.messages import (
     is_event,
     is_final,
 )
-from eventlens.sources.scratch import stage
+
+# A sketch that tracks this many jobs per possible noisy one errs by under a fifth of the share.
+_TRACKED_PER_NOISY_JOB = 20
 
 
 def lifecycle_audit(messages: DataFrame) -> DataFrame:
@@ -71,13 +74,24 @@ def find_stalled_jobs(messages: DataFrame, patience_ms: int = DAY_MS) -> DataFra
     )
 
 
-def noisy_jobs(messages: DataFrame, percent: int = 1) -> DataFrame:
-    """The jobs that send at least ``percent`` of the messages arriving on a day."""
-    per_job = messages.where(has_job()).groupBy(day_start("received_ms"), "job_id")
-    counts = stage(per_job.agg(F.count("*").alias("approx_messages")), "job-counts")
-    totals = counts.groupBy("day_start_ms").agg(F.sum("approx_messages").alias("day_messages"))
+def noisy_jobs(messages: DataFrame, share: float = 0.01) -> DataFrame:
+    """The jobs that send about ``share`` or more of a day's messages, with estimated counts.
+
+    Every job with that share is found, and none with less than half of it. Only one
+    frequent-items sketch per task and day is shuffled, however many jobs there are.
+    """
+    most_jobs = math.ceil(1 / share)
+    sketch_sizes = F.lit(2 * most_jobs), F.lit(_TRACKED_PER_NOISY_JOB * most_jobs)
+    days = (
+        messages.where(has_job())
+        .groupBy(day_start("received_ms"))
+        .agg(
+            F.count("*").alias("day_messages"),
+            F.call_function("approx_top_k", F.col("job_id"), *sketch_sizes).alias("loudest"),
+        )
+    )
     return (
-        attach(counts, totals, ["day_start_ms"])
-        .where(100 * F.col("approx_messages") >= percent * F.col("day_messages"))
+        days.select("*", F.inline("loudest").alias("job_id", "approx_messages"))
+        .where(F.col("approx_messages") >= 0.75 * share * F.col("day_messages"))
         .select("day_start_ms", "job_id", "day_messages", "approx_messages")
     )

@@ -8,7 +8,7 @@ from eventlens.operators.keyed import aggregate_by
 from eventlens.operators.markov import absorption_probabilities
 from eventlens.operators.measures import count, greatest
 from eventlens.operators.quantiles import aggregate_with_median
-from eventlens.operators.running import after, along_time, before, so_far
+from eventlens.operators.running import Along, after, before, per_timeline, so_far
 from eventlens.plans.joblogs.messages import (
     FINAL_STATUSES,
     has_job,
@@ -21,30 +21,20 @@ from eventlens.sources.scratch import stage
 UNFINISHED = "unfinished"
 
 
-def status_timeline(messages: DataFrame, kind: str) -> DataFrame:
-    """One ``status`` per job and ``timestamp_ms``; of several at one time the greatest counts."""
-    events = status_events(messages, kind)
-    return aggregate_by(events, ["job_id", "timestamp_ms"], F.max("status").alias("status"))
-
-
 def status_spells(messages: DataFrame, kind: str = "job_status") -> DataFrame:
     """One row per stretch of time in which a job kept its status.
 
     A spell is valid from ``valid_from_ms`` up to ``valid_to_ms``, when ``next_status`` begins;
     both are null in a job's last spell. ``spell_no`` counts from 1.
     """
-    moment = F.struct("timestamp_ms", "status")
-    timeline = along_time(
-        status_timeline(messages, kind), ["job_id"], ["timestamp_ms"], last=before(F.max, moment)
-    )
-    changes = timeline.where(~F.col("status").eqNullSafe(F.col("last.status"))).drop("last")
-    spells = along_time(
-        changes,
-        ["job_id"],
-        ["timestamp_ms"],
-        spell_no=so_far(F.sum, F.lit(1)),
-        next=after(F.min, moment),
-    )
+    order, moment = ["timestamp_ms"], F.struct("timestamp_ms", "status")
+
+    def number_changes(events: DataFrame, along: Along) -> DataFrame:
+        timeline = along(_one_per_instant(events), order, last=before(F.max, moment))
+        changes = timeline.where(~F.equal_null("status", "last.status")).drop("last")
+        return along(changes, order, spell_no=so_far(F.sum, F.lit(1)), next=after(F.min, moment))
+
+    spells = per_timeline(status_events(messages, kind), ["job_id"], number_changes)
     return spells.select(
         "job_id",
         "spell_no",
@@ -87,12 +77,15 @@ def status_at_workflow_events(messages: DataFrame) -> DataFrame:
         .select("job_id", "timestamp_ms", halves.alias("status", "workflow_status"))
         .dropna(how="all", subset=["status", "workflow_status"])
     )
-    timeline = aggregate_by(events, ["job_id", *order], F.max("status").alias("status"))
 
-    # A job status has no workflow status, so it sorts before the workflow events of its time.
-    reported = F.when(F.col("status").isNotNull(), F.struct("timestamp_ms", "status"))
+    def look_back(part: DataFrame, along: Along) -> DataFrame:
+        # A job status has no workflow status, so it sorts before the workflow events of its time.
+        timeline = aggregate_by(part, ["job_id", *order], F.max("status").alias("status"))
+        reported = F.when(F.col("status").isNotNull(), F.struct("timestamp_ms", "status"))
+        return along(timeline, order, held=so_far(F.max, reported))
+
     return (
-        along_time(timeline, ["job_id"], order, held=so_far(F.max, reported))
+        per_timeline(events, ["job_id"], look_back)
         .where(F.col("workflow_status").isNotNull())
         .select(
             "job_id",
@@ -109,13 +102,16 @@ def workflow_moves(messages: DataFrame) -> DataFrame:
     A move leads from ``state`` to ``next_state`` or to an ``ending``: a final status, or
     ``UNFINISHED`` where a job's statuses just stop.
     """
-    timeline = along_time(
-        status_timeline(messages, "workflow_status"),
-        ["job_id"],
-        ["timestamp_ms"],
-        has_ended=so_far(F.max, is_final("status")),
-        next=after(F.min, F.struct("timestamp_ms", "status")),
-    )
+
+    def look_ahead(events: DataFrame, along: Along) -> DataFrame:
+        return along(
+            _one_per_instant(events),
+            ["timestamp_ms"],
+            has_ended=so_far(F.max, is_final("status")),
+            next=after(F.min, F.struct("timestamp_ms", "status")),
+        )
+
+    timeline = per_timeline(status_events(messages, "workflow_status"), ["job_id"], look_ahead)
     following = F.col("next.status")
     ends = following.isNull() | is_final("next.status")
     return (
@@ -143,3 +139,8 @@ def outcome_probabilities(messages: DataFrame) -> DataFrame:
     )
     totals = moves.groupBy("state").agg(F.sum("weight").alias("n_moves"))
     return totals.join(chances, "state").withColumnRenamed("state", "status")
+
+
+def _one_per_instant(events: DataFrame) -> DataFrame:
+    """Of a job's several statuses at one time, the greatest counts."""
+    return aggregate_by(events, ["job_id", "timestamp_ms"], F.max("status").alias("status"))

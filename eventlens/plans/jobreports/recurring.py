@@ -49,7 +49,8 @@ def slow_runs(runs: DataFrame, factor: int = 3, min_runs: int = 5) -> DataFrame:
     return (
         attach(successes, usual.where(F.col("n_runs") >= min_runs), _RECURRING_JOB)
         .where(F.col("run_ms") > F.try_multiply("median", F.lit(factor)))
-        .select("job_id", *_RECURRING_JOB, "run_ms", F.col("median").alias("median_run_ms"), "n_runs")
+        .select("job_id", *_RECURRING_JOB, "run_ms", "median", "n_runs")
+        .withColumnRenamed("median", "median_run_ms")
     )
 
 

@@ -1,75 +1,63 @@
 """What the nested JSON request of a job's creation says about the job."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import let, once
-from eventlens.functions.json_text import parse_document, parse_json, string_value
+from eventlens.functions.columns import once
+from eventlens.functions.json_text import nested_fields, parse_document, parse_json, string_value
 from eventlens.operators.keyed import aggregate_by
 from eventlens.plans.joblogs.messages import REQUEST, creation, has_job, is_creation
 
-# Array elements are kept as text, so that one odd element cannot hide the others.
-_REQUEST_FIELDS = """
-    job struct<
-        name: variant,
-        workflow: struct<
-            runnable_workflow: struct<steps: array<string>>,
-            environment: struct<
-                streaming: boolean,
-                worker_pools: array<string>,
-                user_agent: struct<version: variant>,
-                options: struct<input: variant, output: variant>
-            >
-        >
-    >
-"""
+_STEPS = "job.workflow.runnable_workflow.steps"
+_ENVIRONMENT = "job.workflow.environment"
+
 
+class _Detail(NamedTuple):
+    """Where a request holds a detail, the type it is parsed as, and what is made of that."""
 
-def _steps(job: Column) -> Column:
-    return job["workflow"]["runnable_workflow"]["steps"]
+    path: str
+    parsed_as: str = "variant"
+    convert: Callable[[Column], Column] = string_value
 
 
-def _environment(job: Column) -> Column:
-    return job["workflow"]["environment"]
+def _each(objects: Column, key: str, data_type: str) -> Column:
+    """Array elements are parsed one by one, so that an odd element cannot hide the others."""
+    return F.transform(objects, lambda text: parse_json(text, f"{key} {data_type}")[key])
 
 
-def _n_workers(job: Column) -> Column:
+def _n_workers(pools: Column) -> Column:
     def add(total: Column, workers: Column) -> Column:
         return F.coalesce(F.try_add(total, workers), total, workers)
 
-    pools = _environment(job)["worker_pools"]
-    sizes = F.transform(pools, lambda pool: parse_json(pool, "num_workers bigint")["num_workers"])
-    return F.aggregate(sizes, F.lit(None).cast("long"), add)
-
-
-def _step_types(job: Column) -> Column:
-    return F.transform(_steps(job), lambda step: parse_json(step, "type string")["type"])
+    return F.aggregate(_each(pools, "num_workers", "bigint"), F.lit(None).cast("long"), add)
 
 
 _DETAILS = {
-    "job_name": lambda job: string_value(job["name"]),
-    "n_steps": lambda job: F.array_size(_steps(job)).cast("long"),
-    "step_types": _step_types,
-    "streaming": lambda job: _environment(job)["streaming"],
-    "sdk_version": lambda job: string_value(_environment(job)["user_agent"]["version"]),
-    "input_path": lambda job: string_value(_environment(job)["options"]["input"]),
-    "output_path": lambda job: string_value(_environment(job)["options"]["output"]),
-    "n_workers": _n_workers,
+    "job_name": _Detail("job.name"),
+    "n_steps": _Detail(_STEPS, "array<string>", lambda steps: F.array_size(steps).cast("long")),
+    "step_types": _Detail(_STEPS, "array<string>", lambda steps: _each(steps, "type", "string")),
+    "streaming": _Detail(f"{_ENVIRONMENT}.streaming", "boolean", lambda flag: flag),
+    "sdk_version": _Detail(f"{_ENVIRONMENT}.user_agent.version"),
+    "input_path": _Detail(f"{_ENVIRONMENT}.options.input"),
+    "output_path": _Detail(f"{_ENVIRONMENT}.options.output"),
+    "n_workers": _Detail(f"{_ENVIRONMENT}.worker_pools", "array<string>", _n_workers),
 }
 
 
-def unpack_request(rows: DataFrame, *details: str) -> DataFrame:
-    """Replace the request column by the named details, parsing each request once.
+def unpack_request(rows: DataFrame, *names: str) -> DataFrame:
+    """Replace the request column by the named details, parsing only those and only once.
 
     A detail is null where its path is missing or the request is not one JSON object.
     """
-
-    def extract(request: Column) -> Column:
-        return F.struct(*(_DETAILS[name](request["job"]).alias(name) for name in details))
-
-    parsed = once(let(parse_document(F.col(REQUEST), _REQUEST_FIELDS), extract))
-    others = [name for name in rows.columns if name not in (REQUEST, *details)]
-    return rows.withColumn("_details", parsed).select(*others, "_details.*")
+    details = {name: _DETAILS[name] for name in names}
+    fields = nested_fields({detail.path: detail.parsed_as for detail in details.values()})
+    values = (d.convert(F.col(f"_request.{d.path}")).alias(name) for name, d in details.items())
+    others = [name for name in rows.columns if name not in (REQUEST, *names)]
+    parsed = rows.withColumn("_request", once(parse_document(F.col(REQUEST), fields)))
+    return parsed.select(*others, *values)
 
 
 def request_details(messages: DataFrame) -> DataFrame:

@@ -27,8 +27,8 @@ def job_runs(messages: DataFrame, *, with_request: bool = False) -> DataFrame:
     facts = messages.where(timed & (is_creation() | is_event("workflow_status"))).select(
         "job_id", creation(*extra).alias("first"), event("workflow_status").alias("last")
     )
-    jobs = aggregate_by(facts, ["job_id"], F.min("first").alias("first"), F.max("last").alias("last"))
-    return jobs.select(
+    ends = F.min("first").alias("first"), F.max("last").alias("last")
+    return aggregate_by(facts, ["job_id"], *ends).select(
         "job_id",
         "first.project_id",
         F.col("first.timestamp_ms").alias("start_ms"),

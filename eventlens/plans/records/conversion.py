@@ -35,8 +35,10 @@ def with_json_text(records: DataFrame, schema: Schema | None = None) -> DataFram
     plain JSON of all columns.
     """
     if schema is None:
-        return records.withColumn("json_text", F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-    return records.withColumn("json_text", to_avro_json(F.struct(field_names(schema)), resolve(schema)))
+        text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    else:
+        text = to_avro_json(F.struct(field_names(schema)), resolve(schema))
+    return records.withColumn("json_text", text)
 
 
 def decode_texts(texts: DataFrame, schemas: Sequence[Schema]) -> DataFrame:

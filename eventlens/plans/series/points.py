@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import iso_instant
-from eventlens.operators.keyed import PAGE_SIZE, attach, group_values
+from eventlens.operators.keyed import attach
+from eventlens.operators.pages import PAGE_SIZE, group_values
 from eventlens.operators.running import along_time, so_far
 from eventlens.operators.windows import TIME, WindowGrid, sliding_windows
 from eventlens.schemas import WINDOW_POINTS
@@ -21,18 +22,11 @@ _WINDOWS_PER_SLICE = 10_000
 def points_per_window(points: DataFrame, grid: WindowGrid) -> DataFrame:
     """One row per non-empty window with all its times in ``timestamps_ms``, ascending.
 
-    Equal times travel as one count, so a window's length bounds what is gathered for it. The
-    finished row still holds every point; use ``point_pages`` where that would be too large.
+    Each task sends a window one array of bare times. The finished row holds every point of its
+    window by definition, so use ``point_pages`` where a window has many millions.
     """
-    counted = points.groupBy(TIME).agg(F.count("*").alias("copies"))
-    return _in_windows(counted, grid).groupBy("max_timestamp_ms").agg(gathered_times())
-
-
-def gathered_times() -> Column:
-    """The aggregate ``timestamps_ms`` over rows of a time and its number of ``copies``."""
-    counts = F.sort_array(F.collect_list(F.struct(TIME, "copies")))
-    runs = F.transform(counts, lambda run: F.array_repeat(run[TIME], run["copies"].cast("int")))
-    return F.flatten(runs).alias("timestamps_ms")
+    windows = _in_windows(points.select(TIME), grid).groupBy("max_timestamp_ms")
+    return windows.agg(F.sort_array(F.collect_list(TIME)).alias("timestamps_ms"))
 
 
 def point_pages(points: DataFrame, grid: WindowGrid, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -67,9 +61,9 @@ def report_line(grid: WindowGrid) -> Column:
     a millisecond before the true bounds.
     """
     last = F.col("max_timestamp_ms")
-    times = F.array_join(F.transform("timestamps_ms", lambda time: iso_instant(time)), ",")
-    line = F.format_string("[%s, %s): %s", iso_instant(last - grid.duration_ms), iso_instant(last), times)
-    return line.alias("report_line")
+    times = F.array_join(F.transform("timestamps_ms", iso_instant), ",")
+    bounds = iso_instant(last - grid.duration_ms), iso_instant(last)
+    return F.format_string("[%s, %s): %s", *bounds, times).alias("report_line")
 
 
 def write_window_report(points: DataFrame, output_path: str, grid: WindowGrid) -> DataFrame:
@@ -81,7 +75,8 @@ def write_window_report(points: DataFrame, output_path: str, grid: WindowGrid) -
     write_avro(points_per_window(points, grid), f"{output_path}/windows", WINDOW_POINTS)
     windows = read_avro(points.sparkSession, f"{output_path}/windows", WINDOW_POINTS)
     write_text(in_order(windows).select(report_line(grid)), f"{output_path}/report")
-    return numbered(windows, grid, "line_no").select("max_timestamp_ms", "line_no", report_line(grid))
+    lines = numbered(windows, grid, "line_no")
+    return lines.select("max_timestamp_ms", "line_no", report_line(grid))
 
 
 def _in_windows(rows: DataFrame, grid: WindowGrid) -> DataFrame:

@@ -65,6 +65,9 @@ def spikes(points: DataFrame, baseline_hours: int = 48, factor: int = 4) -> Data
         windows.where(F.col("hour_start_ms") == F.col("window_start_ms") + baseline_hours * HOUR_MS)
         .where((n_before > 0) & (n_points * baseline_hours > n_before * factor))
         .select(
-            "hour_start_ms", "n_points", baseline.alias("baseline"), (n_points / baseline).alias("ratio")
+            "hour_start_ms",
+            "n_points",
+            baseline.alias("baseline"),
+            (n_points / baseline).alias("ratio"),
         )
     )

@@ -8,6 +8,7 @@ tie. Pauses never split it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.times import floor_div
 from eventlens.operators.keyed import aggregate_by
 from eventlens.operators.measures import Measure, greatest, least, of_rows
 from eventlens.operators.windows import TIME, WindowGrid, aggregate_windows, window_runs
@@ -62,7 +63,7 @@ def fullest_sessions(entries: DataFrame, grid: WindowGrid) -> DataFrame:
         "start_time_ms",
         *session_end(),
     )
-    run_length = ((F.col("last_start_ms") - F.col("first_start_ms")) / grid.period_ms + 1).cast("long")
+    run_length = floor_div(F.col("last_start_ms") - F.col("first_start_ms"), grid.period_ms) + 1
     sessions = aggregate_by(
         runs,
         ["session_id"],
@@ -75,6 +76,7 @@ def fullest_sessions(entries: DataFrame, grid: WindowGrid) -> DataFrame:
     ends_sooner = F.col("best.end_time_ms") < F.col("last_ms")
     return (
         sessions.where(F.col("best").isNotNull())
-        .select("session_id", "best.*", "n_windows", (starts_later | ends_sooner).alias("cut_short"))
+        .withColumn("cut_short", starts_later | ends_sooner)
+        .select("session_id", "best.*", "n_windows", "cut_short")
         .drop("negated_length")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import comma_separated
-from eventlens.operators import keyed
+from eventlens.operators import pages
 from eventlens.operators.windows import TWO_DAYS_HOURLY
 from eventlens.plans.sessions import building, reports, splitting
 from eventlens.sources.tables import read_table
@@ -33,7 +33,7 @@ def group_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entry times of each session and status, in pages."""
     key = F.struct("session_id", "status").alias("key")
     times = _entries(spark, data_dir).select(key, "timestamp_ms")
-    return keyed.group_values(times, ["key"], time="timestamp_ms").select(
+    return pages.group_values(times, ["key"], time="timestamp_ms").select(
         "key.*",
         "page_no",
         F.size("values").cast("long").alias("n_values"),
@@ -64,3 +64,8 @@ def session_daily_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per start day, the sessions that reach editing, submitted and done in that order."""
     return reports.funnel(_entries(spark, data_dir))
+
+
+def active_sessions_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated number of distinct ids in each window of 48 hours, every hour."""
+    return reports.active_sessions(_entries(spark, data_dir), TWO_DAYS_HOURLY)

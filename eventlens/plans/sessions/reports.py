@@ -1,15 +1,14 @@
 """Reports on how sessions start, progress and end."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import HOUR_MS, day_start, elapsed
 from eventlens.operators.keyed import attach
-from eventlens.operators.measures import count, greatest
+from eventlens.operators.measures import count, distinct_sketch, greatest
 from eventlens.operators.quantiles import aggregate_with_median
-from eventlens.operators.running import after, along_time, before, so_far
+from eventlens.operators.running import Along, after, before, per_timeline, so_far
+from eventlens.operators.windows import WindowGrid, aggregate_windows
 from eventlens.plans.sessions.building import ENTRY_COLUMNS
 from eventlens.sources.scratch import stage
 
@@ -33,16 +32,16 @@ def start_audit(entries: DataFrame) -> DataFrame:
         .when(F.col("n_starts") > 1, "several_starts")
         .when(F.col("first_start_ms") > F.col("first_ms"), "late_start")
     )
-    return ids.select("session_id", problem.alias("problem"), *ids.columns[1:]).dropna(subset="problem")
+    return ids.where(problem.isNotNull()).select(
+        "session_id", problem.alias("problem"), *ids.columns[1:]
+    )
 
 
 def daily_outcomes(sessions: DataFrame) -> DataFrame:
     """Per start day and last status: how many sessions, their share of the day, their lengths."""
-    lengths = sessions.select(
-        day_start("start_time_ms"), "status", elapsed("start_time_ms", "end_time_ms").alias("length_ms")
-    )
+    length_ms = elapsed("start_time_ms", "end_time_ms").alias("length_ms")
     measured = aggregate_with_median(
-        lengths,
+        sessions.select(day_start("start_time_ms"), "status", length_ms),
         ["day_start_ms", "status"],
         "length_ms",
         n_sessions=count(),
@@ -60,9 +59,21 @@ def daily_outcomes(sessions: DataFrame) -> DataFrame:
     )
 
 
+def active_sessions(entries: DataFrame, grid: WindowGrid) -> DataFrame:
+    """The number of entries in each non-empty window, and an estimate of their distinct ids.
+
+    Only one sketch per task and pane is shuffled; the standard error is below 1%.
+    """
+    windows = aggregate_windows(
+        entries, [], grid, n_entries=count(), sketch=distinct_sketch("session_id")
+    )
+    estimate = F.hll_sketch_estimate("sketch").alias("approx_sessions")
+    return windows.select("window_start_ms", "n_entries", estimate)
+
+
 def funnel(
     entries: DataFrame,
-    stages: Sequence[str] = ("editing", "submitted", "done"),
+    stages: tuple[str, str, str] = ("editing", "submitted", "done"),
     within_ms: int = 48 * HOUR_MS,
 ) -> DataFrame:
     """Per day, the sessions that begin, and those that then pass through three statuses in order.
@@ -71,28 +82,12 @@ def funnel(
     is enough: each middle stage looks back for a first stage and ahead for a last one.
     """
     first, middle, last = stages
-    time = F.col("timestamp_ms")
-    instants = (
-        entries.where(F.col("session_start") | F.col("status").isin(*stages))
-        .groupBy("session_id", "timestamp_ms")
-        .agg(
-            F.max("session_start").alias("starts"),
-            F.max(F.col("status") == first).alias("is_first"),
-            F.max(F.col("status") == middle).alias("is_middle"),
-            F.max(F.col("status") == last).alias("is_last"),
-        )
-    )
-    timeline = along_time(
-        instants,
-        ["session_id"],
-        ["timestamp_ms"],
-        begin_ms=so_far(F.min, F.when(F.col("starts"), time)),
-        previous_first_ms=before(F.max, F.when(F.col("is_first"), time)),
-        next_last_ms=after(F.min, F.when(F.col("is_last"), time)),
-    )
 
-    def in_time(column: str) -> Column:
-        return elapsed("begin_ms", column).between(0, within_ms - 1)
+    def in_time(time: str) -> Column:
+        return elapsed("begin_ms", time).between(0, within_ms - 1)
+
+    def time_if(flag: str) -> Column:
+        return F.when(F.col(flag), F.col("timestamp_ms"))
 
     at_middle = F.col("is_middle") & in_time("previous_first_ms")
     reached = {
@@ -100,10 +95,27 @@ def funnel(
         f"n_{middle}": at_middle,
         f"n_{last}": at_middle & in_time("next_last_ms"),
     }
+
+    def follow(part: DataFrame, along: Along) -> DataFrame:
+        instants = part.groupBy("session_id", "timestamp_ms").agg(
+            F.max("session_start").alias("starts"),
+            F.max(F.col("status") == first).alias("is_first"),
+            F.max(F.col("status") == middle).alias("is_middle"),
+            F.max(F.col("status") == last).alias("is_last"),
+        )
+        timeline = along(
+            instants,
+            ["timestamp_ms"],
+            begin_ms=so_far(F.min, time_if("starts")),
+            previous_first_ms=before(F.max, time_if("is_first")),
+            next_last_ms=after(F.min, time_if("is_last")),
+        )
+        sessions = timeline.where(in_time("timestamp_ms")).groupBy("session_id", "begin_ms")
+        return sessions.agg(*(F.max(condition).alias(name) for name, condition in reached.items()))
+
+    relevant = entries.where(F.col("session_start") | F.col("status").isin(*stages))
     return (
-        timeline.where(in_time("timestamp_ms"))
-        .groupBy("session_id", "begin_ms")
-        .agg(*(F.max(condition).alias(name) for name, condition in reached.items()))
+        per_timeline(relevant, ["session_id"], follow)
         .groupBy(day_start("begin_ms"))
         .agg(F.count("*").alias("n_started"), *(F.count_if(name).alias(name) for name in reached))
     )

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import DAY_MS, MINUTE_MS, elapsed, floor_div
+from eventlens.functions.times import MINUTE_MS, elapsed, floor_div
 from eventlens.operators.keyed import aggregate_by
 from eventlens.operators.measures import count, of_parts, of_rows
-from eventlens.operators.running import along_time, before, so_far
+from eventlens.operators.running import Along, before, per_timeline, so_far
 from eventlens.plans.sessions.building import ENTRY_COLUMNS, session_end, session_measures
 
+_BUCKETS_PER_SLICE = 10_000
+
 
 def split_at_starts(entries: DataFrame) -> DataFrame:
     """One run per time at which an id has a start flag, lasting until the next such time.
@@ -16,14 +18,14 @@ def split_at_starts(entries: DataFrame) -> DataFrame:
     ``run_no`` counts from 1 per id. Entries before an id's first start belong to no run.
     """
     measures = {**session_measures(), "n_entries": count()}
-    instants = aggregate_by(
-        entries.select(ENTRY_COLUMNS).distinct(), ["session_id", "timestamp_ms"], *of_rows(measures)
-    )
-    starts_so_far = so_far(F.sum, F.when(F.col("has_start"), 1))
-    numbered = along_time(instants, ["session_id"], ["timestamp_ms"], run_no=starts_so_far)
-    runs = aggregate_by(
-        numbered.where(F.col("run_no").isNotNull()), ["session_id", "run_no"], *of_parts(measures)
-    )
+
+    def measure_runs(part: DataFrame, along: Along) -> DataFrame:
+        instants = aggregate_by(part.distinct(), ["session_id", "timestamp_ms"], *of_rows(measures))
+        starts_so_far = so_far(F.sum, F.when(F.col("has_start"), 1))
+        numbered = along(instants, ["timestamp_ms"], run_no=starts_so_far).dropna(subset="run_no")
+        return aggregate_by(numbered, ["session_id", "run_no"], *of_parts(measures))
+
+    runs = per_timeline(entries.select(ENTRY_COLUMNS), ["session_id"], measure_runs)
     return runs.select("session_id", "run_no", "start_time_ms", *session_end(), "n_entries")
 
 
@@ -33,19 +35,17 @@ def split_at_pauses(entries: DataFrame, gap_ms: int = 30 * MINUTE_MS) -> DataFra
     No such pause fits inside a bucket of that length, so only whole buckets are put in order.
     """
     measures = {**session_measures(), "n_entries": count()}
-    distinct = entries.select(ENTRY_COLUMNS).distinct()
-    buckets = aggregate_by(
-        distinct.withColumn("bucket", floor_div("timestamp_ms", gap_ms)),
-        ["session_id", "bucket"],
-        *of_rows(measures),
-    )
 
-    def along_buckets(rows: DataFrame, **columns: object) -> DataFrame:
-        return along_time(rows, ["session_id"], ["start_time_ms"], slice_ms=7 * DAY_MS, **columns)
+    def measure_visits(part: DataFrame, along: Along) -> DataFrame:
+        placed = part.distinct().withColumn("bucket", floor_div("timestamp_ms", gap_ms))
+        buckets = aggregate_by(placed, ["session_id", "bucket"], *of_rows(measures))
+        ordered = along(buckets, ["start_time_ms"], last_ms=before(F.max, "latest.timestamp_ms"))
+        opens = F.col("last_ms").isNull() | (elapsed("last_ms", "start_time_ms") > gap_ms)
+        numbered = along(ordered, ["start_time_ms"], visit_no=so_far(F.sum, F.when(opens, 1)))
+        return aggregate_by(numbered, ["session_id", "visit_no"], *of_parts(measures))
 
-    ordered = along_buckets(buckets, previous_ms=before(F.max, "latest.timestamp_ms"))
-    opens = F.col("previous_ms").isNull() | (elapsed("previous_ms", "start_time_ms") > gap_ms)
-    numbered = along_buckets(ordered, visit_no=so_far(F.sum, F.when(opens, 1)))
-    visits = aggregate_by(numbered, ["session_id", "visit_no"], *of_parts(measures))
+    visits = per_timeline(
+        entries.select(ENTRY_COLUMNS), ["session_id"], measure_visits, _BUCKETS_PER_SLICE * gap_ms
+    )
     end_time, status = session_end()
     return visits.select("session_id", "start_time_ms", end_time, "n_entries", "has_start", status)

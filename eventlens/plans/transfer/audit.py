@@ -7,7 +7,9 @@ from eventlens.plans.transfer.manifest import SOURCE, match_requests, sources_pe
 from eventlens.sources.scratch import stage
 
 
-def audit_destination(requests: DataFrame, remote_files: DataFrame, targets: DataFrame) -> DataFrame:
+def audit_destination(
+    requests: DataFrame, remote_files: DataFrame, targets: DataFrame
+) -> DataFrame:
     """The ``state`` of each path that is requested or present, and the sizes on both sides.
 
     ``targets`` has the ``size_bytes`` and ``sha256`` of each file at the destination, so their

@@ -4,6 +4,7 @@ Files are streamed in chunks to a hidden name and renamed when complete, so a co
 is interrupted leaves its target as it was, and repeating one does no harm.
 """
 
+import ftplib
 from collections.abc import Iterator
 from functools import partial
 
@@ -33,19 +34,19 @@ _OUTCOME_SCHEMA = "status string, copied_bytes bigint, sha256 string, error stri
 
 
 def transfer_pattern(
-    spark: SparkSession, input_pattern: str, output_folder: str, ftp_client: FtpClient | None = None
+    spark: SparkSession, input_pattern: str, output_folder: str, ftp_client: FtpClient = ftplib.FTP
 ) -> DataFrame:
     """Copy the files matching one pattern into a folder, with the manifest in ``_manifest``.
 
     The pattern is an ``ftp://`` URI, fetched anonymously and in binary, or a stored path.
     """
     require_paths(input_pattern=input_pattern, output_folder=output_folder)
-    is_ftp = input_pattern.startswith("ftp://")
-    scheme, server, pattern = split_uri(input_pattern if is_ftp else Storage(spark).qualify(input_pattern))
-    parent, _, name = Storage(spark).qualify(output_folder).rpartition("/")
+    storage, is_ftp = Storage(spark), input_pattern.startswith("ftp://")
+    scheme, server, pattern = split_uri(input_pattern if is_ftp else storage.qualify(input_pattern))
+    parent, _, name = storage.qualify(output_folder).rpartition("/")
     request = {"request_id": 1, "input_uri": f"{scheme}://{server}{pattern}", "output_dir": name}
     requests = from_rows(spark, [request], TABLE_SCHEMAS["transfer_requests"])
-    servers = LiveServers(scheme, ftp_client) if ftp_client else LiveServers(scheme)
+    servers = LiveServers(scheme, ftp_client)
     return transfer(requests, servers, f"{parent}/", f"{output_folder}/_manifest")
 
 

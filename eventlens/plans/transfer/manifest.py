@@ -9,10 +9,19 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import paths
 from eventlens.operators.keyed import aggregate_by, attach
+from eventlens.sources.scratch import stage
+from eventlens.sources.sinks import write_parquet
 
 SOURCE = ["server", "source_path"]
 
 
+def plan_transfer(requests: DataFrame, listing: DataFrame, report_path: str) -> DataFrame:
+    """Match the requests and flag their conflicts; store a ``request_report`` on the way."""
+    matches = stage(match_requests(requests, listing), "matches")
+    write_parquet(request_report(requests, matches), report_path)
+    return flag_conflicts(matches)
+
+
 def parse_requests(requests: DataFrame, scheme: str = "ftp") -> DataFrame:
     """Add each request's ``server`` and path ``pattern``; both are null for any other URI."""
     form = rf"(?s)\A\Q{scheme}\E://([^/]*)(/.*)\z"
@@ -52,8 +61,9 @@ def match_requests(requests: DataFrame, listing: DataFrame, scheme: str = "ftp")
 def flag_conflicts(matches: DataFrame) -> DataFrame:
     """Add ``conflict``: whether different sources would be written to the row's target."""
     source = F.struct(*SOURCE)
-    targets = aggregate_by(matches, ["target_path"], (F.min(source) != F.max(source)).alias("conflict"))
-    return attach(matches, targets.where("conflict"), ["target_path"], "left").fillna({"conflict": False})
+    sources_differ = (F.min(source) != F.max(source)).alias("conflict")
+    contested = aggregate_by(matches, ["target_path"], sources_differ).where("conflict")
+    return attach(matches, contested, ["target_path"], "left").fillna({"conflict": False})
 
 
 def sources_per_target(matches: DataFrame) -> DataFrame:

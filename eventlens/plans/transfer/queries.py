@@ -1,10 +1,10 @@
-"""The transfer jobs, with ``remote_files`` as the servers and ``target_files`` as the destination."""
+"""The transfer jobs, with ``remote_files`` as servers and ``target_files`` as the destination."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.plans.transfer.audit import audit_destination
 from eventlens.plans.transfer.copying import resume, transfer
-from eventlens.plans.transfer.manifest import SOURCE, flag_conflicts, match_requests, request_report
+from eventlens.plans.transfer.manifest import SOURCE, match_requests, plan_transfer, request_report
 from eventlens.plans.transfer.servers import StoredServers
 from eventlens.sources.blobs import fingerprint_table, unpack_files
 from eventlens.sources.scratch import scratch_path
@@ -19,11 +19,6 @@ def _servers(spark: SparkSession, data_dir: str) -> StoredServers:
     return StoredServers(read_table(spark, data_dir, "remote_files"))
 
 
-def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = _requests(spark, data_dir)
-    return match_requests(requests, _servers(spark, data_dir).listing(requests))
-
-
 def _destination(spark: SparkSession, data_dir: str) -> str:
     destination = scratch_path(spark, "destination")
     unpack_files(read_table(spark, data_dir, "target_files"), destination, "target_path")
@@ -32,13 +27,17 @@ def _destination(spark: SparkSession, data_dir: str) -> str:
 
 def transfer_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's files with their targets, and whether another source claims the same one."""
-    manifest = flag_conflicts(_matches(spark, data_dir))
+    requests = _requests(spark, data_dir)
+    listing = _servers(spark, data_dir).listing(requests)
+    manifest = plan_transfer(requests, listing, scratch_path(spark, "request-report"))
     return manifest.select("request_id", *SOURCE, "target_path", "listed_bytes", "conflict")
 
 
 def transfer_request_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many files each request matches, and which are invalid or match nothing."""
-    return request_report(_requests(spark, data_dir), _matches(spark, data_dir))
+    requests = _requests(spark, data_dir)
+    listing = _servers(spark, data_dir).listing(requests)
+    return request_report(requests, match_requests(requests, listing))
 
 
 def transfer_files(spark: SparkSession, data_dir: str) -> DataFrame:

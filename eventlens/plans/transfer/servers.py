@@ -12,6 +12,7 @@ from eventlens.plans.transfer.manifest import SOURCE, parse_requests
 from eventlens.sources.file_access import Consumer, FileAccess, FtpClient
 from eventlens.sources.listing import list_matches
 from eventlens.sources.scratch import stage
+from eventlens.sources.tables import spread
 from eventlens.sources.tasks import Row, share_out
 
 Download = Callable[[FileAccess, Row, Consumer], None]
@@ -70,7 +71,8 @@ class StoredServers:
 
     def assign(self, sources: DataFrame) -> DataFrame:
         """Bring the rows to the content, which stays where it is if they are few enough."""
-        return self._files.select(*SOURCE, "file_bytes").join(stage(sources, "sources"), SOURCE)
+        contents = spread(self._files.select(*SOURCE, "file_bytes"))
+        return contents.join(stage(sources, "sources"), SOURCE)
 
 
 def _download_by_uri(scheme: str, files: FileAccess, row: Row, consume: Consumer) -> None:

@@ -10,19 +10,30 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _CONCURRENT_ACTIONS = 8
 
 
 def build_session(app_name: str = "eventlens") -> SparkSession:
-    """Return a session; the master and all sizing are left to ``spark-submit``."""
+    """Return a session; the master and all sizing are left to ``spark-submit``.
+
+    Python call sites are not recorded for each column, which would slow down building the plans.
+    """
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles start with."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and put the earlier ones back afterwards."""

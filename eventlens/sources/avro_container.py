@@ -8,7 +8,7 @@ import io
 import lzma
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -121,11 +121,17 @@ class ContainerWriter:
         entries = encode_long(2) + b"".join(map(encode_bytes, metadata)) + encode_long(0)
         stream.write(_MAGIC + entries + self._sync)
 
-    def add_block(self, count: int, content: bytes) -> None:
-        """Append ``count`` records."""
-        checksum = zlib.crc32(content).to_bytes(4, "big")
-        block = pa.compress(content, "snappy", asbytes=True) + checksum
-        self._stream.write(encode_long(count) + encode_bytes(block) + self._sync)
+    def add_blocks(self, blocks: Iterable[bytes]) -> None:
+        """Append blocks made by ``encode_block``."""
+        for block in blocks:
+            self._stream.write(block + self._sync)
+
+
+def encode_block(count: int, content: bytes) -> bytes:
+    """Compress ``count`` encoded records for a ``ContainerWriter``."""
+    checksum = zlib.crc32(content).to_bytes(4, "big")
+    compressed = pa.compress(content, "snappy", asbytes=True)
+    return encode_long(count) + encode_bytes(compressed + checksum)
 
 
 def _read_varint(stream: BinaryIO) -> int:

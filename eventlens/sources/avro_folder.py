@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.avro_schema import Schema, kind, resolve, spark_type, type_name
+from eventlens.avro_schema import Schema, branches, resolve, spark_type, type_name
 from eventlens.functions.avro_values import SchemaMismatch, conform, union_members
 from eventlens.operators.keyed import union_all
 from eventlens.sources.avro_packs import pack_files, read_packs
 from eventlens.sources.scratch import scratch_path, stage
 from eventlens.sources.tables import no_rows
-from eventlens.sources.tasks import BYTES_PER_TASK
+
+SPLIT_BYTES = 64 * 2**20
 
 _HEADER_COLUMNS = ("schema_json", "record_name", "fields", "codec")
 
@@ -41,34 +42,43 @@ class AvroFolder:
         self,
         files: DataFrame,
         record_names: Collection[str] | None = None,
-        split_bytes: int = BYTES_PER_TASK,
+        split_bytes: int = SPLIT_BYTES,
     ) -> None:
         self._spark = files.sparkSession
         self._packs = scratch_path(self._spark, "avro-packs")
-        self._ranges, schemas = pack_files(files, self._packs, record_names, split_bytes)
-        self.schemas = {text: resolve(json.loads(text)) for text in schemas}
+        self._packed = pack_files(files, self._packs, record_names, split_bytes)
+        self._split_bytes = split_bytes
+        self.schemas = {text: resolve(json.loads(text)) for text in self._packed.schemas}
 
     @property
     def catalog(self) -> DataFrame:
         """One row per file: its ``damage``, or else what its header says and its record count."""
         damage = F.min("damage")
         facts = {name: F.min(name) for name in _HEADER_COLUMNS} | {"n_records": F.sum("n_records")}
-        return self._ranges.groupBy("file_path", "size_bytes", "modified_ms").agg(
+        return self._packed.ranges.groupBy("file_path", "size_bytes", "modified_ms").agg(
             damage.alias("damage"),
             *(F.when(damage.isNull(), fact).alias(name) for name, fact in facts.items()),
         )
 
-    @cached_property
+    @property
     def damaged(self) -> DataFrame:
         """The ``file_path`` of each damaged file and the ``reason``."""
-        ranges = self._ranges.where(F.col("damage").isNotNull())
-        return stage(ranges.groupBy("file_path").agg(F.min("damage").alias("reason")), "damaged")
+        return self._damaged_ranges().groupBy("file_path").agg(F.min("damage").alias("reason"))
 
     def values(self, schema_json: str) -> DataFrame:
         """The ``file_path`` and ``value`` of every record in the sound files of one schema."""
         blocks = read_packs(self._spark, self._packs, schema_json)
-        sound = blocks.join(self.damaged, "file_path", "left_anti")
-        return sound.select("file_path", F.explode("records").alias("value"))
+        if schema_json in self._packed.split_schemas:
+            blocks = blocks.join(self._partly_packed_files, "file_path", "left_anti")
+        return blocks.select("file_path", F.explode("records").alias("value"))
+
+    def _damaged_ranges(self) -> DataFrame:
+        return self._packed.ranges.where(F.col("damage").isNotNull())
+
+    @cached_property
+    def _partly_packed_files(self) -> DataFrame:
+        split = self._damaged_ranges().where(F.col("size_bytes") > self._split_bytes)
+        return stage(split.select("file_path").distinct(), "damaged")
 
 
 def scan_avro(files: DataFrame, schema: Schema) -> Scan:
@@ -89,8 +99,8 @@ def scan_avro_mixed(files: DataFrame, variants: Mapping[str, Schema]) -> Scan:
     folder = AvroFolder(files, set(columns))
 
     def read(schema_json: str) -> list[DataFrame]:
-        schema, value, parts = folder.schemas[schema_json], F.col("value"), []
-        for written, member in union_members(value, schema if kind(schema) == "union" else [schema]):
+        parts = []
+        for written, member in union_members(F.col("value"), branches(folder.schemas[schema_json])):
             if column := columns.get(type_name(written)):
                 record = conform(member, written, declared[column]).alias(column)
                 record_type = F.lit(type_name(written)).alias("record_type")

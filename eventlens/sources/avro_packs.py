@@ -26,12 +26,13 @@ from eventlens.sources.avro_container import (
     ContainerReader,
     ContainerWriter,
     DamagedFile,
+    encode_block,
     encode_bytes,
     encode_long,
 )
 from eventlens.sources.file_access import CHUNK_BYTES, open_seekable, replacing
-from eventlens.sources.scratch import stage, stage_counted
-from eventlens.sources.sinks import avro_reader
+from eventlens.sources.scratch import stage
+from eventlens.sources.sinks import avro_reader, drain
 from eventlens.sources.tasks import Row, map_rows, share_out
 
 MAX_SCHEMAS = 1000
@@ -45,10 +46,15 @@ _REPORT_SCHEMA = (
 
 
 class Packed(NamedTuple):
-    """What was found in each byte range of the files, and the schemas that have packs."""
+    """What was found in each byte range of the files, and the schemas that have packs.
+
+    A damaged range adds nothing to the packs, but the other ranges of its file do. Only the
+    ``split_schemas`` have files of several ranges.
+    """
 
     ranges: DataFrame
     schemas: list[str]
+    split_schemas: set[str]
 
 
 def pack_files(
@@ -57,9 +63,10 @@ def pack_files(
     """Pack listed files into ``folder``, leaving every pack there readable from end to end.
 
     Only files that can hold one of ``record_names`` are read past their header; None means all.
-    A file larger than ``split_bytes`` is shared among tasks.
+    A file larger than ``split_bytes`` is shared among tasks, which hold one range at a time.
     """
-    starts = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(split_bytes))
+    last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
+    starts = F.sequence(F.lit(0), last_byte, F.lit(split_bytes))
     ranges = files.withColumn("start", F.explode(starts)).withColumn(
         "end", F.least(F.col("start") + split_bytes, "size_bytes")
     )
@@ -69,18 +76,18 @@ def pack_files(
         work = partial(_pack_ranges, folder, record_names, alone)
         return stage(map_rows(shares, work, _REPORT_SCHEMA), "avro-ranges")
 
-    report = pack(ranges, alone=False)
-    schemas = _packed_schemas(report)
+    packed = _summarize(pack(ranges, alone=False), split_bytes)
 
     # An undecodable block hides the rest of its pack, so the pack's ranges are tried one by one.
-    suspects = _empty_unreadable_packs(report, folder, schemas, "shared-*")
+    suspects = _empty_unreadable_packs(packed.ranges, folder, packed.schemas, "shared-*")
     if suspects is None:
-        return Packed(report, schemas)
-    culprits = _empty_unreadable_packs(pack(suspects, alone=True), folder, schemas, "alone-*")
+        return packed
+    retried = pack(suspects, alone=True)
+    culprits = _empty_unreadable_packs(retried, folder, packed.schemas, "alone-*")
     if culprits is None:
-        return Packed(report, schemas)
+        return packed
     damage = F.lit("a block does not decode by the file's schema")
-    return Packed(report.unionByName(culprits.withColumn("damage", damage)), schemas)
+    return packed._replace(ranges=packed.ranges.unionByName(culprits.withColumn("damage", damage)))
 
 
 def read_packs(spark: SparkSession, folder: str, schema_json: str, **options: str) -> DataFrame:
@@ -90,12 +97,13 @@ def read_packs(spark: SparkSession, folder: str, schema_json: str, **options: st
     return reader.load(f"{folder}/{layout.folder_name}")
 
 
-def _packed_schemas(report: DataFrame) -> list[str]:
-    distinct = report.where(F.col("pack").isNotNull()).select("schema_json").distinct()
-    schemas = sorted(row.schema_json for row in distinct.take(MAX_SCHEMAS + 1))
-    if len(schemas) > MAX_SCHEMAS:
+def _summarize(report: DataFrame, split_bytes: int) -> Packed:
+    by_schema = report.where(F.col("pack").isNotNull()).groupBy("schema_json")
+    largest_files = dict(by_schema.max("size_bytes").orderBy("schema_json").take(MAX_SCHEMAS + 1))
+    if len(largest_files) > MAX_SCHEMAS:
         raise ValueError(f"more than {MAX_SCHEMAS} different schemas; use narrower patterns")
-    return schemas
+    split = {schema for schema, size_bytes in largest_files.items() if size_bytes > split_bytes}
+    return Packed(report, list(largest_files), split)
 
 
 def _empty_unreadable_packs(
@@ -115,14 +123,12 @@ def _empty_unreadable_packs(
 
     declared = report.where(F.col("pack").isNotNull()).select("pack", "file_path", "n_records")
     balance = union_all([declared, *map(decoded, schemas)]).groupBy("pack", "file_path").sum()
-    unreadable, count = stage_counted(
-        balance.where(F.col("sum(n_records)") != 0).select("pack"), "unreadable-packs"
-    )
-    if not count:
+    unreadable = stage(balance.where(F.col("sum(n_records)") != 0).select("pack"), "unreadable")
+    if unreadable.isEmpty():
         return None
     ranges = report.join(unreadable, "pack", "left_semi")
     packs = ranges.select("pack", "schema_json").distinct()
-    stage(map_rows(packs, partial(_empty_packs, folder), "pack string"), "emptied-packs")
+    drain(map_rows(packs, partial(_empty_packs, folder), "pack string"))
     return ranges
 
 
@@ -148,18 +154,17 @@ def _layout(schema_text: bytes) -> _Layout:
         "record_name": avro_schema.type_name(schema),
         "fields": [{"name": f["name"], "type": avro_schema.kind(f["type"])} for f in fields],
     }
-    branches = schema if avro_schema.kind(schema) == "union" else [schema]
     records = {"type": "array", "items": avro_schema.resolve(schema, logical_types=False)}
     return _Layout(
         description,
-        frozenset(map(avro_schema.type_name, branches)),
+        frozenset(map(avro_schema.type_name, avro_schema.branches(schema))),
         record("eventlens.PackedBlock", records=records, file_path="string"),
         hashlib.sha256(schema_json.encode()).hexdigest()[:32],
     )
 
 
 class _OpenPacks(ExitStack):
-    """One pack per schema. Names repeat when a task does, so a second attempt replaces the first."""
+    """One pack per schema. A task that runs again uses the same names and replaces its packs."""
 
     def __init__(self, folder: str, label: str) -> None:
         super().__init__()
@@ -200,15 +205,15 @@ def _pack_range(row: Row, packs: _OpenPacks, record_names: Collection[str] | Non
             report.update(layout.description, codec=source.codec)
             if record_names is not None and layout.record_names.isdisjoint(record_names):
                 return report
-            report.update(pack=packs.name(layout), n_records=0)
-            writer = packs.writer(layout)
             ending = encode_long(0) + encode_bytes(row["file_path"].encode())
+            n_records, blocks = 0, []
             for count, content in source.blocks(row["start"], row["end"]):
-                writer.add_block(1, encode_long(count) + content + ending)
-                report["n_records"] += count
+                n_records += count
+                blocks.append(encode_block(1, encode_long(count) + content + ending))
     except DamagedFile as damage:
-        report["damage"] = str(damage)
-    return report
+        return report | {"damage": str(damage)}
+    packs.writer(layout).add_blocks(blocks)
+    return report | {"pack": packs.name(layout), "n_records": n_records}
 
 
 def _empty_packs(folder: str, rows: Iterator[Row]) -> Iterator[Row]:

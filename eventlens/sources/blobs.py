@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventlens.sources.file_access import FileAccess, below, fingerprint, replacing
 from eventlens.sources.sinks import drain
 from eventlens.sources.storage import Storage
+from eventlens.sources.tables import spread
 from eventlens.sources.tasks import Row, map_rows
 
 
@@ -22,7 +23,7 @@ def unpack_files(table: DataFrame, folder: str, path: str, content: str = "file_
                 stream.write(row[content])
             yield {path: row[path]}
 
-    drain(map_rows(table.select(path, content), write, f"{path} string"))
+    drain(map_rows(spread(table.select(path, content)), write, f"{path} string"))
 
 
 def fingerprint_files(paths: DataFrame, folder: str, path: str) -> DataFrame:

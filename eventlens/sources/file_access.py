@@ -175,11 +175,16 @@ def _ftp_entries(connection: ftplib.FTP, folder: str) -> list[Entry]:
         names = {posixpath.basename(name) for name in connection.nlst(folder)} - {".", ".."}
         connection.voidcmd("TYPE I")
         return [_ftp_entry_by_size(connection, folder, name) for name in sorted(names)]
-    return [
-        Entry(name, kind == "dir", _optional(int, facts, "size"), _optional(_ftp_ms, facts, "modify"))
-        for name, facts in listing
-        if (kind := facts.get("type", "").lower()) in ("file", "dir")
-    ]
+    return [entry for name, facts in listing if (entry := _ftp_entry_by_facts(name, facts))]
+
+
+def _ftp_entry_by_facts(name: str, facts: dict[str, str]) -> Entry | None:
+    kind = facts.get("type", "").lower()
+    if kind not in ("file", "dir"):
+        return None
+    size_bytes = int(facts["size"]) if "size" in facts else None
+    modified_ms = _ftp_ms(facts["modify"]) if "modify" in facts else None
+    return Entry(name, kind == "dir", size_bytes, modified_ms)
 
 
 def _ftp_entry_by_size(connection: ftplib.FTP, folder: str, name: str) -> Entry:
@@ -190,10 +195,6 @@ def _ftp_entry_by_size(connection: ftplib.FTP, folder: str, name: str) -> Entry:
         return Entry(name, True, None, None)
 
 
-def _optional(convert: Callable[[str], int], facts: dict[str, str], key: str) -> int | None:
-    return convert(facts[key]) if key in facts else None
-
-
 def _ftp_ms(stamp: str) -> int:
     moment = datetime.strptime(stamp.partition(".")[0], "%Y%m%d%H%M%S").replace(tzinfo=UTC)
     return int(moment.timestamp()) * 1000

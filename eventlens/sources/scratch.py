@@ -55,6 +55,15 @@ def stage_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     return staged, staged.count()
 
 
+def stage_folders(rows: DataFrame, number: str) -> dict[int, str]:
+    """Compute ``rows`` now into a scratch folder per value of an integer column, ascending."""
+    path = scratch_path(rows.sparkSession, number)
+    rows.write.partitionBy(number).parquet(path)
+    names = Storage(rows.sparkSession).names(path)
+    values = sorted(int(name.partition("=")[2]) for name in names if name.startswith(number))
+    return {value: f"{path}/{number}={value}" for value in values}
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several outputs are made; lost ones are computed again."""

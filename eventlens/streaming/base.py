@@ -1,7 +1,8 @@
 """What all streaming jobs have in common: starting, waiting and stopping."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
-from typing import Self
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,19 +12,20 @@ from eventlens.sources.batch_tables import BatchTable
 from eventlens.sources.sinks import drain
 from eventlens.sources.storage import require_paths
 
-# State is kept off the heap and checkpointed by its changes, and a hot key's sessions are merged
-# before the shuffle. A session that sets one of these itself keeps its own choice.
-_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class StreamingJob:
-    """One or more streaming queries that write below ``path``. Leaving a ``with`` stops them."""
+class StreamingJob(ABC):
+    """One or more streaming queries that write below ``path``. Leaving a ``with`` stops them.
+
+    The queries start with ``default_settings``, except those that the session sets itself. They
+    keep state off the heap and checkpoint only its changes.
+    """
+
+    default_settings: ClassVar[dict[str, str]] = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         require_paths(path=path)
@@ -36,13 +38,13 @@ class StreamingJob:
     def __exit__(self, *_: object) -> None:
         self.stop()
 
+    @abstractmethod
     def start(self, rows: DataFrame) -> Self:
         """Begin to process a stream in the background."""
-        raise NotImplementedError
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The main output as stored so far."""
-        raise NotImplementedError
 
     def catch_up(self) -> None:
         """Wait until all input that is there has been processed."""
@@ -64,8 +66,8 @@ class StreamingJob:
             self.queries.pop().stop()
 
     def _run(self, name: str, writer: DataStreamWriter) -> Self:
-        unset = {key: v for key, v in _DEFAULTS.items() if self.spark.conf.get(key, None) is None}
-        with settings(self.spark, unset):
+        chosen = {key: self.spark.conf.get(key, v) for key, v in self.default_settings.items()}
+        with settings(self.spark, chosen):
             self.queries.append(writer.start(checkpointLocation=f"{self.path}/checkpoints/{name}"))
         return self
 

@@ -24,6 +24,12 @@ class JobCompletions(StreamingJob):
     are far fewer, go to each of them.
     """
 
+    # The join keeps one store instead of four, and no pair waits for the watermark to move.
+    default_settings = StreamingJob.default_settings | {
+        "spark.sql.streaming.join.stateFormatVersion": "3",
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+
     def __init__(
         self,
         spark: SparkSession,
@@ -53,12 +59,12 @@ class JobCompletions(StreamingJob):
         # The clock range only tells Spark when to drop state. It has a day to spare, because
         # adding days to a timestamp depends on the session's time zone.
         reach = F.expr(f"INTERVAL {interval(self._longest_run_ms + DAY_MS)}")
-        run_ms = F.col("ended_ms") - F.col("created_ms")
         pairs = (
             creations.join(ends, ["job_id", "salt"])
             .where(F.col("ended_at").between(F.col("created_at"), F.col("created_at") + reach))
-            .where(run_ms <= self._longest_run_ms)
-            .select("job_id", "project_id", "created_ms", "outcome", "ended_ms", run_ms.alias("run_ms"))
+            .select("job_id", "project_id", "created_ms", "outcome", "ended_ms")
+            .withColumn("run_ms", F.col("ended_ms") - F.col("created_ms"))
+            .where(F.col("run_ms") <= self._longest_run_ms)
         )
         return self._append_to("completions", pairs)
 

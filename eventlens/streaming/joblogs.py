@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.avro_schema import spark_type
+from eventlens.operators.keyed import aggregate_by
 from eventlens.plans.joblogs.archive import QUARANTINE_SCHEMA
 from eventlens.plans.joblogs.messages import SplitMessages, split_messages
 from eventlens.plans.joblogs.parsing import MESSAGE_COLUMNS, parse_lines, without_bulk
@@ -61,14 +62,15 @@ class LogSplitter(StreamingJob):
         with cached(batch):
             outputs = split_messages(batch, keep=["line_id"])._asdict()
             outputs["quarantine"] = batch.where("malformed").select("line_id", "raw_line")
-            appends = (partial(self._tables[n].append, rows, batch_id) for n, rows in outputs.items())
+            appends = (partial(t.append, outputs[n], batch_id) for n, t in self._tables.items())
             run_concurrently(self.spark, appends)
 
 
 class DistinctMessages(StreamingJob):
     """Appends each message when it first arrives, with ``first_received_ms``.
 
-    The whole record is the key. A repeat may come at any time, so the state keeps every message.
+    The whole record is the key. A repeat may come at any time, so the state is never dropped, but
+    it holds only the SHA-256 digest of each message and a count.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -79,25 +81,31 @@ class DistinctMessages(StreamingJob):
     def start(self, rows: DataFrame) -> Self:
         """Begin to remove repeats from a stream of messages.
 
-        Unlike ``dropDuplicates``, an aggregation keeps the earliest copy within a batch and merges
-        copies before the shuffle. It reports a message again for each later repeat; the batch's
-        timestamp, which is kept over a restart, tells those reports from the first.
+        ``dropDuplicates`` would keep any one of a batch's copies and shuffle them all to one task.
+        Instead each batch carries its messages along with their counts so far, and a message is
+        new if all its copies so far are in that batch.
         """
-        seen = (
-            rows.withColumn("batch_time", F.current_timestamp())
-            .groupBy(MESSAGE_COLUMNS)
-            .agg(
-                F.min("received_ms").alias("first_received_ms"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            )
-        )
-        writer = each_batch_once(seen.where("is_new").drop("is_new"), self._table, self._table.append)
+        digest = F.unhex(F.sha2(F.to_json(F.struct(MESSAGE_COLUMNS)), 256))
+        arrivals = rows.withColumn("digest", digest)
+        counts = arrivals.groupBy("digest").agg(F.count("*").alias("copies_so_far"))
+        both = arrivals.unionByName(counts, allowMissingColumns=True)
+        writer = each_batch_once(both, self._table, self._append_new)
         return self._run("messages", writer.outputMode("update"))
 
     def read(self) -> DataFrame:
         """One row per distinct message."""
         return self._table.read()
 
+    def _append_new(self, batch: DataFrame, batch_id: int) -> None:
+        messages = aggregate_by(
+            batch,
+            ["digest"],
+            *(F.max(name).alias(name) for name in MESSAGE_COLUMNS),
+            F.min("received_ms").alias("first_received_ms"),
+            (F.count("received_ms") == F.max("copies_so_far")).alias("is_new"),
+        )
+        self._table.append(messages.where("is_new").drop("digest", "is_new"), batch_id)
+
 
 class JobSummaries(StreamingJob):
     """Upserts the summaries of the jobs that each batch touches.

@@ -17,6 +17,7 @@ from eventlens.streaming.base import StreamingJob, each_batch_once
 _PAIR = ["target_path", *SOURCE]
 _PAIR_SCHEMA = "target_path string, server string, source_path string"
 _HOLDING_SCHEMA = f"{_PAIR_SCHEMA}, modified_ms bigint, copied_bytes bigint, sha256 string"
+_FAILURE_SCHEMA = f"{_PAIR_SCHEMA}, error string"
 
 
 class Mirror(StreamingJob):
@@ -32,7 +33,7 @@ class Mirror(StreamingJob):
         require_paths(destination=destination)
         self._requests, self._destination = requests, destination
         self._holdings = KeyedTable(self.spark, f"{path}/targets", _HOLDING_SCHEMA, ["target_path"])
-        self._failures = AppendTable(self.spark, f"{path}/failures", f"{_PAIR_SCHEMA}, error string")
+        self._failures = AppendTable(self.spark, f"{path}/failures", _FAILURE_SCHEMA)
 
     def start(self, rows: DataFrame) -> Self:
         """Begin to mirror a stream of remote files with their ``file_bytes``."""

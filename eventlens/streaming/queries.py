@@ -85,7 +85,8 @@ def avro_union_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
             unpack_files(files.where(batch == number), inbox, "file_path")
             watcher.poll()
             job.catch_up()
-    return job.read().select(relative_to("file_path", inbox).alias("file_path"), "left.*", "right.*")
+    table_path = relative_to("file_path", inbox).alias("file_path")
+    return job.read().select(table_path, "left.*", "right.*")
 
 
 def transfer_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,20 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.session import settings
-from eventlens.sources.scratch import scratch_path
+from eventlens.session import SHUFFLE_PARTITIONS, settings
+from eventlens.sources.scratch import scratch_path, stage_folders
 from eventlens.sources.storage import Storage
 from eventlens.streaming.base import StreamingJob
 
 BATCHES = 3
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_PER_STATE_PARTITION = 64 * 2**20
 
 
-def replay(rows: DataFrame, job: StreamingJob, order_by: str = "received_ms") -> DataFrame:
+def replay(
+    rows: DataFrame, job: StreamingJob, order_by: str = "received_ms", batches: int = BATCHES
+) -> DataFrame:
     """Run a job over all rows, batch by batch, and return what it has stored at the end."""
-    feed = Feed(rows, order_by)
+    feed = Feed(rows, order_by, batches)
     with feed.start(job):
         while feed.release():
             job.catch_up()
@@ -37,11 +38,10 @@ class Feed:
     def __init__(self, rows: DataFrame, order_by: str, batches: int = BATCHES) -> None:
         self._spark, self._schema = rows.sparkSession, rows.schema
         self._storage = Storage(self._spark)
-        self._held, self._watched = (scratch_path(self._spark, name) for name in ("held", "feed"))
         numbered = rows.withColumn("batch", batch_number(rows, order_by, batches))
-        numbered.write.partitionBy("batch").parquet(self._held)
-        self._size = self._storage.size(self._held)
-        self._waiting = [n for n in range(batches) if self._storage.exists(self._held_folder(n))]
+        self._waiting = stage_folders(numbered, "batch")
+        self._size = sum(map(self._storage.size, self._waiting.values()))
+        self._watched = scratch_path(self._spark, "feed")
         self._storage.make_folder(self._watched)
 
     def start(self, job: StreamingJob) -> StreamingJob:
@@ -49,16 +49,13 @@ class Feed:
         reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
         cores = self._spark.sparkContext.defaultParallelism
         partitions = max(cores, self._size // _BYTES_PER_STATE_PARTITION)
-        with settings(self._spark, {_PARTITIONS: str(partitions)}):
+        with settings(self._spark, {SHUFFLE_PARTITIONS: str(partitions)}):
             return job.start(reader.parquet(self._watched))
 
     def release(self) -> bool:
         """Let the next batch arrive all at once; tell whether there was one."""
         if not self._waiting:
             return False
-        number = self._waiting.pop(0)
-        self._storage.rename(self._held_folder(number), f"{self._watched}/{number}")
+        number = min(self._waiting)
+        self._storage.rename(self._waiting.pop(number), f"{self._watched}/{number}")
         return True
-
-    def _held_folder(self, number: int) -> str:
-        return f"{self._held}/batch={number}"

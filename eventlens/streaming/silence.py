@@ -22,6 +22,11 @@ class SilenceAlerts(StreamingJob):
     Every closed window is stored as a silence; those before the job finished are the alerts.
     """
 
+    # A hot job's windows are merged before the shuffle.
+    default_settings = StreamingJob.default_settings | {
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+    }
+
     def __init__(self, spark: SparkSession, path: str, patience_ms: int = HOUR_MS) -> None:
         super().__init__(spark, path)
         self._patience_ms = patience_ms

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.avro_schema import spark_type
+from eventlens.operators.keyed import union_all
 from eventlens.operators.measures import of_parts, of_rows
 from eventlens.operators.windows import TIME, WindowGrid
-from eventlens.plans.series.points import gathered_times
 from eventlens.plans.sessions.building import session_measures, started_sessions
 from eventlens.schemas import WINDOW_POINTS
 from eventlens.sources.sinks import AVRO, avro_options, avro_reader
@@ -76,7 +76,7 @@ class WindowJob(StreamingJob):
 
         Storage(self.spark).make_folder(self._end_marks)
         marks = self.spark.readStream.schema(_END_MARK_SCHEMA).parquet(self._end_marks)
-        counted = rows.where(on_time & grid.covers(TIME)).unionByName(marks, allowMissingColumns=True)
+        counted = union_all([rows.where(on_time & grid.covers(TIME)), marks])
 
         def window(column: str, length_ms: int, period_ms: int) -> Column:
             phase = interval(CLOCK_LEAD_MS % period_ms)
@@ -111,13 +111,20 @@ class WindowedPoints(WindowJob):
     """Appends the points of each closed window as an Avro record."""
 
     def start(self, rows: DataFrame) -> Self:
-        """Begin to gather a stream of points."""
+        """Begin to gather a stream of points; an open pane's state is one count per time."""
         copies = F.count("*").alias("copies")
-        windows = self._closed_windows(rows, [TIME], [copies], [], [gathered_times()])
+        windows = self._closed_windows(rows, [TIME], [copies], [], [_gathered_times()])
         last = (F.col("window_start_ms") + self.grid.duration_ms - 1).alias("max_timestamp_ms")
         records = windows.select("timestamps_ms", last)
         return self._append_to("windows", records, AVRO, **avro_options(WINDOW_POINTS))
 
     def read(self) -> DataFrame:
         """One row per closed window that holds a point."""
-        return avro_reader(self.spark).schema(spark_type(WINDOW_POINTS)).load(f"{self.path}/windows")
+        reader = avro_reader(self.spark).schema(spark_type(WINDOW_POINTS))
+        return reader.load(f"{self.path}/windows")
+
+
+def _gathered_times() -> Column:
+    counts = F.sort_array(F.collect_list(F.struct(TIME, "copies")))
+    runs = F.transform(counts, lambda run: F.array_repeat(run[TIME], run["copies"].cast("int")))
+    return F.flatten(runs).alias("timestamps_ms")

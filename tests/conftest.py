@@ -11,13 +11,15 @@ from tests.support.tables import Tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving time, on which no result may depend."""
+    """A session in which small tables have hot keys, and in a zone with daylight saving time."""
     folder = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[4]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/St_Johns")
+        .config("spark.eventlens.hotKeyRows", "100")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

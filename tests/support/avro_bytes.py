@@ -6,11 +6,14 @@ and bytes are a string of the characters U+0000 to U+00FF.
 
 import io
 import json
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator
 from typing import Any, NamedTuple
 
+import pyarrow as pa
+
 SYNC = bytes(range(100, 116))
 
 _FLOATS = {"float": "<f", "double": "<d"}
@@ -140,10 +143,23 @@ def decode(stream: io.BytesIO, schema: Any) -> Any:
     return dict(sorted(entries.items()))
 
 
+def compact_json(value: Any) -> str:
+    """JSON without spaces, in which only quotes, backslashes and controls are escaped."""
+    text = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return re.sub(r"\\\\|\\u(....)", lambda m: f"\\u{m[1].upper()}" if m[1] else m[0], text)
+
+
 def deflate(content: bytes) -> bytes:
     return zlib.compress(content, wbits=-zlib.MAX_WBITS)
 
 
+def decompress(body: bytes, codec: str) -> bytes:
+    if codec == "snappy":
+        signed = decode(io.BytesIO(body), "long")
+        return pa.decompress(body[:-4], (signed << 1) ^ (signed >> 63), codec, asbytes=True)
+    return zlib.decompress(body, -zlib.MAX_WBITS) if codec == "deflate" else body
+
+
 def header(schema: Any, codec: str | None = None) -> bytes:
     metadata = {"avro.schema": json.dumps(schema)} | ({"avro.codec": codec} if codec else {})
     return b"Obj\1" + encode(metadata, _METADATA) + SYNC
@@ -167,7 +183,7 @@ def container(
 
 
 def read_container(content: bytes) -> AvroFile | None:
-    """What a file with the codec null or deflate holds, or None if it is damaged."""
+    """What a file holds, or None if it is damaged."""
     stream = io.BytesIO(content)
     try:
         if stream.read(4) != b"Obj\1":
@@ -177,8 +193,7 @@ def read_container(content: bytes) -> AvroFile | None:
         file = AvroFile(schema, metadata.get("avro.codec", "null"), [])
         while stream.tell() < len(content):
             count, body = decode(stream, "long"), decode(stream, "bytes").encode("latin-1")
-            plain = zlib.decompress(body, -zlib.MAX_WBITS) if file.codec == "deflate" else body
-            records = io.BytesIO(plain)
+            records = io.BytesIO(decompress(body, file.codec))
             file.records.extend(decode(records, schema) for _ in range(count))
             if records.read() or stream.read(len(SYNC)) != sync:
                 return None

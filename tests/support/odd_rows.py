@@ -7,13 +7,38 @@ import json
 import random
 
 from eventlens.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
-from eventlens.schemas import LEFT, LEFT_AND_RIGHT, LOG_ENTRY, RIGHT, record
+from eventlens.schemas import (
+    JOB_LOG_MESSAGE,
+    LEFT,
+    LEFT_AND_RIGHT,
+    LOG_ENTRY,
+    RIGHT,
+    field_names,
+    record,
+)
 from tests.support.avro_bytes import block, container, deflate, header
 
 MARCH_MS = 1_709_251_200_000
 
 # The last two sort differently by UTF-8 bytes and by UTF-16 units.
-AWKWARD_TEXTS = ["", " ", "a", "a ", "A", "é", 'q"\\/', "x,y:z\n\t\x1f", "￿", "\U0001f600"]
+AWKWARD_TEXTS = ["", " ", "a", "a ", "A", "é", 'q"\\/', "x,y:z\n\t\x1f", "\uffff", "\U0001f600"]
+
+GADGET = record(
+    "Gadget",
+    choice=["null", "string", "long", LEFT],
+    tags={"type": "map", "values": {"type": "array", "items": ["null", "bytes"]}},
+    code={"type": "fixed", "name": "Code", "size": 2},
+    level={"type": "enum", "name": "Level", "symbols": ["LOW", "HIGH"]},
+    day={"type": "int", "logicalType": "date"},
+    weight="double",
+    works="boolean",
+)
+_TAGS = {text: [None, {"bytes": '\0\xff"'}] if text else [] for text in sorted(AWKWARD_TEXTS)}
+GADGETS = [
+    {"choice": choice, "tags": _TAGS if choice else {}}
+    | {"code": "\x7f\x80", "level": "HIGH", "day": 3, "weight": 0.5, "works": not choice}
+    for choice in (None, {"string": "[x]"}, {"long": 5}, {"sample.Left": {"left_value": 1}})
+]
 
 _FIRST_ID = 10**9
 _PATHS = ["", *(f"store://{name}" for name in "abcdefghijkl")]
@@ -32,7 +57,7 @@ def odd_rows(seed: int = 7) -> dict[str, list[dict]]:
         "session_entries": _session_entries(draw),
         "series_points": [_times(draw) for _ in range(300)] + [_times(draw)] * 600,
         "mixed_records": _mixed_records(draw),
-        "record_texts": [],
+        "record_texts": _record_texts(),
         "avro_files": _avro_files(),
         **_transfer_tables(),
     }
@@ -55,12 +80,13 @@ def _job_messages(draw: random.Random) -> list[dict]:
         return draw.choice(values) if draw.random() < share else None
 
     def message() -> dict:
-        sound = request(draw.choice(["nightly", ""]), sometimes(0.7, _PATHS), sometimes(0.7, _PATHS))
+        name = draw.choice(["nightly", ""])
+        sound = request(name, sometimes(0.7, _PATHS), sometimes(0.7, _PATHS))
         requests = [sound] * 12 + ["", "[]", "{}", sound[:-1], f"{sound} x", '{"job":null}']
         job_ids = [None, *AWKWARD_TEXTS, *(f"job-{i}" for i in range(250))]
         row = _times(draw) | {
             "job_id": "hot" if draw.random() < 0.3 else draw.choice(job_ids),
-            "project_id": sometimes(0.9, ["p", "p", "p", "", "￿", "\U0001f600"]),
+            "project_id": sometimes(0.9, ["p", "p", "p", "", "\uffff", "\U0001f600"]),
             "job_name": sometimes(0.1, AWKWARD_TEXTS),
             "job_status": sometimes(0.5, AWKWARD_TEXTS),
             "workflow_status": sometimes(0.5, _WORKFLOW_STATUSES),
@@ -132,22 +158,53 @@ def _mixed_records(draw: random.Random) -> list[dict]:
     ]
 
 
+def _record_texts() -> list[dict]:
+    values = ["0", "-0", "2147483647", "-2147483648", "2147483648", "9223372036854775808", "01"]
+    values += ["1.0", "1e2", '"1"', '"s"', '"\\"\\u00e9"', '""', "null", "true", "[1]", "{}", "NaN"]
+    lefts = [f'{{"left_value": {value}}}' for value in values] + [
+        '\n{ "left\\u005fvalue" :\t1 }\r\n',
+        '{"left_value":"x","left_value":2}',
+        '{"left_value":2,"left_value":null}',
+        '{"left_value":1,"extra":null}',
+        '{"LEFT_VALUE":1}',
+        "{'left_value':1}",
+        '{"left_value":1} x',
+        '{"left_value":1}}',
+        '{"left_value":1},"end":0}',
+        '{"left_value":1',
+        '[{"left_value":1}]',
+        '"{\\"left_value\\":1}"',
+        "{}",
+        "null",
+        "",
+    ]
+    wides = [f'{{"right":{{"right_value":2}},"left":{left}}}' for left in lefts]
+    unions = [f'{{"{branch}":{value}}}' for branch in ("long", "string") for value in values]
+    unions += [*values, '{"int":1}', '{"long":1,"string":""}', '{"null":null}']
+    nothing = json.dumps(dict.fromkeys(field_names(JOB_LOG_MESSAGE)))
+    messages = [
+        f'{nothing[:-1]},"{key}":{union}}}' for key in ("job_id", "timestamp_ms") for union in unions
+    ]
+    texts = {
+        "sample.Left": [None, *lefts],
+        "sample.LeftAndRight": wides,
+        "sample.JobLogMessage": ['{"job_id":null}', *messages],
+        "sample.left": lefts[:1],
+    }
+    pairs = [(name, text) for name in texts for text in texts[name]]
+    return [
+        {"text_id": _FIRST_ID + i, "record_type": name, "json_text": text}
+        for i, (name, text) in enumerate(pairs)
+    ]
+
+
 def _avro_files() -> list[dict]:
     lefts = [{"left_value": value} for value in (1, 1, 2, 3, -1, 2**31 - 1, 2**31 - 1)]
     sound = container(LEFT, lefts)
     entry = {"session_id": "é", "status": "", "session_start": True, "timestamp_ms": -5}
     old_entry = record("LogEntry", timestamp_ms="int", status="string", session_id="string")
     untimed_entry = record("LogEntry", session_id="string", status="string")
-    gadget = record(
-        "Gadget",
-        choice=["null", "string", "long", LEFT],
-        tags={"type": "map", "values": {"type": "array", "items": ["null", "bytes"]}},
-        code={"type": "fixed", "name": "Code", "size": 2},
-        day={"type": "int", "logicalType": "date"},
-    )
-    tags = {text: [None, {"bytes": "\0\xff\""}] for text in AWKWARD_TEXTS} | {"none": []}
-    choices = [None, {"string": "[x]"}, {"long": 5}, {"sample.Left": lefts[0]}]
-    gadgets = [{"choice": c, "tags": tags if c else {}, "code": "\x7f\x80", "day": 3} for c in choices]
+    nullable_left = record("Left", left_value=["null", "int"])
     files = {
         "sound.avro": sound,
         "_hidden #1 100%+[é].avro": container(LEFT, lefts, "deflate", deflate),
@@ -157,11 +214,11 @@ def _avro_files() -> list[dict]:
         "wide.avro": container(LEFT_AND_RIGHT, [{"left": lefts[0], "right": {"right_value": 2}}]),
         "legacy.avro": container({**LEFT, "name": "legacy.Left"}, lefts),
         "long.avro": container(record("Left", left_value="long"), lefts),
-        "nullable.avro": container(record("Left", left_value=["null", "int"]), [{"left_value": None}]),
+        "nullable.avro": container(nullable_left, [{"left_value": None}]),
         "entries.avro": container(LOG_ENTRY, [entry] * 2),
         "old entries.avro": container(old_entry, [entry]),
         "untimed entries.avro": container(untimed_entry, [entry]),
-        "gadgets.avro": container(gadget, gadgets),
+        "gadgets.avro": container(GADGET, GADGETS),
         "empty.avro": b"",
         "text.avro": b"not an Avro file",
         "cut header.avro": sound[:30],

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from eventlens.catalog import Query
 from eventlens.plain_sql import plain_sql
@@ -59,6 +60,12 @@ def frame(spark: SparkSession, table: str, *rows: dict) -> DataFrame:
     return from_rows(spark, list(rows), TABLE_SCHEMAS[table])
 
 
+def tuples(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows given by position."""
+    names = StructType.fromDDL(schema).names
+    return from_rows(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
+
+
 def bag(rows: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
     """Rows as hashable tuples with their numbers of copies."""
     if isinstance(rows, DataFrame):
