@@ -33,8 +33,10 @@ def archive_raw_lines(lines: DataFrame, path: str) -> None:
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``day_start_ms`` and ``raw_line`` of everything that ``archive_raw_lines`` wrote."""
-    reader = spark.read.schema("raw_line string, day_start_ms bigint").option("lineSep", "\n")
-    return reader.text(f"{path}/lines").select("day_start_ms", "raw_line")
+    folder, schema = f"{path}/lines", "day_start_ms bigint, raw_line string"
+    if not any(name.startswith("day_start_ms=") for name in Storage(spark).names(folder)):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).text(folder, lineSep="\n").select("day_start_ms", "raw_line")
 
 
 class MessageArchive:

@@ -183,7 +183,9 @@ def _record_texts() -> list[dict]:
     unions += [*values, '{"int":1}', '{"long":1,"string":""}', '{"null":null}']
     nothing = json.dumps(dict.fromkeys(field_names(JOB_LOG_MESSAGE)))
     messages = [
-        f'{nothing[:-1]},"{key}":{union}}}' for key in ("job_id", "timestamp_ms") for union in unions
+        f'{nothing[:-1]},"{key}":{union}}}'
+        for key in ("job_id", "timestamp_ms")
+        for union in unions
     ]
     texts = {
         "sample.Left": [None, *lefts],

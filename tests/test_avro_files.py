@@ -174,7 +174,8 @@ def test_jobs_refuse_to_start_without_their_paths(spark, job):
 
 def test_large_files_are_shared_among_tasks_yet_rejected_whole(spark, tmp_path):
     whole = lefts(*range(200))
-    pattern = inbox(tmp_path, whole=whole, cut=whole[:-5], undecodable=whole + block(2, b"\x80\x01"))
+    undecodable = whole + block(2, b"\x80\x01")
+    pattern = inbox(tmp_path, whole=whole, cut=whole[:-5], undecodable=undecodable)
     folder = AvroFolder(list_files(spark, pattern), split_bytes=101)
     (schema,) = folder.schemas
     assert_rows(folder.values(schema).select("value.*"), zip(range(200)))

@@ -62,7 +62,8 @@ def on_timelines(rows, keys, order, **columns):
 def test_running_aggregates_cross_slices(spark, along):
     draw = random.Random(1)
     times = sorted(draw.sample(range(-20 * HOUR_MS, 20 * HOUR_MS, HOUR_MS // 10), 300))
-    rows = [(draw.choice([None, None, None, "", "a"]), t, draw.choice([None, 1, -3])) for t in times]
+    keys = [None, None, None, "", "a"]
+    rows = [(draw.choice(keys), time, draw.choice([None, 1, -3])) for time in times]
 
     def known(aggregate, pairs):
         values = [value for _, value in pairs if value is not None]
@@ -126,9 +127,9 @@ def test_cogroup_pages_hold_every_element_once_and_in_order(spark, time):
         return batched(sorted((row[1:] for row in rows if row[0] == key), key=nulls_first), 3)
 
     expected = [
-        (key, number, *bags)
+        (key, i, *bags)
         for key in {row[0] for row in left + right}
-        for number, bags in enumerate(zip_longest(pages(left, key), pages(right, key), fillvalue=()))
+        for i, bags in enumerate(zip_longest(pages(left, key), pages(right, key), fillvalue=()))
     ]
     schema = "key string, t bigint, text string"
     inputs = {"left": tuples(spark, left, schema), "right": tuples(spark, right, schema)}

@@ -47,11 +47,11 @@ def decoded_texts(tables, schema):
 
 
 def test_flat_and_nested_records_are_decoded_strictly(spark, tables):
-    expected = [
-        (text_id, schema["name"], bool(values), *([*left, *values, *right] if values else [None] * 2))
-        for schema, left, right in [(LEFT, [], [None]), (RIGHT, [None], []), (LEFT_AND_RIGHT, [], [])]
-        for text_id, values in decoded_texts(tables, schema)
-    ]
+    both, expected = ["left", "right"], []
+    for schema, sides in [(LEFT, ["left"]), (RIGHT, ["right"]), (LEFT_AND_RIGHT, both)]:
+        for text_id, values in decoded_texts(tables, schema):
+            side = dict(zip(sides, values, strict=True)) if values else {}
+            expected.append((text_id, schema["name"], bool(side), *map(side.get, both)))
     assert_rows(queries.records_from_json(spark, tables.path), expected)
 
 

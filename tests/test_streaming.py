@@ -117,7 +117,8 @@ def test_sessions_of_a_window_come_once_after_it_closes(spark, tmp_path):
 
     stream = Restarted(spark, tmp_path, "session_entries", make_job)
     assert stream.send(entry(-5, "opened", True)).isEmpty()
-    just_in_time, too_late = entry(5, "a", False, 6 * HOUR_MS), entry(6, "b", False, 6 * HOUR_MS + 1)
+    just_in_time = entry(5, "a", delay_ms=6 * HOUR_MS)
+    too_late = entry(6, "b", delay_ms=6 * HOUR_MS + 1)
     assert_rows(
         stream.send(just_in_time, too_late, entry(DAY_MS, "still open", True)),
         [("s", -2 * HOUR_MS, -5, -5, "opened"), ("s", -HOUR_MS, -5, 5, "a")],

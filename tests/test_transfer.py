@@ -53,10 +53,8 @@ def test_conflicts_and_escapes_touch_nothing_and_a_rerun_leaves_the_same_files(s
     requests = requests_for(spark, ("ftp://s/*/*", "out"), ("ftp://s/a/sole", "../outside"))
     for _ in range(2):
         results = transfer(requests, servers, f"{tmp_path}/site/root", f"{tmp_path}/manifest")
-        assert_rows(
-            results.select("target_path", "status"),
-            [("out/twin", "conflict")] * 2 + [("out/sole", "copied"), ("../outside/sole", "failed")],
-        )
+        sole = [("out/sole", "copied"), ("../outside/sole", "failed")]
+        assert_rows(results.select("target_path", "status"), sole + [("out/twin", "conflict")] * 2)
         assert snapshot(tmp_path / "site") == {"root/out/sole": b"3"}
 
 
