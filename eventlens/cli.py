@@ -70,7 +70,7 @@ def _archive_logs(spark: SparkSession, options: Options) -> None:
 def _window_sessions(spark: SparkSession, options: Options) -> None:
     """Build one session per id and sliding window from a table of log entries."""
     entries = _table(spark, options, "session_entries")
-    write_parquet(sessions_per_window(entries, _grid(options)), options.output)
+    write_parquet(sessions_per_window(entries, _grid(options)), f"{options.output}/sessions")
 
 
 def _window_report(spark: SparkSession, options: Options) -> None:
@@ -107,7 +107,8 @@ def _transfer(spark: SparkSession, options: Options) -> None:
 
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query on a folder of tables and store its result."""
-    write_parquet(all_queries()[options.name](spark, options.input), options.output)
+    result = all_queries()[options.name](spark, options.input)
+    write_parquet(result, f"{options.output}/{options.name}")
 
 
 def _stream(spark: SparkSession, options: Options) -> None:

@@ -57,7 +57,12 @@ def of_rows(measures: dict[str, Measure]) -> list[Column]:
 
 def of_parts(measures: dict[str, Measure]) -> list[Column]:
     """The aggregates that merge the parts made by ``of_rows``."""
-    return [measure.merge(F.col(name)).alias(name) for name, measure in measures.items()]
+    return of_rows(merging(measures))
+
+
+def merging(measures: dict[str, Measure]) -> dict[str, Measure]:
+    """The same measures for input that consists of parts already."""
+    return {name: m._replace(of_rows=m.merge(F.col(name))) for name, m in measures.items()}
 
 
 def _add(a: Column, b: Column) -> Column:

@@ -6,6 +6,7 @@ SELECT job_id,
            'job_status': CASE WHEN job_status IS NOT NULL THEN
                {'sample.JobStatus': {'timestamp_ms': job_status_ms, 'status': job_status}} END,
            'workflow_status': CASE WHEN workflow_status IS NOT NULL THEN
-               {'sample.WorkflowStatus': {'timestamp_ms': workflow_status_ms, 'status': workflow_status}} END
+               {'sample.WorkflowStatus': {'timestamp_ms': workflow_status_ms,
+                                          'status': workflow_status}} END
        })::VARCHAR AS json_text
 FROM (${job_summary})

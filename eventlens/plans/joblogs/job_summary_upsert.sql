@@ -1,6 +1,7 @@
 -- The summary is computed anew from all messages up to each batch and compared with the one before.
 WITH messages AS (
-    SELECT *, floor(received_ms / 604800000)::BIGINT AS batch FROM job_messages WHERE job_id IS NOT NULL
+    SELECT *, floor(received_ms / 604800000)::BIGINT AS batch
+    FROM job_messages WHERE job_id IS NOT NULL
 ), states AS (
     SELECT job_id, b.batch,
            first(project_id ORDER BY timestamp_ms NULLS LAST, project_id NULLS FIRST)

@@ -1,6 +1,7 @@
 -- Each raw line as a message. Unlike the job, this cannot read an object followed by other text.
 WITH lines AS (
-    SELECT line_id, CASE WHEN json_type(TRY_CAST(raw_line AS JSON)) = 'OBJECT' THEN raw_line END AS object
+    SELECT line_id,
+           CASE WHEN json_type(TRY_CAST(raw_line AS JSON)) = 'OBJECT' THEN raw_line END AS object
     FROM job_log_lines
 ), members AS (
     -- Within a nested value's text, Spark spells characters beyond U+FFFF as two escapes.
@@ -23,9 +24,11 @@ WITH lines AS (
     FROM members
     GROUP BY line_id
 )
-SELECT line_id, object IS NULL AS malformed, project_id, job_id, NULL::VARCHAR AS job_name, job_status,
+SELECT line_id, object IS NULL AS malformed, project_id, job_id, NULL::VARCHAR AS job_name,
+       job_status,
        CASE WHEN regexp_full_match(time_text, '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?')
-            THEN TRY_CAST(trunc(TRY_CAST(time_text AS DECIMAL(38, 15))) AS BIGINT) END AS timestamp_ms,
+            THEN TRY_CAST(trunc(TRY_CAST(time_text AS DECIMAL(38, 15))) AS BIGINT) END
+                AS timestamp_ms,
        workflow_status, create_workflow_job_request,
        create_workflow_job_request IS NOT NULL AS has_request
 FROM lines LEFT JOIN fields USING (line_id)

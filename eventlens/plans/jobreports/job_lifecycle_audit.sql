@@ -5,11 +5,13 @@ created AS (
 ), spans AS (
     SELECT job_id, min(timestamp_ms) AS first_ms, max(timestamp_ms) AS last_ms,
            min(timestamp_ms) FILTER (
-               branch = 'workflow_status' AND status IN ('SUCCEEDED', 'FAILED', 'CANCELLED')) AS ended_ms
+               branch = 'workflow_status' AND status IN ('SUCCEEDED', 'FAILED', 'CANCELLED'))
+                   AS ended_ms
     FROM events GROUP BY job_id
 ), tied AS (
     SELECT job_id
-    FROM (SELECT * FROM events QUALIFY timestamp_ms = max(timestamp_ms) OVER (PARTITION BY job_id, branch))
+    FROM (SELECT * FROM events
+          QUALIFY timestamp_ms = max(timestamp_ms) OVER (PARTITION BY job_id, branch))
     GROUP BY job_id, branch HAVING count(DISTINCT status) > 1
 ), flags AS (
     SELECT job_id, n_projects IS NULL AS no_creation, (n_projects > 1) IS TRUE AS several_projects,

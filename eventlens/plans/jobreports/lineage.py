@@ -18,8 +18,8 @@ from eventlens.plans.jobreports.requests import unpack_request
 from eventlens.sources.scratch import stage
 
 
-def data_flows(messages: DataFrame) -> DataFrame:
-    """The ``source`` that each creation reads and the ``target`` it writes; one may be null."""
+def reads_and_writes(messages: DataFrame) -> DataFrame:
+    """Each job's distinct pairs of a ``source`` read and a ``target`` written; one may be null."""
     creations = messages.where(has_job() & is_creation()).select("job_id", REQUEST)
     return (
         unpack_request(creations, "input_path", "output_path")
@@ -29,6 +29,7 @@ def data_flows(messages: DataFrame) -> DataFrame:
             F.nullif("output_path", F.lit("")).alias("target"),
         )
         .dropna(how="all", subset=["source", "target"])
+        .distinct()
     )
 
 
@@ -39,7 +40,7 @@ def lineage_groups(messages: DataFrame) -> DataFrame:
     very many jobs read therefore costs one edge per job, not one per pair of jobs.
     """
     paths = F.explode(F.array_compact(F.array("source", "target"))).alias("path")
-    uses = stage(data_flows(messages).select("job_id", paths), "path-uses")
+    uses = stage(reads_and_writes(messages).select("job_id", paths), "path-uses")
     jobs = stage(aggregate_by(uses, ["job_id"], F.min("path").alias("node")), "job-paths")
     edges = uses.join(jobs, "job_id").select(
         F.col("node").alias("source"), F.col("path").alias("target")
@@ -59,7 +60,7 @@ def failure_impact(messages: DataFrame) -> DataFrame:
 
     A path is broken if a job that writes it failed and none succeeded.
     """
-    flows = stage(data_flows(messages).where(F.col("target").isNotNull()), "flows")
+    flows = stage(reads_and_writes(messages).where(F.col("target").isNotNull()), "flows")
     outcomes = latest_statuses(status_events(messages, "workflow_status"))
     broken = (
         attach(flows, outcomes.where(F.col("status").isin(FAILED, SUCCEEDED)), ["job_id"])

@@ -1,2 +1,3 @@
-SELECT (floor(timestamp_ms / 3600000)::BIGINT + unnest([1, 2])) * 3600000 - 1 AS max_timestamp_ms, timestamp_ms
+SELECT (floor(timestamp_ms / 3600000)::BIGINT + unnest([1, 2])) * 3600000 - 1 AS max_timestamp_ms,
+       timestamp_ms
 FROM series_points

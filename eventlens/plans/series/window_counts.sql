@@ -3,7 +3,8 @@ WITH minutes AS (
            min(timestamp_ms) AS low, max(timestamp_ms) AS high
     FROM series_points GROUP BY ALL
 ), shapes AS (
-    SELECT *, unnest([60, 2880, 100, 10, 1440]) AS duration_min, unnest([60, 60, 45, 60, 1]) AS period_min
+    SELECT *, unnest([60, 2880, 100, 10, 1440]) AS duration_min,
+           unnest([60, 60, 45, 60, 1]) AS period_min
     FROM minutes
 ), placed AS (
     SELECT *, unnest(generate_series(floor((minute_no - duration_min) / period_min)::BIGINT + 1,

@@ -1,5 +1,6 @@
 WITH ids AS (
-    SELECT session_id, count(*) AS n_entries, count(DISTINCT timestamp_ms) FILTER (session_start) AS n_starts,
+    SELECT session_id, count(*) AS n_entries,
+           count(DISTINCT timestamp_ms) FILTER (session_start) AS n_starts,
            min(timestamp_ms) AS first_ms, min(timestamp_ms) FILTER (session_start) AS first_start_ms
     FROM (${distinct_entries}) GROUP BY session_id
 )

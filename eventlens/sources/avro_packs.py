@@ -159,10 +159,14 @@ def _layout(schema_text: bytes) -> _Layout:
         description,
         frozenset(map(avro_schema.type_name, avro_schema.branches(schema))),
         record("eventlens.PackedBlock", records=records, file_path="string"),
-        hashlib.sha256(schema_json.encode()).hexdigest()[:32],
+        _digest(schema_json),
     )
 
 
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:32]
+
+
 class _OpenPacks(ExitStack):
     """One pack per schema. A task that runs again uses the same names and replaces its packs."""
 
@@ -185,11 +189,10 @@ class _OpenPacks(ExitStack):
 def _pack_ranges(
     folder: str, record_names: Collection[str] | None, alone: bool, rows: Iterator[Row]
 ) -> Iterator[Row]:
-    task = TaskContext.get().partitionId()
     if alone:
-        groups = ((f"alone-{task}-{number}", [row]) for number, row in enumerate(rows))
+        groups = ((f"alone-{_digest(row['file_path'])}-{row['start']}", [row]) for row in rows)
     else:
-        groups = [(f"shared-{task}", rows)]
+        groups = [(f"shared-{TaskContext.get().partitionId()}", rows)]
     for label, group in groups:
         with _OpenPacks(folder, label) as packs:
             for row in group:

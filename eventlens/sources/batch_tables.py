@@ -5,10 +5,10 @@ marks, so they never see half a batch, and a batch that has its mark is not writ
 table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.keyed import latest_by_key
@@ -17,6 +17,7 @@ from eventlens.sources.storage import Storage, require_paths
 from eventlens.sources.tables import no_rows
 
 _COMMIT = "commit_no"
+_SNAPSHOT_EVERY = 16
 
 
 class Commit(NamedTuple):
@@ -91,34 +92,62 @@ class AppendTable(BatchTable):
         return self._stored().drop(_COMMIT)
 
 
-class KeyedTable(BatchTable):
-    """A table with one row per key, where each batch stores only the rows that it changes.
+class _SnapshotTable(BatchTable):
+    """Every ``snapshot_every`` batches, all that is still needed is written as one folder.
 
-    Readers take each key's newest row. Every ``snapshot_every`` batches the whole table is
-    written once, which bounds what they have to merge.
+    This bounds what readers have to list and merge, however long the table lives.
     """
 
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, snapshot_every: int = _SNAPSHOT_EVERY
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._snapshot_every = snapshot_every
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that new readers no longer need, for a retention job to expire."""
+        return [self._folder(number) for number in range(self._needed().start)]
+
+    def _add(self, rows: DataFrame, batch_id: int, prune: Callable[[DataFrame], DataFrame]) -> None:
+        if batch_id in self.batch_ids:
+            return
+        needed = self._needed()
+        if len(needed) < self._snapshot_every:
+            self._commit(rows, batch_id, needed.start)
+        else:
+            all_rows = self._stored().unionByName(rows.withColumn(_COMMIT, F.lit(needed.stop)))
+            self._commit(prune(all_rows).drop(_COMMIT), batch_id, needed.stop)
+
+
+class RollingTable(_SnapshotTable):
+    """A table that grows by the rows of each batch, and sheds expired ones from time to time."""
+
+    def append(self, rows: DataFrame, batch_id: int, expired: Column) -> None:
+        """Add a batch unless the table holds it already."""
+        self._add(rows, batch_id, lambda all_rows: all_rows.where(~expired.eqNullSafe(True)))
+
+    def read(self) -> DataFrame:
+        """All rows that have not expired, and perhaps some that have."""
+        return self._stored().drop(_COMMIT)
+
+
+class KeyedTable(_SnapshotTable):
+    """A table with one row per key, where each batch stores only the rows that it changes."""
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: str,
         keys: Sequence[str],
-        snapshot_every: int = 16,
+        snapshot_every: int = _SNAPSHOT_EVERY,
     ) -> None:
-        super().__init__(spark, path, schema)
-        self._keys, self._snapshot_every = list(keys), snapshot_every
+        super().__init__(spark, path, schema, snapshot_every)
+        self._keys = list(keys)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace one row per key, unless the table holds the batch already."""
-        if batch_id in self.batch_ids:
-            return
-        needed = self._needed()
-        if len(needed) < self._snapshot_every:
-            self._commit(changes, batch_id, needed.start)
-        else:
-            versions = self._stored().unionByName(changes.withColumn(_COMMIT, F.lit(needed.stop)))
-            self._commit(self._newest(versions), batch_id, needed.stop)
+        self._add(changes, batch_id, self._newest)
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
@@ -129,10 +158,6 @@ class KeyedTable(BatchTable):
         keys = wanted.select(*self._keys)
         return self._newest(self._stored().join(keys, self._keys, "left_semi"))
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer need, for a retention job to expire."""
-        return [self._folder(number) for number in range(self._needed().start)]
-
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in versions.columns if name not in (*self._keys, _COMMIT)]
         return latest_by_key(versions, self._keys, _COMMIT, values).drop(_COMMIT)

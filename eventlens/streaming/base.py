@@ -12,6 +12,8 @@ from eventlens.sources.batch_tables import BatchTable
 from eventlens.sources.sinks import drain
 from eventlens.sources.storage import require_paths
 
+IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -19,12 +21,15 @@ class StreamingJob(ABC):
     """One or more streaming queries that write below ``path``. Leaving a ``with`` stops them.
 
     The queries start with ``default_settings``, except those that the session sets itself. They
-    keep state off the heap and checkpoint only its changes.
+    keep state off the heap, checkpoint only its changes and save a lookup per write.
+    ``waits_for_watermark`` tells whether output is held back until a batch after its input.
     """
 
+    waits_for_watermark: ClassVar[bool] = False
     default_settings: ClassVar[dict[str, str]] = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
 
     def __init__(self, spark: SparkSession, path: str) -> None:

@@ -9,18 +9,29 @@ from eventlens.functions.times import DAY_MS, HOUR_MS, elapsed, event_time
 
 # A watermark starts at 1970 and would drop anything earlier, so streams run on a clock that is
 # 400 years ahead. The calendar repeats after that time, which keeps progress reports readable.
-CLOCK_LEAD_MS = 146_097 * DAY_MS
+_CLOCK_LEAD_MS = 146_097 * DAY_MS
 
 
 def with_clock(rows: DataFrame, time: str, name: str, delay_ms: int) -> DataFrame:
     """Add a millisecond column as the event time ``name``, with a watermark that far behind."""
-    clock = event_time(F.try_add(time, F.lit(CLOCK_LEAD_MS)))
-    return rows.withColumn(name, clock).withWatermark(name, interval(delay_ms))
+    return rows.withColumn(name, _on_clock(time)).withWatermark(name, interval(delay_ms))
+
+
+def passed_deadlines(rows: DataFrame, clock: str, deadline: str) -> DataFrame:
+    """Each value of the millisecond column ``deadline`` once, when the watermark reaches it."""
+    due = rows.select(_on_clock(deadline).alias("due_at", metadata=rows.schema[clock].metadata))
+    return due.groupBy("due_at").count().select(clock_to_millis("due_at").alias(deadline))
+
+
+def clock_window(clock: str, length_ms: int, period_ms: int) -> Column:
+    """Spark's ``window`` on the streams' clock, in phase with the true epoch."""
+    phase = interval(_CLOCK_LEAD_MS % period_ms)
+    return F.window(clock, interval(length_ms), interval(period_ms), phase)
 
 
 def clock_to_millis(clock: str) -> Column:
     """The epoch milliseconds that a reading of the streams' clock stands for."""
-    return F.unix_millis(clock) - CLOCK_LEAD_MS
+    return F.unix_millis(clock) - _CLOCK_LEAD_MS
 
 
 def interval(millis: int) -> str:
@@ -28,6 +39,10 @@ def interval(millis: int) -> str:
     return f"{millis} milliseconds"
 
 
+def _on_clock(time: str) -> Column:
+    return event_time(F.try_add(time, F.lit(_CLOCK_LEAD_MS)))
+
+
 @dataclass(frozen=True)
 class Punctuality:
     """How far before and after its own time a row may arrive and still count.

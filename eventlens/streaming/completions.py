@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.times import DAY_MS, WEEK_MS
 from eventlens.plans.joblogs.messages import is_creation, is_final
-from eventlens.streaming.base import StreamingJob
+from eventlens.streaming.base import IDLE_BATCHES, StreamingJob
 from eventlens.streaming.clock import USUAL_PUNCTUALITY, Punctuality, interval, with_clock
 
 _SCHEMA = (
@@ -27,7 +27,7 @@ class JobCompletions(StreamingJob):
     # The join keeps one store instead of four, and no pair waits for the watermark to move.
     default_settings = StreamingJob.default_settings | {
         "spark.sql.streaming.join.stateFormatVersion": "3",
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        IDLE_BATCHES: "false",
     }
 
     def __init__(

@@ -1,5 +1,6 @@
 WITH punctual AS (
-    SELECT * FROM job_messages WHERE received_ms - timestamp_ms BETWEEN -3600000 AND 21600000 AND job_id <> ''
+    SELECT * FROM job_messages
+    WHERE received_ms - timestamp_ms BETWEEN -3600000 AND 21600000 AND job_id <> ''
 )
 SELECT DISTINCT job_id, c.project_id, c.timestamp_ms AS created_ms, e.workflow_status AS outcome,
        e.timestamp_ms AS ended_ms, ended_ms - created_ms AS run_ms

@@ -7,6 +7,7 @@ WITH signs AS (
     FROM signs
     WINDOW job AS (PARTITION BY job_id ORDER BY received_ms)
     QUALIFY sum(n_ends) OVER job = 0
-        AND alert_ms < coalesce(lead(received_ms) OVER job, (SELECT max(received_ms) FROM job_messages))
+        AND alert_ms < coalesce(lead(received_ms) OVER job,
+                                (SELECT max(received_ms) FROM job_messages))
 )
 SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY silent_since_ms) AS alert_no FROM silences

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from eventlens.session import SHUFFLE_PARTITIONS, settings
 from eventlens.sources.scratch import scratch_path, stage_folders
 from eventlens.sources.storage import Storage
-from eventlens.streaming.base import StreamingJob
+from eventlens.sources.tables import no_rows
+from eventlens.streaming.base import IDLE_BATCHES, StreamingJob
 
 BATCHES = 3
 
@@ -22,14 +23,19 @@ def replay(
         while feed.release():
             job.catch_up()
         job.finish()
+        if job.waits_for_watermark:
+            feed.release_nothing()
+            job.catch_up()
     return job.read()
 
 
 def batch_number(rows: DataFrame, order_by: str, batches: int = BATCHES) -> Column:
     """Numbers rows into consecutive batches of similar size, from 0, with nulls in the first."""
     cuts = rows.approxQuantile(order_by, [i / batches for i in range(1, batches)], 0.1 / batches)
-    passed = F.filter(F.lit(cuts).cast("array<double>"), lambda cut: F.col(order_by) > cut)
-    return F.size(passed)
+    number = F.when(F.col(order_by).isNull(), 0)
+    for i, cut in enumerate(cuts):
+        number = number.when(F.col(order_by) <= cut, i)
+    return number.otherwise(len(cuts))
 
 
 class Feed:
@@ -45,11 +51,14 @@ class Feed:
         self._storage.make_folder(self._watched)
 
     def start(self, job: StreamingJob) -> StreamingJob:
-        """Start a job on this feed, with its state divided to suit the size of the table."""
+        """Start a job on this feed, with its state divided to suit the size of the table.
+
+        The next batch is never far, so the job runs no extra ones just to act on its watermark.
+        """
         reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
         cores = self._spark.sparkContext.defaultParallelism
         partitions = max(cores, self._size // _BYTES_PER_STATE_PARTITION)
-        with settings(self._spark, {SHUFFLE_PARTITIONS: str(partitions)}):
+        with settings(self._spark, {SHUFFLE_PARTITIONS: str(partitions), IDLE_BATCHES: "false"}):
             return job.start(reader.parquet(self._watched))
 
     def release(self) -> bool:
@@ -59,3 +68,7 @@ class Feed:
         number = min(self._waiting)
         self._storage.rename(self._waiting.pop(number), f"{self._watched}/{number}")
         return True
+
+    def release_nothing(self) -> None:
+        """Let an empty batch arrive."""
+        no_rows(self._spark, self._schema).write.mode("append").parquet(self._watched)

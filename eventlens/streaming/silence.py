@@ -6,22 +6,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import HOUR_MS
+from eventlens.operators.keyed import KEY_HASH, union_all, with_key_hash
 from eventlens.plans.joblogs.messages import has_job, is_final
-from eventlens.sources.batch_tables import AppendTable
+from eventlens.sources.batch_tables import AppendTable, KeyedTable
 from eventlens.sources.scratch import cached
 from eventlens.streaming.base import StreamingJob, each_batch_once
 from eventlens.streaming.clock import interval, with_clock
 
-_SCHEMA = "job_id string, silent_since_ms bigint, alert_no bigint, finished boolean"
+_ALERT_SCHEMA = "job_id string, silent_since_ms bigint, alert_ms bigint, alert_no bigint"
+_TALLY_SCHEMA = "job_id string, n_silences bigint, finished boolean"
 
 
 class SilenceAlerts(StreamingJob):
     """Appends an alert as soon as the clock of arrivals passes a job's last message by too much.
 
     A session window per job closes at just that moment, without a further message of the job.
-    Every closed window is stored as a silence; those before the job finished are the alerts.
+    Every closed window is a silence, and those before the job has finished are the alerts. A
+    stored tally per job carries their number and the finish from batch to batch.
     """
 
+    waits_for_watermark = True
+
     # A hot job's windows are merged before the shuffle.
     default_settings = StreamingJob.default_settings | {
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
@@ -30,47 +35,52 @@ class SilenceAlerts(StreamingJob):
     def __init__(self, spark: SparkSession, path: str, patience_ms: int = HOUR_MS) -> None:
         super().__init__(spark, path)
         self._patience_ms = patience_ms
-        self._silences = AppendTable(spark, f"{path}/silences", _SCHEMA)
+        self._alerts = AppendTable(spark, f"{path}/alerts", _ALERT_SCHEMA)
+        self._tallies = KeyedTable(spark, f"{path}/tallies", _TALLY_SCHEMA, ["job_id"])
 
     def start(self, rows: DataFrame) -> Self:
         """Begin to watch a stream of messages that come in the order of ``received_ms``."""
         # With half a millisecond more, a message right at the deadline is still in time, and the
         # clock has to be past the deadline. Messages without a job only move the clock.
         gap = f"{interval(self._patience_ms)} 500 microseconds"
+
+        # The state store is sorted by key. Without the hash, a search for a new id would have to
+        # step over the traces of all older jobs.
         silences = (
-            with_clock(rows, "received_ms", "heard_at", delay_ms=0)
-            .groupBy(F.session_window("heard_at", gap), "job_id")
+            with_clock(with_key_hash(rows, ["job_id"]), "received_ms", "heard_at", delay_ms=0)
+            .groupBy(F.session_window("heard_at", gap), KEY_HASH, "job_id")
             .agg(
                 F.max("received_ms").alias("silent_since_ms"),
-                F.max(is_final("workflow_status")).alias("finishes"),
+                F.max(is_final("workflow_status")).alias("finished"),
             )
+            .select("job_id", "silent_since_ms", F.lit(1).alias("n_silences"), "finished")
         )
-        return self._run("silences", each_batch_once(silences, self._silences, self._store))
+        return self._run("silences", each_batch_once(silences, self._tallies, self._store))
 
     def read(self) -> DataFrame:
         """The alerts, numbered from 1 per job; ``alert_ms`` is the deadline that was missed."""
-        deadline = (F.col("silent_since_ms") + self._patience_ms).alias("alert_ms")
-        alerts = self._silences.read().where(~F.col("finished"))
-        return alerts.select("job_id", "silent_since_ms", deadline, "alert_no")
+        return self._alerts.read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        """Continue each job's stored silences. A job has at most one per length of patience."""
-        with cached(batch.where(has_job())) as silences:
-            earlier = (
-                self._silences.read()
-                .join(silences, "job_id", "left_semi")
-                .groupBy("job_id")
-                .agg(F.max("alert_no").alias("n_earlier"), F.max("finished").alias("had_finished"))
+        with cached(batch.where(has_job())) as silences, cached(self._counted(silences)) as counted:
+            alerts = counted.where(~F.col("finished")).select(
+                "job_id",
+                "silent_since_ms",
+                (F.col("silent_since_ms") + self._patience_ms).alias("alert_ms"),
+                F.col("n_silences").alias("alert_no"),
             )
-            so_far = Window.partitionBy("job_id").orderBy("silent_since_ms")
-            numbered = (
-                silences.join(earlier, "job_id", "left")
-                .fillna({"n_earlier": 0, "had_finished": False})
-                .select(
-                    "job_id",
-                    "silent_since_ms",
-                    (F.col("n_earlier") + F.row_number().over(so_far)).alias("alert_no"),
-                    (F.col("had_finished") | F.max("finishes").over(so_far)).alias("finished"),
-                )
+            tallies = counted.groupBy("job_id").agg(
+                F.max("n_silences").alias("n_silences"), F.max("finished").alias("finished")
             )
-            self._silences.append(numbered, batch_id)
+            self._alerts.append(alerts, batch_id)
+            self._tallies.upsert(tallies, batch_id)
+
+    def _counted(self, silences: DataFrame) -> DataFrame:
+        """Each silence with its job's tally so far; a job has one per ``patience_ms`` at most."""
+        in_order = Window.partitionBy("job_id").orderBy(F.asc_nulls_first("silent_since_ms"))
+        so_far = {
+            "n_silences": F.sum("n_silences").over(in_order),
+            "finished": F.max("finished").over(in_order),
+        }
+        continued = union_all([self._tallies.look_up(silences), silences]).withColumns(so_far)
+        return continued.where(F.col("silent_since_ms").isNotNull())

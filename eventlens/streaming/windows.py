@@ -1,33 +1,40 @@
 """Sliding windows over a stream, each emitted once after it has closed."""
 
 import math
-from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.avro_schema import spark_type
-from eventlens.operators.keyed import union_all
-from eventlens.operators.measures import of_parts, of_rows
-from eventlens.operators.windows import TIME, WindowGrid
+from eventlens.functions.times import MINUTE_MS, floor_div
+from eventlens.operators.keyed import KEY_HASH, union_all, with_key_hash
+from eventlens.operators.measures import merging, of_rows
+from eventlens.operators.windows import TIME, WindowGrid, aggregate_windows, sliding_windows
 from eventlens.plans.sessions.building import session_measures, started_sessions
 from eventlens.schemas import WINDOW_POINTS
+from eventlens.sources.batch_tables import AppendTable, RollingTable
+from eventlens.sources.scratch import cached
 from eventlens.sources.sinks import AVRO, avro_options, avro_reader
 from eventlens.sources.storage import Storage
 from eventlens.sources.tables import from_rows
-from eventlens.streaming.base import StreamingJob
+from eventlens.streaming.base import StreamingJob, each_batch_once
 from eventlens.streaming.clock import (
-    CLOCK_LEAD_MS,
     USUAL_PUNCTUALITY,
     Punctuality,
     clock_to_millis,
-    interval,
+    clock_window,
+    passed_deadlines,
     with_clock,
 )
 
 _END_OF_TIME_MS = 2 * 10**14
 _END_MARK_SCHEMA = f"{TIME} bigint"
+_POINT_SLICE_MS = 5 * MINUTE_MS
+_PANE_SCHEMA = (
+    "session_id string, start_time_ms bigint, latest struct<timestamp_ms:bigint,status:string>, "
+    "has_start boolean"
+)
 _SESSION_SCHEMA = (
     "session_id string, window_start_ms bigint, start_time_ms bigint, end_time_ms bigint, "
     "status string"
@@ -35,7 +42,13 @@ _SESSION_SCHEMA = (
 
 
 class WindowJob(StreamingJob):
-    """Aggregates the rows that are on time by window, and keeps all others in a side table."""
+    """Aggregates the rows that are on time by window, and keeps all others in a side table.
+
+    Rows are first aggregated into *panes*, the tumbling windows of which the sliding ones are
+    made, so the state does not grow with their overlap.
+    """
+
+    waits_for_watermark = True
 
     def __init__(
         self,
@@ -62,69 +75,96 @@ class WindowJob(StreamingJob):
         mark.write.mode("append").parquet(self._end_marks)
         self.catch_up()
 
-    def _closed_windows(
-        self,
-        rows: DataFrame,
-        pane_keys: Sequence[str],
-        pane_aggregates: Sequence[Column],
-        keys: Sequence[str],
-        aggregates: Sequence[Column],
-    ) -> DataFrame:
-        """Aggregate rows into tumbling panes first, so that only closed panes fan out."""
-        grid, on_time = self.grid, self._punctuality.on_time()
+    def _admit(self, rows: DataFrame) -> DataFrame:
+        """Begin to fill the side table, and return the rows that count with their watermark."""
+        on_time = self._punctuality.on_time()
         self._append_to("set_aside", rows.where(~on_time))
 
         Storage(self.spark).make_folder(self._end_marks)
         marks = self.spark.readStream.schema(_END_MARK_SCHEMA).parquet(self._end_marks)
-        counted = union_all([rows.where(on_time & grid.covers(TIME)), marks])
-
-        def window(column: str, length_ms: int, period_ms: int) -> Column:
-            phase = interval(CLOCK_LEAD_MS % period_ms)
-            return F.window(column, interval(length_ms), interval(period_ms), phase)
-
-        pane_ms = math.gcd(grid.duration_ms, grid.period_ms)
-        return (
-            with_clock(counted, TIME, "event_at", self._punctuality.watermark_delay_ms)
-            .groupBy(window("event_at", pane_ms, pane_ms), *pane_keys)
-            .agg(*pane_aggregates)
-            .groupBy(window("window", max(grid.duration_ms, grid.period_ms), grid.period_ms), *keys)
-            .agg(*aggregates)
-            .withColumn("window_start_ms", clock_to_millis("window.start"))
-        )
+        counted = union_all([rows.where(on_time & self.grid.covers(TIME)), marks])
+        return with_clock(counted, TIME, "event_at", self._punctuality.watermark_delay_ms)
+
+    def _pane(self) -> Column:
+        pane_ms = math.gcd(self.grid.duration_ms, self.grid.period_ms)
+        return clock_window("event_at", pane_ms, pane_ms)
 
 
 class WindowedSessions(WindowJob):
-    """Appends the sessions of each closed window."""
+    """Appends the sessions of each closed window.
+
+    The stream yields each session's closed panes, which are stored, and announces the windows
+    that have closed. Their sessions are then put together from the stored panes. Keeping a row of
+    state for every session in every open window would cost many times as much.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        grid: WindowGrid,
+        punctuality: Punctuality = USUAL_PUNCTUALITY,
+    ) -> None:
+        super().__init__(spark, path, grid, punctuality)
+        self._panes = RollingTable(spark, f"{path}/panes", _PANE_SCHEMA)
+        self._sessions = AppendTable(spark, f"{path}/sessions", _SESSION_SCHEMA)
 
     def start(self, rows: DataFrame) -> Self:
         """Begin to build sessions from a stream of log entries."""
-        measures, keys = session_measures(), ["session_id"]
-        windows = self._closed_windows(rows, keys, of_rows(measures), keys, of_parts(measures))
-        return self._append_to("sessions", started_sessions(windows, *keys, "window_start_ms"))
+        entries = with_key_hash(self._admit(rows), ["session_id"])
+        by_pane = entries.groupBy(KEY_HASH, "session_id", self._pane())
+        panes = by_pane.agg(*of_rows(session_measures())).drop(KEY_HASH, "window")
+        windows = passed_deadlines(sliding_windows(entries, self.grid), "event_at", "window_end_ms")
+        closed = union_all([panes, windows])
+        return self._run("sessions", each_batch_once(closed, self._sessions, self._store))
 
     def read(self) -> DataFrame:
         """One row per session id and closed window that holds a start flag."""
-        return self.spark.read.schema(_SESSION_SCHEMA).parquet(f"{self.path}/sessions")
+        return self._sessions.read()
+
+    def _store(self, closed: DataFrame, batch_id: int) -> None:
+        start = F.col("window_end_ms") - self.grid.duration_ms
+        with cached(closed):
+            n_rows, first, last = closed.agg(F.count("*"), F.min(start), F.max(start)).first()
+            if n_rows:
+                panes = closed.where(start.isNull()).drop("window_end_ms")
+                self._panes.append(panes, batch_id, expired=F.col("start_time_ms") < F.lit(first))
+        if first is not None:
+            self._sessions.append(self._sessions_of_windows(first, last), batch_id)
+
+    def _sessions_of_windows(self, first_start_ms: int, last_start_ms: int) -> DataFrame:
+        last_ms = last_start_ms + self.grid.duration_ms - 1
+        panes = self._panes.read().where(F.col("start_time_ms").between(first_start_ms, last_ms))
+        windows = aggregate_windows(
+            panes, ["session_id"], self.grid, "start_time_ms", **merging(session_measures())
+        )
+        complete = windows.where(F.col("window_start_ms").between(first_start_ms, last_start_ms))
+        return started_sessions(complete, "session_id", "window_start_ms")
 
 
 class WindowedPoints(WindowJob):
     """Appends the points of each closed window as an Avro record."""
 
     def start(self, rows: DataFrame) -> Self:
-        """Begin to gather a stream of points; an open pane's state is one count per time."""
-        copies = F.count("*").alias("copies")
-        windows = self._closed_windows(rows, [TIME], [copies], [], [_gathered_times()])
-        last = (F.col("window_start_ms") + self.grid.duration_ms - 1).alias("max_timestamp_ms")
-        records = windows.select("timestamps_ms", last)
+        """Begin to gather a stream of points.
+
+        An open pane is kept in slices of a few minutes, so a batch rewrites only those it touches.
+        """
+        # Spark's windows cannot leave gaps, but no admitted point lies in a gap of the grid.
+        duration_ms, period_ms = self.grid.duration_ms, self.grid.period_ms
+        sliding = clock_window("window", max(duration_ms, period_ms), period_ms)
+        last = clock_to_millis("window.start") + duration_ms - 1
+        records = (
+            self._admit(rows)
+            .groupBy(self._pane(), floor_div(TIME, _POINT_SLICE_MS))
+            .agg(F.collect_list(TIME).alias("times"))
+            .groupBy(sliding)
+            .agg(F.sort_array(F.flatten(F.collect_list("times"))).alias("timestamps_ms"))
+            .select("timestamps_ms", last.alias("max_timestamp_ms"))
+        )
         return self._append_to("windows", records, AVRO, **avro_options(WINDOW_POINTS))
 
     def read(self) -> DataFrame:
         """One row per closed window that holds a point."""
         reader = avro_reader(self.spark).schema(spark_type(WINDOW_POINTS))
         return reader.load(f"{self.path}/windows")
-
-
-def _gathered_times() -> Column:
-    counts = F.sort_array(F.collect_list(F.struct(TIME, "copies")))
-    runs = F.transform(counts, lambda run: F.array_repeat(run[TIME], run["copies"].cast("int")))
-    return F.flatten(runs).alias("timestamps_ms")

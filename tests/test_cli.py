@@ -30,7 +30,8 @@ def test_summarize_logs(spark, tmp_path, run):
 
 def test_window_sessions_with_a_chosen_grid(spark, tmp_path, run):
     frame(spark, "session_entries", ENTRY).write.parquet(f"{tmp_path}/in")
-    sessions = spark.read.parquet(run("window-sessions", "--duration", "1h", "--period", "45m"))
+    output = run("window-sessions", "--duration", "1h", "--period", "45m")
+    sessions = spark.read.parquet(f"{output}/sessions")
     assert_rows(sessions.select("window_start_ms"), [(-45 * MINUTE_MS,), (0,)])
 
 
@@ -57,7 +58,7 @@ def test_a_stream_can_run_once(spark, tmp_path, run):
 
 def test_a_query_by_name(spark, tables, run):
     output = run("query", "sum_by_record", source=tables.path)
-    assert_rows(spark.read.parquet(output), tables.stated("sum_by_record"))
+    assert_rows(spark.read.parquet(f"{output}/sum_by_record"), tables.stated("sum_by_record"))
 
 
 @pytest.mark.parametrize(

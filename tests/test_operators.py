@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 from datetime import timedelta
-from itertools import batched, groupby, pairwise, zip_longest
+from itertools import batched, pairwise, zip_longest
 from statistics import median_low
 
 import numpy as np

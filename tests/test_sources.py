@@ -3,10 +3,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.functions.paths import relative_to
 from eventlens.session import run_concurrently, settings
-from eventlens.sources.batch_tables import AppendTable, KeyedTable
+from eventlens.sources.batch_tables import AppendTable, KeyedTable, RollingTable
 from eventlens.sources.file_access import split_uri
 from eventlens.sources.listing import list_files
 from eventlens.sources.scratch import scratch_path, scratch_scope, stage
@@ -57,6 +58,13 @@ def test_snapshots_bound_what_readers_of_a_keyed_table_merge(spark, tmp_path):
     assert not any(old in file for old in superseded for file in table.read().inputFiles())
 
 
+def test_a_rolling_table_sheds_only_rows_known_to_have_expired(spark, tmp_path):
+    table = RollingTable(spark, str(tmp_path), "id bigint", snapshot_every=1)
+    for batch_id, oldest in enumerate([None, None, 1]):
+        table.append(spark.range(batch_id, batch_id + 1), batch_id, F.col("id") < F.lit(oldest))
+    assert_rows(table.read(), [(1,), (2,)])
+
+
 def test_scratch_data_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     def first_file(rows):
         return Path(split_uri(rows.inputFiles()[0])[2])
