@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.catalog import all_queries
+from eventlens.models.job_prediction import score_jobs, train_models
 from eventlens.operators.windows import WindowGrid
 from eventlens.plans.avrofiles.compaction import compact_files
 from eventlens.plans.avrofiles.conversion import export_as_json, merge_files, sum_equal_records
@@ -67,6 +68,17 @@ def _archive_logs(spark: SparkSession, options: Options) -> None:
     MessageArchive(spark, options.output).catch_up(_table(spark, options, "job_log_lines"))
 
 
+def _train_models(spark: SparkSession, options: Options) -> None:
+    """Learn from a table of messages how likely jobs are to fail and how long they run."""
+    train_models(_table(spark, options, "job_messages"), options.output)
+
+
+def _score_jobs(spark: SparkSession, options: Options) -> None:
+    """Apply stored models to the jobs created in a table of messages."""
+    scores = score_jobs(_table(spark, options, "job_messages"), options.models)
+    write_parquet(scores, f"{options.output}/scores")
+
+
 def _window_sessions(spark: SparkSession, options: Options) -> None:
     """Build one session per id and sliding window from a table of log entries."""
     entries = _table(spark, options, "session_entries")
@@ -100,9 +112,10 @@ def _compact_avro(spark: SparkSession, options: Options) -> None:
 
 def _transfer(spark: SparkSession, options: Options) -> None:
     """Copy the files matching an ftp:// or stored pattern into a folder."""
-    results = transfer_pattern(spark, options.input, options.output)
-    if n_left := results.where("status != 'copied'").count():
-        raise SystemExit(f"{n_left} files were not copied; see {options.output}/_manifest")
+    results = transfer_pattern(spark, options.input, options.output, resuming=options.resume)
+    outcome = results["action" if options.resume else "status"]
+    if n_left := results.where(outcome.isin("conflict", "failed")).count():
+        raise SystemExit(f"{n_left} files were not copied; see the results in {options.output}")
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -169,6 +182,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("update-summaries", _update_summaries)
     command("archive-logs", _archive_logs)
+    command("train-models", _train_models)
+    command("score-jobs", _score_jobs).add_argument(
+        "--models", required=True, help="the output of train-models"
+    )
     add_windows(command("window-sessions", _window_sessions), "48h")
     add_windows(command("window-report", _window_report), "2h")
     command("merge-avro", _merge_avro).add_argument(
@@ -177,7 +194,9 @@ def _parser() -> argparse.ArgumentParser:
     command("sum-avro", _sum_avro)
     command("export-avro", _export_avro)
     command("compact-avro", _compact_avro)
-    command("transfer", _transfer)
+    command("transfer", _transfer).add_argument(
+        "--resume", action="store_true", help="copy only what is missing or wrong"
+    )
     command("query", _query).add_argument("name", choices=sorted(all_queries()))
 
     stream = command("stream", _stream)

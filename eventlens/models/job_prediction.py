@@ -1,7 +1,7 @@
 """Predicting from a job's creation alone whether it will fail and how long it will run.
 
-The models are Spark ML pipelines: store one with ``save`` and get it back with
-``PipelineModel.load`` to score new jobs without training again.
+The models are Spark ML pipelines. ``train_models`` stores them, so that ``score_jobs`` can apply
+them to new jobs without training again.
 """
 
 import math
@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.times import HOUR_MS
 from eventlens.plans.joblogs.messages import FAILED, REQUEST, SUCCEEDED
-from eventlens.plans.jobreports.requests import unpack_request
+from eventlens.plans.jobreports.requests import earliest_requests, unpack_request
+from eventlens.plans.jobreports.runs import job_runs
+from eventlens.sources.scratch import stage
+from eventlens.sources.storage import require_paths
 from eventlens.sources.tables import from_rows
 
 # The kinds of steps that shuffle data, which makes them slow and prone to fail.
@@ -36,6 +39,22 @@ _PENALTY_IN_EXAMPLES = 2.0
 _LONGEST_LOG_RUN = 43.0
 
 
+def train_models(messages: DataFrame, path: str) -> None:
+    """Learn from all jobs that have ended, and store both models below a new ``path``."""
+    require_paths(path=path)
+    runs = stage(with_features(decided(job_runs(messages, with_request=True))), "features")
+    train_failure_model(runs).save(f"{path}/failure")
+    train_run_time_model(successful(runs)).save(f"{path}/run_time")
+
+
+def score_jobs(messages: DataFrame, models_path: str) -> DataFrame:
+    """Each created job's ``p_failed`` and ``predicted_ms`` by the models stored at a path."""
+    jobs = with_features(earliest_requests(messages))
+    jobs = predict_failure(PipelineModel.load(f"{models_path}/failure"), jobs)
+    jobs = predict_run_time(PipelineModel.load(f"{models_path}/run_time"), jobs)
+    return jobs.select("job_id", "p_failed", "predicted_ms")
+
+
 def with_features(creations: DataFrame) -> DataFrame:
     """Replace the request by what the models know of it and of ``project_id``; never null."""
     details = ("job_name", "sdk_version", "streaming", "n_workers", "step_types")

@@ -1,5 +1,6 @@
 """Sliding event-time windows over epoch milliseconds."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -43,6 +44,11 @@ class WindowGrid:
         """The distance between the starts of neighbouring windows."""
         return to_millis(self.period)
 
+    @property
+    def pane_ms(self) -> int:
+        """The length of the longest tumbling windows of which all these windows are made."""
+        return math.gcd(self.duration_ms, self.period_ms)
+
     def covers(self, time: str) -> Column:
         """Whether a time lies in some window, with room for the window's bounds in 64 bits."""
         limit = _LONG_MAX - self.duration_ms

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.times import elapsed
 from eventlens.operators.graph import connected_components, nearest_origins
-from eventlens.operators.keyed import aggregate_by, attach
+from eventlens.operators.keyed import aggregate_by, attach, union_all
+from eventlens.operators.running import along_order, so_far
 from eventlens.plans.joblogs.messages import (
     FAILED,
     REQUEST,
     SUCCEEDED,
     has_job,
     is_creation,
+    is_final,
     status_events,
 )
 from eventlens.plans.joblogs.summary import latest_statuses
@@ -73,3 +76,37 @@ def failure_impact(messages: DataFrame) -> DataFrame:
         F.col("hops").cast("int"),
         F.col("origin").alias("origin_path"),
     )
+
+
+def input_freshness(runs: DataFrame) -> DataFrame:
+    """Each run that reads a path, with the last run that had ended writing it before its start.
+
+    Takes the result of ``job_runs`` with requests. A ``writer_outcome`` other than success means
+    that the input may have been incomplete, and ``age_ms`` tells how stale it was; both are null
+    without such a writer. Of writers that end together, the greatest id counts. Readers and
+    writers are never paired: they are merged into one timeline per path.
+    """
+    paths = stage(unpack_request(runs, "input_path", "output_path"), "run-paths")
+
+    def uses(rows: DataFrame, path: str, time: str, writes: bool) -> DataFrame:
+        return rows.where(F.col(path) != "").select(
+            F.col(path).alias("path"),
+            F.col(time).alias("at_ms"),
+            F.lit(writes).alias("writes"),
+            "job_id",
+            "outcome",
+        )
+
+    reads = uses(paths, "input_path", "start_ms", writes=False)
+    writes = uses(paths.where(is_final("outcome")), "output_path", "end_ms", writes=True)
+    last_write = so_far(F.max, F.when(F.col("writes"), F.struct("at_ms", "job_id", "outcome")))
+    timeline = along_order(
+        union_all([reads, writes]), ["path"], ["at_ms", "writes", "job_id"], writer=last_write
+    )
+    return timeline.where(~F.col("writes")).select(
+        "job_id",
+        F.col("path").alias("input_path"),
+        F.col("writer.job_id").alias("writer_job_id"),
+        F.col("writer.outcome").alias("writer_outcome"),
+        elapsed("writer.at_ms", "at_ms").alias("age_ms"),
+    )

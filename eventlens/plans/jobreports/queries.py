@@ -63,6 +63,11 @@ def slow_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return recurring.slow_runs(job_runs(_messages(spark, data_dir), with_request=True))
 
 
+def recurring_job_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed in a recurring job's request from one run to the next, and how both ended."""
+    return recurring.setting_changes(job_runs(_messages(spark, data_dir), with_request=True))
+
+
 def job_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intervals in which each job status was valid."""
     return history.status_spells(_messages(spark, data_dir)).drop("next_status")
@@ -96,3 +101,8 @@ def job_lineage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_job_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data paths downstream of outputs that were never written successfully."""
     return lineage.failure_impact(_messages(spark, data_dir))
+
+
+def job_input_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old each job's input was when the job started, and how the job that wrote it ended."""
+    return lineage.input_freshness(job_runs(_messages(spark, data_dir), with_request=True))

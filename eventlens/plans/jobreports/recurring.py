@@ -1,20 +1,22 @@
 """Comparing the runs of a recurring job, which share a project and the name in their request.
 
-Both functions take the result of ``job_runs`` with requests.
+Every function takes the result of ``job_runs`` with requests.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.keyed import aggregate_by, attach
 from eventlens.operators.measures import count
 from eventlens.operators.quantiles import aggregate_with_median
-from eventlens.operators.running import after, along_order
+from eventlens.operators.running import after, along_order, before
 from eventlens.plans.joblogs.messages import FAILED, SUCCEEDED
 from eventlens.plans.jobreports.requests import unpack_request
 from eventlens.sources.scratch import stage
 
 _RECURRING_JOB = ["project_id", "job_name"]
+_RUN_ORDER = ["start_ms", "job_id"]
+_SETTINGS = ["sdk_version", "streaming", "n_steps", "n_workers"]
 
 
 def failure_streaks(runs: DataFrame) -> DataFrame:
@@ -25,7 +27,7 @@ def failure_streaks(runs: DataFrame) -> DataFrame:
     decided = _named(runs.where(F.col("outcome").isin(SUCCEEDED, FAILED)))
     run = F.struct("start_ms", "job_id", "end_ms")
     next_success = after(F.min, F.when(F.col("outcome") == SUCCEEDED, run))
-    ordered = along_order(decided, _RECURRING_JOB, ["start_ms", "job_id"], recovery=next_success)
+    ordered = along_order(decided, _RECURRING_JOB, _RUN_ORDER, recovery=next_success)
     streaks = aggregate_by(
         ordered.where(F.col("outcome") == FAILED),
         [*_RECURRING_JOB, "recovery"],
@@ -54,6 +56,32 @@ def slow_runs(runs: DataFrame, factor: int = 3, min_runs: int = 5) -> DataFrame:
     )
 
 
-def _named(runs: DataFrame) -> DataFrame:
+def setting_changes(runs: DataFrame) -> DataFrame:
+    """One row per setting in which a run differs from the run before, with both outcomes."""
+
+    def change(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("setting"),
+            F.col("previous")[name].cast("string").alias("old_value"),
+            F.col(name).cast("string").alias("new_value"),
+        )
+
+    previous = before(F.max, F.struct(*_RUN_ORDER, "outcome", *_SETTINGS))
+    return (
+        along_order(_named(runs, *_SETTINGS), _RECURRING_JOB, _RUN_ORDER, previous=previous)
+        .where(F.col("previous").isNotNull())
+        .select(
+            "job_id",
+            *_RECURRING_JOB,
+            F.inline(F.array(*map(change, _SETTINGS))),
+            F.col("previous.outcome").alias("previous_outcome"),
+            "outcome",
+        )
+        .where(~F.equal_null("old_value", "new_value"))
+    )
+
+
+def _named(runs: DataFrame, *details: str) -> DataFrame:
     """The runs of recurring jobs, staged because they are read more than once."""
-    return stage(unpack_request(runs, "job_name").dropna(subset=_RECURRING_JOB), "named-runs")
+    unpacked = unpack_request(runs, "job_name", *details)
+    return stage(unpacked.dropna(subset=_RECURRING_JOB), "named-runs")

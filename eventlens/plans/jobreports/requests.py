@@ -60,13 +60,16 @@ def unpack_request(rows: DataFrame, *names: str) -> DataFrame:
     return parsed.select(*others, *values)
 
 
-def request_details(messages: DataFrame) -> DataFrame:
-    """Each created job's project, name, size and data paths, from its earliest creation."""
+def earliest_requests(messages: DataFrame) -> DataFrame:
+    """Each created job with the ``project_id`` and the request of its earliest creation."""
     creations = messages.where(has_job() & is_creation()).select(
         "job_id", creation(REQUEST).alias("first")
     )
     earliest = aggregate_by(creations, ["job_id"], F.min("first").alias("first"))
-    return unpack_request(
-        earliest.select("job_id", "first.project_id", f"first.{REQUEST}"),
-        *(name for name in _DETAILS if name != "step_types"),
-    )
+    return earliest.select("job_id", "first.project_id", f"first.{REQUEST}")
+
+
+def request_details(messages: DataFrame) -> DataFrame:
+    """Each created job's project, name, size and data paths."""
+    names = (name for name in _DETAILS if name != "step_types")
+    return unpack_request(earliest_requests(messages), *names)

@@ -5,15 +5,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import HOUR_MS, day_start, elapsed
+from eventlens.functions.punctuality import USUAL_PUNCTUALITY, Punctuality
+from eventlens.functions.times import day_start, elapsed
 from eventlens.operators.keyed import union_all
+from eventlens.operators.measures import count, greatest
 from eventlens.operators.quantiles import approximate_quantiles
+from eventlens.operators.windows import WindowGrid, aggregate_windows
 
 _QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 
 def arrival_delays(
-    feeds: Mapping[str, DataFrame], late_after_ms: int = 6 * HOUR_MS, rank_error: float = 0.0002
+    feeds: Mapping[str, DataFrame],
+    late_after_ms: int = USUAL_PUNCTUALITY.late_ms,
+    rank_error: float = 0.0002,
 ) -> DataFrame:
     """Per feed and day of arrival: its timed rows, the late ones, and estimated delay quantiles."""
     delays = union_all(
@@ -29,3 +34,28 @@ def arrival_delays(
         F.count_if(F.col("delay_ms") > late_after_ms).alias("n_late"),
         *approximate_quantiles("delay_ms", _QUANTILES, rank_error),
     )
+
+
+def completeness(
+    points: DataFrame, grid: WindowGrid, punctuality: Punctuality = USUAL_PUNCTUALITY
+) -> DataFrame:
+    """Which share of each window's points came on time, and so was counted by a stream.
+
+    ``complete_after_ms`` is the time from the window's end to the arrival of its last point.
+    Windows with a share below 1 are those that a batch run would have to correct.
+    """
+    windows = aggregate_windows(
+        points,
+        [],
+        grid,
+        n_points=count(),
+        n_on_time=count(punctuality.on_time()),
+        last_arrival_ms=greatest("received_ms"),
+    )
+    end = F.col("window_start_ms") + grid.duration_ms
+    return windows.withColumns(
+        {
+            "on_time_share": F.col("n_on_time") / F.col("n_points"),
+            "complete_after_ms": elapsed(end, "last_arrival_ms"),
+        }
+    ).drop("last_arrival_ms")

@@ -10,7 +10,7 @@ from eventlens.operators import windows
 from eventlens.operators.keyed import union_all
 from eventlens.operators.windows import TWO_HOURS_HOURLY, WindowGrid
 from eventlens.plans.series import points, volume
-from eventlens.plans.series.delays import arrival_delays
+from eventlens.plans.series.delays import arrival_delays, completeness
 from eventlens.sources.scratch import scratch_path
 from eventlens.sources.tables import read_table
 
@@ -67,15 +67,12 @@ def window_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of points per window, for five shapes of windows."""
-    series = _series(spark, data_dir)
-
-    def counted(duration: int, period: int) -> DataFrame:
-        grid = WindowGrid(timedelta(minutes=duration), timedelta(minutes=period))
-        return volume.counts_per_window(series, grid).select(
-            F.lit(duration).alias("duration_min"), F.lit(period).alias("period_min"), "*"
-        )
-
-    return union_all(counted(*minutes) for minutes in _COUNTED_GRIDS)
+    grids = [WindowGrid(timedelta(minutes=d), timedelta(minutes=p)) for d, p in _COUNTED_GRIDS]
+    counts = volume.counts_per_window(_series(spark, data_dir), *grids)
+    return union_all(
+        rows.select(F.lit(duration).alias("duration_min"), F.lit(period).alias("period_min"), "*")
+        for (duration, period), rows in zip(_COUNTED_GRIDS, counts, strict=True)
+    )
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +88,8 @@ def window_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late the rows of each timed table arrive, per day."""
     return arrival_delays({name: read_table(spark, data_dir, name) for name in _TIMED_TABLES})
+
+
+def window_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each window of 2 hours a stream gets to count, and when the rest has arrived."""
+    return completeness(_series(spark, data_dir), TWO_HOURS_HOURLY)

@@ -1,23 +1,29 @@
 """How many points a time series has over time, and where that is unusual."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import HOUR_MS, MINUTE_MS, elapsed, floor_div, floor_to
-from eventlens.operators.measures import count, greatest, least, total
+from eventlens.operators.measures import count, greatest, least, merging, of_rows, total
 from eventlens.operators.running import along_time, before
 from eventlens.operators.windows import TIME, WindowGrid, aggregate_windows
 
 _BUCKETS_PER_SLICE = 10_000
 
 
-def counts_per_window(points: DataFrame, grid: WindowGrid) -> DataFrame:
-    """The number of points in each non-empty window, and the first and last of them."""
-    return aggregate_windows(
-        points, [], grid, n_points=count(), first_ms=least(TIME), last_ms=greatest(TIME)
-    )
+def counts_per_window(points: DataFrame, *grids: WindowGrid) -> list[DataFrame]:
+    """For each grid, the number of points in each non-empty window and the first and last of them.
+
+    The points are counted into panes that fit all grids, so a plan that uses several of the
+    results still reads the points only once.
+    """
+    measures = {"n_points": count(), "first_ms": least(TIME), "last_ms": greatest(TIME)}
+    pane_ms = math.gcd(*(grid.pane_ms for grid in grids))
+    panes = points.groupBy(floor_div(TIME, pane_ms).alias("pane")).agg(*of_rows(measures))
+    return [aggregate_windows(panes, [], grid, "first_ms", **merging(measures)) for grid in grids]
 
 
 def hourly_counts(points: DataFrame) -> DataFrame:

@@ -4,38 +4,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.plans.transfer.manifest import SOURCE, match_requests, sources_per_target
+from eventlens.sources.blobs import fingerprint_table
 from eventlens.sources.scratch import stage
 
+_RESULT = ["target_path", "state", "n_sources", "source_bytes", "target_bytes"]
+
 
 def audit_destination(
     requests: DataFrame, remote_files: DataFrame, targets: DataFrame
 ) -> DataFrame:
     """The ``state`` of each path that is requested or present, and the sizes on both sides.
 
-    ``targets`` has the ``size_bytes`` and ``sha256`` of each file at the destination, so their
-    content is never shuffled. A path is ``stray``, in ``conflict``, ``unreadable`` at the source,
-    ``missing``, the ``same``, ``truncated`` or ``different``, whichever applies first.
-    """
-    requested = sources_per_target(match_requests(requests, remote_files.select(SOURCE)))
-    paths = stage(requested.join(targets, "target_path", "full").fillna({"n_sources": 0}), "paths")
-    has_one_source = F.col("n_sources") == 1
-    compared = remote_files.select(*SOURCE, "file_bytes").join(paths.where(has_one_source), SOURCE)
+    ``targets`` has the ``size_bytes`` and ``sha256`` of each file at the destination. A path is
+    ``stray``, in ``conflict``, ``unreadable`` at the source, ``missing``, the ``same``,
+    ``truncated`` or ``different``, whichever applies first.
 
-    source_bytes, target_bytes = F.octet_length("file_bytes").cast("long"), F.col("size_bytes")
-    beginning = F.substring("file_bytes", 1, F.least(source_bytes, target_bytes).cast("int"))
+    Fingerprints decide nearly every path. Only a target that is shorter than its source is
+    brought to the source's content, to be compared with its beginning.
+    """
+    sources = _side(fingerprint_table(remote_files, *SOURCE), "source")
     state = (
         F.when(F.col("n_sources") == 0, "stray")
         .when(F.col("n_sources") > 1, "conflict")
-        .when(source_bytes.isNull(), "unreadable")
-        .when(target_bytes.isNull(), "missing")
-        .when(F.sha2(beginning, 256) != F.col("sha256"), "different")
-        .when(source_bytes == target_bytes, "same")
-        .otherwise("truncated")
+        .when(F.col("source_bytes").isNull(), "unreadable")
+        .when(F.col("target_bytes").isNull(), "missing")
+        .when(F.col("target_sha256") == F.col("source_sha256"), "same")
+        .when(F.col("target_bytes") == 0, "truncated")
+        .when(F.col("target_bytes") >= F.col("source_bytes"), "different")
     )
-    return compared.unionByName(paths.where(~has_one_source), allowMissingColumns=True).select(
-        "target_path",
-        state.alias("state"),
-        "n_sources",
-        source_bytes.alias("source_bytes"),
-        target_bytes.alias("target_bytes"),
+    compared = (
+        sources_per_target(match_requests(requests, sources))
+        .join(_side(targets, "target"), "target_path", "full")
+        .fillna({"n_sources": 0})
+        .withColumn("state", state)
     )
+    paths = stage(compared, "paths")
+
+    shorter = stage(paths.where(F.col("state").isNull()), "shorter")
+    beginning = F.substring("file_bytes", 1, F.col("target_bytes").cast("int"))
+    is_prefix = F.sha2(beginning, 256) == F.col("target_sha256")
+    settled = remote_files.join(shorter, SOURCE).withColumn(
+        "state", F.when(is_prefix, "truncated").otherwise("different")
+    )
+    return paths.where(F.col("state").isNotNull()).select(_RESULT).union(settled.select(_RESULT))
+
+
+def _side(fingerprints: DataFrame, side: str) -> DataFrame:
+    names = {"size_bytes": f"{side}_bytes", "sha256": f"{side}_sha256"}
+    return fingerprints.withColumnsRenamed(names)

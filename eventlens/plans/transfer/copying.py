@@ -34,11 +34,17 @@ _OUTCOME_SCHEMA = "status string, copied_bytes bigint, sha256 string, error stri
 
 
 def transfer_pattern(
-    spark: SparkSession, input_pattern: str, output_folder: str, ftp_client: FtpClient = ftplib.FTP
+    spark: SparkSession,
+    input_pattern: str,
+    output_folder: str,
+    ftp_client: FtpClient = ftplib.FTP,
+    *,
+    resuming: bool = False,
 ) -> DataFrame:
     """Copy the files matching one pattern into a folder, with the manifest in ``_manifest``.
 
-    The pattern is an ``ftp://`` URI, fetched anonymously and in binary, or a stored path.
+    The pattern is an ``ftp://`` URI, fetched anonymously and in binary, or a stored path. When
+    ``resuming``, targets that are right already are kept, and the log goes to ``_log`` instead.
     """
     require_paths(input_pattern=input_pattern, output_folder=output_folder)
     storage, is_ftp = Storage(spark), input_pattern.startswith("ftp://")
@@ -47,6 +53,8 @@ def transfer_pattern(
     request = {"request_id": 1, "input_uri": f"{scheme}://{server}{pattern}", "output_dir": name}
     requests = from_rows(spark, [request], TABLE_SCHEMAS["transfer_requests"])
     servers = LiveServers(scheme, ftp_client)
+    if resuming:
+        return resume(requests, servers, f"{parent}/", f"{output_folder}/_log")
     return transfer(requests, servers, f"{parent}/", f"{output_folder}/_manifest")
 
 

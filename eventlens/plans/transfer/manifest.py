@@ -67,9 +67,10 @@ def flag_conflicts(matches: DataFrame) -> DataFrame:
 
 
 def sources_per_target(matches: DataFrame) -> DataFrame:
-    """One row per target with ``n_sources`` and, if that is 1, the source; else a null source."""
-    pairs = matches.select("target_path", *SOURCE).distinct()
-    sole = (F.when(F.count("*") == 1, F.min(name)).alias(name) for name in SOURCE)
+    """One row per target with ``n_sources``; the source's columns are null unless that is 1."""
+    pairs = matches.drop("request_id").distinct()
+    source_columns = pairs.drop("target_path").columns
+    sole = (F.when(F.count("*") == 1, F.min(name)).alias(name) for name in source_columns)
     return aggregate_by(pairs, ["target_path"], F.count("*").alias("n_sources"), *sole)
 
 

@@ -48,6 +48,7 @@ class AvroFolder:
         self._packs = scratch_path(self._spark, "avro-packs")
         self._packed = pack_files(files, self._packs, record_names, split_bytes)
         self._split_bytes = split_bytes
+        self._values: dict[str, DataFrame] = {}
         self.schemas = {text: resolve(json.loads(text)) for text in self._packed.schemas}
 
     @property
@@ -67,10 +68,13 @@ class AvroFolder:
 
     def values(self, schema_json: str) -> DataFrame:
         """The ``file_path`` and ``value`` of every record in the sound files of one schema."""
-        blocks = read_packs(self._spark, self._packs, schema_json)
-        if schema_json in self._packed.split_schemas:
-            blocks = blocks.join(self._partly_packed_files, "file_path", "left_anti")
-        return blocks.select("file_path", F.explode("records").alias("value"))
+        if schema_json not in self._values:
+            blocks = read_packs(self._spark, self._packs, schema_json)
+            if schema_json in self._packed.split_schemas:
+                blocks = blocks.join(self._partly_packed_files, "file_path", "left_anti")
+            value = F.explode("records").alias("value")
+            self._values[schema_json] = blocks.select("file_path", value)
+        return self._values[schema_json]
 
     def _damaged_ranges(self) -> DataFrame:
         return self._packed.ranges.where(F.col("damage").isNotNull())

@@ -27,7 +27,7 @@ def unpack_files(table: DataFrame, folder: str, path: str, content: str = "file_
 
 
 def fingerprint_files(paths: DataFrame, folder: str, path: str) -> DataFrame:
-    """The ``size_bytes`` and ``sha256`` of each relative path that is a file below ``folder``."""
+    """The ``size_bytes`` and ``sha256`` of the readable files among paths below ``folder``."""
     root = Storage(paths.sparkSession).qualify(folder)
 
     def measure(rows: Iterator[Row]) -> Iterator[Row]:
@@ -35,14 +35,14 @@ def fingerprint_files(paths: DataFrame, folder: str, path: str) -> DataFrame:
             for row in rows:
                 try:
                     found = fingerprint(partial(files.read, below(root, row[path])))
-                except (FileNotFoundError, NotADirectoryError, ValueError):
+                except (OSError, ValueError):
                     continue
                 yield {**row, **found._asdict()}
 
     return map_rows(paths.select(path), measure, f"{path} string, size_bytes bigint, sha256 string")
 
 
-def fingerprint_table(table: DataFrame, path: str, content: str = "file_bytes") -> DataFrame:
-    """``fingerprint_files`` for files that a table holds."""
+def fingerprint_table(table: DataFrame, *keys: str, content: str = "file_bytes") -> DataFrame:
+    """``fingerprint_files`` for files that a table holds and that ``keys`` identify."""
     size = F.octet_length(content).cast("long")
-    return table.select(path, size.alias("size_bytes"), F.sha2(content, 256).alias("sha256"))
+    return table.select(*keys, size.alias("size_bytes"), F.sha2(content, 256).alias("sha256"))

@@ -1,11 +1,9 @@
-"""Event time for watermarks, when senders' clocks may be wrong and rows may come late."""
-
-from dataclasses import dataclass
+"""Epoch milliseconds as event time for watermarks and windows, also before 1970."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import DAY_MS, HOUR_MS, elapsed, event_time
+from eventlens.functions.times import DAY_MS, event_time
 
 # A watermark starts at 1970 and would drop anything earlier, so streams run on a clock that is
 # 400 years ahead. The calendar repeats after that time, which keeps progress reports readable.
@@ -41,28 +39,3 @@ def interval(millis: int) -> str:
 
 def _on_clock(time: str) -> Column:
     return event_time(F.try_add(time, F.lit(_CLOCK_LEAD_MS)))
-
-
-@dataclass(frozen=True)
-class Punctuality:
-    """How far before and after its own time a row may arrive and still count.
-
-    Judging each row by its own arrival makes results independent of batch boundaries, and keeps
-    a clock that is years ahead from closing everybody's windows.
-    """
-
-    early_ms: int = HOUR_MS
-    late_ms: int = 6 * HOUR_MS
-
-    def on_time(self) -> Column:
-        """Whether a row counts; one without a time does not."""
-        delay = elapsed("timestamp_ms", "received_ms")
-        return F.coalesce(delay.between(-self.early_ms, self.late_ms), F.lit(False))
-
-    @property
-    def watermark_delay_ms(self) -> int:
-        """The least delay at which rows that come in order of arrival are never dropped."""
-        return self.early_ms + self.late_ms + 1
-
-
-USUAL_PUNCTUALITY = Punctuality()

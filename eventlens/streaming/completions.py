@@ -5,10 +5,11 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.punctuality import USUAL_PUNCTUALITY, Punctuality
 from eventlens.functions.times import DAY_MS, WEEK_MS
 from eventlens.plans.joblogs.messages import is_creation, is_final
 from eventlens.streaming.base import IDLE_BATCHES, StreamingJob
-from eventlens.streaming.clock import USUAL_PUNCTUALITY, Punctuality, interval, with_clock
+from eventlens.streaming.clock import interval, with_clock
 
 _SCHEMA = (
     "job_id string, project_id string, created_ms bigint, outcome string, ended_ms bigint, "

@@ -1,12 +1,12 @@
 """Sliding windows over a stream, each emitted once after it has closed."""
 
-import math
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.avro_schema import spark_type
+from eventlens.functions.punctuality import USUAL_PUNCTUALITY, Punctuality
 from eventlens.functions.times import MINUTE_MS, floor_div
 from eventlens.operators.keyed import KEY_HASH, union_all, with_key_hash
 from eventlens.operators.measures import merging, of_rows
@@ -19,14 +19,7 @@ from eventlens.sources.sinks import AVRO, avro_options, avro_reader
 from eventlens.sources.storage import Storage
 from eventlens.sources.tables import from_rows
 from eventlens.streaming.base import StreamingJob, each_batch_once
-from eventlens.streaming.clock import (
-    USUAL_PUNCTUALITY,
-    Punctuality,
-    clock_to_millis,
-    clock_window,
-    passed_deadlines,
-    with_clock,
-)
+from eventlens.streaming.clock import clock_to_millis, clock_window, passed_deadlines, with_clock
 
 _END_OF_TIME_MS = 2 * 10**14
 _END_MARK_SCHEMA = f"{TIME} bigint"
@@ -86,8 +79,7 @@ class WindowJob(StreamingJob):
         return with_clock(counted, TIME, "event_at", self._punctuality.watermark_delay_ms)
 
     def _pane(self) -> Column:
-        pane_ms = math.gcd(self.grid.duration_ms, self.grid.period_ms)
-        return clock_window("event_at", pane_ms, pane_ms)
+        return clock_window("event_at", self.grid.pane_ms, self.grid.pane_ms)
 
 
 class WindowedSessions(WindowJob):

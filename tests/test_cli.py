@@ -47,6 +47,8 @@ def test_a_transfer_copies_what_it_can_and_fails_if_anything_is_left(tmp_path, r
     with pytest.raises(SystemExit, match="2 files were not copied"):
         run("transfer", source="in/*/*")
     assert (tmp_path / "out/sole").read_bytes() == b"3"
+    run("transfer", "--resume", source="in/a/*")
+    assert (tmp_path / "out/twin").read_bytes() == b"1"
 
 
 def test_a_stream_can_run_once(spark, tmp_path, run):

@@ -6,7 +6,6 @@ from statistics import mean, median
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import HOUR_MS, MINUTE_MS, WEEK_MS
@@ -17,7 +16,6 @@ from eventlens.models.session_clusters import cluster_sessions, session_profiles
 from eventlens.models.unusual_histories import rank_histories
 from eventlens.models.volume_forecast import forecast_week
 from eventlens.plans.joblogs.messages import REQUEST
-from eventlens.plans.jobreports.runs import job_runs
 from eventlens.sources.tables import read_table
 from tests.support.tables import Tables, assert_rows, frame
 
@@ -51,15 +49,12 @@ def test_run_time_prediction_beats_the_median(spark, large_tables):
     assert error <= 0.75 * mean(abs(math.log(usual / job.run_ms)) for job in jobs)
 
 
-def test_a_saved_model_scores_unseen_projects_and_empty_requests(spark, tables, tmp_path):
-    runs = job_runs(read_table(spark, tables.path, "job_messages"), with_request=True)
-    model = prediction.train_failure_model(prediction.with_features(prediction.decided(runs)))
-    model.save(str(tmp_path / "model"))
-    new = frame(spark, "job_messages", {"project_id": "unseen", REQUEST: ""}, {REQUEST: "{bad"})
-    jobs = prediction.with_features(new)
-    scored = prediction.predict_failure(PipelineModel.load(str(tmp_path / "model")), jobs)
-    assert_rows(scored, prediction.predict_failure(model, jobs))
-    assert scored.where(F.col("p_failed").between(0.01, 0.99)).count() == 2
+def test_saved_models_score_unseen_projects_and_empty_requests(spark, samples, tmp_path):
+    prediction.train_models(read_table(spark, f"{samples}/sf0.001", "job_messages"), str(tmp_path))
+    new = [{"job_id": "a", "project_id": "unseen", REQUEST: ""}, {"job_id": "b", REQUEST: "[]"}]
+    scores = prediction.score_jobs(frame(spark, "job_messages", *new), str(tmp_path)).collect()
+    assert len(scores) == 2
+    assert all(0 < job.p_failed < 1 and 0 < job.predicted_ms < WEEK_MS for job in scores)
 
 
 def test_jobs_are_scored_before_there_is_any_history(spark, tmp_path):

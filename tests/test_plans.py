@@ -69,6 +69,13 @@ def test_filters_and_columns_reach_the_scan(spark, tables, capsys):
     assert "GreaterThanOrEqual(received_ms,30)" in plan(pending, capsys)
 
 
+def test_windows_of_several_shapes_share_one_scan(spark, tables, capsys):
+    counts = series.window_counts(spark, tables.path)
+    counts.toArrow()
+    final_plan = plan(counts, capsys).partition("== Initial Plan ==")[0]
+    assert final_plan.count("Scan parquet") == 1
+
+
 def test_the_history_of_one_endless_job_is_shared_among_tasks(spark):
     messages = spark.range(20_000).select(
         F.lit("endless").alias("job_id"),

@@ -44,10 +44,12 @@ def test_merging_split_messages_gives_the_same_summaries(spark, tables):
     jobreports.job_concurrency_peaks,
     jobreports.job_failure_streaks,
     jobreports.slow_job_runs,
+    jobreports.recurring_job_changes,
     jobreports.job_status_history,
     jobreports.job_status_transitions,
     jobreports.job_status_at_workflow_events,
     jobreports.workflow_status_daily_snapshot,
+    jobreports.job_input_freshness,
 )
 def test_job_reports(spark, tables, query):
     assert_as_stated(spark, tables, query)
@@ -77,6 +79,7 @@ def test_sessions(spark, tables, query):
     series.window_counts,
     series.series_gaps,
     series.window_spikes,
+    series.window_completeness,
 )
 def test_series(spark, tables, query):
     assert_as_stated(spark, tables, query)

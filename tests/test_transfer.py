@@ -75,6 +75,14 @@ def test_resuming_writes_only_what_is_missing_or_wrong(spark, tmp_path):
     assert (folder / "right").stat().st_mtime_ns == kept.st_mtime_ns
 
 
+def test_a_target_that_cannot_be_a_file_stops_no_other(spark, tmp_path):
+    write_files(tmp_path, {"out/folder/inside": b"kept"})
+    servers = server_with(spark, dict.fromkeys(["/folder", "/" + "long" * 100, "/fine"], b"x"))
+    log = resume(requests_for(spark, ("ftp://s/*", "out")), servers, str(tmp_path), f"{tmp_path}/l")
+    assert_rows(log.select("action"), zip(["failed", "failed", "copied"]))
+    assert snapshot(tmp_path / "out") == {"folder/inside": b"kept", "fine": b"x"}
+
+
 def test_planning_reports_invalid_and_fruitless_requests(spark, tmp_path):
     requests = requests_for(spark, ("ftp://s/a", "out"), ("ftp://s/b", "out"), ("s/a", "out"))
     plan_transfer(requests, server_with(spark, {"/a": b""}).listing(requests), str(tmp_path))
