@@ -20,6 +20,9 @@ WEEK_MS = 7 * DAY_MS
 _LONG_MAX = 2**63 - 1
 _TIMESTAMP_MAX_MS = _LONG_MAX // 1000
 
+# For ``to_csv``, which unlike ``date_format`` can be given a time zone.
+_ISO_IN_UTC = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "timeZone": "UTC"}
+
 
 def to_millis(span: timedelta) -> int:
     """The length of ``span``, which must be a whole number of milliseconds."""
@@ -64,8 +67,7 @@ def iso_instant(time_ms: ColumnOrName) -> Column:
     An instant too far off for a timestamp is written as its number.
     """
     time_ms = as_column(time_ms)
-    wall_clock = F.timestamp_add("MILLISECOND", time_ms, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    text = F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    text = F.to_csv(F.struct(F.timestamp_millis(time_ms)), _ISO_IN_UTC)
     return F.when(_fits_timestamp(time_ms), text).otherwise(time_ms.cast("string"))
 
 

@@ -1,7 +1,8 @@
 """Keying, reducing and joining rows by a key, which may be a whole record."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +49,21 @@ def sum_by_record(records: DataFrame, sums: Mapping[str, str]) -> DataFrame:
     return counted.withColumns({name: F.col(f) * F.col("copies") for name, f in sums.items()})
 
 
+def thin_repeats(rows: DataFrame) -> DataFrame:
+    """Merge equal flat rows that lie close together, without a shuffle or state.
+
+    A stream's ``dropDuplicates`` merges nothing before its shuffle, so without this a flood of
+    copies would all go to one task.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def attach(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

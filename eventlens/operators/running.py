@@ -13,13 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import ColumnOrName, as_column
-from eventlens.functions.times import HOUR_MS, floor_div
+from eventlens.functions.times import MINUTE_MS, floor_div
 from eventlens.operators.hot_keys import isolate_hot_keys
 from eventlens.operators.keyed import KEY_HASH, aggregate_by, with_key_hash
 from eventlens.sources.scratch import stage
 
 Aggregate = Callable[[ColumnOrName], Column]
 
+SLICE_MS = 5 * MINUTE_MS
+
 _SLICE = "_slice"
 _IS_SEED = "_is_seed"
 
@@ -61,7 +63,7 @@ def per_timeline(
     rows: DataFrame,
     keys: Sequence[str],
     job: Callable[[DataFrame, Along], DataFrame],
-    slice_ms: int = HOUR_MS,
+    slice_ms: int = SLICE_MS,
 ) -> DataFrame:
     """Run a ``job`` that follows each key through time, where most keys are small and some huge.
 
@@ -85,14 +87,14 @@ def along_time(
     keys: Sequence[str],
     order: Sequence[str],
     *,
-    slice_ms: int = HOUR_MS,
+    slice_ms: int = SLICE_MS,
     **columns: Running,
 ) -> DataFrame:
     """Add running aggregates along an order whose first column counts milliseconds.
 
     Reduce the input to a few rows per key and millisecond first. The clock then bounds both
-    windows whatever the size of the data: an hour has 3.6 million milliseconds, and a century
-    has fewer than a million hours.
+    windows whatever the size of the data: five minutes have 300,000 milliseconds, and a year has
+    about 100,000 such slices.
     """
     sliced = rows.withColumn(_SLICE, floor_div(order[0], slice_ms))
     return _accumulate_in_slices(sliced, keys, order, columns)

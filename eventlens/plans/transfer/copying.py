@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.plans.transfer.manifest import SOURCE, flag_conflicts, match_requests
+from eventlens.plans.transfer.manifest import flag_conflicts, match_requests, sources_per_target
 from eventlens.plans.transfer.servers import Download, LiveServers, Servers
 from eventlens.schemas import TRANSFER_RESULT, field_names
 from eventlens.sources.blobs import fingerprint_files
@@ -67,7 +67,7 @@ def transfer(
     ``failed`` with an ``error``, or ``copied`` with the size and SHA-256 of the written file.
     """
     require_paths(destination=destination, manifest_path=manifest_path)
-    plan = _plan(requests, servers)
+    plan = flag_conflicts(stage(_matches(requests, servers).drop("request_id").distinct(), "pairs"))
     conflicts = plan.where("conflict").withColumn("status", F.lit("conflict"))
     copies = copy_files(plan.where(~F.col("conflict")), servers, destination)
     results = copies.unionByName(conflicts, allowMissingColumns=True)
@@ -83,16 +83,15 @@ def resume(requests: DataFrame, servers: Servers, destination: str, log_path: st
     are fingerprinted before any is written, so a repeated task reports what the first one did.
     """
     require_paths(destination=destination, log_path=log_path)
-    plan = _plan(requests, servers)
-    targets = plan.groupBy("target_path").agg(F.max("listed_bytes").alias("listed_bytes"))
+    targets = stage(sources_per_target(_matches(requests, servers)), "targets")
     found = fingerprint_files(share_out(targets, F.col("listed_bytes")), destination, "target_path")
-    earlier = stage(found.toDF("target_path", "earlier_bytes", "earlier_sha256"), "targets")
+    earlier = stage(found.toDF("target_path", "earlier_bytes", "earlier_sha256"), "earlier")
 
-    plan = plan.join(earlier, "target_path", "left")
-    conflicts = plan.where("conflict").select(*earlier.columns, F.lit("conflict").alias("status"))
-    copies = copy_files(plan.where(~F.col("conflict")), servers, destination)
+    plan = targets.join(earlier, "target_path", "left")
+    conflicts = plan.where(F.col("n_sources") > 1).withColumn("status", F.lit("conflict"))
+    copies = copy_files(plan.where(F.col("n_sources") == 1), servers, destination)
     replaced = (F.col("status") == "copied") & F.col("earlier_sha256").isNotNull()
-    log = copies.unionByName(conflicts.distinct(), allowMissingColumns=True).select(
+    log = copies.unionByName(conflicts, allowMissingColumns=True).select(
         "target_path",
         F.when(replaced, "replaced").otherwise(F.col("status")).alias("action"),
         F.coalesce("copied_bytes", "earlier_bytes").alias("final_bytes"),
@@ -121,10 +120,8 @@ def copy_files(pairs: DataFrame, servers: Servers, destination: str) -> DataFram
     return map_rows(servers.assign(pairs), copy, f"{pairs.schema.toDDL()}, {_OUTCOME_SCHEMA}")
 
 
-def _plan(requests: DataFrame, servers: Servers) -> DataFrame:
-    matches = match_requests(requests, servers.listing(requests), servers.scheme)
-    pairs = matches.select(*SOURCE, "target_path", "listed_bytes").distinct()
-    return flag_conflicts(stage(pairs, "pairs"))
+def _matches(requests: DataFrame, servers: Servers) -> DataFrame:
+    return match_requests(requests, servers.listing(requests), servers.scheme)
 
 
 def _copy_with_retries(download: Download, files: FileAccess, root: str, row: Row) -> Row:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.punctuality import USUAL_PUNCTUALITY, Punctuality
 from eventlens.functions.times import DAY_MS, WEEK_MS
+from eventlens.operators.keyed import thin_repeats
 from eventlens.plans.joblogs.messages import is_creation, is_final
 from eventlens.streaming.base import IDLE_BATCHES, StreamingJob
 from eventlens.streaming.clock import interval, with_clock
@@ -75,4 +76,5 @@ class JobCompletions(StreamingJob):
 
     def _distinct(self, rows: DataFrame, moment: str) -> DataFrame:
         delay_ms = self._punctuality.watermark_delay_ms
-        return with_clock(rows, f"{moment}_ms", f"{moment}_at", delay_ms).dropDuplicates()
+        timed = with_clock(thin_repeats(rows), f"{moment}_ms", f"{moment}_at", delay_ms)
+        return timed.dropDuplicates()

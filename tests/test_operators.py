@@ -16,7 +16,7 @@ from eventlens.functions.times import HOUR_MS
 from eventlens.operators.batches import each_batch, pending_rows
 from eventlens.operators.graph import connected_components, nearest_origins
 from eventlens.operators.hot_keys import HOT_KEY_ROWS_SETTING, isolate_hot_keys
-from eventlens.operators.keyed import key_by, latest_by_key, sum_by_record
+from eventlens.operators.keyed import key_by, latest_by_key, sum_by_record, thin_repeats
 from eventlens.operators.markov import absorption_probabilities
 from eventlens.operators.measures import count, greatest, least
 from eventlens.operators.pages import cogroup
@@ -164,6 +164,12 @@ def test_sums_of_equal_records_do_not_wrap(spark):
     assert_rows(sum_by_record(records, {"sum": "n"}), [(1, 10, 10), (2**31 - 1, 2, 2**32 - 2)])
 
 
+def test_thinning_shrinks_a_flood_and_keeps_every_distinct_row(spark):
+    distinct = [(None, None), ("", None), ("", 0), (None, 2**63 - 1)]
+    thinned = thin_repeats(tuples(spark, distinct * 1000, "text string, n bigint")).collect()
+    assert set(thinned) == set(distinct) and len(thinned) < 100
+
+
 def test_pending_batches_ascend_and_fill_gaps(spark):
     rows = spark.range(-25, 35).toDF("received_ms")
     batches = each_batch(pending_rows(rows, done=[2, -1, 0], span_ms=10))
