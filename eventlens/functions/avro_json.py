@@ -4,16 +4,14 @@ It differs from plain JSON in two ways: a non-null union value is wrapped in its
 as in ``{"string":"x"}``, and bytes are written as the characters U+0000 to U+00FF.
 """
 
-import json
 import operator
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventlens.avro_schema import Schema, element, kind, spark_type, type_name
+from eventlens.avro_schema import Schema, branches, element, kind, spark_type, type_name
 from eventlens.functions.avro_values import as_union, union_members
 from eventlens.functions.columns import let
 from eventlens.functions.json_text import json_literal, parse_json
@@ -31,7 +29,11 @@ def to_avro_json(value: Column, schema: Schema, *, indented: bool = False) -> Co
 
     Fields come in schema order and map keys ascending, so equal values give equal texts.
     """
-    return _encode(value, schema, _Layout("\n", "  ", " : ") if indented else _Layout("", "", ":"))
+    shaped = _json_shaped(value, schema)
+    if kind(schema) not in ("record", "union", "array", "map"):
+        return json_literal(shaped)
+    options = {"ignoreNullFields": "true", "pretty": str(indented).lower()}
+    return F.coalesce(F.to_json(shaped, options), F.lit("null"))
 
 
 def from_avro_json(text: Column, schema: Schema) -> Column:
@@ -50,61 +52,38 @@ def from_avro_json(text: Column, schema: Schema) -> Column:
     return let(_members(framed), unframe)
 
 
-@dataclass(frozen=True)
-class _Layout:
-    """The white space at one level of nesting."""
-
-    margin: str
-    step: str
-    colon: str
-
-    @property
-    def inner(self) -> "_Layout":
-        return _Layout(self.margin + self.step, self.step, self.colon)
-
-    def enclose(self, brackets: str, *items: Column) -> Column:
-        """Items, or arrays of items, between brackets."""
-        body = F.concat_ws("," + self.inner.margin, *items)
-        opening, closing = brackets[0] + self.inner.margin, self.margin + brackets[1]
-        return F.concat(F.lit(opening), body, F.lit(closing))
-
-
-def _encode(value: Column, schema: Schema, layout: _Layout) -> Column:
-    def member(name: str, inner: Column, inner_schema: Schema) -> Column:
-        key = F.lit(json.dumps(name, ensure_ascii=False) + layout.colon)
-        return F.concat(key, _encode(inner, inner_schema, layout.inner))
-
-    def item(inner: Column) -> Column:
-        return _encode(inner, element(schema), layout.inner)
-
-    def entry(pair: Column) -> Column:
-        return F.concat(json_literal(pair["key"]), F.lit(layout.colon), pair["value"])
-
-    def collection(brackets: str, items: Column) -> Column:
-        return F.when(F.size(value) == 0, brackets).otherwise(layout.enclose(brackets, items))
-
+def _json_shaped(value: Column, schema: Schema) -> Column:
+    """A column whose plain JSON, with null fields left out, is the value's Avro JSON."""
     match kind(schema):
         case "record":
-            members = (member(f["name"], value[f["name"]], f["type"]) for f in schema["fields"])
-            return layout.enclose("{}", *members)
+            return F.struct(*_json_fields(value, schema))
         case "union":
             wrapped = (
-                F.when(inner.isNotNull(), layout.enclose("{}", member(type_name(b), inner, b)))
-                for b, inner in union_members(value, schema)
+                F.when(member.isNotNull(), _json_shaped(member, branch)).alias(type_name(branch))
+                for branch, member in union_members(value, schema)
             )
-            return F.coalesce(*wrapped, F.lit("null"))
+            return F.when(value.isNotNull(), F.struct(*wrapped))
         case "array":
-            return collection("[]", F.transform(value, item))
+            return F.transform(value, lambda item: _json_shaped(item, element(schema)))
         case "map":
-            pairs = F.map_entries(F.transform_values(value, lambda _, inner: item(inner)))
-            return collection("{}", F.transform(F.sort_array(pairs), entry))
+            shaped = F.transform_values(value, lambda _, item: _json_shaped(item, element(schema)))
+            return F.map_from_entries(F.array_sort(F.map_entries(shaped), _compare_keys))
         case "bytes" | "fixed":
-            return json_literal(F.decode(value, _BYTES_CHARSET))
-        case "boolean" | "int" | "long":
-            return value.cast("string")
-        case "null":
-            return F.lit("null")
-    return json_literal(value)
+            return F.decode(value, _BYTES_CHARSET)
+    return value
+
+
+def _json_fields(record: Column, schema: Schema) -> Iterator[Column]:
+    """A field that may be null gets a twin of the same name, which holds a JSON null just then."""
+    for field in schema["fields"]:
+        name = field["name"]
+        yield _json_shaped(record[name], field["type"]).alias(name)
+        if "null" in branches(field["type"]):
+            yield F.when(record[name].isNull(), F.parse_json(F.lit("null"))).alias(name)
+
+
+def _compare_keys(a: Column, b: Column) -> Column:
+    return F.when(a["key"] < b["key"], -1).when(a["key"] > b["key"], 1).otherwise(0)
 
 
 def _decode(text: Column, schema: Schema) -> Column:

@@ -158,6 +158,19 @@ def test_a_merge_replaces_its_output_and_gives_reasons(spark, tmp_path):
     }
 
 
+def test_files_of_other_things_than_records_are_exported_too(spark, tmp_path):
+    hollow = record("Hollow", none="null", only=["null"], inner=record("Empty"), n="int")
+    contents = {
+        "texts": ("string", ["[a]", ""]),
+        "unions": (["null", "int", "string"], [None, {"int": 1}]),
+        "arrays": ({"type": "array", "items": "boolean"}, [[], [True]]),
+        "hollow": (hollow, [{"none": None, "only": None, "inner": {}, "n": 1}]),
+    }
+    pattern = inbox(tmp_path, **{name: container(*content) for name, content in contents.items()})
+    texts = export_as_json(spark, pattern, f"{tmp_path}/out").select("json_text")
+    assert_rows(texts, [(compact_json(v),) for _, values in contents.values() for v in values])
+
+
 def test_exported_files_hold_indented_json(spark, tmp_path):
     export_as_json(spark, inbox(tmp_path, a=container(GADGET, GADGETS)), f"{tmp_path}/out")
     lines = text_lines(tmp_path / "out/records")
