@@ -1,19 +1,26 @@
 """What streams emit while they run, and how they resume after a stop or a crash."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from eventlens.functions.punctuality import USUAL_PUNCTUALITY
 from eventlens.functions.times import DAY_MS, HOUR_MS, WEEK_MS
-from eventlens.operators.windows import TWO_HOURS_HOURLY
-from eventlens.plans.joblogs.messages import REQUEST
-from eventlens.schemas import LEFT
-from eventlens.sources.tables import TABLE_SCHEMAS
+from eventlens.operators.windows import TWO_HOURS_HOURLY, WindowGrid, sliding_windows
+from eventlens.plans.joblogs.messages import REQUEST, status_events
+from eventlens.plans.joblogs.parsing import parse_lines
+from eventlens.plans.records.conversion import with_json_text
+from eventlens.plans.series.points import points_per_window
+from eventlens.plans.sessions.building import sessions_per_window
+from eventlens.schemas import JOB_LOG_MESSAGE, LEFT
+from eventlens.sources.tables import TABLE_SCHEMAS, read_table
 from eventlens.streaming.avro_inbox import AvroMerger, FolderWatcher
 from eventlens.streaming.completions import JobCompletions
 from eventlens.streaming.joblogs import DistinctMessages, JobSummaries, LogSplitter
 from eventlens.streaming.mirror import Mirror
+from eventlens.streaming.replay import replay
 from eventlens.streaming.sessions import CurrentSessions
 from eventlens.streaming.silence import SilenceAlerts
 from eventlens.streaming.windows import WindowedPoints, WindowedSessions
@@ -54,6 +61,18 @@ def entry(time_ms, status, start=False, delay_ms=0):
     return at(time_ms, delay_ms, session_id="s", status=status, session_start=start)
 
 
+def test_functions_of_single_rows_take_streams(spark, tables, tmp_path):
+    def texts_in_windows(lines):
+        texts = with_json_text(parse_lines(lines, permissive=True), JOB_LOG_MESSAGE)
+        return sliding_windows(status_events(texts, "job_status", ["json_text"]), TWO_HOURS_HOURLY)
+
+    lines = read_table(spark, tables.path, "job_log_lines")
+    stream = spark.readStream.schema(lines.schema).parquet(f"{tables.path}/job_log_lines.*")
+    writer = texts_in_windows(stream).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), texts_in_windows(lines))
+
+
 def test_a_late_status_never_replaces_a_newer_one(spark, tmp_path):
     stream = Restarted(spark, tmp_path, "job_messages", JobSummaries)
     summaries = stream.send(at(5, job_id="j", job_status="new"))
@@ -126,6 +145,19 @@ def test_sessions_of_a_window_come_once_after_it_closes(spark, tmp_path):
     assert_rows(stream.job.set_aside().select("status"), [("b",)])
 
 
+@pytest.mark.parametrize(("duration", "period"), [(100, 45), (10, 77)], ids=["uneven", "gapped"])
+def test_streamed_windows_of_any_shape_equal_those_of_the_table(
+    spark, tables, tmp_path, duration, period
+):
+    grid = WindowGrid(timedelta(minutes=duration), timedelta(minutes=period))
+    entries = read_table(spark, tables.path, "session_entries")
+    on_time = entries.where(USUAL_PUNCTUALITY.on_time())
+    sessions = replay(entries, WindowedSessions(spark, f"{tmp_path}/sessions", grid), batches=2)
+    assert_rows(sessions, sessions_per_window(on_time, grid))
+    points = replay(entries, WindowedPoints(spark, f"{tmp_path}/points", grid), batches=2)
+    assert_rows(points, points_per_window(on_time, grid).select(points.columns))
+
+
 def test_a_point_from_the_far_future_closes_no_window(spark, tmp_path):
     def make_job(session, path):
         return WindowedPoints(session, path, TWO_HOURS_HOURLY)
