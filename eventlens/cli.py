@@ -3,12 +3,13 @@
 import argparse
 import re
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.catalog import all_queries
 from eventlens.models.job_prediction import score_jobs, train_models
+from eventlens.operators.batches import of_ended_batches
 from eventlens.operators.windows import WindowGrid
 from eventlens.plans.avrofiles.compaction import compact_files
 from eventlens.plans.avrofiles.conversion import export_as_json, merge_files, sum_equal_records
@@ -59,13 +60,15 @@ def _summarize_logs(spark: SparkSession, options: Options) -> None:
 
 
 def _update_summaries(spark: SparkSession, options: Options) -> None:
-    """Merge the new weeks of a table of messages into a stored summary table."""
-    SummaryTable(spark, options.output).catch_up(_table(spark, options, "job_messages"))
+    """Merge the newly ended weeks of a table of messages into a stored summary table."""
+    messages = of_ended_batches(_table(spark, options, "job_messages"), datetime.now(UTC))
+    SummaryTable(spark, options.output).catch_up(messages)
 
 
 def _archive_logs(spark: SparkSession, options: Options) -> None:
-    """Load the new weeks of a table of raw lines into an Avro archive by event day."""
-    MessageArchive(spark, options.output).catch_up(_table(spark, options, "job_log_lines"))
+    """Load the newly ended weeks of a table of raw lines into an Avro archive by event day."""
+    lines = of_ended_batches(_table(spark, options, "job_log_lines"), datetime.now(UTC))
+    MessageArchive(spark, options.output).catch_up(lines)
 
 
 def _train_models(spark: SparkSession, options: Options) -> None:

@@ -1,16 +1,25 @@
 """Cutting a table into numbered batches by time of arrival."""
 
 from collections.abc import Collection, Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import WEEK_MS, floor_div
+from eventlens.functions.times import SECOND_MS, WEEK_MS, floor_div
 from eventlens.sources.scratch import stage_folders
 
 BATCH = "batch_id"
 
 
+def of_ended_batches(
+    rows: DataFrame, now: datetime, span_ms: int = WEEK_MS, time: str = "received_ms"
+) -> DataFrame:
+    """Leave out the batch that is still filling; once marked as done, it could not be completed."""
+    now_ms = int(now.timestamp()) * SECOND_MS
+    return rows.where(F.col(time) < now_ms - now_ms % span_ms)
+
+
 def pending_rows(
     rows: DataFrame, done: Collection[int], span_ms: int = WEEK_MS, time: str = "received_ms"
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What a folder of Avro files holds. Both functions take an ``AvroFolder``'s catalog."""
+"""What a folder of Avro files holds. Both functions take the result of ``catalog_files``."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

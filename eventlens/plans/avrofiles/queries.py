@@ -8,7 +8,7 @@ from eventlens.plans.avrofiles.catalog import describe_files, schema_drift
 from eventlens.plans.avrofiles.compaction import compact_files
 from eventlens.plans.avrofiles.conversion import export_as_json, merge_files, sum_equal_records
 from eventlens.schemas import LEFT_AND_RIGHT, LOG_ENTRY
-from eventlens.sources.avro_folder import AvroFolder, scan_avro, scan_avro_mixed
+from eventlens.sources.avro_folder import catalog_files, scan_avro, scan_avro_mixed
 from eventlens.sources.blobs import unpack_files
 from eventlens.sources.listing import list_files
 from eventlens.sources.scratch import scratch_path
@@ -43,7 +43,7 @@ def avro_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def avro_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catalog of the files, each read by the schema in its own header."""
     inbox = _Inbox(spark, data_dir)
-    return inbox.with_table_paths(describe_files(AvroFolder(inbox.files()).catalog))
+    return inbox.with_table_paths(describe_files(catalog_files(inbox.files())))
 
 
 def avro_scan_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def avro_scan_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
 def avro_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each record type has had, dated by when their files first landed."""
     inbox = _Inbox(spark, data_dir)
-    catalog = inbox.with_table_paths(AvroFolder(inbox.files()).catalog).drop("modified_ms")
+    catalog = inbox.with_table_paths(catalog_files(inbox.files())).drop("modified_ms")
     return schema_drift(catalog.join(inbox.table.select("file_path", "modified_ms"), "file_path"))
 
 

@@ -1,0 +1,106 @@
+"""Checking that a block's bytes are exactly so many values of a schema.
+
+Spark's decoder believes every length it reads, so a single corrupted byte can make it run out of
+memory. The values are only stepped over here; decoding them is left to Spark.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from eventlens.avro_schema import Schema, element, kind
+from eventlens.sources.avro_container import DamagedFile
+
+# Takes the bytes and the position of a value, and returns the position after it.
+Step = Callable[[bytes, int], int]
+
+_WIDTHS = {"null": 0, "boolean": 1, "float": 4, "double": 8}
+_LONGEST_NUMBERS = {"int": 5, "long": 10}
+_MOST_VALUES_WITHOUT_BYTES = 2**20
+
+
+def check_block(step: Step, count: int, content: bytes) -> None:
+    """Raise ``DamagedFile`` unless ``count`` steps lead just to the end of the content."""
+    try:
+        if _repeat(step, count, content, 0) != len(content):
+            raise ValueError("the records do not fill the block")
+    except (IndexError, ValueError) as error:
+        raise DamagedFile(f"a block does not fit the file's schema: {error}") from error
+
+
+def step_over(schema: Schema) -> Step:
+    """The step over one value of a resolved schema."""
+    match kind(schema):
+        case "record":
+            return partial(_all_of, [step_over(field["type"]) for field in schema["fields"]])
+        case "union":
+            return partial(_one_of, [step_over(branch) for branch in schema])
+        case "enum":
+            return partial(_one_of, [step_over("null")] * len(schema["symbols"]))
+        case "array":
+            return partial(_items, step_over(element(schema)))
+        case "map":
+            entry = partial(_all_of, [step_over("string"), step_over(element(schema))])
+            return partial(_items, entry)
+        case "string" | "bytes":
+            return partial(_sized, kind(schema) == "string")
+        case "int" | "long":
+            return partial(_number, _LONGEST_NUMBERS[kind(schema)])
+    width = schema["size"] if kind(schema) == "fixed" else _WIDTHS[kind(schema)]
+    return lambda _, at: at + width
+
+
+def _all_of(steps: Sequence[Step], data: bytes, at: int) -> int:
+    for step in steps:
+        at = step(data, at)
+    return at
+
+
+def _one_of(steps: Sequence[Step], data: bytes, at: int) -> int:
+    choice, at = _read_number(data, at)
+    if not 0 <= choice < len(steps):
+        raise ValueError("no such branch or symbol")
+    return steps[choice](data, at)
+
+
+def _items(step: Step, data: bytes, at: int) -> int:
+    while True:
+        count, at = _read_number(data, at)
+        if not count:
+            return at
+        if count < 0:
+            _, at = _read_number(data, at)
+        at = _repeat(step, abs(count), data, at)
+
+
+def _repeat(step: Step, count: int, data: bytes, at: int) -> int:
+    if count > max(len(data), _MOST_VALUES_WITHOUT_BYTES):
+        raise ValueError("impossible count")
+    for _ in range(count):
+        at = step(data, at)
+    return at
+
+
+def _sized(is_text: bool, data: bytes, at: int) -> int:
+    size, at = _read_number(data, at)
+    if not 0 <= size <= len(data) - at:
+        raise ValueError("impossible length")
+    if is_text:
+        data[at : at + size].decode()
+    return at + size
+
+
+def _number(longest: int, data: bytes, at: int) -> int:
+    last = at
+    while data[last] > 0x7F:
+        last += 1
+    if last - at >= longest:
+        raise ValueError("a number is too long")
+    return last + 1
+
+
+def _read_number(data: bytes, at: int) -> tuple[int, int]:
+    zigzag, end = data[at], at + 1
+    if zigzag > 0x7F:
+        end = _number(_LONGEST_NUMBERS["int"], data, at)
+        zigzag = sum((byte & 0x7F) << 7 * i for i, byte in enumerate(data[at:end]))
+    return (zigzag >> 1) ^ -(zigzag & 1), end

@@ -86,10 +86,9 @@ class ContainerReader:
                 content = _DECOMPRESSORS[self.codec](block)
             except (OSError, ValueError, EOFError, zlib.error, lzma.LZMAError) as error:
                 raise DamagedFile(f"a block cannot be decompressed: {error}") from error
-            if count < 0 or (content and not 0 < count <= len(content)):
-                raise DamagedFile("a block has an impossible record count")
-            if count:
-                yield count, content
+            if count < 0:
+                raise DamagedFile("a block has a negative record count")
+            yield count, content
 
     def _seek_block(self, start: int, end: int) -> None:
         if start <= self._first_block:

@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 
 from eventlens.avro_schema import Schema, branches, resolve, spark_type, type_name
 from eventlens.functions.avro_values import SchemaMismatch, conform, union_members
-from eventlens.operators.keyed import union_all
-from eventlens.sources.avro_packs import pack_files, read_packs
+from eventlens.operators.keyed import aggregate_by, union_all
+from eventlens.sources.avro_packs import MAX_SCHEMAS, pack_files, read_packs
 from eventlens.sources.scratch import scratch_path, stage
 from eventlens.sources.tables import no_rows
 
@@ -28,11 +28,18 @@ class Scan(NamedTuple):
     rejected: DataFrame
 
 
+def catalog_files(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """One row per listed file: its ``damage``, or else what its header says and its record count.
+
+    A file is damaged if it is empty, is not Avro, or is cut off or unreadable anywhere.
+    """
+    return _per_file(pack_files(files, None, None, split_bytes))
+
+
 class AvroFolder:
     """The files of a listing, each read by the schema in its own header.
 
-    A file is damaged if it is empty, is not Avro, or is cut off or unreadable anywhere, and then
-    gives no records at all. Logical types are read as the plain values underneath.
+    A damaged file gives no records at all. Logical types are read as the plain values underneath.
 
     ``record_names`` restricts reading to files of those types; of all others only the header is
     looked at. ``schemas`` maps the ``schema_json`` of the files read to the schema itself.
@@ -44,22 +51,22 @@ class AvroFolder:
         record_names: Collection[str] | None = None,
         split_bytes: int = SPLIT_BYTES,
     ) -> None:
-        self._spark = files.sparkSession
-        self._packs = scratch_path(self._spark, "avro-packs")
-        self._packed = pack_files(files, self._packs, record_names, split_bytes)
-        self._split_bytes = split_bytes
+        self._packs = scratch_path(files.sparkSession, "avro-packs")
+        self._ranges = pack_files(files, self._packs, record_names, split_bytes)
+        self._is_split = F.col("size_bytes") > split_bytes
         self._values: dict[str, DataFrame] = {}
-        self.schemas = {text: resolve(json.loads(text)) for text in self._packed.schemas}
+
+        by_schema = self._ranges.where(F.col("n_records").isNotNull()).groupBy("schema_json")
+        found = by_schema.agg(F.max(self._is_split)).orderBy("schema_json").take(MAX_SCHEMAS + 1)
+        if len(found) > MAX_SCHEMAS:
+            raise ValueError(f"more than {MAX_SCHEMAS} different schemas; use narrower patterns")
+        self._has_split_files = dict(found)
+        self.schemas = {text: resolve(json.loads(text)) for text in self._has_split_files}
 
     @property
     def catalog(self) -> DataFrame:
-        """One row per file: its ``damage``, or else what its header says and its record count."""
-        damage = F.min("damage")
-        facts = {name: F.min(name) for name in _HEADER_COLUMNS} | {"n_records": F.sum("n_records")}
-        return self._packed.ranges.groupBy("file_path", "size_bytes", "modified_ms").agg(
-            damage.alias("damage"),
-            *(F.when(damage.isNull(), fact).alias(name) for name, fact in facts.items()),
-        )
+        """What ``catalog_files`` gives."""
+        return _per_file(self._ranges)
 
     @property
     def damaged(self) -> DataFrame:
@@ -69,19 +76,20 @@ class AvroFolder:
     def values(self, schema_json: str) -> DataFrame:
         """The ``file_path`` and ``value`` of every record in the sound files of one schema."""
         if schema_json not in self._values:
-            blocks = read_packs(self._spark, self._packs, schema_json)
-            if schema_json in self._packed.split_schemas:
+            blocks = read_packs(self._ranges.sparkSession, self._packs, schema_json)
+            if self._has_split_files[schema_json]:
                 blocks = blocks.join(self._partly_packed_files, "file_path", "left_anti")
             value = F.explode("records").alias("value")
             self._values[schema_json] = blocks.select("file_path", value)
         return self._values[schema_json]
 
     def _damaged_ranges(self) -> DataFrame:
-        return self._packed.ranges.where(F.col("damage").isNotNull())
+        return self._ranges.where(F.col("damage").isNotNull())
 
     @cached_property
     def _partly_packed_files(self) -> DataFrame:
-        split = self._damaged_ranges().where(F.col("size_bytes") > self._split_bytes)
+        """Damage in one range of a file did not keep its other ranges out of the packs."""
+        split = self._damaged_ranges().where(self._is_split)
         return stage(split.select("file_path").distinct(), "damaged")
 
 
@@ -123,3 +131,14 @@ def scan_avro_mixed(files: DataFrame, variants: Mapping[str, Schema]) -> Scan:
             unfit = folder.catalog.where(F.col("schema_json") == schema_json)
             rejected.append(unfit.select("file_path", F.lit(str(mismatch)).alias("reason")))
     return Scan(union_all(records), union_all(rejected))
+
+
+def _per_file(ranges: DataFrame) -> DataFrame:
+    damage = F.min("damage")
+    facts = {name: F.min(name) for name in _HEADER_COLUMNS} | {"n_records": F.sum("n_records")}
+    return aggregate_by(
+        ranges,
+        ["file_path", "size_bytes", "modified_ms"],
+        damage.alias("damage"),
+        *(F.when(damage.isNull(), fact).alias(name) for name, fact in facts.items()),
+    )

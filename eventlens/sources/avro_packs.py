@@ -1,9 +1,9 @@
 """Sorting the blocks of arbitrary Avro files into scratch files of one schema each.
 
 Spark's reader wants one schema per scan, takes a cut-off file for a short one, and is slow on
-small files. So tasks first check each file's framing and copy its blocks, still encoded, into
-*packs*: a few large files per schema. A pack's record is one source block and the path it came
-from; a block's bytes already are the encoding of an array of its records.
+small files. So tasks first check each file and copy its blocks, still encoded, into *packs*: a few
+large files per schema. A pack's record is one source block and the path it came from; a block's
+bytes already are the encoding of an array of its records.
 """
 
 import hashlib
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from eventlens import avro_schema
 from eventlens.avro_schema import Schema
-from eventlens.operators.keyed import union_all
 from eventlens.schemas import record
+from eventlens.sources.avro_blocks import Step, check_block, step_over
 from eventlens.sources.avro_container import (
     ContainerReader,
     ContainerWriter,
@@ -32,104 +32,42 @@ from eventlens.sources.avro_container import (
 )
 from eventlens.sources.file_access import CHUNK_BYTES, open_seekable, replacing
 from eventlens.sources.scratch import stage
-from eventlens.sources.sinks import avro_reader, drain
+from eventlens.sources.sinks import avro_reader
 from eventlens.sources.tasks import Row, map_rows, share_out
 
 MAX_SCHEMAS = 1000
 
-_RANGE_COLUMNS = ["file_path", "size_bytes", "modified_ms", "start", "end"]
 _REPORT_SCHEMA = (
-    "file_path string, size_bytes bigint, modified_ms bigint, start bigint, end bigint, "
-    "schema_json string, record_name string, fields array<struct<name:string,type:string>>, "
-    "codec string, n_records bigint, damage string, pack string"
+    "file_path string, size_bytes bigint, modified_ms bigint, schema_json string, "
+    "record_name string, fields array<struct<name:string,type:string>>, codec string, "
+    "n_records bigint, damage string"
 )
 
 
-class Packed(NamedTuple):
-    """What was found in each byte range of the files, and the schemas that have packs.
-
-    A damaged range adds nothing to the packs, but the other ranges of its file do. Only the
-    ``split_schemas`` have files of several ranges.
-    """
-
-    ranges: DataFrame
-    schemas: list[str]
-    split_schemas: set[str]
-
-
 def pack_files(
-    files: DataFrame, folder: str, record_names: Collection[str] | None, split_bytes: int
-) -> Packed:
-    """Pack listed files into ``folder``, leaving every pack there readable from end to end.
+    files: DataFrame, folder: str | None, record_names: Collection[str] | None, split_bytes: int
+) -> DataFrame:
+    """Check listed files and pack them into ``folder``; without a folder, only check them.
 
     Only files that can hold one of ``record_names`` are read past their header; None means all.
-    A file larger than ``split_bytes`` is shared among tasks, which hold one range at a time.
+    A file larger than ``split_bytes`` is shared among tasks in ranges of bytes. The result has one
+    row per range, with either its ``damage``, if it adds nothing to the packs, or its
+    ``n_records``.
     """
     last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
     starts = F.sequence(F.lit(0), last_byte, F.lit(split_bytes))
     ranges = files.withColumn("start", F.explode(starts)).withColumn(
         "end", F.least(F.col("start") + split_bytes, "size_bytes")
     )
+    shares = share_out(ranges, F.col("end") - F.col("start"))
+    work = partial(_pack_ranges, folder, record_names)
+    return stage(map_rows(shares, work, _REPORT_SCHEMA), "avro-ranges")
 
-    def pack(chosen: DataFrame, alone: bool) -> DataFrame:
-        shares = share_out(chosen.select(*_RANGE_COLUMNS), F.col("end") - F.col("start"))
-        work = partial(_pack_ranges, folder, record_names, alone)
-        return stage(map_rows(shares, work, _REPORT_SCHEMA), "avro-ranges")
-
-    packed = _summarize(pack(ranges, alone=False), split_bytes)
-
-    # An undecodable block hides the rest of its pack, so the pack's ranges are tried one by one.
-    suspects = _empty_unreadable_packs(packed.ranges, folder, packed.schemas, "shared-*")
-    if suspects is None:
-        return packed
-    retried = pack(suspects, alone=True)
-    culprits = _empty_unreadable_packs(retried, folder, packed.schemas, "alone-*")
-    if culprits is None:
-        return packed
-    damage = F.lit("a block does not decode by the file's schema")
-    return packed._replace(ranges=packed.ranges.unionByName(culprits.withColumn("damage", damage)))
 
-
-def read_packs(spark: SparkSession, folder: str, schema_json: str, **options: str) -> DataFrame:
+def read_packs(spark: SparkSession, folder: str, schema_json: str) -> DataFrame:
     """One row per packed block of a schema: its ``records`` and their ``file_path``."""
     layout = _layout(schema_json.encode())
-    reader = avro_reader(spark, layout.pack_schema).options(**options)
-    return reader.load(f"{folder}/{layout.folder_name}")
-
-
-def _summarize(report: DataFrame, split_bytes: int) -> Packed:
-    by_schema = report.where(F.col("pack").isNotNull()).groupBy("schema_json")
-    largest_files = dict(by_schema.max("size_bytes").orderBy("schema_json").take(MAX_SCHEMAS + 1))
-    if len(largest_files) > MAX_SCHEMAS:
-        raise ValueError(f"more than {MAX_SCHEMAS} different schemas; use narrower patterns")
-    split = {schema for schema, size_bytes in largest_files.items() if size_bytes > split_bytes}
-    return Packed(report, list(largest_files), split)
-
-
-def _empty_unreadable_packs(
-    report: DataFrame, folder: str, schemas: list[str], pack_pattern: str
-) -> DataFrame | None:
-    """Decode the packs, empty those that give other counts than declared, return their ranges."""
-    if not schemas:
-        return None
-
-    def decoded(schema_json: str) -> DataFrame:
-        options = {"ignoreCorruptFiles": "true", "pathGlobFilter": pack_pattern}
-        return read_packs(report.sparkSession, folder, schema_json, **options).select(
-            F.col("_metadata.file_name").alias("pack"),
-            "file_path",
-            (-F.size("records")).cast("long").alias("n_records"),
-        )
-
-    declared = report.where(F.col("pack").isNotNull()).select("pack", "file_path", "n_records")
-    balance = union_all([declared, *map(decoded, schemas)]).groupBy("pack", "file_path").sum()
-    unreadable = stage(balance.where(F.col("sum(n_records)") != 0).select("pack"), "unreadable")
-    if unreadable.isEmpty():
-        return None
-    ranges = report.join(unreadable, "pack", "left_semi")
-    packs = ranges.select("pack", "schema_json").distinct()
-    drain(map_rows(packs, partial(_empty_packs, folder), "pack string"))
-    return ranges
+    return avro_reader(spark, layout.pack_schema).load(f"{folder}/{layout.folder_name}")
 
 
 class _Layout(NamedTuple):
@@ -137,6 +75,7 @@ class _Layout(NamedTuple):
 
     description: Row
     record_names: frozenset[str]
+    step: Step
     pack_schema: Schema
     folder_name: str
 
@@ -145,7 +84,7 @@ class _Layout(NamedTuple):
 def _layout(schema_text: bytes) -> _Layout:
     try:
         schema = avro_schema.resolve(json.loads(schema_text))
-    except ValueError as error:
+    except (RecursionError, ValueError) as error:
         raise DamagedFile(f"unreadable schema: {error}") from error
     schema_json = avro_schema.to_json(schema, defaults=False)
     fields = schema["fields"] if avro_schema.kind(schema) == "record" else []
@@ -154,73 +93,64 @@ def _layout(schema_text: bytes) -> _Layout:
         "record_name": avro_schema.type_name(schema),
         "fields": [{"name": f["name"], "type": avro_schema.kind(f["type"])} for f in fields],
     }
-    records = {"type": "array", "items": avro_schema.resolve(schema, logical_types=False)}
+    plain = avro_schema.resolve(json.loads(schema_json), logical_types=False)
+    records = {"type": "array", "items": plain}
     return _Layout(
         description,
         frozenset(map(avro_schema.type_name, avro_schema.branches(schema))),
+        step_over(schema),
         record("eventlens.PackedBlock", records=records, file_path="string"),
-        _digest(schema_json),
+        hashlib.sha256(schema_json.encode()).hexdigest()[:32],
     )
 
 
-def _digest(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()[:32]
-
-
 class _OpenPacks(ExitStack):
-    """One pack per schema. A task that runs again uses the same names and replaces its packs."""
+    """A task's pack for each schema. A task that runs again replaces its packs."""
 
-    def __init__(self, folder: str, label: str) -> None:
+    def __init__(self, folder: str | None) -> None:
         super().__init__()
-        self._folder, self._label = folder, label
-        self._writers: dict[str, ContainerWriter] = {}
-
-    def name(self, layout: _Layout) -> str:
-        return f"{self._label}.{layout.folder_name}.avro"
-
-    def writer(self, layout: _Layout) -> ContainerWriter:
-        name = self.name(layout)
+        self._folder, self._writers = folder, {}
+
+    def add(self, layout: _Layout, file_path: str, blocks: Iterator[tuple[int, bytes]]) -> int:
+        """Add all of the blocks, or none if one is damaged; return the number of their records."""
+        ending = encode_long(0) + encode_bytes(file_path.encode())
+        n_records, checked = 0, []
+        for count, content in blocks:
+            check_block(layout.step, count, content)
+            n_records += count
+            if count and self._folder:
+                checked.append(encode_block(1, encode_long(count) + content + ending))
+        if self._folder:
+            self._writer(layout).add_blocks(checked)
+        return n_records
+
+    def _writer(self, layout: _Layout) -> ContainerWriter:
+        name = layout.folder_name
         if name not in self._writers:
-            stream = self.enter_context(replacing(f"{self._folder}/{layout.folder_name}/{name}"))
+            path = f"{self._folder}/{name}/{TaskContext.get().partitionId()}.avro"
+            stream = self.enter_context(replacing(path))
             self._writers[name] = ContainerWriter(stream, avro_schema.to_json(layout.pack_schema))
         return self._writers[name]
 
 
 def _pack_ranges(
-    folder: str, record_names: Collection[str] | None, alone: bool, rows: Iterator[Row]
+    folder: str | None, record_names: Collection[str] | None, rows: Iterator[Row]
 ) -> Iterator[Row]:
-    if alone:
-        groups = ((f"alone-{_digest(row['file_path'])}-{row['start']}", [row]) for row in rows)
-    else:
-        groups = [(f"shared-{TaskContext.get().partitionId()}", rows)]
-    for label, group in groups:
-        with _OpenPacks(folder, label) as packs:
-            for row in group:
-                yield _pack_range(row, packs, record_names)
+    with _OpenPacks(folder) as packs:
+        for row in rows:
+            yield _pack_range(row, packs, record_names)
 
 
 def _pack_range(row: Row, packs: _OpenPacks, record_names: Collection[str] | None) -> Row:
-    report = dict(row)
+    report, path = dict(row), row["file_path"]
     try:
-        with io.BufferedReader(open_seekable(row["file_path"]), CHUNK_BYTES) as stream:
+        with io.BufferedReader(open_seekable(path), CHUNK_BYTES) as stream:
             source = ContainerReader(stream, row["size_bytes"])
             layout = _layout(source.schema_text)
             report.update(layout.description, codec=source.codec)
-            if record_names is not None and layout.record_names.isdisjoint(record_names):
-                return report
-            ending = encode_long(0) + encode_bytes(row["file_path"].encode())
-            n_records, blocks = 0, []
-            for count, content in source.blocks(row["start"], row["end"]):
-                n_records += count
-                blocks.append(encode_block(1, encode_long(count) + content + ending))
+            if record_names is None or layout.record_names.intersection(record_names):
+                blocks = source.blocks(row["start"], row["end"])
+                report["n_records"] = packs.add(layout, path, blocks)
     except DamagedFile as damage:
-        return report | {"damage": str(damage)}
-    packs.writer(layout).add_blocks(blocks)
-    return report | {"pack": packs.name(layout), "n_records": n_records}
-
-
-def _empty_packs(folder: str, rows: Iterator[Row]) -> Iterator[Row]:
-    for row in rows:
-        with _OpenPacks(folder, row["pack"].partition(".")[0]) as packs:
-            packs.writer(_layout(row["schema_json"].encode()))
-        yield row
+        report["damage"] = str(damage)
+    return report

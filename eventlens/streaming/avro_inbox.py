@@ -9,7 +9,7 @@ from eventlens.plans.avrofiles.conversion import scan_wide
 from eventlens.schemas import LEFT_AND_RIGHT
 from eventlens.sources.batch_tables import AppendTable
 from eventlens.sources.listing import FILE_SCHEMA, list_files
-from eventlens.sources.scratch import cached, scratch_scope
+from eventlens.sources.scratch import scratch_scope, stage
 from eventlens.sources.storage import Storage, require_paths
 from eventlens.streaming.base import StreamingJob, each_batch_once
 
@@ -34,8 +34,9 @@ class FolderWatcher:
         """List the folder on the cluster and announce the files that are new."""
         known = self._spark.read.schema(FILE_SCHEMA).parquet(self._path)
         new = list_files(self._spark, self._pattern).join(known, "file_path", "left_anti")
-        with cached(new.hint("rebalance")) as arrived:
-            if arrived.count():
+        with scratch_scope(self._spark):
+            arrived = stage(new.hint("rebalance"), "arrived")
+            if not arrived.isEmpty():
                 arrived.write.mode("append").parquet(self._path)
 
 

@@ -82,5 +82,5 @@ class SilenceAlerts(StreamingJob):
             "n_silences": F.sum("n_silences").over(in_order),
             "finished": F.max("finished").over(in_order),
         }
-        continued = union_all([self._tallies.look_up(silences), silences]).withColumns(so_far)
+        continued = union_all([silences, self._tallies.look_up(silences)]).withColumns(so_far)
         return continued.where(F.col("silent_since_ms").isNotNull())

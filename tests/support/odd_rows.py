@@ -16,7 +16,7 @@ from eventlens.schemas import (
     field_names,
     record,
 )
-from tests.support.avro_bytes import block, container, deflate, header
+from tests.support.avro_bytes import block, container, deflate, encode, header
 
 MARCH_MS = 1_709_251_200_000
 
@@ -230,6 +230,9 @@ def _avro_files() -> list[dict]:
         "bad deflate.avro": header(LEFT, "deflate") + block(1, b"\xff\xff\xff"),
         "short block.avro": sound + block(2, b"\x80\x01"),
         "long block.avro": sound + block(1, b"\x02\x04"),
+        "huge text.avro": header(LOG_ENTRY) + block(1, encode(2**31 - 100, "long")),
+        "not UTF-8.avro": header(LOG_ENTRY) + block(1, b"\x02\xff\0\0\0"),
+        "no such branch.avro": header(nullable_left) + block(1, b"\x01\0"),
         "upper.AVRO": sound,
         "unfinished.avro.tmp": sound,
     }

@@ -5,19 +5,32 @@ import json
 import lzma
 import zlib
 from collections import Counter, defaultdict
+from contextlib import nullcontext
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from eventlens.avro_schema import SchemaError, resolve, to_json
 from eventlens.plans.avrofiles import compaction, queries
 from eventlens.plans.avrofiles.conversion import export_as_json, merge_files, sum_equal_records
 from eventlens.schemas import LEFT, LEFT_AND_RIGHT, RIGHT, record
+from eventlens.sources.avro_blocks import check_block, step_over
+from eventlens.sources.avro_container import DamagedFile
 from eventlens.sources.avro_folder import AvroFolder, scan_avro, scan_avro_mixed
 from eventlens.sources.listing import list_files
 from eventlens.sources.sinks import write_avro
 from eventlens.streaming.queries import avro_union_merge_stream
-from tests.support.avro_bytes import block, compact_json, container, deflate, read_container
+from tests.support.avro_bytes import (
+    block,
+    compact_json,
+    container,
+    deflate,
+    encode,
+    header,
+    read_container,
+)
 from tests.support.files import data_files, snapshot, text_lines, write_files
 from tests.support.odd_rows import GADGET, GADGETS
 from tests.support.tables import assert_rows
@@ -242,3 +255,14 @@ def test_spellings_of_a_schema_resolve_alike():
 def test_invalid_schemas_are_refused(schema):
     with pytest.raises(SchemaError):
         resolve(schema)
+
+
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.data())
+def test_the_block_check_accepts_exactly_what_can_be_decoded(data):
+    schema = resolve(GADGET)
+    content = bytearray(b"".join(encode(gadget, schema) for gadget in GADGETS))
+    content[data.draw(st.integers(0, len(content) - 1))] = data.draw(st.integers(0, 255))
+    decodes = read_container(header(GADGET) + block(len(GADGETS), bytes(content)))
+    with nullcontext() if decodes else pytest.raises(DamagedFile):
+        check_block(step_over(schema), len(GADGETS), bytes(content))

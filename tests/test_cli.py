@@ -1,7 +1,10 @@
+import time
+
 import pytest
 
 from eventlens.cli import main
-from eventlens.functions.times import MINUTE_MS
+from eventlens.functions.times import DAY_MS, MINUTE_MS, SECOND_MS
+from eventlens.plans.joblogs.summary_table import SummaryTable
 from eventlens.schemas import LEFT
 from eventlens.sources.sinks import read_avro
 from eventlens.streaming.sessions import CurrentSessions
@@ -28,6 +31,14 @@ def test_summarize_logs(spark, tmp_path, run):
     assert_rows(spark.read.parquet(f"{output}/summaries").select("job_status.*"), [(1, "a")])
 
 
+def test_a_week_that_has_not_ended_is_left_for_a_later_run(spark, tmp_path, run):
+    tomorrow_ms = int(time.time()) * SECOND_MS + DAY_MS
+    message = {"job_id": "j", "job_status": "a", "timestamp_ms": 0}
+    messages = (message | {"received_ms": received} for received in (0, tomorrow_ms))
+    frame(spark, "job_messages", *messages).write.parquet(f"{tmp_path}/in")
+    assert SummaryTable(spark, run("update-summaries")).batch_ids == [0]
+
+
 def test_window_sessions_with_a_chosen_grid(spark, tmp_path, run):
     frame(spark, "session_entries", ENTRY).write.parquet(f"{tmp_path}/in")
     output = run("window-sessions", "--duration", "1h", "--period", "45m")
