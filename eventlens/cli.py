@@ -1,6 +1,7 @@
 """The command line. Every command reads ``--input`` and writes ``--output``."""
 
 import argparse
+import logging
 import re
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
@@ -51,6 +52,8 @@ _STREAMS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     options.run(SparkSession.getActiveSession() or build_session(), options)
 
 
@@ -131,7 +134,8 @@ def _stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job on the Parquet files that land in a folder."""
     job_class, table = _STREAMS[options.name]
     grid = [_grid(options)] if issubclass(job_class, WindowJob) else []
-    rows = spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(options.input)
+    reader = spark.readStream.option("maxFilesPerTrigger", options.files_per_batch)
+    rows = reader.schema(TABLE_SCHEMAS[table]).parquet(options.input)
     _keep_running(job_class(spark, options.output, *grid).start(rows), options.once)
 
 
@@ -204,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("--files-per-batch", type=int, default=1000, help="default: 1000")
     add_windows(stream, "2h")
     for endless in (stream, command("watch-avro", _watch_avro)):
         endless.add_argument("--once", action="store_true", help="stop when the input is used up")

@@ -5,6 +5,7 @@ table, so a lost executor costs at most one step, and the joins read plain table
 partitions Spark can split around a hub.
 """
 
+import logging
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from eventlens.sources.tasks import Row, map_rows
 
 _ENDS = ("source", "target")
 
+_logger = logging.getLogger(__name__)
+
 
 def connected_components(edges: DataFrame, last_edges: int = 100_000) -> DataFrame:
     """Label each ``node`` that has a neighbour with its ``component``, one of that group's nodes.
@@ -33,6 +36,7 @@ def connected_components(edges: DataFrame, last_edges: int = 100_000) -> DataFra
             joined = edges.join(merged.withColumnRenamed("node", end), end)
             edges = joined.drop(end).withColumnRenamed("component", end)
         edges, remaining = stage_counted(_simplified(edges), "edges")
+        _logger.info("%d edges are left after %d steps", remaining, len(merges))
         if remaining <= last_edges:
             break
 

@@ -1,5 +1,6 @@
 """Setting apart the keys that have too many rows to go through one task."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ HOT_KEY_ROWS_SETTING = "spark.eventlens.hotKeyRows"
 _HOT_KEY_ROWS = 50_000
 _MOST_LISTED_KEYS = 1000
 
+_logger = logging.getLogger(__name__)
+
 
 def isolate_hot_keys(rows: DataFrame, keys: Sequence[str], usual: Plan, hot: Plan) -> DataFrame:
     """Compute one result in two ways: cheaply for usual keys, and spread out for hot ones.
@@ -25,6 +28,7 @@ def isolate_hot_keys(rows: DataFrame, keys: Sequence[str], usual: Plan, hot: Pla
     key_hash = F.xxhash64(*keys)
     crowded = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > limit)
     hot_hashes = [row.key_hash for row in crowded.orderBy("key_hash").take(_MOST_LISTED_KEYS + 1)]
+    _logger.info("%d values of %s have over %d rows", len(hot_hashes), ", ".join(keys), limit)
     if len(hot_hashes) > _MOST_LISTED_KEYS:
         return hot(rows)
     if not hot_hashes:

@@ -105,11 +105,19 @@ def along_order(
 ) -> DataFrame:
     """Add running aggregates along any order that is unique within a key.
 
-    The slices are range partitions, so they are even for every distribution, at the price of one
-    more shuffle and a scratch table that pins the sampled boundaries.
+    The slices of hot keys are range partitions, so they are even for every distribution, at the
+    price of one more shuffle and a scratch table that pins the sampled boundaries. ``rows`` is
+    read several times.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    return _accumulate_in_slices(stage(ranged, "slices"), keys, order, columns)
+
+    def in_ranges(part: DataFrame) -> DataFrame:
+        ranged = part.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+        return _accumulate_in_slices(stage(ranged, "slices"), keys, order, columns)
+
+    def whole(part: DataFrame) -> DataFrame:
+        return _accumulate(_with_values(part, columns), keys, order, columns)
+
+    return isolate_hot_keys(rows, keys, usual=whole, hot=in_ranges) if keys else in_ranges(rows)
 
 
 def _accumulate_in_slices(

@@ -5,6 +5,7 @@ marks, so they never see half a batch, and a batch that has its mark is not writ
 table has one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -19,6 +20,8 @@ from eventlens.sources.tables import no_rows
 _COMMIT = "commit_no"
 _SNAPSHOT_EVERY = 16
 
+_logger = logging.getLogger(__name__)
+
 
 class Commit(NamedTuple):
     """A batch's place in the order of writing, and the first commit still needed along with it."""
@@ -47,6 +50,7 @@ class CommitLog:
         commit = Commit(len(self.commits), first_needed, batch_id)
         self._storage.create(f"{self._folder}/{'_'.join(map(str, commit))}")
         self.commits.append(commit)
+        _logger.info("marked batch %d as complete in %s", batch_id, self._folder)
 
 
 class BatchTable:
