@@ -7,10 +7,10 @@ there.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import iso_instant
+from eventlens.functions.times import floor_div, iso_instant
 from eventlens.operators.keyed import attach
 from eventlens.operators.pages import PAGE_SIZE, group_values
-from eventlens.operators.running import along_time, so_far
+from eventlens.operators.running import SLICE_MS, along_time, so_far
 from eventlens.operators.windows import TIME, WindowGrid, sliding_windows
 from eventlens.schemas import WINDOW_POINTS
 from eventlens.sources.sinks import read_avro, write_avro, write_text
@@ -22,11 +22,17 @@ _WINDOWS_PER_SLICE = 10_000
 def points_per_window(points: DataFrame, grid: WindowGrid) -> DataFrame:
     """One row per non-empty window with all its times in ``timestamps_ms``, ascending.
 
-    Each task sends a window one array of bare times. The finished row holds every point of its
-    window by definition, so use ``point_pages`` where a window has many millions.
+    The points are gathered and sorted in slices of a few minutes, which spreads a crowded window
+    over tasks, and a window only strings its slices together. The finished row holds all its
+    points by definition, so use ``point_pages`` where a window has many millions.
     """
-    windows = _in_windows(points.select(TIME), grid).groupBy("max_timestamp_ms")
-    return windows.agg(F.sort_array(F.collect_list(TIME)).alias("timestamps_ms"))
+    slices = (
+        points.groupBy(floor_div(TIME, grid.pane_ms), floor_div(TIME, SLICE_MS))
+        .agg(F.min(TIME).alias(TIME), F.sort_array(F.collect_list(TIME)).alias("times"))
+        .select(TIME, "times")
+    )
+    strung = F.flatten(F.sort_array(F.collect_list("times"))).alias("timestamps_ms")
+    return _in_windows(slices, grid).groupBy("max_timestamp_ms").agg(strung)
 
 
 def point_pages(points: DataFrame, grid: WindowGrid, page_size: int = PAGE_SIZE) -> DataFrame:

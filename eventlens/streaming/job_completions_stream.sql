@@ -1,5 +1,5 @@
 WITH punctual AS (
-    SELECT * FROM job_messages
+    SELECT DISTINCT * EXCLUDE (received_ms) FROM job_messages
     WHERE received_ms - timestamp_ms BETWEEN -3600000 AND 21600000 AND job_id <> ''
 )
 SELECT DISTINCT job_id, c.project_id, c.timestamp_ms AS created_ms, e.workflow_status AS outcome,
