@@ -16,7 +16,10 @@ def with_clock(rows: DataFrame, time: str, name: str, delay_ms: int) -> DataFram
 
 
 def passed_deadlines(rows: DataFrame, clock: str, deadline: str) -> DataFrame:
-    """Each value of the millisecond column ``deadline`` once, when the watermark reaches it."""
+    """Each value of the millisecond column ``deadline`` once, when the watermark reaches it.
+
+    A column follows the watermark if it has the metadata that ``withWatermark`` gave ``clock``.
+    """
     due = rows.select(_on_clock(deadline).alias("due_at", metadata=rows.schema[clock].metadata))
     return due.groupBy("due_at").count().select(clock_to_millis("due_at").alias(deadline))
 
