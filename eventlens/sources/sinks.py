@@ -1,16 +1,23 @@
-"""Writing Avro, text and Parquet folders, and reading them back. A rewrite replaces the folder."""
+"""Writing Avro, text and Parquet folders, and reading them back.
 
+A write replaces an earlier output at its path, and refuses to touch anything else.
+"""
+
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.avro_schema import Schema, resolve, to_json
-from eventlens.sources.storage import require_paths
+from eventlens.sources.storage import Storage, require_paths
 
 # The full class name works with and without the optional package that registers "avro".
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
+# What Spark leaves in an output folder: part files, partition folders and its own bookkeeping.
+_OUTPUT_NAME = re.compile(r"part-.*|\w+=.*|_SUCCESS|_temporary|__magic.*")
+
 
 def avro_options(schema: Schema | None) -> dict[str, str]:
     """The options that make Spark read or write Avro with a declared schema."""
@@ -36,19 +43,20 @@ def write_avro(
     records: DataFrame, path: str, schema: Schema | None = None, *, shards: int = 0
 ) -> None:
     """Write flat, nested or array-bearing records as Avro, in ``shards`` files."""
-    _replace(avro_writer(into_shards(records, shards), schema), path)
+    _replace(records.sparkSession, avro_writer(into_shards(records, shards), schema), path)
 
 
 def write_parquet(rows: DataFrame, path: str) -> None:
     """Write a table."""
-    _replace(rows.write.format("parquet"), path)
+    _replace(rows.sparkSession, rows.write.format("parquet"), path)
 
 
 def write_text(
     lines: DataFrame, path: str, *, folders: Sequence[str] = (), shards: int = 0
 ) -> None:
     """Write the one string column as UTF-8 lines, in a folder per value of ``folders``."""
-    _replace(into_shards(lines, shards).write.format("text").partitionBy(*folders), path)
+    writer = into_shards(lines, shards).write.format("text").partitionBy(*folders)
+    _replace(lines.sparkSession, writer, path)
 
 
 def drain(rows: DataFrame) -> None:
@@ -76,6 +84,10 @@ def by_folder(rows: DataFrame, *folders: str) -> DataFrame:
     return rows.hint("rebalance", *map(F.col, folders))
 
 
-def _replace(writer: DataFrameWriter, path: str) -> None:
+def _replace(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
     require_paths(path=path)
+    storage = Storage(spark)
+    is_whole_output = storage.exists(f"{path}/_SUCCESS")
+    if not is_whole_output and not all(map(_OUTPUT_NAME.fullmatch, storage.names(path))):
+        raise FileExistsError(f"{path} holds something other than an earlier output")
     writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)

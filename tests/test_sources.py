@@ -11,6 +11,7 @@ from eventlens.sources.batch_tables import AppendTable, KeyedTable, RollingTable
 from eventlens.sources.file_access import split_uri
 from eventlens.sources.listing import list_files
 from eventlens.sources.scratch import scratch_path, scratch_scope, stage
+from eventlens.sources.sinks import write_parquet
 from eventlens.sources.storage import Storage
 from tests.support.files import Stopped, stopping_before_commit, write_files
 from tests.support.tables import assert_rows, tuples
@@ -34,6 +35,16 @@ def test_listings_include_empty_and_hidden_files(spark, tmp_path, pattern, expec
     assert_rows(found.select(relative_to("file_path", f"file:{tmp_path}")), zip(expected))
 
 
+def test_a_write_replaces_an_interrupted_output_but_nothing_foreign(spark, tmp_path):
+    write_files(tmp_path, {"mine/notes.txt": b"keep", "out/_temporary/0/x": b"", "out/part-0": b""})
+    for path in ("mine", "mine/notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_parquet(spark.range(1), f"{tmp_path}/{path}")
+    assert (tmp_path / "mine/notes.txt").read_bytes() == b"keep"
+    write_parquet(spark.range(1), f"{tmp_path}/out")
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(0,)])
+
+
 def test_readers_never_see_an_unfinished_or_doubled_batch(spark, tmp_path):
     def table():
         return AppendTable(spark, str(tmp_path), "id bigint")
