@@ -1,6 +1,6 @@
 """Writing Avro, text and Parquet folders, and reading them back.
 
-A write replaces an earlier output at its path, and refuses to touch anything else.
+A write replaces what Spark wrote at its path before, and refuses to touch anything else.
 """
 
 import re

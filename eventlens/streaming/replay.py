@@ -39,7 +39,10 @@ def batch_number(rows: DataFrame, order_by: str, batches: int = BATCHES) -> Colu
 
 
 class Feed:
-    """A folder that a stream watches, into which a table's rows are released batch by batch."""
+    """A folder that a stream watches, into which a table's rows are released batch by batch.
+
+    A batch arrives by one rename, so the scratch folder's file system must rename atomically.
+    """
 
     def __init__(self, rows: DataFrame, order_by: str, batches: int = BATCHES) -> None:
         self._spark, self._schema = rows.sparkSession, rows.schema
