@@ -85,7 +85,7 @@ class _Resolver:
         elif schema["type"] == "enum":
             _check_names(schema["symbols"])
             resolved["symbols"] = list(schema["symbols"])
-        elif isinstance(schema["size"], int) and schema["size"] >= 0:
+        elif isinstance(schema["size"], int) and 0 <= schema["size"] < 2**31:
             resolved.update(size=schema["size"], **logical)
         else:
             raise SchemaError(f"invalid size of {name}")

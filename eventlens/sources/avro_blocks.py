@@ -4,8 +4,10 @@ Spark's decoder believes every length it reads, so a single corrupted byte can m
 memory. The values are only stepped over here; decoding them is left to Spark.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+import re
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property, partial
+from itertools import islice
 
 from eventlens.avro_schema import Schema, element, kind
 from eventlens.sources.avro_container import DamagedFile
@@ -15,37 +17,87 @@ Step = Callable[[bytes, int], int]
 
 _WIDTHS = {"null": 0, "boolean": 1, "float": 4, "double": 8}
 _LONGEST_NUMBERS = {"int": 5, "long": 10}
+_ONE_BYTE_NUMBERS = 64
 _MOST_VALUES_WITHOUT_BYTES = 2**20
+_VALUES_PER_RUN = 16
 
 
-def check_block(step: Step, count: int, content: bytes) -> None:
-    """Raise ``DamagedFile`` unless ``count`` steps lead just to the end of the content."""
-    try:
-        if _repeat(step, count, content, 0) != len(content):
-            raise ValueError("the records do not fill the block")
-    except (IndexError, ValueError) as error:
-        raise DamagedFile(f"a block does not fit the file's schema: {error}") from error
+class BlockCheck:
+    """Checks the blocks of one resolved schema.
 
+    A regular expression passes over runs of ordinary values, which is several times as fast as
+    stepping over each. Only runs that it does not match are stepped through.
+    """
 
-def step_over(schema: Schema) -> Step:
-    """The step over one value of a resolved schema."""
+    def __init__(self, schema: Schema) -> None:
+        self._schema, self._step = schema, _step_over(schema)
+
+    def __call__(self, count: int, content: bytes) -> None:
+        """Raise ``DamagedFile`` unless ``count`` values just fill the content."""
+        runs, rest = divmod(count, _VALUES_PER_RUN)
+        try:
+            at = _repeat(self._step_over_run, runs, content, 0)
+            if _repeat(self._step, rest, content, at) != len(content):
+                raise ValueError("the records do not fill the block")
+        except (IndexError, ValueError) as error:
+            raise DamagedFile(f"a block does not fit the file's schema: {error}") from error
+
+    def _step_over_run(self, data: bytes, at: int) -> int:
+        match = self._ordinary_run.match(data, at)
+        return match.end() if match else _repeat(self._step, _VALUES_PER_RUN, data, at)
+
+    @cached_property
+    def _ordinary_run(self) -> re.Pattern[bytes]:
+        return re.compile(f"(?s)(?>{_ordinary(self._schema)}){{{_VALUES_PER_RUN}}}".encode())
+
+
+def _ordinary(schema: Schema) -> str:
+    """A pattern for sound values whose texts are short ASCII and whose collections are empty."""
+    match kind(schema):
+        case "record":
+            return "".join(_ordinary(field["type"]) for field in schema["fields"])
+        case "union":
+            return _numbered(map(_ordinary, schema))
+        case "enum":
+            return _numbered("" for _ in schema["symbols"])
+        case "array" | "map":
+            return r"\x00"
+        case "string" | "bytes":
+            byte = r"[\x00-\x7f]" if kind(schema) == "string" else "."
+            return _numbered(f"{byte}{{{size}}}" for size in range(_ONE_BYTE_NUMBERS))
+        case "int" | "long":
+            return rf"[\x80-\xff]{{0,{_LONGEST_NUMBERS[kind(schema)] - 1}}}+[\x00-\x7f]"
+    return f".{{{_width(schema)}}}"
+
+
+def _numbered(patterns: Iterable[str]) -> str:
+    """A number of one byte, followed by the pattern at that position."""
+    choices = enumerate(islice(patterns, _ONE_BYTE_NUMBERS))
+    return "(?:" + "".join(rf"\x{2 * number:02x}{rest}|" for number, rest in choices) + "(?!))"
+
+
+def _width(schema: Schema) -> int:
+    return schema["size"] if kind(schema) == "fixed" else _WIDTHS[kind(schema)]
+
+
+def _step_over(schema: Schema) -> Step:
     match kind(schema):
         case "record":
-            return partial(_all_of, [step_over(field["type"]) for field in schema["fields"]])
+            return partial(_all_of, [_step_over(field["type"]) for field in schema["fields"]])
         case "union":
-            return partial(_one_of, [step_over(branch) for branch in schema])
+            return partial(_one_of, [_step_over(branch) for branch in schema])
         case "enum":
-            return partial(_one_of, [step_over("null")] * len(schema["symbols"]))
+            return partial(_one_of, [_step_over("null")] * len(schema["symbols"]))
         case "array":
-            return partial(_items, step_over(element(schema)))
+            return partial(_items, _step_over(element(schema)))
         case "map":
-            entry = partial(_all_of, [step_over("string"), step_over(element(schema))])
+            entry = partial(_all_of, [_step_over("string"), _step_over(element(schema))])
             return partial(_items, entry)
         case "string" | "bytes":
             return partial(_sized, kind(schema) == "string")
         case "int" | "long":
             return partial(_number, _LONGEST_NUMBERS[kind(schema)])
-    width = schema["size"] if kind(schema) == "fixed" else _WIDTHS[kind(schema)]
+    width = _width(schema)
     return lambda _, at: at + width
 
 

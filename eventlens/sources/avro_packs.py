@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from eventlens import avro_schema
 from eventlens.avro_schema import Schema
 from eventlens.schemas import record
-from eventlens.sources.avro_blocks import Step, check_block, step_over
+from eventlens.sources.avro_blocks import BlockCheck
 from eventlens.sources.avro_container import (
     ContainerReader,
     ContainerWriter,
@@ -75,7 +75,7 @@ class _Layout(NamedTuple):
 
     description: Row
     record_names: frozenset[str]
-    step: Step
+    check_block: BlockCheck
     pack_schema: Schema
     folder_name: str
 
@@ -98,7 +98,7 @@ def _layout(schema_text: bytes) -> _Layout:
     return _Layout(
         description,
         frozenset(map(avro_schema.type_name, avro_schema.branches(schema))),
-        step_over(schema),
+        BlockCheck(schema),
         record("eventlens.PackedBlock", records=records, file_path="string"),
         hashlib.sha256(schema_json.encode()).hexdigest()[:32],
     )
@@ -116,7 +116,7 @@ class _OpenPacks(ExitStack):
         ending = encode_long(0) + encode_bytes(file_path.encode())
         n_records, checked = 0, []
         for count, content in blocks:
-            check_block(layout.step, count, content)
+            layout.check_block(count, content)
             n_records += count
             if count and self._folder:
                 checked.append(encode_block(1, encode_long(count) + content + ending))

@@ -16,7 +16,7 @@ from eventlens.avro_schema import SchemaError, resolve, to_json
 from eventlens.plans.avrofiles import compaction, queries
 from eventlens.plans.avrofiles.conversion import export_as_json, merge_files, sum_equal_records
 from eventlens.schemas import LEFT, LEFT_AND_RIGHT, RIGHT, record
-from eventlens.sources.avro_blocks import check_block, step_over
+from eventlens.sources.avro_blocks import BlockCheck
 from eventlens.sources.avro_container import DamagedFile
 from eventlens.sources.avro_folder import AvroFolder, scan_avro, scan_avro_mixed
 from eventlens.sources.listing import list_files
@@ -257,12 +257,15 @@ def test_invalid_schemas_are_refused(schema):
         resolve(schema)
 
 
+@pytest.mark.parametrize(
+    "gadgets", [GADGETS, [gadget | {"tags": {}} for gadget in GADGETS] * 9], ids=["odd", "ordinary"]
+)
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
-@given(st.data())
-def test_the_block_check_accepts_exactly_what_can_be_decoded(data):
+@given(data=st.data())
+def test_the_block_check_accepts_exactly_what_can_be_decoded(gadgets, data):
     schema = resolve(GADGET)
-    content = bytearray(b"".join(encode(gadget, schema) for gadget in GADGETS))
+    content = bytearray(b"".join(encode(gadget, schema) for gadget in gadgets))
     content[data.draw(st.integers(0, len(content) - 1))] = data.draw(st.integers(0, 255))
-    decodes = read_container(header(GADGET) + block(len(GADGETS), bytes(content)))
+    decodes = read_container(header(GADGET) + block(len(gadgets), bytes(content)))
     with nullcontext() if decodes else pytest.raises(DamagedFile):
-        check_block(step_over(schema), len(GADGETS), bytes(content))
+        BlockCheck(schema)(len(gadgets), bytes(content))
