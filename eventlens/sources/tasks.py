@@ -38,7 +38,7 @@ def map_rows(
 
     Spark may run a task more than once, so ``work`` must be safe to repeat.
     """
-    _ship_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     arrow_schema = to_arrow_schema(T.DataType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +62,7 @@ def share_out(files: DataFrame, size_bytes: Column) -> DataFrame:
     return staged.repartition(max(1, min(wanted, n_files)))
 
 
-def _ship_package(spark: SparkSession) -> None:
+def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the application's tasks."""
     context = spark.sparkContext
     with _shipped_lock:
