@@ -6,41 +6,37 @@ partitions Spark can split around a hub.
 """
 
 import logging
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.keyed import aggregate_by, union_all
-from eventlens.sources.scratch import stage, stage_counted
-from eventlens.sources.tasks import Row, map_rows
+from eventlens.sources.scratch import RollingStage, stage, stage_counted
 
 _ENDS = ("source", "target")
 
 _logger = logging.getLogger(__name__)
 
 
-def connected_components(edges: DataFrame, last_edges: int = 100_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has a neighbour with its ``component``, one of that group's nodes.
 
     Directions are ignored. In each step every node merges into the member of its neighbourhood
     with the least hash, which shrinks the graph by a constant factor in expectation (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", ICDE 2020). Once at most
-    ``last_edges`` are left, one task finishes them, which saves the many smallest steps.
+    Brand and Todor, "In-database connected component analysis", ICDE 2020), until no edge is left.
     """
-    edges, merges = stage(_simplified(edges), "edges"), []
-    while True:
+    next_edges, merges = RollingStage("edges"), []
+    edges = next_edges(_simplified(edges))
+    while not edges.isEmpty():
         merged = stage(_merge_targets(edges, seed=len(merges)), "merges")
         merges.append(merged)
         for end in _ENDS:
             joined = edges.join(merged.withColumnRenamed("node", end), end)
             edges = joined.drop(end).withColumnRenamed("component", end)
-        edges, remaining = stage_counted(_simplified(edges), "edges")
-        _logger.info("%d edges are left after %d steps", remaining, len(merges))
-        if remaining <= last_edges:
-            break
+        edges = next_edges(_simplified(edges))
+        _logger.info("the graph has been contracted %d times", len(merges))
 
-    labels = stage(map_rows(edges.coalesce(1), _unite, merged.schema.toDDL()), "labels")
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
         labels = merged.join(later, "component", "left").select(
@@ -54,23 +50,6 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("source") != F.col("target")).select(*ordered).distinct()
 
 
-def _unite(edges: Iterator[Row]) -> Iterator[Row]:
-    """Union-find. A group is named after its least node, whatever the order of the edges."""
-    parents = {}
-
-    def root(node: object) -> object:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for edge in edges:
-        least, other = sorted(root(edge[end]) for end in _ENDS)
-        parents[other] = least
-    for node in parents:
-        yield {"node": node, "component": root(node)}
-
-
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     ranked = (
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
@@ -98,7 +77,8 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
         F.col("node").alias("origin"),
         F.lit(1).cast("long").alias("stride"),
     )
-    labels, stride = stage(starts, "labels"), 2
+    next_labels = RollingStage("labels")
+    labels, stride = next_labels(starts), 2
     best = F.min(F.struct("hops", "origin", "stride")).alias("best")
     while True:
         offers = [
@@ -107,7 +87,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
             _follow(labels, shortcuts.of_length(stride), stride),
         ]
         improved = aggregate_by(union_all(offers), ["node"], best).select("node", "best.*")
-        labels = stage(improved, "labels")
+        labels = next_labels(improved)
         (longest_stride,) = labels.select(F.max("stride")).first()
         if not longest_stride:
             return labels.drop("stride")

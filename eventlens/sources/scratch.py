@@ -7,7 +7,7 @@ application ends.
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -44,9 +44,23 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, makes side effects happen once, and shows the planner the true size
     of the rows when it chooses between a broadcast and a shuffle.
     """
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+class RollingStage:
+    """Stages the successive states of a loop, and removes each once the next is written."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._remove_previous: Callable[[], object] = lambda: None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        folder, remove = Storage(spark).removable_folder(_scope.get() or application_folder(spark))
+        staged = _written(rows, f"{folder}/{self._label}")
+        self._remove_previous()
+        self._remove_previous = remove
+        return staged
 
 
 def stage_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
@@ -86,3 +100,8 @@ def application_folder(spark: SparkSession) -> str:
             parent = shared or f"file:{tempfile.gettempdir()}"
             _roots[key] = Storage(spark).folder_until_exit(parent)
         return _roots[key]
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

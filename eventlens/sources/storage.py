@@ -1,7 +1,7 @@
 """Folder bookkeeping between Spark actions, through the session's Hadoop file systems."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -48,14 +48,19 @@ class Storage:
         file_system.deleteOnExit(location)
         return location.toString()
 
+    def removable_folder(self, parent: str) -> tuple[str, Callable[[], object]]:
+        """Create a new folder in ``parent``, and return it with the function that removes it."""
+        file_system, location = self._new_folder(parent)
+        return location.toString(), lambda: file_system.delete(location, True)
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Create a new folder in ``parent`` that is removed when the ``with`` ends."""
-        file_system, location = self._new_folder(parent)
+        folder, remove = self.removable_folder(parent)
         try:
-            yield location.toString()
+            yield folder
         finally:
-            file_system.delete(location, True)
+            remove()
 
     def create(self, path: str, content: bytes = b"") -> None:
         """Write a small file that does not exist yet."""

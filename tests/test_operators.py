@@ -186,9 +186,8 @@ def edges():
     return chain + hub + cycle + [tuple(draw.sample(range(300, 400), 2)) for _ in range(90)]
 
 
-@pytest.mark.parametrize("last_edges", [0, 1000])
-def test_connected_components(spark, edges, last_edges):
-    labels = connected_components(tuples(spark, edges, "source int, target int"), last_edges)
+def test_connected_components(spark, edges):
+    labels = connected_components(tuples(spark, edges, "source int, target int"))
     found = grouped((row.component, row.node) for row in labels.collect())
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components(edges)))
 
