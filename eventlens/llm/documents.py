@@ -17,9 +17,14 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def valid_text(name: str = "text") -> Column:
+    """``text_or_empty`` as Python can read it: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(name))
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """Only the ``doc_id`` and the ``text``, which is never null."""
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    """Only the ``doc_id`` and the ``valid_text``."""
+    return docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
 
 
 def row_key() -> Column:

@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.byte_bpe import decode_ids, encode_texts
+from eventlens.llm.chosen_paths import PathSearch
 from eventlens.llm.exact_dedup import exact_duplicates
+from eventlens.llm.language_id import LanguageIdentifier
 from eventlens.llm.line_dedup import drop_shared_lines
+from eventlens.llm.near_dedup import near_duplicates
 from eventlens.llm.packing import cut_into_pieces, pack_pieces
+from eventlens.llm.quality import QualityModel, rule_statistics
 from eventlens.llm.tables import read_corpus_table
 from eventlens.llm.token_files import read_token_files, write_token_files
 from eventlens.llm.tokenizer import ID_TYPE, BatchTokenizer
@@ -22,16 +26,34 @@ END_ID = 0
 SEQUENCE_LENGTH = 2048
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned without the third of them that is ``held_out``."""
+    docs = _documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    identified = LanguageIdentifier.fit(docs.where(~held_out)).identify(docs)
+    return identified.select("doc_id", held_out.alias("held_out"), *identified.columns[1:])
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with its text, white space aside."""
     return exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are connected by 85 % of their three-word shingles."""
+    return near_duplicates(_documents(spark, data_dir), width=3, search=PathSearch(percent=85))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule statistics of each document, and whether it is good enough to keep."""
+    statistics = rule_statistics(_documents(spark, data_dir))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return QualityModel.fit(statistics, labels).judge(statistics)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    tokenizer = BatchTokenizer.load(WORD_TOKENIZER)
-    pieces = cut_into_pieces(_documents(spark, data_dir), tokenizer, SEQUENCE_LENGTH, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    """The ``sequence_layout`` of all documents."""
+    return sequence_layout(_documents(spark, data_dir))
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +81,11 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def sequence_layout(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, and a CRC of its ids."""
+    pieces = cut_into_pieces(docs, BatchTokenizer.load(WORD_TOKENIZER), SEQUENCE_LENGTH, END_ID)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"))
