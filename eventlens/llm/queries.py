@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from eventlens.llm.byte_bpe import decode_ids, encode_texts
 from eventlens.llm.chosen_paths import PathSearch
 from eventlens.llm.exact_dedup import exact_duplicates
+from eventlens.llm.html_extraction import ArticleExtractor
 from eventlens.llm.language_id import LanguageIdentifier
 from eventlens.llm.line_dedup import drop_shared_lines
+from eventlens.llm.lm_scoring import MaskedModel
 from eventlens.llm.near_dedup import near_duplicates
 from eventlens.llm.packing import cut_into_pieces, pack_pieces
 from eventlens.llm.quality import QualityModel, rule_statistics
@@ -44,6 +46,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(_documents(spark, data_dir), width=3, search=PathSearch(percent=85))
 
 
+def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a masked language model of the corpus predicts the words of each document."""
+    docs = _documents(spark, data_dir)
+    return MaskedModel.fit(docs).score(docs)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule statistics of each document, and whether it is good enough to keep."""
     statistics = rule_statistics(_documents(spark, data_dir))
@@ -81,6 +89,12 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without what surrounds it."""
+    pages = spread(read_corpus_table(spark, data_dir, "pages"))
+    return ArticleExtractor.fit(pages).extract(pages)
+
+
 def sequence_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, and a CRC of its ids."""
     pieces = cut_into_pieces(docs, BatchTokenizer.load(WORD_TOKENIZER), SEQUENCE_LENGTH, END_ID)
