@@ -2,10 +2,12 @@
 
 A schema is a primitive's name, a list of union branches or a dict. ``resolve`` brings it into the
 form that the other functions expect: full names, and definitions in place of their later uses.
+Only where a record is used within itself does a record without ``fields`` stand for it.
 """
 
 import json
 import re
+from collections.abc import Callable, Iterator
 from typing import Any
 
 from pyspark.sql import types as T
@@ -29,7 +31,7 @@ _NAME = re.compile(r"[^\W\d]\w*")
 
 
 class SchemaError(ValueError):
-    """The schema is not valid Avro, or no DataFrame can hold its values."""
+    """The schema is not valid Avro."""
 
 
 def resolve(schema: Schema, *, logical_types: bool = True) -> Schema:
@@ -44,6 +46,7 @@ class _Resolver:
     def __init__(self, logical_types: bool) -> None:
         self._kept_keys = _LOGICAL_KEYS if logical_types else ()
         self._defined: dict[str, Schema] = {}
+        self._unfinished: dict[str, Schema] = {}
 
     def resolve(self, schema: Schema, namespace: str) -> Schema:
         if isinstance(schema, str):
@@ -66,10 +69,10 @@ class _Resolver:
         return self.resolve(schema_kind, namespace)
 
     def _look_up(self, name: str, namespace: str) -> Schema:
-        found = self._defined.get(_full_name(name, namespace)) or self._defined.get(name)
-        if found is None:
-            raise SchemaError(f"type {name} is undefined or contains itself")
-        return found
+        for spelling in (_full_name(name, namespace), name):
+            if found := self._defined.get(spelling) or self._unfinished.get(spelling):
+                return found
+        raise SchemaError(f"type {name} is undefined")
 
     def _define(self, schema: dict, namespace: str, logical: dict) -> Schema:
         name = _full_name(schema["name"], schema.get("namespace", namespace))
@@ -79,9 +82,13 @@ class _Resolver:
         if "." not in name:
             resolved["namespace"] = ""
         if schema["type"] == "record":
-            _check_names([field["name"].lower() for field in schema["fields"]])
-            inner = name.rpartition(".")[0]
+            if "fields" not in schema:
+                return self._unfinished[name]
+            _check_names([field["name"] for field in schema["fields"]])
+            inner, self._unfinished[name] = name.rpartition(".")[0], dict(resolved)
             resolved["fields"] = [self._field(field, inner) for field in schema["fields"]]
+            if _always_holds(resolved, name):
+                raise SchemaError(f"no value of {name} would ever end")
         elif schema["type"] == "enum":
             _check_names(schema["symbols"])
             resolved["symbols"] = list(schema["symbols"])
@@ -98,6 +105,11 @@ class _Resolver:
         return {"name": field["name"], "type": self.resolve(field["type"], namespace), **default}
 
 
+def _always_holds(record: dict, name: str) -> bool:
+    inner = (part for part in parts(record) if kind(part) == "record")
+    return any(part["name"] == name or _always_holds(part, name) for part in inner)
+
+
 def _full_name(name: str, namespace: str | None) -> str:
     return name if "." in name or not namespace else f"{namespace}.{name}"
 
@@ -154,26 +166,60 @@ def branches(schema: Schema) -> list[Schema]:
 
 
 def value_branches(union: list) -> list[Schema]:
-    """The branches that Spark tells apart: null is none, and a numeric pair is its wider type.
+    """The branches other than null.
 
-    Spark holds a union with one such branch as that branch's type, and any other as a struct of
-    ``member0``, ``member1``, ... of which one is set.
+    A column holds a union with one such branch as that branch's type, and any other as a struct
+    of ``member0``, ``member1``, ... of which one is set.
     """
-    values = [branch for branch in union if kind(branch) != "null"]
-    kinds = sorted(map(kind, values))
-    if kinds == ["int", "long"]:
-        return ["long"]
-    if kinds == ["double", "float"]:
-        return ["double"]
-    return values or ["null"]
+    return [branch for branch in union if kind(branch) != "null"] or ["null"]
+
+
+def parts(schema: Schema) -> list[Schema]:
+    """The types of a record's fields, a union's branches or a collection's elements."""
+    if kind(schema) == "record":
+        return [field["type"] for field in schema.get("fields", [])]
+    if kind(schema) in _ELEMENT_KEYS:
+        return [element(schema)]
+    return schema if kind(schema) == "union" else []
+
+
+def with_parts(schema: Schema, change: Callable[[Schema], Schema]) -> Schema:
+    """The schema with each of its ``parts`` changed."""
+    if kind(schema) == "union":
+        return list(map(change, schema))
+    if kind(schema) in _ELEMENT_KEYS:
+        return {**schema, _ELEMENT_KEYS[kind(schema)]: change(element(schema))}
+    if parts(schema):
+        return {**schema, "fields": [{**f, "type": change(f["type"])} for f in schema["fields"]]}
+    return schema
+
+
+def nested_types(schema: Schema) -> Iterator[Schema]:
+    """The schema, its parts, their parts and so on."""
+    yield schema
+    for part in parts(schema):
+        yield from nested_types(part)
+
+
+def is_recursive(schema: Schema) -> bool:
+    """Whether a record is used within itself, so that no column type holds every value."""
+    return any(kind(t) == "record" and "fields" not in t for t in nested_types(schema))
+
+
+def column_names(record: Schema) -> list[str]:
+    """The names of a record's fields, numbered if Spark would confuse two by ignoring case."""
+    names = [field["name"] for field in record["fields"]]
+    if len({name.lower() for name in names}) == len(names):
+        return names
+    return [f"{name}_{number}" for number, name in enumerate(names)]
 
 
 def spark_type(schema: Schema) -> T.DataType:
     """The column type that holds a schema's values, leaving logical types uninterpreted."""
     match kind(schema):
         case "record":
-            fields = schema["fields"]
-            return T.StructType([T.StructField(f["name"], spark_type(f["type"])) for f in fields])
+            types = map(spark_type, parts(schema))
+            return T.StructType(list(map(T.StructField, column_names(schema), types)))
         case "array":
             return T.ArrayType(spark_type(element(schema)))
         case "map":

@@ -11,7 +11,16 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventlens.avro_schema import Schema, branches, element, kind, spark_type, type_name
+from eventlens.avro_evolution import original_name
+from eventlens.avro_schema import (
+    Schema,
+    branches,
+    column_names,
+    element,
+    kind,
+    spark_type,
+    type_name,
+)
 from eventlens.functions.avro_values import as_union, union_members
 from eventlens.functions.columns import let
 from eventlens.functions.json_text import json_literal, parse_json
@@ -59,8 +68,8 @@ def _json_shaped(value: Column, schema: Schema) -> Column:
             return F.struct(*_json_fields(value, schema))
         case "union":
             wrapped = (
-                F.when(member.isNotNull(), _json_shaped(member, branch)).alias(type_name(branch))
-                for branch, member in union_members(value, schema)
+                F.when(member.isNotNull(), _json_shaped(member, part)).alias(original_name(part))
+                for part, member in union_members(value, schema)
             )
             return F.when(value.isNotNull(), F.struct(*wrapped))
         case "array":
@@ -75,11 +84,11 @@ def _json_shaped(value: Column, schema: Schema) -> Column:
 
 def _json_fields(record: Column, schema: Schema) -> Iterator[Column]:
     """A field that may be null gets a twin of the same name, which holds a JSON null just then."""
-    for field in schema["fields"]:
-        name = field["name"]
-        yield _json_shaped(record[name], field["type"]).alias(name)
+    for field, column in zip(schema["fields"], column_names(schema), strict=True):
+        name, value = field["name"], record[column]
+        yield _json_shaped(value, field["type"]).alias(name)
         if "null" in branches(field["type"]):
-            yield F.when(record[name].isNull(), F.parse_json(F.lit("null"))).alias(name)
+            yield F.when(value.isNull(), F.parse_json(F.lit("null"))).alias(name)
 
 
 def _compare_keys(a: Column, b: Column) -> Column:

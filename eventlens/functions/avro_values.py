@@ -1,21 +1,18 @@
 """Expressions on columns that hold values of a known Avro schema."""
 
-import json
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventlens.avro_schema import Schema, element, kind, spark_type, type_name, value_branches
-
-_WIDER_TYPES = {
-    "int": ("long", "float", "double"),
-    "long": ("float", "double"),
-    "float": ("double",),
-}
-
-
-class SchemaMismatch(ValueError):
-    """Some value of the written schema could not be read as the declared one."""
+from eventlens.avro_schema import (
+    Schema,
+    column_names,
+    element,
+    kind,
+    nested_types,
+    parts,
+    spark_type,
+    value_branches,
+)
 
 
 def union_members(value: Column, union: list) -> list[tuple[Schema, Column]]:
@@ -35,74 +32,23 @@ def as_union(value: Column, branch: Schema, union: list) -> Column:
     return F.struct(*(member.alias(f"member{i}") for i, member in enumerate(members)))
 
 
-def conform(value: Column, written: Schema, declared: Schema, where: str = "record") -> Column:
-    """Read a value of the ``written`` schema as the ``declared`` one.
+def has_broken_text(value: Column, schema: Schema) -> Column:
+    """True if a string or map key anywhere in a value is not UTF-8, and else false or null."""
+    if not any(kind(inner) in ("string", "map") for inner in nested_types(schema)):
+        return F.lit(False)
 
-    Fields match by name, extra ones are ignored, missing ones take their default, and numbers
-    widen. The schemas alone decide: if any value could fail, ``SchemaMismatch`` is raised.
-    """
-    written_kind, declared_kind = kind(written), kind(declared)
-    if written == declared:
-        return value
-    if declared_kind == "union":
-        return _conform_to_union(value, written, declared, where)
-    if declared_kind in _WIDER_TYPES.get(written_kind, ()):
-        return value.cast(spark_type(declared))
-    if (written_kind, type_name(written)) != (declared_kind, type_name(declared)):
-        raise SchemaMismatch(f"{where} is {type_name(written)}, not {type_name(declared)}")
+    def among(items: Column, item_schema: Schema) -> Column:
+        return F.exists(items, lambda item: has_broken_text(item, item_schema))
 
-    def item(inner: Column) -> Column:
-        return conform(inner, element(written), element(declared), where)
-
-    match declared_kind:
-        case "record":
-            return _conform_record(value, written, declared)
+    match kind(schema):
+        case "string":
+            return ~F.is_valid_utf8(value)
         case "array":
-            return F.transform(value, item)
+            return among(value, element(schema))
         case "map":
-            return F.transform_values(value, lambda _, inner: item(inner))
-        case "enum" if not set(written["symbols"]) <= set(declared["symbols"]):
-            raise SchemaMismatch(f"{where} has undeclared symbols")
-        case "fixed" if written["size"] != declared["size"]:
-            raise SchemaMismatch(f"{where} has another size")
-    return value
-
-
-def _conform_record(value: Column, written: Schema, declared: Schema) -> Column:
-    written_types = {field["name"]: field["type"] for field in written["fields"]}
-
-    def read(field: dict) -> Column:
-        name = field["name"]
-        if name in written_types:
-            return conform(value[name], written_types[name], field["type"], f"field {name}")
-        if "default" in field:
-            return _default(field["default"], field["type"])
-        raise SchemaMismatch(f"field {name} is missing")
-
-    return F.struct(*(read(field).alias(field["name"]) for field in declared["fields"]))
-
-
-def _conform_to_union(value: Column, written: Schema, declared: list, where: str) -> Column:
-    written = written if kind(written) == "union" else [written]
-    if "null" in written and "null" not in declared:
-        raise SchemaMismatch(f"{where} may be null")
-    targets = {type_name(branch): branch for branch in declared}
-    result = F.lit(None).cast(spark_type(declared))
-    for branch, member in union_members(value, written):
-        names = (type_name(branch), *_WIDER_TYPES.get(kind(branch), ()))
-        target = next((targets[name] for name in names if name in targets), None)
-        if target is None:
-            raise SchemaMismatch(f"{where} may be {type_name(branch)}")
-        converted = as_union(conform(member, branch, target, where), target, declared)
-        result = F.when(member.isNotNull(), converted).otherwise(result)
-    return result
-
-
-def _default(default: object, schema: Schema) -> Column:
-    if default is None:
-        return F.lit(None).cast(spark_type(schema))
-    if kind(schema) == "union":
-        return as_union(_default(default, schema[0]), schema[0], schema)
-    if kind(schema) in ("bytes", "fixed"):
-        return F.lit(default.encode("latin-1"))
-    return F.parse_json(F.lit(json.dumps(default))).cast(spark_type(schema))
+            return among(F.map_keys(value), "string") | among(F.map_values(value), element(schema))
+        case "union":
+            members = union_members(value, schema)
+        case _:
+            members = zip(parts(schema), map(value.getField, column_names(schema)), strict=True)
+    return F.greatest(F.lit(False), *(has_broken_text(column, part) for part, column in members))

@@ -17,6 +17,11 @@ def join_path(folder: ColumnOrName, name: ColumnOrName) -> Column:
     return F.concat(folder, slash, name)
 
 
+def normalized(path: ColumnOrName) -> Column:
+    """A relative path without its empty and ``.`` segments, which lead nowhere else."""
+    return F.array_join(F.filter(F.split(path, "/"), lambda name: ~name.isin("", ".")), "/")
+
+
 def relative_to(path: ColumnOrName, folder: str) -> Column:
     """What follows ``folder`` and its slash in a path below that folder."""
     return F.substr(path, F.lit(len(folder.rstrip("/")) + 2))
@@ -46,3 +51,9 @@ def fits_pattern(path: ColumnOrName, pattern: ColumnOrName) -> Column:
     """
     like = F.translate(F.regexp_replace(pattern, r"[\\%_]", r"\\$0"), "*?", "%_")
     return (depth(path) == depth(pattern)) & F.like(path, like)
+
+
+def scanned_path(uri: Column) -> Column:
+    """The ``_metadata.file_path`` of a scan without its escapes, as a listing would spell it."""
+    unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.replace(F.when(uri.contains("%"), unescaped).otherwise(uri), F.lit(":///"), F.lit(":/"))

@@ -77,7 +77,9 @@ def attach(
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name; a column that a part lacks is null."""
-    first, *others = parts
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first
+    parts = list(parts)
+    if len(parts) <= 1:
+        return parts[0]
+    # Halving keeps the analysis of very many parts from taking quadratic time.
+    first, second = union_all(parts[: len(parts) // 2]), union_all(parts[len(parts) // 2 :])
+    return first.unionByName(second, allowMissingColumns=True)

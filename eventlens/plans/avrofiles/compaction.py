@@ -1,19 +1,29 @@
 """Rewriting many small Avro files into few large ones."""
 
 import hashlib
+import json
 import uuid
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import suppress
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.avro_schema import resolve
+from eventlens.avro_evolution import SchemaMismatch, as_record, merged, spark_form
+from eventlens.avro_schema import Schema, SchemaError, is_recursive, kind, resolve, to_json
 from eventlens.session import run_concurrently
+from eventlens.sources.avro_container import open_container
+from eventlens.sources.avro_decoding import count_records
 from eventlens.sources.avro_folder import AvroFolder
 from eventlens.sources.listing import list_files
-from eventlens.sources.sinks import read_avro, write_avro, write_parquet
+from eventlens.sources.scratch import scratch_path
+from eventlens.sources.sinks import drain, write_avro, write_parquet
 from eventlens.sources.storage import Storage, require_paths
 from eventlens.sources.tables import from_rows
+from eventlens.sources.tasks import Row, map_rows
 
 FILE_BYTES = 256 * 2**20
 
@@ -26,31 +36,38 @@ class RecordsLost(RuntimeError):
     """The rewritten files do not hold as many records as their sources."""
 
 
+@dataclass
+class _Target:
+    """One schema of the output, and the totals of each schema of the input that it holds."""
+
+    schema: Schema
+    versions: list[Row]
+
+    def total(self, name: str) -> int:
+        return sum(version[name] for version in self.versions)
+
+
 def compact_files(
     spark: SparkSession, input_pattern: str, output_path: str, file_bytes: int = FILE_BYTES
 ) -> DataFrame:
     """Rewrite the sound files into a new folder, and report on each group of like files.
 
     Files are grouped by record name and by ``signature``, the names and kinds of their top-level
-    fields. Each group gets a folder, with a subfolder per schema if they differ further down. The
-    output appears only after all record counts are checked, and the sources are not touched.
-    Files left out are listed in its table ``_rejected``.
+    fields. Each group gets a folder. Its schemas are merged where they differ only in the branches
+    of unions or the symbols of enums, and each that remains gets a subfolder. The output appears
+    only after all record counts are checked, and the sources are not touched. Damaged files are
+    listed in its table ``_rejected``.
     """
     require_paths(input_pattern=input_pattern, output_path=output_path)
     storage = Storage(spark)
     if storage.exists(output_path):
         raise FileExistsError(f"{output_path} exists; compaction writes to a new folder")
-    unpublished = f"{output_path.rstrip('/')}.unpublished-{uuid.uuid4().hex}"
+    unpublished = f"{storage.qualify(output_path)}.unpublished-{uuid.uuid4().hex}"
 
     folder = AvroFolder(list_files(spark, input_pattern))
-    sound = folder.catalog.where(F.col("damage").isNull())
-    has_fields = F.size("fields") > 0
-    fieldless = sound.where(~has_fields).select("file_path", F.lit("has no fields").alias("reason"))
-    write_parquet(folder.damaged.unionByName(fieldless), f"{unpublished}/_rejected")
-
+    write_parquet(folder.rejected, f"{unpublished}/_rejected")
     rewrite = partial(_rewrite, folder, unpublished, file_bytes)
-    versions = _versions(sound.where(has_fields))
-    results = run_concurrently(spark, (partial(rewrite, version) for version in versions))
+    results = run_concurrently(spark, (partial(rewrite, t) for t in _targets(folder.catalog)))
     storage.rename(unpublished, output_path)
 
     counts = ("n_files_in", "n_records", "n_files_out")
@@ -58,33 +75,69 @@ def compact_files(
     return groups.agg(*(F.sum(name).alias(name) for name in counts))
 
 
-def _versions(catalog: DataFrame) -> list[Row]:
-    """The totals of each distinct schema, of which an ``AvroFolder`` has a checked number."""
+def _targets(catalog: DataFrame) -> list[_Target]:
     declared = F.transform("fields", lambda field: F.concat_ws(":", field["name"], field["type"]))
-    signature = F.array_join(declared, ",").alias("signature")
-    return (
-        catalog.groupBy("schema_json", "record_name", signature)
+    versions = (
+        catalog.where(F.col("damage").isNull())
+        .groupBy("reader_json", "record_name", F.array_join(declared, ",").alias("signature"))
         .agg(
             F.count("*").alias("n_files_in"),
             F.sum("n_records").alias("n_records"),
             F.sum("size_bytes").alias("size_bytes"),
         )
-        .collect()
     )
-
-
-def _rewrite(folder: AvroFolder, output_path: str, file_bytes: int, version: Row) -> dict:
-    group = f"{version.record_name}-{_digest(version.signature)}"
-    path = f"{output_path}/{group}/schema-{_digest(version.schema_json)}"
-    schema = folder.schemas[version.schema_json]
-    records = folder.values(version.schema_json).select("value.*")
-    write_avro(records.coalesce(1 + version.size_bytes // file_bytes), path, schema)
-
-    written = read_avro(records.sparkSession, path, resolve(schema, logical_types=False))
-    n_records = written.count()
-    if n_records != version.n_records:
-        raise RecordsLost(f"{group}: wrote {n_records} of {version.n_records} records")
-    return {**version.asDict(), "n_records": n_records, "n_files_out": len(written.inputFiles())}
+    groups = defaultdict(list)
+    # The longest schemas go first, as they are the hardest to place.
+    for version in sorted(versions.collect(), key=lambda v: (-len(v.reader_json), v.reader_json)):
+        _place(version.asDict(), groups[version.record_name, version.signature])
+    return [target for targets in groups.values() for target in targets]
+
+
+def _place(version: Row, targets: list[_Target]) -> None:
+    """Add a schema to the first target that can be widened to hold it, or else to a new one."""
+    schema = resolve(json.loads(version["reader_json"]))
+    for target in targets:
+        with suppress(SchemaMismatch, SchemaError):
+            wider = resolve(merged(target.schema, schema))
+            if not is_recursive(wider):
+                target.schema = wider
+                target.versions.append(version)
+                return
+    targets.append(_Target(schema, [version]))
+
+
+def _rewrite(folder: AvroFolder, output_path: str, file_bytes: int, target: _Target) -> Row:
+    first, readers = target.versions[0], [version["reader_json"] for version in target.versions]
+    group = f"{first['record_name']}-{_digest(first['signature'])}"
+    path = f"{output_path}/{group}/schema-{_digest(first['reader_json'])}"
+    finite = folder.schema(*readers) if is_recursive(target.schema) else target.schema
+    records = folder.values(readers, finite).select("value.*" if kind(finite) == "record" else "value")
+    n_files = 1 + target.total("size_bytes") // file_bytes
+    spark, form = records.sparkSession, spark_form(as_record(finite))
+    written = path if form == target.schema else scratch_path(spark, "avro-stand-ins")
+    write_avro(records.coalesce(n_files), written, form)
+    if written != path:
+        _copy_with_true_schema(spark, written, path, target.schema)
+
+    n_records, n_files_out = count_records(spark, written)
+    if n_records != target.total("n_records"):
+        raise RecordsLost(f"{group}: wrote {n_records} of {target.total('n_records')} records")
+    counts = {"n_files_in": target.total("n_files_in"), "n_files_out": n_files_out}
+    return first | counts | {"n_records": n_records}
+
+
+def _copy_with_true_schema(spark: SparkSession, stand_ins: str, path: str, schema: Schema) -> None:
+    """Spark cannot write every schema, but it can write one with the same encoding."""
+    schema_text = to_json(schema).encode()
+
+    def correct(rows: Iterator[Row]) -> Iterator[Row]:
+        for row in rows:
+            with open_container(row["file_path"]) as file:
+                name = row["file_path"].rpartition("/")[2]
+                file.excerpt(file.blocks(0, file.size), f"{path}/{name}", schema_text)
+            yield row
+
+    drain(map_rows(list_files(spark, f"{stand_ins}/part-*"), correct, "file_path string"))
 
 
 def _digest(text: str) -> str:

@@ -9,7 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.avro_schema import Schema, resolve, type_name
+from eventlens.avro_evolution import original_name
+from eventlens.avro_schema import Schema, resolve
 from eventlens.functions.avro_json import to_avro_json
 from eventlens.operators.keyed import sum_by_record, union_all
 from eventlens.operators.variants import variants_of, widen_variants
@@ -21,7 +22,7 @@ from eventlens.sources.sinks import check_shards, read_avro, write_avro, write_p
 from eventlens.sources.storage import require_paths
 from eventlens.sources.tables import no_rows
 
-_TEXT_SCHEMA = "file_path string, record_name string, json_text string"
+_TEXT_SCHEMA = "file_path string, record_name string, json_text string, indented string"
 
 
 def scan_wide(files: DataFrame, wide: Schema = LEFT_AND_RIGHT) -> Scan:
@@ -64,22 +65,20 @@ def export_as_json(spark: SparkSession, input_pattern: str, output_path: str) ->
     """Write every record of any schema as indented JSON, and return the compact texts."""
     require_paths(input_pattern=input_pattern, output_path=output_path)
     folder = AvroFolder(list_files(spark, input_pattern))
-    indented = json_texts(spark, folder, indented=True).select("json_text")
-    _publish(output_path, lambda to: write_text(indented, to), folder.damaged)
-    return json_texts(spark, folder)
-
-
-def json_texts(spark: SparkSession, folder: AvroFolder, *, indented: bool = False) -> DataFrame:
-    """The ``file_path``, ``record_name`` and ``json_text`` of every record in the sound files."""
-    texts = (
-        folder.values(schema_json).select(
-            "file_path",
-            F.lit(type_name(schema)).alias("record_name"),
-            to_avro_json(F.col("value"), schema, indented=indented).alias("json_text"),
-        )
-        for schema_json, schema in folder.schemas.items()
+    texts = union_all([no_rows(spark, _TEXT_SCHEMA), *(_texts(folder, r) for r in folder.readers)])
+    _publish(output_path, lambda to: write_text(texts.select("indented"), to), folder.rejected)
+    return texts.drop("indented")
+
+
+def _texts(folder: AvroFolder, reader: str) -> DataFrame:
+    """Spark computes only the spelling that is asked for."""
+    schema = folder.schema(reader)
+    return folder.values([reader], schema).select(
+        "file_path",
+        F.lit(original_name(schema)).alias("record_name"),
+        to_avro_json(F.col("value"), schema).alias("json_text"),
+        to_avro_json(F.col("value"), schema, indented=True).alias("indented"),
     )
-    return union_all([no_rows(spark, _TEXT_SCHEMA), *texts])
 
 
 def _publish(output_path: str, write_records: Callable[[str], None], rejected: DataFrame) -> str:

@@ -7,6 +7,7 @@ from eventlens.operators.variants import variants_of
 from eventlens.plans.avrofiles.catalog import describe_files, schema_drift
 from eventlens.plans.avrofiles.compaction import compact_files
 from eventlens.plans.avrofiles.conversion import export_as_json, merge_files, sum_equal_records
+from eventlens.plans.avrofiles.salvage import salvage_files
 from eventlens.schemas import LEFT_AND_RIGHT, LOG_ENTRY
 from eventlens.sources.avro_folder import catalog_files, scan_avro, scan_avro_mixed
 from eventlens.sources.blobs import unpack_files
@@ -80,3 +81,9 @@ def avro_to_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def avro_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many files and records each group of like files has before and after compaction."""
     return compact_files(spark, _Inbox(spark, data_dir).pattern, scratch_path(spark, "compacted"))
+
+
+def avro_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many blocks and records could be recovered from each damaged file, and what is lost."""
+    inbox = _Inbox(spark, data_dir)
+    return inbox.with_table_paths(salvage_files(spark, inbox.pattern, scratch_path(spark, "saved")))

@@ -1,64 +1,41 @@
 """The framing of Avro container files: a header, then blocks that each end in a sync marker.
 
-Records are neither encoded nor decoded here; Spark does that.
+Spark takes a cut-off file for a short one and does not tell what a header says, so those two things
+are looked up here. What lies inside the blocks is left to Spark.
 """
 
-import bz2
 import io
-import lzma
-import os
-import zlib
 from collections.abc import Iterable, Iterator
-from typing import BinaryIO
+from contextlib import contextmanager, suppress
+from typing import BinaryIO, NamedTuple
 
-import pyarrow as pa
+from eventlens.sources.file_access import open_seekable, replacing
+
+SYNC_BYTES = 16
 
 _MAGIC = b"Obj\x01"
-_SYNC_BYTES = 16
+_CODECS = ("null", "deflate", "snappy", "zstandard", "bzip2", "xz")
 _SEARCH_BYTES = 2**16
+_BEST_SNAPPY_RATIO = 32
 
 
 class DamagedFile(Exception):
     """The bytes are not a complete Avro container file."""
 
 
-def encode_long(number: int) -> bytes:
-    """A non-negative number in Avro's variable-length form."""
-    rest, encoded = number << 1, bytearray()
-    while rest > 0x7F:
-        encoded.append(rest & 0x7F | 0x80)
-        rest >>= 7
-    return bytes([*encoded, rest])
-
-
-def encode_bytes(content: bytes) -> bytes:
-    """Bytes or UTF-8 text, preceded by their length."""
-    return encode_long(len(content)) + content
+class Block(NamedTuple):
+    """Where a block lies, its marker included, and how many records it declares."""
 
+    start: int
+    end: int
+    n_records: int
 
-def _unsnappy(block: bytes) -> bytes:
-    size = _read_varint(io.BytesIO(block))
-    content = pa.decompress(block[:-4], size, "snappy", asbytes=True)
-    if zlib.crc32(content) != int.from_bytes(block[-4:], "big"):
-        raise ValueError("wrong checksum")
-    return content
 
-
-_DECOMPRESSORS = {
-    "null": bytes,
-    "deflate": lambda block: zlib.decompress(block, -zlib.MAX_WBITS),
-    "snappy": _unsnappy,
-    "zstandard": lambda block: pa.input_stream(pa.py_buffer(block), "zstd").read(),
-    "bzip2": bz2.decompress,
-    "xz": lzma.decompress,
-}
-
-
-class ContainerReader:
-    """Reads a file's header at once and its blocks on demand."""
+class Container:
+    """A file whose header has been read."""
 
     def __init__(self, stream: BinaryIO, size: int) -> None:
-        self._stream, self._size = stream, size
+        self._stream, self.size = stream, size
         if stream.read(len(_MAGIC)) != _MAGIC:
             raise DamagedFile("not an Avro file" if size else "empty file")
         metadata = {}
@@ -68,78 +45,98 @@ class ContainerReader:
             for _ in range(abs(entries)):
                 key = self._take(self._long())
                 metadata[key] = self._take(self._long())
-        self._sync = self._take(_SYNC_BYTES)
-        self._first_block = stream.tell()
+        self._sync = self._take(SYNC_BYTES)
+        self.header_bytes = stream.tell()
         self.schema_text = metadata.get(b"avro.schema", b"")
         self.codec = metadata.get(b"avro.codec", b"null").decode(errors="replace")
-        if self.codec not in _DECOMPRESSORS:
+        if self.codec not in _CODECS:
             raise DamagedFile(f"unknown codec {self.codec}")
 
-    def blocks(self, start: int, end: int) -> Iterator[tuple[int, bytes]]:
-        """The record count and the plain bytes of each block that begins in ``[start, end)``."""
-        self._seek_block(start, end)
-        while self._stream.tell() < min(end, self._size):
-            count, block = self._long(), self._take(self._long())
-            if self._take(_SYNC_BYTES) != self._sync:
-                raise DamagedFile("a block does not end in the sync marker")
-            try:
-                content = _DECOMPRESSORS[self.codec](block)
-            except (OSError, ValueError, EOFError, zlib.error, lzma.LZMAError) as error:
-                raise DamagedFile(f"a block cannot be decompressed: {error}") from error
-            if count < 0:
-                raise DamagedFile("a block has a negative record count")
-            yield count, content
-
-    def _seek_block(self, start: int, end: int) -> None:
-        if start <= self._first_block:
-            self._stream.seek(self._first_block)
-            return
-        for position in range(start - _SYNC_BYTES, min(end, self._size), _SEARCH_BYTES):
+    def blocks(self, start: int, end: int) -> Iterator[Block]:
+        """The blocks that begin in ``[start, end)``, which must follow each other without a fault."""
+        position = next(self._after_markers(start, end), end)
+        while position < min(end, self.size):
+            block = self._block_at(position)
+            yield block
+            position = block.end
+
+    def framed_blocks(self, start: int, end: int) -> Iterator[Block]:
+        """The blocks after any marker in that range that have their size and end in the marker."""
+        for position in self._after_markers(start, end):
+            with suppress(DamagedFile):
+                yield self._block_at(position)
+
+    def excerpt(self, blocks: Iterable[Block], uri: str, schema_text: bytes | None = None) -> int:
+        """Copy the header and some blocks as they are, and return the size of the copy.
+
+        ``schema_text`` can describe the same bytes in other words.
+        """
+        self._stream.seek(0)
+        header = self._take(self.header_bytes)
+        if schema_text:
+            header = header.replace(_with_length(self.schema_text), _with_length(schema_text))
+        with replacing(uri) as copy:
+            copy.write(header)
+            for block in blocks:
+                self._stream.seek(block.start)
+                copy.write(self._take(block.end - block.start))
+            return copy.tell()
+
+    def _block_at(self, position: int) -> Block:
+        self._stream.seek(position)
+        n_records, size = self._long(), self._long()
+        marker = self._stream.tell() + size
+        if size < 0 or marker > self.size:
+            raise DamagedFile("cut off")
+        # Snappy's decoder would reserve whatever size a block claims to have.
+        overblown = self.codec == "snappy" and self._varint() > _BEST_SNAPPY_RATIO * size
+        self._stream.seek(marker)
+        if self._take(SYNC_BYTES) != self._sync:
+            raise DamagedFile("a block does not end in the sync marker")
+        unused_bytes = self.codec == "null" and size and not n_records
+        if overblown or unused_bytes or not 0 <= n_records < 2**31:
+            raise DamagedFile("a block declares an impossible size")
+        return Block(position, marker + SYNC_BYTES, n_records)
+
+    def _after_markers(self, start: int, end: int) -> Iterator[int]:
+        last = min(end, self.size) - SYNC_BYTES
+        for position in range(max(start, self.header_bytes) - SYNC_BYTES, last, _SEARCH_BYTES):
             self._stream.seek(position)
-            found = self._stream.read(_SEARCH_BYTES + _SYNC_BYTES).find(self._sync)
-            if found >= 0:
-                self._stream.seek(position + found + _SYNC_BYTES)
-                return
+            window = self._stream.read(min(_SEARCH_BYTES, last - position) + SYNC_BYTES - 1)
+            found = -1
+            while (found := window.find(self._sync, found + 1)) >= 0:
+                yield position + found + SYNC_BYTES
 
     def _long(self) -> int:
-        zigzag = _read_varint(self._stream)
+        zigzag = self._varint()
         return (zigzag >> 1) ^ -(zigzag & 1)
 
+    def _varint(self) -> int:
+        number = 0
+        for shift in range(0, 64, 7):
+            (byte,) = self._take(1)
+            number |= (byte & 0x7F) << shift
+            if byte < 0x80:
+                return number
+        raise DamagedFile("a number is too long")
+
     def _take(self, length: int) -> bytes:
-        if not 0 <= length <= self._size - self._stream.tell():
+        if not 0 <= length <= self.size - self._stream.tell():
             raise DamagedFile("cut off")
         return self._stream.read(length)
 
 
-class ContainerWriter:
-    """Writes a header at once, then blocks of records that are already encoded."""
-
-    def __init__(self, stream: BinaryIO, schema_text: str) -> None:
-        self._stream, self._sync = stream, os.urandom(_SYNC_BYTES)
-        metadata = (b"avro.schema", schema_text.encode(), b"avro.codec", b"snappy")
-        entries = encode_long(2) + b"".join(map(encode_bytes, metadata)) + encode_long(0)
-        stream.write(_MAGIC + entries + self._sync)
-
-    def add_blocks(self, blocks: Iterable[bytes]) -> None:
-        """Append blocks made by ``encode_block``."""
-        for block in blocks:
-            self._stream.write(block + self._sync)
-
+@contextmanager
+def open_container(uri: str) -> Iterator[Container]:
+    """Open a stored file and read its header."""
+    file = open_seekable(uri)
+    with io.BufferedReader(file) as stream:
+        yield Container(stream, file.size())
 
-def encode_block(count: int, content: bytes) -> bytes:
-    """Compress ``count`` encoded records for a ``ContainerWriter``."""
-    checksum = zlib.crc32(content).to_bytes(4, "big")
-    compressed = pa.compress(content, "snappy", asbytes=True)
-    return encode_long(count) + encode_bytes(compressed + checksum)
 
-
-def _read_varint(stream: BinaryIO) -> int:
-    number = 0
-    for shift in range(0, 64, 7):
-        byte = stream.read(1)
-        if not byte:
-            raise DamagedFile("cut off")
-        number |= (byte[0] & 0x7F) << shift
-        if byte[0] < 0x80:
-            return number
-    raise DamagedFile("a number is too long")
+def _with_length(content: bytes) -> bytes:
+    rest, length = len(content) << 1, bytearray()
+    while rest > 0x7F:
+        length.append(rest & 0x7F | 0x80)
+        rest >>= 7
+    return bytes([*length, rest]) + content

@@ -1,24 +1,49 @@
-"""Reading Avro files of mixed schemas, among which some are damaged."""
+"""Reading Avro files of mixed schemas, among which some are damaged.
+
+Tasks read the headers and check the framing. Spark's own reader decodes the files where they lie,
+in one scan per reader schema, however many versions of it the files have. Like any file scan, that
+keeps the names of the files in the application's memory.
+"""
 
 import json
-from collections.abc import Collection, Mapping
-from functools import cached_property
+from collections.abc import Iterable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.avro_schema import Schema, branches, resolve, spark_type, type_name
-from eventlens.functions.avro_values import SchemaMismatch, conform, union_members
-from eventlens.operators.keyed import aggregate_by, union_all
-from eventlens.sources.avro_packs import MAX_SCHEMAS, pack_files, read_packs
-from eventlens.sources.scratch import scratch_path, stage
-from eventlens.sources.tables import no_rows
-
-SPLIT_BYTES = 64 * 2**20
-
-_HEADER_COLUMNS = ("schema_json", "record_name", "fields", "codec")
+from eventlens.avro_evolution import check_readable
+from eventlens.avro_schema import (
+    Schema,
+    SchemaError,
+    branches,
+    is_recursive,
+    kind,
+    nested_types,
+    resolve,
+    spark_type,
+    to_json,
+    type_name,
+)
+from eventlens.functions.avro_values import union_members
+from eventlens.operators.keyed import union_all
+from eventlens.sources.avro_decoding import (
+    Reading,
+    Source,
+    decodable,
+    finite_reading,
+    read_values,
+    readable_copies,
+    skippable,
+)
+from eventlens.sources.avro_headers import SPLIT_BYTES, ReaderChoice, inspect_files
+from eventlens.sources.scratch import stage
+from eventlens.sources.tables import from_rows, no_rows
+
+_UNDECODABLE = "a block does not fit the file's schema"
+_KINDS_THAT_SKIPPING_TRUSTS = {"string", "bytes", "enum", "map"}
 
 
 class Scan(NamedTuple):
@@ -28,69 +53,90 @@ class Scan(NamedTuple):
     rejected: DataFrame
 
 
-def catalog_files(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """One row per listed file: its ``damage``, or else what its header says and its record count.
-
-    A file is damaged if it is empty, is not Avro, or is cut off or unreadable anywhere.
-    """
-    return _per_file(pack_files(files, None, None, split_bytes))
+def as_written(schema: Schema) -> Schema:
+    """Read a file by its own schema. Files that differ only in their defaults share a scan."""
+    return resolve(json.loads(to_json(schema, defaults=False)))
 
 
 class AvroFolder:
-    """The files of a listing, each read by the schema in its own header.
-
-    A damaged file gives no records at all. Logical types are read as the plain values underneath.
+    """The files of a listing, each read by the schema that ``choose_reader`` gives for its own.
 
-    ``record_names`` restricts reading to files of those types; of all others only the header is
-    looked at. ``schemas`` maps the ``schema_json`` of the files read to the schema itself.
+    A file is damaged, and gives no records at all, if it is empty, is not Avro, or is cut off or
+    unreadable anywhere. ``readers`` has the JSON text of each chosen schema.
     """
 
     def __init__(
         self,
         files: DataFrame,
-        record_names: Collection[str] | None = None,
+        choose_reader: ReaderChoice = as_written,
         split_bytes: int = SPLIT_BYTES,
     ) -> None:
-        self._packs = scratch_path(files.sparkSession, "avro-packs")
-        self._ranges = pack_files(files, self._packs, record_names, split_bytes)
-        self._is_split = F.col("size_bytes") > split_bytes
-        self._values: dict[str, DataFrame] = {}
-
-        by_schema = self._ranges.where(F.col("n_records").isNotNull()).groupBy("schema_json")
-        found = by_schema.agg(F.max(self._is_split)).orderBy("schema_json").take(MAX_SCHEMAS + 1)
-        if len(found) > MAX_SCHEMAS:
-            raise ValueError(f"more than {MAX_SCHEMAS} different schemas; use narrower patterns")
-        self._has_split_files = dict(found)
-        self.schemas = {text: resolve(json.loads(text)) for text in self._has_split_files}
+        self._spark = files.sparkSession
+        self._files = stage(inspect_files(files, choose_reader, split_bytes), "avro-files")
+        framed = self._framed_files()
+        sources = [source for group in framed.values() for source in group]
+        safe = set(skippable(self._spark, sources))
+        self._readings = {
+            text: self._reading(text, [source for source in group if source in safe])
+            for text, group in framed.items()
+        }
+        self._sound = decodable(self._spark, list(self._readings.values()))
+        self._mark_undecodable({source.file_path for source in sources} - self._sound)
+        self.readers = sorted(framed)
 
     @property
     def catalog(self) -> DataFrame:
-        """What ``catalog_files`` gives."""
-        return _per_file(self._ranges)
+        """One row per file: its ``damage``, or else what its header says and its record count."""
+        facts = ("record_name", "fields", "codec", "reader_json", "n_records")
+        if_sound = (F.when(F.col("damage").isNull(), F.col(fact)).alias(fact) for fact in facts)
+        return self._files.select("file_path", "size_bytes", "modified_ms", "damage", *if_sound)
 
     @property
-    def damaged(self) -> DataFrame:
-        """The ``file_path`` of each damaged file and the ``reason``."""
-        return self._damaged_ranges().groupBy("file_path").agg(F.min("damage").alias("reason"))
-
-    def values(self, schema_json: str) -> DataFrame:
-        """The ``file_path`` and ``value`` of every record in the sound files of one schema."""
-        if schema_json not in self._values:
-            blocks = read_packs(self._ranges.sparkSession, self._packs, schema_json)
-            if self._has_split_files[schema_json]:
-                blocks = blocks.join(self._partly_packed_files, "file_path", "left_anti")
-            value = F.explode("records").alias("value")
-            self._values[schema_json] = blocks.select("file_path", value)
-        return self._values[schema_json]
-
-    def _damaged_ranges(self) -> DataFrame:
-        return self._ranges.where(F.col("damage").isNotNull())
-
-    @cached_property
-    def _partly_packed_files(self) -> DataFrame:
-        """Damage in one range of a file did not keep its other ranges out of the packs."""
-        split = self._damaged_ranges().where(self._is_split)
-        return stage(split.select("file_path").distinct(), "damaged")
+    def rejected(self) -> DataFrame:
+        """The ``file_path`` of each file that is damaged or fits no reader, and the ``reason``."""
+        reason = F.coalesce("damage", "mismatch").alias("reason")
+        return self._files.select("file_path", reason).dropna()
+
+    def schema(self, reader: str) -> Schema:
+        """The schema of a reader's values; a recursive one is unrolled as deep as they go."""
+        return self._readings[reader].schema
+
+    def values(self, readers: Iterable[str], schema: Schema) -> DataFrame:
+        """The ``file_path`` and ``value`` of the sound files' records, read as a schema that fits."""
+        sources = (source for reader in readers for source in self._readings[reader].sources)
+        sound = [source for source in sources if source.file_path in self._sound]
+        return read_values(self._spark, Reading(schema, sound))
+
+    def _framed_files(self) -> dict[str, list[Source]]:
+        """Per reader, the files with sound framing and some records."""
+        framed = self._files.where(F.col("damage").isNull() & F.col("reader_json").isNotNull())
+        digest = F.md5("reader_json").alias("digest")
+        readers = dict(framed.select(digest, "reader_json").distinct().collect())
+        rows = framed.where("n_records > 0").select("file_path", "n_records", "needs_copy", digest)
+        files = {Source(row.file_path, row.file_path, row.n_records): row for row in rows.collect()}
+        copies = readable_copies(self._spark, [file for file in files if files[file].needs_copy])
+        copy_of, groups = {copy.file_path: copy for copy in copies}, {r: [] for r in readers.values()}
+        for file, row in sorted(files.items()):
+            groups[readers[row.digest]].append(copy_of.get(file.file_path, file))
+        return groups
+
+    def _reading(self, reader: str, sources: list[Source]) -> Reading:
+        schema = resolve(json.loads(reader))
+        if is_recursive(schema):
+            return finite_reading(self._spark, schema, sources)
+        return Reading(schema, sources)
+
+    def _mark_undecodable(self, paths: set[str]) -> None:
+        if paths:
+            rows = [{"file_path": path, "fault": _UNDECODABLE} for path in paths]
+            faults = from_rows(self._spark, rows, "file_path string, fault string")
+            marked = self._files.join(faults, "file_path", "left")
+            self._files = marked.withColumn("damage", F.coalesce("damage", "fault"))
+
+
+def catalog_files(files: DataFrame) -> DataFrame:
+    """``AvroFolder.catalog``, decoding only the fields that stepping over them does not check."""
+    return AvroFolder(files, _fields_to_check).catalog
 
 
 def scan_avro(files: DataFrame, schema: Schema) -> Scan:
@@ -104,41 +150,43 @@ def scan_avro_mixed(files: DataFrame, variants: Mapping[str, Schema]) -> Scan:
 
     Each row has its ``record_type`` and one struct column per entry of ``variants``. Files of
     other types are skipped. A file is rejected whole if it is damaged or if its version of the
-    type cannot be read as the declared one.
+    type cannot be read as the declared one. Extra fields are stepped over, whatever their types.
     """
     declared = {column: resolve(schema) for column, schema in variants.items()}
+    if any(map(is_recursive, declared.values())):
+        raise SchemaError("no column can hold a declared type that contains itself")
     columns = {type_name(schema): column for column, schema in declared.items()}
-    folder = AvroFolder(files, set(columns))
-
-    def read(schema_json: str) -> list[DataFrame]:
-        parts = []
-        for written, member in union_members(F.col("value"), branches(folder.schemas[schema_json])):
-            if column := columns.get(type_name(written)):
-                record = conform(member, written, declared[column]).alias(column)
-                record_type = F.lit(type_name(written)).alias("record_type")
-                rows = folder.values(schema_json).where(member.isNotNull())
-                parts.append(rows.select("file_path", record_type, record))
-        return parts
+    folder = AvroFolder(files, partial(_as_declared, {type_name(s): s for s in declared.values()}))
 
     shape = T.StructType().add("file_path", "string").add("record_type", "string")
     for column, schema in declared.items():
         shape.add(column, spark_type(schema))
-    records, rejected = [no_rows(files.sparkSession, shape)], [folder.damaged]
-    for schema_json in folder.schemas:
-        try:
-            records += read(schema_json)
-        except SchemaMismatch as mismatch:
-            unfit = folder.catalog.where(F.col("schema_json") == schema_json)
-            rejected.append(unfit.select("file_path", F.lit(str(mismatch)).alias("reason")))
-    return Scan(union_all(records), union_all(rejected))
-
-
-def _per_file(ranges: DataFrame) -> DataFrame:
-    damage = F.min("damage")
-    facts = {name: F.min(name) for name in _HEADER_COLUMNS} | {"n_records": F.sum("n_records")}
-    return aggregate_by(
-        ranges,
-        ["file_path", "size_bytes", "modified_ms"],
-        damage.alias("damage"),
-        *(F.when(damage.isNull(), fact).alias(name) for name, fact in facts.items()),
-    )
+    records = [no_rows(files.sparkSession, shape)]
+    for reader in folder.readers:
+        values = folder.values([reader], folder.schema(reader))
+        for branch, member in union_members(F.col("value"), branches(folder.schema(reader))):
+            if column := columns.get(type_name(branch)):
+                typed = F.lit(type_name(branch)).alias("record_type"), member.alias(column)
+                records.append(values.where(member.isNotNull()).select("file_path", *typed))
+    return Scan(union_all(records), folder.rejected)
+
+
+def _as_declared(declared: Mapping[str, Schema], written: Schema) -> Schema | None:
+    wanted = [branch for branch in branches(written) if type_name(branch) in declared]
+    for branch in wanted:
+        check_readable(branch, declared[type_name(branch)])
+    if not wanted:
+        return None
+    reader = [declared.get(type_name(branch), branch) for branch in branches(written)]
+    return reader if kind(written) == "union" else reader[0]
+
+
+def _fields_to_check(written: Schema) -> Schema:
+    def needs_decoding(field: dict) -> bool:
+        kinds = set(map(kind, nested_types(field["type"])))
+        return bool(kinds & _KINDS_THAT_SKIPPING_TRUSTS) and not is_recursive(field["type"])
+
+    if kind(written) != "record":
+        return as_written(written)
+    fields = sorted(filter(needs_decoding, written["fields"]), key=lambda field: field["name"])
+    return as_written({**written, "fields": fields})

@@ -26,6 +26,7 @@ class AvroFile(NamedTuple):
     schema: dict
     codec: str
     records: list
+    schema_text: str
 
     @property
     def name(self) -> str:
@@ -106,9 +107,10 @@ def decode(stream: io.BytesIO, schema: Any) -> Any:
 
     def items() -> Iterator[int]:
         while count := decode(stream, "long"):
-            if count < 0:
-                decode(stream, "long")
+            end = decode(stream, "long") + stream.tell() if count < 0 else None
             yield from range(abs(count))
+            if end not in (None, stream.tell()):
+                raise ValueError("the items do not have their declared size")
 
     match kind(schema):
         case "null":
@@ -190,7 +192,7 @@ def read_container(content: bytes) -> AvroFile | None:
             return None
         metadata, sync = decode(stream, _METADATA), stream.read(len(SYNC))
         schema = expand(json.loads(metadata["avro.schema"].encode("latin-1")), "", {})
-        file = AvroFile(schema, metadata.get("avro.codec", "null"), [])
+        file = AvroFile(schema, metadata.get("avro.codec", "null"), [], metadata["avro.schema"])
         while stream.tell() < len(content):
             count, body = decode(stream, "long"), decode(stream, "bytes").encode("latin-1")
             records = io.BytesIO(decompress(body, file.codec))
@@ -200,3 +202,14 @@ def read_container(content: bytes) -> AvroFile | None:
     except (KeyError, ValueError, zlib.error):
         return None
     return file if len(sync) == len(SYNC) else None
+
+
+def valid_header(content: bytes) -> bytes | None:
+    """The header that a file begins with, its marker included, if it is complete and valid."""
+    stream = io.BytesIO(content[4:])
+    try:
+        decode(stream, _METADATA)
+    except ValueError:
+        return None
+    head = content[: 4 + stream.tell() + len(SYNC)]
+    return head if read_container(head) else None

@@ -3,26 +3,24 @@
 import bz2
 import json
 import lzma
+import random
 import zlib
 from collections import Counter, defaultdict
-from contextlib import nullcontext
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from eventlens.avro_schema import SchemaError, resolve, to_json
 from eventlens.plans.avrofiles import compaction, queries
 from eventlens.plans.avrofiles.conversion import export_as_json, merge_files, sum_equal_records
+from eventlens.plans.avrofiles.salvage import salvage_files
 from eventlens.schemas import LEFT, LEFT_AND_RIGHT, RIGHT, record
-from eventlens.sources.avro_blocks import BlockCheck
-from eventlens.sources.avro_container import DamagedFile
-from eventlens.sources.avro_folder import AvroFolder, scan_avro, scan_avro_mixed
+from eventlens.sources.avro_folder import AvroFolder, catalog_files, scan_avro, scan_avro_mixed
 from eventlens.sources.listing import list_files
 from eventlens.sources.sinks import write_avro
 from eventlens.streaming.queries import avro_union_merge_stream
 from tests.support.avro_bytes import (
+    SYNC,
     block,
     compact_json,
     container,
@@ -30,6 +28,7 @@ from tests.support.avro_bytes import (
     encode,
     header,
     read_container,
+    valid_header,
 )
 from tests.support.files import data_files, snapshot, text_lines, write_files
 from tests.support.odd_rows import GADGET, GADGETS
@@ -203,9 +202,8 @@ def test_large_files_are_shared_among_tasks_yet_rejected_whole(spark, tmp_path):
     undecodable = whole + block(2, b"\x80\x01")
     pattern = inbox(tmp_path, whole=whole, cut=whole[:-5], undecodable=undecodable)
     folder = AvroFolder(list_files(spark, pattern), split_bytes=101)
-    (schema,) = folder.schemas
-    assert_rows(folder.values(schema).select("value.*"), zip(range(200)))
-    assert reasons(folder.damaged).keys() == {"cut.avro", "undecodable.avro"}
+    assert_rows(folder.values(folder.readers, LEFT).select("value.*"), zip(range(200)))
+    assert reasons(folder.rejected).keys() == {"cut.avro", "undecodable.avro"}
 
 
 def test_every_standard_codec_and_files_of_a_union_are_read(spark, tmp_path):
@@ -250,22 +248,159 @@ def test_spellings_of_a_schema_resolve_alike():
 
 
 @pytest.mark.parametrize(
-    "schema", [7, {}, ["int", "int"], record("A", a="Unknown"), record("A", **{"a-b": "int"})]
+    "schema",
+    [7, {}, ["int", "int"], record("A", a="B"), record("A", a="A"), record("A", **{"a-b": "int"})],
 )
 def test_invalid_schemas_are_refused(schema):
     with pytest.raises(SchemaError):
         resolve(schema)
 
 
-@pytest.mark.parametrize(
-    "gadgets", [GADGETS, [gadget | {"tags": {}} for gadget in GADGETS] * 9], ids=["odd", "ordinary"]
-)
-@settings(max_examples=500, deadline=None, derandomize=True, database=None)
-@given(data=st.data())
-def test_the_block_check_accepts_exactly_what_can_be_decoded(gadgets, data):
-    schema = resolve(GADGET)
-    content = bytearray(b"".join(encode(gadget, schema) for gadget in gadgets))
-    content[data.draw(st.integers(0, len(content) - 1))] = data.draw(st.integers(0, 255))
-    decodes = read_container(header(GADGET) + block(len(gadgets), bytes(content)))
-    with nullcontext() if decodes else pytest.raises(DamagedFile):
-        BlockCheck(schema)(len(gadgets), bytes(content))
+def test_exactly_the_files_that_can_be_decoded_are_sound(spark, tmp_path):
+    rng, files = random.Random(0), {}
+    for gadgets in (GADGETS, [gadget | {"tags": {}} for gadget in GADGETS] * 9):
+        for _ in range(500):
+            content = bytearray(b"".join(encode(gadget, resolve(GADGET)) for gadget in gadgets))
+            content[rng.randrange(len(content))] = rng.randrange(256)
+            files[f"{len(files)}"] = header(GADGET) + block(len(gadgets), bytes(content))
+    catalog = catalog_files(list_files(spark, inbox(tmp_path, **files)))
+    damaged = reasons(catalog.selectExpr("file_path", "damage AS reason").dropna())
+    assert damaged.keys() == {f"{name}.avro" for name in files if not read_container(files[name])}
+
+
+def test_corrupted_lengths_reserve_no_memory(spark, tmp_path):
+    huge = encode(2**31 - 100, "long")
+    types = {"text": "string", "bytes": "bytes", "array": {"type": "array", "items": "long"}}
+    files = {name: header(record("R", v=t)) + block(1, huge + b"abc") for name, t in types.items()}
+    files["snappy"] = header(LEFT, "snappy") + block(1, b"\xf0\xff\xff\xff\x07" + bytes(8))
+    folder = AvroFolder(list_files(spark, inbox(tmp_path, **files)))
+    assert reasons(folder.rejected).keys() == {f"{name}.avro" for name in files}
+
+
+def test_spark_scans_a_thousand_and_one_versions_at_once_where_they_lie(spark, tmp_path, capsys):
+    def version(n):
+        schema = record("Left", **{f"extra{n}": "string"}, left_value="int")
+        return container(schema, [{f"extra{n}": "é", "left_value": n}])
+
+    pattern = inbox(tmp_path, **{f"v{n}": version(n) for n in range(1001)})
+    records = scan_avro(list_files(spark, pattern), LEFT).records
+    assert_rows(records.select("left_value"), zip(range(1001)))
+    assert all(f"{tmp_path}/in/v" in path for path in records.inputFiles())
+    records.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan avro") == 1 and "Arrow" not in plan
+
+
+def test_an_array_may_hold_any_number_of_items_without_bytes(spark, tmp_path):
+    schema = record("Left", nulls={"type": "array", "items": "null"}, left_value="int")
+    content = encode(2**20 + 1, "long") + b"\0" + encode(5, "int")
+    pattern = inbox(tmp_path, a=header(schema) + block(0, b"") + block(1, content))
+    assert_rows(scan_avro(list_files(spark, pattern), LEFT).records.drop("file_path"), [(5,)])
+
+
+def chain(*values):
+    rest = {"sample.Left": chain(*values[1:])} if values[1:] else None
+    return {"left_value": values[0], "next": rest}
+
+
+LEAF = {"children": []}
+UNUSUAL = {
+    "cased": (record("Left", left_value="int", Left_Value="string"), [dict(left_value=1, Left_Value="x")]),
+    "chain": (record("Left", left_value="int", next=["null", "Left"]), [chain(2), chain(*range(3, 9))]),
+    "tree": (record("Node", children={"type": "array", "items": "Node"}), [{"children": [LEAF] * 2}]),
+    "numbers": (
+        record("Numbers", whole=["int", "long"], real=["null", "float", "double"]),
+        [{"whole": {"int": 1}, "real": {"float": 1.5}}, {"whole": {"long": 1}, "real": {"double": 1.5}}],
+    ),
+    "fieldless": (record("Nothing"), [{}, {}]),
+    "texts": ("string", ["a"]),
+}
+
+
+@pytest.fixture
+def unusual(tmp_path):
+    return inbox(tmp_path, **{name: container(*content) for name, content in UNUSUAL.items()})
+
+
+def test_unusual_schemas_are_sound_and_their_extra_fields_are_ignored(spark, unusual, tmp_path):
+    assert_rows(
+        catalog_files(list_files(spark, unusual)).select("damage", "fields.name", "n_records"),
+        [(None, ["left_value", "Left_Value"], 1), (None, ["left_value", "next"], 2)]
+        + [(None, ["children"], 1), (None, ["whole", "real"], 2), (None, [], 2), (None, [], 1)],
+    )
+    assert_rows(merge_files(spark, unusual, f"{tmp_path}/out").select("left.*"), [(1,), (2,), (3,)])
+
+
+def test_unusual_schemas_are_exported_as_they_were_written(spark, unusual, tmp_path):
+    texts = export_as_json(spark, unusual, f"{tmp_path}/out").select("record_name", "json_text")
+    assert_rows(
+        texts,
+        [
+            ("sample.Left", '{"left_value":1,"Left_Value":"x"}'),
+            ("sample.Left", '{"left_value":2,"next":null}'),
+            ("sample.Left", compact_json(chain(3, 4, 5, 6, 7, 8))),
+            ("sample.Node", '{"children":[{"children":[]},{"children":[]}]}'),
+            ("sample.Numbers", '{"whole":{"int":1},"real":{"float":1.5}}'),
+            ("sample.Numbers", '{"whole":{"long":1},"real":{"double":1.5}}'),
+            *[("sample.Nothing", "{}")] * 2,
+            ("string", '"a"'),
+        ],
+    )
+
+
+def test_unusual_schemas_are_compacted_unchanged(spark, unusual, tmp_path):
+    report = compaction.compact_files(spark, unusual, f"{tmp_path}/out")
+    assert_rows(report.where("record_name = 'sample.Nothing'"), [("sample.Nothing", "", 1, 2, 1)])
+    written = [read_container(path.read_bytes()) for path in tmp_path.glob("out/*/*/part-*")]
+    found = {to_json(resolve(json.loads(file.schema_text))): file.records for file in written}
+    assert found == {to_json(resolve(schema)): values for schema, values in UNUSUAL.values()}
+
+
+def test_compaction_merges_unions_and_enums_but_not_other_types(spark, tmp_path):
+    def box(union, symbol, items, value):
+        level = {"type": "enum", "name": "sample.Level", "symbols": [symbol]}
+        schema = record("Box", v=union, level=level, items={"type": "array", "items": items})
+        return schema, [{"v": value, "level": symbol, "items": [1]}]
+
+    boxes = [
+        box(["null", "int"], "LOW", "int", {"int": 1}),
+        box(["string", "long"], "HIGH", "int", {"long": 2}),
+        box(["null", "int"], "LOW", "long", None),
+    ]
+    pattern = inbox(tmp_path, **{f"{n}": container(*content) for n, content in enumerate(boxes)})
+    report = compaction.compact_files(spark, pattern, f"{tmp_path}/out")
+    assert_rows(report, [("sample.Box", "v:union,level:enum,items:array", 3, 3, 2)])
+    written = (read_container(path.read_bytes()) for path in tmp_path.glob("out/*/*/part-*"))
+    found = sorted(compact_json(value) for file in written for value in file.records)
+    assert found == sorted(compact_json(value) for _, (value,) in boxes)
+
+
+def test_salvage_of_the_samples(spark, tables, listed, sound):
+    def salvaged(content):
+        head = valid_header(content)
+        if not head:
+            return None, 0, 0, len(content)
+        blocks = [part + head[-16:] for part in content[len(head) :].split(head[-16:])[:-1]]
+        good = [(len(part), file) for part in blocks if (file := read_container(head + part))]
+        lost = len(content) - len(head) - sum(size for size, _ in good)
+        return read_container(head).name, len(good), sum(len(f.records) for _, f in good), lost
+
+    expected = [(p, *salvaged(row["file_bytes"])) for p, row in listed.items() if p not in sound]
+    assert_rows(queries.avro_salvage(spark, tables.path), expected)
+
+
+def test_salvage_keeps_the_good_blocks_around_bad_ones(spark, tmp_path):
+    bad = [block(2, b"\2"), block(1, b"\2\4"), block(1, b"\2\2")[:3] + SYNC]
+    good = [block(2, encode(n, "int") * 2) for n in range(4)]
+    mixed = b"".join(a + b for a, b in zip(good, [*bad, b"cut"], strict=True))
+    pattern = inbox(tmp_path, mixed=header(LEFT) + mixed, sound=lefts(9), headless=header(LEFT)[:-1])
+    sources = snapshot(tmp_path / "in")
+    for split_bytes in (50, 10_000):
+        report = salvage_files(spark, pattern, f"{tmp_path}/out", split_bytes).drop("file_path")
+        lost = len(b"".join(bad)) + 3
+        assert_rows(report, [("sample.Left", 4, 8, lost), (None, 0, 0, len(header(LEFT)) - 1)])
+    ((source, name),) = spark.read.parquet(f"{tmp_path}/out").collect()
+    (file,) = (tmp_path / "out/recovered").iterdir()
+    assert source.endswith("/mixed.avro") and file.name == name
+    values = [row["left_value"] for row in read_container(file.read_bytes()).records]
+    assert values == [0, 0, 1, 1, 2, 2, 3, 3] and snapshot(tmp_path / "in") == sources
