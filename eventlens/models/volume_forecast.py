@@ -1,6 +1,6 @@
 """Forecasting the hourly number of points of a time series from its daily and weekly rhythm."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import DAY_MS, HOUR_MS, WEEK_MS, floor_div
@@ -8,31 +8,32 @@ from eventlens.plans.series.volume import hourly_counts
 from eventlens.sources.scratch import stage
 
 
-def forecast_week(points: DataFrame, start_ms: int, history_weeks: int = 8) -> DataFrame:
+def forecast_week(points: DataFrame, start_ms: int) -> DataFrame:
     """``predicted_points`` for the 168 hours from the whole hour ``start_ms``.
 
-    Only points that had happened and arrived by then are used. An hour's forecast is the level
-    of its weekday times the weight of its time of day. Both are medians over the recent days that
-    have points, which bursts and outages hardly move.
+    All points are used that had happened and arrived by then. An hour's forecast is the level of
+    its weekday times the share of its time of day. Both are medians, in which a day counts by the
+    volume of its median hour. So bursts and outages hardly move them, and neither do the nearly
+    empty days that wrong clocks bring.
     """
-    known = points.where(F.col("received_ms") < start_ms)
-    hours = counted_hours(known, start_ms - history_weeks * WEEK_MS, start_ms)
-    day_total = F.sum("n_points").over(Window.partitionBy("day"))
-    active = _with_calendar(hours).withColumn("day_total", day_total).where(F.col("day_total") > 0)
-    history = stage(active, "history")
+    known = points.where(F.greatest("timestamp_ms", "received_ms") < start_ms)
+    history = stage(_whole_days(_with_calendar(hourly_counts(known))), "history")
+
+    def typical(value: Column) -> Column:
+        return F.percentile(value, 0.5, F.col("day_weight"))
 
     share_of_day = F.col("n_points") / F.col("day_total")
-    weights = history.groupBy("hour").agg(F.median(share_of_day).alias("weight"))
+    shares = history.groupBy("hour").agg(typical(share_of_day).alias("share"))
     levels = (
-        history.join(weights, "hour")
+        history.join(shares, "hour")
         .groupBy("weekday")
-        .agg(F.median(F.try_divide("n_points", "weight")).alias("level"))
+        .agg(typical(F.try_divide("n_points", "share")).alias("level"))
     )
     return (
         _with_calendar(_hours(points, start_ms, start_ms + WEEK_MS))
-        .join(weights, "hour", "left")
+        .join(shares, "hour", "left")
         .join(levels, "weekday", "left")
-        .select("hour_start_ms", (F.col("level") * F.col("weight")).alias("predicted_points"))
+        .select("hour_start_ms", (F.col("level") * F.col("share")).alias("predicted_points"))
         .fillna(0.0)
     )
 
@@ -47,6 +48,21 @@ def _hours(points: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
     return points.sparkSession.range(start_ms, end_ms, HOUR_MS, 1).toDF("hour_start_ms")
 
 
+def _whole_days(hours: DataFrame) -> DataFrame:
+    """All 24 hours of each day that has a point, with the ``day_total`` and the ``day_weight``."""
+    counts = F.map_from_entries(F.collect_list(F.struct("hour", "n_points"))).alias("counts")
+    day = Window.partitionBy("day", "weekday")
+    return (
+        hours.dropna()
+        .groupBy("day", "weekday")
+        .agg(counts, F.sum("n_points").alias("day_total"))
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(DAY_MS - 1), F.lit(HOUR_MS))))
+        .withColumn("n_points", F.coalesce(F.try_element_at("counts", "hour"), F.lit(0)))
+        .withColumn("day_weight", (24 * F.median("n_points").over(day) + 1).cast("long"))
+        .drop("counts")
+    )
+
+
 def _with_calendar(hours: DataFrame) -> DataFrame:
     day = floor_div("hour_start_ms", DAY_MS)
     hour = F.pmod("hour_start_ms", F.lit(DAY_MS))

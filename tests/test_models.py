@@ -117,6 +117,15 @@ def test_the_forecast_ignores_what_was_not_known_in_time(spark, large_tables):
     assert_rows(forecast_week(flooded, FORECAST_FROM_MS), forecast_week(known, FORECAST_FROM_MS))
 
 
+def test_the_forecast_learns_from_old_weeks_but_not_from_wrong_clocks(spark):
+    first_ms = FORECAST_FROM_MS - 10 * WEEK_MS
+    steady = spark.range(first_ms, first_ms + WEEK_MS, HOUR_MS // 20)
+    scattered, stuck = spark.range(-100 * WEEK_MS, 0, 23 * HOUR_MS), spark.range(50_000)
+    points = steady.union(scattered).union(stuck).select(F.col("id").alias("timestamp_ms"))
+    forecast = forecast_week(points.withColumn("received_ms", F.lit(0)), FORECAST_FROM_MS)
+    assert_rows(forecast.select("predicted_points"), [(20.0,)] * 168)
+
+
 def test_jobs_with_a_strange_order_or_timing_rank_first(spark):
     usual = ["QUEUED", "RUNNING", "STOPPED"]
     histories = {f"usual-{i}": (usual, MINUTE_MS + 100 * i) for i in range(60)}
