@@ -1,66 +1,58 @@
 """Where random walks over counted moves end up."""
 
-from collections.abc import Sequence
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.keyed import attach
-from eventlens.sources.scratch import stage, stage_counted
-from eventlens.sources.tables import from_rows
+from eventlens.sources.scratch import RollingStage
 
 _LINK = ["state", "next_state", "ending"]
 
 
-def absorption_probabilities(
-    moves: DataFrame, endings: Sequence[str], dense_states: int = 500
-) -> DataFrame:
+def absorption_probabilities(moves: DataFrame) -> DataFrame:
     """The ``probability`` that a walk from each ``state`` stops in each reachable ``ending``.
 
     A row of ``moves`` leads from ``state`` either to ``next_state`` or to ``ending``, the other
     being null, and is taken in proportion to its ``weight``. Every state must be able to reach an
     ending.
 
-    The chain is solved by eliminating states, which is exact however long the walks are. Sparsely
-    linked states are eliminated on the cluster until at most ``dense_states`` are left, and those
-    are solved as one small matrix.
+    In each step, the links into some unlinked states are led on to wherever those states lead,
+    until all links lead to endings. That is exact however long the walks are. Sparsely linked
+    states go first and all at once; states that are all linked with each other take a step each.
     """
-    links = stage(_without_loops(moves.select(*_LINK, F.col("weight").cast("double"))), "links")
-    eliminated = []
-    while True:
-        totals = links.groupBy("state").agg(F.sum("weight").alias("total"))
-        totals, n_states = stage_counted(totals, "totals")
-        if n_states <= dense_states:
-            break
-        chosen = stage(_unlinked_sparse_states(links).join(totals, "state"), "chosen")
-        shares = links.join(chosen, "state").withColumn("weight", F.col("weight") / F.col("total"))
-        eliminated.append(stage(shares.drop("total"), "exits"))
-        rest = links.join(chosen, "state", "left_anti")
-        links = stage(_without_loops(_bypass(rest, eliminated[-1])), "links")
-
-    solved = _solve_dense(links, endings)
-    for exits in reversed(eliminated):
-        solved = solved.unionByName(stage(_bypass(exits, solved), "solved"))
+    next_links, next_exits = RollingStage("links"), RollingStage("exits")
+    links = next_links(_without_loops(moves.select(*_LINK, F.col("weight").cast("double"))))
+    while not (inner := links.where(F.col("next_state").isNotNull())).isEmpty():
+        chosen = _totals(links).join(_unlinked_sparse_states(inner), "state")
+        exits = next_exits(_as_shares(links.join(chosen, "state")))
+        links = next_links(_without_loops(_bypass(links, exits)))
+    solved = _as_shares(attach(links, _totals(links), ["state"]))
     return solved.select("state", "ending", F.col("weight").alias("probability"))
 
 
+def _totals(links: DataFrame) -> DataFrame:
+    return links.groupBy("state").agg(F.sum("weight").alias("total"))
+
+
+def _as_shares(links: DataFrame) -> DataFrame:
+    return links.select(*_LINK, (F.col("weight") / F.col("total")).alias("weight"))
+
+
 def _without_loops(links: DataFrame) -> DataFrame:
     """Staying in a state only delays a walk."""
     return links.where(~F.col("state").eqNullSafe(F.col("next_state")))
 
 
 def _unlinked_sparse_states(links: DataFrame) -> DataFrame:
-    """The states with fewer links than all their neighbours; no two of them are linked."""
-    pairs = links.select("state", F.col("next_state").alias("neighbour")).union(
-        links.where(F.col("next_state").isNotNull()).select("next_state", "state")
-    )
+    """Of the states that links lead to, those with fewer links than all such neighbours."""
+    pairs = links.select(
+        F.stack(F.lit(2), "state", "next_state", F.lit(False), "next_state", "state", F.lit(True))
+    ).toDF("state", "neighbour", "is_entered")
     rank = F.struct(F.count("*").alias("links"), F.xxhash64("state").alias("lot"), "state")
-    ranks = stage(pairs.groupBy("state").agg(rank.alias("rank")), "ranks")
-    around = pairs.join(ranks.withColumnRenamed("state", "neighbour"), "neighbour")
-    lowest = around.groupBy("state").agg(F.min("rank").alias("lowest"))
-    is_lowest = F.col("lowest").isNull() | (F.col("rank") < F.col("lowest"))
-    return attach(ranks, lowest, ["state"], "left").where(is_lowest).select("state")
+    ranks = pairs.groupBy("state").agg(F.when(F.max("is_entered"), rank).alias("rank")).dropna()
+    seen_by = pairs.select("state", F.explode(F.array("state", "neighbour")).alias("viewer"))
+    lowest = seen_by.join(ranks, "state").groupBy("viewer").agg(F.min("rank")["state"].alias("state"))
+    return lowest.where(F.col("viewer") == F.col("state")).select("state")
 
 
 def _bypass(links: DataFrame, exits: DataFrame) -> DataFrame:
@@ -76,25 +68,3 @@ def _bypass(links: DataFrame, exits: DataFrame) -> DataFrame:
         .groupBy("state", "onward.next_state", "onward.ending")
         .agg(F.sum(F.col("weight") * F.col("onward.weight")).alias("weight"))
     )
-
-
-def _solve_dense(links: DataFrame, endings: Sequence[str]) -> DataFrame:
-    """Gauss-Jordan elimination without subtraction, which keeps zeros exact and errors small."""
-    rows = links.collect()
-    states = sorted({row.state for row in rows})
-    targets = [(state, None) for state in states] + [(None, ending) for ending in endings]
-    position = {target: i for i, target in enumerate(targets)}
-    matrix = np.zeros((len(states), len(targets)))
-    for row in rows:
-        matrix[position[row.state, None], position[row.next_state, row.ending]] += row.weight
-    for i in range(len(states)):
-        matrix[i, i] = 0
-        matrix[i] /= matrix[i].sum()
-        matrix += np.outer(matrix[:, i], matrix[i])
-        matrix[:, i] = 0
-
-    solution = [
-        {"state": states[i], "ending": targets[j][1], "weight": matrix[i, j]}
-        for i, j in zip(*matrix.nonzero(), strict=True)
-    ]
-    return from_rows(links.sparkSession, solution, links.schema)

@@ -130,7 +130,7 @@ def outcome_probabilities(messages: DataFrame) -> DataFrame:
     endings = [*FINAL_STATUSES, UNFINISHED]
     moves = stage(workflow_moves(messages), "moves")
     chances = (
-        absorption_probabilities(moves, endings)
+        absorption_probabilities(moves)
         .groupBy("state")
         .pivot("ending", endings)
         .sum("probability")

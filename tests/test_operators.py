@@ -200,15 +200,14 @@ def test_nearest_origins(spark, edges):
     assert_rows(found, nearest(edges, origins))
 
 
-@pytest.mark.parametrize("dense_states", [4, 500])
-def test_absorption_probabilities_are_those_of_a_gamblers_ruin(spark, dense_states):
+def test_absorption_probabilities_are_those_of_a_gamblers_ruin(spark):
     def move(state, step):
         ending = {0: "lost", 10: "won"}.get(state + step)
         return str(state), None if ending else str(state + step), ending, 1 if step else 10**9
 
     moves = [move(state, step) for state in range(1, 10) for step in (-1, 0, 1)]
     table = tuples(spark, moves, "state string, next_state string, ending string, weight bigint")
-    found = sorted(absorption_probabilities(table, ["won", "lost", "no"], dense_states).collect())
+    found = sorted(absorption_probabilities(table).collect())
     assert [row[:2] for row in found] == [(s, e) for s in "123456789" for e in ("lost", "won")]
     chances = np.ravel([(1 - state / 10, state / 10) for state in range(1, 10)])
     assert [row.probability for row in found] == pytest.approx(chances, abs=1e-12)
