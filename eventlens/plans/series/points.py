@@ -2,83 +2,153 @@
 
 A window is identified by ``max_timestamp_ms``, its last millisecond, whether or not a point lies
 there.
+
+A finished row holds every point of its window, but no task sorts or spells a whole window. Repeats
+are counted first, each minute is sorted and rendered as a *piece*, and a window's task only strings
+its pieces together.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import iso_instant
+from eventlens.functions.times import MINUTE_MS, floor_div, iso_instant
 from eventlens.operators.keyed import attach
 from eventlens.operators.pages import PAGE_SIZE, group_values
 from eventlens.operators.running import along_time, so_far
 from eventlens.operators.windows import TIME, WindowGrid, sliding_windows
 from eventlens.schemas import WINDOW_POINTS
-from eventlens.sources.sinks import read_avro, write_avro, write_text
+from eventlens.session import shuffle_partitions
+from eventlens.sources.scratch import scratch_path
+from eventlens.sources.sinks import avro_reader, read_avro, write_avro, write_text
 from eventlens.sources.storage import require_paths
 
+WINDOW = "max_timestamp_ms"
+
 _WINDOWS_PER_SLICE = 10_000
+_POINTS_PER_PIECE = 10_000
 
 
 def points_per_window(points: DataFrame, grid: WindowGrid) -> DataFrame:
     """One row per non-empty window with all its times in ``timestamps_ms``, ascending.
 
-    Each task sends a window one array of bare times. The finished row holds every point of its
-    window by definition, so use ``point_pages`` where a window has many millions.
+    No row can exceed 2 GB, so use ``point_pages`` where a window has hundreds of millions.
     """
-    windows = _in_windows(points.select(TIME), grid).groupBy("max_timestamp_ms")
-    return windows.agg(F.sort_array(F.collect_list(TIME)).alias("timestamps_ms"))
+    windows = window_pieces(points, grid, as_array).groupBy(WINDOW)
+    return windows.agg(F.flatten(pieces_in_order()).alias("timestamps_ms"))
+
+
+def listed_points(points: DataFrame, grid: WindowGrid, *, ordered: bool = False) -> DataFrame:
+    """``points_per_window`` with ``n_points`` and the times as text, on request sorted by window."""
+    pieces = window_pieces(points, grid, _as_text)
+    placed = pieces.repartitionByRange(WINDOW) if ordered else pieces
+    times = F.array_join(pieces_in_order(), ",").alias("timestamps_ms")
+    windows = placed.groupBy(WINDOW).agg(F.sum("n_points").alias("n_points"), times)
+    return windows.orderBy(WINDOW) if ordered else windows
+
+
+def window_pieces(
+    points: DataFrame, grid: WindowGrid, render: Callable[[Column], Column]
+) -> DataFrame:
+    """Per window and slice of time: its ``place``, its ``n_points`` and its rendered ``piece``."""
+    counted = points.where(grid.covers(TIME)).groupBy(TIME).agg(F.count("*").alias("n_points"))
+    # Counts are far smaller than their points, so these partitions must not be merged by size.
+    tasks, place = shuffle_partitions(points.sparkSession), slice_number(grid)
+    slices = (
+        counted.withColumn("place", place)
+        .repartition(tasks, "place")
+        .groupBy("place")
+        .agg(
+            F.min(TIME).alias(TIME),
+            F.sum("n_points").alias("n_points"),
+            render(sorted_counts()).alias("piece"),
+        )
+    )
+    return _in_windows(slices, grid)
 
 
-def point_pages(points: DataFrame, grid: WindowGrid, page_size: int = PAGE_SIZE) -> DataFrame:
-    """``points_per_window`` in numbered pages, for windows with any number of points."""
-    placed = _in_windows(points.select(TIME), grid)
-    pages = group_values(placed, ["max_timestamp_ms"], time=TIME, page_size=page_size)
-    return pages.select("max_timestamp_ms", "page_no", F.col("values")[TIME].alias("timestamps_ms"))
+def slice_number(grid: WindowGrid) -> Column:
+    """Numbers slices of at most a minute, whose points all lie in the same windows."""
+    return floor_div(TIME, math.gcd(grid.pane_ms, MINUTE_MS))
 
 
-def in_order(windows: DataFrame) -> DataFrame:
-    """Sort windows by their last millisecond, and the times within each."""
-    ordered = windows.withColumn("timestamps_ms", F.sort_array("timestamps_ms"))
-    return ordered.orderBy("max_timestamp_ms")
+def sorted_counts() -> Column:
+    """Aggregates the distinct times of a slice with their ``n_points``."""
+    return F.sort_array(F.collect_list(F.struct(TIME, F.col("n_points").cast("int").alias("n"))))
 
 
-def numbered(windows: DataFrame, grid: WindowGrid, name: str) -> DataFrame:
-    """Add each window's rank in time, from 1. Only the windows' ids are put in order."""
-    ranks = along_time(
-        windows.select("max_timestamp_ms"),
-        [],
-        ["max_timestamp_ms"],
-        slice_ms=_WINDOWS_PER_SLICE * grid.period_ms,
-        **{name: so_far(F.sum, F.lit(1))},
-    )
-    return attach(windows, ranks, ["max_timestamp_ms"])
+def as_array(counts: Column) -> Column:
+    """Render ``sorted_counts`` as an array with every repeat."""
+    return F.flatten(F.transform(counts, lambda count: F.array_repeat(count[TIME], count["n"])))
 
 
-def report_line(grid: WindowGrid) -> Column:
-    """A window as ``[FROM, TO): T1,T2`` in UTC.
+def pieces_in_order() -> Column:
+    """Aggregates each ``piece`` of a window by its ``place``."""
+    return F.sort_array(F.collect_list(F.struct("place", "piece")))["piece"]
 
-    ``TO`` is the window's last millisecond and ``FROM`` lies one duration before it, so both are
-    a millisecond before the true bounds.
-    """
-    last = F.col("max_timestamp_ms")
-    times = F.array_join(F.transform("timestamps_ms", iso_instant), ",")
-    bounds = iso_instant(last - grid.duration_ms), iso_instant(last)
-    return F.format_string("[%s, %s): %s", *bounds, times).alias("report_line")
+
+def point_pages(points: DataFrame, grid: WindowGrid, page_size: int = PAGE_SIZE) -> DataFrame:
+    """``points_per_window`` in numbered pages, for windows with any number of points."""
+    placed = _in_windows(points.select(TIME), grid)
+    pages = group_values(placed, [WINDOW], time=TIME, page_size=page_size)
+    return pages.select(WINDOW, "page_no", F.col("values")[TIME].alias("timestamps_ms"))
 
 
 def write_window_report(points: DataFrame, output_path: str, grid: WindowGrid) -> DataFrame:
     """Store the ``windows`` as Avro and a ``report`` of them as text; return the numbered lines.
 
-    The report is in order when its files are read in the order of their names.
+    A line is ``[FROM, TO): T1,T2`` in UTC. ``TO`` is the window's last millisecond and ``FROM``
+    lies one duration before it, so both are a millisecond before the true bounds. The report is
+    in order when its files are read in the order of their names.
     """
     require_paths(output_path=output_path)
     write_avro(points_per_window(points, grid), f"{output_path}/windows", WINDOW_POINTS)
     windows = read_avro(points.sparkSession, f"{output_path}/windows", WINDOW_POINTS)
-    write_text(in_order(windows).select(report_line(grid)), f"{output_path}/report")
-    lines = numbered(windows, grid, "line_no")
-    return lines.select("max_timestamp_ms", "line_no", report_line(grid))
+    pieces = _staged_by_row(_spelled_pieces(windows, grid))
+
+    line = F.array_join(pieces_in_order(), ",").alias("report_line")
+    in_order = pieces.repartitionByRange(WINDOW).groupBy(WINDOW).agg(line).orderBy(WINDOW)
+    write_text(in_order.select("report_line"), f"{output_path}/report")
+    line_numbers = along_time(
+        pieces.where(F.col("place") == 0).select(WINDOW),
+        [],
+        [WINDOW],
+        slice_ms=_WINDOWS_PER_SLICE * grid.period_ms,
+        line_no=so_far(F.sum, F.lit(1)),
+    )
+    return attach(pieces, line_numbers, [WINDOW]).groupBy(WINDOW, "line_no").agg(line)
+
+
+def _spelled_pieces(windows: DataFrame, grid: WindowGrid) -> DataFrame:
+    """Cut stored windows up again, so that all tasks share the spelling of their times."""
+    last, place = F.col(WINDOW), F.col("place")
+    starts = F.sequence(F.lit(1), F.size("timestamps_ms"), F.lit(_POINTS_PER_PIECE))
+    parts = F.transform(starts, lambda start: F.slice("timestamps_ms", start, _POINTS_PER_PIECE))
+    bounds = F.format_string("[%s, %s): ", iso_instant(last - grid.duration_ms), iso_instant(last))
+    times = F.array_join(F.transform("times", iso_instant), ",")
+    return (
+        windows.select(WINDOW, F.posexplode(parts).alias("place", "times"))
+        .repartition(shuffle_partitions(windows.sparkSession), WINDOW, "place")
+        .select(WINDOW, place, F.concat_ws("", F.when(place == 0, bounds), times).alias("piece"))
+    )
+
+
+def _staged_by_row(pieces: DataFrame) -> DataFrame:
+    """Parquet would be read thousands of these long rows at a time."""
+    path = scratch_path(pieces.sparkSession, "pieces")
+    write_avro(pieces, path)
+    return avro_reader(pieces.sparkSession).schema(pieces.schema).load(path)
+
+
+def _as_text(counts: Column) -> Column:
+    def repeated(count: Column) -> Column:
+        return F.array_join(F.array_repeat(count[TIME].cast("string"), count["n"]), ",")
+
+    return F.array_join(F.transform(counts, repeated), ",")
 
 
 def _in_windows(rows: DataFrame, grid: WindowGrid) -> DataFrame:
-    last = (F.col("window_end_ms") - 1).alias("max_timestamp_ms")
+    last = (F.col("window_end_ms") - 1).alias(WINDOW)
     return sliding_windows(rows, grid).select(last, *rows.columns)

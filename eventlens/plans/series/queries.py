@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import comma_separated
@@ -23,13 +23,6 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "series_points")
 
 
-def _listed_times() -> list[Column]:
-    return [
-        F.size("timestamps_ms").cast("long").alias("n_points"),
-        comma_separated("timestamps_ms").alias("timestamps_ms"),
-    ]
-
-
 def with_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point with its time as a timestamp."""
     return windows.with_event_time(_series(spark, data_dir))
@@ -43,20 +36,23 @@ def sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points in each window of 2 hours, every hour."""
-    gathered = points.points_per_window(_series(spark, data_dir), TWO_HOURS_HOURLY)
-    return gathered.select("max_timestamp_ms", *_listed_times())
+    return points.listed_points(_series(spark, data_dir), TWO_HOURS_HOURLY)
 
 
 def window_point_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same points in pages, so that no row grows with the series."""
     pages = points.point_pages(_series(spark, data_dir), TWO_HOURS_HOURLY)
-    return pages.select("max_timestamp_ms", "page_no", *_listed_times())
+    return pages.select(
+        "max_timestamp_ms",
+        "page_no",
+        F.size("timestamps_ms").cast("long").alias("n_points"),
+        comma_separated("timestamps_ms").alias("timestamps_ms"),
+    )
 
 
 def sort_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows in ascending order, and the points within each."""
-    gathered = points.points_per_window(_series(spark, data_dir), TWO_HOURS_HOURLY)
-    return points.in_order(gathered).select("max_timestamp_ms", *_listed_times())
+    return points.listed_points(_series(spark, data_dir), TWO_HOURS_HOURLY, ordered=True)
 
 
 def window_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Folders that take numbered batches exactly once.
 
-A batch is written to a folder of its own and then marked by an empty file. Readers only follow
-marks, so they never see half a batch, and a batch that has its mark is not written again. Each
-table has one writer at a time.
+A batch is written to a folder of its own and then marked by a small file, which names the batches
+done and the folders in use. Readers only follow the newest mark, so they never see half a batch,
+and a batch that is done is not written again. Each table has one writer at a time.
 """
 
+import json
 import logging
+import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,150 +18,167 @@ from eventlens.sources.sinks import write_parquet
 from eventlens.sources.storage import Storage, require_paths
 from eventlens.sources.tables import no_rows
 
-_COMMIT = "commit_no"
-_SNAPSHOT_EVERY = 16
+_COMMIT, _BUCKET = "commit_no", "key_bucket"
+_BUCKETS = 4096
+_MERGE_AFTER = 16
+_MARKS_PER_PAGE = 1000
 
 _logger = logging.getLogger(__name__)
 
 
-class Commit(NamedTuple):
-    """A batch's place in the order of writing, and the first commit still needed along with it."""
-
-    number: int
-    first_needed: int
-    batch_id: int
-
-
 class CommitLog:
-    """The batches that were complete when the log was opened, and those added through it."""
+    """The state of a table when the log was opened, with the batches added through it.
+
+    ``number`` counts the commits. ``tiers`` holds the numbers of the folders in use: first those
+    of single batches, then those that were merged once, twice and so on.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         require_paths(path=path)
         self._storage, self._folder = Storage(spark), f"{path}/_commits"
-        marks = self._storage.names(self._folder)
-        self.commits = sorted(Commit(*map(int, mark.split("_"))) for mark in marks)
+        self.number, self._done, self.tiers = self._newest_mark()
+
+    def __contains__(self, batch_id: int) -> bool:
+        return any(first <= batch_id <= last for first, last in self._done)
 
     @property
     def batch_ids(self) -> list[int]:
-        """The complete batches, in the order of writing."""
-        return [commit.batch_id for commit in self.commits]
-
-    def add(self, batch_id: int, first_needed: int = 0) -> None:
-        """Mark a batch as complete."""
-        commit = Commit(len(self.commits), first_needed, batch_id)
-        self._storage.create(f"{self._folder}/{'_'.join(map(str, commit))}")
-        self.commits.append(commit)
+        """The complete batches, ascending."""
+        return [batch_id for first, last in self._done for batch_id in range(first, last + 1)]
+
+    def add(self, batch_id: int, tiers: list[list[int]] | None = None) -> None:
+        """Mark a batch as complete, and other ``tiers`` as being in use from now on."""
+        done = []
+        for first, last in sorted([*self._done, [batch_id, batch_id]]):
+            done.append([done.pop()[0] if done and done[-1][1] + 1 >= first else first, last])
+        state = self.number + 1, done, self.tiers if tiers is None else tiers
+        page = f"{self._folder}/{self.number // _MARKS_PER_PAGE:09d}"
+        draft = f"{page}/.{uuid.uuid4().hex}_{batch_id}"
+        self._storage.create(draft, json.dumps(state).encode())
+        self._storage.rename(draft, f"{page}/{self.number:012d}")
+        self.number, self._done, self.tiers = state
         _logger.info("marked batch %d as complete in %s", batch_id, self._folder)
 
+    def _newest_mark(self) -> list:
+        for page in reversed(self._storage.names(self._folder)):
+            if marks := list(filter(str.isdigit, self._storage.names(f"{self._folder}/{page}"))):
+                return json.loads(self._storage.read(f"{self._folder}/{page}/{marks[-1]}"))
+        return [0, [], []]
+
 
 class BatchTable:
-    """A Parquet table made of one folder per complete batch."""
+    """A Parquet table made of folders of complete batches.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    When a tier has ``merge_after`` folders, the next batch is written together with them as one
+    folder of the next tier. Both the folders that a reader lists and the times that a row is
+    rewritten thus grow only with the logarithm of the number of batches.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge_after: int = _MERGE_AFTER
+    ) -> None:
         self._spark, self._path, self._schema = spark, path, f"{schema}, {_COMMIT} bigint"
-        self._log = CommitLog(spark, path)
+        self._log, self._merge_after = CommitLog(spark, path), merge_after
+
+    def __contains__(self, batch_id: int) -> bool:
+        return batch_id in self._log
 
     @property
     def batch_ids(self) -> list[int]:
-        """The batches that the table holds, in the order of writing."""
+        """The batches that the table holds, ascending."""
         return self._log.batch_ids
 
-    def _needed(self) -> range:
-        commits = self._log.commits
-        return range(commits[-1].first_needed if commits else 0, len(commits))
+    def pass_over(self, batch_id: int) -> None:
+        """Mark a batch as complete even if it has brought no rows."""
+        if batch_id not in self:
+            self._log.add(batch_id)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that new readers no longer need, for a retention job to expire."""
+        names = [name for name in Storage(self._spark).names(self._path) if name.startswith(_COMMIT)]
+        needed = self._folders([*self._log.tiers, [self._log.number]])
+        return sorted({f"{self._path}/{name}" for name in names} - set(needed))
 
-    def _folder(self, number: int) -> str:
-        return f"{self._path}/{_COMMIT}={number}"
+    def _folders(self, tiers: list[list[int]]) -> list[str]:
+        return [f"{self._path}/{_COMMIT}={number}" for tier in tiers for number in tier]
 
-    def _stored(self) -> DataFrame:
-        if not self._needed():
+    def _stored(self, n_tiers: int | None = None) -> DataFrame:
+        folders = self._folders(self._log.tiers[:n_tiers])
+        if not folders:
             return no_rows(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        return reader.parquet(*map(self._folder, self._needed()))
+        return self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*folders)
 
-    def _commit(self, rows: DataFrame, batch_id: int, first_needed: int) -> None:
-        write_parquet(rows, self._folder(self._needed().stop))
-        self._log.add(batch_id, first_needed)
+    def _add(self, rows: DataFrame, batch_id: int, prune: Callable[[DataFrame], DataFrame]) -> None:
+        if batch_id in self:
+            return
+        tiers, number = [*self._log.tiers, []], self._log.number
+        n_full = [len(tier) >= self._merge_after for tier in tiers].index(False)
+        if n_full:
+            newest = rows.withColumn(_COMMIT, F.lit(number))
+            rows = prune(self._stored(n_full).unionByName(newest)).drop(_COMMIT)
+        write_parquet(self._arranged(rows), *self._folders([[number]]))
+        tiers[: n_full + 1] = [*([] for _ in range(n_full)), [*tiers[n_full], number]]
+        self._log.add(batch_id, tiers if tiers[-1] else tiers[:-1])
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
 
 
 class AppendTable(BatchTable):
     """A table that grows by the rows of each batch."""
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch unless the table holds it already."""
-        if batch_id not in self.batch_ids:
-            self._commit(rows, batch_id, first_needed=0)
+    def append(self, rows: DataFrame, batch_id: int, expired: Column | None = None) -> None:
+        """Add a batch unless the table holds it already. Merges shed the ``expired`` rows."""
+        is_needed = F.lit(True) if expired is None else ~expired.eqNullSafe(True)
+        self._add(rows, batch_id, lambda merged: merged.where(is_needed))
 
     def read(self) -> DataFrame:
-        """The rows of all complete batches."""
+        """The rows of all complete batches, except perhaps some that have expired."""
         return self._stored().drop(_COMMIT)
 
 
-class _SnapshotTable(BatchTable):
-    """Every ``snapshot_every`` batches, all that is still needed is written as one folder.
+class KeyedTable(BatchTable):
+    """A table with one row per key, where each batch stores only the rows that it changes.
 
-    This bounds what readers have to list and merge, however long the table lives.
+    Files are sorted by a hash bucket of the key, so that a look-up can skip all other buckets.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, snapshot_every: int = _SNAPSHOT_EVERY
-    ) -> None:
-        super().__init__(spark, path, schema)
-        self._snapshot_every = snapshot_every
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer need, for a retention job to expire."""
-        return [self._folder(number) for number in range(self._needed().start)]
-
-    def _add(self, rows: DataFrame, batch_id: int, prune: Callable[[DataFrame], DataFrame]) -> None:
-        if batch_id in self.batch_ids:
-            return
-        needed = self._needed()
-        if len(needed) < self._snapshot_every:
-            self._commit(rows, batch_id, needed.start)
-        else:
-            all_rows = self._stored().unionByName(rows.withColumn(_COMMIT, F.lit(needed.stop)))
-            self._commit(prune(all_rows).drop(_COMMIT), batch_id, needed.stop)
-
-
-class RollingTable(_SnapshotTable):
-    """A table that grows by the rows of each batch, and sheds expired ones from time to time."""
-
-    def append(self, rows: DataFrame, batch_id: int, expired: Column) -> None:
-        """Add a batch unless the table holds it already."""
-        self._add(rows, batch_id, lambda all_rows: all_rows.where(~expired.eqNullSafe(True)))
-
-    def read(self) -> DataFrame:
-        """All rows that have not expired, and perhaps some that have."""
-        return self._stored().drop(_COMMIT)
-
-
-class KeyedTable(_SnapshotTable):
-    """A table with one row per key, where each batch stores only the rows that it changes."""
-
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: str,
         keys: Sequence[str],
-        snapshot_every: int = _SNAPSHOT_EVERY,
+        merge_after: int = _MERGE_AFTER,
     ) -> None:
-        super().__init__(spark, path, schema, snapshot_every)
+        super().__init__(spark, path, f"{schema}, {_BUCKET} bigint", merge_after)
         self._keys = list(keys)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace one row per key, unless the table holds the batch already."""
-        self._add(changes, batch_id, self._newest)
+        self._add(changes.withColumn(_BUCKET, self._bucket()), batch_id, self._newest)
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        return self._newest(self._stored())
+        return self._newest(self._stored().drop(_BUCKET))
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``wanted``."""
-        keys = wanted.select(*self._keys)
-        return self._newest(self._stored().join(keys, self._keys, "left_semi"))
+        versions = self.versions_near(wanted).join(wanted.select(self._keys), self._keys, "left_semi")
+        return self._newest(versions.drop(_BUCKET))
+
+    def versions_near(self, wanted: DataFrame) -> DataFrame:
+        """All that a look-up reads: the stored rows in the buckets of the wanted keys."""
+        if not self._log.tiers:
+            return self._stored()
+        (buckets,) = wanted.select(F.collect_set(self._bucket())).first()
+        return self._stored().where(f"{_BUCKET} IN ({', '.join(map(str, buckets or [-1]))})")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in self._keys)), _BUCKETS)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(_BUCKET).sortWithinPartitions(_BUCKET)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in versions.columns if name not in (*self._keys, _COMMIT)]

@@ -71,6 +71,15 @@ class Storage:
         finally:
             stream.close()
 
+    def read(self, path: str) -> bytes:
+        """The content of a small file."""
+        file_system, location = self._locate(path)
+        stream = file_system.open(location)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken."""
         file_system, location = self._locate(source)

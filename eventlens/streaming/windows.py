@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from eventlens.avro_schema import spark_type
 from eventlens.functions.punctuality import USUAL_PUNCTUALITY, Punctuality
-from eventlens.functions.times import MINUTE_MS, floor_div
 from eventlens.operators.keyed import KEY_HASH, union_all, with_key_hash
 from eventlens.operators.measures import merging, of_rows
 from eventlens.operators.windows import TIME, WindowGrid, aggregate_windows, sliding_windows
+from eventlens.plans.series.points import as_array, pieces_in_order, slice_number, sorted_counts
 from eventlens.plans.sessions.building import session_measures, started_sessions
 from eventlens.schemas import WINDOW_POINTS
-from eventlens.sources.batch_tables import AppendTable, RollingTable
+from eventlens.sources.batch_tables import AppendTable
 from eventlens.sources.scratch import cached
 from eventlens.sources.sinks import AVRO, avro_options, avro_reader
 from eventlens.sources.storage import Storage
@@ -23,7 +23,6 @@ from eventlens.streaming.clock import clock_to_millis, clock_window, passed_dead
 
 _END_OF_TIME_MS = 2 * 10**14
 _END_MARK_SCHEMA = f"{TIME} bigint"
-_POINT_SLICE_MS = 5 * MINUTE_MS
 _PANE_SCHEMA = (
     "session_id string, start_time_ms bigint, latest struct<timestamp_ms:bigint,status:string>, "
     "has_start boolean"
@@ -59,7 +58,7 @@ class WindowJob(StreamingJob):
         return self.spark.read.parquet(f"{self.path}/set_aside")
 
     def finish(self) -> None:
-        """Close the windows that are still open. Rows that come after this no longer count.
+        """Close the windows that are still open. A row on time after this fails the job.
 
         A mark in a second input moves the watermark past every window but the mark's own.
         """
@@ -98,7 +97,7 @@ class WindowedSessions(WindowJob):
         punctuality: Punctuality = USUAL_PUNCTUALITY,
     ) -> None:
         super().__init__(spark, path, grid, punctuality)
-        self._panes = RollingTable(spark, f"{path}/panes", _PANE_SCHEMA)
+        self._panes = AppendTable(spark, f"{path}/panes", _PANE_SCHEMA)
         self._sessions = AppendTable(spark, f"{path}/sessions", _SESSION_SCHEMA)
 
     def start(self, rows: DataFrame) -> Self:
@@ -140,7 +139,8 @@ class WindowedPoints(WindowJob):
     def start(self, rows: DataFrame) -> Self:
         """Begin to gather a stream of points.
 
-        An open pane is kept in slices of a few minutes, so a batch rewrites only those it touches.
+        The state of an open pane is one count per distinct time. When the pane closes, its slices
+        are sorted apart, and they wait for their windows with the repeats still counted.
         """
         # Spark's windows cannot leave gaps, but no admitted point lies in a gap of the grid.
         duration_ms, period_ms = self.grid.duration_ms, self.grid.period_ms
@@ -148,10 +148,12 @@ class WindowedPoints(WindowJob):
         last = clock_to_millis("window.start") + duration_ms - 1
         records = (
             self._admit(rows)
-            .groupBy(self._pane(), floor_div(TIME, _POINT_SLICE_MS))
-            .agg(F.collect_list(TIME).alias("times"))
+            .groupBy(self._pane(), TIME)
+            .agg(F.count("*").alias("n_points"))
+            .groupBy("window", slice_number(self.grid).alias("place"))
+            .agg(sorted_counts().alias("piece"))
             .groupBy(sliding)
-            .agg(F.sort_array(F.flatten(F.collect_list("times"))).alias("timestamps_ms"))
+            .agg(F.flatten(F.transform(pieces_in_order(), as_array)).alias("timestamps_ms"))
             .select("timestamps_ms", last.alias("max_timestamp_ms"))
         )
         return self._append_to("windows", records, AVRO, **avro_options(WINDOW_POINTS))

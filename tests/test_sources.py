@@ -1,5 +1,6 @@
 """Listings, batch tables and scratch data."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -7,10 +8,10 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.paths import relative_to
 from eventlens.session import run_concurrently, settings
-from eventlens.sources.batch_tables import AppendTable, KeyedTable, RollingTable
+from eventlens.sources.batch_tables import AppendTable, KeyedTable
 from eventlens.sources.file_access import split_uri
 from eventlens.sources.listing import list_files
-from eventlens.sources.scratch import scratch_path, scratch_scope, stage
+from eventlens.sources.scratch import RollingStage, scratch_path, scratch_scope, stage
 from eventlens.sources.sinks import write_parquet
 from eventlens.sources.storage import Storage
 from tests.support.files import Stopped, stopping_before_commit, write_files
@@ -57,9 +58,9 @@ def test_readers_never_see_an_unfinished_or_doubled_batch(spark, tmp_path):
     assert_rows(table().read(), [(0,), (1,)])
 
 
-def test_snapshots_bound_what_readers_of_a_keyed_table_merge(spark, tmp_path):
+def test_merges_bound_what_readers_of_a_keyed_table_merge(spark, tmp_path):
     schema = "key string, n int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], merge_after=2)
     for batch_id, rows in enumerate([[("a", 9), ("b", 9)], [("a", 8)], [("c", 7)], [("a", None)]]):
         table.upsert(tuples(spark, rows, schema), batch_id)
     assert_rows(table.read(), [("a", None), ("b", 9), ("c", 7)])
@@ -69,11 +70,42 @@ def test_snapshots_bound_what_readers_of_a_keyed_table_merge(spark, tmp_path):
     assert not any(old in file for old in superseded for file in table.read().inputFiles())
 
 
-def test_a_rolling_table_sheds_only_rows_known_to_have_expired(spark, tmp_path):
-    table = RollingTable(spark, str(tmp_path), "id bigint", snapshot_every=1)
-    for batch_id, oldest in enumerate([None, None, 1]):
+def test_a_table_sheds_only_rows_known_to_have_expired(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint", merge_after=1)
+    for batch_id, oldest in enumerate([None, None, 1, 1]):
         table.append(spark.range(batch_id, batch_id + 1), batch_id, F.col("id") < F.lit(oldest))
-    assert_rows(table.read(), [(1,), (2,)])
+    assert_rows(table.read(), [(1,), (2,), (3,)])
+
+
+def test_a_look_up_of_one_key_reads_a_small_part_of_the_table(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"])
+    table.upsert(spark.range(100_000).withColumn("n", -F.col("id")), 0)
+    assert table.versions_near(spark.range(7, 8)).count() < 100
+    found = table.look_up(spark.range(7, 8))
+    found.explain("formatted")
+    assert re.search(r"PushedFilters: .*EqualTo\(key_bucket", capsys.readouterr().out)
+    assert_rows(found, [(7, -7)])
+
+
+def test_a_long_history_takes_few_folders_and_old_ones_are_rarely_rewritten(spark, tmp_path):
+    def table():
+        return AppendTable(spark, str(tmp_path), "id bigint", merge_after=2)
+
+    for batch_id in range(17):
+        table().append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    table().pass_over(17)
+    assert_rows(table().read(), zip(range(17)))
+    folders = {int(re.search(r"commit_no=(\d+)", file)[1]) for file in table().read().inputFiles()}
+    assert folders == {8, 11, 14, 15, 16} and table().batch_ids == list(range(18))
+    assert max(mark.stat().st_size for mark in tmp_path.glob("_commits/*/0*")) < 60
+
+
+def test_a_rolling_stage_keeps_only_the_latest_state(spark):
+    next_state = RollingStage("state")
+    first = next_state(spark.range(3))
+    files = [Path(split_uri(file)[2]) for file in first.inputFiles()]
+    assert_rows(next_state(first.where("id > 0")), [(1,), (2,)])
+    assert not any(map(Path.exists, files))
 
 
 def test_scratch_data_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
