@@ -33,19 +33,28 @@ def top_level_texts(line: Column, keys: Sequence[str]) -> Column:
     return parse_json(line, ", ".join(f"`{key}` string" for key in (*keys, UNPARSED)))
 
 
+def exact_text(line: Column, key: str, value: Column) -> Column:
+    """``value``, the text that ``top_level_texts`` found at ``key``, with the sign of a ``-0``."""
+    return F.when(value == "0", _as_written(line, key)).otherwise(value)
+
+
 def whole_number(line: Column, key: str, value: Column) -> Column:
     """``value``, the text that ``top_level_texts`` found at ``key``, as a bigint cut toward zero.
 
-    Anything but a JSON number within 64 bits gives null. The parser passes fractions through a
-    double, so those few lines are read again with the number in quotes, keeping every digit.
+    Anything but a JSON number within 64 bits gives null.
     """
-    quoted = F.regexp_replace(line, rf'("\Q{key}\E"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
-    as_written = top_level_texts(quoted, [key])[key]
     return F.when(value.rlike(_INTEGER), value.try_cast("long")).when(
-        value.rlike(_NUMBER), let(as_written, _cut_toward_zero)
+        value.rlike(_NUMBER), let(_as_written(line, key), _cut_toward_zero)
     )
 
 
+def _as_written(line: Column, key: str) -> Column:
+    """The parser respells numbers, so a few lines are read again with the key's number in quotes."""
+    spellings = "".join(rf"(?:\Q{character}\E|\\u(?i:{ord(character):04x}))" for character in key)
+    quoted = F.regexp_replace(line, rf'("{spellings}"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+    return top_level_texts(quoted, [key])[key]
+
+
 def _cut_toward_zero(number: Column) -> Column:
     """Move the decimal point within the text, which is exact whatever the exponent."""
     sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, i) for i in range(1, 5))

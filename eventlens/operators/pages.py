@@ -38,17 +38,24 @@ def cogroup(
     ``time`` names a millisecond column that all inputs have. It then leads the order, and the
     pages of hot keys are numbered without sampling the data.
     """
-    if page_size <= 0:
-        raise ValueError(f"the page size must be positive, got {page_size}")
-    bags = list(inputs)
 
     def elements(bag: str) -> DataFrame:
         fields = [column for column in inputs[bag].columns if column not in (*keys, time)]
         element = F.struct(time, *fields) if time else F.struct(*fields)
         return inputs[bag].select(*keys, element.alias(bag))
 
+    return cogroup_elements(union_all(map(elements, inputs)), keys, time=time, page_size=page_size)
+
+
+def cogroup_elements(
+    elements: DataFrame, keys: Sequence[str], *, time: str | None = None, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """``cogroup`` for one input with a struct column per bag, of which each row sets one."""
+    if page_size <= 0:
+        raise ValueError(f"the page size must be positive, got {page_size}")
+    bags = [column for column in elements.columns if column not in keys]
     return isolate_hot_keys(
-        union_all(map(elements, bags)),
+        elements,
         keys,
         usual=lambda part: _cut_whole_bags(part, keys, bags, page_size),
         hot=lambda part: _fill_pages(_positions(part, keys, bags, time), keys, bags, page_size),

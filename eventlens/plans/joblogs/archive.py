@@ -15,6 +15,7 @@ from eventlens.sources.scratch import cached
 from eventlens.sources.sinks import avro_reader, avro_writer, by_folder, write_parquet, write_text
 from eventlens.sources.storage import Storage, require_paths
 from eventlens.sources.tables import no_rows
+from eventlens.sources.text_lines import with_leading_marks
 
 QUARANTINE_SCHEMA = "line_id bigint, raw_line string"
 
@@ -36,7 +37,8 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     folder, schema = f"{path}/lines", "day_start_ms bigint, raw_line string"
     if not any(name.startswith("day_start_ms=") for name in Storage(spark).names(folder)):
         return no_rows(spark, schema)
-    return spark.read.schema(schema).text(folder, lineSep="\n").select("day_start_ms", "raw_line")
+    scan = spark.read.schema(schema).text(folder, lineSep="\n")
+    return with_leading_marks(scan, "raw_line").select("day_start_ms", "raw_line")
 
 
 class MessageArchive:
@@ -63,7 +65,7 @@ class MessageArchive:
 
     def load(self, lines: DataFrame, batch_id: int) -> None:
         """Store one batch of raw lines; a batch that is loaded already is skipped."""
-        if batch_id not in self.batch_ids:
+        if batch_id not in self._log:
             with cached(_parsed(lines)) as batch:
                 self._commit(batch, batch_id)
 

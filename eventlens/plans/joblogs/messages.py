@@ -82,3 +82,22 @@ def split_messages(messages: DataFrame, keep: Sequence[str] = ()) -> SplitMessag
         creations.select(*keep, "job_id", "project_id", "timestamp_ms"),
         *(status_events(messages, kind, keep) for kind in STATUS_KINDS),
     )
+
+
+def tag_messages(messages: DataFrame) -> DataFrame:
+    """``split_messages(messages).tagged()`` from a single scan."""
+    branch = F.col("branch")
+    qualifies = {"creation": is_creation()} | {kind: is_event(kind) for kind in STATUS_KINDS}
+    names = (F.when(condition, name) for name, condition in qualifies.items())
+    return (
+        messages.where(has_job() & has_content())
+        .withColumn("branch", F.explode(F.array(*names)))
+        .where(branch.isNotNull())
+        .select(
+            "branch",
+            "job_id",
+            F.when(branch == "creation", F.col("project_id")).alias("project_id"),
+            "timestamp_ms",
+            F.coalesce(*(F.when(branch == k, F.col(k)) for k in STATUS_KINDS)).alias("status"),
+        )
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import let, once
-from eventlens.functions.json_text import UNPARSED, top_level_texts, whole_number
+from eventlens.functions.json_text import UNPARSED, exact_text, top_level_texts, whole_number
 from eventlens.plans.joblogs.messages import REQUEST, is_creation
 from eventlens.schemas import JOB_LOG_MESSAGE, field_names
 
@@ -30,7 +30,7 @@ def parse_lines(
     refusal = F.raise_error(F.concat_ws(" ", F.lit("malformed job log line:"), line))
 
     def message(texts: Column) -> Column:
-        values = {key: texts[key] for key in _KEYS}
+        values = {key: exact_text(line, key, texts[key]) for key in _KEYS}
         values["job_name"] = F.lit(None).cast("string")
         values["timestamp_ms"] = whole_number(line, "timestamp_ms", texts["timestamp_ms"])
         parsed = F.when(

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.avro_json import to_avro_json
-from eventlens.plans.joblogs.parsing import parse_lines, without_bulk
-from eventlens.plans.joblogs.summary import summarize_jobs
+from eventlens.operators.keyed import aggregate_by
+from eventlens.plans.joblogs.messages import has_content, has_job
+from eventlens.plans.joblogs.parsing import parse_lines
+from eventlens.plans.joblogs.summary import as_summaries, merged_facts, state_facts
 from eventlens.schemas import JOB_SUMMARY
 from eventlens.sources.scratch import stage
 from eventlens.sources.sinks import write_parquet, write_text
 from eventlens.sources.storage import require_paths
+from eventlens.sources.text_lines import with_leading_marks
 
 
 def summarize_log_files(
@@ -21,14 +24,32 @@ def summarize_log_files(
     lines. Without ``permissive``, a malformed line fails the job before the output is touched.
     """
     require_paths(input_path=input_path, output_path=output_path)
-    lines = spark.read.schema("raw_line string").text(input_path).select("*", "_metadata.file_path")
-    messages = stage(without_bulk(parse_lines(lines, permissive=permissive)), "messages")
-    malformed = messages.where("malformed").select("file_path", "raw_line")
+    lines = with_leading_marks(spark.read.schema("raw_line string").text(input_path), "raw_line")
+    reduced = stage(_states_and_malformed(parse_lines(lines, permissive=permissive)), "states")
+    malformed = reduced.where(~has_job()).select(F.inline(F.array_repeat("line", "copies")))
     write_parquet(malformed, f"{output_path}/quarantine")
-    write_parquet(summarize_jobs(messages), f"{output_path}/summaries")
+    summaries = as_summaries(reduced.where(has_job()).drop("line", "copies"))
+    write_parquet(summaries, f"{output_path}/summaries")
     return spark.read.parquet(f"{output_path}/summaries")
 
 
+def _states_and_malformed(messages: DataFrame) -> DataFrame:
+    """One aggregation gives each job's state, and each malformed ``line`` with its ``copies``.
+
+    Copies are counted per task, so that a flood of them is also written out again by many.
+    """
+    malformed = F.col("malformed")
+    facts = messages.where(malformed | (has_job() & has_content())).select(
+        "job_id",
+        *state_facts(),
+        F.when(malformed, F.struct("file_path", "raw_line")).alias("line"),
+        F.when(malformed, F.spark_partition_id()).alias("task"),
+    )
+    copies = F.count("*").alias("copies")
+    reduced = aggregate_by(facts, ["job_id", "line", "task"], *merged_facts(), copies).drop("task")
+    return reduced.withColumn("copies", F.when(~has_job(), F.col("copies")).cast("int"))
+
+
 def publish_as_json(summaries: DataFrame, output_path: str) -> DataFrame:
     """Write each summary as one line in Avro's JSON encoding; return ``job_id, json_text``."""
     text = to_avro_json(F.struct("*"), JOB_SUMMARY)

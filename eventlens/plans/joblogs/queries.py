@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from eventlens.functions.columns import comma_separated
 from eventlens.operators import keyed, pages
 from eventlens.plans.joblogs.archive import MessageArchive, archive_raw_lines, read_raw_lines
-from eventlens.plans.joblogs.messages import is_creation, split_messages, status_events
+from eventlens.plans.joblogs.messages import (
+    is_creation,
+    split_messages,
+    status_events,
+    tag_messages,
+)
 from eventlens.plans.joblogs.parsing import MESSAGE_COLUMNS, parse_lines
 from eventlens.plans.joblogs.publishing import publish_as_json, summarize_log_files
 from eventlens.plans.joblogs.quality import daily_log_quality
@@ -17,10 +22,16 @@ from eventlens.plans.joblogs.summary import (
     summarize_jobs,
 )
 from eventlens.plans.joblogs.summary_table import SummaryTable
-from eventlens.sources.scratch import scratch_path
+from eventlens.sources.scratch import scratch_path, stage
 from eventlens.sources.sinks import write_text
 from eventlens.sources.tables import read_table, spread
 
+_BAGS = {
+    "creations": "creation",
+    "job_statuses": "job_status",
+    "workflow_statuses": "workflow_status",
+}
+
 
 def parse_job_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line as a typed message, with the malformed ones marked."""
@@ -41,7 +52,7 @@ def workflow_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_job_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creations, job statuses and workflow statuses, each row named by its ``branch``."""
-    return split_messages(read_table(spark, data_dir, "job_messages")).tagged()
+    return tag_messages(read_table(spark, data_dir, "job_messages"))
 
 
 def key_by(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,28 +73,29 @@ def latest_workflow_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's creations and statuses side by side, in pages of ``TIME:TEXT`` elements."""
-    outputs = split_messages(read_table(spark, data_dir, "job_messages"))
-    bags = dict(zip(("creations", "job_statuses", "workflow_statuses"), outputs, strict=True))
+    tagged = stage(tag_messages(read_table(spark, data_dir, "job_messages")), "tagged")
+    element = F.struct("timestamp_ms", F.coalesce("project_id", "status").alias("text"))
+    elements = (F.when(F.col("branch") == name, element).alias(bag) for bag, name in _BAGS.items())
 
     def listed(bag: str) -> Column:
-        def spelled(element: Column) -> Column:
-            text = element["project_id" if bag == "creations" else "status"]
-            return F.concat_ws("", element["timestamp_ms"].cast("string"), F.lit(":"), text)
+        def spelled(value: Column) -> Column:
+            return F.concat_ws("", value["timestamp_ms"].cast("string"), F.lit(":"), value["text"])
 
         return comma_separated(F.transform(bag, spelled)).alias(bag)
 
-    return pages.cogroup(bags, ["job_id"], time="timestamp_ms").select(
+    paged = pages.cogroup_elements(tagged.select("job_id", *elements), ["job_id"], time="timestamp_ms")
+    return paged.select(
         "job_id",
         "page_no",
-        *(F.size(bag).cast("long").alias(f"n_{bag}") for bag in bags),
-        *map(listed, bags),
+        *(F.size(bag).cast("long").alias(f"n_{bag}") for bag in _BAGS),
+        *map(listed, _BAGS),
     )
 
 
 def merge_job_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job summaries joined from separate creations and latest statuses."""
-    creations, *statuses = split_messages(read_table(spark, data_dir, "job_messages"))
-    return flatten_summaries(merge_summaries(creations, *map(latest_statuses, statuses)))
+    """Job summaries joined from separate creations and statuses."""
+    outputs = split_messages(read_table(spark, data_dir, "job_messages"))
+    return flatten_summaries(merge_summaries(*outputs))
 
 
 def job_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ job with very many messages is reduced before the shuffle.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.keyed import aggregate_by, latest_by_key, union_all
@@ -63,11 +63,18 @@ def merge_summaries(
 def job_states(messages: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The state of each job in ``STATE_SCHEMA``, apart for each value of the ``within`` columns."""
     keys = ["job_id", *within]
-    facts = messages.where(has_job() & has_content()).select(
-        *keys, creation().alias("creation"), *(event(kind).alias(kind) for kind in STATUS_KINDS)
-    )
-    latest = (F.max(kind).alias(kind) for kind in STATUS_KINDS)
-    return aggregate_by(facts, keys, F.min("creation").alias("creation"), *latest)
+    facts = messages.where(has_job() & has_content()).select(*keys, *state_facts())
+    return aggregate_by(facts, keys, *merged_facts())
+
+
+def state_facts() -> list[Column]:
+    """What a single message adds to the state of its job."""
+    return [creation().alias("creation"), *(event(kind).alias(kind) for kind in STATUS_KINDS)]
+
+
+def merged_facts() -> list[Column]:
+    """The aggregates that turn ``state_facts`` into a state."""
+    return [F.min("creation").alias("creation"), *(F.max(k).alias(k) for k in STATUS_KINDS)]
 
 
 def as_summaries(states: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import ftplib
 import hashlib
+import io
 import posixpath
 import re
 import uuid
@@ -130,6 +131,12 @@ def open_seekable(uri: str) -> pa.NativeFile:
     return file_system.open_input_file(path)
 
 
+def open_decompressed(uri: str) -> io.BufferedReader:
+    """Open a stored file for reading from its start, unpacking it if its name ends like a codec's."""
+    file_system, path = _locate(uri)
+    return io.BufferedReader(file_system.open_input_stream(path))
+
+
 @contextmanager
 def replacing(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name, and give it its real name only once it is complete."""

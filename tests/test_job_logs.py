@@ -1,3 +1,4 @@
+import gzip
 import json
 from collections import Counter
 from decimal import Decimal
@@ -14,7 +15,14 @@ from eventlens.plans.joblogs.publishing import publish_as_json, summarize_log_fi
 from eventlens.plans.joblogs.summary import summarize_jobs
 from eventlens.plans.joblogs.summary_table import SummaryTable
 from tests.support.avro_bytes import read_container
-from tests.support.files import Stopped, data_files, snapshot, stopping_before_commit, text_lines
+from tests.support.files import (
+    Stopped,
+    data_files,
+    snapshot,
+    stopping_before_commit,
+    text_lines,
+    write_files,
+)
 from tests.support.tables import assert_rows, frame
 
 # Log lines made up for these tests, some of them deliberately corrupted.
@@ -212,3 +220,26 @@ def test_the_archive_adds_late_messages_to_old_days_exactly_once(spark, tmp_path
     assert_rows(archive.quarantined(), [(1, "{bad"), (4, "{worse")])
     files = [read_container(path.read_bytes()) for path in data_files(tmp_path / "messages")]
     assert Counter(row["line_id"] for file in files for row in file.records) == {0: 1, 2: 1, 3: 1}
+
+
+def test_rare_spellings_of_numbers_and_keys_are_kept_exactly(spark):
+    line = '{"job_id":-0,"project_id":0,"timestamp\\u005Fms":9007199254740993.5}'
+    parsed = parse_lines(lines_of(spark, line)).select("job_id", "project_id", "timestamp_ms")
+    assert_rows(parsed, [("-0", "0", 9007199254740993)])
+
+
+def test_archived_lines_keep_a_leading_byte_order_mark(spark, tmp_path):
+    days = [["\ufeffa", "a", "\ufeffa"], ["\ufeff\ufeffb"], ["\ufeff"], ["c", "\ufeffc"]]
+    rows = [(day * DAY_MS, text) for day, texts in enumerate(days) for text in texts]
+    lines = ({"line_id": 1, "received_ms": time, "raw_line": text} for time, text in rows)
+    archive_raw_lines(frame(spark, "job_log_lines", *lines).coalesce(1), f"{tmp_path}/a b")
+    assert_rows(read_raw_lines(spark, f"{tmp_path}/a b"), rows)
+
+
+def test_a_line_with_a_byte_order_mark_is_malformed_wherever_it_lies(spark, tmp_path):
+    content = f"\ufeff{ENDING}\r\n\ufeff{ENDING}\n{CREATION}".encode()
+    write_files(tmp_path / "logs", {"a.log": content, "b.log.gz": gzip.compress(content)})
+    summaries = summarize_log_files(spark, f"{tmp_path}/logs", f"{tmp_path}/out", permissive=True)
+    assert_rows(summaries.select("has_create", "workflow_status"), [(True, None)])
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert_rows(quarantine.select("raw_line"), [(f"\ufeff{ENDING}",)] * 4)

@@ -8,11 +8,13 @@ from eventlens.functions.times import MINUTE_MS
 from eventlens.operators.batches import pending_rows
 from eventlens.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from eventlens.operators.pages import group_values
+from eventlens.operators.windows import TWO_HOURS_HOURLY
 from eventlens.plans.joblogs import queries as joblogs
 from eventlens.plans.jobreports import queries as jobreports
 from eventlens.plans.jobreports.history import status_spells
 from eventlens.plans.records import queries as records
 from eventlens.plans.series import queries as series
+from eventlens.plans.series.points import as_array, window_pieces
 from eventlens.plans.sessions import queries as sessions
 from eventlens.session import settings
 from eventlens.sources.tables import read_table
@@ -37,6 +39,7 @@ def largest_share_of_a_task(rows):
 
 @each_query(
     joblogs.job_summary,
+    joblogs.merge_job_summary,
     joblogs.cogroup,
     jobreports.job_lifecycle_audit,
     jobreports.job_status_history,
@@ -45,7 +48,6 @@ def largest_share_of_a_task(rows):
     sessions.build_sessions,
     sessions.session_runs,
     sessions.session_gap_visits,
-    series.window_points,
 )
 def test_without_hot_keys_one_shuffle_is_enough(spark, tables, capsys, query):
     with settings(spark, {HOT_KEY_ROWS_SETTING: "1000000"}):
@@ -60,6 +62,21 @@ def test_work_on_single_rows_stays_in_the_scan(spark, tables, capsys, query):
     assert set(names) <= {"Scan", "ColumnarToRow", "Filter", "Project", "Generate", "Union"}
 
 
+def test_messages_are_split_and_cogrouped_from_one_scan_despite_a_hot_job(spark, tables, capsys):
+    assert operators(joblogs.split_job_logs(spark, tables.path), capsys).count("Scan") == 1
+    pages = joblogs.cogroup(spark, tables.path)
+    assert "Union" in operators(pages, capsys)
+    assert all("/tagged-" in file for file in pages.inputFiles())
+
+
+def test_a_crowded_window_is_counted_and_sorted_in_slices(spark, capsys):
+    points = spark.range(300_000).select((F.col("id") % 3600 * 1000).alias("timestamp_ms"))
+    pieces = window_pieces(points, TWO_HOURS_HOURLY, as_array)
+    assert pieces.select(F.max("n_points"), F.sum("n_points")).first() == (5040, 600_000)
+    first_shuffle = re.search(r"partial_(\w+)", plan(pieces, capsys))
+    assert first_shuffle[1] == "count"
+
+
 def test_filters_and_columns_reach_the_scan(spark, tables, capsys):
     events = plan(joblogs.job_status_events(spark, tables.path), capsys)
     assert "ReadSchema: struct<job_id:string,job_status:string,timestamp_ms:bigint>" in events
