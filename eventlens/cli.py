@@ -1,25 +1,30 @@
 """The command line. Every command reads ``--input`` and writes ``--output``."""
 
 import argparse
+import json
 import logging
 import re
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.avro_schema import Schema, resolve
 from eventlens.catalog import all_queries
 from eventlens.models.job_prediction import score_jobs, train_models
 from eventlens.operators.batches import of_ended_batches
 from eventlens.operators.windows import WindowGrid
 from eventlens.plans.avrofiles.compaction import compact_files
 from eventlens.plans.avrofiles.conversion import export_as_json, merge_files, sum_equal_records
+from eventlens.plans.avrofiles.salvage import salvage_files
 from eventlens.plans.joblogs.archive import MessageArchive
 from eventlens.plans.joblogs.publishing import summarize_log_files
 from eventlens.plans.joblogs.summary_table import SummaryTable
 from eventlens.plans.series.points import write_window_report
 from eventlens.plans.sessions.building import sessions_per_window
 from eventlens.plans.transfer.copying import transfer_pattern
+from eventlens.schemas import LEFT, LEFT_AND_RIGHT
 from eventlens.session import build_session
 from eventlens.sources.sinks import write_parquet
 from eventlens.sources.tables import TABLE_SCHEMAS
@@ -97,13 +102,13 @@ def _window_report(spark: SparkSession, options: Options) -> None:
 
 
 def _merge_avro(spark: SparkSession, options: Options) -> None:
-    """Merge the left and right records of the files matching a pattern into wide records."""
-    merge_files(spark, options.input, options.output, options.shards)
+    """Merge the files matching a pattern into wide records that nest each of their types."""
+    merge_files(spark, options.input, options.output, options.shards, _schema(options, LEFT_AND_RIGHT))
 
 
 def _sum_avro(spark: SparkSession, options: Options) -> None:
-    """Sum each group of equal left records in the files matching a pattern."""
-    sum_equal_records(spark, options.input, options.output)
+    """Sum each group of equal records in the files matching a pattern."""
+    sum_equal_records(spark, options.input, options.output, _schema(options, LEFT))
 
 
 def _export_avro(spark: SparkSession, options: Options) -> None:
@@ -116,9 +121,17 @@ def _compact_avro(spark: SparkSession, options: Options) -> None:
     compact_files(spark, options.input, options.output)
 
 
+def _salvage_avro(spark: SparkSession, options: Options) -> None:
+    """Recover the intact blocks of the damaged files among those matching a pattern."""
+    report = salvage_files(spark, options.input, f"{options.output}/files")
+    write_parquet(report, f"{options.output}/report")
+
+
 def _transfer(spark: SparkSession, options: Options) -> None:
     """Copy the files matching an ftp:// or stored pattern into a folder."""
     results = transfer_pattern(spark, options.input, options.output, resuming=options.resume)
+    if results.isEmpty():
+        raise SystemExit(f"no file matches {options.input}; the files of a folder are FOLDER/*")
     outcome = results["action" if options.resume else "status"]
     if n_left := results.where(outcome.isin("conflict", "failed")).count():
         raise SystemExit(f"{n_left} files were not copied; see the results in {options.output}")
@@ -142,8 +155,8 @@ def _stream(spark: SparkSession, options: Options) -> None:
 def _watch_avro(spark: SparkSession, options: Options) -> None:
     """Merge the Avro files matching a pattern into wide records as they land."""
     watcher = FolderWatcher(spark, options.input, f"{options.output}/arrivals")
-    job = AvroMerger(spark, options.output).start(watcher.arrivals())
-    _keep_running(job, options.once, watcher.poll)
+    job = AvroMerger(spark, options.output, _schema(options, LEFT_AND_RIGHT))
+    _keep_running(job.start(watcher.arrivals()), options.once, watcher.poll)
 
 
 def _keep_running(job: StreamingJob, once: bool, poll: Callable[[], None] = lambda: None) -> None:
@@ -158,6 +171,12 @@ def _table(spark: SparkSession, options: Options, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(options.input)
 
 
+def _schema(options: Options, default: Schema) -> Schema:
+    """The last of the schema files, which may use the types of those before it by name."""
+    schemas = [json.loads(path.read_text(encoding="utf-8")) for path in options.schema or []]
+    return resolve(schemas)[-1] if schemas else default
+
+
 def _grid(options: Options) -> WindowGrid:
     return WindowGrid(options.duration, options.period)
 
@@ -195,10 +214,20 @@ def _parser() -> argparse.ArgumentParser:
     )
     add_windows(command("window-sessions", _window_sessions), "48h")
     add_windows(command("window-report", _window_report), "2h")
-    command("merge-avro", _merge_avro).add_argument(
+    merge = command("merge-avro", _merge_avro)
+    merge.add_argument(
         "--shards", type=int, default=0, help="the number of output files; 0 is automatic"
     )
-    command("sum-avro", _sum_avro)
+    watch = command("watch-avro", _watch_avro)
+    for typed in (merge, watch, command("sum-avro", _sum_avro)):
+        typed.add_argument(
+            "--schema",
+            type=Path,
+            action="append",
+            metavar="FILE",
+            help="the .avsc file of the record; files of the types that it names go first",
+        )
+    command("salvage-avro", _salvage_avro)
     command("export-avro", _export_avro)
     command("compact-avro", _compact_avro)
     command("transfer", _transfer).add_argument(
@@ -210,6 +239,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--files-per-batch", type=int, default=1000, help="default: 1000")
     add_windows(stream, "2h")
-    for endless in (stream, command("watch-avro", _watch_avro)):
+    for endless in (stream, watch):
         endless.add_argument("--once", action="store_true", help="stop when the input is used up")
     return parser

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.paths import normalized
 from eventlens.plans.transfer.manifest import flag_conflicts, match_requests, sources_per_target
 from eventlens.plans.transfer.servers import Download, LiveServers, Servers
 from eventlens.schemas import TRANSFER_RESULT, field_names
@@ -63,11 +64,13 @@ def transfer(
 ) -> DataFrame:
     """Copy every requested file over its target; store and return one result per such pair.
 
-    The ``status`` is ``conflict`` for sources that share a target, of which none is copied,
-    ``failed`` with an ``error``, or ``copied`` with the size and SHA-256 of the written file.
+    The ``status`` is ``conflict`` for sources that share a target, however its path is spelled, of
+    which none is copied. Otherwise it is ``failed`` with an ``error``, or ``copied`` with the size
+    and SHA-256 of the written file.
     """
     require_paths(destination=destination, manifest_path=manifest_path)
-    plan = flag_conflicts(stage(_matches(requests, servers).drop("request_id").distinct(), "pairs"))
+    pairs = stage(_matches(requests, servers).drop("request_id").distinct(), "pairs")
+    plan = flag_conflicts(pairs, normalized("target_path"))
     conflicts = plan.where("conflict").withColumn("status", F.lit("conflict"))
     copies = copy_files(plan.where(~F.col("conflict")), servers, destination)
     results = copies.unionByName(conflicts, allowMissingColumns=True)
@@ -87,9 +90,10 @@ def resume(requests: DataFrame, servers: Servers, destination: str, log_path: st
     found = fingerprint_files(share_out(targets, F.col("listed_bytes")), destination, "target_path")
     earlier = stage(found.toDF("target_path", "earlier_bytes", "earlier_sha256"), "earlier")
 
-    plan = targets.join(earlier, "target_path", "left")
-    conflicts = plan.where(F.col("n_sources") > 1).withColumn("status", F.lit("conflict"))
-    copies = copy_files(plan.where(F.col("n_sources") == 1), servers, destination)
+    plan = flag_conflicts(targets, normalized("target_path")).join(earlier, "target_path", "left")
+    is_contested = F.col("conflict") | (F.col("n_sources") > 1)
+    conflicts = plan.where(is_contested).withColumn("status", F.lit("conflict"))
+    copies = copy_files(plan.where(~is_contested), servers, destination)
     replaced = (F.col("status") == "copied") & F.col("earlier_sha256").isNotNull()
     log = copies.unionByName(conflicts, allowMissingColumns=True).select(
         "target_path",

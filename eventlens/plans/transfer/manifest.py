@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions import paths
+from eventlens.functions.columns import ColumnOrName, as_column
 from eventlens.operators.keyed import aggregate_by, attach
 from eventlens.sources.scratch import stage
 from eventlens.sources.sinks import write_parquet
@@ -58,12 +59,12 @@ def match_requests(requests: DataFrame, listing: DataFrame, scheme: str = "ftp")
     )
 
 
-def flag_conflicts(matches: DataFrame) -> DataFrame:
-    """Add ``conflict``: whether different sources would be written to the row's target."""
-    source = F.struct(*SOURCE)
+def flag_conflicts(matches: DataFrame, target: ColumnOrName = "target_path") -> DataFrame:
+    """Add ``conflict``: whether different sources would be written to the row's ``target``."""
+    source, placed = F.struct(*SOURCE), matches.withColumn("_target", as_column(target))
     sources_differ = (F.min(source) != F.max(source)).alias("conflict")
-    contested = aggregate_by(matches, ["target_path"], sources_differ).where("conflict")
-    return attach(matches, contested, ["target_path"], "left").fillna({"conflict": False})
+    contested = aggregate_by(placed, ["_target"], sources_differ).where("conflict")
+    return attach(placed, contested, ["_target"], "left").fillna({"conflict": False}).drop("_target")
 
 
 def sources_per_target(matches: DataFrame) -> DataFrame:

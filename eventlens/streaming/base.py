@@ -1,5 +1,6 @@
 """What all streaming jobs have in common: starting, waiting and stopping."""
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import ClassVar, Self
@@ -14,15 +15,21 @@ from eventlens.sources.storage import require_paths
 
 IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
+_WATCH_SECONDS = 1
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+class RowsTooLate(RuntimeError):
+    """Input has come so far out of order that a job could no longer count it."""
+
+
 class StreamingJob(ABC):
     """One or more streaming queries that write below ``path``. Leaving a ``with`` stops them.
 
     The queries start with ``default_settings``, except those that the session sets itself. They
     keep state off the heap, checkpoint only its changes and save a lookup per write.
     ``waits_for_watermark`` tells whether output is held back until a batch after its input.
+    Waiting for a job raises ``RowsTooLate`` if it has had to drop rows.
     """
 
     waits_for_watermark: ClassVar[bool] = False
@@ -55,6 +62,7 @@ class StreamingJob(ABC):
         """Wait until all input that is there has been processed."""
         for query in self.queries:
             query.processAllAvailable()
+        self._refuse_late_rows()
 
     def finish(self) -> None:
         """Complete the output after the last input has arrived."""
@@ -62,14 +70,27 @@ class StreamingJob(ABC):
 
     def wait(self, seconds: float) -> bool:
         """Let the job run for a while; tell whether it still does, and raise if it has failed."""
-        shares = len(self.queries)
-        return shares > 0 and not any(q.awaitTermination(seconds / shares) for q in self.queries)
+        deadline = time.monotonic() + seconds
+        while self.queries and not any(q.awaitTermination(_WATCH_SECONDS) for q in self.queries):
+            self._refuse_late_rows()
+            if time.monotonic() >= deadline:
+                return True
+        return False
 
     def stop(self) -> None:
         """Stop all queries."""
         while self.queries:
             self.queries.pop().stop()
 
+    def _refuse_late_rows(self) -> None:
+        """Spark drops rows behind the watermark, and says so only in its recent progress."""
+        for progress in (report for query in self.queries for report in query.recentProgress):
+            if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                raise RowsTooLate(
+                    f"batch {progress.batchId} of {self.path} has rows behind the watermark, "
+                    "which were not counted; input must come in its order of arrival"
+                )
+
     def _run(self, name: str, writer: DataStreamWriter) -> Self:
         chosen = {key: self.spark.conf.get(key, v) for key, v in self.default_settings.items()}
         with settings(self.spark, chosen):
@@ -90,9 +111,10 @@ def each_batch_once(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.batch_ids:
+        if batch_id in table:
             drain(batch)
         else:
             write(batch, batch_id)
+            table.pass_over(batch_id)
 
     return rows.writeStream.foreachBatch(handle)

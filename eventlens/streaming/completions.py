@@ -1,5 +1,6 @@
 """Publishing run times as jobs end, by joining the stream of creations with that of ends."""
 
+import math
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from eventlens.functions.punctuality import USUAL_PUNCTUALITY, Punctuality
 from eventlens.functions.times import DAY_MS, WEEK_MS
 from eventlens.operators.keyed import thin_repeats
 from eventlens.plans.joblogs.messages import is_creation, is_final
+from eventlens.session import shuffle_partitions
+from eventlens.sources.storage import Storage
 from eventlens.streaming.base import IDLE_BATCHES, StreamingJob
 from eventlens.streaming.clock import interval, with_clock
 
@@ -38,25 +41,24 @@ class JobCompletions(StreamingJob):
         path: str,
         punctuality: Punctuality = USUAL_PUNCTUALITY,
         longest_run_ms: int = WEEK_MS,
-        salts: int = 4,
     ) -> None:
         super().__init__(spark, path)
-        self._punctuality, self._longest_run_ms, self._salts = punctuality, longest_run_ms, salts
+        self._punctuality, self._longest_run_ms = punctuality, longest_run_ms
 
     def start(self, rows: DataFrame) -> Self:
         """Begin to pair the messages of a stream."""
         messages = rows.where(self._punctuality.on_time() & (F.col("job_id") != ""))
-        time = F.col("timestamp_ms")
+        time, salts = F.col("timestamp_ms"), self.salts()
         creations = self._distinct(
             messages.where(is_creation()).select("job_id", "project_id", time.alias("created_ms")),
             "created",
-        ).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
+        ).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         ends = self._distinct(
             messages.where(is_final("workflow_status")).select(
                 "job_id", F.col("workflow_status").alias("outcome"), time.alias("ended_ms")
             ),
             "ended",
-        ).withColumn("salt", F.pmod(F.hash("ended_ms"), F.lit(self._salts)))
+        ).withColumn("salt", F.pmod(F.hash("ended_ms"), F.lit(salts)))
 
         # The clock range only tells Spark when to drop state. It has a day to spare, because
         # adding days to a timestamp depends on the session's time zone.
@@ -74,6 +76,17 @@ class JobCompletions(StreamingJob):
         """The pairs with their ``run_ms``."""
         return self.spark.read.schema(_SCHEMA).parquet(f"{self.path}/completions")
 
+    def salts(self) -> int:
+        """Chosen from the state partitions at the first start, and then fixed just as they are.
+
+        More salts shrink a hot job's share of a task but copy every creation more often. The sum
+        of both loads is least near the square root of the partitions.
+        """
+        storage, folder = Storage(self.spark), f"{self.path}/salts"
+        if not storage.names(folder):
+            storage.make_folder(f"{folder}/{math.ceil(2 * shuffle_partitions(self.spark) ** 0.5)}")
+        return int(storage.names(folder)[0])
+
     def _distinct(self, rows: DataFrame, moment: str) -> DataFrame:
         delay_ms = self._punctuality.watermark_delay_ms
         timed = with_clock(thin_repeats(rows), f"{moment}_ms", f"{moment}_at", delay_ms)

@@ -18,6 +18,8 @@ _PAIR = ["target_path", *SOURCE]
 _PAIR_SCHEMA = "target_path string, server string, source_path string"
 _HOLDING_SCHEMA = f"{_PAIR_SCHEMA}, modified_ms bigint, copied_bytes bigint, sha256 string"
 _FAILURE_SCHEMA = f"{_PAIR_SCHEMA}, error string"
+_FILE = [*SOURCE, "modified_ms", "file_bytes"]
+_RETRY_SCHEMA = "server string, source_path string, modified_ms bigint, file_bytes binary, due bigint"
 
 
 class Mirror(StreamingJob):
@@ -25,7 +27,7 @@ class Mirror(StreamingJob):
 
     Sources rank by ``modified_ms``, null lowest, then by server and path. A table records what
     each target holds. It is updated after the copies, so an interrupted batch just copies the
-    same winners again.
+    same winners again. A file that could not be written is kept and offered to the next batch.
     """
 
     def __init__(self, requests: DataFrame, destination: str, path: str) -> None:
@@ -34,6 +36,7 @@ class Mirror(StreamingJob):
         self._requests, self._destination = requests, destination
         self._holdings = KeyedTable(self.spark, f"{path}/targets", _HOLDING_SCHEMA, ["target_path"])
         self._failures = AppendTable(self.spark, f"{path}/failures", _FAILURE_SCHEMA)
+        self._retries = AppendTable(self.spark, f"{path}/retries", _RETRY_SCHEMA)
 
     def start(self, rows: DataFrame) -> Self:
         """Begin to mirror a stream of remote files with their ``file_bytes``."""
@@ -47,7 +50,9 @@ class Mirror(StreamingJob):
         """The files that could not be copied."""
         return self._failures.read()
 
-    def _mirror(self, files: DataFrame, batch_id: int) -> None:
+    def _mirror(self, arrived: DataFrame, batch_id: int) -> None:
+        due = F.col("due")
+        files = arrived.select(_FILE).union(self._retries.read().where(due == batch_id).select(_FILE))
         error = F.when(F.col("file_bytes").isNull(), "the download failed").alias("error")
         listing = files.select(*SOURCE, "modified_ms", error)
         with scratch_scope(self.spark):
@@ -57,6 +62,11 @@ class Mirror(StreamingJob):
 
             attempts = matches.select(*_PAIR, "error").union(copies.select(*_PAIR, "error"))
             self._failures.append(attempts.dropna(subset="error").distinct(), batch_id)
+            unwritten = copies.dropna(subset="error")
+            if not unwritten.isEmpty():
+                again = files.join(unwritten, SOURCE, "left_semi")
+                next_batch = F.lit(batch_id + 1).cast("long")
+                self._retries.append(again.withColumn("due", next_batch), batch_id, due < batch_id)
             written = copies.where(F.col("error").isNull())
             self._holdings.upsert(written.drop("status", "error"), batch_id)
 

@@ -1,3 +1,4 @@
+import json
 import time
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 from eventlens.cli import main
 from eventlens.functions.times import DAY_MS, MINUTE_MS, SECOND_MS
 from eventlens.plans.joblogs.summary_table import SummaryTable
-from eventlens.schemas import LEFT
+from eventlens.schemas import LEFT, record
 from eventlens.sources.sinks import read_avro
 from eventlens.streaming.sessions import CurrentSessions
 from tests.support.avro_bytes import container
@@ -62,6 +63,29 @@ def test_a_transfer_copies_what_it_can_and_fails_if_anything_is_left(tmp_path, r
     assert (tmp_path / "out/twin").read_bytes() == b"1"
 
 
+def test_a_transfer_that_matches_nothing_fails(tmp_path, run):
+    write_files(tmp_path, {"in/a": b"1"})
+    with pytest.raises(SystemExit, match="no file matches"):
+        run("transfer", source="in")
+
+
+def test_record_types_come_from_schema_files(spark, tmp_path, run):
+    price, wide = record("shop.Price", cents="int"), record("shop.Offer", price="Price")
+    schemas = {"price.avsc": json.dumps(price).encode(), "offer.avsc": json.dumps(wide).encode()}
+    write_files(tmp_path, schemas | {"in/a.avro": container(price, [{"cents": 3}] * 2)})
+    options = [f"--schema={tmp_path / name}" for name in schemas]
+    assert_rows(read_avro(spark, run("sum-avro", options[0], source="in/*") + "/records"), [(6,)])
+    merged = read_avro(spark, run("merge-avro", *options, source="in/*") + "/records")
+    assert_rows(merged.select("price.cents"), [(3,), (3,)])
+
+
+def test_salvage_avro(spark, tmp_path, run):
+    # A made-up file, cut off on purpose.
+    write_files(tmp_path, {"in/a.avro": container(LEFT, [{"left_value": 3}] * 7)[:-1]})
+    report = spark.read.parquet(run("salvage-avro", source="in/*") + "/report")
+    assert_rows(report.select("n_blocks", "n_records"), [(2, 6)])
+
+
 def test_a_stream_can_run_once(spark, tmp_path, run):
     frame(spark, "session_entries", ENTRY).write.parquet(f"{tmp_path}/in")
     output = run("stream", "sessions", "--once")

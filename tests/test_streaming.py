@@ -1,6 +1,7 @@
 """What streams emit while they run, and how they resume after a stop or a crash."""
 
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -15,8 +16,10 @@ from eventlens.plans.records.conversion import with_json_text
 from eventlens.plans.series.points import points_per_window
 from eventlens.plans.sessions.building import sessions_per_window
 from eventlens.schemas import JOB_LOG_MESSAGE, LEFT
+from eventlens.session import SHUFFLE_PARTITIONS, settings
 from eventlens.sources.tables import TABLE_SCHEMAS, read_table
 from eventlens.streaming.avro_inbox import AvroMerger, FolderWatcher
+from eventlens.streaming.base import RowsTooLate
 from eventlens.streaming.completions import JobCompletions
 from eventlens.streaming.joblogs import DistinctMessages, JobSummaries, LogSplitter
 from eventlens.streaming.mirror import Mirror
@@ -185,6 +188,35 @@ def test_a_mirror_never_puts_an_older_source_over_a_newer_one(spark, tmp_path):
     assert_rows(stream.job.failures().select("source_path"), [("/3/a",)])
 
 
+def test_a_mirror_tries_a_failed_write_again_with_the_next_batch(spark, tmp_path):
+    def make_job(session, path):
+        request = {"request_id": 1, "input_uri": "ftp://s/*", "output_dir": "out"}
+        return Mirror(frame(session, "transfer_requests", request), f"{tmp_path}/mirror", path)
+
+    obstacle = tmp_path / "mirror/out/a"
+    obstacle.mkdir(parents=True)
+    stream = Restarted(spark, tmp_path, "remote_files", make_job)
+    assert stream.send(dict(server="s", source_path="/a", file_bytes=b"1")).isEmpty()
+    assert stream.send(dict(server="s", source_path="/b", file_bytes=b"2")).count() == 1
+    obstacle.rmdir()
+    assert stream.send(dict(server="s", source_path="/c", file_bytes=b"3")).count() == 3
+    assert snapshot(tmp_path / "mirror") == {"out/a": b"1", "out/b": b"2", "out/c": b"3"}
+
+
+@pytest.mark.parametrize("job", [WindowedPoints, WindowedSessions])
+def test_a_row_on_time_whose_file_comes_out_of_order_is_not_lost_silently(spark, tmp_path, job):
+    stream = Restarted(spark, tmp_path, "session_entries", partial(job, grid=TWO_HOURS_HOURLY))
+    stream.send(entry(WEEK_MS, "opened", True))
+    with pytest.raises(RowsTooLate):
+        stream.send(entry(0, "a week behind", True))
+
+
+def test_the_salts_follow_the_state_partitions_of_the_first_start(spark, tmp_path):
+    with settings(spark, {SHUFFLE_PARTITIONS: "2500"}):
+        assert JobCompletions(spark, f"{tmp_path}/large").salts() == 100
+    assert [JobCompletions(spark, f"{tmp_path}/{n}").salts() for n in ("large", "small")] == [100, 4]
+
+
 def test_each_landed_avro_file_counts_once(spark, tmp_path):
     def land(files):
         write_files(tmp_path / "in", files)

@@ -88,3 +88,15 @@ def test_planning_reports_invalid_and_fruitless_requests(spark, tmp_path):
     plan_transfer(requests, server_with(spark, {"/a": b""}).listing(requests), str(tmp_path))
     report = spark.read.parquet(str(tmp_path)).select("request_id", "state")
     assert_rows(report, enumerate(["matched", "no_match", "invalid"]))
+
+
+@pytest.mark.parametrize(("job", "outcome"), [(transfer, "status"), (resume, "action")])
+def test_two_spellings_of_one_target_are_a_conflict(spark, tmp_path, job, outcome):
+    requests = requests_for(spark, ("ftp://s/1/*", "out"), ("ftp://s/2/*", "./out//"))
+    servers = server_with(spark, {"/1/a": b"1", "/2/a": b"2", "/2/b": b"3"})
+    results = job(requests, servers, f"{tmp_path}/to", f"{tmp_path}/log")
+    assert_rows(
+        results.select("target_path", outcome),
+        [("out/a", "conflict"), ("./out//a", "conflict"), ("./out//b", "copied")],
+    )
+    assert snapshot(tmp_path / "to") == {"out/b": b"3"}
