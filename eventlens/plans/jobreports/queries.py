@@ -6,6 +6,7 @@ from eventlens.plans.jobreports import health, history, lineage, outcomes, recur
 from eventlens.plans.jobreports.requests import request_details
 from eventlens.plans.jobreports.runs import job_runs
 from eventlens.plans.jobreports.snapshots import daily_status_counts
+from eventlens.plans.jobreports.usage import worker_hours
 from eventlens.sources.tables import read_table
 
 
@@ -18,6 +19,11 @@ def job_request_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_details(_messages(spark, data_dir))
 
 
+def project_worker_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's worker hours per day, and the part spent on failed or cancelled jobs."""
+    return worker_hours(_messages(spark, data_dir))
+
+
 def job_lifecycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs whose summary cannot be trusted, and why."""
     return health.lifecycle_audit(_messages(spark, data_dir))

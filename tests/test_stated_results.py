@@ -40,6 +40,7 @@ def test_merging_split_messages_gives_the_same_summaries(spark, tables):
     jobreports.job_lifecycle_audit,
     jobreports.stalled_jobs,
     jobreports.project_job_outcomes,
+    jobreports.project_worker_hours,
     jobreports.project_failure_windows,
     jobreports.job_concurrency_peaks,
     jobreports.job_failure_streaks,
