@@ -14,6 +14,7 @@ from eventlens.operators.keyed import aggregate_by, union_all
 from eventlens.sources.scratch import RollingStage, stage, stage_counted
 
 _ENDS = ("source", "target")
+_EDGES_PER_TASK = 1_000_000
 
 _logger = logging.getLogger(__name__)
 
@@ -27,14 +28,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     next_edges, merges = RollingStage("edges"), []
     edges = next_edges(_simplified(edges))
-    while not edges.isEmpty():
-        merged = stage(_merge_targets(edges, seed=len(merges)), "merges")
+    while n_edges := edges.count():
+        # The graph shrinks, and so do the tasks and files of a step.
+        tasks = edges.sparkSession.sparkContext.defaultParallelism + n_edges // _EDGES_PER_TASK
+        merged = stage(_merge_targets(edges, seed=len(merges)).coalesce(tasks), "merges")
         merges.append(merged)
         for end in _ENDS:
             joined = edges.join(merged.withColumnRenamed("node", end), end)
             edges = joined.drop(end).withColumnRenamed("component", end)
-        edges = next_edges(_simplified(edges))
-        _logger.info("the graph has been contracted %d times", len(merges))
+        edges = next_edges(_simplified(edges).coalesce(tasks))
+        _logger.info("step %d has contracted a graph of %d edges", len(merges), n_edges)
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
