@@ -70,6 +70,11 @@ def binary_runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def binary_rows(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one element of raw bytes."""
+    return binary_runs(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def dense_codes(values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Number the distinct values: each element's number, and the values in that order."""
     encoded = pc.dictionary_encode(values)

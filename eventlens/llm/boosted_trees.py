@@ -16,7 +16,7 @@ _ROWS_PER_TREE = 12_000
 
 
 class Tree(NamedTuple):
-    """A complete tree. Node ``n`` sends a row to ``2n + 2`` if its feature exceeds the threshold."""
+    """Node ``n`` sends a row to ``2n + 1``, or to ``2n + 2`` if it is above the threshold."""
 
     features: np.ndarray
     thresholds: np.ndarray
@@ -40,12 +40,13 @@ class BoostedTrees:
     def fit(cls, rows: np.ndarray, labels: np.ndarray, n_trees: int, depth: int, seed: int) -> Self:
         """Fit to a matrix with a row per label."""
         edges = np.quantile(rows, np.linspace(0, 1, _BINS), axis=0, method="lower").T
-        bins = np.array([np.searchsorted(e, v) for e, v in zip(edges, rows.T, strict=True)], np.uint8)
+        bins = np.array(list(map(np.searchsorted, edges, rows.T)), np.uint8)
         random, log_odds, trees = np.random.default_rng(seed), np.zeros(len(rows)), []
         for _ in range(n_trees):
             drawn = random.permutation(len(rows))[:_ROWS_PER_TREE]
             p = 1 / (1 + np.exp(-log_odds[drawn]))
-            trees.append(_grow(bins.take(drawn, axis=1), edges, labels[drawn] - p, p * (1 - p), depth))
+            residuals, curvature = labels[drawn] - p, p * (1 - p)
+            trees.append(_grow(bins.take(drawn, axis=1), edges, residuals, curvature, depth))
             log_odds += trees[-1].predict(rows)
         return cls(trees)
 
@@ -57,12 +58,13 @@ class BoostedTrees:
 def _grow(
     bins: np.ndarray, edges: np.ndarray, residuals: np.ndarray, curvature: np.ndarray, depth: int
 ) -> Tree:
-    """``bins`` has a row per feature. Every node of a level takes its split of the greatest gain."""
+    """``bins`` has a row per feature. Every node of a level takes its best split."""
     node, features, thresholds = np.zeros(len(residuals), np.intp), [], []
     for width in 2 ** np.arange(depth):
         cells = node * _BINS + bins
         g, h = (_left_sums(cells, values, width) for values in (residuals, curvature))
-        gain = g**2 / (h + _LEAF_PENALTY) + (g[..., -1:] - g) ** 2 / (h[..., -1:] - h + _LEAF_PENALTY)
+        g_right, h_right = g[..., -1:] - g, h[..., -1:] - h
+        gain = g**2 / (h + _LEAF_PENALTY) + g_right**2 / (h_right + _LEAF_PENALTY)
         feature, edge = np.divmod(gain.reshape(width, -1).argmax(axis=1), _BINS)
         features.append(feature)
         thresholds.append(edges[feature, edge])

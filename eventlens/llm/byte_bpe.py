@@ -63,7 +63,8 @@ class ByteTable:
         data, text_bounds = flat_bytes(texts)
         characters_begun = bounds_of((data & 0xC0) != 0x80)
         token_bounds = bounds_of(byte_sizes(self.tokens)[ids])
-        first, after = characters_begun[token_bounds[:-1] + 1] - 1, characters_begun[token_bounds[1:]]
+        first = characters_begun[token_bounds[:-1] + 1] - 1
+        after = characters_begun[token_bounds[1:]]
         earlier = np.repeat(characters_begun[text_bounds[:-1]], np.diff(bounds))
         return np.column_stack([first - earlier, after - earlier]).astype(ID_TYPE)
 

@@ -66,7 +66,7 @@ class PathSearch:
         return sum(share <= (1 - self.recall) / 2 for share in below)
 
     def first_level(self, sets: DataFrame) -> DataFrame:
-        """The members of each tree's first nodes, from ``set_id``, ``n_shingles`` and ``signature``.
+        """The members of the first nodes, from ``set_id``, ``n_shingles`` and ``signature``.
 
         Sets that are alone in a node are left out. So is a small node that another tree has too.
         """
@@ -84,8 +84,9 @@ class PathSearch:
             nodes.where(F.col("n_sets") > 1)
             .groupBy(F.when(small, F.col("content")).otherwise(F.col("node")), "node_weight")
             .agg(F.min("node").alias("node"))
+            .select("node", "node_weight")
         )
-        members = attach(placed.select("node", "set_id"), nodes.select("node", "node_weight"), ["node"])
+        members = attach(placed.select("node", "set_id"), nodes, ["node"])
         return stage(members.join(sets, "set_id"), "members")
 
     def blocks(self, first_level: DataFrame) -> DataFrame:
@@ -100,7 +101,8 @@ class PathSearch:
         Blocks of a leaf's main label never meet each other, so a flood of linked copies with a few
         strangers among them costs linear work.
         """
-        n_other, n_main = (F.ceil(F.col(f"{p}_weight") / self.block_size) for p in ("other", "main"))
+        n_main = F.ceil(F.col("main_weight") / self.block_size)
+        n_other = F.ceil(F.col("other_weight") / self.block_size)
         is_main, draw = F.col("label") == F.col("main_label"), F.xxhash64("node", "set_id")
         block = F.when(is_main, n_other + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_other))
         last = F.when(is_main, n_other).otherwise(n_other + n_main) - 1
@@ -129,7 +131,8 @@ class PathSearch:
             parents = large.withColumns({"parent": F.col("node"), "parent_pairs": F.col("pairs")})
             members = self._branch(parents, _BRANCHES)
             nodes = stage(_open_nodes(members), "nodes")
-            left = nodes.groupBy("parent").agg(F.sum(nodes.pairs / nodes.parent_pairs).alias("share"))
+            share = F.sum(F.col("pairs") / F.col("parent_pairs"))
+            left = nodes.groupBy("parent").agg(share.alias("share"))
             dense = stage(left.where(F.col("share") > _WORTHWHILE_SHARE).select("parent"), "dense")
             leaves += [level.where(~is_large), large.join(dense.toDF("node"), "node", "left_semi")]
             nodes = nodes.join(dense, "parent", "left_anti")

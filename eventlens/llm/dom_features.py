@@ -17,7 +17,11 @@ _NAMED, _IN_MAIN, _IN_ARTICLE = 1, 2, 3
 
 
 class Marks(NamedTuple):
-    """Per node: whether it lies in furniture, and how surely it, and the best of its page, do not."""
+    """What the markup says of each node.
+
+    ``certainty`` ranks the mark of content around it, from none (0) over a class name and a
+    ``main`` to an ``article``. ``best_certainty`` is the highest on its page, outside of furniture.
+    """
 
     in_furniture: np.ndarray
     certainty: np.ndarray

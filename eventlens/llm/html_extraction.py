@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.batches import Columns, binary_runs, flat_bytes, map_batches, measure, row_chunks
+from eventlens.llm.batches import Columns, binary_rows, flat_bytes, map_batches, measure, row_chunks
 from eventlens.llm.boosted_trees import BoostedTrees
 from eventlens.llm.documents import valid_text
 from eventlens.llm.dom import Kind, Nodes
@@ -68,7 +68,8 @@ class ArticleExtractor:
             return {"text": shared.value.main_texts(html.to_pylist())}
 
         text = measure(valid_text("html"), main_text, "text string")["text"].alias("text")
-        return pages.select("page_id", "url", text).withColumn("n_chars", F.length("text").cast("long"))
+        extracted = pages.select("page_id", "url", text)
+        return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
     def main_texts(self, pages: list[str]) -> list[str]:
         """The main text of each page."""
@@ -105,5 +106,4 @@ def consistent_choice(nodes: Nodes, log_odds: np.ndarray) -> list[bool]:
 def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for rows in row_chunks(batches, "html"):
         features, labels = labelled_nodes(Nodes.parse(rows["html"].to_pylist()))
-        bounds = np.arange(len(labels) + 1) * features.shape[1]
-        yield {"features": binary_runs(features.ravel(), bounds), "label": labels}
+        yield {"features": binary_rows(features), "label": labels}

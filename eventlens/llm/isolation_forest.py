@@ -31,8 +31,8 @@ class IsolationForest:
         """Grow each tree on its own random sample of ``rows``."""
         random, sample_size = np.random.default_rng(seed), min(sample_size, len(rows))
         shape = n_trees, 2 ** (math.ceil(math.log2(max(sample_size, 1))) + 1) - 1
-        bounds = np.full(shape, np.inf), np.full(shape, -np.inf)
-        forest = cls(np.zeros(shape, np.intp), np.zeros(shape), *bounds, np.zeros(shape), sample_size)
+        all_leaves = (np.full(shape, value) for value in (0, 0.0, np.inf, -np.inf, 0.0))
+        forest = cls(*all_leaves, sample_size)
         for tree in range(n_trees):
             forest._grow_node(tree, 0, rows[random.permutation(len(rows))[:sample_size]], random)
         return forest
@@ -53,7 +53,9 @@ class IsolationForest:
             row, tree, node = row[goes_on], tree[goes_on], node[goes_on]
         return 2.0 ** (-lengths / n_trees / max(_mean_depth(self.sample_size), 1))
 
-    def _grow_node(self, tree: int, node: int, rows: np.ndarray, random: np.random.Generator) -> None:
+    def _grow_node(
+        self, tree: int, node: int, rows: np.ndarray, random: np.random.Generator
+    ) -> None:
         varying = np.flatnonzero((rows != rows[:1]).any(axis=0))
         if not len(varying) or 2 * node + 1 >= self.feature.shape[1]:
             self.remaining[tree, node] = _mean_depth(len(rows))

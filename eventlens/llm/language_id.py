@@ -104,8 +104,9 @@ class LanguageIdentifier:
         usual = np.array([self.calibration.usual_bits.get(name, np.inf) for name in self.models])
         posteriors = _log_posteriors(entropies, lengths, self.calibration.temperature)
         too_many = bits > usual[best] + self.calibration.margin * _spread(lengths)
+        names = np.array(list(self.models), object)
         return {
-            "lang_pred": np.where(has_letter, np.array(list(self.models), object)[best], UNDETERMINED),
+            "lang_pred": np.where(has_letter, names[best], UNDETERMINED),
             "score": np.where(has_letter, np.exp(posteriors.max(axis=1)), 0.0),
             "cross_entropy": pa.array(bits, mask=~has_letter),
             "rejected": ~has_letter | too_many,
@@ -113,7 +114,11 @@ class LanguageIdentifier:
 
     def _verdict(self) -> Column:
         shared = SparkSession.active().sparkContext.broadcast(self)
-        return measure(valid_text(), lambda texts: shared.value.predict(texts), _VERDICT, _TEXT_CHUNK)
+
+        def predict(texts: pa.Array) -> Columns:
+            return shared.value.predict(texts)
+
+        return measure(valid_text(), predict, _VERDICT, _TEXT_CHUNK)
 
 
 def cross_entropies(models: Models, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +128,8 @@ def cross_entropies(models: Models, texts: pa.Array) -> tuple[np.ndarray, np.nda
         codes, distinct = dense_codes(ngrams)
         lengths += np.diff(bounds)
         for column, model in enumerate(models.values()):
-            bits[:, column] -= run_sums(np.log2(model.probabilities(distinct.to_numpy()))[codes], bounds)
+            costs = -np.log2(model.probabilities(distinct.to_numpy()))
+            bits[:, column] += run_sums(costs[codes], bounds)
     lengths = np.maximum(lengths, 1)
     return bits / lengths[:, None], lengths
 
@@ -143,7 +149,7 @@ def _log_posteriors(entropies: np.ndarray, lengths: np.ndarray, temperature: flo
 
 
 def _ngram_counts(labelled: DataFrame, max_ngrams: int) -> pa.Table:
-    """Per ``lang`` and ``ngram``, its count ``n`` in all texts and ``n_others`` in those not set aside."""
+    """Per ``lang`` and ``ngram``: ``n`` in all texts, and ``n_others`` in those not set aside."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in row_chunks(batches, limit=_TEXT_CHUNK):

@@ -50,7 +50,7 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 2, min_length: int =
 def _hashed_lines(rows: DataFrame, min_length: int) -> DataFrame:
     """The ``position`` and a 128-bit ``hash`` of each line whose key is long enough."""
     lines = rows.select("row", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    trimmed = lines.select("row", "position", once(F.btrim("line", F.lit(WHITE_SPACE))).alias("line"))
+    trimmed = lines.withColumn("line", once(F.btrim("line", F.lit(WHITE_SPACE))))
     digest = F.unhex(F.sha2(F.translate("line", ascii_uppercase, ascii_lowercase), 256))
     return trimmed.where(F.length("line") >= min_length).select(
         "row", "position", F.substring(digest, 1, 16).alias("hash")

@@ -28,6 +28,7 @@ from eventlens.llm.words import Words
 _TOKENS_PER_STEP = 1024
 _SLICES = 256
 _WEIGHTED_SLICE = "slice int, n_tokens bigint, sums binary"
+_TOTALS = "n_tokens bigint, pseudo_log_likelihood double"
 
 
 @dataclass(frozen=True)
@@ -74,13 +75,13 @@ class MaskedModel:
             logs, bounds = shared.value.log_probabilities(texts)
             return {"n_tokens": np.diff(bounds), "pseudo_log_likelihood": run_sums(logs, bounds)}
 
-        totals = measure(valid_text(), total, "n_tokens bigint, pseudo_log_likelihood double", TEXT_CHUNK)
+        totals = measure(valid_text(), total, _TOTALS, TEXT_CHUNK)
         scored = docs.select("doc_id", totals.alias("totals")).select("doc_id", "totals.*")
         mean = F.try_divide("pseudo_log_likelihood", "n_tokens")
         return scored.withColumn("pseudo_perplexity", F.exp(-mean))
 
     def log_probabilities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The natural log of each word's probability given its neighbours, and each text's bounds."""
+        """The log of each word's probability given its neighbours, and each text's bounds."""
         words = Words.of(texts)
         entries = self.vocabulary.look_up(words.distinct)
         contexts = self.network.contexts(entries.inputs[words.codes], words.bounds)

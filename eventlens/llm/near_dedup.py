@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.batches import (
     Columns,
-    binary_runs,
+    binary_rows,
     byte_sizes,
     flat_bytes,
     map_batches,
@@ -52,7 +52,8 @@ def near_duplicates(
     that id is kept, even if the row is repeated. A null id stays only in a component without other
     ids. A text that is null or has no word is linked with nothing. An empty table gives no rows.
     """
-    return _judge_rows(docs, width, search).select("row.doc_id", "n_shingles", "component_id", "kept")
+    rows = _judge_rows(docs, width, search)
+    return rows.select("row.doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(
@@ -66,18 +67,16 @@ def drop_near_duplicates(
 def _judge_rows(docs: DataFrame, width: int, search: PathSearch) -> DataFrame:
     texts = docs.select(row_key().alias("row"), valid_text().alias("text"))
     rows = stage(_sketches(texts, width), "sketches")
-    precedence = F.struct(F.isnull("row.doc_id").alias("unnamed"), "row", "number").alias("first")
-    least = F.min(F.struct(precedence, "n_shingles", "signature")).alias("least")
-    sets = rows.where(F.col("n_shingles") > 0).groupBy("fingerprint").agg(least)
-    sets = stage(sets.select("fingerprint", "least.*", sets.least.first.number.alias("set_id")), "sets")
+    sets = stage(_distinct_sets(rows), "sets")
+    labels = _labels(sets, texts, width, search)
 
-    linked = stage(sets.drop("signature").join(_labels(sets, texts, width, search), "set_id"), "linked")
+    linked = stage(sets.drop("signature").join(labels, "set_id"), "linked")
     winners = linked.groupBy("label").agg(F.min("first").alias("winner"))
     winners = attach(linked, winners, ["label"]).select("fingerprint", "winner")
     winners = sets.join(winners, "fingerprint", "left").select(
         "fingerprint", F.coalesce("winner", "first").alias("winner")
     )
-    winner = F.coalesce("winner", precedence)
+    winner = F.coalesce("winner", _precedence())
     return attach(rows, winners, ["fingerprint"], "left").select(
         "row",
         "n_shingles",
@@ -92,13 +91,25 @@ def _sketches(texts: DataFrame, width: int) -> DataFrame:
         return {
             "n_shingles": sets.sizes,
             "fingerprint": sets.fingerprints(),
-            "signature": binary_runs(sets.signatures().ravel(), np.arange(len(chunk) + 1) * N_TOKENS),
+            "signature": binary_rows(sets.signatures()),
         }
 
     sketched = texts.select("row", measure(F.col("text"), sketch, _SKETCH).alias("sketch"))
     return sketched.select("row", "sketch.*", F.monotonically_increasing_id().alias("number"))
 
 
+def _precedence() -> Column:
+    """The least of these stays. The row's ``number`` decides between repeated rows."""
+    return F.struct(F.isnull("row.doc_id").alias("unnamed"), "row", "number")
+
+
+def _distinct_sets(rows: DataFrame) -> DataFrame:
+    """Each non-empty set with its ``first`` row, whose number is its ``set_id``."""
+    least = F.min(F.struct(_precedence().alias("first"), "n_shingles", "signature")).alias("least")
+    sets = rows.where(F.col("n_shingles") > 0).groupBy("fingerprint").agg(least)
+    return sets.select("fingerprint", "least.*", F.col("least.first.number").alias("set_id"))
+
+
 def _labels(sets: DataFrame, texts: DataFrame, width: int, search: PathSearch) -> DataFrame:
     """The ``label`` of the component of each ``set_id`` that shares a node with another."""
     members = search.first_level(sets)
@@ -108,8 +119,9 @@ def _labels(sets: DataFrame, texts: DataFrame, width: int, search: PathSearch) -
     def merged(labels: DataFrame, groups: DataFrame) -> DataFrame:
         links = _confirmed_links(groups.join(texts, "set_id"), width, search.percent)
         components = connected_components(links).withColumnRenamed("node", "label")
-        relabelled = attach(labels, components, ["label"], "left")
-        return stage(relabelled.select("set_id", F.coalesce("component", "label").alias("label")), "labels")
+        joined = attach(labels, components, ["label"], "left")
+        relabelled = joined.select("set_id", F.coalesce("component", "label").alias("label"))
+        return stage(relabelled, "labels")
 
     labels = texts.select("set_id", F.col("set_id").alias("label"))
     labels = merged(labels, _nominated_pairs(search.blocks(members), search))
@@ -126,8 +138,8 @@ def _nominated_pairs(blocks: DataFrame, search: PathSearch) -> DataFrame:
         return set_id[likely], set_id[agreed.argmax(axis=1)[likely]]
 
     offers = _compare_signatures(blocks, closest, "set_id", "partner")
-    drawn = F.dense_rank().over(Window.partitionBy("set_id").orderBy(F.xxhash64("set_id", "partner")))
-    chosen = offers.withColumn("drawn", drawn).where(F.col("drawn") <= _NOMINEES)
+    by_lot = Window.partitionBy("set_id").orderBy(F.xxhash64("set_id", "partner"))
+    chosen = offers.withColumn("lot", F.dense_rank().over(by_lot)).where(F.col("lot") <= _NOMINEES)
     pairs = chosen.select(F.sort_array(F.array("set_id", "partner")).alias("pair")).distinct()
     groups = pairs.select(F.xxhash64("pair").alias("group"), F.explode("pair").alias("set_id"))
     return groups.withColumn("label", F.col("set_id"))
@@ -176,11 +188,12 @@ def _confirmed_links(members: DataFrame, width: int, percent: int) -> DataFrame:
             (labels, texts), bounds = lists.flatten().flatten(), lists.offsets.to_numpy()
             for span in spans(run_sums(byte_sizes(texts), bounds)):
                 first, after = bounds[span.start], bounds[span.stop]
-                sets, own = ShingleSets.of(texts[first:after], width), labels[first:after].to_numpy()
+                sets = ShingleSets.of(texts[first:after], width)
                 roots = [
                     start + roots_of(sets.between(start, end).links(percent))
                     for start, end in pairwise(bounds[span.start : span.stop + 1] - first)
                 ]
+                own = labels[first:after].to_numpy()
                 joined = own[np.concatenate(roots)]
                 yield {"source": own[own != joined], "target": joined[own != joined]}
 

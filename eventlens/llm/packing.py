@@ -15,7 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.batches import Columns, binary_runs, bounds_of, map_batches, owners_of, row_chunks
+from eventlens.llm.batches import (
+    Columns,
+    binary_runs,
+    bounds_of,
+    map_batches,
+    owners_of,
+    row_chunks,
+)
 from eventlens.llm.bin_evolution import Island
 from eventlens.llm.documents import id_and_text, unused_name
 from eventlens.llm.tokenizer import TEXT_CHUNK, BatchTokenizer
@@ -41,7 +48,7 @@ class Evolution:
 def cut_into_pieces(
     docs: DataFrame, tokenizer: BatchTokenizer, capacity: int, end_id: int
 ) -> DataFrame:
-    """Per piece: ``doc_id``, ``piece``, its ``start`` among the document's ids, ``length``, ``ids``.
+    """Per piece: ``doc_id``, ``piece``, its ``start`` in the document, ``length`` and ``ids``.
 
     A document is its ids and then ``end_id``, so a null or empty text is one piece of one id. All
     pieces but a document's last have ``capacity`` ids. Every row is cut, whatever its ``doc_id``.
@@ -123,7 +130,8 @@ def _best_packings(
         F.col("items.size").alias("sizes"),
     )
     for epoch in range(evolution.epochs):
-        population = _epoch(population.repartition(tasks, "shard", "island"), epoch, capacity, evolution)
+        islands = population.repartition(tasks, "shard", "island")
+        population = _epoch(islands, epoch, capacity, evolution)
     fittest = F.min(F.struct("cost", "bins"))["bins"].alias("bins")
     return population.groupBy("shard").agg(fittest)
 

@@ -6,6 +6,8 @@ These pages are only ever learned from. Their words mean nothing, as only length
 
 from random import Random
 
+_FILLER = ["word"] * 5 + ["longer"] * 4 + ["word,", "stop."]
+
 
 def practice_pages(count: int, seed: int) -> list[str]:
     """So many pages with clear markup."""
@@ -89,4 +91,4 @@ class _Layout:
 
     def _text(self, fewest: int, most: int) -> str:
         n_words = round(fewest * (most / fewest) ** self._random.random() ** 0.7)
-        return " ".join(self._random.choices(["word", "longer", "word,", "stop."], [5, 4, 1, 1], k=n_words))
+        return " ".join(self._random.choices(_FILLER, k=n_words))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.batches import Columns, binary_runs, flat_bytes, measure
+from eventlens.llm.batches import Columns, binary_rows, flat_bytes, measure
 from eventlens.llm.documents import valid_text
 from eventlens.llm.isolation_forest import IsolationForest
 from eventlens.llm.rule_statistics import count_rules
@@ -115,7 +115,7 @@ def _measure(texts: pa.Array) -> Columns:
     repetitive = 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words
     return counts | {
         "base_failed": (n_words < MIN_WORDS) | repetitive,
-        "features": binary_runs(ratios.ravel(), np.arange(len(texts) + 1) * len(_RATIOS)),
+        "features": binary_rows(ratios),
     }
 
 

@@ -78,7 +78,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once it has lost the lines that an earlier one holds."""
     cleaned = drop_shared_lines(read_corpus_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

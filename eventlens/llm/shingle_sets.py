@@ -33,7 +33,8 @@ class ShingleSets:
         words = Words.of(pc.ascii_lower(texts))
         n_words = np.diff(words.bounds)
         padding = np.where(n_words > 0, np.maximum(width - n_words, 0), 0)
-        stream = np.insert(hash_words(words.distinct)[words.codes], words.bounds[1:].repeat(padding), 0)
+        stream = hash_words(words.distinct)[words.codes]
+        stream = np.insert(stream, words.bounds[1:].repeat(padding), 0)
         bounds = bounds_of(np.maximum(n_words + padding - width + 1, 0))
         starts = np.arange(bounds[-1]) + (bounds_of(n_words + padding) - bounds)[owners_of(bounds)]
         hashes = np.zeros(len(starts), np.uint64)
@@ -74,7 +75,8 @@ class ShingleSets:
         """For every two sets, whether their intersection is at least ``percent`` of their union."""
         sizes, (codes, _) = self.sizes, dense_codes(self.hashes)
         shared = np.bincount(codes) > 1
-        rows, columns = owners_of(self.bounds)[shared[codes]], bounds_of(shared)[codes[shared[codes]]]
+        rows = owners_of(self.bounds)[shared[codes]]
+        columns = bounds_of(shared)[codes[shared[codes]]]
         common, width = np.zeros((len(sizes),) * 2, np.int64), _CELLS_AT_ONCE // len(sizes)
         for first in range(0, shared.sum(), width):
             inside = (first <= columns) & (columns < first + width)

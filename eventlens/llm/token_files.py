@@ -19,7 +19,7 @@ import math
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, count, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -184,21 +184,23 @@ def _staged_type(n_symbols: int) -> np.dtype:
 def _id_counts(plain: DataFrame, n_symbols: int) -> np.ndarray:
     """How often each id occurs. What is collected is no larger than the vocabulary."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         totals = np.zeros(n_symbols, np.int64)
         for block in (value for batch in batches for value in batch["ids"]):
             ids = np.frombuffer(block.as_buffer(), _staged_type(n_symbols))
             totals += np.bincount(ids, minlength=n_symbols)
         yield {"id": np.flatnonzero(totals), "n": totals[totals > 0]}
 
-    partial = map_batches(plain.select("ids"), count, "id bigint, n bigint")
+    partial = map_batches(plain.select("ids"), tally, "id bigint, n bigint")
     found = partial.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(n_symbols, np.int64)
     counts[found["id"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 
-def _write_blocks(plain: DataFrame, table: FrequencyTable, n_symbols: int, folder: str) -> DataFrame:
+def _write_blocks(
+    plain: DataFrame, table: FrequencyTable, n_symbols: int, folder: str
+) -> DataFrame:
     """Write each run of consecutive blocks that a task reads as one file, and list the blocks.
 
     A file's name and content depend only on its blocks, and it appears only when whole, so a
@@ -207,18 +209,17 @@ def _write_blocks(plain: DataFrame, table: FrequencyTable, n_symbols: int, folde
     shared = plain.sparkSession.sparkContext.broadcast(table)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        rows = enumerate(row for batch in batches for row in batch.to_pylist())
-        n_read = 0
-        for (part, lead), run in groupby(rows, lambda r: (r[1]["part"], r[1]["number"] - r[0])):
-            name, listed = f"{part:07d}-{lead + n_read:07d}.rans", []
+        rows, n_read = (row for batch in batches for row in batch.to_pylist()), count()
+        for _, run in groupby(rows, lambda row: (row["part"], row["number"] - next(n_read))):
+            first = next(run)
+            name, listed = f"{first['part']:07d}-{first['number']:07d}.rans", []
             with replacing(below(folder, name)) as file:
-                for _, row in run:
+                for row in chain([first], run):
                     ids = np.frombuffer(row["ids"], _staged_type(n_symbols))
                     block = Block(np.array(row["doc_ids"], np.int64), np.array(row["lengths"]), ids)
                     offset, first_id = file.tell(), next(iter(row["doc_ids"]), None)
                     size = file.write(encode_block(block, shared.value))
                     listed.append((name, offset, size, first_id, len(ids)))
-            n_read += len(listed)
             yield dict(zip(names, map(list, zip(*listed, strict=True)), strict=True))
 
     names = "file", "offset", "size", "first_doc_id", "n_tokens"
@@ -232,4 +233,5 @@ def _with_starts(blocks: DataFrame) -> DataFrame:
     before_file = F.sum("in_file").over(Window.orderBy("file")) - F.col("in_file")
     within = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("offset"))
     files = totals.select("file", before_file.alias("start"))
-    return blocks.join(files, "file").withColumn("start", F.col("start") + within - F.col("n_tokens"))
+    start = F.col("start") + within - F.col("n_tokens")
+    return blocks.join(files, "file").withColumn("start", start)

@@ -95,7 +95,8 @@ class Vocabulary:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for rows in row_chunks(batches, limit=2 * TEXT_CHUNK):
         words = Words.of(rows["text"])
-        yield {"word": words.distinct, "shape": _shapes(words.distinct), "n": np.bincount(words.codes)}
+        counts = np.bincount(words.codes)
+        yield {"word": words.distinct, "shape": _shapes(words.distinct), "n": counts}
 
 
 def _shapes(words: pa.Array) -> np.ndarray:
@@ -105,7 +106,7 @@ def _shapes(words: pa.Array) -> np.ndarray:
 
 
 def _byte_pairs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each two adjacent bytes of each word between spaces, as one number, and each word's bounds."""
+    """The pairs of adjacent bytes of the words, each between spaces, and each word's bounds."""
     data, bounds = flat_bytes(words)
     spaced = np.insert(data, bounds, _EDGE).astype(np.int32)
     return 256 * spaced[:-1] + spaced[1:], bounds + np.arange(len(bounds))

@@ -75,7 +75,9 @@ class WindowNetwork:
         )
         return np.concatenate(parts, axis=None, dtype=self.weights.dtype) / len(classes)
 
-    def trained(self, steps: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> tuple[Self, int]:
+    def trained(
+        self, steps: Iterable[tuple[np.ndarray, np.ndarray]], rate: float
+    ) -> tuple[Self, int]:
         """A copy after one step of Adam per batch of contexts and classes, and the tokens seen."""
         network, n_tokens = replace(self, weights=self.weights.copy()), 0
         (mean, square), (fast, slow) = np.zeros((2, len(self.weights)), np.float32), _ADAM_DECAYS

@@ -52,7 +52,7 @@ def test_forgetting_words_changes_no_ids(tokenizer, monkeypatch):
 def test_the_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, corpus, corpus_texts):
     lines = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    other = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    other = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def expected(doc_id, text):
         ids = np.array(other.encode_ordinary(text), ID_TYPE)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from eventlens.llm.exact_dedup import build_directory, drop_exact_duplicates, exact_duplicates
 from eventlens.llm.queries import exact_duplicate_groups
 from tests.llm.corpus import ODD_ROWS, documents, prose, stated
-from tests.support.tables import assert_rows
+from tests.support.tables import assert_rows, tuples
 
 
 def test_the_groups_are_those_that_sql_states(spark, corpus):
@@ -42,7 +42,7 @@ def test_a_flood_of_copies_is_shared_among_the_owners(spark, tmp_path):
 
 def test_doubling_splits_only_the_overfull_buckets(spark):
     crowded, sparse = range(0, 2**58, 2**50), range(2**61, 2**62, 2**59)
-    entries = spark.createDataFrame([(key, "") for key in (*crowded, *sparse)], "key long, text string")
+    entries = tuples(spark, [(key, "") for key in (*crowded, *sparse)], "key long, text string")
     directory = build_directory(entries, bucket_bytes=2**20)
     widths = dict(directory.slots.groupBy("bucket").count().collect())
     assert directory.depth == 7 and sum(widths.values()) == 2**7

@@ -15,6 +15,7 @@ from tests.llm.corpus import documents, prose, sample_rows
 from tests.support.tables import assert_rows
 
 FIRST, SECOND = (" ".join(prose(seed, 60).split()) for seed in (1, 2))
+SCRAPS = [*"<>/&#;![-x '", "<p>", "</p>", "<li>", "<div", "<svg>", "</svg>"]
 
 # A made-up page with every kind of furniture.
 CROWDED_PAGE = f"""<!DOCTYPE html><html><head><title>Site</title><style>p {{}}</style></head>
@@ -79,7 +80,7 @@ def test_odd_pages_have_defined_texts(spark, extractor):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/&#;![-x '", "<p>", "</p>", "<li>", "<div", "<svg>", "</svg>"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_text_parses_into_one_tree(parts):
     nodes = Nodes.parse(["".join(parts)])
     assert nodes.end[0] == len(nodes.kind) and (nodes.end <= nodes.end[nodes.parent]).all()

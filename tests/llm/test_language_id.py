@@ -24,7 +24,8 @@ def trained_on(text):
 
 
 def plain_ngrams(text):
-    letters = " " * (ORDER - 1) + "".join(word + " " for word in re.findall(r"[^\W\d_]+", text.lower()))
+    words = re.findall(r"[^\W\d_]+", text.lower())
+    letters = " " * (ORDER - 1) + "".join(word + " " for word in words)
     return [letters[i : i + ORDER] for i in range(len(letters) - ORDER + 1)]
 
 

@@ -52,13 +52,14 @@ def test_the_shares_of_each_class_add_up_to_at_most_one(model, sample):
 
 def test_training_improves_the_prediction_of_unseen_documents(model, sample):
     unseen = pa.array([text for _, text in sample[:100]])
-    by_counts = replace(model, network=WindowNetwork.untrained(N_INPUTS, model.vocabulary.class_counts, 0))
-    assert model.log_probabilities(unseen)[0].mean() > by_counts.log_probabilities(unseen)[0].mean() + 0.3
+    untrained = WindowNetwork.untrained(N_INPUTS, model.vocabulary.class_counts, seed=0)
+    by_counts, _ = replace(model, network=untrained).log_probabilities(unseen)
+    assert model.log_probabilities(unseen)[0].mean() > by_counts.mean() + 0.3
 
 
 def test_shuffled_words_and_gibberish_score_worse(spark, model, sample):
     rng, rows = random.Random(0), []
-    texts = [text for _, text in sample[:100] if text.count(". ") > 15 and len(set(text.split())) > 99]
+    texts = [t for _, t in sample[:100] if t.count(". ") > 15 and len(set(t.split())) > 99]
     for text in texts:
         shuffled = " ".join(rng.sample(text.split(), len(text.split())))
         rows += [text, shuffled, "".join(rng.sample(text, len(text)))]
@@ -82,6 +83,8 @@ def test_every_word_of_odd_rows_is_scored(spark, corpus, corpus_texts):
     scored = pseudo_likelihood_scores(spark, corpus)
     counted = [(doc_id, len(text.encode().split())) for doc_id, text in corpus_texts]
     assert_rows(
-        scored.selectExpr("doc_id", "n_tokens", "sign(pseudo_log_likelihood)", "pseudo_perplexity > 1"),
+        scored.selectExpr(
+            "doc_id", "n_tokens", "sign(pseudo_log_likelihood)", "pseudo_perplexity > 1"
+        ),
         [(doc_id, n, -1.0, True) if n else (doc_id, 0, 0.0, None) for doc_id, n in counted],
     )

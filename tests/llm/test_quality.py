@@ -32,7 +32,8 @@ def plain_counts(text):
 @given(st.lists(st.lists(st.sampled_from(["a ", "b ", "a\n", *"é#🙂\n\r\x0c\xa0"])).map("".join)))
 def test_the_counts_are_those_of_plain_python(texts):
     counts = count_rules(pa.array(["skipped", *texts])[1:])
-    assert list(zip(*(counts[name] for name in COUNTS), strict=True)) == list(map(plain_counts, texts))
+    per_text = zip(*(counts[name] for name in COUNTS), strict=True)
+    assert list(per_text) == list(map(plain_counts, texts))
 
 
 def test_every_document_gets_its_counts_and_base_verdict(spark, corpus, corpus_texts):
