@@ -110,14 +110,15 @@ def original_name(schema: Schema) -> str:
 
 
 def as_record(schema: Schema) -> Schema:
-    """A record as it is, and any other type as the field ``value`` of one. The encoding is equal."""
+    """A record as it is, and any other type as the field ``value`` of one with equal encoding."""
     if kind(schema) == "record":
         return schema
-    return {"type": "record", "name": "eventlens.Row", "fields": [{"name": "value", "type": schema}]}
+    fields = [{"name": "value", "type": schema}]
+    return {"type": "record", "name": "eventlens.Row", "fields": fields}
 
 
 def spark_form(schema: Schema) -> Schema:
-    """A schema with the same encoding whose fields have their ``column_names``, and at least one."""
+    """The same encoding, with fields named by ``column_names`` and no record without fields."""
     schema = with_parts(schema, spark_form)
     if kind(schema) != "record":
         return schema

@@ -103,7 +103,8 @@ def _window_report(spark: SparkSession, options: Options) -> None:
 
 def _merge_avro(spark: SparkSession, options: Options) -> None:
     """Merge the files matching a pattern into wide records that nest each of their types."""
-    merge_files(spark, options.input, options.output, options.shards, _schema(options, LEFT_AND_RIGHT))
+    wide = _schema(options, LEFT_AND_RIGHT)
+    merge_files(spark, options.input, options.output, options.shards, wide)
 
 
 def _sum_avro(spark: SparkSession, options: Options) -> None:

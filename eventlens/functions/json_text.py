@@ -49,7 +49,7 @@ def whole_number(line: Column, key: str, value: Column) -> Column:
 
 
 def _as_written(line: Column, key: str) -> Column:
-    """The parser respells numbers, so a few lines are read again with the key's number in quotes."""
+    """The parser respells numbers, so a few lines are read again with this one in quotes."""
     spellings = "".join(rf"(?:\Q{character}\E|\\u(?i:{ord(character):04x}))" for character in key)
     quoted = F.regexp_replace(line, rf'("{spellings}"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
     return top_level_texts(quoted, [key])[key]

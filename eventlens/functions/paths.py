@@ -56,4 +56,5 @@ def fits_pattern(path: ColumnOrName, pattern: ColumnOrName) -> Column:
 def scanned_path(uri: Column) -> Column:
     """The ``_metadata.file_path`` of a scan without its escapes, as a listing would spell it."""
     unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.replace(F.when(uri.contains("%"), unescaped).otherwise(uri), F.lit(":///"), F.lit(":/"))
+    path = F.when(uri.contains("%"), unescaped).otherwise(uri)
+    return F.replace(path, F.lit(":///"), F.lit(":/"))

@@ -51,8 +51,8 @@ def _unlinked_sparse_states(links: DataFrame) -> DataFrame:
     rank = F.struct(F.count("*").alias("links"), F.xxhash64("state").alias("lot"), "state")
     ranks = pairs.groupBy("state").agg(F.when(F.max("is_entered"), rank).alias("rank")).dropna()
     seen_by = pairs.select("state", F.explode(F.array("state", "neighbour")).alias("viewer"))
-    lowest = seen_by.join(ranks, "state").groupBy("viewer").agg(F.min("rank")["state"].alias("state"))
-    return lowest.where(F.col("viewer") == F.col("state")).select("state")
+    lowest = seen_by.join(ranks, "state").groupBy("viewer").agg(F.min("rank").alias("rank"))
+    return lowest.where(F.col("viewer") == F.col("rank.state")).select("rank.state")
 
 
 def _bypass(links: DataFrame, exits: DataFrame) -> DataFrame:

@@ -111,7 +111,8 @@ def _rewrite(folder: AvroFolder, output_path: str, file_bytes: int, target: _Tar
     group = f"{first['record_name']}-{_digest(first['signature'])}"
     path = f"{output_path}/{group}/schema-{_digest(first['reader_json'])}"
     finite = folder.schema(*readers) if is_recursive(target.schema) else target.schema
-    records = folder.values(readers, finite).select("value.*" if kind(finite) == "record" else "value")
+    values = folder.values(readers, finite)
+    records = values.select("value.*" if kind(finite) == "record" else "value")
     n_files = 1 + target.total("size_bytes") // file_bytes
     spark, form = records.sparkSession, spark_form(as_record(finite))
     written = path if form == target.schema else scratch_path(spark, "avro-stand-ins")

@@ -50,9 +50,9 @@ def salvage_files(
         F.sum(_run_bytes()).alias("block_bytes"),
     )
     headers = runs.where(F.col("start") == 0).select("file_path", "record_name", "header_bytes")
-    lost = F.col("size_bytes") - F.col("header_bytes") - F.col("block_bytes")
+    lost = (F.col("size_bytes") - F.col("header_bytes") - F.col("block_bytes")).alias("lost_bytes")
     report = damaged.join(headers, "file_path", "left").join(totals, "file_path", "left").fillna(0)
-    return report.select("file_path", "record_name", "n_blocks", "n_records", lost.alias("lost_bytes"))
+    return report.select("file_path", "record_name", "n_blocks", "n_records", lost)
 
 
 def _framed_runs(ranges: Iterator[Row]) -> Iterator[Row]:
@@ -80,13 +80,13 @@ def _good_runs(runs: DataFrame) -> DataFrame:
 
 
 def _excerpts(runs: DataFrame, folder: str) -> DataFrame:
-    """Write each run as a file, and read it back: whether it is ``sound``, and its ``n_records``."""
+    """Write each run as a file and read it back: whether it is ``sound``, and its ``n_records``."""
     named = runs.select("file_path", "start", "blocks", _run_name().alias("excerpt"))
     schema = f"{named.schema.toDDL()}, size_bytes bigint, modified_ms bigint"
     written = map_rows(share_out(named, _run_bytes()), partial(_write_runs, folder), schema)
     written = stage(written, "excerpts")
-    catalog = catalog_files(written.select(written.excerpt.alias("file_path"), *written.columns[-2:]))
-    verdicts = catalog.select(
+    files = written.select(F.col("excerpt").alias("file_path"), "size_bytes", "modified_ms")
+    verdicts = catalog_files(files).select(
         F.col("file_path").alias("excerpt"), F.isnull("damage").alias("sound"), "n_records"
     )
     return written.join(verdicts, "excerpt")

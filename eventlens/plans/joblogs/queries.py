@@ -75,7 +75,7 @@ def cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's creations and statuses side by side, in pages of ``TIME:TEXT`` elements."""
     tagged = stage(tag_messages(read_table(spark, data_dir, "job_messages")), "tagged")
     element = F.struct("timestamp_ms", F.coalesce("project_id", "status").alias("text"))
-    elements = (F.when(F.col("branch") == name, element).alias(bag) for bag, name in _BAGS.items())
+    bags = (F.when(F.col("branch") == name, element).alias(bag) for bag, name in _BAGS.items())
 
     def listed(bag: str) -> Column:
         def spelled(value: Column) -> Column:
@@ -83,7 +83,7 @@ def cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
 
         return comma_separated(F.transform(bag, spelled)).alias(bag)
 
-    paged = pages.cogroup_elements(tagged.select("job_id", *elements), ["job_id"], time="timestamp_ms")
+    paged = pages.cogroup_elements(tagged.select("job_id", *bags), ["job_id"], time="timestamp_ms")
     return paged.select(
         "job_id",
         "page_no",

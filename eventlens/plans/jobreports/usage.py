@@ -21,7 +21,8 @@ def worker_hours(messages: DataFrame) -> DataFrame:
     runs = job_runs(plausible, with_request=True).where(F.col("run_ms") > 0)
     days = F.sequence(floor_div("start_ms", DAY_MS), floor_div(F.col("end_ms") - 1, DAY_MS))
     day_start, n_workers = F.col("day") * DAY_MS, F.col("n_workers")
-    run_ms = F.least("end_ms", F.try_add(day_start, F.lit(DAY_MS))) - F.greatest("start_ms", day_start)
+    day_end = F.try_add(day_start, F.lit(DAY_MS))
+    run_ms = F.least("end_ms", day_end) - F.greatest("start_ms", day_start)
     hours = F.when(n_workers >= 0, n_workers * (run_ms / HOUR_MS))
     wasted = F.when(F.col("outcome").isin(FAILED, CANCELLED), hours)
     return (

@@ -41,7 +41,7 @@ def points_per_window(points: DataFrame, grid: WindowGrid) -> DataFrame:
 
 
 def listed_points(points: DataFrame, grid: WindowGrid, *, ordered: bool = False) -> DataFrame:
-    """``points_per_window`` with ``n_points`` and the times as text, on request sorted by window."""
+    """``points_per_window`` with ``n_points`` and the times as text, on request in order."""
     pieces = window_pieces(points, grid, _as_text)
     placed = pieces.repartitionByRange(WINDOW) if ordered else pieces
     times = F.array_join(pieces_in_order(), ",").alias("timestamps_ms")

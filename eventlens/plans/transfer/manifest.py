@@ -64,7 +64,8 @@ def flag_conflicts(matches: DataFrame, target: ColumnOrName = "target_path") ->
     source, placed = F.struct(*SOURCE), matches.withColumn("_target", as_column(target))
     sources_differ = (F.min(source) != F.max(source)).alias("conflict")
     contested = aggregate_by(placed, ["_target"], sources_differ).where("conflict")
-    return attach(placed, contested, ["_target"], "left").fillna({"conflict": False}).drop("_target")
+    flagged = attach(placed, contested, ["_target"], "left")
+    return flagged.fillna({"conflict": False}).drop("_target")
 
 
 def sources_per_target(matches: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ class Container:
             raise DamagedFile(f"unknown codec {self.codec}")
 
     def blocks(self, start: int, end: int) -> Iterator[Block]:
-        """The blocks that begin in ``[start, end)``, which must follow each other without a fault."""
+        """The blocks that begin in ``[start, end)``, all of which must be sound."""
         position = next(self._after_markers(start, end), end)
         while position < min(end, self.size):
             block = self._block_at(position)

@@ -30,6 +30,8 @@ from eventlens.sources.tasks import Row, map_rows
 
 _NO_FIELDS = {"type": "record", "name": "eventlens.Skipped", "fields": []}
 _LITERAL_PATHS = {"__globPaths__": "false"}
+_SPLIT_SIZE_SETTINGS = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SOURCE_SCHEMA = "file_path string, read_path string, n_records bigint"
 
 
@@ -148,22 +150,22 @@ def _with_surplus_bytes(spark: SparkSession, sources: Sequence[Source]) -> set[s
     shares = named.repartition(spark.sparkContext.defaultParallelism)
     written = map_rows(shares, write_probes, f"{_SOURCE_SCHEMA}, size bigint").collect()
     probes, largest = [Source(*row[:-1]) for row in written], str(max(row.size for row in written))
-    unsplit = {f"spark.sql.files.{key}": largest for key in ("maxPartitionBytes", "openCostInBytes")}
-    with settings(spark, unsplit):
+    with settings(spark, dict.fromkeys(_SPLIT_SIZE_SETTINGS, largest)):
         return {probe.file_path for probe in set(probes) - set(skippable(spark, probes))}
 
 
-def _scan(spark: SparkSession, sources: Sequence[Source], schema: Schema, tolerant: bool) -> DataFrame:
+def _scan(
+    spark: SparkSession, sources: Sequence[Source], schema: Schema, tolerant: bool
+) -> DataFrame:
     """Each record's ``read_path``, its ``value``, and the ``start`` and ``end`` of its split."""
     form = spark_form(as_record(resolve(schema, logical_types=False)))
     columns = spark_type(form)
-    value = (F.struct(*columns.names) if kind(schema) == "record" else F.col("value")).alias("value")
+    value = F.struct(*columns.names).alias("value") if kind(schema) == "record" else "value"
     if not sources:
         return no_rows(spark, columns).select(F.lit("").alias("read_path"), value)
     reader = spark.read.format(AVRO).schema(columns)
     reader.options(avroSchema=to_json(form), ignoreCorruptFiles=tolerant, **_LITERAL_PATHS)
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+    with settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
         records = reader.load([source.read_path for source in sources])
     origin = records.metadataColumn("_metadata")
     return records.select(

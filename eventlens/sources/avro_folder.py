@@ -102,7 +102,7 @@ class AvroFolder:
         return self._readings[reader].schema
 
     def values(self, readers: Iterable[str], schema: Schema) -> DataFrame:
-        """The ``file_path`` and ``value`` of the sound files' records, read as a schema that fits."""
+        """The ``file_path`` and ``value`` of the sound files' records, read as ``schema``."""
         sources = (source for reader in readers for source in self._readings[reader].sources)
         sound = [source for source in sources if source.file_path in self._sound]
         return read_values(self._spark, Reading(schema, sound))
@@ -115,7 +115,8 @@ class AvroFolder:
         rows = framed.where("n_records > 0").select("file_path", "n_records", "needs_copy", digest)
         files = {Source(row.file_path, row.file_path, row.n_records): row for row in rows.collect()}
         copies = readable_copies(self._spark, [file for file in files if files[file].needs_copy])
-        copy_of, groups = {copy.file_path: copy for copy in copies}, {r: [] for r in readers.values()}
+        copy_of = {copy.file_path: copy for copy in copies}
+        groups = {reader: [] for reader in readers.values()}
         for file, row in sorted(files.items()):
             groups[readers[row.digest]].append(copy_of.get(file.file_path, file))
         return groups

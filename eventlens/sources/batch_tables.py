@@ -95,7 +95,7 @@ class BatchTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need, for a retention job to expire."""
-        names = [name for name in Storage(self._spark).names(self._path) if name.startswith(_COMMIT)]
+        names = [n for n in Storage(self._spark).names(self._path) if n.startswith(_COMMIT)]
         needed = self._folders([*self._log.tiers, [self._log.number]])
         return sorted({f"{self._path}/{name}" for name in names} - set(needed))
 
@@ -106,7 +106,8 @@ class BatchTable:
         folders = self._folders(self._log.tiers[:n_tiers])
         if not folders:
             return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*folders)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*folders)
 
     def _add(self, rows: DataFrame, batch_id: int, prune: Callable[[DataFrame], DataFrame]) -> None:
         if batch_id in self:
@@ -164,8 +165,8 @@ class KeyedTable(BatchTable):
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``wanted``."""
-        versions = self.versions_near(wanted).join(wanted.select(self._keys), self._keys, "left_semi")
-        return self._newest(versions.drop(_BUCKET))
+        versions = self.versions_near(wanted).drop(_BUCKET)
+        return self._newest(versions.join(wanted.select(self._keys), self._keys, "left_semi"))
 
     def versions_near(self, wanted: DataFrame) -> DataFrame:
         """All that a look-up reads: the stored rows in the buckets of the wanted keys."""

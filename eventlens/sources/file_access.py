@@ -132,7 +132,7 @@ def open_seekable(uri: str) -> pa.NativeFile:
 
 
 def open_decompressed(uri: str) -> io.BufferedReader:
-    """Open a stored file for reading from its start, unpacking it if its name ends like a codec's."""
+    """Open a stored file at its start, unpacking it if its extension is that of a codec."""
     file_system, path = _locate(uri)
     return io.BufferedReader(file_system.open_input_stream(path))
 

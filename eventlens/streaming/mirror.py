@@ -19,7 +19,9 @@ _PAIR_SCHEMA = "target_path string, server string, source_path string"
 _HOLDING_SCHEMA = f"{_PAIR_SCHEMA}, modified_ms bigint, copied_bytes bigint, sha256 string"
 _FAILURE_SCHEMA = f"{_PAIR_SCHEMA}, error string"
 _FILE = [*SOURCE, "modified_ms", "file_bytes"]
-_RETRY_SCHEMA = "server string, source_path string, modified_ms bigint, file_bytes binary, due bigint"
+_RETRY_SCHEMA = (
+    "server string, source_path string, modified_ms bigint, file_bytes binary, due bigint"
+)
 
 
 class Mirror(StreamingJob):
@@ -52,7 +54,8 @@ class Mirror(StreamingJob):
 
     def _mirror(self, arrived: DataFrame, batch_id: int) -> None:
         due = F.col("due")
-        files = arrived.select(_FILE).union(self._retries.read().where(due == batch_id).select(_FILE))
+        waiting = self._retries.read().where(due == batch_id)
+        files = arrived.select(_FILE).union(waiting.select(_FILE))
         error = F.when(F.col("file_bytes").isNull(), "the download failed").alias("error")
         listing = files.select(*SOURCE, "modified_ms", error)
         with scratch_scope(self.spark):

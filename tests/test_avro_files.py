@@ -303,15 +303,16 @@ def chain(*values):
     return {"left_value": values[0], "next": rest}
 
 
-LEAF = {"children": []}
+CASED = record("Left", left_value="int", Left_Value="string")
+CHAIN = record("Left", left_value="int", next=["null", "Left"])
+TREE = record("Node", children={"type": "array", "items": "Node"})
+NUMBERS = record("Numbers", whole=["int", "long"], real=["null", "float", "double"])
+NARROW = {"whole": {"int": 1}, "real": {"float": 1.5}}
 UNUSUAL = {
-    "cased": (record("Left", left_value="int", Left_Value="string"), [dict(left_value=1, Left_Value="x")]),
-    "chain": (record("Left", left_value="int", next=["null", "Left"]), [chain(2), chain(*range(3, 9))]),
-    "tree": (record("Node", children={"type": "array", "items": "Node"}), [{"children": [LEAF] * 2}]),
-    "numbers": (
-        record("Numbers", whole=["int", "long"], real=["null", "float", "double"]),
-        [{"whole": {"int": 1}, "real": {"float": 1.5}}, {"whole": {"long": 1}, "real": {"double": 1.5}}],
-    ),
+    "cased": (CASED, [{"left_value": 1, "Left_Value": "x"}]),
+    "chain": (CHAIN, [chain(2), chain(*range(3, 9))]),
+    "tree": (TREE, [{"children": [{"children": []}] * 2}]),
+    "numbers": (NUMBERS, [NARROW, {"whole": {"long": 1}, "real": {"double": 1.5}}]),
     "fieldless": (record("Nothing"), [{}, {}]),
     "texts": ("string", ["a"]),
 }
@@ -392,8 +393,8 @@ def test_salvage_of_the_samples(spark, tables, listed, sound):
 def test_salvage_keeps_the_good_blocks_around_bad_ones(spark, tmp_path):
     bad = [block(2, b"\2"), block(1, b"\2\4"), block(1, b"\2\2")[:3] + SYNC]
     good = [block(2, encode(n, "int") * 2) for n in range(4)]
-    mixed = b"".join(a + b for a, b in zip(good, [*bad, b"cut"], strict=True))
-    pattern = inbox(tmp_path, mixed=header(LEFT) + mixed, sound=lefts(9), headless=header(LEFT)[:-1])
+    mixed = header(LEFT) + b"".join(a + b for a, b in zip(good, [*bad, b"cut"], strict=True))
+    pattern = inbox(tmp_path, mixed=mixed, sound=lefts(9), headless=header(LEFT)[:-1])
     sources = snapshot(tmp_path / "in")
     for split_bytes in (50, 10_000):
         report = salvage_files(spark, pattern, f"{tmp_path}/out", split_bytes).drop("file_path")

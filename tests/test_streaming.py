@@ -214,7 +214,8 @@ def test_a_row_on_time_whose_file_comes_out_of_order_is_not_lost_silently(spark,
 def test_the_salts_follow_the_state_partitions_of_the_first_start(spark, tmp_path):
     with settings(spark, {SHUFFLE_PARTITIONS: "2500"}):
         assert JobCompletions(spark, f"{tmp_path}/large").salts() == 100
-    assert [JobCompletions(spark, f"{tmp_path}/{n}").salts() for n in ("large", "small")] == [100, 4]
+    assert JobCompletions(spark, f"{tmp_path}/large").salts() == 100
+    assert JobCompletions(spark, f"{tmp_path}/small").salts() == 4
 
 
 def test_each_landed_avro_file_counts_once(spark, tmp_path):
