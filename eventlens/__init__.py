@@ -1,3 +1,3 @@
-"""Job-log, session, time-series, Avro and file-transfer jobs for Apache Spark."""
+"""Job-log, session, time-series, Avro, file-transfer and corpus jobs for Apache Spark."""
 
 __version__ = "0.1.0"

@@ -226,7 +226,7 @@ def test_window_completeness(run):
 
 
 def test_transfer_audit(run):
-    sources = dict.fromkeys(["/a/same", "/a/cut", "/a/longer", "/a/new", "/a/twin", "/b/twin"], b"ab")
+    sources = dict.fromkeys("/a/same /a/cut /a/longer /a/new /a/twin /b/twin".split(), b"ab")
     targets = {"same": b"ab", "cut": b"", "longer": b"abc", "lost": b"x", "stray": b"x"}
     audit = run(
         transfer.transfer_audit,
