@@ -3,7 +3,7 @@
 Each word in turn is masked and predicted from its neighbours on both sides, and the logs of these
 probabilities are summed (Salazar et al., "Masked language model scoring", ACL 2020).
 
-The model is trained on the corpus itself, in rounds that together cover every word once. In a round
+The model is trained on the corpus itself, in phases that together cover every word once. In a phase
 each task trains its own copy of the network, and a shuffle averages the copies slice by slice
 (McDonald, Hall and Mann, "Distributed training strategies for the structured perceptron", 2010).
 """
@@ -43,24 +43,24 @@ class MaskedModel:
         cls,
         docs: DataFrame,
         vocabulary_size: int = 2**18,
-        rounds: int = 4,
+        phases: int = 4,
         learning_rate: float = 0.02,
         seed: int = 0,
     ) -> Self:
         """Count and train on the whole ``text`` of every row.
 
-        Each round takes twice as many rows as the one before, so the copies are averaged most
+        Each phase takes twice as many rows as the one before, so the copies are averaged most
         often while they still change fast. The weights depend on how the rows are partitioned.
-        Only the model reaches the driver, and ``vocabulary_size`` bounds it.
+        Only the model is collected, and ``vocabulary_size`` bounds it.
         """
         texts = docs.select(valid_text().alias("text"))
         vocabulary = Vocabulary.count(texts, vocabulary_size)
         shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
         network = WindowNetwork.untrained(N_INPUTS, vocabulary.class_counts, seed)
-        lot = F.pmod(F.xxhash64("text"), F.lit(2**rounds - 1)) + 1
-        for number in range(rounds):
+        lot = F.pmod(F.xxhash64("text"), F.lit(2**phases - 1)) + 1
+        for number in range(phases):
             share = texts.where(F.shiftright(lot, number) == 1)
-            network = _train_round(share, shared, network, learning_rate / 2**number)
+            network = _train_phase(share, shared, network, learning_rate / 2**number)
         return cls(vocabulary, network)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ class MaskedModel:
         return logs, words.bounds
 
 
-def _train_round(
+def _train_phase(
     texts: DataFrame, vocabulary: Broadcast, network: WindowNetwork, rate: float
 ) -> WindowNetwork:
     """The mean of the tasks' trained copies, weighted by the tokens that each has seen."""
