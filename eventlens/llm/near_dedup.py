@@ -30,6 +30,7 @@ from eventlens.llm.batches import (
 )
 from eventlens.llm.chosen_paths import PathSearch
 from eventlens.llm.documents import one_row_per_key, row_key, valid_text
+from eventlens.llm.selection import perhaps_among
 from eventlens.llm.shingle_sets import N_TOKENS, TOKEN_TYPE, ShingleSets, agreements, roots_of
 from eventlens.operators.graph import connected_components
 from eventlens.operators.keyed import attach
@@ -113,8 +114,9 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 def _labels(sets: DataFrame, texts: DataFrame, width: int, search: PathSearch) -> DataFrame:
     """The ``label`` of the component of each ``set_id`` that shares a node with another."""
     members = search.first_level(sets)
-    wanted = sets.select("set_id", "first.row").join(members, "set_id", "left_semi")
-    texts = stage(attach(texts, wanted, ["row"]).drop("row").dropDuplicates(["set_id"]), "texts")
+    wanted = stage(sets.select("set_id", "first.row").join(members, "set_id", "semi"), "wanted")
+    texts = perhaps_among(texts, wanted, "row").join(wanted, "row").drop("row")
+    texts = stage(texts.dropDuplicates(["set_id"]), "texts")
 
     def merged(labels: DataFrame, groups: DataFrame) -> DataFrame:
         links = _confirmed_links(groups.join(texts, "set_id"), width, search.percent)

@@ -1,9 +1,11 @@
-"""Choosing a bounded number of rows for a model, without sending many more to one task."""
+"""Choosing some rows of a large table without moving all the others."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ACCURACY = 10_000
+# A bitmap has at most this many words of 64 bits, so it can be broadcast.
+_BITMAP_WORDS = 2**22
 
 
 def first_rows(rows: DataFrame, limit: int, rank: Column, *ties: str) -> DataFrame:
@@ -16,3 +18,17 @@ def first_rows(rows: DataFrame, limit: int, rank: Column, *ties: str) -> DataFra
     rank = rank.cast("double")
     (cutoff,) = rows.select(F.percentile_approx(rank, share, _ACCURACY)).first()
     return rows.where(rank <= F.lit(cutoff)).orderBy(rank, *ties).limit(limit)
+
+
+def perhaps_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Without a shuffle, all rows whose ``key`` is in ``wanted``, and a few others.
+
+    Each wanted key sets one bit of a bitmap, which lets one in 64 of the others pass. With many
+    millions of keys it lets more pass, so a join has to follow in any case.
+    """
+    n_words = min(max(wanted.count(), 1), _BITMAP_WORDS)
+    word, bit = F.pmod(F.xxhash64(key), F.lit(n_words)), F.pmod(F.hash(key), F.lit(64))
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(flag).alias("flags"))
+    is_set = (word == bitmap["word"]) & (F.bit_get(bitmap["flags"], bit) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
