@@ -199,6 +199,7 @@ def _confirmed_links(members: DataFrame, width: int, percent: int) -> DataFrame:
                 joined = own[np.concatenate(roots)]
                 yield {"source": own[own != joined], "target": joined[own != joined]}
 
-    spread = members.repartition(shuffle_partitions(members.sparkSession), "group")
+    # Groups differ in size a hundredfold. Ranges, unlike hashes, give each task equally many rows.
+    spread = members.repartitionByRange(shuffle_partitions(members.sparkSession), "group")
     groups = spread.groupBy("group").agg(F.collect_list(F.struct("label", "text")).alias("members"))
     return map_batches(groups.select("members"), confirm, "source bigint, target bigint")
