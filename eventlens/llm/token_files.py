@@ -43,7 +43,7 @@ _HEADER = struct.Struct("<4s4I")
 _CHECKSUM = struct.Struct("<I")
 _SECTION_TYPES = np.dtype("<i8"), np.dtype("<u4"), STATE_TYPE, WORD_TYPE
 
-# A staged block is one row of a megabyte or two, so Parquet has to handle few rows at a time.
+# A staged block is one row of a few megabytes, so Parquet has to handle few rows at a time.
 _WIDE_ROWS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.parquet.columnarReaderBatchSize": "4",

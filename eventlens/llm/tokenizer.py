@@ -4,10 +4,9 @@ Token ids travel as binary values of little-endian unsigned 32-bit integers, whi
 slices and hashes without looking at single ids.
 """
 
-import json
 import os
 from functools import cached_property
-from itertools import batched, chain, islice
+from itertools import batched, chain
 from pathlib import Path
 from typing import Self
 
@@ -21,14 +20,12 @@ from eventlens.llm.batches import binary_runs, bounds_of, byte_sizes, dense_code
 ID_TYPE = np.dtype("<u4")
 
 # Bytes of text per call of ``encode``: the more, the more often its words repeat.
-TEXT_CHUNK = 2**21
+TEXT_CHUNK = 2**22
 
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_WORD_BYTES = 48
-_WORDS_PER_TEXT = 64
-_TEXTS_PER_CALL = 256
-_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
-_PUNCTUATION = np.isin(np.arange(256), list(b'!"#$%&()*,-./:;?'))
+_MEMORY_BYTES = 24 * 2**20
+_WORDS_PER_CALL = 256
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PROBE = "It's a well-known.name(x), Élan.\nThen  12 more \n\nend"
 
 
 class BatchTokenizer:
@@ -40,17 +37,18 @@ class BatchTokenizer:
     """
 
     def __init__(self, definition: str, specials_as_text: bool = False) -> None:
-        if '"ByteLevel"' not in json.dumps(json.loads(definition)["pre_tokenizer"]):
-            raise ValueError("only byte-level tokenizers are supported")
         self._definition = definition
         self._specials_as_text = specials_as_text
-        self._known: dict[bytes, bytes] = {}
+        self._memory = _WordMemory()
 
     @classmethod
     def load(cls, name: str, folder: str | None = None, specials_as_text: bool = False) -> Self:
         """Read a ``tokenizers`` file from ``folder``, by default the one in ``TOKENIZER_DIR``."""
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
-        return cls(path.read_text(encoding="utf-8"), specials_as_text)
+        tokenizer = cls(path.read_text(encoding="utf-8"), specials_as_text)
+        if tokenizer.encode(pa.array([_PROBE]))[0].tolist() != tokenizer._encode_any([_PROBE])[0]:
+            raise ValueError(f"{name} does not split texts into words in the usual way")
+        return tokenizer
 
     def __reduce__(self) -> tuple:
         """Only the definition is sent to the tasks."""
@@ -73,7 +71,7 @@ class BatchTokenizer:
         data, text_bounds = flat_bytes(texts)
         word_bounds = _word_bounds(data, text_bounds)
         codes, words = dense_codes(binary_runs(data, word_bounds))
-        id_bytes, id_bounds = flat_bytes(self._recall(words).take(codes))
+        id_bytes, id_bounds = flat_bytes(self._recall(words.cast(pa.large_string())).take(codes))
         bounds = id_bounds[np.searchsorted(word_bounds, text_bounds)] // ID_TYPE.itemsize
         ids = id_bytes.view(ID_TYPE)
         if end_id is None:
@@ -81,61 +79,90 @@ class BatchTokenizer:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of each word, from memory where possible."""
-        keys = words.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._known.get, keys), object, len(keys))
-        missing = np.flatnonzero(np.equal(encoded, None))
-        new = words.take(missing).cast(pa.large_string())
-        plain = pc.match_substring_regex(new, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        for chosen, encode in ((plain, self._encode_together), (~plain, self._encode_apart)):
-            ids, bounds = encode(new.filter(chosen).to_numpy(zero_copy_only=False).tolist())
-            encoded[missing[chosen]] = binary_runs(ids, bounds).to_numpy(zero_copy_only=False)
-
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words tend to have come first.
-            self._known = dict(islice(self._known.items(), 2 * _REMEMBERED_WORDS // 3))
-        short = missing[byte_sizes(new) <= _REMEMBERED_WORD_BYTES]
-        self._known.update(zip(keys[short], encoded[short], strict=True))
-        return pa.array(encoded, pa.large_binary())
-
-    def _encode_apart(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each of some distinct words, from memory where possible."""
+        entries = self._memory.find(words)
+        missing = np.flatnonzero(entries < 0)
+        plain = pc.match_substring_regex(words.take(missing), f"^ ?[{_LETTERS}]+$")
+        plain = plain.to_numpy(zero_copy_only=False)
+        for chosen, encode in ((plain, self._encode_plain), (~plain, self._encode_any)):
+            new = words.take(missing[chosen])
+            ids, lengths = encode(new.to_numpy(zero_copy_only=False).tolist())
+            packed = binary_runs(np.array(ids, ID_TYPE), bounds_of(lengths))
+            entries[missing[chosen]] = self._memory.add(new, packed)
+        return self._memory.use(entries)
+
+    def _encode_any(self, words: list[str]) -> tuple[list[int], list[int]]:
+        """The ids of all words, and how many each has."""
         results = [
             result.ids
-            for some in batched(texts, _TEXTS_PER_CALL)
+            for some in batched(words, _WORDS_PER_CALL)
             for result in self.library.encode_batch_fast(list(some), add_special_tokens=False)
         ]
-        bounds = bounds_of(np.fromiter(map(len, results), np.int64, len(results)))
-        return np.fromiter(chain.from_iterable(results), ID_TYPE, bounds[-1]), bounds
-
-    def _encode_together(self, plain_words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Strung together, words of letters cost half as much; their tokens show their ends."""
-        ids, _ = self._encode_apart(list(map("".join, batched(plain_words, _WORDS_PER_TEXT))))
-        begins_word, ends_word = self._word_marks
-        inner = np.flatnonzero(ends_word[ids[:-1]] | begins_word[ids[1:]]) + 1
-        if len(inner) + 1 != len(plain_words):
-            return self._encode_apart(plain_words)
-        return ids, np.concatenate([[0], inner, [len(ids)]])
+        return list(chain.from_iterable(results)), list(map(len, results))
+
+    def _encode_plain(self, words: list[str]) -> tuple[list[int], list[int]]:
+        """A word of letters is never split further, so it goes straight to the library's model."""
+        ids, lengths, merge, alphabet = [], [], self.library.model.tokenize, self._alphabet
+        for word in words:
+            tokens = merge(word.translate(alphabet))
+            ids += [token.id for token in tokens]
+            lengths.append(len(tokens))
+        return ids, lengths
 
     @cached_property
-    def _word_marks(self) -> tuple[np.ndarray, np.ndarray]:
-        spellings, suffix = self.spellings(), self.library.model.end_of_word_suffix
-        return (
-            np.array([entry.startswith("Ġ") for entry in spellings]),
-            np.array([bool(suffix) and entry.endswith(suffix) for entry in spellings]),
-        )
+    def _alphabet(self) -> list[str]:
+        """What the library's steps before the model make of each of the first 256 characters."""
+        normalizer, splitter = self.library.normalizer, self.library.pre_tokenizer
+        characters = map(normalizer.normalize_str if normalizer else str, map(chr, range(256)))
+        return ["".join(part for part, _ in splitter.pre_tokenize_str(c)) for c in characters]
+
+
+class _WordMemory:
+    """Words with their ids. When it is full, it keeps the half that most batches have used."""
+
+    def __init__(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._uses = np.zeros(0, np.int32)
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The entry of each of some distinct words, or -1."""
+        places, entries = pc.index_in(self._words, words), np.full(len(words), -1)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid())
+        return entries
+
+    def add(self, words: pa.Array, ids: pa.Array) -> np.ndarray:
+        """Remember new words, and return their entries."""
+        first = len(self._words)
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, ids])
+        self._uses = np.pad(self._uses, (0, len(words)))
+        return np.arange(first, len(self._words))
+
+    def use(self, entries: np.ndarray) -> pa.Array:
+        """The ids of some entries. All entries may have other numbers afterwards."""
+        ids, sizes = self._ids.take(entries), byte_sizes(self._words) + byte_sizes(self._ids)
+        self._uses[entries] += 1
+        if sizes.sum() > _MEMORY_BYTES:
+            by_use = np.argsort(-self._uses, kind="stable")
+            kept = by_use[np.cumsum(sizes[by_use]) <= _MEMORY_BYTES // 2]
+            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+            self._uses = self._uses[kept]
+        return ids
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut UTF-8 between texts, and wherever a word surely ends.
+    """Cut UTF-8 between texts, and wherever a word surely ends. A cut not made only costs time.
 
-    That is between an ASCII letter and punctuation, and before a space or line feed that follows
-    printable ASCII or a two-byte character from U+00C0 on. A cut not made only costs time.
+    Cuts lie before a space or line feed that follows printable ASCII or a two-byte character from
+    U+00C0 on, between such a line feed and an ASCII letter, and between a letter and punctuation.
     """
     printable = (data > 0x20) & (data < 0x7F)
     printable[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    letter, line_feed = (data | 0x20) - np.uint8(ord("a")) < 26, data == ord("\n")
+    punctuation = (data > 0x20) & (data < ord("0"))
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = printable[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
-    cuts[1:-1] |= letter[:-1] & _PUNCTUATION.take(data[1:])
+    cuts[1:-1] = printable[:-1] & ((data[1:] == 0x20) | line_feed[1:])
+    cuts[2:-1] |= printable[:-2] & line_feed[1:-1] & letter[2:]
+    cuts[1:-1] |= letter[:-1] & punctuation[1:]
     cuts[text_bounds] = True
     return np.flatnonzero(cuts)

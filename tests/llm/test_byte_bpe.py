@@ -1,4 +1,5 @@
 import base64
+import json
 import os
 from hashlib import sha256
 from pathlib import Path
@@ -43,7 +44,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, texts):
 
 
 def test_forgetting_words_changes_no_ids(tokenizer, monkeypatch):
-    monkeypatch.setattr(tokenizer_module, "_REMEMBERED_WORDS", 30)
+    monkeypatch.setattr(tokenizer_module, "_MEMORY_BYTES", 1000)
     for text in (prose(seed, 200) for seed in range(4)):
         expected = tokenizer.library.encode(text, add_special_tokens=False).ids
         assert tokenizer.encode(pa.array([text]))[0].tolist() == expected
@@ -80,6 +81,14 @@ def test_ids_that_end_inside_a_character_keep_its_bytes(spark, byte_level):
     assert head.decoded + tail.decoded == "a🙂".encode()
 
 
+def test_a_tokenizer_that_splits_texts_in_another_way_is_refused(byte_level, tmp_path):
+    definition = json.loads(byte_level.library.to_str())
+    definition["pre_tokenizer"]["add_prefix_space"] = True
+    (tmp_path / "other.json").write_text(json.dumps(definition))
+    with pytest.raises(ValueError, match="does not split"):
+        BatchTokenizer.load("other.json", str(tmp_path))
+
+
 def test_a_tokenizer_that_loses_case_is_not_reversed():
     with pytest.raises(ValueError, match="cannot be reversed"):
         ByteTable.of(BatchTokenizer.load(WORD_TOKENIZER))
