@@ -1,12 +1,16 @@
 """Having Spark decode Avro files where they lie, and finding those that it cannot decode.
 
-Avro believes every length it reads, so one corrupted byte could make it run out of memory. Files
-are therefore first read against a schema without fields. Avro then steps over every value without
-reserving anything, and only a file that yields all its records that way has its values decoded.
+Avro believes every length it reads, so one corrupted byte could make it run out of memory. Where
+values with lengths are wanted, the files are therefore first read against a schema without fields.
+Avro then steps over every value without reserving anything, and only a file that yields all its
+records that way has its values decoded.
 """
 
+import threading
 from collections import deque
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from hashlib import sha256
 from itertools import count
 from typing import NamedTuple
@@ -16,7 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.avro_evolution import as_record, spark_form, unrolled
-from eventlens.avro_schema import Schema, kind, resolve, spark_type, to_json
+from eventlens.avro_schema import (
+    Schema,
+    is_recursive,
+    kind,
+    nested_types,
+    resolve,
+    spark_type,
+    to_json,
+)
 from eventlens.functions.avro_values import has_broken_text
 from eventlens.functions.paths import scanned_path
 from eventlens.operators.keyed import union_all
@@ -29,11 +41,14 @@ from eventlens.sources.tables import from_rows, no_rows
 from eventlens.sources.tasks import Row, map_rows
 
 _NO_FIELDS = {"type": "record", "name": "eventlens.Skipped", "fields": []}
+_SIZED_KINDS = ("string", "bytes", "fixed", "array", "map")
 _LITERAL_PATHS = {"__globPaths__": "false"}
 _SPLIT_SIZE_SETTINGS = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SOURCE_SCHEMA = "file_path string, read_path string, n_records bigint"
 
+_setting_lock = threading.Lock()
+
 
 class Source(NamedTuple):
     """A file, where Spark reads it, and how many records its blocks declare."""
@@ -43,26 +58,37 @@ class Source(NamedTuple):
     n_records: int
 
 
-class Reading(NamedTuple):
+@dataclass(frozen=True)
+class Reading:
     """Files that are read against one finite schema."""
 
+    spark: SparkSession
     schema: Schema
     sources: list[Source]
 
+    @cached_property
+    def values(self) -> DataFrame:
+        """The ``file_path`` and ``value`` of every record; logical types stay uninterpreted."""
+        return self._read(tolerant=False)
 
-def read_values(spark: SparkSession, reading: Reading, *, tolerant: bool = False) -> DataFrame:
-    """The ``file_path`` and ``value`` of every record, with logical types left uninterpreted.
+    def values_before_faults(self) -> DataFrame:
+        """``values``, in which a file ends at its first fault instead of failing the job."""
+        return self._read(tolerant=True)
+
+    def _read(self, tolerant: bool) -> DataFrame:
+        originals = [source for source in self.sources if source.read_path == source.file_path]
+        copies = [source for source in self.sources if source.read_path != source.file_path]
+        values = _scan(self.spark, originals, self.schema, tolerant).select("read_path", "value")
+        if copies:
+            copied = _scan(self.spark, copies, self.schema, tolerant)
+            named = copied.join(_as_table(self.spark, copies), "read_path")
+            values = values.union(named.select("file_path", "value"))
+        return values.toDF("file_path", "value")
 
-    If ``tolerant``, a file ends at its first fault instead of failing the job.
-    """
-    originals = [source for source in reading.sources if source.read_path == source.file_path]
-    copies = [source for source in reading.sources if source.read_path != source.file_path]
-    values = _scan(spark, originals, reading.schema, tolerant).select("read_path", "value")
-    if copies:
-        copied = _scan(spark, copies, reading.schema, tolerant)
-        named = copied.join(_as_table(spark, copies), "read_path")
-        values = values.union(named.select("file_path", "value"))
-    return values.toDF("file_path", "value")
+
+def has_lengths(schema: Schema) -> bool:
+    """Whether decoding reserves as much memory as the data says, so skipping must come first."""
+    return is_recursive(schema) or any(kind(part) in _SIZED_KINDS for part in nested_types(schema))
 
 
 def count_records(spark: SparkSession, folder: str) -> tuple[int, int]:
@@ -73,19 +99,22 @@ def count_records(spark: SparkSession, folder: str) -> tuple[int, int]:
 
 def skippable(spark: SparkSession, sources: Sequence[Source]) -> list[Source]:
     """The files in which Avro can step over every declared record, found by one scan of all."""
+    if not sources:
+        return []
     scan = _scan(spark, sources, _NO_FIELDS, tolerant=True)
     counts = dict(scan.groupBy("read_path").count().collect())
     return [source for source in sources if counts.get(source.read_path) == source.n_records]
 
 
 def decodable(spark: SparkSession, readings: Sequence[Reading]) -> set[str]:
-    """The paths of those ``skippable`` files whose values all decode and just fill their blocks."""
+    """The paths of the files whose values all decode and just fill their blocks."""
     sources = [source for reading in readings for source in reading.sources]
 
     def complete(tolerant: bool) -> set[str]:
         def good_records(reading: Reading) -> DataFrame:
             broken = has_broken_text(F.col("value"), reading.schema).eqNullSafe(True)
-            return read_values(spark, reading, tolerant=tolerant).where(~broken).drop("value")
+            values = reading.values_before_faults() if tolerant else reading.values
+            return values.where(~broken).drop("value")
 
         counts = dict(union_all(map(good_records, readings)).groupBy("file_path").count().collect())
         return {file.file_path for file in sources if counts.get(file.file_path) == file.n_records}
@@ -95,7 +124,9 @@ def decodable(spark: SparkSession, readings: Sequence[Reading]) -> set[str]:
     except Py4JJavaError as error:
         if "FAILED_READ_FILE" not in str(error):
             raise
-    return complete(tolerant=True) - _with_surplus_bytes(spark, sources)
+    paths = complete(tolerant=True)
+    counted = [source for source in sources if source.file_path in paths]
+    return paths - _with_surplus_bytes(spark, counted) if paths else paths
 
 
 def readable_copies(
@@ -126,7 +157,7 @@ def finite_reading(spark: SparkSession, recursive: Schema, sources: Sequence[Sou
         copies = readable_copies(spark, sources, schema)
         if len(skippable(spark, copies)) == len(copies):
             break
-    return Reading(schema, copies)
+    return Reading(spark, schema, copies)
 
 
 def _with_surplus_bytes(spark: SparkSession, sources: Sequence[Source]) -> set[str]:
@@ -165,7 +196,8 @@ def _scan(
         return no_rows(spark, columns).select(F.lit("").alias("read_path"), value)
     reader = spark.read.format(AVRO).schema(columns)
     reader.options(avroSchema=to_json(form), ignoreCorruptFiles=tolerant, **_LITERAL_PATHS)
-    with settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+    cores = spark.sparkContext.defaultParallelism
+    with _setting_lock, settings(spark, {_LISTING_TASKS: str(cores)}):
         records = reader.load([source.read_path for source in sources])
     origin = records.metadataColumn("_metadata")
     return records.select(

@@ -6,7 +6,7 @@ keeps the names of the files in the application's memory.
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -34,7 +34,7 @@ from eventlens.sources.avro_decoding import (
     Source,
     decodable,
     finite_reading,
-    read_values,
+    has_lengths,
     readable_copies,
     skippable,
 )
@@ -74,14 +74,16 @@ class AvroFolder:
         self._spark = files.sparkSession
         self._files = stage(inspect_files(files, choose_reader, split_bytes), "avro-files")
         framed = self._framed_files()
-        sources = [source for group in framed.values() for source in group]
-        safe = set(skippable(self._spark, sources))
+        schemas = {reader: resolve(json.loads(reader)) for reader in framed}
+        risky = [file for r, group in framed.items() if has_lengths(schemas[r]) for file in group]
+        unsafe = set(risky) - set(skippable(self._spark, risky))
         self._readings = {
-            text: self._reading(text, [source for source in group if source in safe])
-            for text, group in framed.items()
+            reader: self._reading(schemas[reader], [file for file in group if file not in unsafe])
+            for reader, group in framed.items()
         }
         self._sound = decodable(self._spark, list(self._readings.values()))
-        self._mark_undecodable({source.file_path for source in sources} - self._sound)
+        paths = {file.file_path for group in framed.values() for file in group}
+        self._mark_undecodable(paths - self._sound)
         self.readers = sorted(framed)
 
     @property
@@ -101,11 +103,12 @@ class AvroFolder:
         """The schema of a reader's values; a recursive one is unrolled as deep as they go."""
         return self._readings[reader].schema
 
-    def values(self, readers: Iterable[str], schema: Schema) -> DataFrame:
+    def values(self, readers: Sequence[str], schema: Schema) -> DataFrame:
         """The ``file_path`` and ``value`` of the sound files' records, read as ``schema``."""
         sources = (source for reader in readers for source in self._readings[reader].sources)
         sound = [source for source in sources if source.file_path in self._sound]
-        return read_values(self._spark, Reading(schema, sound))
+        wanted, checked = Reading(self._spark, schema, sound), self._readings[readers[0]]
+        return (checked if checked == wanted else wanted).values
 
     def _framed_files(self) -> dict[str, list[Source]]:
         """Per reader, the files with sound framing and some records."""
@@ -121,11 +124,10 @@ class AvroFolder:
             groups[readers[row.digest]].append(copy_of.get(file.file_path, file))
         return groups
 
-    def _reading(self, reader: str, sources: list[Source]) -> Reading:
-        schema = resolve(json.loads(reader))
+    def _reading(self, schema: Schema, sources: list[Source]) -> Reading:
         if is_recursive(schema):
             return finite_reading(self._spark, schema, sources)
-        return Reading(schema, sources)
+        return Reading(self._spark, schema, sources)
 
     def _mark_undecodable(self, paths: set[str]) -> None:
         if paths:
