@@ -4,23 +4,23 @@ A window is identified by ``max_timestamp_ms``, its last millisecond, whether or
 there.
 
 A finished row holds every point of its window, but no task sorts or spells a whole window. Repeats
-are counted first, each minute is sorted and rendered as a *piece*, and a window's task only strings
-its pieces together.
+are counted first, which makes a *run* of each distinct time. The runs of each minute are sorted and
+spelled as a *piece*, and a window's task strings its pieces together. The repeats are written out
+only at the very end.
 """
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.columns import ColumnOrName
 from eventlens.functions.times import MINUTE_MS, floor_div, iso_instant
 from eventlens.operators.keyed import attach
 from eventlens.operators.pages import PAGE_SIZE, group_values
 from eventlens.operators.running import along_time, so_far
 from eventlens.operators.windows import TIME, WindowGrid, sliding_windows
 from eventlens.schemas import WINDOW_POINTS
-from eventlens.session import shuffle_partitions
 from eventlens.sources.scratch import scratch_path
 from eventlens.sources.sinks import avro_reader, read_avro, write_avro, write_text
 from eventlens.sources.storage import require_paths
@@ -28,7 +28,7 @@ from eventlens.sources.storage import require_paths
 WINDOW = "max_timestamp_ms"
 
 _WINDOWS_PER_SLICE = 10_000
-_POINTS_PER_PIECE = 10_000
+_WINDOWS_IN_TURN = 32
 
 
 def points_per_window(points: DataFrame, grid: WindowGrid) -> DataFrame:
@@ -36,57 +36,15 @@ def points_per_window(points: DataFrame, grid: WindowGrid) -> DataFrame:
 
     No row can exceed 2 GB, so use ``point_pages`` where a window has hundreds of millions.
     """
-    windows = window_pieces(points, grid, as_array).groupBy(WINDOW)
-    return windows.agg(F.flatten(pieces_in_order()).alias("timestamps_ms"))
+    windows = _whole_windows(window_pieces(points, grid, F.col(TIME)), grid)
+    return windows.select(WINDOW, as_array("pieces").alias("timestamps_ms"))
 
 
 def listed_points(points: DataFrame, grid: WindowGrid, *, ordered: bool = False) -> DataFrame:
     """``points_per_window`` with ``n_points`` and the times as text, on request in order."""
-    pieces = window_pieces(points, grid, _as_text)
-    placed = pieces.repartitionByRange(WINDOW) if ordered else pieces
-    times = F.array_join(pieces_in_order(), ",").alias("timestamps_ms")
-    windows = placed.groupBy(WINDOW).agg(F.sum("n_points").alias("n_points"), times)
-    return windows.orderBy(WINDOW) if ordered else windows
-
-
-def window_pieces(
-    points: DataFrame, grid: WindowGrid, render: Callable[[Column], Column]
-) -> DataFrame:
-    """Per window and slice of time: its ``place``, its ``n_points`` and its rendered ``piece``."""
-    counted = points.where(grid.covers(TIME)).groupBy(TIME).agg(F.count("*").alias("n_points"))
-    # Counts are far smaller than their points, so these partitions must not be merged by size.
-    tasks, place = shuffle_partitions(points.sparkSession), slice_number(grid)
-    slices = (
-        counted.withColumn("place", place)
-        .repartition(tasks, "place")
-        .groupBy("place")
-        .agg(
-            F.min(TIME).alias(TIME),
-            F.sum("n_points").alias("n_points"),
-            render(sorted_counts()).alias("piece"),
-        )
-    )
-    return _in_windows(slices, grid)
-
-
-def slice_number(grid: WindowGrid) -> Column:
-    """Numbers slices of at most a minute, whose points all lie in the same windows."""
-    return floor_div(TIME, math.gcd(grid.pane_ms, MINUTE_MS))
-
-
-def sorted_counts() -> Column:
-    """Aggregates the distinct times of a slice with their ``n_points``."""
-    return F.sort_array(F.collect_list(F.struct(TIME, F.col("n_points").cast("int").alias("n"))))
-
-
-def as_array(counts: Column) -> Column:
-    """Render ``sorted_counts`` as an array with every repeat."""
-    return F.flatten(F.transform(counts, lambda count: F.array_repeat(count[TIME], count["n"])))
-
-
-def pieces_in_order() -> Column:
-    """Aggregates each ``piece`` of a window by its ``place``."""
-    return F.sort_array(F.collect_list(F.struct("place", "piece")))["piece"]
+    pieces = window_pieces(points, grid, F.col(TIME).cast("string"))
+    times = _as_text("pieces").alias("timestamps_ms")
+    return _whole_windows(pieces, grid, ordered=ordered).select(WINDOW, "n_points", times)
 
 
 def point_pages(points: DataFrame, grid: WindowGrid, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -105,34 +63,81 @@ def write_window_report(points: DataFrame, output_path: str, grid: WindowGrid) -
     """
     require_paths(output_path=output_path)
     write_avro(points_per_window(points, grid), f"{output_path}/windows", WINDOW_POINTS)
-    windows = read_avro(points.sparkSession, f"{output_path}/windows", WINDOW_POINTS)
-    pieces = _staged_by_row(_spelled_pieces(windows, grid))
+    stored = read_avro(points.sparkSession, f"{output_path}/windows", WINDOW_POINTS)
+    stored_points = stored.select(WINDOW, F.explode("timestamps_ms").alias(TIME))
+    pieces = _staged_by_row(_pieces(stored_points, grid, iso_instant(TIME)))
 
-    line = F.array_join(pieces_in_order(), ",").alias("report_line")
-    in_order = pieces.repartitionByRange(WINDOW).groupBy(WINDOW).agg(line).orderBy(WINDOW)
-    write_text(in_order.select("report_line"), f"{output_path}/report")
+    last = F.col(WINDOW)
+    bounds = F.format_string("[%s, %s): ", iso_instant(last - grid.duration_ms), iso_instant(last))
+    line = F.concat(bounds, _as_text("pieces")).alias("report_line")
+    write_text(_whole_windows(pieces, grid, ordered=True).select(line), f"{output_path}/report")
     line_numbers = along_time(
-        pieces.where(F.col("place") == 0).select(WINDOW),
+        stored.select(WINDOW),
         [],
         [WINDOW],
         slice_ms=_WINDOWS_PER_SLICE * grid.period_ms,
         line_no=so_far(F.sum, F.lit(1)),
     )
-    return attach(pieces, line_numbers, [WINDOW]).groupBy(WINDOW, "line_no").agg(line)
+    windows = _whole_windows(attach(pieces, line_numbers, [WINDOW]), grid, "line_no")
+    return windows.select(WINDOW, "line_no", line)
 
 
-def _spelled_pieces(windows: DataFrame, grid: WindowGrid) -> DataFrame:
-    """Cut stored windows up again, so that all tasks share the spelling of their times."""
-    last, place = F.col(WINDOW), F.col("place")
-    starts = F.sequence(F.lit(1), F.size("timestamps_ms"), F.lit(_POINTS_PER_PIECE))
-    parts = F.transform(starts, lambda start: F.slice("timestamps_ms", start, _POINTS_PER_PIECE))
-    bounds = F.format_string("[%s, %s): ", iso_instant(last - grid.duration_ms), iso_instant(last))
-    times = F.array_join(F.transform("times", iso_instant), ",")
-    return (
-        windows.select(WINDOW, F.posexplode(parts).alias("place", "times"))
-        .repartition(shuffle_partitions(windows.sparkSession), WINDOW, "place")
-        .select(WINDOW, place, F.concat_ws("", F.when(place == 0, bounds), times).alias("piece"))
-    )
+def window_pieces(points: DataFrame, grid: WindowGrid, spelling: Column) -> DataFrame:
+    """Per window and slice of time: its ``place``, its ``n_points`` and its ``piece``."""
+    return _in_windows(_pieces(points.where(grid.covers(TIME)).select(TIME), grid, spelling), grid)
+
+
+def slice_number(grid: WindowGrid) -> Column:
+    """The ``place`` of a slice of at most a minute, whose points all lie in the same windows."""
+    return floor_div(TIME, math.gcd(grid.pane_ms, MINUTE_MS)).alias("place")
+
+
+def sorted_runs(spelling: Column) -> Column:
+    """Aggregates the distinct times of a slice, with their ``n_points``, into its ``piece``."""
+    run = F.struct(TIME, spelling.alias("value"), F.col("n_points").cast("int").alias("n"))
+    return F.sort_array(F.collect_list(run)).alias("piece")
+
+
+def pieces_in_order() -> Column:
+    """Aggregates the ``pieces`` of a window."""
+    return F.sort_array(F.collect_list(F.struct("place", "piece")))["piece"].alias("pieces")
+
+
+def as_array(pieces: ColumnOrName) -> Column:
+    """The value of each run of some pieces, as often as it occurs."""
+    return F.flatten(F.transform(pieces, _with_repeats))
+
+
+def _as_text(pieces: ColumnOrName) -> Column:
+    """``concat_ws`` reserves just the memory of its result, where ``array_join`` keeps doubling."""
+    return F.concat_ws(",", F.transform(pieces, lambda runs: F.concat_ws(",", _with_repeats(runs))))
+
+
+def _with_repeats(runs: Column) -> Column:
+    return F.flatten(F.transform(runs, lambda run: F.array_repeat(run["value"], run["n"])))
+
+
+def _pieces(points: DataFrame, grid: WindowGrid, spelling: Column) -> DataFrame:
+    """The pieces of the times, apart for each value of the other columns."""
+    counted = points.groupBy(points.columns).agg(F.count("*").alias("n_points"))
+    slices = counted.groupBy(*points.drop(TIME).columns, slice_number(grid))
+    n_points = F.sum("n_points").alias("n_points")
+    return slices.agg(F.min(TIME).alias(TIME), n_points, sorted_runs(spelling))
+
+
+def _whole_windows(
+    pieces: DataFrame, grid: WindowGrid, *labels: str, ordered: bool = False
+) -> DataFrame:
+    """Each window's ``n_points`` and ``pieces``.
+
+    A burst swells neighbouring windows alike. They go to one task, which writes out one at a time.
+    """
+    n_points = F.sum("n_points").alias("n_points")
+    windows = pieces.groupBy(WINDOW, *labels).agg(n_points, pieces_in_order())
+    neighbours = floor_div(WINDOW, _WINDOWS_IN_TURN * grid.period_ms)
+    if ordered:
+        return windows.repartitionByRange(neighbours).sortWithinPartitions(WINDOW)
+    return windows.repartition(neighbours)
 
 
 def _staged_by_row(pieces: DataFrame) -> DataFrame:
@@ -142,13 +147,6 @@ def _staged_by_row(pieces: DataFrame) -> DataFrame:
     return avro_reader(pieces.sparkSession).schema(pieces.schema).load(path)
 
 
-def _as_text(counts: Column) -> Column:
-    def repeated(count: Column) -> Column:
-        return F.array_join(F.array_repeat(count[TIME].cast("string"), count["n"]), ",")
-
-    return F.array_join(F.transform(counts, repeated), ",")
-
-
 def _in_windows(rows: DataFrame, grid: WindowGrid) -> DataFrame:
     last = (F.col("window_end_ms") - 1).alias(WINDOW)
     return sliding_windows(rows, grid).select(last, *rows.columns)

@@ -10,7 +10,7 @@ from eventlens.functions.punctuality import USUAL_PUNCTUALITY, Punctuality
 from eventlens.operators.keyed import KEY_HASH, union_all, with_key_hash
 from eventlens.operators.measures import merging, of_rows
 from eventlens.operators.windows import TIME, WindowGrid, aggregate_windows, sliding_windows
-from eventlens.plans.series.points import as_array, pieces_in_order, slice_number, sorted_counts
+from eventlens.plans.series.points import as_array, pieces_in_order, slice_number, sorted_runs
 from eventlens.plans.sessions.building import session_measures, started_sessions
 from eventlens.schemas import WINDOW_POINTS
 from eventlens.sources.batch_tables import AppendTable
@@ -150,10 +150,10 @@ class WindowedPoints(WindowJob):
             self._admit(rows)
             .groupBy(self._pane(), TIME)
             .agg(F.count("*").alias("n_points"))
-            .groupBy("window", slice_number(self.grid).alias("place"))
-            .agg(sorted_counts().alias("piece"))
+            .groupBy("window", slice_number(self.grid))
+            .agg(sorted_runs(F.col(TIME)))
             .groupBy(sliding)
-            .agg(F.flatten(F.transform(pieces_in_order(), as_array)).alias("timestamps_ms"))
+            .agg(as_array(pieces_in_order()).alias("timestamps_ms"))
             .select("timestamps_ms", last.alias("max_timestamp_ms"))
         )
         return self._append_to("windows", records, AVRO, **avro_options(WINDOW_POINTS))
