@@ -33,26 +33,28 @@ def top_level_texts(line: Column, keys: Sequence[str]) -> Column:
     return parse_json(line, ", ".join(f"`{key}` string" for key in (*keys, UNPARSED)))
 
 
-def exact_text(line: Column, key: str, value: Column) -> Column:
-    """``value``, the text that ``top_level_texts`` found at ``key``, with the sign of a ``-0``."""
-    return F.when(value == "0", _as_written(line, key)).otherwise(value)
+def numbers_as_written(line: Column, keys: Sequence[str]) -> Column:
+    """``top_level_texts`` in which the keys' numbers keep their spelling, by being put in quotes.
 
+    The parser otherwise turns ``-0`` into ``0``, and passes fractions through a double.
+    """
 
-def whole_number(line: Column, key: str, value: Column) -> Column:
-    """``value``, the text that ``top_level_texts`` found at ``key``, as a bigint cut toward zero.
+    def spellings(key: str) -> str:
+        return "".join(rf"(?:\Q{letter}\E|\\u(?i:{ord(letter):04x}))" for letter in key)
 
-    Anything but a JSON number within 64 bits gives null.
-    """
-    return F.when(value.rlike(_INTEGER), value.try_cast("long")).when(
-        value.rlike(_NUMBER), let(_as_written(line, key), _cut_toward_zero)
-    )
+    member = rf'("(?:{"|".join(map(spellings, keys))})"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+    return top_level_texts(F.regexp_replace(line, member, '$1"$2"'), keys)
+
+
+def is_integer(text: Column) -> Column:
+    """Whether a text is a JSON number without a fraction or an exponent."""
+    return text.rlike(_INTEGER)
 
 
-def _as_written(line: Column, key: str) -> Column:
-    """The parser respells numbers, so a few lines are read again with this one in quotes."""
-    spellings = "".join(rf"(?:\Q{character}\E|\\u(?i:{ord(character):04x}))" for character in key)
-    quoted = F.regexp_replace(line, rf'("{spellings}"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
-    return top_level_texts(quoted, [key])[key]
+def whole_number(text: Column) -> Column:
+    """A JSON number as a bigint cut toward zero; null for any other text, or beyond 64 bits."""
+    exact = F.when(is_integer(text), text.try_cast("long"))
+    return exact.when(text.rlike(_NUMBER), _cut_toward_zero(text))
 
 
 def _cut_toward_zero(number: Column) -> Column:

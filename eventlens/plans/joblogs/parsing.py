@@ -4,13 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import let, once
-from eventlens.functions.json_text import UNPARSED, exact_text, top_level_texts, whole_number
+from eventlens.functions.json_text import (
+    UNPARSED,
+    is_integer,
+    numbers_as_written,
+    top_level_texts,
+    whole_number,
+)
 from eventlens.plans.joblogs.messages import REQUEST, is_creation
 from eventlens.schemas import JOB_LOG_MESSAGE, field_names
 
 MESSAGE_COLUMNS = field_names(JOB_LOG_MESSAGE)
 
 _KEYS = [name for name in MESSAGE_COLUMNS if name != "job_name"]
+_TIME = "timestamp_ms"
 
 
 def parse_lines(
@@ -29,17 +36,22 @@ def parse_lines(
     line = F.col(column)
     refusal = F.raise_error(F.concat_ws(" ", F.lit("malformed job log line:"), line))
 
-    def message(texts: Column) -> Column:
-        values = {key: exact_text(line, key, texts[key]) for key in _KEYS}
+    def checked(texts: Column) -> Column:
+        """The few lines with a number that may have been respelled are read a second time."""
+        doubtful = F.greatest(~is_integer(texts[_TIME]), *(texts[key] == "0" for key in _KEYS))
+        return let(F.when(doubtful, numbers_as_written(line, _KEYS)), lambda n: message(texts, n))
+
+    def message(texts: Column, numbers: Column) -> Column:
+        values = {k: F.when(texts[k] == "0", numbers[k]).otherwise(texts[k]) for k in _KEYS}
         values["job_name"] = F.lit(None).cast("string")
-        values["timestamp_ms"] = whole_number(line, "timestamp_ms", texts["timestamp_ms"])
+        values[_TIME] = whole_number(F.coalesce(numbers[_TIME], texts[_TIME]))
         parsed = F.when(
             texts.isNotNull() & texts[UNPARSED].isNull(),
             F.struct(*(values[name].alias(name) for name in MESSAGE_COLUMNS)),
         )
         return parsed if permissive else parsed.otherwise(refusal)
 
-    return lines.withColumn("_message", once(let(top_level_texts(line, _KEYS), message))).select(
+    return lines.withColumn("_message", once(let(top_level_texts(line, _KEYS), checked))).select(
         *lines.columns, F.col("_message").isNull().alias("malformed"), "_message.*"
     )
 
