@@ -23,5 +23,7 @@ class HashArray:
         """The value of each hash by binary search, or ``default``."""
         if not len(self.hashes):
             return np.full(len(hashes), default)
-        places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        # Searches in ascending order stay within the processor's cache.
+        order, places = np.argsort(hashes), np.empty(len(hashes), np.intp)
+        places[order] = np.searchsorted(self.hashes[:-1], hashes[order])
         return np.where(self.hashes[places] == hashes, self.values[places], default)

@@ -16,6 +16,7 @@ from eventlens.llm.batches import bounds_of, owners_of
 WINDOW = 2
 
 _EMBEDDING, _HIDDEN = 12, 32
+_CELLS_OF_A_ROW = np.arange(_EMBEDDING)
 _ADAM_DECAYS = 0.9, 0.99
 _ADAM_EPSILON = 1e-6
 # Keeps the moments of unused weights from decaying into denormal numbers, which are slow.
@@ -35,10 +36,10 @@ class WindowNetwork:
         """A network that predicts the classes by their frequencies alone."""
         size = sum(map(math.prod, _shapes(n_inputs, len(class_counts))))
         network = cls(n_inputs, len(class_counts), np.zeros(size, np.float32))
-        embeddings, hidden, _, _, bias = network._layers()
+        random, (embeddings, hidden, _, output) = np.random.default_rng(seed), network._layers
         for layer in (embeddings, hidden):
-            layer[:] = np.random.default_rng(seed).normal(0, layer.shape[1] ** -0.5, layer.shape)
-        bias[:, 0] = np.log(class_counts / class_counts.sum())
+            layer[:] = random.normal(0, layer.shape[1] ** -0.5, layer.shape)
+        output[:, -1] = np.log(class_counts / class_counts.sum())
         return network
 
     def contexts(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -56,24 +57,24 @@ class WindowNetwork:
 
     def gradient(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The gradient of the negated mean of ``log_probabilities``."""
-        _, hidden_weights, _, output_weights, _ = self._layers()
+        _, hidden_weights, _, output_weights = self._layers
         inputs, hidden, logits = self._forward(contexts)
+        # The wide error is left unscaled, and the narrow arrays that meet it are scaled instead.
         error = np.exp(logits, out=logits)
-        error *= 1 / error.sum(axis=0)
-        error[classes, np.arange(len(classes))] -= 1
-        hidden_error = (output_weights.T @ error) * (1 - hidden * hidden)
-        input_error = (hidden_weights.T @ hidden_error).reshape(2 * WINDOW, _EMBEDDING, -1)
-
-        tokens = contexts.T.astype(np.intp, order="C").ravel()
-        per_dimension = input_error.swapaxes(0, 1).reshape(_EMBEDDING, -1)
-        parts = (
-            np.column_stack([np.bincount(tokens, e, self.n_inputs + 1) for e in per_dimension]),
-            hidden_error @ inputs,
-            hidden_error.sum(axis=1),
-            error @ hidden.T,
-            error.sum(axis=1),
-        )
-        return np.concatenate(parts, axis=None, dtype=self.weights.dtype) / len(classes)
+        totals = error.sum(axis=0)
+        error[classes, np.arange(len(classes))] -= totals
+        scale = 1 / (totals * len(classes))
+        hidden_error = output_weights[:, :-1].T @ error
+        scaled = hidden * scale
+        hidden_error *= scale - scaled[:-1] * hidden[:-1]
+
+        result = replace(self, weights=np.zeros_like(self.weights))
+        of_embeddings, of_hidden, of_bias, of_output = result._layers
+        cells = _CELLS_OF_A_ROW + _EMBEDDING * contexts.reshape(-1, 1).astype(np.intp)
+        np.add.at(of_embeddings.ravel(), cells.ravel(), (hidden_error.T @ hidden_weights).ravel())
+        of_hidden[:], of_bias[:, 0] = hidden_error @ inputs, hidden_error.sum(axis=1)
+        of_output[:] = error @ scaled.T
+        return result.weights
 
     def trained(
         self, steps: Iterable[tuple[np.ndarray, np.ndarray]], rate: float
@@ -91,15 +92,21 @@ class WindowNetwork:
         return network, n_tokens
 
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hidden values and logits have a column per token; the greatest logit of each is zero."""
-        embeddings, hidden_weights, hidden_bias, output_weights, bias = self._layers()
+        """Hidden values and logits have a column per token; the greatest logit of each is zero.
+
+        The last hidden value is always one, so the last output weights are the classes' biases.
+        """
+        embeddings, hidden_weights, hidden_bias, output_weights = self._layers
         inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = np.tanh(hidden_weights @ inputs.T + hidden_bias)
+        hidden = np.ones((_HIDDEN + 1, len(contexts)), self.weights.dtype)
+        varying = np.matmul(hidden_weights, inputs.T, out=hidden[:-1])
+        varying += hidden_bias
+        np.tanh(varying, out=varying)
         logits = output_weights @ hidden
-        logits += bias
         logits -= logits.max(axis=0)
         return inputs, hidden, logits
 
+    @property
     def _layers(self) -> list[np.ndarray]:
         shapes = _shapes(self.n_inputs, self.n_classes)
         parts = np.split(self.weights, bounds_of(list(map(math.prod, shapes)))[1:-1])
@@ -111,6 +118,5 @@ def _shapes(n_inputs: int, n_classes: int) -> list[tuple[int, int]]:
         (n_inputs + 1, _EMBEDDING),
         (_HIDDEN, 2 * WINDOW * _EMBEDDING),
         (_HIDDEN, 1),
-        (n_classes, _HIDDEN),
-        (n_classes, 1),
+        (n_classes, _HIDDEN + 1),
     ]
