@@ -50,10 +50,13 @@ class ByteTable:
         tokens = [bytes(map(byte_of.__getitem__, entry)) for entry in tokenizer.spellings()]
         return cls(pa.array(tokens, pa.large_binary()))
 
-    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        """The bytes of each run of ids. An id outside the vocabulary is an error."""
-        data, token_bounds = flat_bytes(self.tokens.take(ids))
-        return binary_runs(data, token_bounds[bounds])
+    def decode(self, packed_ids: pa.Array) -> pa.Array:
+        """The bytes of each binary value of ids. An id outside the vocabulary is an error."""
+        id_bytes, bounds = flat_bytes(packed_ids)
+        if (bounds % ID_TYPE.itemsize).any():
+            raise ValueError("ids must be whole 32-bit integers")
+        data, token_bounds = flat_bytes(self.tokens.take(id_bytes.view(ID_TYPE)))
+        return binary_runs(data, token_bounds[bounds // ID_TYPE.itemsize])
 
     def offsets(self, texts: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Per token, its first code point in its text and the one after its last.
@@ -69,12 +72,14 @@ class ByteTable:
         return np.column_stack([first - earlier, after - earlier]).astype(ID_TYPE)
 
 
-def encode_texts(docs: DataFrame, tokenizer: BatchTokenizer) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: BatchTokenizer, *, decoded: bool = False) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, the ``ids``, and two ``offsets`` for each id.
 
     Both are binary values of little-endian unsigned 32-bit integers; ``ByteTable.offsets`` tells
     what the offsets mean. A null or empty text has no tokens. Each row is encoded whole and on its
     own, whatever its id, and nothing is shuffled. An empty table gives no rows.
+
+    On request the same pass adds the bytes ``decoded`` from the ids, to prove that none is lost.
     """
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, ByteTable.of(tokenizer)))
 
@@ -82,20 +87,22 @@ def encode_texts(docs: DataFrame, tokenizer: BatchTokenizer) -> DataFrame:
         encoder, table = shared.value
         for rows in row_chunks(batches, limit=TEXT_CHUNK):
             ids, bounds = encoder.encode(rows["text"])
-            offsets = table.offsets(rows["text"], ids, bounds)
+            packed, offsets = binary_runs(ids, bounds), table.offsets(rows["text"], ids, bounds)
             yield {
                 "doc_id": rows["doc_id"],
                 "n_tokens": np.diff(bounds),
-                "ids": binary_runs(ids, bounds),
+                "ids": packed,
                 "offsets": binary_runs(offsets.ravel(), 2 * bounds),
+                "decoded": table.decode(packed) if decoded else None,
             }
 
     schema = "doc_id bigint, n_tokens bigint, ids binary, offsets binary"
+    schema += ", decoded binary" if decoded else ""
     return map_batches(id_and_text(docs), encode, schema)
 
 
 def decode_ids(tokens: DataFrame, tokenizer: BatchTokenizer) -> DataFrame:
-    """Per row: its ``doc_id`` and ``ids``, the ``decoded`` bytes, and these as ``text``.
+    """Per row of ``doc_id`` and ``ids``: the ``decoded`` bytes, and these as ``text``.
 
     Bytes are joined before they are read as UTF-8, so a character that is split between tokens
     comes back whole. Where the ids begin or end inside a character, ``text`` has U+FFFD while
@@ -106,12 +113,9 @@ def decode_ids(tokens: DataFrame, tokenizer: BatchTokenizer) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in row_chunks(batches, "ids"):
-            data, bounds = flat_bytes(rows["ids"].fill_null(b""))
-            if (bounds % ID_TYPE.itemsize).any():
-                raise ValueError("ids must be whole 32-bit integers")
-            decoded = table.value.decode(data.view(ID_TYPE), bounds // ID_TYPE.itemsize)
+            decoded = table.value.decode(rows["ids"].fill_null(b""))
             texts = [value.decode("utf-8", "replace") for value in decoded.to_pylist()]
-            yield {"doc_id": rows["doc_id"], "ids": rows["ids"], "decoded": decoded, "text": texts}
+            yield {"doc_id": rows["doc_id"], "decoded": decoded, "text": texts}
 
-    schema = "doc_id bigint, ids binary, decoded binary, text string"
+    schema = "doc_id bigint, decoded binary, text string"
     return map_batches(tokens.select("doc_id", "ids"), decode, schema)

@@ -6,7 +6,7 @@ Where an operator's output is as large as the corpus, its query reports digests
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.byte_bpe import decode_ids, encode_texts
+from eventlens.llm.byte_bpe import encode_texts
 from eventlens.llm.chosen_paths import PathSearch
 from eventlens.llm.exact_dedup import exact_duplicates
 from eventlens.llm.html_extraction import ArticleExtractor
@@ -18,7 +18,7 @@ from eventlens.llm.packing import cut_into_pieces, pack_pieces
 from eventlens.llm.quality import QualityModel, rule_statistics
 from eventlens.llm.tables import read_corpus_table
 from eventlens.llm.token_files import read_token_files, write_token_files
-from eventlens.llm.tokenizer import ID_TYPE, BatchTokenizer
+from eventlens.llm.tokenizer import BatchTokenizer
 from eventlens.sources.scratch import scratch_path
 from eventlens.sources.tables import spread
 
@@ -67,9 +67,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded to byte-level BPE ids, and those decoded again."""
     tokenizer = BatchTokenizer.load(BYTE_TOKENIZER, specials_as_text=True)
-    return decode_ids(encode_texts(_documents(spark, data_dir), tokenizer), tokenizer).select(
+    return encode_texts(_documents(spark, data_dir), tokenizer, decoded=True).select(
         "doc_id",
-        (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
