@@ -66,24 +66,26 @@ class Reading:
     schema: Schema
     sources: list[Source]
 
-    @cached_property
     def values(self) -> DataFrame:
         """The ``file_path`` and ``value`` of every record; logical types stay uninterpreted."""
-        return self._read(tolerant=False)
+        path = scanned_path(F.col("uri")).alias("read_path")
+        values, *copied = (scan.select(path, "value") for scan in self.strict_scans)
+        for part in copied:
+            named = part.join(_as_table(self.spark, self.sources), "read_path")
+            values = values.union(named.select("file_path", "value"))
+        return values.toDF("file_path", "value")
 
-    def values_before_faults(self) -> DataFrame:
-        """``values``, in which a file ends at its first fault instead of failing the job."""
-        return self._read(tolerant=True)
+    @cached_property
+    def strict_scans(self) -> list[DataFrame]:
+        """The ``scans`` that fail on a fault."""
+        return self.scans(tolerant=False)
 
-    def _read(self, tolerant: bool) -> DataFrame:
+    def scans(self, tolerant: bool) -> list[DataFrame]:
+        """One of the files that are read where they lie, and one of any copies."""
         originals = [source for source in self.sources if source.read_path == source.file_path]
         copies = [source for source in self.sources if source.read_path != source.file_path]
-        values = _scan(self.spark, originals, self.schema, tolerant).select("read_path", "value")
-        if copies:
-            copied = _scan(self.spark, copies, self.schema, tolerant)
-            named = copied.join(_as_table(self.spark, copies), "read_path")
-            values = values.union(named.select("file_path", "value"))
-        return values.toDF("file_path", "value")
+        groups = [originals, copies] if copies else [originals]
+        return [_scan(self.spark, group, self.schema, tolerant) for group in groups]
 
 
 def has_lengths(schema: Schema) -> bool:
@@ -99,34 +101,30 @@ def count_records(spark: SparkSession, folder: str) -> tuple[int, int]:
 
 def skippable(spark: SparkSession, sources: Sequence[Source]) -> list[Source]:
     """The files in which Avro can step over every declared record, found by one scan of all."""
-    if not sources:
-        return []
-    scan = _scan(spark, sources, _NO_FIELDS, tolerant=True)
-    counts = dict(scan.groupBy("read_path").count().collect())
-    return [source for source in sources if counts.get(source.read_path) == source.n_records]
+    return _complete(_scan(spark, sources, _NO_FIELDS, tolerant=True), sources) if sources else []
 
 
 def decodable(spark: SparkSession, readings: Sequence[Reading]) -> set[str]:
     """The paths of the files whose values all decode and just fill their blocks."""
     sources = [source for reading in readings for source in reading.sources]
 
-    def complete(tolerant: bool) -> set[str]:
-        def good_records(reading: Reading) -> DataFrame:
-            broken = has_broken_text(F.col("value"), reading.schema).eqNullSafe(True)
-            values = reading.values_before_faults() if tolerant else reading.values
-            return values.where(~broken).drop("value")
-
-        counts = dict(union_all(map(good_records, readings)).groupBy("file_path").count().collect())
-        return {file.file_path for file in sources if counts.get(file.file_path) == file.n_records}
+    def good_records(tolerant: bool) -> DataFrame:
+        return union_all(
+            scan.where(~has_broken_text(F.col("value"), each.schema).eqNullSafe(True)).select("uri")
+            for each in readings
+            for scan in (each.scans(tolerant) if tolerant else each.strict_scans)
+        )
 
+    if not sources:
+        return set()
     try:
-        return complete(tolerant=False) if sources else set()
+        return {source.file_path for source in _complete(good_records(tolerant=False), sources)}
     except Py4JJavaError as error:
         if "FAILED_READ_FILE" not in str(error):
             raise
-    paths = complete(tolerant=True)
-    counted = [source for source in sources if source.file_path in paths]
-    return paths - _with_surplus_bytes(spark, counted) if paths else paths
+    counted = _complete(good_records(tolerant=True), sources)
+    surplus = _with_surplus_bytes(spark, counted) if counted else set()
+    return {source.file_path for source in counted} - surplus
 
 
 def readable_copies(
@@ -160,6 +158,13 @@ def finite_reading(spark: SparkSession, recursive: Schema, sources: Sequence[Sou
     return Reading(spark, schema, copies)
 
 
+def _complete(records: DataFrame, sources: Sequence[Source]) -> list[Source]:
+    """The files that have given as many records as they declare."""
+    per_file = records.groupBy("uri").count().select(scanned_path(F.col("uri")), "count")
+    counts = dict(per_file.collect())
+    return [source for source in sources if counts.get(source.read_path) == source.n_records]
+
+
 def _with_surplus_bytes(spark: SparkSession, sources: Sequence[Source]) -> set[str]:
     """The files in which the last block of a split holds more than its records.
 
@@ -177,7 +182,7 @@ def _with_surplus_bytes(spark: SparkSession, sources: Sequence[Source]) -> set[s
             yield row | {"read_path": path, "n_records": 2 * last.n_records, "size": size}
 
     splits = _scan(spark, sources, _NO_FIELDS, tolerant=True).drop("value").distinct()
-    named = splits.join(_as_table(spark, sources), "read_path")
+    named = splits.join(_as_table(spark, sources), scanned_path(F.col("uri")) == F.col("read_path"))
     shares = named.repartition(spark.sparkContext.defaultParallelism)
     written = map_rows(shares, write_probes, f"{_SOURCE_SCHEMA}, size bigint").collect()
     probes, largest = [Source(*row[:-1]) for row in written], str(max(row.size for row in written))
@@ -188,12 +193,15 @@ def _with_surplus_bytes(spark: SparkSession, sources: Sequence[Source]) -> set[s
 def _scan(
     spark: SparkSession, sources: Sequence[Source], schema: Schema, tolerant: bool
 ) -> DataFrame:
-    """Each record's ``read_path``, its ``value``, and the ``start`` and ``end`` of its split."""
+    """Each record's ``value``, its file's ``uri``, and the ``start`` and ``end`` of its split.
+
+    If ``tolerant``, a split ends at its first fault instead of failing the job.
+    """
     form = spark_form(as_record(resolve(schema, logical_types=False)))
     columns = spark_type(form)
     value = F.struct(*columns.names).alias("value") if kind(schema) == "record" else "value"
     if not sources:
-        return no_rows(spark, columns).select(F.lit("").alias("read_path"), value)
+        return no_rows(spark, columns).select(F.lit("").alias("uri"), value)
     reader = spark.read.format(AVRO).schema(columns)
     reader.options(avroSchema=to_json(form), ignoreCorruptFiles=tolerant, **_LITERAL_PATHS)
     cores = spark.sparkContext.defaultParallelism
@@ -201,7 +209,7 @@ def _scan(
         records = reader.load([source.read_path for source in sources])
     origin = records.metadataColumn("_metadata")
     return records.select(
-        scanned_path(origin["file_path"]).alias("read_path"),
+        origin["file_path"].alias("uri"),
         value,
         origin["file_block_start"].alias("start"),
         (origin["file_block_start"] + origin["file_block_length"]).alias("end"),

@@ -108,7 +108,7 @@ class AvroFolder:
         sources = (source for reader in readers for source in self._readings[reader].sources)
         sound = [source for source in sources if source.file_path in self._sound]
         wanted, checked = Reading(self._spark, schema, sound), self._readings[readers[0]]
-        return (checked if checked == wanted else wanted).values
+        return (checked if checked == wanted else wanted).values()
 
     def _framed_files(self) -> dict[str, list[Source]]:
         """Per reader, the files with sound framing and some records."""
