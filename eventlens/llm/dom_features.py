@@ -85,11 +85,13 @@ def labelled_nodes(nodes: Nodes) -> tuple[np.ndarray, np.ndarray]:
 
 def _marks(nodes: Nodes) -> Marks:
     """An element is not furniture, whatever its name, if it wraps marked content with a title."""
-    marked = nodes.kind == Kind.ARTICLE, nodes.kind == Kind.MAIN, nodes.named_content
-    inside = [_above(nodes, mark & ~nodes.named_furniture) > 0 for mark in marked]
-    certainty = np.select(inside, [_IN_ARTICLE, _IN_MAIN, _NAMED])
     titled = _below(nodes, nodes.kind == Kind.TITLE) > 0
-    wraps = _below(nodes, np.any(marked, axis=0) & ~nodes.named_furniture & titled) > 0
+    tag_counts = titled | ~nodes.named_furniture
+    marked = [(nodes.kind == kind) & tag_counts for kind in (Kind.ARTICLE, Kind.MAIN)]
+    marked.append(nodes.named_content & ~nodes.named_furniture)
+    inside = [_above(nodes, mark) > 0 for mark in marked]
+    certainty = np.select(inside, [_IN_ARTICLE, _IN_MAIN, _NAMED])
+    wraps = _below(nodes, np.any(marked, axis=0) & titled) > 0
     furniture = ((nodes.kind == Kind.FURNITURE) | nodes.named_furniture) & ~wraps
     in_furniture = _above(nodes, furniture) > 0
     certainty[in_furniture] = 0

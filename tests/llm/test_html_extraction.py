@@ -70,6 +70,7 @@ def test_odd_pages_have_defined_texts(spark, extractor):
         "": "",
         "<nav><a>Home</a></nav><footer>Only furniture here.</footer>": "",
         FIRST: FIRST,
+        f"<article class='comments-open'><h1>Title</h1><p>{FIRST}": f"Title {FIRST}",
         f"</div></p><![odd]><article>{FIRST}<a href='cut": FIRST,
         f"<article>{'<div>' * 20_000}{FIRST}": FIRST,
         f"<article>{f'<p>{FIRST}' * 5000}": " ".join([FIRST] * 5000),
