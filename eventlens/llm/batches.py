@@ -1,4 +1,8 @@
-"""Running NumPy and Arrow code on a column inside tasks, a bounded number of bytes at a time."""
+"""Running NumPy and Arrow code on a column inside tasks, a bounded number of bytes at a time.
+
+Unless a session has chosen the size of Arrow batches, it is lowered here for good. A batch is held
+several times over outside the heap, both in the JVM and in Python.
+"""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
@@ -17,6 +21,9 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 CHUNK_SIZE = 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**23
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these sizes begin, followed by where the last one ends."""
@@ -95,11 +102,12 @@ def measure(
 
     Only this column enters Python; the rest of the row stays in the JVM.
     """
-    ship_package(SparkSession.active())
+    _prepare_session(SparkSession.active())
     fields = T.DataType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _prepare_worker()
         for batch in batches:
             for chunk in chunks(batch, limit):
                 yield _record_batch(work(chunk), arrow_schema).to_struct_array()
@@ -111,10 +119,11 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Call ``work`` once per task on the task's batches. It must be safe to repeat."""
-    ship_package(rows.sparkSession)
+    _prepare_session(rows.sparkSession)
     arrow_schema = to_arrow_schema(T.DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _prepare_worker()
         for columns in work(batches):
             yield _record_batch(columns, arrow_schema)
 
@@ -129,6 +138,18 @@ def row_chunks(
         yield from (batch[span] for span in spans(byte_sizes(batch[column]) + 1, limit))
 
 
+def _prepare_session(spark: SparkSession) -> None:
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def _prepare_worker() -> None:
+    """Let Arrow share NumPy's allocator, and hand back what a worker's earlier tasks have freed."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    pa.default_memory_pool().release_unused()
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     def array(field: pa.Field) -> pa.Array:
         values = columns[field.name]

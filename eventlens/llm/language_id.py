@@ -26,7 +26,7 @@ from eventlens.sources.scratch import stage
 UNDETERMINED = "und"
 
 _FOLDS = 10
-_TEXT_CHUNK = 2**22
+_TEXT_CHUNK = 2**21
 _TEMPERATURES = 2.0 ** np.arange(-1, 4.5, 0.5)
 # In texts shorter than this, chance moves the bits per character more than content does.
 _NOISY_LENGTH = 50

@@ -47,7 +47,6 @@ _SECTION_TYPES = np.dtype("<i8"), np.dtype("<u4"), STATE_TYPE, WORD_TYPE
 _WIDE_ROWS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.parquet.columnarReaderBatchSize": "4",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 * 2**20),
     "parquet.block.size": str(8 * 2**20),
     "parquet.page.size.row.check.min": "1",
     "parquet.enable.dictionary": "false",
