@@ -22,7 +22,7 @@ from eventlens.llm.batches import (
     row_chunks,
 )
 from eventlens.llm.documents import id_and_text
-from eventlens.llm.tokenizer import ID_TYPE, TEXT_CHUNK, BatchTokenizer
+from eventlens.llm.tokenizer import ID_TYPE, BatchTokenizer
 
 # The bytes that a byte-level vocabulary spells as themselves. The others become U+0100 onwards.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -85,7 +85,7 @@ def encode_texts(docs: DataFrame, tokenizer: BatchTokenizer, *, decoded: bool =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoder, table = shared.value
-        for rows in row_chunks(batches, limit=TEXT_CHUNK):
+        for rows in row_chunks(batches):
             ids, bounds = encoder.encode(rows["text"])
             packed, offsets = binary_runs(ids, bounds), table.offsets(rows["text"], ids, bounds)
             yield {
