@@ -40,9 +40,13 @@ _BLOCK_TAGS = {
     Kind.BOX: "address center details div fieldset figure hgroup section summary",
 }
 _KIND_OF_TAG = {tag: kind for kind, tags in _BLOCK_TAGS.items() for tag in tags.split()}
+_RUNNING_TEXT = {Kind.TITLE, Kind.HEADING, Kind.PARAGRAPH, Kind.LIST, Kind.TABLE}
 
 # Elements whose content is not read as text, and elements that have no content.
-_UNREAD = set("button iframe noscript script select style svg template textarea title".split())
+_UNREAD = set(
+    """audio button canvas datalist iframe label noembed noframes noscript object script select
+    style svg template textarea title video""".split()
+)
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 
 # The open elements that a tag ends without an end tag. Any block also ends a paragraph.
@@ -58,11 +62,11 @@ _ENDS = {
 # Words in a class, id or role that hint at the article, and at the furniture around it.
 _CONTENT_WORDS = set("article content entry main post story".split())
 _FURNITURE_WORDS = set(
-    """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright discussion footer gdpr header login
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended
-    related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookies copyright discussion footer
+    gdpr header login masthead menu modal nav navbar navigation newsletter notice pagination popup
+    promo recommended related replies reply share sharing sidebar signup social sponsor sponsored
+    subscribe toolbar topbar widget""".split()
 )
 _NAMING_ATTRIBUTES = {"class", "id", "itemprop", "role"}
 _ABOUT_OTHERS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
@@ -114,20 +118,21 @@ class _TreeBuilder(HTMLParser):
         if tag in _VOID:
             self.handle_data(" " if tag in ("br", "hr") else "")
             return
-        kind = _KIND_OF_TAG.get(tag)
+        if tag in ("html", "body"):
+            return
+        kind = _KIND_OF_TAG.get(tag) or (Kind.BOX if self._stands_apart(tag, attrs) else None)
         if kind:
             self._end_text()
             while self._open[-1][0] == "p" or self._open[-1][0] in _ENDS.get(tag, ()):
                 self._pop()
         parent = self._open[-1][1]
-        if parent is None or tag in _UNREAD or (tag not in ("html", "body") and _is_hidden(attrs)):
+        if parent is None or tag in _UNREAD or _is_hidden(attrs):
             self._push(tag, None)
-        elif kind:
-            names = " ".join(value for name, value in attrs if value and name in _NAMING_ATTRIBUTES)
+            return
+        if kind:
             self._push(tag, len(self._rows))
-            self._rows.append([kind, parent, None, *_hints(names), 0, ""])
-        elif tag == "a":
-            self._in_link = True
+            self._rows.append([kind, parent, None, *_hints(_names(tag, attrs)), 0, ""])
+        self._in_link |= tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a" or tag in _KIND_OF_TAG:
@@ -146,20 +151,30 @@ class _TreeBuilder(HTMLParser):
         # A tag that the end of the page cuts off is markup, not text.
         if not re.match("<[A-Za-z/!?]", self.rawdata):
             super().close()
-        self._end_text()
         while self._open:
             self._pop()
 
+    def _stands_apart(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Outside running text, an inline or custom element named as furniture is a block."""
+        parent = self._open[-1][1]
+        if parent is None or tag in _UNREAD:
+            return False
+        if self._n_open[tag]:
+            return True
+        return self._rows[parent][0] not in _RUNNING_TEXT and _hints(_names(tag, attrs))[1]
+
     def _push(self, tag: str, node: int | None) -> None:
         """An element without a node is not read, nor is anything in it."""
         self._open.append((tag, node))
         self._n_open[tag] += 1
 
     def _pop(self) -> str:
-        tag, node = self._open.pop()
-        self._n_open[tag] -= 1
+        tag, node = self._open[-1]
         if node is not None:
+            self._end_text()
             self._rows[node][2] = len(self._rows)
+        self._open.pop()
+        self._n_open[tag] -= 1
         return tag
 
     def _end_text(self) -> None:
@@ -177,6 +192,12 @@ def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
     )
 
 
+def _names(tag: str, attrs: list[tuple[str, str | None]]) -> str:
+    """The tag of a custom element names it as much as its class does."""
+    names = [value for name, value in attrs if value and name in _NAMING_ATTRIBUTES]
+    return " ".join([tag, *names] if "-" in tag else names)
+
+
 @lru_cache(maxsize=4096)
 def _hints(names: str) -> tuple[bool, bool]:
     words = {word.lower() for word in _NAME_WORD.findall(_ABOUT_OTHERS.sub("", names))}

@@ -1,8 +1,9 @@
 """What a classifier sees of each DOM node, and the labels that clear markup gives for free.
 
 Nobody has labelled the pages. But where a page marks its article and its furniture, the markup
-says which text is the article's. Such a page is shown to the classifier three times: as it is,
-without the marks of its article, and without any marks, so that it also learns to do without them.
+says which text is the article's. Such a page is shown to the classifier four times, so that it also
+learns to do without marks: as it is, with tags but no names, without the marks of its article, and
+without any.
 """
 
 from dataclasses import replace
@@ -31,7 +32,7 @@ class Marks(NamedTuple):
 def node_features(nodes: Nodes) -> np.ndarray:
     """A row per node: tags, attribute words, densities of its subtree, depth and its siblings."""
     is_text, marks, page = nodes.kind == Kind.TEXT, _marks(nodes), _pages(nodes)
-    own_chars = np.fromiter(map(len, nodes.texts), np.int64)
+    own_chars = _own_chars(nodes)
     stops = np.fromiter((text.count(".") + text.count(",") for text in nodes.texts), np.int64)
     chars, n_texts = _below(nodes, own_chars), _below(nodes, is_text)
     some_chars, number = np.maximum(chars, 1), np.arange(len(chars))
@@ -52,7 +53,11 @@ def node_features(nodes: Nodes) -> np.ndarray:
     chars_before, titles_before = bounds_of(own_chars), bounds_of(nodes.kind == Kind.TITLE)
     beside_title = np.zeros(len(chars), bool)
     beside_title[nodes.parent[(nodes.kind == Kind.TITLE) & ~marks.in_furniture]] = True
-    as_sure_as_any = is_text & (marks.certainty == marks.best_certainty)
+    has_furniture = _below(nodes, marks.in_furniture)[page] > 0
+    has_names = _below(nodes, nodes.named_content | nodes.named_furniture)[page] > 0
+    # The more kinds of marks a page uses, the more it means that none of them rules a text out.
+    thoroughness = 1 + (marks.best_certainty > 0) + has_furniture + 2 * has_names
+    percent_linked = np.round(100 * subtree["link_density"])
     columns = [
         *(values[own] for own in _lineage(nodes, number) for values in subtree.values()),
         chars / np.maximum(largest_child[nodes.parent], 1),
@@ -65,34 +70,39 @@ def node_features(nodes: Nodes) -> np.ndarray:
         nodes.named_content,
         nodes.named_furniture,
         *marks,
-        _below(nodes, marks.in_furniture)[page] > 0,
+        has_furniture,
         _below(nodes, own_chars * marks.in_furniture) / some_chars,
-        _below(nodes, as_sure_as_any) > 0,
+        (_below(nodes, _favoured_texts(nodes, marks)) > 0) * thoroughness,
+        _above(nodes, (nodes.kind == Kind.ARTICLE) * percent_linked),
     ]
     return np.array(columns, np.float32).T.copy()
 
 
 def labelled_nodes(nodes: Nodes) -> tuple[np.ndarray, np.ndarray]:
-    """Features of the nodes of pages that mark their article, and whether each holds some of it."""
-    marks = _marks(nodes)
-    is_article = (nodes.kind == Kind.TEXT) & (marks.certainty == marks.best_certainty)
-    clear, no_hint = marks.best_certainty > 0, np.zeros(len(nodes.kind), bool)
+    """Features of the nodes of clear pages, and whether each holds some of the article.
+
+    A page is clear if it marks its article, or all its text as furniture.
+    """
+    marks, no_hint = _marks(nodes), np.zeros(len(nodes.kind), bool)
+    is_article = _favoured_texts(nodes, marks)
+    clear = (marks.best_certainty > 0) | (_below(nodes, is_article)[_pages(nodes)] == 0)
+    nameless = replace(nodes, named_content=no_hint, named_furniture=no_hint)
     unmarked = _without(replace(nodes, named_content=no_hint), Kind.ARTICLE, Kind.MAIN)
     bare = _without(replace(unmarked, named_furniture=no_hint), Kind.FURNITURE)
-    views = [node_features(view)[clear] for view in (nodes, unmarked, bare)]
+    views = [node_features(view)[clear] for view in (nodes, nameless, unmarked, bare)]
     return np.concatenate(views), np.tile(_below(nodes, is_article)[clear] > 0, len(views))
 
 
 def _marks(nodes: Nodes) -> Marks:
-    """An element is not furniture, whatever its name, if it wraps marked content with a title."""
     titled = _below(nodes, nodes.kind == Kind.TITLE) > 0
     tag_counts = titled | ~nodes.named_furniture
     marked = [(nodes.kind == kind) & tag_counts for kind in (Kind.ARTICLE, Kind.MAIN)]
     marked.append(nodes.named_content & ~nodes.named_furniture)
-    inside = [_above(nodes, mark) > 0 for mark in marked]
-    certainty = np.select(inside, [_IN_ARTICLE, _IN_MAIN, _NAMED])
-    wraps = _below(nodes, np.any(marked, axis=0) & titled) > 0
-    furniture = ((nodes.kind == Kind.FURNITURE) | nodes.named_furniture) & ~wraps
+    ranks = [_IN_ARTICLE, _IN_MAIN, _NAMED]
+    certainty = np.select([_above(nodes, mark) > 0 for mark in marked], ranks)
+    suspect = (nodes.kind == Kind.FURNITURE) | nodes.named_furniture
+    suspect &= ~(titled & _heads_content(nodes, suspect, certainty))
+    furniture = suspect & ~_wraps_content(nodes, suspect, titled, np.select(marked, ranks))
     in_furniture = _above(nodes, furniture) > 0
     certainty[in_furniture] = 0
     best, page = np.zeros_like(certainty), _pages(nodes)
@@ -100,6 +110,48 @@ def _marks(nodes: Nodes) -> Marks:
     return Marks(in_furniture, certainty, best[page])
 
 
+def _favoured_texts(nodes: Nodes, marks: Marks) -> np.ndarray:
+    """The texts outside furniture that are marked as content as surely as any on their page."""
+    as_sure_as_any = marks.certainty == marks.best_certainty
+    return (nodes.kind == Kind.TEXT) & ~marks.in_furniture & as_sure_as_any
+
+
+def _heads_content(nodes: Nodes, suspect: np.ndarray, certainty: np.ndarray) -> np.ndarray:
+    """Where an article's own header would be: in content, before its titles and most of its text.
+
+    A site's header may lie in weakly marked content too, but it holds a menu or the like.
+    """
+    chars, titles = bounds_of(_own_chars(nodes)), bounds_of(nodes.kind == Kind.TITLE)
+    before = chars[:-1] - chars[nodes.parent]
+    after = chars[nodes.end[nodes.parent]] - chars[nodes.end]
+    around = certainty[nodes.parent]
+    in_content = (around == _IN_ARTICLE) | ((around > 0) & (_below(nodes, suspect) == 1))
+    return in_content & (before < after) & (titles[:-1] == titles[nodes.parent])
+
+
+def _wraps_content(
+    nodes: Nodes, suspect: np.ndarray, titled: np.ndarray, mark: np.ndarray
+) -> np.ndarray:
+    """The elements that hold the article, even if their tag or name makes them ``suspect``.
+
+    That is so if they hold marked content with a title, where a mere name must cover more text
+    than lies outside all suspects. If none lies there, a mark or a title with prose is enough.
+    """
+    own_chars, page, depth = _own_chars(nodes), _pages(nodes), _above(nodes, suspect)
+    chars = _below(nodes, own_chars)
+    outside = _below(nodes, (own_chars - nodes.link_chars) * (depth == 0))[page]
+    is_sure = titled & ((mark > _NAMED) | ((mark == _NAMED) & (chars > outside)))
+    holds_sure = _below(nodes, is_sure) > 0
+    has_prose = _below(nodes, nodes.kind == Kind.PARAGRAPH) > 0
+    holds_likely = (_below(nodes, mark) > 0) | (titled & has_prose)
+    is_frame = (depth == 1) & (outside == 0) & (2 * chars > chars[page]) & ~holds_sure[page]
+    return holds_sure | (is_frame & holds_likely)
+
+
+def _own_chars(nodes: Nodes) -> np.ndarray:
+    return np.fromiter(map(len, nodes.texts), np.int64)
+
+
 def _without(nodes: Nodes, *kinds: Kind) -> Nodes:
     return replace(nodes, kind=np.where(np.isin(nodes.kind, kinds), Kind.BOX, nodes.kind))
 

@@ -23,7 +23,7 @@ from eventlens.llm.dom import Kind, Nodes
 from eventlens.llm.dom_features import labelled_nodes, node_features
 from eventlens.llm.page_layouts import practice_pages
 
-_PRACTICE_PAGES = 400
+_PRACTICE_PAGES = 800
 _TREES, _DEPTH = 60, 5
 
 

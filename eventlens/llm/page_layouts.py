@@ -8,6 +8,16 @@ from random import Random
 
 _FILLER = ["word"] * 5 + ["longer"] * 4 + ["word,", "stop."]
 
+# What may enclose a whole page, a site's name and an article's title, with how usual each is.
+_FRAMES = {"{}": 12, "<div>{}</div>": 6, "<form>{}</form>": 2, '<div class="sidebar">{}</div>': 2}
+_SITE_NAMES = {"<div>{}</div>": 4, "<h1>{}</h1>": 2, "<div><h1>{}</h1><p>word word</p></div>": 1}
+_TITLES = {
+    "<h1>{}</h1>": 6,
+    "<h2>{}</h2>": 2,
+    "<header><h1>{}</h1></header>": 2,
+    '<div class="entry-header"><h1>{}</h1></div>': 1,
+}
+
 
 def practice_pages(count: int, seed: int) -> list[str]:
     """So many pages with clear markup."""
@@ -24,21 +34,24 @@ class _Layout:
             middle = f"<div>{middle}</div>"
         columns = [middle, self._some(0.5, self._sidebar())]
         self._random.shuffle(columns)
-        header = f"<header><div>{self._text(1, 5)}</div>{self._menu()}</header>"
+        header = f"<header>{self._in_one_of(_SITE_NAMES, self._text(1, 5))}{self._menu()}</header>"
         top = self._some(0.5, self._notice(), header, self._menu(), self._advert())
-        footer = f"<footer><p>{self._text(3, 25)}</p>{self._some(0.4, self._links())}</footer>"
+        imprint = self._random.choice(["<p>{}</p>", "{}"]).format(self._text(3, 25))
+        footer = f"<footer>{imprint}{self._some(0.4, self._links())}</footer>"
         bottom = self._some(0.2, self._advert(), self._notice()) + self._some(0.8, footer)
         body = top + self._random.choice(["{}", "<div>{}</div>"]).format("".join(columns)) + bottom
-        return self._random.choices([body, f"<div>{body}</div>", self._article()], [6, 3, 1])[0]
+        pages = [self._in_one_of(_FRAMES, body), self._article(), top + bottom]
+        return self._random.choices(pages, [17, 2, 1])[0]
 
     def _article(self) -> str:
         blocks = [self._block() for _ in range(self._random.choice([0, 0, 1, 2, 4, 8, 16]))]
         body = f"<p>{self._text(2, 150)}</p>{''.join(blocks)}"
         body = self._random.choices([body, f"<div>{body}</div>", self._text(2, 300)], [14, 5, 1])[0]
+        body += self._some(0.1, self._comments())
         wrapper = self._random.choice(
             ["<article>{}</article>", "<main>{}</main>", '<div class="post">{}</div>']
         )
-        return wrapper.format(self._some(0.8, f"<h1>{self._text(2, 12)}</h1>") + body)
+        return wrapper.format(self._some(0.85, self._in_one_of(_TITLES, self._text(2, 12))) + body)
 
     def _block(self) -> str:
         weights = {
@@ -59,12 +72,17 @@ class _Layout:
 
     def _comments(self) -> str:
         author = self._random.choice(["<div><a>name</a></div>", "<b>name</b>", ""])
-        entries = self._repeated(f"<div>{author}<p>{{}}</p></div>", 3, 80)
+        tag = self._random.choice(["div", "article"])
+        entry = f"<{tag}>{author}<p>{{}}</p></{tag}>"
+        thread, essay = self._repeated(entry, 3, 80), entry.format(self._text(20, 600))
+        entries = self._random.choices([thread, essay], [3, 1])[0]
         return f'<div id="comments">{self._some(0.7, "<h3>word word</h3>")}{entries}</div>'
 
     def _related(self) -> str:
-        links = self._repeated("<li><a>{}</a></li>", 2, 10)
-        return f'<div class="related"><h3>{self._text(1, 3)}</h3><ul>{links}</ul></div>'
+        links = f"<ul>{self._repeated('<li><a>{}</a></li>', 2, 10)}</ul>"
+        teaser = f"<article><h3><a>{self._text(2, 8)}</a></h3><p>{{}}</p></article>"
+        entries = self._random.choices([links, self._repeated(teaser, 2, 30)], [3, 1])[0]
+        return f'<div class="related"><h3>{self._text(1, 3)}</h3>{entries}</div>'
 
     def _menu(self) -> str:
         return f"<nav>{self._links()}</nav>"
@@ -82,6 +100,9 @@ class _Layout:
     def _advert(self) -> str:
         return f'<div class="advert">{self._text(2, 20)}</div>'
 
+    def _in_one_of(self, templates: dict[str, int], inner: str) -> str:
+        return self._random.choices(list(templates), list(templates.values()))[0].format(inner)
+
     def _some(self, chance: float, *parts: str) -> str:
         return "".join(part for part in parts if self._random.random() < chance)
 

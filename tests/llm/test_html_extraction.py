@@ -16,6 +16,7 @@ from tests.support.tables import assert_rows
 
 FIRST, SECOND = (" ".join(prose(seed, 60).split()) for seed in (1, 2))
 SCRAPS = [*"<>/&#;![-x '", "<p>", "</p>", "<li>", "<div", "<svg>", "</svg>"]
+SCRAPS += ["<b class=ad>", "<b>", "</b>"]
 
 # A made-up page with every kind of furniture.
 CROWDED_PAGE = f"""<!DOCTYPE html><html><head><title>Site</title><style>p {{}}</style></head>
@@ -64,6 +65,37 @@ def test_furniture_is_left_out_and_nothing_else(extractor, tags):
     assert extractor.main_texts([page]) == [article]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "{menu}<article><header><h1>Title</h1></header>{body}</article>{footer}",
+        "{menu}<main><div class=entry-header><h1>Title</h1></div><div>{body}</div></main>{footer}",
+        "<div id=main><header><h1>Site</h1>{menu}</header><h2>Title</h2>{body}</div>{footer}",
+        "<header><div class=content><h1>Site</h1><p>Motto</div></header>"
+        "<div class=content><h2>Title</h2>{body}</div>{footer}",
+        "{menu}<article><h1>Title</h1>{body}<aside><h1>More</h1><p>Teaser</aside></article>",
+        "<form>{menu}<div><h1>Title</h1>{body}</div>{footer}</form>",
+        "<form>{menu}<article><h2>Title</h2>{body}</article>{footer}</form>",
+        "<div class=sidebar-right>{menu}<article><h2>Title</h2>{body}</article></div>{footer}",
+        "<article><h1>Title</h1><span class=ad><span>Buy</span> now</span>{body}</article>",
+        "<article><h1>Title</h1>{body}<cookie-banner>We use cookies.</cookie-banner></article>",
+        "<article><h1>Title</h1>{body}<video>No player.</video><label>Mail</label></article>",
+    ],
+)
+def test_the_article_is_told_from_what_heads_wraps_or_interrupts_it(extractor, layout):
+    page = layout.format(
+        menu="<nav><a href=/>Home</a> <a href=/b>About</a></nav>",
+        body=f"<p>{FIRST}</p><p>{SECOND}</p>",
+        footer="<footer>&copy; Site</footer>",
+    )
+    assert extractor.main_texts([page]) == [f"Title {FIRST} {SECOND}"]
+
+
+def test_names_of_furniture_mean_nothing_in_running_text(extractor):
+    page = f"<article><p>{FIRST}<pre>x = 1 <span class=comment># one</span>!</pre></article>"
+    assert extractor.main_texts([page]) == [f"{FIRST} x = 1 # one!"]
+
+
 def test_odd_pages_have_defined_texts(spark, extractor):
     cases = {
         None: "",
