@@ -95,7 +95,7 @@ def labelled_nodes(nodes: Nodes) -> tuple[np.ndarray, np.ndarray]:
 
 def _marks(nodes: Nodes) -> Marks:
     titled = _below(nodes, nodes.kind == Kind.TITLE) > 0
-    tag_counts = titled | ~nodes.named_furniture
+    tag_counts = titled | ~(nodes.named_furniture | _teases(nodes))
     marked = [(nodes.kind == kind) & tag_counts for kind in (Kind.ARTICLE, Kind.MAIN)]
     marked.append(nodes.named_content & ~nodes.named_furniture)
     ranks = [_IN_ARTICLE, _IN_MAIN, _NAMED]
@@ -116,6 +116,15 @@ def _favoured_texts(nodes: Nodes, marks: Marks) -> np.ndarray:
     return (nodes.kind == Kind.TEXT) & ~marks.in_furniture & as_sure_as_any
 
 
+def _teases(nodes: Nodes) -> np.ndarray:
+    """The elements that begin with a link and hold less than half of their page's text."""
+    own_chars, texts = _own_chars(nodes), np.flatnonzero(nodes.kind == Kind.TEXT)
+    is_link = np.append(nodes.link_chars[texts] == own_chars[texts], False)
+    chars = _below(nodes, own_chars)
+    first_text = np.searchsorted(texts, np.arange(len(chars)))
+    return is_link[first_text] & (2 * chars < chars[_pages(nodes)])
+
+
 def _heads_content(nodes: Nodes, suspect: np.ndarray, certainty: np.ndarray) -> np.ndarray:
     """Where an article's own header would be: in content, before its titles and most of its text.
 

@@ -74,6 +74,8 @@ def test_furniture_is_left_out_and_nothing_else(extractor, tags):
         "<header><div class=content><h1>Site</h1><p>Motto</div></header>"
         "<div class=content><h2>Title</h2>{body}</div>{footer}",
         "{menu}<article><h1>Title</h1>{body}<aside><h1>More</h1><p>Teaser</aside></article>",
+        "{menu}<div class=post><h1>Title</h1>{body}</div>"
+        "<div><article><h3><a href=/x>Another story</a></h3><p>A teaser.</article></div>",
         "<form>{menu}<div><h1>Title</h1>{body}</div>{footer}</form>",
         "<form>{menu}<article><h2>Title</h2>{body}</article>{footer}</form>",
         "<div class=sidebar-right>{menu}<article><h2>Title</h2>{body}</article></div>{footer}",
