@@ -12,14 +12,16 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.operators.keyed import union_all
 from eventlens.sources.file_access import FileAccess, FtpClient
+from eventlens.sources.scratch import stage
 from eventlens.sources.storage import Storage
 from eventlens.sources.tables import from_rows
 from eventlens.sources.tasks import Row, map_rows
 
 FILE_SCHEMA = "file_path string, size_bytes bigint, modified_ms bigint"
 
-_SHARED_LEVELS = 2
+_LEVELS_PER_TABLE = 3
 
 
 class Glob:
@@ -60,19 +62,24 @@ def list_files(spark: SparkSession, pattern: str) -> DataFrame:
 def list_matches(patterns: DataFrame, ftp_client: FtpClient = ftplib.FTP) -> DataFrame:
     """``list_files`` for every URI in a column ``pattern``, once per pattern that a file fits.
 
-    The folders found on the upper levels are dealt out again, and each task walks its share to
-    the bottom.
+    The folders found on each level are dealt out again, so no task walks a subtree alone, however
+    deep it lies. The listing is made now and stored; all its readers see the same files.
     """
     tasks = patterns.sparkSession.sparkContext.defaultParallelism
     schema = f"{FILE_SCHEMA}, pattern string, is_folder boolean"
-    found = patterns.select("pattern", F.lit(True).alias("is_folder"))
-    for _ in range(_SHARED_LEVELS):
-        found = map_rows(found, partial(_descend, ftp_client, False), schema)
-        found = found.repartition(tasks, "file_path")
-    return map_rows(found, partial(_descend, ftp_client, True), schema).drop("pattern", "is_folder")
-
-
-def _descend(ftp_client: FtpClient, to_the_bottom: bool, rows: Iterator[Row]) -> Iterator[Row]:
+    found, files = patterns.select("pattern", F.lit(True).alias("is_folder")), []
+    while not files or not found.isEmpty():
+        for level in range(_LEVELS_PER_TABLE):
+            shares = found.repartition(tasks, "file_path") if files or level else found
+            found = map_rows(shares, partial(_descend, ftp_client), schema)
+        found = stage(found, "listing")
+        files.append(found.where(~F.col("is_folder")))
+        found = found.where("is_folder")
+    return union_all(files).drop("pattern", "is_folder")
+
+
+def _descend(ftp_client: FtpClient, rows: Iterator[Row]) -> Iterator[Row]:
+    """Replace each folder by those of its entries that fit its pattern."""
     compile_glob = cache(Glob)
 
     def children(pattern: str, folder: str | None) -> Iterator[Row]:
@@ -80,11 +87,7 @@ def _descend(ftp_client: FtpClient, to_the_bottom: bool, rows: Iterator[Row]) ->
         folder = folder or glob.root
         for entry in files.entries(folder):
             path = f"{folder}/{entry.name}"
-            if not (glob.leads_through if entry.is_folder else glob.matches)(path):
-                continue
-            if entry.is_folder and to_the_bottom:
-                yield from children(pattern, path)
-            else:
+            if (glob.leads_through if entry.is_folder else glob.matches)(path):
                 yield {**entry._asdict(), "pattern": pattern, "file_path": path}
 
     with FileAccess(ftp_client) as files:
