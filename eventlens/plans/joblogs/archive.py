@@ -49,7 +49,7 @@ class MessageArchive:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark, self._folder = spark, f"{path}/messages"
+        self._spark, self._path, self._folder = spark, path, f"{path}/messages"
         self._log = CommitLog(spark, path)
         self._quarantine = AppendTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
 
@@ -109,13 +109,20 @@ class MessageArchive:
             floor_div("timestamp_ms", DAY_MS).alias("day_no"),
             F.lit(batch_id).alias("batch_id"),
         )
-        (
-            avro_writer(by_folder(placed, "day_no"), ARCHIVED_MESSAGE)
-            .partitionBy("day_no", "batch_id")
-            .option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .save(self._folder)
-        )
+        self._begin_attempt(batch_id)
+        writer = avro_writer(by_folder(placed, "day_no"), ARCHIVED_MESSAGE)
+        writer.partitionBy("day_no", "batch_id").mode("append").save(self._folder)
+
+    def _begin_attempt(self, batch_id: int) -> None:
+        """Set aside what an interrupted load has left, which would otherwise be stored twice."""
+        storage, mark = Storage(self._spark), f"{self._path}/_attempts/{batch_id}"
+        storage.set_aside(f"{self._folder}/_temporary", self._path)
+        if not storage.exists(mark):
+            storage.create(mark)
+            return
+        for day in storage.names(self._folder):
+            if day.startswith("day_no="):
+                storage.set_aside(f"{self._folder}/{day}/batch_id={batch_id}", self._path)
 
 
 def _parsed(lines: DataFrame) -> DataFrame:

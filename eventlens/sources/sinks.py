@@ -1,9 +1,11 @@
 """Writing Avro, text and Parquet folders, and reading them back.
 
-A write replaces what Spark wrote at its path before, and refuses to touch anything else.
+A write takes the place of what Spark wrote at its path before, and refuses to touch anything else.
+Nothing is deleted: the earlier output is kept in the folder ``_replaced`` beside the new one.
 """
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -85,9 +87,17 @@ def by_folder(rows: DataFrame, *folders: str) -> DataFrame:
 
 
 def _replace(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    """An earlier output stays in place until the new one is whole."""
     require_paths(path=path)
     storage = Storage(spark)
-    is_whole_output = storage.exists(f"{path}/_SUCCESS")
-    if not is_whole_output and not all(map(_OUTPUT_NAME.fullmatch, storage.names(path))):
+    names = storage.names(path)
+    if not names:
+        writer.mode("append").save(path)
+        return
+    if "_SUCCESS" not in names and not all(map(_OUTPUT_NAME.fullmatch, names)):
         raise FileExistsError(f"{path} holds something other than an earlier output")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
+    draft = f"{storage.qualify(path).rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    writer.save(draft)
+    storage.set_aside(path)
+    storage.rename(draft, storage.qualify(path))
+    spark.catalog.refreshByPath(path)

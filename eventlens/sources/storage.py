@@ -7,6 +7,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The folder in which outputs are kept once a later run has replaced them. Spark's readers skip it.
+REPLACED = "_replaced"
+
 
 class Storage:
     """The file systems that a session reads and writes, with its credentials."""
@@ -88,6 +91,14 @@ class Storage:
         if not file_system.rename(location, self._path_class(target)):
             raise OSError(f"cannot rename {source} to {target}")
 
+    def set_aside(self, path: str, root: str | None = None) -> None:
+        """Free a path by keeping what lies there in ``REPLACED``, below ``root`` or beside it."""
+        if self.exists(path):
+            parent, _, name = self.qualify(path).rpartition("/")
+            folder = f"{root or parent}/{REPLACED}"
+            self.make_folder(folder)
+            self.rename(path, self.qualify(f"{folder}/{name}-{uuid.uuid4().hex}"))
+
     def _new_folder(self, parent: str) -> tuple[Any, Any]:
         folder = self.qualify(f"{parent}/eventlens-{uuid.uuid4().hex}")
         self.make_folder(folder)
