@@ -1,6 +1,7 @@
 """Listings, batch tables and scratch data."""
 
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,7 @@ from eventlens.sources.listing import list_files
 from eventlens.sources.scratch import RollingStage, scratch_path, scratch_scope, stage
 from eventlens.sources.sinks import write_parquet
 from eventlens.sources.storage import Storage
-from tests.support.files import Stopped, stopping_before_commit, write_files
+from tests.support.files import Stopped, snapshot, stopping_before_commit, write_files
 from tests.support.tables import assert_rows, tuples
 
 FILES = ["a.x", ".x", "_b.x", "a.X", "d/a.x", "d/[a].x", "e%20#/a.x", "d/e/f/g/a.x"]
@@ -46,6 +47,29 @@ def test_a_write_replaces_an_interrupted_output_but_nothing_foreign(spark, tmp_p
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(0,)])
 
 
+def test_a_replaced_output_is_kept(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/out")
+    write_files(tmp_path, {"out/_notes.txt": b"keep"})
+    earlier = snapshot(tmp_path / "out")
+    write_parquet(spark.read.parquet(f"{tmp_path}/out").where("id = 2"), f"{tmp_path}/out/")
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(2,)])
+    assert [snapshot(folder) for folder in (tmp_path / "_replaced").iterdir()] == [earlier]
+
+
+def test_a_failed_rerun_leaves_the_earlier_output_in_place(spark, tmp_path):
+    write_parquet(spark.range(1), f"{tmp_path}/out")
+    with pytest.raises(Exception, match="halfway"):
+        write_parquet(spark.range(1).where(F.isnull(F.raise_error("halfway"))), f"{tmp_path}/out")
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(0,)])
+
+
+def test_a_deep_subtree_is_listed_by_several_tasks(spark, tmp_path):
+    write_files(tmp_path, {f"a/b/c/d/e/{number}/file": b"" for number in range(40)})
+    found = list_files(spark, f"{tmp_path}/**/file")
+    shares = Counter(found.select(F.input_file_name()).collect()).values()
+    assert sum(shares) == 40 and max(shares) < 30
+
+
 def test_readers_never_see_an_unfinished_or_doubled_batch(spark, tmp_path):
     def table():
         return AppendTable(spark, str(tmp_path), "id bigint")
