@@ -19,16 +19,24 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.batches import Columns, map_batches, measure, row_chunks, run_sums
+from eventlens.llm.batches import Columns, bounds_of, map_batches, measure, row_chunks, run_sums
 from eventlens.llm.documents import valid_text
-from eventlens.llm.vocabulary import N_INPUTS, TEXT_CHUNK, Vocabulary
+from eventlens.llm.vocabulary import (
+    N_INPUTS,
+    TEXT_CHUNK,
+    Entries,
+    Vocabulary,
+    rare_word_gains,
+    word_counts,
+)
 from eventlens.llm.window_network import WindowNetwork
 from eventlens.llm.words import Words
+from eventlens.sources.scratch import stage
 
 _TOKENS_PER_STEP = 1024
 _SLICES = 256
 _WEIGHTED_SLICE = "slice int, n_tokens bigint, sums binary"
-_TOTALS = "n_tokens bigint, pseudo_log_likelihood double"
+_TOTALS = "n_tokens bigint, subtotal double, unknown array<struct<word string, occurrences int>>"
 
 
 @dataclass(frozen=True)
@@ -37,6 +45,7 @@ class MaskedModel:
 
     vocabulary: Vocabulary
     network: WindowNetwork
+    rare_words: DataFrame
 
     @classmethod
     def fit(
@@ -51,17 +60,19 @@ class MaskedModel:
 
         Each phase takes twice as many rows as the one before, so the copies are averaged most
         often while they still change fast. The weights depend on how the rows are partitioned.
-        Only the model is collected, and ``vocabulary_size`` bounds it.
+        The counts of ``vocabulary_size`` words are broadcast and the others are joined, so that
+        number changes the cost but not the scores.
         """
         texts = docs.select(valid_text().alias("text"))
-        vocabulary = Vocabulary.count(texts, vocabulary_size)
+        counts = word_counts(texts)
+        vocabulary = Vocabulary.from_counts(counts, vocabulary_size)
         shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
         network = WindowNetwork.untrained(N_INPUTS, vocabulary.class_counts, seed)
         lot = F.pmod(F.xxhash64("text"), F.lit(2**phases - 1)) + 1
         for number in range(phases):
             share = texts.where(F.shiftright(lot, number) == 1)
             network = _train_phase(share, shared, network, learning_rate / 2**number)
-        return cls(vocabulary, network)
+        return cls(vocabulary, network, rare_word_gains(counts, shared))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``.
@@ -69,27 +80,62 @@ class MaskedModel:
         A text that is null or has no word gets 0 tokens, a sum of 0 and a null perplexity. Rows
         are scored whole and one by one, whatever their ids. An empty table gives no rows.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = docs.sparkSession.sparkContext.broadcast((self.vocabulary, self.network))
 
         def total(texts: pa.Array) -> Columns:
-            logs, bounds = shared.value.log_probabilities(texts)
-            return {"n_tokens": np.diff(bounds), "pseudo_log_likelihood": run_sums(logs, bounds)}
+            (vocabulary, network), words = shared.value, Words.of(texts)
+            entries = vocabulary.look_up(words.distinct)
+            return {
+                "n_tokens": np.diff(words.bounds),
+                "subtotal": run_sums(_log_probabilities(network, words, entries), words.bounds),
+                "unknown": _occurrences(words, ~entries.known),
+            }
 
         totals = measure(valid_text(), total, _TOTALS, TEXT_CHUNK)
-        scored = docs.select("doc_id", totals.alias("totals")).select("doc_id", "totals.*")
+        rows = docs.select("doc_id", totals.alias("totals")).select("doc_id", "totals.*")
+        # Ids may be null or repeated, so the rows are numbered; staging fixes the numbers.
+        rows = stage(rows.withColumn("row", F.monotonically_increasing_id()), "subtotals")
+        rare = rows.select("row", F.inline("unknown")).join(self.rare_words, "word")
+        gains = rare.groupBy("row").agg(F.sum(F.col("occurrences") * F.col("gain")).alias("gain"))
+        likelihood = F.col("subtotal") + F.coalesce("gain", F.lit(0.0))
+        scored = rows.join(gains, "row", "left").select(
+            "doc_id", "n_tokens", likelihood.alias("pseudo_log_likelihood")
+        )
         mean = F.try_divide("pseudo_log_likelihood", "n_tokens")
         return scored.withColumn("pseudo_perplexity", F.exp(-mean))
 
     def log_probabilities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The log of each word's probability given its neighbours, and each text's bounds."""
+        """The log of each word's probability given its neighbours, and each text's bounds.
+
+        This runs a Spark job to fetch the rare words of the texts, so no task can call it.
+        """
         words = Words.of(texts)
         entries = self.vocabulary.look_up(words.distinct)
-        contexts = self.network.contexts(entries.inputs[words.codes], words.bounds)
-        classes, logs = entries.classes[words.codes], entries.log_shares[words.codes]
-        for first in range(0, len(logs), _TOKENS_PER_STEP):
-            step = slice(first, first + _TOKENS_PER_STEP)
-            logs[step] += self.network.log_probabilities(contexts[step], classes[step])
-        return logs, words.bounds
+        codes = np.flatnonzero(~entries.known)
+        unknown = pa.table({"word": words.distinct.take(codes), "code": codes})
+        rare = self.rare_words.join(self.rare_words.sparkSession.createDataFrame(unknown), "word")
+        found = rare.select("code", "gain").toArrow()
+        entries.log_shares[found["code"].to_numpy()] += found["gain"].to_numpy()
+        return _log_probabilities(self.network, words, entries), words.bounds
+
+
+def _log_probabilities(network: WindowNetwork, words: Words, entries: Entries) -> np.ndarray:
+    contexts = network.contexts(entries.inputs[words.codes], words.bounds)
+    classes, logs = entries.classes[words.codes], entries.log_shares[words.codes]
+    for first in range(0, len(logs), _TOKENS_PER_STEP):
+        step = slice(first, first + _TOKENS_PER_STEP)
+        logs[step] += network.log_probabilities(contexts[step], classes[step])
+    return logs
+
+
+def _occurrences(words: Words, wanted: np.ndarray) -> pa.Array:
+    """Per text, a list of the ``wanted`` distinct words that it holds, and how often."""
+    places, width = np.flatnonzero(wanted[words.codes]), len(wanted)
+    pairs, n = np.unique(words.owners[places] * width + words.codes[places], return_counts=True)
+    owners, codes = np.divmod(pairs, width)
+    items = pa.StructArray.from_arrays([words.distinct.take(codes), n], ["word", "occurrences"])
+    bounds = bounds_of(np.bincount(owners, minlength=len(words.bounds) - 1))
+    return pa.LargeListArray.from_arrays(bounds, items)
 
 
 def _train_phase(

@@ -2,8 +2,11 @@
 
 A word's probability is that of its class times its share of the class (Brown et al., "Class-based
 n-gram models of natural language", 1992). The commonest words are classes of their own, and the
-others are grouped by shape. Words outside the vocabulary share the rest of their class by the
-probability of their spelling, so the probabilities of all possible words add up to at most one.
+others are grouped by shape. Every word that occurs twice has the share that its count gives it. All
+other words share the rest of their class by the probability of their spelling, so the probabilities
+of all possible words add up to at most one.
+
+The commonest words are held in memory. The other repeated ones, the rare words, stay in a table.
 """
 
 from collections.abc import Iterator
@@ -13,6 +16,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +38,15 @@ N_INPUTS = N_CLASSES + _INPUT_WORDS
 
 
 class Entries(NamedTuple):
-    """Per word: what a network sees of it, its class, and the log of its share of that class."""
+    """Per word: what a network sees of it, its class, and the log of its share of that class.
+
+    Unless the word is ``known``, the share is that of its spelling; see ``rare_word_gains``.
+    """
 
     inputs: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
+    known: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -53,26 +61,29 @@ class Vocabulary:
     log_next_byte: np.ndarray
 
     @classmethod
-    def count(cls, texts: DataFrame, size: int) -> Self:
-        """Count every word of every ``text``; know the ``size`` commonest that occur twice."""
-        partial = map_batches(texts, _count_words, "word string, shape int, n bigint")
-        counts = stage(partial.groupBy("word", "shape").agg(F.sum("n").alias("n")), "words")
-        known = first_rows(counts.where(F.col("n") > 1), size, -F.col("n"), "word").toArrow()
-        shapes = counts.groupBy("shape").agg(F.sum("n").alias("n")).toArrow()
+    def from_counts(cls, counts: DataFrame, size: int) -> Self:
+        """Know the ``size`` commonest repeated words, and at least those that a network sees.
+
+        The classes and the model of spelling come from all ``word_counts``, whatever the size.
+        """
+        repeated = _repeated(counts)
+        known = first_rows(repeated, max(size, _INPUT_WORDS), -F.col("n"), "word").toArrow()
+        once = F.count_if(F.col("n") == 1).alias("once")
+        shapes = counts.groupBy("shape").agg(F.sum("n").alias("n"), once).toArrow()
         shapes = shapes.sort_by([("n", "descending"), ("shape", "ascending")])
 
         common = shapes["shape"].to_numpy()[:_SHAPE_CLASSES]
         shape_classes = HashArray.of(common, _WORD_CLASSES + np.arange(len(common)))
 
-        def per_class(rows: pa.Table) -> np.ndarray:
+        def per_class(rows: pa.Table, column: str = "n") -> np.ndarray:
             classes = shape_classes.get(rows["shape"].to_numpy(), _OTHER_SHAPES)
-            return np.bincount(classes, rows["n"].to_numpy(), N_CLASSES)
+            return np.bincount(classes, rows[column].to_numpy(), N_CLASSES)
 
         words, n = known["word"].combine_chunks(), known["n"].to_numpy()
-        unknown_counts = per_class(shapes) - per_class(known) + 1
-        class_counts = per_class(known[_WORD_CLASSES:]) + unknown_counts
+        unknown_counts = per_class(shapes, "once") + 1
+        class_counts = per_class(shapes) - per_class(known[:_WORD_CLASSES]) + 1
         class_counts[: len(n[:_WORD_CLASSES])] = n[:_WORD_CLASSES]
-        pairs = np.bincount(_byte_pairs(words)[0], minlength=2**16).reshape(256, 256) + 0.05
+        pairs = _byte_pair_counts(repeated) + 0.05
         log_next_byte = np.log(pairs / pairs.sum(axis=1, keepdims=True)).ravel()
         ranks = HashArray.of(hash_words(words), np.arange(len(words)))
         return cls(ranks, n, shape_classes, class_counts, unknown_counts, log_next_byte)
@@ -89,7 +100,47 @@ class Vocabulary:
         log_counts[known] = np.log(self.counts[rank[known]])
         pairs, bounds = _byte_pairs(words.filter(~known))
         log_counts[~known] += run_sums(self.log_next_byte[pairs], bounds)
-        return Entries(inputs, classes, log_counts - np.log(self.class_counts)[classes])
+        return Entries(inputs, classes, log_counts - np.log(self.class_counts)[classes], known)
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """Each ``word`` of any ``text``, with its ``shape`` and the number ``n`` of its occurrences."""
+    partial = map_batches(texts, _count_words, "word string, shape int, n bigint")
+    return stage(partial.groupBy("word", "shape").agg(F.sum("n").alias("n")), "words")
+
+
+def rare_word_gains(counts: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """Each repeated ``word`` that the vocabulary does not know, and its ``gain``.
+
+    Added to the log share of the word's spelling, the gain gives the log share of its count.
+    """
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in row_chunks(batches, "word"):
+            entries = vocabulary.value.look_up(rows["word"])
+            shares = rows["n"].to_numpy() / vocabulary.value.class_counts[entries.classes]
+            gain, rare = np.log(shares) - entries.log_shares, ~entries.known
+            yield {"word": rows["word"].filter(rare), "gain": gain[rare]}
+
+    return stage(map_batches(_repeated(counts), gains, "word string, gain double"), "rare-words")
+
+
+def _repeated(counts: DataFrame) -> DataFrame:
+    return counts.where(F.col("n") > 1)
+
+
+def _byte_pair_counts(words: DataFrame) -> np.ndarray:
+    """How often each byte follows each other one in the ``word`` column."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        n = np.zeros(2**16, np.int64)
+        for rows in row_chunks(batches, "word"):
+            n += np.bincount(_byte_pairs(rows["word"])[0], minlength=len(n))
+        yield {"pair": np.flatnonzero(n), "n": n[n > 0]}
+
+    partial = map_batches(words.select("word"), count, "pair int, n bigint")
+    totals = partial.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    return np.bincount(totals["pair"].to_numpy(), totals["n"].to_numpy(), 2**16).reshape(256, 256)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

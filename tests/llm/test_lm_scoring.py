@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -24,6 +25,11 @@ def model(spark, sample):
     return MaskedModel.fit(documents(spark, sample[100:]))
 
 
+@pytest.fixture(scope="module")
+def small_model(spark, sample):
+    return MaskedModel.fit(documents(spark, sample[100:]), vocabulary_size=3000)
+
+
 def test_the_gradient_is_that_of_finite_differences():
     rng = np.random.default_rng(0)
     network = WindowNetwork.untrained(5, np.ones(4), seed=0)
@@ -79,6 +85,25 @@ def test_a_score_is_the_sum_over_each_word_masked_on_its_own(spark, model):
     assert scored.first() == pytest.approx((1, 8, expected, math.exp(-expected / 8)), rel=1e-5)
 
 
+def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark, model, small_model, sample):
+    assert len(model.vocabulary.counts) > 2 * len(small_model.vocabulary.counts)
+    docs = documents(spark, [*sample[:200], *sample[150:160], (None, sample[150][1]), *ODD_ROWS])
+    whole, joined = (
+        each.score(docs).orderBy("doc_id", "n_tokens", "pseudo_log_likelihood").collect()
+        for each in (model, replace(small_model, network=model.network))
+    )
+    assert [row[:2] for row in joined] == [row[:2] for row in whole]
+    assert [row[2] for row in joined] == pytest.approx([row[2] for row in whole], rel=1e-6)
+
+
+def test_a_word_that_is_not_broadcast_is_scored_by_its_count(small_model, sample):
+    counts = Counter(word.decode() for _, text in sample[100:] for word in text.encode().split())
+    alike = [word for word in counts if word.islower() and word.endswith("e")]
+    words = [max(word for word in alike if counts[word] == n) for n in (2, 3)]
+    (twice, thrice), _ = small_model.log_probabilities(pa.array(words))
+    assert thrice - twice == pytest.approx(math.log(3 / 2), abs=1e-5)
+
+
 def test_every_word_of_odd_rows_is_scored(spark, corpus, corpus_texts):
     scored = pseudo_likelihood_scores(spark, corpus)
     counted = [(doc_id, len(text.encode().split())) for doc_id, text in corpus_texts]
