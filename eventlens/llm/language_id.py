@@ -30,7 +30,7 @@ _TEXT_CHUNK = 2**21
 _TEMPERATURES = 2.0 ** np.arange(-1, 4.5, 0.5)
 # In texts shorter than this, chance moves the bits per character more than content does.
 _NOISY_LENGTH = 50
-_LEAST_MARGIN_BITS = 2.0
+_TAIL_TEXTS = 10
 _VERDICT = "lang_pred string, score double, cross_entropy double, rejected boolean"
 
 Models = dict[str, CharacterModel]
@@ -41,7 +41,7 @@ class Calibration:
     """The ``usual_bits`` per character of each language, and the ``margin`` allowed above them."""
 
     usual_bits: dict[str, float] = field(default_factory=dict)
-    margin: float = _LEAST_MARGIN_BITS
+    margin: float = np.inf
     temperature: float = 1.0
 
 
@@ -51,8 +51,9 @@ class LanguageIdentifier:
 
     A text that is null or has no letter is ``und`` with score 0, and rejected. Any other gets a
     learned language, the first in alphabetical order in a tie, even if it is rejected. A language
-    that had no text to be calibrated on rejects nothing. If no language was learned at all, every
-    text is ``und``, and only those without a letter are rejected.
+    that had no text to be calibrated on rejects nothing, and none does if no such text needed more
+    bits than usual. If no language was learned at all, every text is ``und``, and only those
+    without a letter are rejected.
     """
 
     models: Models
@@ -205,10 +206,29 @@ def _calibrate(models: Models, unseen: DataFrame, false_rejections: float) -> Ca
     usual = stage(scored.groupBy("lang").agg(F.median("bits").alias("usual")), "usual-bits")
     excess = F.round((F.col("bits") - F.col("usual")) / F.col("spread"), 2)
     total_losses = (F.sum(F.col("losses")[place]) for place in range(len(_TEMPERATURES)))
-    margin, *losses = (
-        scored.join(usual, "lang").select(F.percentile(excess, 1 - false_rejections), *total_losses)
-    ).first()
-    if margin is None:
+    per_excess = scored.join(usual, "lang").groupBy(excess).agg(F.count("*"), *total_losses)
+    table = np.array(sorted(per_excess.collect()))
+    if not len(table):
         return Calibration()
-    temperature = float(_TEMPERATURES[np.argmin(losses)])
-    return Calibration(dict(usual.collect()), max(margin, _LEAST_MARGIN_BITS), temperature)
+    margin = _margin(table[:, 0], table[:, 1], false_rejections)
+    temperature = float(_TEMPERATURES[table[:, 2:].sum(axis=0).argmin()])
+    return Calibration(dict(usual.collect()), margin, temperature)
+
+
+def _margin(excesses: np.ndarray, n_texts: np.ndarray, share: float) -> float:
+    """The excess that this ``share`` of new texts will pass, given those seen in ascending order.
+
+    With enough texts this is their quantile. With fewer, the quantile would hang on one or two of
+    them, so it is predicted from an exponential tail through the ``_TAIL_TEXTS`` greatest. The
+    fewer there are, the less sure the tail's scale is, and the wider the prediction.
+    """
+    if share <= 0 or excesses[-1] <= 0:
+        return np.inf
+    total = n_texts.sum()
+    allowed, beyond = share * total, total - n_texts.cumsum()
+    place = np.argmax(beyond <= max(allowed, min(_TAIL_TEXTS, total / 2)))
+    start, n_tail = excesses[place], beyond[place]
+    if n_tail <= allowed:
+        return float(start)
+    overshoot = np.maximum(excesses - start, 0) @ n_texts
+    return float(start + overshoot * ((n_tail / allowed) ** (1 / n_tail) - 1))

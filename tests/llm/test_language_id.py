@@ -94,6 +94,25 @@ def test_an_unlearned_language_gets_a_learned_one_but_is_rejected(spark, identif
     assert_rows(identifier.keep_accepted(documents(spark, rows)), documents(spark, rows[:2]))
 
 
+@pytest.mark.parametrize("withheld", ["de", "en", "es", "fr"])
+def test_a_language_without_labels_is_rejected_and_the_others_are_kept(spark, samples, withheld):
+    docs = spark.read.parquet(str(samples / "sf0.1" / "documents.parquet")).repartition(4)
+    fitted = LanguageIdentifier.fit(docs.withColumn("lang", F.nullif("lang", F.lit(withheld))))
+    found = fitted.identify(docs).join(docs.select("doc_id", "lang"), "doc_id")
+    shares = found.groupBy(F.col("lang") == withheld).agg(F.avg(F.col("rejected").cast("int")))
+    rejected = dict(shares.collect())
+    assert rejected[True] > 0.95 and rejected[False] < 0.002
+
+
+def test_one_unseen_text_is_too_few_to_reject_by(spark):
+    texts = documents(spark, [(i, prose(i, 80), "aa") for i in range(40)], "lang string")
+    set_aside = F.pmod(F.xxhash64("text"), F.lit(10)) == 0
+    only = texts.where(set_aside).agg(F.min("doc_id")).first()[0]
+    fitted = LanguageIdentifier.fit(texts.where(~set_aside | (F.col("doc_id") == only)))
+    assert list(fitted.calibration.usual_bits) == ["aa"]
+    assert not fitted.predict(pa.array([prose(i, 80) for i in range(100, 140)]))["rejected"].any()
+
+
 def test_texts_without_a_letter_are_undetermined(spark, identifier):
     found = identifier.identify(documents(spark, ODD_ROWS))
     assert found.count() == len(ODD_ROWS)
