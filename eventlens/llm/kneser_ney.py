@@ -7,14 +7,16 @@ Chen and Goodman, "An empirical study of smoothing techniques for language model
 
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from eventlens.llm.batches import CHUNK_SIZE, bounds_of, flat_bytes, mix, run_sums
 from eventlens.llm.hash_array import HashArray
@@ -27,6 +29,15 @@ _SPACE = ord(" ")
 _FIRST_SURROGATE, _SURROGATES = 0xD800, 0x800
 
 
+class Level(NamedTuple):
+    """Some ``ngrams`` of one order. Their contexts' ``totals`` and the discount are of them all."""
+
+    ngrams: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    discount: np.ndarray | float
+
+
 @dataclass(frozen=True)
 class CharacterModel:
     """Per order, ascending: each n-gram's discounted ``mass`` and each context's ``backoff``."""
@@ -37,13 +48,24 @@ class CharacterModel:
     @classmethod
     def from_counts(cls, ngrams: np.ndarray, counts: np.ndarray) -> Self:
         """Fit to distinct n-grams. A lower order counts the characters that precede its n-grams."""
-        mass, backoff = [], []
+        levels = []
         for order in range(ORDER, 0, -1):
-            contexts, context = np.unique(ngrams >> _BITS, return_inverse=True)
-            totals, discount = np.bincount(context, counts), _discount(counts)
-            mass.insert(0, HashArray.of(mix(ngrams), (counts - discount) / totals[context]))
-            backoff.insert(0, HashArray.of(mix(contexts), discount * np.bincount(context) / totals))
+            _, context = np.unique(ngrams >> _BITS, return_inverse=True)
+            discount = discount_for(np.count_nonzero(counts == 1), np.count_nonzero(counts == 2))
+            levels.insert(0, Level(ngrams, counts, np.bincount(context, counts)[context], discount))
             ngrams, counts = np.unique(_last(ngrams, order - 1), return_counts=True)
+        return cls.from_levels(levels)
+
+    @classmethod
+    def from_levels(cls, levels: Iterable[Level]) -> Self:
+        """From ascending orders. The mass of an n-gram that is left out goes to the backoff."""
+        mass, backoff = [], []
+        for ngrams, counts, totals, discount in levels:
+            contexts, first, context, _ = np.unique_all(ngrams >> _BITS)
+            left_out = totals[first] - np.bincount(context, counts)
+            discounted = np.bincount(context, np.broadcast_to(discount, len(ngrams)))
+            mass.append(HashArray.of(mix(ngrams), (counts - discount) / totals))
+            backoff.append(HashArray.of(mix(contexts), (left_out + discounted) / totals[first]))
         return cls(mass, backoff)
 
     def probabilities(self, ngrams: np.ndarray) -> np.ndarray:
@@ -55,6 +77,21 @@ class CharacterModel:
         return result
 
 
+def discount_for(once: int | Column, twice: int | Column) -> float | Column:
+    """The leave-one-out estimate, smoothed so that it lies strictly between 0 and 1."""
+    return (once + 1) / (once + 2 * twice + 2)
+
+
+def context_of(ngram: Column) -> Column:
+    """An n-gram without its last character."""
+    return F.shiftrightunsigned(ngram, _BITS)
+
+
+def end_of(ngram: Column, characters: int) -> Column:
+    """The last ``characters`` of a longer n-gram."""
+    return ngram.bitwiseAND(2 ** (_BITS * characters) - 1)
+
+
 def ngram_windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The n-gram that ends at each character, with each text's bounds, a window at a time.
 
@@ -95,9 +132,3 @@ def _folding() -> np.ndarray:
 
 def _last(ngrams: np.ndarray, characters: int) -> np.ndarray:
     return ngrams & np.uint64(2 ** (_BITS * characters) - 1)
-
-
-def _discount(counts: np.ndarray) -> float:
-    """The leave-one-out estimate, smoothed so that it lies strictly between 0 and 1."""
-    once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-    return (once + 1) / (once + 2 * twice + 2)

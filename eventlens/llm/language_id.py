@@ -13,19 +13,28 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.batches import Columns, dense_codes, map_batches, measure, row_chunks, run_sums
 from eventlens.llm.documents import valid_text
-from eventlens.llm.kneser_ney import CharacterModel, ngram_windows
+from eventlens.llm.kneser_ney import (
+    ORDER,
+    CharacterModel,
+    Level,
+    context_of,
+    discount_for,
+    end_of,
+    ngram_windows,
+)
 from eventlens.llm.selection import first_rows
-from eventlens.operators.keyed import attach
+from eventlens.operators.keyed import attach, union_all
 from eventlens.sources.scratch import stage
 
 UNDETERMINED = "und"
 
 _FOLDS = 10
+_COUNTS = "n", "n_others"
 _TEXT_CHUNK = 2**21
 _TEMPERATURES = 2.0 ** np.arange(-1, 4.5, 0.5)
 # In texts shorter than this, chance moves the bits per character more than content does.
@@ -66,15 +75,16 @@ class LanguageIdentifier:
         """Learn from the whole ``text`` of every row whose ``lang`` is not null.
 
         About the share ``false_rejections`` of such texts will be rejected. The models are
-        broadcast, so together they keep at most ``max_ngrams`` n-grams: those most frequent within
-        their language.
+        broadcast, so together they keep at most ``max_ngrams`` n-grams of each order: those most
+        frequent within their language. They are estimated from all n-grams before that, and the
+        mass of the others goes to the backoff.
         """
         labelled = docs.where(F.col("lang").isNotNull()).select(
             valid_text().alias("text"),
             F.col("lang").cast("string"),
             (F.pmod(F.xxhash64("text"), F.lit(_FOLDS)) == 0).alias("set_aside"),
         )
-        counts = _ngram_counts(labelled, max_ngrams)
+        counts = _commonest(_all_orders(_ngram_counts(labelled)), max_ngrams)
         unseen = labelled.where("set_aside")
         calibration = _calibrate(_models(counts, "n_others"), unseen, false_rejections)
         return cls(_models(counts, "n"), calibration)
@@ -149,7 +159,7 @@ def _log_posteriors(entropies: np.ndarray, lengths: np.ndarray, temperature: flo
     return evidence - np.logaddexp.reduce(evidence, axis=1, keepdims=True)
 
 
-def _ngram_counts(labelled: DataFrame, max_ngrams: int) -> pa.Table:
+def _ngram_counts(labelled: DataFrame) -> DataFrame:
     """Per ``lang`` and ``ngram``: ``n`` in all texts, and ``n_others`` in those not set aside."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -167,21 +177,59 @@ def _ngram_counts(labelled: DataFrame, max_ngrams: int) -> pa.Table:
                     }
 
     partial = map_batches(labelled, count, "lang string, ngram bigint, n bigint, n_others bigint")
-    sums = (F.sum(name).alias(name) for name in ("n", "n_others"))
-    counts = stage(partial.groupBy("lang", "ngram").agg(*sums), "ngrams")
-    counts = attach(counts, counts.groupBy("lang").agg(F.sum("n").alias("total")), ["lang"])
-    return first_rows(counts, max_ngrams, -F.col("n") / F.col("total"), "lang", "ngram").toArrow()
+    sums = (F.sum(name).alias(name) for name in _COUNTS)
+    return stage(partial.groupBy("lang", "ngram").agg(*sums), "ngrams")
+
+
+def _all_orders(counts: DataFrame) -> DataFrame:
+    """The n-grams of every ``order``, and for both counts the context's total and the discount.
+
+    A lower order counts the characters that precede its n-grams, not their ``occurrences``.
+    """
+    levels = [counts.withColumns({"occurrences": F.col("n"), "order": F.lit(ORDER)})]
+    preceding = [F.count_if(F.col(name) > 0).alias(name) for name in _COUNTS]
+    for order in range(ORDER - 1, 0, -1):
+        ends = levels[-1].groupBy("lang", end_of(F.col("ngram"), order).alias("ngram"))
+        level = ends.agg(*preceding, F.sum("occurrences").alias("occurrences"))
+        levels.append(level.withColumn("order", F.lit(order)))
+    context = Window.partitionBy("lang", "order", context_of(F.col("ngram")))
+    totals = {f"{name}_total": F.sum(name).over(context) for name in _COUNTS}
+    entries = stage(union_all(levels).withColumns(totals), "all-orders")
+
+    def discount(name: str) -> Column:
+        once, twice = (F.count_if(F.col(name) == n) for n in (1, 2))
+        return discount_for(once, twice).alias(f"{name}_discount")
+
+    keys, length = ["lang", "order"], F.sum("occurrences").alias("length")
+    return attach(entries, entries.groupBy(keys).agg(length, *map(discount, _COUNTS)), keys)
+
+
+def _commonest(entries: DataFrame, limit: int) -> pa.Table:
+    """Of each order, the ``limit`` entries that are most frequent within their language."""
+    crowded = [order for order, n in entries.groupBy("order").count().collect() if n > limit]
+    rank, parts = -F.col("occurrences") / F.col("length"), []
+    for order in crowded:
+        own = entries.where(F.col("order") == order)
+        parts.append(first_rows(own, limit, rank, "lang", "ngram"))
+    kept = union_all([entries.where(~F.col("order").isin(crowded)), *parts])
+    return kept.drop("occurrences", "length").toArrow()
 
 
 def _models(counts: pa.Table, column: str) -> Models:
     seen, models = counts.filter(pc.field(column) > 0), {}
     for name in sorted(seen["lang"].unique().to_pylist()):
         own = seen.filter(pc.field("lang") == name)
-        ngrams = own["ngram"].to_numpy().view(np.uint64)
-        models[name] = CharacterModel.from_counts(ngrams, own[column].to_numpy())
+        levels = (_level(own, order, column) for order in range(1, ORDER + 1))
+        models[name] = CharacterModel.from_levels(levels)
     return models
 
 
+def _level(counts: pa.Table, order: int, column: str) -> Level:
+    rows = counts.filter(pc.field("order") == order)
+    statistics = (rows[column + suffix].to_numpy() for suffix in ("", "_total", "_discount"))
+    return Level(rows["ngram"].to_numpy().view(np.uint64), *statistics)
+
+
 def _calibrate(models: Models, unseen: DataFrame, false_rejections: float) -> Calibration:
     """Bits are rounded, so that the exact quantiles need only a small table of their values."""
     if not models:

@@ -65,6 +65,23 @@ def test_the_probabilities_after_any_context_add_up_to_one(context):
     assert trained_on(prose(0, 500)).probabilities(ngrams).sum() == pytest.approx(1)
 
 
+def test_a_pruned_model_keeps_the_estimates_from_all_ngrams(spark):
+    text = prose(0, 500)
+    docs = documents(spark, [(1, text, "aa")], "lang string")
+    whole, pruned = trained_on(text), LanguageIdentifier.fit(docs, max_ngrams=100).models["aa"]
+    assert len(whole.mass[-1].hashes) > 100
+    for kept, full in zip(pruned.mass, whole.mass, strict=True):
+        assert kept.values == pytest.approx(full.get(kept.hashes, 0.0))
+        assert len(kept.hashes) == min(100, len(full.hashes))
+
+    unpruned = LanguageIdentifier.fit(docs).models["aa"]
+    for context in (" th", "ing", "ble", "qqq"):
+        prefix = int.from_bytes(context.encode("utf-16-be")) << 16
+        ngrams = np.arange(2**16, dtype=np.uint64) + np.uint64(prefix)
+        assert pruned.probabilities(ngrams).sum() == pytest.approx(1)
+        assert unpruned.probabilities(ngrams) == pytest.approx(whole.probabilities(ngrams))
+
+
 def test_held_out_documents_are_identified_with_calibrated_scores(spark, samples):
     truth = dict(sample_rows(samples, "documents", "doc_id", "lang", scale="sf0.01"))
     rows = document_languages(spark, str(samples / "sf0.01")).collect()
