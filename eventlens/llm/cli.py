@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.llm.byte_bpe import decode_ids, encode_texts
 from eventlens.llm.chosen_paths import PathSearch
+from eventlens.llm.clustering import Clustering, VectorIndex, fixed_point
 from eventlens.llm.exact_dedup import drop_exact_duplicates
 from eventlens.llm.html_extraction import ArticleExtractor
 from eventlens.llm.language_id import LanguageIdentifier
@@ -19,6 +20,8 @@ from eventlens.llm.lm_scoring import MaskedModel
 from eventlens.llm.near_dedup import drop_near_duplicates
 from eventlens.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from eventlens.llm.quality import QualityModel, rule_statistics
+from eventlens.llm.spelling import count_words, group_variants, words_of
+from eventlens.llm.substring_dedup import remove_repeats
 from eventlens.llm.token_files import write_token_files
 from eventlens.llm.tokenizer import BatchTokenizer
 from eventlens.session import build_session
@@ -73,6 +76,23 @@ def _dedup_lines(docs: DataFrame, options: Options) -> DataFrame:
     return drop_shared_lines(docs, options.min_documents)
 
 
+def _dedup_passages(docs: DataFrame, options: Options) -> DataFrame:
+    """Remove every long passage that occurs twice, wherever it occurs."""
+    return remove_repeats(spread(docs), options.min_bytes).drop("kept")
+
+
+def _group_spellings(docs: DataFrame, options: Options) -> DataFrame:
+    """Lead each rare spelling to a far commoner one that is one edit away."""
+    words = words_of(spread(docs), options.min_length)
+    return group_variants(count_words(words, options.min_length, options.min_count), options.ratio)
+
+
+def _cluster(embeddings: DataFrame, options: Options) -> DataFrame:
+    """Assign each embedding to the nearest centroid of k-means."""
+    index = VectorIndex.build(fixed_point(embeddings, options.dimensions))
+    return Clustering.fit(index, options.clusters, options.rounds, options.seed).assign()
+
+
 def _score(docs: DataFrame, options: Options) -> DataFrame:
     """Score each document by a masked language model of the corpus."""
     docs = spread(docs)
@@ -130,6 +150,9 @@ def _parser() -> argparse.ArgumentParser:
     command("dedup-exact", _dedup_exact)
     command("dedup-near", _dedup_near, words=5, percent=80)
     command("dedup-lines", _dedup_lines, min_documents=2)
+    command("dedup-passages", _dedup_passages, min_bytes=200)
+    command("group-spellings", _group_spellings, min_length=6, min_count=5, ratio=5)
+    command("cluster", _cluster, dimensions=64, clusters=8, rounds=10, seed=0)
     command("score", _score)
     coding = [command("encode", _encode), command("decode", _decode)]
     joining = [command("pack", _pack, length=2048), command("write-tokens", _write_tokens)]

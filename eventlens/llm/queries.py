@@ -3,11 +3,13 @@
 Where an operator's output is as large as the corpus, its query reports digests of it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlens.functions.columns import comma_separated
 from eventlens.llm.byte_bpe import encode_texts
 from eventlens.llm.chosen_paths import PathSearch
+from eventlens.llm.clustering import Clustering, VectorIndex, fixed_point
 from eventlens.llm.exact_dedup import exact_duplicates
 from eventlens.llm.html_extraction import ArticleExtractor
 from eventlens.llm.language_id import LanguageIdentifier
@@ -16,6 +18,7 @@ from eventlens.llm.lm_scoring import MaskedModel
 from eventlens.llm.near_dedup import near_duplicates
 from eventlens.llm.packing import cut_into_pieces, pack_pieces
 from eventlens.llm.quality import QualityModel, rule_statistics
+from eventlens.llm.substring_dedup import remove_repeats
 from eventlens.llm.tables import read_corpus_table
 from eventlens.llm.token_files import read_token_files, write_token_files
 from eventlens.llm.tokenizer import BatchTokenizer
@@ -95,6 +98,33 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ArticleExtractor.fit(pages).extract(pages)
 
 
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that occur twice anywhere."""
+    return remove_repeats(_documents(spark, data_dir), min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding in one of eight clusters, with how tight that one is and all of them are."""
+    vectors = fixed_point(read_corpus_table(spark, data_dir, "embeddings"), dimensions=64)
+    clustering = Clustering.fit(VectorIndex.build(vectors), k=8, rounds=10, seed=3)
+    assigned, everything = clustering.assign(), Window.partitionBy(F.lit(0))
+    all_known = F.every(F.col("inertia").isNotNull()).over(everything)
+    clusters = clustering.describe(assigned).select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.when(all_known, F.try_sum("inertia").over(everything)).alias("inertia"),
+        F.sha2(comma_separated("centroid"), 256).alias("centroid_sha256"),
+    )
+    described = assigned.join(F.broadcast(clusters), "cluster")
+    return described.select(*assigned.columns, *clusters.columns[1:])
+
+
 def sequence_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, and a CRC of its ids."""
     pieces = cut_into_pieces(docs, BatchTokenizer.load(WORD_TOKENIZER), SEQUENCE_LENGTH, END_ID)

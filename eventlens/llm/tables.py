@@ -2,6 +2,8 @@
 
 ``documents``
     ``doc_id``, ``text``, a ``lang`` where it is known, and any other columns.
+``embeddings``
+    ``vec_id`` and an ``embedding``, an array of floating-point numbers.
 ``labels``
     For some documents, the ``doc_id`` and a ``quality`` of 1 (good) or 0 (bad).
 ``pages``
