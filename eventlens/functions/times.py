@@ -71,5 +71,10 @@ def iso_instant(time_ms: ColumnOrName) -> Column:
     return F.when(_fits_timestamp(time_ms), text).otherwise(time_ms.cast("string"))
 
 
+def instant_millis(text: Column) -> Column:
+    """The inverse of ``iso_instant``."""
+    return F.coalesce(text.try_cast("long"), F.unix_millis(text.try_cast("timestamp_ltz")))
+
+
 def _fits_timestamp(time_ms: Column) -> Column:
     return time_ms.between(-_TIMESTAMP_MAX_MS, _TIMESTAMP_MAX_MS)

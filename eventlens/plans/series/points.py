@@ -3,10 +3,10 @@
 A window is identified by ``max_timestamp_ms``, its last millisecond, whether or not a point lies
 there.
 
-A finished row holds every point of its window, but no task sorts or spells a whole window. Repeats
-are counted first, which makes a *run* of each distinct time. The runs of each minute are sorted and
-spelled as a *piece*, and a window's task strings its pieces together. The repeats are written out
-only at the very end.
+A finished row holds every point of its window, but no task sorts a whole window. Repeats are
+counted first, which makes a *run* of each distinct time. The runs of each minute are sorted into a
+*piece*, and a window's task strings its pieces together. The repeats are written out only at the
+very end. Each task gets consecutive windows with about equally many points.
 """
 
 import math
@@ -14,21 +14,23 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import ColumnOrName
-from eventlens.functions.times import MINUTE_MS, floor_div, iso_instant
-from eventlens.operators.keyed import attach
+from eventlens.functions.columns import ColumnOrName, let
+from eventlens.functions.times import MINUTE_MS, floor_div, instant_millis, iso_instant
 from eventlens.operators.pages import PAGE_SIZE, group_values
-from eventlens.operators.running import along_time, so_far
+from eventlens.operators.ranges import RANGE, KeyRanges, weigh_keys
 from eventlens.operators.windows import TIME, WindowGrid, sliding_windows
 from eventlens.schemas import WINDOW_POINTS
-from eventlens.sources.scratch import scratch_path
-from eventlens.sources.sinks import avro_reader, read_avro, write_avro, write_text
+from eventlens.sources.scratch import stage
+from eventlens.sources.sinks import read_avro, write_avro, write_text
 from eventlens.sources.storage import require_paths
 
 WINDOW = "max_timestamp_ms"
 
 _WINDOWS_PER_SLICE = 10_000
-_WINDOWS_IN_TURN = 32
+_POINTS_PER_TASK = 2**22
+_POINTS_SPELLED_AT_ONCE = 4096
+# Writing out a window with more points than this takes over a gigabyte of heap.
+_HUGE_WINDOW = 2**24
 
 
 def points_per_window(points: DataFrame, grid: WindowGrid) -> DataFrame:
@@ -36,15 +38,17 @@ def points_per_window(points: DataFrame, grid: WindowGrid) -> DataFrame:
 
     No row can exceed 2 GB, so use ``point_pages`` where a window has hundreds of millions.
     """
-    windows = _whole_windows(window_pieces(points, grid, F.col(TIME)), grid)
-    return windows.select(WINDOW, as_array("pieces").alias("timestamps_ms"))
+    return _as_records(_whole_windows(points, grid, _shares(_weighed(points, grid), grid)))
 
 
 def listed_points(points: DataFrame, grid: WindowGrid, *, ordered: bool = False) -> DataFrame:
-    """``points_per_window`` with ``n_points`` and the times as text, on request in order."""
-    pieces = window_pieces(points, grid, F.col(TIME).cast("string"))
-    times = _as_text("pieces").alias("timestamps_ms")
-    return _whole_windows(pieces, grid, ordered=ordered).select(WINDOW, "n_points", times)
+    """``points_per_window`` with ``n_points`` and the times as text, on request in order.
+
+    The tasks' windows ascend anyway, so the order costs no further shuffle.
+    """
+    windows = _whole_windows(points, grid, _shares(_weighed(points, grid), grid))
+    windows = windows.sortWithinPartitions(WINDOW) if ordered else windows
+    return windows.select(WINDOW, "n_points", _as_text("pieces").alias("timestamps_ms"))
 
 
 def point_pages(points: DataFrame, grid: WindowGrid, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -55,36 +59,33 @@ def point_pages(points: DataFrame, grid: WindowGrid, page_size: int = PAGE_SIZE)
 
 
 def write_window_report(points: DataFrame, output_path: str, grid: WindowGrid) -> DataFrame:
-    """Store the ``windows`` as Avro and a ``report`` of them as text; return the numbered lines.
+    """Store the ``windows`` as Avro and a ``report`` of them as text; return its numbered lines.
 
     A line is ``[FROM, TO): T1,T2`` in UTC. ``TO`` is the window's last millisecond and ``FROM``
     lies one duration before it, so both are a millisecond before the true bounds. The report is
-    in order when its files are read in the order of their names.
+    in order when its files are read in the order of their names. Each line is put together once,
+    from the stored record, and the result is read from the report.
     """
     require_paths(output_path=output_path)
-    write_avro(points_per_window(points, grid), f"{output_path}/windows", WINDOW_POINTS)
-    stored = read_avro(points.sparkSession, f"{output_path}/windows", WINDOW_POINTS)
-    stored_points = stored.select(WINDOW, F.explode("timestamps_ms").alias(TIME))
-    pieces = _staged_by_row(_pieces(stored_points, grid, iso_instant(TIME)))
+    spark, windows, report = points.sparkSession, f"{output_path}/windows", f"{output_path}/report"
+    weighed = stage(_weighed(points, grid), "window-weights")
+    shares = _shares(weighed, grid)
+    write_avro(_as_records(_whole_windows(points, grid, shares)), windows, WINDOW_POINTS)
+    stored = shares.deal(read_avro(spark, windows, WINDOW_POINTS)).sortWithinPartitions(WINDOW)
+    write_text(stored.select(_report_line(grid)), report)
 
-    last = F.col(WINDOW)
-    bounds = F.format_string("[%s, %s): ", iso_instant(last - grid.duration_ms), iso_instant(last))
-    line = F.concat(bounds, _as_text("pieces")).alias("report_line")
-    write_text(_whole_windows(pieces, grid, ordered=True).select(line), f"{output_path}/report")
-    line_numbers = along_time(
-        stored.select(WINDOW),
-        [],
-        [WINDOW],
-        slice_ms=_WINDOWS_PER_SLICE * grid.period_ms,
-        line_no=so_far(F.sum, F.lit(1)),
-    )
-    windows = _whole_windows(attach(pieces, line_numbers, [WINDOW]), grid, "line_no")
-    return windows.select(WINDOW, "line_no", line)
+    last = instant_millis(F.regexp_extract(F.substring("value", 1, 80), r", (\S+)\)", 1))
+    lines = spark.read.text(report).select(last.alias(WINDOW), F.col("value").alias("report_line"))
+    return weighed.select(WINDOW, F.col("rank").alias("line_no")).join(lines, WINDOW, "right")
 
 
-def window_pieces(points: DataFrame, grid: WindowGrid, spelling: Column) -> DataFrame:
+def window_pieces(points: DataFrame, grid: WindowGrid) -> DataFrame:
     """Per window and slice of time: its ``place``, its ``n_points`` and its ``piece``."""
-    return _in_windows(_pieces(points.where(grid.covers(TIME)).select(TIME), grid, spelling), grid)
+    runs = points.where(grid.covers(TIME)).groupBy(TIME).agg(F.count("*").alias("n_points"))
+    pieces = runs.groupBy(slice_number(grid)).agg(
+        F.min(TIME).alias(TIME), F.sum("n_points").alias("n_points"), sorted_runs()
+    )
+    return _in_windows(pieces, grid)
 
 
 def slice_number(grid: WindowGrid) -> Column:
@@ -92,10 +93,13 @@ def slice_number(grid: WindowGrid) -> Column:
     return floor_div(TIME, math.gcd(grid.pane_ms, MINUTE_MS)).alias("place")
 
 
-def sorted_runs(spelling: Column) -> Column:
+def sorted_runs() -> Column:
     """Aggregates the distinct times of a slice, with their ``n_points``, into its ``piece``."""
-    run = F.struct(TIME, spelling.alias("value"), F.col("n_points").cast("int").alias("n"))
-    return F.sort_array(F.collect_list(run)).alias("piece")
+    run = F.struct(TIME, F.col("n_points").cast("int").alias("n"))
+    return let(
+        F.sort_array(F.collect_list(run)),
+        lambda runs: F.struct(runs[TIME].alias("times"), runs["n"].alias("counts")),
+    ).alias("piece")
 
 
 def pieces_in_order() -> Column:
@@ -104,47 +108,56 @@ def pieces_in_order() -> Column:
 
 
 def as_array(pieces: ColumnOrName) -> Column:
-    """The value of each run of some pieces, as often as it occurs."""
-    return F.flatten(F.transform(pieces, _with_repeats))
+    """The time of each run of some pieces, as often as it occurs."""
+    return F.flatten(F.transform(pieces, lambda piece: _repeated(piece["times"], piece["counts"])))
 
 
 def _as_text(pieces: ColumnOrName) -> Column:
     """``concat_ws`` reserves just the memory of its result, where ``array_join`` keeps doubling."""
-    return F.concat_ws(",", F.transform(pieces, lambda runs: F.concat_ws(",", _with_repeats(runs))))
 
+    def spelled(piece: Column) -> Column:
+        return F.concat_ws(",", _repeated(piece["times"].cast("array<string>"), piece["counts"]))
 
-def _with_repeats(runs: Column) -> Column:
-    return F.flatten(F.transform(runs, lambda run: F.array_repeat(run["value"], run["n"])))
+    return F.concat_ws(",", F.transform(pieces, spelled))
 
 
-def _pieces(points: DataFrame, grid: WindowGrid, spelling: Column) -> DataFrame:
-    """The pieces of the times, apart for each value of the other columns."""
-    counted = points.groupBy(points.columns).agg(F.count("*").alias("n_points"))
-    slices = counted.groupBy(*points.drop(TIME).columns, slice_number(grid))
-    n_points = F.sum("n_points").alias("n_points")
-    return slices.agg(F.min(TIME).alias(TIME), n_points, sorted_runs(spelling))
+def _repeated(values: Column, counts: Column) -> Column:
+    return F.flatten(F.zip_with(values, counts, lambda value, n: F.array_repeat(value, n)))
 
 
-def _whole_windows(
-    pieces: DataFrame, grid: WindowGrid, *labels: str, ordered: bool = False
-) -> DataFrame:
-    """Each window's ``n_points`` and ``pieces``.
+def _as_records(windows: DataFrame) -> DataFrame:
+    return windows.select(WINDOW, as_array("pieces").alias("timestamps_ms"))
 
-    A burst swells neighbouring windows alike. They go to one task, which writes out one at a time.
-    """
-    n_points = F.sum("n_points").alias("n_points")
-    windows = pieces.groupBy(WINDOW, *labels).agg(n_points, pieces_in_order())
-    neighbours = floor_div(WINDOW, _WINDOWS_IN_TURN * grid.period_ms)
-    if ordered:
-        return windows.repartitionByRange(neighbours).sortWithinPartitions(WINDOW)
-    return windows.repartition(neighbours)
-
-
-def _staged_by_row(pieces: DataFrame) -> DataFrame:
-    """Parquet would be read thousands of these long rows at a time."""
-    path = scratch_path(pieces.sparkSession, "pieces")
-    write_avro(pieces, path)
-    return avro_reader(pieces.sparkSession).schema(pieces.schema).load(path)
+
+def _report_line(grid: WindowGrid) -> Column:
+    """Spelled in parts, as each instant takes several times its length until it is joined."""
+    times, last = F.col("timestamps_ms"), F.col(WINDOW)
+    bounds = F.format_string("[%s, %s): ", iso_instant(last - grid.duration_ms), iso_instant(last))
+
+    def part(first: Column) -> Column:
+        places = F.sequence(first, F.least(first + _POINTS_SPELLED_AT_ONCE, F.size(times)) - 1)
+        instants = F.concat_ws(",", F.transform(places, lambda place: iso_instant(times[place])))
+        return F.concat(F.when(first == 0, bounds).otherwise(","), instants)
+
+    firsts = F.sequence(F.lit(0), F.size(times) - 1, F.lit(_POINTS_SPELLED_AT_ONCE))
+    return F.concat_ws("", F.transform(firsts, part))
+
+
+def _weighed(points: DataFrame, grid: WindowGrid) -> DataFrame:
+    placed = _in_windows(points.select(TIME), grid)
+    return weigh_keys(placed, WINDOW, _WINDOWS_PER_SLICE * grid.period_ms)
+
+
+def _shares(weighed: DataFrame, grid: WindowGrid) -> KeyRanges:
+    """One burst makes all its windows huge, and an executor could not hold them side by side."""
+    overlap = math.ceil(grid.duration_ms / grid.period_ms)
+    return KeyRanges.of(weighed, WINDOW, _POINTS_PER_TASK).joining_heavy(_HUGE_WINDOW, overlap)
+
+
+def _whole_windows(points: DataFrame, grid: WindowGrid, shares: KeyRanges) -> DataFrame:
+    """Each window's ``n_points`` and ``pieces``, in the partition of its share."""
+    windows = shares.deal(window_pieces(points, grid)).groupBy(RANGE, WINDOW)
+    return windows.agg(F.sum("n_points").alias("n_points"), pieces_in_order())
 
 
 def _in_windows(rows: DataFrame, grid: WindowGrid) -> DataFrame:

@@ -151,7 +151,7 @@ class WindowedPoints(WindowJob):
             .groupBy(self._pane(), TIME)
             .agg(F.count("*").alias("n_points"))
             .groupBy("window", slice_number(self.grid))
-            .agg(sorted_runs(F.col(TIME)))
+            .agg(sorted_runs())
             .groupBy(sliding)
             .agg(as_array(pieces_in_order()).alias("timestamps_ms"))
             .select("timestamps_ms", last.alias("max_timestamp_ms"))

@@ -71,7 +71,7 @@ def test_messages_are_split_and_cogrouped_from_one_scan_despite_a_hot_job(spark,
 
 def test_a_crowded_window_is_counted_and_sorted_in_slices(spark, capsys):
     points = spark.range(300_000).select((F.col("id") % 3600 * 1000).alias("timestamp_ms"))
-    pieces = window_pieces(points, TWO_HOURS_HOURLY, F.col("timestamp_ms"))
+    pieces = window_pieces(points, TWO_HOURS_HOURLY)
     assert pieces.select(F.max("n_points"), F.sum("n_points")).first() == (5040, 600_000)
     first_shuffle = re.search(r"partial_(\w+)", plan(pieces, capsys))
     assert first_shuffle[1] == "count"
