@@ -9,8 +9,7 @@ from eventlens.operators.batches import each_batch, pending_rows
 from eventlens.plans.joblogs.messages import is_creation
 from eventlens.plans.joblogs.parsing import parse_lines
 from eventlens.schemas import ARCHIVED_MESSAGE, field_names
-from eventlens.session import run_concurrently
-from eventlens.sources.batch_tables import AppendTable, CommitLog
+from eventlens.sources.batch_tables import AppendTable
 from eventlens.sources.scratch import cached
 from eventlens.sources.sinks import avro_reader, avro_writer, by_folder, write_parquet, write_text
 from eventlens.sources.storage import Storage, require_paths
@@ -45,18 +44,18 @@ class MessageArchive:
     """Typed messages as Avro in ``messages/day_no=D/batch_id=B``, and a ``quarantine``.
 
     Days count from 1970. A batch only writes its own folder within each day, so late messages
-    join old days without rewriting them.
+    join old days without rewriting them. It counts as loaded once its quarantine, which is written
+    last and even if empty, is complete.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark, self._path, self._folder = spark, path, f"{path}/messages"
-        self._log = CommitLog(spark, path)
         self._quarantine = AppendTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
 
     @property
     def batch_ids(self) -> list[int]:
         """The batches loaded."""
-        return self._log.batch_ids
+        return self._quarantine.batch_ids
 
     def catch_up(self, lines: DataFrame) -> None:
         """Load each week of arrival that is not loaded yet. Pass complete weeks only."""
@@ -65,7 +64,7 @@ class MessageArchive:
 
     def load(self, lines: DataFrame, batch_id: int) -> None:
         """Store one batch of raw lines; a batch that is loaded already is skipped."""
-        if batch_id not in self._log:
+        if batch_id not in self._quarantine:
             with cached(_parsed(lines)) as batch:
                 self._commit(batch, batch_id)
 
@@ -95,13 +94,8 @@ class MessageArchive:
         )
 
     def _commit(self, parsed: DataFrame, batch_id: int) -> None:
-        malformed = parsed.where("malformed").select("line_id", "raw_line")
-        writes = [
-            lambda: self._store(parsed.where(~F.col("malformed")), batch_id),
-            lambda: self._quarantine.append(malformed, batch_id),
-        ]
-        run_concurrently(self._spark, writes)
-        self._log.add(batch_id)
+        self._store(parsed.where(~F.col("malformed")), batch_id)
+        self._quarantine.append(parsed.where("malformed").select("line_id", "raw_line"), batch_id)
 
     def _store(self, messages: DataFrame, batch_id: int) -> None:
         placed = messages.select(

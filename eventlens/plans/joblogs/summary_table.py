@@ -13,11 +13,12 @@ class SummaryTable:
     """Job summaries over all batches applied so far.
 
     A batch is merged with the stored states of its jobs, so earlier messages are never read
-    again, late ones lose against newer ones, and only rows that change are written.
+    again, late ones lose against newer ones, and only partitions that change are written.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, f"{STATE_SCHEMA}, changed_batch bigint", ["job_id"])
+        schema = f"{STATE_SCHEMA}, changed_batch bigint"
+        self._table = KeyedTable(spark, path, schema, ["job_id"], history=None)
 
     @property
     def batch_ids(self) -> list[int]:
@@ -39,7 +40,7 @@ class SummaryTable:
         self._merge(job_states(messages), batch_id)
 
     def _merge(self, states: DataFrame, batch_id: int) -> None:
-        stored = self._table.look_up(states).select("job_id", F.struct("*").alias("old"))
+        stored = self._table.read().select("job_id", F.struct("*").alias("old"))
         merged = F.struct(
             F.least("old.creation", "creation").alias("creation"),
             *(F.greatest(f"old.{kind}", kind).alias(kind) for kind in STATUS_KINDS),

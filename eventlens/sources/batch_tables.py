@@ -1,147 +1,80 @@
-"""Folders that take numbered batches exactly once.
+"""Tables that take numbered batches exactly once, as plain Parquet with a folder per batch.
 
-A batch is written to a folder of its own and then marked by a small file, which names the batches
-done and the folders in use. Readers only follow the newest mark, so they never see half a batch,
-and a batch that is done is not written again. Each table has one writer at a time.
+A folder counts once Spark has left its ``_SUCCESS`` there. So readers never see half a batch, and a
+batch that is done is not written again. Each table has one writer at a time.
 """
 
-import json
-import logging
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators.keyed import latest_by_key
-from eventlens.sources.sinks import write_parquet
+from eventlens.sources.scratch import cached
+from eventlens.sources.sinks import by_folder, is_complete, write_parquet
 from eventlens.sources.storage import Storage, require_paths
 from eventlens.sources.tables import no_rows
 
-_COMMIT, _BUCKET = "commit_no", "key_bucket"
-_BUCKETS = 4096
-_MERGE_AFTER = 16
-_MARKS_PER_PAGE = 1000
 
-_logger = logging.getLogger(__name__)
-
-
-class CommitLog:
-    """The state of a table when the log was opened, with the batches added through it.
-
-    ``number`` counts the commits. ``tiers`` holds the numbers of the folders in use: first those
-    of single batches, then those that were merged once, twice and so on.
-    """
+class BatchTable:
+    """What both kinds of table share. The name of a batch's folder ends in ``batch_id=N``."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         require_paths(path=path)
-        self._storage, self._folder = Storage(spark), f"{path}/_commits"
-        self.number, self._done, self.tiers = self._newest_mark()
+        self._spark, self._storage, self._path = spark, Storage(spark), path
+        self._empty = no_rows(spark, schema)
 
     def __contains__(self, batch_id: int) -> bool:
-        return any(first <= batch_id <= last for first, last in self._done)
+        return batch_id in self.batch_ids
 
     @property
     def batch_ids(self) -> list[int]:
-        """The complete batches, ascending."""
-        return [batch_id for first, last in self._done for batch_id in range(first, last + 1)]
-
-    def add(self, batch_id: int, tiers: list[list[int]] | None = None) -> None:
-        """Mark a batch as complete, and other ``tiers`` as being in use from now on."""
-        done = []
-        for first, last in sorted([*self._done, [batch_id, batch_id]]):
-            done.append([done.pop()[0] if done and done[-1][1] + 1 >= first else first, last])
-        state = self.number + 1, done, self.tiers if tiers is None else tiers
-        page = f"{self._folder}/{self.number // _MARKS_PER_PAGE:09d}"
-        draft = f"{page}/.{uuid.uuid4().hex}_{batch_id}"
-        self._storage.create(draft, json.dumps(state).encode())
-        self._storage.rename(draft, f"{page}/{self.number:012d}")
-        self.number, self._done, self.tiers = state
-        _logger.info("marked batch %d as complete in %s", batch_id, self._folder)
-
-    def _newest_mark(self) -> list:
-        for page in reversed(self._storage.names(self._folder)):
-            if marks := list(filter(str.isdigit, self._storage.names(f"{self._folder}/{page}"))):
-                return json.loads(self._storage.read(f"{self._folder}/{page}/{marks[-1]}"))
-        return [0, [], []]
+        """The batches that the table holds, ascending."""
+        return sorted(int(folder.rpartition("=")[2]) for folder in self._folders())
 
+    def _folders(self) -> list[str]:
+        names = (name for name in self._storage.names(self._path) if "batch_id=" in name)
+        folders = (f"{self._path}/{name}" for name in names)
+        return [folder for folder in folders if is_complete(self._storage, folder)]
 
-class BatchTable:
-    """A Parquet table made of folders of complete batches.
+    def _rows_in(self, folders: Iterable[str]) -> DataFrame:
+        if not (folders := list(folders)):
+            return self._empty
+        reader = self._spark.read.schema(self._empty.schema)
+        return reader.parquet(*folders, recursiveFileLookup=True)
 
-    When a tier has ``merge_after`` folders, the next batch is written together with them as one
-    folder of the next tier. Both the folders that a reader lists and the times that a row is
-    rewritten thus grow only with the logarithm of the number of batches.
-    """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge_after: int = _MERGE_AFTER
-    ) -> None:
-        self._spark, self._path, self._schema = spark, path, f"{schema}, {_COMMIT} bigint"
-        self._log, self._merge_after = CommitLog(spark, path), merge_after
+class AppendTable(BatchTable):
+    """A table that grows by the rows of each batch."""
 
     def __contains__(self, batch_id: int) -> bool:
-        return batch_id in self._log
+        return is_complete(self._storage, self._folder(batch_id))
 
-    @property
-    def batch_ids(self) -> list[int]:
-        """The batches that the table holds, ascending."""
-        return self._log.batch_ids
-
-    def pass_over(self, batch_id: int) -> None:
-        """Mark a batch as complete even if it has brought no rows."""
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch unless the table holds it already. No other batch is even listed."""
         if batch_id not in self:
-            self._log.add(batch_id)
+            write_parquet(rows, self._folder(batch_id))
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer need, for a retention job to expire."""
-        names = [n for n in Storage(self._spark).names(self._path) if n.startswith(_COMMIT)]
-        needed = self._folders([*self._log.tiers, [self._log.number]])
-        return sorted({f"{self._path}/{name}" for name in names} - set(needed))
-
-    def _folders(self, tiers: list[list[int]]) -> list[str]:
-        return [f"{self._path}/{_COMMIT}={number}" for tier in tiers for number in tier]
-
-    def _stored(self, n_tiers: int | None = None) -> DataFrame:
-        folders = self._folders(self._log.tiers[:n_tiers])
-        if not folders:
-            return no_rows(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        return reader.parquet(*folders)
-
-    def _add(self, rows: DataFrame, batch_id: int, prune: Callable[[DataFrame], DataFrame]) -> None:
-        if batch_id in self:
-            return
-        tiers, number = [*self._log.tiers, []], self._log.number
-        n_full = [len(tier) >= self._merge_after for tier in tiers].index(False)
-        if n_full:
-            newest = rows.withColumn(_COMMIT, F.lit(number))
-            rows = prune(self._stored(n_full).unionByName(newest)).drop(_COMMIT)
-        write_parquet(self._arranged(rows), *self._folders([[number]]))
-        tiers[: n_full + 1] = [*([] for _ in range(n_full)), [*tiers[n_full], number]]
-        self._log.add(batch_id, tiers if tiers[-1] else tiers[:-1])
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-
-class AppendTable(BatchTable):
-    """A table that grows by the rows of each batch."""
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        return self._rows_in(self._folders())
 
-    def append(self, rows: DataFrame, batch_id: int, expired: Column | None = None) -> None:
-        """Add a batch unless the table holds it already. Merges shed the ``expired`` rows."""
-        is_needed = F.lit(True) if expired is None else ~expired.eqNullSafe(True)
-        self._add(rows, batch_id, lambda merged: merged.where(is_needed))
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch; none unless it is complete."""
+        return self._rows_in([self._folder(batch_id)] if batch_id in self else [])
 
-    def read(self) -> DataFrame:
-        """The rows of all complete batches, except perhaps some that have expired."""
-        return self._stored().drop(_COMMIT)
+    def _folder(self, batch_id: int) -> str:
+        return f"{self._path}/batch_id={batch_id}"
 
 
 class KeyedTable(BatchTable):
-    """A table with one row per key, where each batch stores only the rows that it changes.
+    """A table with one row per key, partitioned by a hash of the key into ``buckets``.
+
+    A batch replaces the partitions in which it changes something and leaves the others alone, so
+    reading the table is a plain scan. Spark's dynamic overwrite would do that in place, where a
+    reader or a crash could meet half of it. The new partitions go into the batch's folder instead.
 
-    Files are sorted by a hash bucket of the key, so that a look-up can skip all other buckets.
+    The last ``history`` states stay readable. Older folders are removed if this very object made
+    them; with ``None``, all are kept. Of those removed, the batch ids are forgotten too.
     """
 
     def __init__(
@@ -150,37 +83,70 @@ class KeyedTable(BatchTable):
         path: str,
         schema: str,
         keys: Sequence[str],
-        merge_after: int = _MERGE_AFTER,
+        buckets: int = 16,
+        history: int | None = 10,
     ) -> None:
-        super().__init__(spark, path, f"{schema}, {_BUCKET} bigint", merge_after)
-        self._keys = list(keys)
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Insert or replace one row per key, unless the table holds the batch already."""
-        self._add(changes.withColumn(_BUCKET, self._bucket()), batch_id, self._newest)
+        super().__init__(spark, path, schema)
+        self._keys, self._buckets, self._history = list(keys), buckets, history
+        self._bucket = f"bucket_of_{buckets}"
+        self._removers: dict[str, Callable[[], object]] = {}
+
+    def upsert(self, changes: DataFrame, batch_id: int, expired: Column | None = None) -> None:
+        """Insert or replace one row per key, unless the table holds the batch already.
+
+        The partitions that are rewritten shed their ``expired`` rows.
+        """
+        folders = self._folders()
+        if any(folder.endswith(f"={batch_id}") for folder in folders):
+            return
+        version = int(folders[-1].rpartition("/")[2].partition("_")[0]) + 1 if folders else 0
+        folder = f"{self._path}/{version:012d}_batch_id={batch_id}"
+        if remove := self._storage.claim(folder):
+            self._removers[folder] = remove
+        with cached(changes.to(self._empty.schema)) as typed:
+            kept = self._without_keys_of(typed, self._partitions(folders))
+            kept = kept if expired is None else kept.where(~expired.eqNullSafe(True))
+            rows = by_folder(self._with_bucket(kept.union(typed)), self._bucket)
+            write_parquet(rows, folder, folders=[self._bucket])
+        if self._history:
+            for superseded in self._superseded([*folders, folder], self._history):
+                self._removers.pop(superseded, lambda: None)()
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        return self._newest(self._stored().drop(_BUCKET))
-
-    def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``wanted``."""
-        versions = self.versions_near(wanted).drop(_BUCKET)
-        return self._newest(versions.join(wanted.select(self._keys), self._keys, "left_semi"))
-
-    def versions_near(self, wanted: DataFrame) -> DataFrame:
-        """All that a look-up reads: the stored rows in the buckets of the wanted keys."""
-        if not self._log.tiers:
-            return self._stored()
-        (buckets,) = wanted.select(F.collect_set(self._bucket())).first()
-        return self._stored().where(f"{_BUCKET} IN ({', '.join(map(str, buckets or [-1]))})")
+        return self._rows_in(self._partitions(self._folders()).values())
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in self._keys)), _BUCKETS)
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(_BUCKET).sortWithinPartitions(_BUCKET)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        values = [name for name in versions.columns if name not in (*self._keys, _COMMIT)]
-        return latest_by_key(versions, self._keys, _COMMIT, values).drop(_COMMIT)
+    def superseded_folders(self) -> list[str]:
+        """Folders that new readers no longer need, for a retention job to expire."""
+        return self._superseded(self._folders(), history=1)
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._bucket, F.pmod(F.xxhash64(*self._keys), F.lit(self._buckets)))
+
+    def _without_keys_of(self, changes: DataFrame, partitions: dict[int, str]) -> DataFrame:
+        """The stored rows that share a partition with some change, but not its key."""
+        if not partitions:
+            return self._empty
+        (touched,) = self._with_bucket(changes).agg(F.collect_set(self._bucket)).first()
+        stored = self._rows_in(partitions[bucket] for bucket in touched if bucket in partitions)
+        same_key = [stored[key].eqNullSafe(changes[key]) for key in self._keys]
+        return stored.join(changes, same_key, "left_anti")
+
+    def _partitions(self, folders: list[str]) -> dict[int, str]:
+        """Where each bucket was last written."""
+        found = {}
+        for folder in reversed(folders):
+            for name in self._storage.names(folder) if len(found) < self._buckets else ():
+                column, _, bucket = name.partition("=")
+                if bucket and column != self._bucket:
+                    raise ValueError(f"{self._path} is partitioned by {column}")
+                if bucket:
+                    found.setdefault(int(bucket), f"{folder}/{name}")
+        return found
+
+    def _superseded(self, folders: list[str], history: int) -> list[str]:
+        if len(folders) <= history:
+            return []
+        oldest_state = self._partitions(folders[: len(folders) - history + 1])
+        needed = {partition.rpartition("/")[0] for partition in oldest_state.values()}
+        return [folder for folder in folders[:-history] if folder not in needed]

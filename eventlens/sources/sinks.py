@@ -19,6 +19,7 @@ AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
 # What Spark leaves in an output folder: part files, partition folders and its own bookkeeping.
 _OUTPUT_NAME = re.compile(r"part-.*|\w+=.*|_SUCCESS|_temporary|__magic.*")
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def avro_options(schema: Schema | None) -> dict[str, str]:
@@ -48,9 +49,15 @@ def write_avro(
     _replace(records.sparkSession, avro_writer(into_shards(records, shards), schema), path)
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
-    """Write a table."""
-    _replace(rows.sparkSession, rows.write.format("parquet"), path)
+def write_parquet(rows: DataFrame, path: str, *, folders: Sequence[str] = ()) -> None:
+    """Write a table, in a folder per value of ``folders``, and mark it as complete."""
+    writer = rows.write.format("parquet").option(_MARK_SUCCESS, True).partitionBy(*folders)
+    _replace(rows.sparkSession, writer, path)
+
+
+def is_complete(storage: Storage, path: str) -> bool:
+    """Whether ``write_parquet`` has finished there."""
+    return storage.exists(f"{path}/_SUCCESS")
 
 
 def write_text(

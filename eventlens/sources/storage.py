@@ -56,6 +56,14 @@ class Storage:
         file_system, location = self._new_folder(parent)
         return location.toString(), lambda: file_system.delete(location, True)
 
+    def claim(self, folder: str) -> Callable[[], object] | None:
+        """Create a folder, and return the function that removes it, unless it was there before."""
+        if self.exists(folder):
+            return None
+        self.make_folder(folder)
+        file_system, location = self._locate(folder)
+        return lambda: file_system.delete(location, True)
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Create a new folder in ``parent`` that is removed when the ``with`` ends."""

@@ -115,6 +115,5 @@ def each_batch_once(
             drain(batch)
         else:
             write(batch, batch_id)
-            table.pass_over(batch_id)
 
     return rows.writeStream.foreachBatch(handle)

@@ -19,9 +19,7 @@ _PAIR_SCHEMA = "target_path string, server string, source_path string"
 _HOLDING_SCHEMA = f"{_PAIR_SCHEMA}, modified_ms bigint, copied_bytes bigint, sha256 string"
 _FAILURE_SCHEMA = f"{_PAIR_SCHEMA}, error string"
 _FILE = [*SOURCE, "modified_ms", "file_bytes"]
-_RETRY_SCHEMA = (
-    "server string, source_path string, modified_ms bigint, file_bytes binary, due bigint"
-)
+_RETRY_SCHEMA = "server string, source_path string, modified_ms bigint, file_bytes binary"
 
 
 class Mirror(StreamingJob):
@@ -53,9 +51,7 @@ class Mirror(StreamingJob):
         return self._failures.read()
 
     def _mirror(self, arrived: DataFrame, batch_id: int) -> None:
-        due = F.col("due")
-        waiting = self._retries.read().where(due == batch_id)
-        files = arrived.select(_FILE).union(waiting.select(_FILE))
+        files = arrived.select(_FILE).union(self._retries.read_batch(batch_id - 1))
         error = F.when(F.col("file_bytes").isNull(), "the download failed").alias("error")
         listing = files.select(*SOURCE, "modified_ms", error)
         with scratch_scope(self.spark):
@@ -67,16 +63,14 @@ class Mirror(StreamingJob):
             self._failures.append(attempts.dropna(subset="error").distinct(), batch_id)
             unwritten = copies.dropna(subset="error")
             if not unwritten.isEmpty():
-                again = files.join(unwritten, SOURCE, "left_semi")
-                next_batch = F.lit(batch_id + 1).cast("long")
-                self._retries.append(again.withColumn("due", next_batch), batch_id, due < batch_id)
+                self._retries.append(files.join(unwritten, SOURCE, "left_semi"), batch_id)
             written = copies.where(F.col("error").isNull())
             self._holdings.upsert(written.drop("status", "error"), batch_id)
 
     def _winners(self, candidates: DataFrame) -> DataFrame:
         rank = F.struct("modified_ms", *SOURCE)
         newest = aggregate_by(candidates, ["target_path"], F.max(rank).alias("newest"))
-        held = self._holdings.look_up(candidates).select("target_path", rank.alias("held"))
+        held = self._holdings.read().select("target_path", rank.alias("held"))
         return (
             newest.join(held, "target_path", "left")
             .where(F.col("held").isNull() | (F.col("newest") > F.col("held")))

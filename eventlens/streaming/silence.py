@@ -82,5 +82,6 @@ class SilenceAlerts(StreamingJob):
             "n_silences": F.sum("n_silences").over(in_order),
             "finished": F.max("finished").over(in_order),
         }
-        continued = union_all([silences, self._tallies.look_up(silences)]).withColumns(so_far)
+        tallies = self._tallies.read().join(silences, "job_id", "left_semi")
+        continued = union_all([silences, tallies]).withColumns(so_far)
         return continued.where(F.col("silent_since_ms").isNotNull())

@@ -13,7 +13,7 @@ from eventlens.operators.windows import TIME, WindowGrid, aggregate_windows, sli
 from eventlens.plans.series.points import as_array, pieces_in_order, slice_number, sorted_runs
 from eventlens.plans.sessions.building import session_measures, started_sessions
 from eventlens.schemas import WINDOW_POINTS
-from eventlens.sources.batch_tables import AppendTable
+from eventlens.sources.batch_tables import AppendTable, KeyedTable
 from eventlens.sources.scratch import cached
 from eventlens.sources.sinks import AVRO, avro_options, avro_reader
 from eventlens.sources.storage import Storage
@@ -27,6 +27,7 @@ _PANE_SCHEMA = (
     "session_id string, start_time_ms bigint, latest struct<timestamp_ms:bigint,status:string>, "
     "has_start boolean"
 )
+_PANE_KEY = ["session_id", "start_time_ms"]
 _SESSION_SCHEMA = (
     "session_id string, window_start_ms bigint, start_time_ms bigint, end_time_ms bigint, "
     "status string"
@@ -97,7 +98,9 @@ class WindowedSessions(WindowJob):
         punctuality: Punctuality = USUAL_PUNCTUALITY,
     ) -> None:
         super().__init__(spark, path, grid, punctuality)
-        self._panes = AppendTable(spark, f"{path}/panes", _PANE_SCHEMA)
+        self._panes = KeyedTable(
+            spark, f"{path}/panes", _PANE_SCHEMA, _PANE_KEY, buckets=1, history=1
+        )
         self._sessions = AppendTable(spark, f"{path}/sessions", _SESSION_SCHEMA)
 
     def start(self, rows: DataFrame) -> Self:
@@ -119,7 +122,7 @@ class WindowedSessions(WindowJob):
             n_rows, first, last = closed.agg(F.count("*"), F.min(start), F.max(start)).first()
             if n_rows:
                 panes = closed.where(start.isNull()).drop("window_end_ms")
-                self._panes.append(panes, batch_id, expired=F.col("start_time_ms") < F.lit(first))
+                self._panes.upsert(panes, batch_id, expired=F.col("start_time_ms") < F.lit(first))
         if first is not None:
             self._sessions.append(self._sessions_of_windows(first, last), batch_id)
 

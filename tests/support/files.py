@@ -2,10 +2,13 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
+from eventlens.sources import batch_tables
 from eventlens.sources.storage import Storage
 
 
@@ -41,13 +44,29 @@ def text_lines(folder: Path) -> list[str]:
 @contextmanager
 def stopping_before_commit(batch_id: int, table: str = "") -> Iterator[None]:
     """Raise ``Stopped`` when a batch is written to a table but not yet marked as complete."""
-    create = Storage.create
+    write = batch_tables.write_parquet
 
-    def create_or_stop(storage: Storage, path: str, content: bytes = b"") -> None:
-        if f"{table}/_commits/" in path and path.endswith(f"_{batch_id}"):
+    def write_and_stop(rows: DataFrame, path: str, **options: object) -> None:
+        write(rows, path, **options)
+        if f"{table}/" in path and path.endswith(f"batch_id={batch_id}"):
+            Path(path, "_SUCCESS").unlink()
             raise Stopped(path)
-        create(storage, path, content)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Storage, "create", create_or_stop)
+        patch.setattr(batch_tables, "write_parquet", write_and_stop)
+        yield
+
+
+@contextmanager
+def stopping_at_rename(number: int) -> Iterator[None]:
+    """Raise ``Stopped`` in place of the rename with this number, counted from 0."""
+    rename, numbers = Storage.rename, count()
+
+    def rename_or_stop(storage: Storage, source: str, target: str) -> None:
+        if next(numbers) == number:
+            raise Stopped(source)
+        rename(storage, source, target)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Storage, "rename", rename_or_stop)
         yield

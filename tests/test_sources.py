@@ -82,46 +82,65 @@ def test_readers_never_see_an_unfinished_or_doubled_batch(spark, tmp_path):
     assert_rows(table().read(), [(0,), (1,)])
 
 
-def test_merges_bound_what_readers_of_a_keyed_table_merge(spark, tmp_path):
+def test_an_append_table_is_plain_parquet_partitioned_by_batch(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    for batch_id in (10, 9):
+        table.append(spark.range(batch_id, 11), batch_id)
+    assert table.batch_ids == [9, 10]
+    assert_rows(spark.read.parquet(str(tmp_path)), [(9, 9), (10, 9), (10, 10)])
+    assert_rows(table.read_batch(10).union(table.read_batch(11)), [(10,)])
+
+
+def test_a_keyed_table_holds_the_last_row_of_each_key_and_is_read_by_a_plain_scan(
+    spark, tmp_path, capsys
+):
     schema = "key string, n int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], merge_after=2)
-    for batch_id, rows in enumerate([[("a", 9), ("b", 9)], [("a", 8)], [("c", 7)], [("a", None)]]):
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], buckets=2)
+    batches = {5: [("a", 9), ("b", 9), (None, 9)], 6: [], 7: [(None, 7)], -1: [("a", None)]}
+    for batch_id, rows in [*batches.items(), (5, [("b", 0)])]:
         table.upsert(tuples(spark, rows, schema), batch_id)
-    assert_rows(table.read(), [("a", None), ("b", 9), ("c", 7)])
-    assert_rows(table.look_up(tuples(spark, [("b",), ("b",), ("z",)], "key string")), [("b", 9)])
-    superseded = table.superseded_folders()
-    assert len(superseded) == 2
-    assert not any(old in file for old in superseded for file in table.read().inputFiles())
+    assert_rows(table.read(), [("a", None), ("b", 9), (None, 7)])
+    assert table.batch_ids == [-1, 5, 6, 7]
+    table.read().explain()
+    assert not re.search("Exchange|Aggregate", capsys.readouterr().out)
+    with pytest.raises(ValueError, match="bucket_of_2"):
+        KeyedTable(spark, str(tmp_path), schema, ["key"], buckets=3).read()
+
+
+def test_a_batch_rewrites_only_the_partitions_of_its_keys_and_appears_whole(spark, tmp_path):
+    def rows(*ids, n):
+        return spark.range(*ids).withColumn("n", F.lit(n))
+
+    table = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"])
+    table.upsert(rows(16_000, n=0), 0)
+    with stopping_before_commit(1), pytest.raises(Stopped):
+        table.upsert(rows(16_000, n=1), 1)
+    assert table.read().where("n > 0").isEmpty()
+    table.upsert(rows(7, 8, n=2), 1)
+    assert_rows(table.read().groupBy("n").count(), [(0, 15_999), (2, 1)])
+    (rewritten,) = tmp_path.glob("*_batch_id=1/bucket*")
+    assert 800 < spark.read.parquet(str(rewritten)).count() < 1200
 
 
 def test_a_table_sheds_only_rows_known_to_have_expired(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), "id bigint", merge_after=1)
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], buckets=1)
     for batch_id, oldest in enumerate([None, None, 1, 1]):
-        table.append(spark.range(batch_id, batch_id + 1), batch_id, F.col("id") < F.lit(oldest))
+        table.upsert(spark.range(batch_id, batch_id + 1), batch_id, F.col("id") < F.lit(oldest))
     assert_rows(table.read(), [(1,), (2,), (3,)])
 
 
-def test_a_look_up_of_one_key_reads_a_small_part_of_the_table(spark, tmp_path, capsys):
-    table = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"])
-    table.upsert(spark.range(100_000).withColumn("n", -F.col("id")), 0)
-    assert table.versions_near(spark.range(7, 8)).count() < 100
-    found = table.look_up(spark.range(7, 8))
-    found.explain("formatted")
-    assert re.search(r"PushedFilters: .*EqualTo\(key_bucket", capsys.readouterr().out)
-    assert_rows(found, [(7, -7)])
-
-
-def test_a_long_history_takes_few_folders_and_old_ones_are_rarely_rewritten(spark, tmp_path):
+def test_a_long_history_takes_few_folders_and_a_writer_removes_only_its_own(spark, tmp_path):
     def table():
-        return AppendTable(spark, str(tmp_path), "id bigint", merge_after=2)
-
-    for batch_id in range(17):
-        table().append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
-    table().pass_over(17)
-    assert_rows(table().read(), zip(range(17)))
-    folders = {int(re.search(r"commit_no=(\d+)", file)[1]) for file in table().read().inputFiles()}
-    assert folders == {8, 11, 14, 15, 16} and table().batch_ids == list(range(18))
-    assert max(mark.stat().st_size for mark in tmp_path.glob("_commits/*/0*")) < 60
+        return KeyedTable(spark, str(tmp_path), "id bigint", ["id"], history=2)
+
+    table().upsert(spark.range(1), 0)
+    writer = table()
+    for batch_id, n_rows in enumerate([9, 1, 1, 1, 1], 1):
+        earlier = writer.read()
+        writer.upsert(spark.range(n_rows), batch_id)
+    assert writer.batch_ids == [0, 1, 4, 5]
+    assert_rows(writer.read().union(earlier), [(n,) for n in range(9)] * 2)
+    assert [folder[-2:] for folder in writer.superseded_folders()] == ["=0", "=4"]
 
 
 def test_a_rolling_stage_keeps_only_the_latest_state(spark):
