@@ -1,5 +1,7 @@
 """The job-log jobs, run on the tables ``job_log_lines`` and ``job_messages``."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from eventlens.plans.joblogs.messages import (
 from eventlens.plans.joblogs.parsing import MESSAGE_COLUMNS, parse_lines
 from eventlens.plans.joblogs.publishing import publish_as_json, summarize_log_files
 from eventlens.plans.joblogs.quality import daily_log_quality
+from eventlens.plans.joblogs.retention import JobLog
 from eventlens.plans.joblogs.summary import (
     flatten_summaries,
     latest_statuses,
@@ -137,6 +140,14 @@ def job_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.days()
 
 
+def job_log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored log of all messages, once those over 30 days old that decide nothing have gone."""
+    log = JobLog(spark, scratch_path(spark, "job-log"))
+    log.append(read_table(spark, data_dir, "job_messages"))
+    log.expire(timedelta(days=30))
+    return log.read()
+
+
 def job_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of arrival, how many lines are malformed, unusable, late or repeated."""
     return daily_log_quality(spread(read_table(spark, data_dir, "job_log_lines")))

@@ -25,6 +25,7 @@ from tests.support.tables import assert_as_stated, each_query
     joblogs.job_summary_upsert,
     joblogs.text_sink,
     joblogs.job_log_archive,
+    joblogs.job_log_retention,
     joblogs.job_log_quality,
 )
 def test_job_logs(spark, tables, query):
