@@ -1,14 +1,12 @@
 """How resolved Avro schemas relate: which reads which, and which holds the values of two."""
 
-from itertools import count
-
+from eventlens.avro_recursion import wrapped
 from eventlens.avro_schema import (
     Schema,
     branches,
     column_names,
     element,
     kind,
-    nested_types,
     parts,
     type_name,
     with_parts,
@@ -19,8 +17,6 @@ _WIDER_TYPES = {
     "long": ("float", "double"),
     "float": ("double",),
 }
-_LEVEL_MARK = "__level_"
-_LARGER_THAN_ANY_BLOCK = 2**30
 
 
 class SchemaMismatch(ValueError):
@@ -83,38 +79,9 @@ def _outline(schema: Schema) -> Schema:
     return with_parts(schema, lambda _: "null")
 
 
-def unrolled(schema: Schema, depth: int) -> Schema:
-    """A finite schema with the same encoding for values that recur at most ``depth`` times.
-
-    Each level has its own types. Below the last lies one that no block can hold, so a deeper value
-    fails to decode instead of being cut short.
-    """
-    records = {t["name"]: t for t in nested_types(schema) if kind(t) == "record" and "fields" in t}
-
-    def unroll(node: Schema, level: int) -> Schema:
-        if kind(node) == "record":
-            level += "fields" not in node
-            name = f"{node['name']}{_LEVEL_MARK}{next(numbers)}"
-            if level > depth:
-                return {**node, "type": "fixed", "name": name, "size": _LARGER_THAN_ANY_BLOCK}
-            node = {**records[node["name"]], **node, "name": name}
-        return with_parts(node, lambda part: unroll(part, level))
-
-    numbers = count()
-    return unroll(schema, 0)
-
-
-def original_name(schema: Schema) -> str:
-    """The ``type_name`` that a type had before it was ``unrolled``."""
-    return type_name(schema).partition(_LEVEL_MARK)[0]
-
-
 def as_record(schema: Schema) -> Schema:
     """A record as it is, and any other type as the field ``value`` of one with equal encoding."""
-    if kind(schema) == "record":
-        return schema
-    fields = [{"name": "value", "type": schema}]
-    return {"type": "record", "name": "eventlens.Row", "fields": fields}
+    return schema if kind(schema) == "record" else wrapped(schema)
 
 
 def spark_form(schema: Schema) -> Schema:
@@ -123,7 +90,7 @@ def spark_form(schema: Schema) -> Schema:
     if kind(schema) != "record":
         return schema
     fields = [
-        field if field["name"] == name else {**field, "name": name, "aliases": [field["name"]]}
+        field if field["name"] == name else {"aliases": [field["name"]], **field, "name": name}
         for field, name in zip(schema["fields"], column_names(schema), strict=True)
     ]
     return {**schema, "fields": fields or [{"name": "_no_field_", "type": "null", "default": None}]}

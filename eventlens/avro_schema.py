@@ -201,6 +201,11 @@ def nested_types(schema: Schema) -> Iterator[Schema]:
         yield from nested_types(part)
 
 
+def named_types(schema: Schema) -> dict[str, Schema]:
+    """The records, enums and fixed types in a finite schema, by their full names."""
+    return {part["name"]: part for part in nested_types(schema) if kind(part) in _NAMED_KINDS}
+
+
 def is_recursive(schema: Schema) -> bool:
     """Whether a record is used within itself, so that no column type holds every value."""
     return any(kind(t) == "record" and "fields" not in t for t in nested_types(schema))

@@ -5,18 +5,21 @@ as in ``{"string":"x"}``, and bytes are written as the characters U+0000 to U+00
 """
 
 import operator
+import re
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventlens.avro_evolution import original_name
+from eventlens.avro_recursion import is_link, linked, node_types, true_name
 from eventlens.avro_schema import (
     Schema,
     branches,
     column_names,
     element,
+    is_recursive,
     kind,
     spark_type,
     type_name,
@@ -32,12 +35,21 @@ _BYTES_CHARSET = "ISO-8859-1"
 _MARK = "s"
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
+# A link is written as an object that has one key twice, as no true value does.
+_LINK_KEY = "@"
+_LINK = re.compile(r'\{\s*"@" ?: ?(\d+),\s*"@" ?: ?\d+\n?( *)\}')
+# Indenting every level of a long chain would make its text grow with the square of its length.
+_WIDEST_INDENT = 1000
+
 
 def to_avro_json(value: Column, schema: Schema, *, indented: bool = False) -> Column:
     """The JSON text of a value.
 
-    Fields come in schema order and map keys ascending, so equal values give equal texts.
+    Fields come in schema order and map keys ascending, so equal values give equal texts. The value
+    of a recursive schema must be in its ``flat_form``.
     """
+    if is_recursive(schema):
+        return _recursive_json(value, schema, indented)
     shaped = _json_shaped(value, schema)
     if kind(schema) not in ("record", "union", "array", "map"):
         return json_literal(shaped)
@@ -61,14 +73,43 @@ def from_avro_json(text: Column, schema: Schema) -> Column:
     return let(_members(framed), unframe)
 
 
+def _recursive_json(flat: Column, schema: Schema, indented: bool) -> Column:
+    """Spark spells each node by itself. Only putting the texts into each other needs a stack."""
+
+    def spelled(node: Column) -> Column:
+        members = union_members(node["value"], node_types(schema))
+        texts = ((m, to_avro_json(m, record, indented=indented)) for record, m in members)
+        return F.coalesce(*(F.when(member.isNotNull(), text) for member, text in texts))
+
+    root = to_avro_json(flat["value"], linked(schema), indented=indented)
+    texts = F.array_prepend(F.transform(flat["nodes"], spelled), root)
+    return F.udf(_spliced, useArrow=True)(texts)
+
+
+def _spliced(texts: list[str]) -> str:
+    """The first text, with the text of its node in place of every link."""
+    done, pending = [], [("0", "", "")]
+    while pending:
+        number, indent, after = pending.pop()
+        if number is None:
+            done.append(after)
+            continue
+        first, *rest = _LINK.split(texts[int(number)].replace("\n", "\n" + indent[:_WIDEST_INDENT]))
+        done.append(first)
+        pending += [(None, None, after), *reversed(list(batched(rest, 3)))]
+    return "".join(done)
+
+
 def _json_shaped(value: Column, schema: Schema) -> Column:
     """A column whose plain JSON, with null fields left out, is the value's Avro JSON."""
     match kind(schema):
+        case "record" if is_link(schema):
+            return F.struct(*[value["node"].alias(_LINK_KEY)] * 2)
         case "record":
             return F.struct(*_json_fields(value, schema))
         case "union":
             wrapped = (
-                F.when(member.isNotNull(), _json_shaped(member, part)).alias(original_name(part))
+                F.when(member.isNotNull(), _json_shaped(member, part)).alias(true_name(part))
                 for part, member in union_members(value, schema)
             )
             return F.when(value.isNotNull(), F.struct(*wrapped))

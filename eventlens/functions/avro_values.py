@@ -32,6 +32,28 @@ def as_union(value: Column, branch: Schema, union: list) -> Column:
     return F.struct(*(member.alias(f"member{i}") for i, member in enumerate(members)))
 
 
+def narrowed(value: Column, schema: Schema, wanted: Schema) -> Column:
+    """A value as that of a ``wanted`` schema, whose records have only the first of its fields."""
+    if schema == wanted:
+        return value
+    match kind(wanted):
+        case "array":
+            return F.transform(value, lambda item: narrowed(item, *map(element, (schema, wanted))))
+        case "map":
+            types = element(schema), element(wanted)
+            return F.transform_values(value, lambda _, item: narrowed(item, *types))
+        case "union" if len(value_branches(wanted)) == 1:
+            return narrowed(value, *value_branches(schema), *value_branches(wanted))
+        case "union":
+            members, targets = union_members(value, schema), value_branches(wanted)
+        case _:
+            members = zip(parts(schema), map(value.getField, column_names(schema)), strict=True)
+            targets = parts(wanted)
+    kept = zip(spark_type(wanted).names, targets, members, strict=False)
+    fields = (narrowed(column, part, target).alias(name) for name, target, (part, column) in kept)
+    return F.when(value.isNotNull(), F.struct(*fields))
+
+
 def has_broken_text(value: Column, schema: Schema) -> Column:
     """True if a string or map key anywhere in a value is not UTF-8, and else false or null."""
     if not any(kind(inner) in ("string", "map") for inner in nested_types(schema)):

@@ -9,15 +9,17 @@ from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.avro_evolution import SchemaMismatch, as_record, merged, spark_form
 from eventlens.avro_schema import Schema, SchemaError, is_recursive, kind, resolve, to_json
 from eventlens.session import run_concurrently
-from eventlens.sources.avro_container import open_container
+from eventlens.sources.avro_container import open_container, write_container
 from eventlens.sources.avro_decoding import count_records
-from eventlens.sources.avro_folder import AvroFolder
+from eventlens.sources.avro_folder import AvroFolder, catalog_files
+from eventlens.sources.avro_headers import SPLIT_BYTES, byte_ranges
 from eventlens.sources.listing import list_files
 from eventlens.sources.scratch import scratch_path
 from eventlens.sources.sinks import drain, write_avro, write_parquet
@@ -79,7 +81,7 @@ def _targets(catalog: DataFrame) -> list[_Target]:
     declared = F.transform("fields", lambda field: F.concat_ws(":", field["name"], field["type"]))
     versions = (
         catalog.where(F.col("damage").isNull())
-        .groupBy("reader_json", "record_name", F.array_join(declared, ",").alias("signature"))
+        .groupBy("schema_json", "record_name", F.array_join(declared, ",").alias("signature"))
         .agg(
             F.count("*").alias("n_files_in"),
             F.sum("n_records").alias("n_records"),
@@ -88,18 +90,21 @@ def _targets(catalog: DataFrame) -> list[_Target]:
     )
     groups = defaultdict(list)
     # The longest schemas go first, as they are the hardest to place.
-    for version in sorted(versions.collect(), key=lambda v: (-len(v.reader_json), v.reader_json)):
+    for version in sorted(versions.collect(), key=lambda v: (-len(v.schema_json), v.schema_json)):
         _place(version.asDict(), groups[version.record_name, version.signature])
     return [target for targets in groups.values() for target in targets]
 
 
 def _place(version: Row, targets: list[_Target]) -> None:
-    """Add a schema to the first target that can be widened to hold it, or else to a new one."""
-    schema = resolve(json.loads(version["reader_json"]))
+    """Add a schema to the first target that can be widened to hold it, or else to a new one.
+
+    Recursive values are not encoded anew, so their branches and symbols must keep their numbers.
+    """
+    schema = resolve(json.loads(version["schema_json"]))
     for target in targets:
         with suppress(SchemaMismatch, SchemaError):
             wider = resolve(merged(target.schema, schema))
-            if not is_recursive(wider):
+            if not is_recursive(wider) or wider == resolve(merged(schema, target.schema)):
                 target.schema = wider
                 target.versions.append(version)
                 return
@@ -107,26 +112,55 @@ def _place(version: Row, targets: list[_Target]) -> None:
 
 
 def _rewrite(folder: AvroFolder, output_path: str, file_bytes: int, target: _Target) -> Row:
-    first, readers = target.versions[0], [version["reader_json"] for version in target.versions]
+    first, schemas = target.versions[0], [version["schema_json"] for version in target.versions]
     group = f"{first['record_name']}-{_digest(first['signature'])}"
-    path = f"{output_path}/{group}/schema-{_digest(first['reader_json'])}"
-    finite = folder.schema(*readers) if is_recursive(target.schema) else target.schema
-    values = folder.values(readers, finite)
-    records = values.select("value.*" if kind(finite) == "record" else "value")
+    path = f"{output_path}/{group}/schema-{_digest(first['schema_json'])}"
+    write = _copy_records if is_recursive(target.schema) else _encode_anew
     n_files = 1 + target.total("size_bytes") // file_bytes
-    spark, form = records.sparkSession, spark_form(as_record(finite))
-    written = path if form == target.schema else scratch_path(spark, "avro-stand-ins")
-    write_avro(records.coalesce(n_files), written, form)
-    if written != path:
-        _copy_with_true_schema(spark, written, path, target.schema)
-
-    n_records, n_files_out = count_records(spark, written)
+    n_records, n_files_out = write(folder, schemas, target.schema, path, n_files)
     if n_records != target.total("n_records"):
         raise RecordsLost(f"{group}: wrote {n_records} of {target.total('n_records')} records")
     counts = {"n_files_in": target.total("n_files_in"), "n_files_out": n_files_out}
     return first | counts | {"n_records": n_records}
 
 
+def _encode_anew(
+    folder: AvroFolder, schemas: list[str], schema: Schema, path: str, n_files: int
+) -> tuple[int, int]:
+    """Have Spark rewrite the files of some schemas; return the records and files as read back."""
+    values = folder.values(schemas, schema)
+    records = values.select("value.*" if kind(schema) == "record" else "value")
+    spark, form = records.sparkSession, spark_form(as_record(schema))
+    written = path if form == schema else scratch_path(spark, "avro-stand-ins")
+    write_avro(records.coalesce(n_files), written, form)
+    if written != path:
+        _copy_with_true_schema(spark, written, path, schema)
+    return count_records(spark, written)
+
+
+def _copy_records(
+    folder: AvroFolder, schemas: list[str], schema: Schema, path: str, n_files: int
+) -> tuple[int, int]:
+    """``_encode_anew`` for a schema that Spark cannot write; each record keeps its bytes."""
+    schema_text = to_json(schema).encode()
+
+    def runs(ranges: Iterator[Row]) -> Iterator[tuple[int, bytes]]:
+        for row in ranges:
+            with open_container(row["file_path"]) as file:
+                for block in file.blocks(row["start"], row["end"]):
+                    yield block.n_records, file.content(block)
+
+    def write(ranges: Iterator[Row]) -> Iterator[Row]:
+        part = f"{path}/part-{TaskContext.get().partitionId():05d}.avro"
+        write_container(part, schema_text, runs(ranges))
+        yield {"file_path": part}
+
+    ranges = byte_ranges(folder.files_of(schemas).select("file_path", "size_bytes"), SPLIT_BYTES)
+    drain(map_rows(ranges.repartition(n_files), write, "file_path string"))
+    written = catalog_files(list_files(ranges.sparkSession, f"{path}/part-*"))
+    return written.agg(F.sum("n_records"), F.count("*")).first()
+
+
 def _copy_with_true_schema(spark: SparkSession, stand_ins: str, path: str, schema: Schema) -> None:
     """Spark cannot write every schema, but it can write one with the same encoding."""
     schema_text = to_json(schema).encode()

@@ -6,23 +6,21 @@ files left out and the reason.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.avro_evolution import original_name
-from eventlens.avro_schema import Schema, resolve
+from eventlens.avro_schema import Schema, resolve, type_name
 from eventlens.functions.avro_json import to_avro_json
-from eventlens.operators.keyed import sum_by_record, union_all
+from eventlens.operators.keyed import sum_by_record
 from eventlens.operators.variants import variants_of, widen_variants
 from eventlens.schemas import LEFT, LEFT_AND_RIGHT, field_names, record
 from eventlens.session import run_concurrently
-from eventlens.sources.avro_folder import AvroFolder, Scan, scan_avro, scan_avro_mixed
+from eventlens.sources.avro_folder import Scan, scan_as_written, scan_avro, scan_avro_mixed
 from eventlens.sources.listing import list_files
 from eventlens.sources.sinks import check_shards, read_avro, write_avro, write_parquet, write_text
 from eventlens.sources.storage import require_paths
-from eventlens.sources.tables import no_rows
 
-_TEXT_SCHEMA = "file_path string, record_name string, json_text string, indented string"
+_TEXT_SCHEMA = "record_name string, json_text string, indented string"
 
 
 def scan_wide(files: DataFrame, wide: Schema = LEFT_AND_RIGHT) -> Scan:
@@ -62,23 +60,19 @@ def sum_equal_records(
 
 
 def export_as_json(spark: SparkSession, input_pattern: str, output_path: str) -> DataFrame:
-    """Write every record of any schema as indented JSON, and return the compact texts."""
+    """Write every record of any schema and depth as indented JSON; return the compact texts."""
     require_paths(input_pattern=input_pattern, output_path=output_path)
-    folder = AvroFolder(list_files(spark, input_pattern))
-    texts = union_all([no_rows(spark, _TEXT_SCHEMA), *(_texts(folder, r) for r in folder.readers)])
-    _publish(output_path, lambda to: write_text(texts.select("indented"), to), folder.rejected)
+    texts, rejected = scan_as_written(list_files(spark, input_pattern), _texts, _TEXT_SCHEMA)
+    _publish(output_path, lambda to: write_text(texts.select("indented"), to), rejected)
     return texts.drop("indented")
 
 
-def _texts(folder: AvroFolder, reader: str) -> DataFrame:
-    """Spark computes only the spelling that is asked for."""
-    schema = folder.schema(reader)
-    return folder.values([reader], schema).select(
-        "file_path",
-        F.lit(original_name(schema)).alias("record_name"),
-        to_avro_json(F.col("value"), schema).alias("json_text"),
-        to_avro_json(F.col("value"), schema, indented=True).alias("indented"),
-    )
+def _texts(value: Column, schema: Schema) -> list[Column]:
+    return [
+        F.lit(type_name(schema)).alias("record_name"),
+        to_avro_json(value, schema).alias("json_text"),
+        to_avro_json(value, schema, indented=True).alias("indented"),
+    ]
 
 
 def _publish(output_path: str, write_records: Callable[[str], None], rejected: DataFrame) -> str:

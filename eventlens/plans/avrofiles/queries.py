@@ -7,6 +7,7 @@ from eventlens.operators.variants import variants_of
 from eventlens.plans.avrofiles.catalog import describe_files, schema_drift
 from eventlens.plans.avrofiles.compaction import compact_files
 from eventlens.plans.avrofiles.conversion import export_as_json, merge_files, sum_equal_records
+from eventlens.plans.avrofiles.profile import profile_fields
 from eventlens.plans.avrofiles.salvage import salvage_files
 from eventlens.schemas import LEFT_AND_RIGHT, LOG_ENTRY
 from eventlens.sources.avro_folder import catalog_files, scan_avro, scan_avro_mixed
@@ -61,6 +62,11 @@ def avro_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(catalog.join(inbox.table.select("file_path", "modified_ms"), "file_path"))
 
 
+def avro_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The types, counts and ranges of the values in every field of every record, at any depth."""
+    return profile_fields(spark, _Inbox(spark, data_dir).pattern, scratch_path(spark, "profile"))
+
+
 def avro_union_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The left and right records, merged into one stored data set of wide records."""
     merged = merge_files(spark, _Inbox(spark, data_dir).pattern, scratch_path(spark, "merged"))

@@ -1,14 +1,20 @@
 """The framing of Avro container files: a header, then blocks that each end in a sync marker.
 
 Spark takes a cut-off file for a short one and does not tell what a header says, so those two things
-are looked up here. What lies inside the blocks is left to Spark.
+are looked up here. The values inside the blocks are left to Spark.
 """
 
+import bz2
 import io
+import lzma
+import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
 from typing import BinaryIO, NamedTuple
 
+import pyarrow as pa
+
 from eventlens.sources.file_access import open_seekable, replacing
 
 SYNC_BYTES = 16
@@ -17,6 +23,8 @@ _MAGIC = b"Obj\x01"
 _CODECS = ("null", "deflate", "snappy", "zstandard", "bzip2", "xz")
 _SEARCH_BYTES = 2**16
 _BEST_SNAPPY_RATIO = 32
+_CHECKSUM_BYTES = 4
+_BLOCK_BYTES = 2**16
 
 
 class DamagedFile(Exception):
@@ -66,6 +74,16 @@ class Container:
             with suppress(DamagedFile):
                 yield self._block_at(position)
 
+    def content(self, block: Block) -> bytes:
+        """The encoded records of a block, decompressed."""
+        self._stream.seek(block.start)
+        self._long()
+        body = self._take(self._long())
+        try:
+            return _decompressed(body, self.codec) if body else body
+        except (EOFError, OSError, ValueError, lzma.LZMAError, zlib.error) as error:
+            raise DamagedFile("a block cannot be decompressed") from error
+
     def excerpt(self, blocks: Iterable[Block], uri: str, schema_text: bytes | None = None) -> int:
         """Copy the header and some blocks as they are, and return the size of the copy.
 
@@ -93,10 +111,10 @@ class Container:
         self._stream.seek(marker)
         if self._take(SYNC_BYTES) != self._sync:
             raise DamagedFile("a block does not end in the sync marker")
-        unused_bytes = self.codec == "null" and size and not n_records
-        if overblown or unused_bytes or not 0 <= n_records < 2**31:
+        block = Block(position, marker + SYNC_BYTES, n_records)
+        if overblown or not 0 <= n_records < 2**31 or (not n_records and self.content(block)):
             raise DamagedFile("a block declares an impossible size")
-        return Block(position, marker + SYNC_BYTES, n_records)
+        return block
 
     def _after_markers(self, start: int, end: int) -> Iterator[int]:
         last = min(end, self.size) - SYNC_BYTES
@@ -112,13 +130,7 @@ class Container:
         return (zigzag >> 1) ^ -(zigzag & 1)
 
     def _varint(self) -> int:
-        number = 0
-        for shift in range(0, 64, 7):
-            (byte,) = self._take(1)
-            number |= (byte & 0x7F) << shift
-            if byte < 0x80:
-                return number
-        raise DamagedFile("a number is too long")
+        return _leading_varint(iter(lambda: self._take(1)[0], None))
 
     def _take(self, length: int) -> bytes:
         if not 0 <= length <= self.size - self._stream.tell():
@@ -134,9 +146,64 @@ def open_container(uri: str) -> Iterator[Container]:
         yield Container(stream, file.size())
 
 
-def _with_length(content: bytes) -> bytes:
-    rest, length = len(content) << 1, bytearray()
+def write_container(uri: str, schema_text: bytes, runs: Iterable[tuple[int, bytes]]) -> None:
+    """Write a file of runs of encoded records, each with their number. Short ones share a block."""
+    sync, metadata = uuid.uuid4().bytes, [b"avro.schema", schema_text, b"avro.codec", b"deflate"]
+    with replacing(uri) as file:
+        file.write(b"".join([_MAGIC, long_bytes(2), *map(_with_length, metadata), b"\0", sync]))
+        for n_records, content in _joined(runs):
+            body = zlib.compress(content, zlib.Z_BEST_SPEED, -zlib.MAX_WBITS)
+            file.write(long_bytes(n_records) + _with_length(body) + sync)
+
+
+def long_bytes(number: int) -> bytes:
+    """Avro's encoding of a number that is not negative."""
+    rest, encoded = number << 1, bytearray()
     while rest > 0x7F:
-        length.append(rest & 0x7F | 0x80)
+        encoded.append(rest & 0x7F | 0x80)
         rest >>= 7
-    return bytes([*length, rest]) + content
+    return bytes([*encoded, rest])
+
+
+def _with_length(content: bytes) -> bytes:
+    return long_bytes(len(content)) + content
+
+
+def _leading_varint(content: Iterable[int]) -> int:
+    number = 0
+    for shift, byte in zip(range(0, 64, 7), content, strict=False):
+        number |= (byte & 0x7F) << shift
+        if byte < 0x80:
+            return number
+    raise DamagedFile("a number is too long")
+
+
+def _joined(runs: Iterable[tuple[int, bytes]]) -> Iterator[tuple[int, bytes]]:
+    n_waiting, waiting = 0, bytearray()
+    for n_records, content in runs:
+        n_waiting += n_records
+        waiting += content
+        if len(waiting) >= _BLOCK_BYTES:
+            yield n_waiting, waiting
+            n_waiting, waiting = 0, bytearray()
+    if n_waiting:
+        yield n_waiting, waiting
+
+
+def _decompressed(body: bytes, codec: str) -> bytes:
+    match codec:
+        case "deflate":
+            return zlib.decompress(body, -zlib.MAX_WBITS)
+        case "bzip2":
+            return bz2.decompress(body)
+        case "xz":
+            return lzma.decompress(body)
+        case "zstandard":
+            return pa.input_stream(pa.py_buffer(body), "zstd").read()
+        case "snappy":
+            packed, checksum = body[:-_CHECKSUM_BYTES], body[-_CHECKSUM_BYTES:]
+            content = pa.decompress(packed, _leading_varint(packed), codec, asbytes=True)
+            if zlib.crc32(content).to_bytes(_CHECKSUM_BYTES) != checksum:
+                raise DamagedFile("a block does not have its checksum")
+            return content
+    return body

@@ -1,96 +1,173 @@
 """Having Spark decode Avro files where they lie, and finding those that it cannot decode.
 
-Avro believes every length it reads, so one corrupted byte could make it run out of memory. Where
-values with lengths are wanted, the files are therefore first read against a schema without fields.
-Avro then steps over every value without reserving anything, and only a file that yields all its
-records that way has its values decoded.
+A file is sound if it gives as many good records as its blocks declare. Those numbers are compared
+by a join, and nothing about a file leaves the cluster but the path that a scan needs.
+
+Avro believes every length it reads, so one corrupted byte could make it run out of memory. Files
+with lengths that no task has followed yet are therefore first read against a schema without fields.
+Avro then steps over every value without reserving anything.
 """
 
+import json
+import logging
+import re
 import threading
 from collections import deque
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable, Iterator, Sequence
 from hashlib import sha256
-from itertools import count
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.avro_evolution import as_record, spark_form, unrolled
-from eventlens.avro_schema import (
-    Schema,
-    is_recursive,
-    kind,
-    nested_types,
-    resolve,
-    spark_type,
-    to_json,
-)
+from eventlens.avro_evolution import spark_form
+from eventlens.avro_schema import Schema, is_recursive, resolve, spark_type, to_json
 from eventlens.functions.avro_values import has_broken_text
 from eventlens.functions.paths import scanned_path
 from eventlens.operators.keyed import union_all
 from eventlens.session import settings
-from eventlens.sources.avro_container import SYNC_BYTES, open_container
-from eventlens.sources.avro_headers import header_schema
-from eventlens.sources.scratch import scratch_path
+from eventlens.sources.avro_container import SYNC_BYTES, open_container, write_container
+from eventlens.sources.avro_headers import ReaderChoice, byte_ranges, header_schema
+from eventlens.sources.avro_layout import Layout
+from eventlens.sources.avro_readers import Reading, shared_readings, stored_form
+from eventlens.sources.scratch import scratch_path, stage
 from eventlens.sources.sinks import AVRO, avro_reader
-from eventlens.sources.tables import from_rows, no_rows
+from eventlens.sources.tables import no_rows
 from eventlens.sources.tasks import Row, map_rows
 
+# Takes a value and its schema, and gives the columns to keep, which are alike for all schemas.
+Presenter = Callable[[Column, Schema], list[Column]]
+
 _NO_FIELDS = {"type": "record", "name": "eventlens.Skipped", "fields": []}
-_SIZED_KINDS = ("string", "bytes", "fixed", "array", "map")
 _LITERAL_PATHS = {"__globPaths__": "false"}
 _SPLIT_SIZE_SETTINGS = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_SOURCE_SCHEMA = "file_path string, read_path string, n_records bigint"
+_PART = "file_path string, version string, lengths string, read_path string, n_records bigint"
+# What a file can cause, unlike a lost executor or a full disk.
+_FILE_FAULT = re.compile(
+    "FAILED_READ_FILE|SchemaParseException|IncompatibleSchemaException|StreamConstraintsException|"
+    "StackOverflowError|RecursionError"
+)
 
+_logger = logging.getLogger(__name__)
 _setting_lock = threading.Lock()
 
 
 class Source(NamedTuple):
-    """A file, where Spark reads it, and how many records its blocks declare."""
-
-    file_path: str
-    read_path: str
-    n_records: int
-
-
-@dataclass(frozen=True)
-class Reading:
-    """Files that are read against one finite schema."""
-
-    spark: SparkSession
-    schema: Schema
-    sources: list[Source]
-
-    def values(self) -> DataFrame:
-        """The ``file_path`` and ``value`` of every record; logical types stay uninterpreted."""
-        path = scanned_path(F.col("uri")).alias("read_path")
-        values, *copied = (scan.select(path, "value") for scan in self.strict_scans)
-        for part in copied:
-            named = part.join(_as_table(self.spark, self.sources), "read_path")
-            values = values.union(named.select("file_path", "value"))
-        return values.toDF("file_path", "value")
-
-    @cached_property
-    def strict_scans(self) -> list[DataFrame]:
-        """The ``scans`` that fail on a fault."""
-        return self.scans(tolerant=False)
-
-    def scans(self, tolerant: bool) -> list[DataFrame]:
-        """One of the files that are read where they lie, and one of any copies."""
-        originals = [source for source in self.sources if source.read_path == source.file_path]
-        copies = [source for source in self.sources if source.read_path != source.file_path]
-        groups = [originals, copies] if copies else [originals]
-        return [_scan(self.spark, group, self.schema, tolerant) for group in groups]
-
-
-def has_lengths(schema: Schema) -> bool:
-    """Whether decoding reserves as much memory as the data says, so skipping must come first."""
-    return is_recursive(schema) or any(kind(part) in _SIZED_KINDS for part in nested_types(schema))
+    """A path that Spark reads, the digest of its file's schema, and whether it is a copy."""
+
+    version: str
+    is_copy: bool
+    path: str
+
+
+class Decoder:
+    """Reads the rows of ``inspect_files`` that have a schema and no damage so far."""
+
+    def __init__(self, files: DataFrame, split_bytes: int) -> None:
+        self._spark = files.sparkSession
+        files = files.withColumn("version", F.md5("schema_json"))
+        versions = files.groupBy("version", "schema_json").agg(F.max("needs_copy")).collect()
+        self.schema_texts = {version: text for version, text, _ in versions}
+
+        filled, self._copies = files.where(F.col("n_records") > 0), no_rows(self._spark, _PART)
+        if any(needs_copy for *_, needs_copy in versions):
+            self._copies = _readable_copies(byte_ranges(filled.where("needs_copy"), split_bytes))
+        in_place = filled.where(~F.col("needs_copy")).withColumn("read_path", F.col("file_path"))
+        self._parts = in_place.select(self._copies.columns).union(self._copies)
+
+    def decode(
+        self, choose_reader: ReaderChoice, present: Presenter | None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Decode every file once, and store the rows and the ``file_path`` of the files that fail.
+
+        A row has its ``file_path`` and what ``present`` makes of its value. Some rows may be those
+        of files that fail.
+        """
+
+        def good_rows(sources: list[Source], tolerant: bool) -> DataFrame:
+            parts = (
+                self._good_rows(reading, sources, present, tolerant)
+                for reading in self._readings(sources, choose_reader)
+            )
+            return stage(union_all(parts) if present else _counted(union_all(parts)), "decoded")
+
+        sources, failed = self._safe_sources(), []
+        rows = [no_rows(self._spark, "file_path string, n_rows bigint")]
+        try:
+            rows += [good_rows(sources, tolerant=False)] if sources else []
+        except (Py4JJavaError, PySparkException, RecursionError) as error:
+            _raise_unless_due_to_a_file(error)
+            rows += _without_culprits(lambda some: good_rows(some, tolerant=True), sources)
+            failed = self._with_surplus_bytes()
+        failed.append(self._incomplete(self._parts, union_all(rows)))
+        return union_all(rows).drop("n_rows"), stage(union_all(failed).distinct(), "undecodable")
+
+    def scan(self, files: DataFrame, schema: Schema) -> DataFrame:
+        """The ``file_path`` and ``row`` of each record of some sound files, read as ``schema``."""
+        sources = _sources(self._parts.join(files, "file_path", "left_semi"))
+        return self._scan(sources, schema, tolerant=False)
+
+    def _safe_sources(self) -> list[Source]:
+        """All but the files in which Avro cannot step over every declared record."""
+        risky = self._parts.where(F.col("lengths") == "unchecked")
+        sources = _sources(risky)
+        skipped = self._scan(sources, _NO_FIELDS, tolerant=True).withColumn("n_rows", F.lit(1))
+        safe = self._parts.join(self._incomplete(risky, skipped), "file_path", "left_anti")
+        return _sources(safe if sources else self._parts)
+
+    def _readings(self, sources: list[Source], choose_reader: ReaderChoice) -> list[Reading]:
+        def reading(version: str) -> Reading:
+            written = resolve(json.loads(self.schema_texts[version]), logical_types=False)
+            return Reading.of(version, written, choose_reader(written))
+
+        return shared_readings(list(map(reading, sorted({source.version for source in sources}))))
+
+    def _good_rows(
+        self, reading: Reading, sources: list[Source], present: Presenter | None, tolerant: bool
+    ) -> DataFrame:
+        versions, row = set(reading.versions), F.col("row")
+        rows = self._scan([s for s in sources if s.version in versions], reading.schema, tolerant)
+        good = rows.where(~has_broken_text(row, reading.schema).eqNullSafe(True))
+        shown = present(reading.value(row), reading.wanted) if present else []
+        return good.select("file_path", F.lit(1).alias("n_rows"), *shown)
+
+    def _scan(self, sources: list[Source], schema: Schema, tolerant: bool) -> DataFrame:
+        def scan(copies: bool) -> DataFrame:
+            paths = [source.path for source in sources if source.is_copy == copies]
+            return _scan_paths(self._spark, paths, schema, tolerant)
+
+        rows = scan(copies=False).select(F.col("read_path").alias("file_path"), "row")
+        if not any(source.is_copy for source in sources):
+            return rows
+        return rows.union(scan(copies=True).join(self._copies, "read_path").select(rows.columns))
+
+    @staticmethod
+    def _incomplete(parts: DataFrame, rows: DataFrame) -> DataFrame:
+        """The files that have given fewer rows than they declare; none can give more."""
+        owed = parts.select("file_path", (-F.col("n_records")).alias("n_rows"))
+        balances = _counted(owed.union(rows.select(owed.columns)))
+        return balances.where(F.col("n_rows") != 0).select("file_path")
+
+    def _with_surplus_bytes(self) -> list[DataFrame]:
+        """The files in which the last block of a split holds more than its records.
+
+        Avro notices that only when asked for one more record, so no count shows it. Each such block
+        is therefore read once more, followed by itself.
+        """
+        spark, unwalked = self._spark, self._parts.where(F.col("lengths") != "checked")
+        paths = [source.path for source in _sources(unwalked)]
+        splits = _scan_paths(spark, paths, _NO_FIELDS, tolerant=True).drop("row").distinct()
+        probes = _doubled_last_blocks(splits.join(unwalked, "read_path"))
+        (largest,) = probes.agg(F.max("size")).first()
+        if not largest:
+            return []
+        with settings(spark, dict.fromkeys(_SPLIT_SIZE_SETTINGS, str(largest))):
+            paths = [source.path for source in _sources(probes)]
+            rows = _scan_paths(spark, paths, _NO_FIELDS, tolerant=True).join(probes, "read_path")
+            return [stage(self._incomplete(probes, rows.withColumn("n_rows", F.lit(1))), "surplus")]
 
 
 def count_records(spark: SparkSession, folder: str) -> tuple[int, int]:
@@ -99,122 +176,99 @@ def count_records(spark: SparkSession, folder: str) -> tuple[int, int]:
     return records.count(), len(records.inputFiles())
 
 
-def skippable(spark: SparkSession, sources: Sequence[Source]) -> list[Source]:
-    """The files in which Avro can step over every declared record, found by one scan of all."""
-    return _complete(_scan(spark, sources, _NO_FIELDS, tolerant=True), sources) if sources else []
+def _without_culprits(
+    attempt: Callable[[list[Source]], DataFrame], sources: list[Source]
+) -> list[DataFrame]:
+    """Halve the files for as long as reading them fails, and leave out those that fail alone."""
+    try:
+        return [attempt(sources)]
+    except (Py4JJavaError, PySparkException, RecursionError) as error:
+        _raise_unless_due_to_a_file(error)
+    if len(sources) == 1:
+        _logger.warning("Spark cannot read %s", sources[0].path)
+        return []
+    halves = sources[: len(sources) // 2], sources[len(sources) // 2 :]
+    return [rows for half in halves for rows in _without_culprits(attempt, half)]
+
+
+def _raise_unless_due_to_a_file(error: Exception) -> None:
+    if not _FILE_FAULT.search(f"{type(error).__name__} {error}"):
+        raise error
 
 
-def decodable(spark: SparkSession, readings: Sequence[Reading]) -> set[str]:
-    """The paths of the files whose values all decode and just fill their blocks."""
-    sources = [source for reading in readings for source in reading.sources]
+def _sources(parts: DataFrame) -> list[Source]:
+    is_copy = (F.col("read_path") != F.col("file_path")).alias("is_copy")
+    return sorted(Source(*row) for row in parts.select("version", is_copy, "read_path").collect())
 
-    def good_records(tolerant: bool) -> DataFrame:
-        return union_all(
-            scan.where(~has_broken_text(F.col("value"), each.schema).eqNullSafe(True)).select("uri")
-            for each in readings
-            for scan in (each.scans(tolerant) if tolerant else each.strict_scans)
-        )
 
-    if not sources:
-        return set()
-    try:
-        return {source.file_path for source in _complete(good_records(tolerant=False), sources)}
-    except Py4JJavaError as error:
-        if "FAILED_READ_FILE" not in str(error):
-            raise
-    counted = _complete(good_records(tolerant=True), sources)
-    surplus = _with_surplus_bytes(spark, counted) if counted else set()
-    return {source.file_path for source in counted} - surplus
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("file_path").agg(F.sum("n_rows").alias("n_rows"))
 
 
-def readable_copies(
-    spark: SparkSession, sources: Sequence[Source], schema: Schema | None = None
-) -> list[Source]:
-    """Copy files that Spark cannot read as they are, block for block, under a header it accepts."""
-    folder = scratch_path(spark, "avro-copies")
+def _readable_copies(ranges: DataFrame) -> DataFrame:
+    """Copy the ranges of files that Spark cannot read as they are into their ``stored_form``."""
+    folder = scratch_path(ranges.sparkSession, "avro-copies")
 
     def copy(rows: Iterator[Row]) -> Iterator[Row]:
         for row in rows:
-            path = f"{folder}/{sha256(row['file_path'].encode()).hexdigest()}.avro"
+            path = _path_for(row, folder)
             with open_container(row["file_path"]) as file:
-                described = to_json(as_record(schema or header_schema(file.schema_text)))
-                filled = (block for block in file.blocks(0, file.size) if block.n_records)
-                file.excerpt(filled, path, described.encode())
-            yield row | {"read_path": path}
-
-    if not sources:
-        return []
-    shares = _as_table(spark, sources).repartition(spark.sparkContext.defaultParallelism)
-    return [Source(*row) for row in map_rows(shares, copy, _SOURCE_SCHEMA).collect()]
-
-
-def finite_reading(spark: SparkSession, recursive: Schema, sources: Sequence[Source]) -> Reading:
-    """Unroll a recursive schema until it is as deep as all values of its ``skippable`` files."""
-    for doublings in count(1):
-        schema = unrolled(recursive, depth=2**doublings)
-        copies = readable_copies(spark, sources, schema)
-        if len(skippable(spark, copies)) == len(copies):
-            break
-    return Reading(spark, schema, copies)
-
+                schema = header_schema(file.schema_text)
+                described = to_json(stored_form(schema), defaults=False).encode()
+                blocks = [b for b in file.blocks(row["start"], row["end"]) if b.n_records]
+                if is_recursive(schema):
+                    flatten = Layout(schema).flattened
+                    flat = ((b.n_records, flatten(file.content(b), b.n_records)) for b in blocks)
+                    write_container(path, described, flat)
+                else:
+                    file.excerpt(blocks, path, described)
+            yield row | {"read_path": path, "n_records": sum(b.n_records for b in blocks)}
 
-def _complete(records: DataFrame, sources: Sequence[Source]) -> list[Source]:
-    """The files that have given as many records as they declare."""
-    per_file = records.groupBy("uri").count().select(scanned_path(F.col("uri")), "count")
-    counts = dict(per_file.collect())
-    return [source for source in sources if counts.get(source.read_path) == source.n_records]
+    return stage(map_rows(ranges, copy, _PART).where(F.col("n_records") > 0), "copies")
 
 
-def _with_surplus_bytes(spark: SparkSession, sources: Sequence[Source]) -> set[str]:
-    """The files in which the last block of a split holds more than its records.
+def _doubled_last_blocks(splits: DataFrame) -> DataFrame:
+    folder = scratch_path(splits.sparkSession, "avro-probes")
 
-    Avro notices that only when asked for one more record, so no count shows it. Each such block is
-    therefore read once more, followed by itself.
-    """
-    folder = scratch_path(spark, "avro-probes")
-
-    def write_probes(splits: Iterator[Row]) -> Iterator[Row]:
-        for row in splits:
-            path = f"{folder}/{sha256(str(row).encode()).hexdigest()}.avro"
+    def write(rows: Iterator[Row]) -> Iterator[Row]:
+        for row in rows:
+            path = _path_for(row, folder)
             with open_container(row["read_path"]) as file:
                 (last,) = deque(file.blocks(row["start"] + SYNC_BYTES, row["end"] + SYNC_BYTES), 1)
                 size = file.excerpt([last, last], path)
             yield row | {"read_path": path, "n_records": 2 * last.n_records, "size": size}
 
-    splits = _scan(spark, sources, _NO_FIELDS, tolerant=True).drop("value").distinct()
-    named = splits.join(_as_table(spark, sources), scanned_path(F.col("uri")) == F.col("read_path"))
-    shares = named.repartition(spark.sparkContext.defaultParallelism)
-    written = map_rows(shares, write_probes, f"{_SOURCE_SCHEMA}, size bigint").collect()
-    probes, largest = [Source(*row[:-1]) for row in written], str(max(row.size for row in written))
-    with settings(spark, dict.fromkeys(_SPLIT_SIZE_SETTINGS, largest)):
-        return {probe.file_path for probe in set(probes) - set(skippable(spark, probes))}
+    shares = splits.repartition(splits.sparkSession.sparkContext.defaultParallelism)
+    return stage(map_rows(shares, write, f"{_PART}, size bigint"), "probes")
+
 
+def _path_for(row: Row, folder: str) -> str:
+    return f"{folder}/{sha256(str(row).encode()).hexdigest()}.avro"
 
-def _scan(
-    spark: SparkSession, sources: Sequence[Source], schema: Schema, tolerant: bool
+
+def _scan_paths(
+    spark: SparkSession, paths: Sequence[str], record: Schema, tolerant: bool
 ) -> DataFrame:
-    """Each record's ``value``, its file's ``uri``, and the ``start`` and ``end`` of its split.
+    """Each record as a ``row``, with its ``read_path`` and the ``start`` and ``end`` of its split.
 
-    If ``tolerant``, a split ends at its first fault instead of failing the job.
+    If ``tolerant``, a split ends at its first fault instead of failing the job. Logical types stay
+    uninterpreted.
     """
-    form = spark_form(as_record(resolve(schema, logical_types=False)))
+    form = spark_form(record)
     columns = spark_type(form)
-    value = F.struct(*columns.names).alias("value") if kind(schema) == "record" else "value"
-    if not sources:
-        return no_rows(spark, columns).select(F.lit("").alias("uri"), value)
+    row = F.struct(*columns.names).alias("row")
+    if not paths:
+        nowhere = F.lit("").alias("read_path"), F.lit(0).alias("start"), F.lit(0).alias("end")
+        return no_rows(spark, columns).select(row, *nowhere)
     reader = spark.read.format(AVRO).schema(columns)
     reader.options(avroSchema=to_json(form), ignoreCorruptFiles=tolerant, **_LITERAL_PATHS)
     cores = spark.sparkContext.defaultParallelism
     with _setting_lock, settings(spark, {_LISTING_TASKS: str(cores)}):
-        records = reader.load([source.read_path for source in sources])
+        records = reader.load(list(paths))
     origin = records.metadataColumn("_metadata")
     return records.select(
-        origin["file_path"].alias("uri"),
-        value,
+        row,
+        scanned_path(origin["file_path"]).alias("read_path"),
         origin["file_block_start"].alias("start"),
         (origin["file_block_start"] + origin["file_block_length"]).alias("end"),
     )
-
-
-def _as_table(spark: SparkSession, sources: Sequence[Source]) -> DataFrame:
-    return from_rows(spark, [source._asdict() for source in sources], _SOURCE_SCHEMA)

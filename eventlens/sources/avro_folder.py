@@ -1,49 +1,39 @@
 """Reading Avro files of mixed schemas, among which some are damaged.
 
-Tasks read the headers and check the framing. Spark's own reader decodes the files where they lie,
-in one scan per reader schema, however many versions of it the files have. Like any file scan, that
-keeps the names of the files in the application's memory.
+Tasks read the headers and check the framing. Spark's own reader then decodes each file once, where
+it lies, and that one pass both judges the file and yields its rows. Every job has all fields of a
+file decoded, wanted or not, so all jobs agree on which files are damaged.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.avro_evolution import check_readable
+from eventlens.avro_evolution import as_record, check_readable
 from eventlens.avro_schema import (
     Schema,
     SchemaError,
     branches,
     is_recursive,
     kind,
-    nested_types,
+    named_types,
     resolve,
     spark_type,
-    to_json,
     type_name,
 )
 from eventlens.functions.avro_values import union_members
 from eventlens.operators.keyed import union_all
-from eventlens.sources.avro_decoding import (
-    Reading,
-    Source,
-    decodable,
-    finite_reading,
-    has_lengths,
-    readable_copies,
-    skippable,
-)
+from eventlens.sources.avro_decoding import Decoder, Presenter
 from eventlens.sources.avro_headers import SPLIT_BYTES, ReaderChoice, inspect_files
+from eventlens.sources.avro_readers import reduced
 from eventlens.sources.scratch import stage
-from eventlens.sources.tables import from_rows, no_rows
+from eventlens.sources.tables import no_rows
 
-_UNDECODABLE = "a block does not fit the file's schema"
-_KINDS_THAT_SKIPPING_TRUSTS = {"string", "bytes", "enum", "map"}
+_UNDECODABLE = "the records cannot be decoded by the file's schema"
 
 
 class Scan(NamedTuple):
@@ -53,43 +43,35 @@ class Scan(NamedTuple):
     rejected: DataFrame
 
 
-def as_written(schema: Schema) -> Schema:
-    """Read a file by its own schema. Files that differ only in their defaults share a scan."""
-    return resolve(json.loads(to_json(schema, defaults=False)))
-
-
 class AvroFolder:
     """The files of a listing, each read by the schema that ``choose_reader`` gives for its own.
 
     A file is damaged, and gives no records at all, if it is empty, is not Avro, or is cut off or
-    unreadable anywhere. ``readers`` has the JSON text of each chosen schema.
+    unreadable anywhere. The verdicts are stored tables. ``rows`` has the ``file_path`` of each
+    record of the sound files and what ``present`` makes of it, and ``schemas`` the JSON text of
+    each of their schemas.
     """
 
     def __init__(
         self,
         files: DataFrame,
-        choose_reader: ReaderChoice = as_written,
+        choose_reader: ReaderChoice = reduced,
+        present: Presenter | None = None,
         split_bytes: int = SPLIT_BYTES,
     ) -> None:
-        self._spark = files.sparkSession
-        self._files = stage(inspect_files(files, choose_reader, split_bytes), "avro-files")
-        framed = self._framed_files()
-        schemas = {reader: resolve(json.loads(reader)) for reader in framed}
-        risky = [file for r, group in framed.items() if has_lengths(schemas[r]) for file in group]
-        unsafe = set(risky) - set(skippable(self._spark, risky))
-        self._readings = {
-            reader: self._reading(schemas[reader], [file for file in group if file not in unsafe])
-            for reader, group in framed.items()
-        }
-        self._sound = decodable(self._spark, list(self._readings.values()))
-        paths = {file.file_path for group in framed.values() for file in group}
-        self._mark_undecodable(paths - self._sound)
-        self.readers = sorted(framed)
+        headers = stage(inspect_files(files, choose_reader, split_bytes), "avro-files")
+        framed = headers.where(F.col("damage").isNull() & F.col("schema_json").isNotNull())
+        self._decoder = Decoder(framed, split_bytes)
+        rows, failed = self._decoder.decode(choose_reader, present)
+        marked = headers.join(failed.withColumn("fault", F.lit(_UNDECODABLE)), "file_path", "left")
+        self._files = marked.withColumn("damage", F.coalesce("damage", "fault"))
+        self.rows = rows.join(failed, "file_path", "left_anti")
+        self.schemas = sorted(self._decoder.schema_texts.values())
 
     @property
     def catalog(self) -> DataFrame:
         """One row per file: its ``damage``, or else what its header says and its record count."""
-        facts = ("record_name", "fields", "codec", "reader_json", "n_records")
+        facts = ("record_name", "fields", "codec", "schema_json", "n_records")
         if_sound = (F.when(F.col("damage").isNull(), F.col(fact)).alias(fact) for fact in facts)
         return self._files.select("file_path", "size_bytes", "modified_ms", "damage", *if_sound)
 
@@ -99,47 +81,28 @@ class AvroFolder:
         reason = F.coalesce("damage", "mismatch").alias("reason")
         return self._files.select("file_path", reason).dropna()
 
-    def schema(self, reader: str) -> Schema:
-        """The schema of a reader's values; a recursive one is unrolled as deep as they go."""
-        return self._readings[reader].schema
-
-    def values(self, readers: Sequence[str], schema: Schema) -> DataFrame:
-        """The ``file_path`` and ``value`` of the sound files' records, read as ``schema``."""
-        sources = (source for reader in readers for source in self._readings[reader].sources)
-        sound = [source for source in sources if source.file_path in self._sound]
-        wanted, checked = Reading(self._spark, schema, sound), self._readings[readers[0]]
-        return (checked if checked == wanted else wanted).values()
-
-    def _framed_files(self) -> dict[str, list[Source]]:
-        """Per reader, the files with sound framing and some records."""
-        framed = self._files.where(F.col("damage").isNull() & F.col("reader_json").isNotNull())
-        digest = F.md5("reader_json").alias("digest")
-        readers = dict(framed.select(digest, "reader_json").distinct().collect())
-        rows = framed.where("n_records > 0").select("file_path", "n_records", "needs_copy", digest)
-        files = {Source(row.file_path, row.file_path, row.n_records): row for row in rows.collect()}
-        copies = readable_copies(self._spark, [file for file in files if files[file].needs_copy])
-        copy_of = {copy.file_path: copy for copy in copies}
-        groups = {reader: [] for reader in readers.values()}
-        for file, row in sorted(files.items()):
-            groups[readers[row.digest]].append(copy_of.get(file.file_path, file))
-        return groups
-
-    def _reading(self, schema: Schema, sources: list[Source]) -> Reading:
-        if is_recursive(schema):
-            return finite_reading(self._spark, schema, sources)
-        return Reading(self._spark, schema, sources)
-
-    def _mark_undecodable(self, paths: set[str]) -> None:
-        if paths:
-            rows = [{"file_path": path, "fault": _UNDECODABLE} for path in paths]
-            faults = from_rows(self._spark, rows, "file_path string, fault string")
-            marked = self._files.join(faults, "file_path", "left")
-            self._files = marked.withColumn("damage", F.coalesce("damage", "fault"))
+    def files_of(self, schemas: Sequence[str]) -> DataFrame:
+        """The ``catalog`` of the sound files with some of the ``schemas``."""
+        return self.catalog.where(F.col("schema_json").isin(*schemas))
+
+    def values(self, schemas: Sequence[str], schema: Schema) -> DataFrame:
+        """The ``file_path`` and ``value`` of the ``files_of`` them, read anew as a finite schema."""
+        record = as_record(resolve(schema, logical_types=False))
+        value = F.col("row" if kind(schema) == "record" else "row.value").alias("value")
+        return self._decoder.scan(self.files_of(schemas), record).select("file_path", value)
 
 
 def catalog_files(files: DataFrame) -> DataFrame:
-    """``AvroFolder.catalog``, decoding only the fields that stepping over them does not check."""
-    return AvroFolder(files, _fields_to_check).catalog
+    """``AvroFolder.catalog``; no record is kept."""
+    return AvroFolder(files).catalog
+
+
+def scan_as_written(files: DataFrame, present: Presenter, columns: str) -> Scan:
+    """Read each file by its own schema, into the ``columns`` that ``present`` makes of a value.
+
+    The value of a recursive schema comes in its ``flat_form``.
+    """
+    return _scan(files, lambda schema: schema, present, T.DataType.fromDDL(columns))
 
 
 def scan_avro(files: DataFrame, schema: Schema) -> Scan:
@@ -153,43 +116,37 @@ def scan_avro_mixed(files: DataFrame, variants: Mapping[str, Schema]) -> Scan:
 
     Each row has its ``record_type`` and one struct column per entry of ``variants``. Files of
     other types are skipped. A file is rejected whole if it is damaged or if its version of the
-    type cannot be read as the declared one. Extra fields are stepped over, whatever their types.
+    type cannot be read as the declared one. Extra fields are checked and dropped.
     """
-    declared = {column: resolve(schema) for column, schema in variants.items()}
+    declared = {name: resolve(schema, logical_types=False) for name, schema in variants.items()}
     if any(map(is_recursive, declared.values())):
         raise SchemaError("no column can hold a declared type that contains itself")
-    columns = {type_name(schema): column for column, schema in declared.items()}
-    folder = AvroFolder(files, partial(_as_declared, {type_name(s): s for s in declared.values()}))
-
-    shape = T.StructType().add("file_path", "string").add("record_type", "string")
+    shape = T.StructType().add("record_type", "string")
     for column, schema in declared.items():
         shape.add(column, spark_type(schema))
-    records = [no_rows(files.sparkSession, shape)]
-    for reader in folder.readers:
-        values = folder.values([reader], folder.schema(reader))
-        for branch, member in union_members(F.col("value"), branches(folder.schema(reader))):
-            if column := columns.get(type_name(branch)):
-                typed = F.lit(type_name(branch)).alias("record_type"), member.alias(column)
-                records.append(values.where(member.isNotNull()).select("file_path", *typed))
-    return Scan(union_all(records), folder.rejected)
-
-
-def _as_declared(declared: Mapping[str, Schema], written: Schema) -> Schema | None:
-    wanted = [branch for branch in branches(written) if type_name(branch) in declared]
+    choose_reader = partial(_as_declared, list(declared.values()))
+    records, rejected = _scan(files, choose_reader, partial(_by_type, declared), shape)
+    return Scan(records.dropna(subset="record_type"), rejected)
+
+
+def _scan(
+    files: DataFrame, choose_reader: ReaderChoice, present: Presenter, shape: T.StructType
+) -> Scan:
+    folder = AvroFolder(files, choose_reader, present)
+    none = no_rows(files.sparkSession, T.StructType([files.schema["file_path"], *shape]))
+    return Scan(union_all([none, folder.rows]), folder.rejected)
+
+
+def _as_declared(declared: list[Schema], written: Schema) -> Schema | None:
+    by_name = {type_name(schema): schema for schema in declared}
+    wanted = [branch for branch in branches(written) if type_name(branch) in by_name]
     for branch in wanted:
-        check_readable(branch, declared[type_name(branch)])
-    if not wanted:
-        return None
-    reader = [declared.get(type_name(branch), branch) for branch in branches(written)]
-    return reader if kind(written) == "union" else reader[0]
-
-
-def _fields_to_check(written: Schema) -> Schema:
-    def needs_decoding(field: dict) -> bool:
-        kinds = set(map(kind, nested_types(field["type"])))
-        return bool(kinds & _KINDS_THAT_SKIPPING_TRUSTS) and not is_recursive(field["type"])
-
-    if kind(written) != "record":
-        return as_written(written)
-    fields = sorted(filter(needs_decoding, written["fields"]), key=lambda field: field["name"])
-    return as_written({**written, "fields": fields})
+        check_readable(branch, by_name[type_name(branch)])
+    return reduced(written, named_types(declared)) if wanted else None
+
+
+def _by_type(declared: Mapping[str, Schema], value: Column, schema: Schema) -> list[Column]:
+    members = {type_name(part): member for part, member in union_members(value, branches(schema))}
+    found = {name: type_name(own) for name, own in declared.items() if type_name(own) in members}
+    record_type = F.coalesce(*(F.when(members[own].isNotNull(), own) for own in found.values()))
+    return [record_type.alias("record_type"), *(members[found[name]].alias(name) for name in found)]

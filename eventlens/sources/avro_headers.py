@@ -9,9 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.avro_evolution import SchemaMismatch
-from eventlens.avro_schema import Schema, kind, resolve, to_json, type_name
+from eventlens.avro_schema import (
+    Schema,
+    is_recursive,
+    kind,
+    nested_types,
+    resolve,
+    to_json,
+    type_name,
+)
 from eventlens.operators.keyed import aggregate_by
 from eventlens.sources.avro_container import DamagedFile, open_container
+from eventlens.sources.avro_layout import Layout, needs_layout
 from eventlens.sources.listing import FILE_SCHEMA
 from eventlens.sources.tasks import Row, map_rows, share_out
 
@@ -23,8 +32,9 @@ SPLIT_BYTES = 64 * 2**20
 
 _FACTS = (
     "record_name string, fields array<struct<name:string,type:string>>, codec string, "
-    "reader_json string, mismatch string, needs_copy boolean, damage string"
+    "schema_json string, mismatch string, needs_copy boolean, lengths string, damage string"
 )
+_SIZED_KINDS = {"string", "bytes", "fixed"}
 # Names that Spark passes over as hidden or unfinished, or that Hadoop cannot open.
 _AWKWARD_PATH = re.compile(r"/[._][^/]*\Z|\._COPYING_\Z|/[^/]*:[^/]*\Z")
 
@@ -32,9 +42,11 @@ _AWKWARD_PATH = re.compile(r"/[._][^/]*\Z|\._COPYING_\Z|/[^/]*:[^/]*\Z")
 def inspect_files(files: DataFrame, choose_reader: ReaderChoice, split_bytes: int) -> DataFrame:
     """One row per listed file with what its header says, and any ``damage`` to its framing.
 
-    A file that is to be read gets a ``reader_json`` and the ``n_records`` that its blocks declare.
-    ``needs_copy`` marks the rare ones that Spark cannot read as they are: for their name, because
-    they hold something other than records, or because Avro would stop at an empty block.
+    A file that is to be read gets its ``schema_json``, spelled in one way and without defaults, and
+    the ``n_records`` that its blocks declare. The ``lengths`` of its values are ``none``,
+    ``checked`` or ``unchecked``. ``needs_copy`` marks the rare files that Spark cannot read as they
+    are: for their name, because they hold recursive records or something other than records, or
+    because Avro would stop at an empty block.
     """
     ranges = byte_ranges(files, split_bytes)
     schema = f"{FILE_SCHEMA}, {_FACTS}, n_records bigint"
@@ -67,28 +79,36 @@ def _inspect_ranges(choose_reader: ReaderChoice, ranges: Iterator[Row]) -> Itera
     for report in ranges:
         try:
             with open_container(report["file_path"]) as file:
-                report.update(describe(file.schema_text), codec=file.codec, n_records=0)
+                description, layout = describe(file.schema_text)
+                report.update(description, codec=file.codec, n_records=0)
                 report["needs_copy"] |= bool(_AWKWARD_PATH.search(report["file_path"]))
-                wanted = "reader_json" in report
+                wanted = "schema_json" in report
                 for block in file.blocks(report["start"], report["end"]) if wanted else ():
                     report["n_records"] += block.n_records
                     report["needs_copy"] |= not block.n_records
+                    if layout:
+                        layout.check(file.content(block), block.n_records)
         except DamagedFile as damage:
             report["damage"] = str(damage)
+        except RecursionError:
+            report["damage"] = "unreadable schema: it is nested too deeply"
         yield report
 
 
-def _describe(choose_reader: ReaderChoice, schema_text: bytes) -> Row:
+def _describe(choose_reader: ReaderChoice, schema_text: bytes) -> tuple[Row, Layout | None]:
     schema = header_schema(schema_text)
     fields = schema["fields"] if kind(schema) == "record" else []
+    layout = Layout(schema) if needs_layout(schema) else None
+    has_lengths = _SIZED_KINDS & set(map(kind, nested_types(schema)))
     description = {
         "record_name": type_name(schema),
         "fields": [{"name": field["name"], "type": kind(field["type"])} for field in fields],
-        "needs_copy": kind(schema) != "record",
+        "needs_copy": kind(schema) != "record" or is_recursive(schema),
+        "lengths": "checked" if layout else "unchecked" if has_lengths else "none",
     }
     try:
-        if reader := choose_reader(schema):
-            description["reader_json"] = to_json(reader)
+        if choose_reader(schema):
+            description["schema_json"] = to_json(schema, defaults=False)
     except SchemaMismatch as mismatch:
         description["mismatch"] = str(mismatch)
-    return description
+    return description, layout

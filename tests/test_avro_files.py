@@ -30,24 +30,12 @@ from tests.support.avro_bytes import (
     read_container,
     valid_header,
 )
-from tests.support.files import data_files, snapshot, text_lines, write_files
+from tests.support.avro_folders import decoding_scans, inbox, lefts, reasons
+from tests.support.files import data_files, snapshot, text_lines
 from tests.support.odd_rows import GADGET, GADGETS
 from tests.support.tables import assert_rows
 
 
-def lefts(*values, **options):
-    return container(LEFT, [{"left_value": value} for value in values], **options)
-
-
-def inbox(folder, **files):
-    write_files(folder / "in", {f"{name}.avro": content for name, content in files.items()})
-    return f"{folder}/in/*.avro"
-
-
-def reasons(rejected):
-    return {row.file_path.rpartition("/")[2]: row.reason for row in rejected.collect()}
-
-
 @pytest.fixture(scope="module")
 def listed(tables):
     rows = tables.rows("avro_files")
@@ -202,7 +190,7 @@ def test_large_files_are_shared_among_tasks_yet_rejected_whole(spark, tmp_path):
     undecodable = whole + block(2, b"\x80\x01")
     pattern = inbox(tmp_path, whole=whole, cut=whole[:-5], undecodable=undecodable)
     folder = AvroFolder(list_files(spark, pattern), split_bytes=101)
-    assert_rows(folder.values(folder.readers, LEFT).select("value.*"), zip(range(200)))
+    assert_rows(folder.values(folder.schemas, LEFT).select("value.*"), zip(range(200)))
     assert reasons(folder.rejected).keys() == {"cut.avro", "undecodable.avro"}
 
 
@@ -277,18 +265,17 @@ def test_corrupted_lengths_reserve_no_memory(spark, tmp_path):
     assert reasons(folder.rejected).keys() == {f"{name}.avro" for name in files}
 
 
-def test_spark_scans_a_thousand_and_one_versions_at_once_where_they_lie(spark, tmp_path, capsys):
+def test_spark_scans_a_thousand_and_one_versions_at_once_where_they_lie(spark, tmp_path):
     def version(n):
         schema = record("Left", **{f"extra{n}": "string"}, left_value="int")
         return container(schema, [{f"extra{n}": "é", "left_value": n}])
 
     pattern = inbox(tmp_path, **{f"v{n}": version(n) for n in range(1001)})
-    records = scan_avro(list_files(spark, pattern), LEFT).records
-    assert_rows(records.select("left_value"), zip(range(1001)))
-    assert all(f"{tmp_path}/in/v" in path for path in records.inputFiles())
-    records.explain()
-    plan = capsys.readouterr().out
-    assert plan.count("FileScan avro") == 1 and "Arrow" not in plan
+    with decoding_scans() as scans:
+        records = scan_avro(list_files(spark, pattern), LEFT).records
+        assert_rows(records.select("left_value"), zip(range(1001)))
+    (paths,) = scans
+    assert len(paths) == 1001 and all(f"{tmp_path}/in/v" in path for path in paths)
 
 
 def test_an_array_may_hold_any_number_of_items_without_bytes(spark, tmp_path):
