@@ -18,8 +18,15 @@ def join_path(folder: ColumnOrName, name: ColumnOrName) -> Column:
 
 
 def normalized(path: ColumnOrName) -> Column:
-    """A relative path without its empty and ``.`` segments, which lead nowhere else."""
-    return F.array_join(F.filter(F.split(path, "/"), lambda name: ~name.isin("", ".")), "/")
+    """A relative path without empty and ``.`` segments, and with ``..`` only at its start."""
+
+    def follow(folders: Column, name: Column) -> Column:
+        goes_up = (name == "..") & (F.try_element_at(folders, F.lit(-1)) != "..")
+        parent = F.slice(folders, 1, F.size(folders) - 1)
+        return F.when(goes_up, parent).otherwise(F.array_append(folders, name))
+
+    names = F.filter(F.split(path, "/"), lambda name: ~name.isin("", "."))
+    return F.array_join(F.aggregate(names, F.array().cast("array<string>"), follow), "/")
 
 
 def relative_to(path: ColumnOrName, folder: str) -> Column:

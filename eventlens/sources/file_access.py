@@ -66,9 +66,10 @@ def split_uri(uri: str) -> tuple[str, str, str]:
 
 def below(root: str, relative_path: str) -> str:
     """The URI of a path within ``root``. Paths come from data, so none may lead out of it."""
-    if ".." in relative_path.split("/"):
+    resolved = posixpath.normpath(relative_path.lstrip("/"))
+    if resolved.partition("/")[0] in (".", ".."):
         raise ValueError(f"{relative_path} leaves its folder")
-    return f"{root.rstrip('/')}/{relative_path}"
+    return f"{root.rstrip('/')}/{resolved}"
 
 
 class FileAccess:

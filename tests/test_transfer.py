@@ -100,3 +100,17 @@ def test_two_spellings_of_one_target_are_a_conflict(spark, tmp_path, job, outcom
         [("out/a", "conflict"), ("./out//a", "conflict"), ("./out//b", "copied")],
     )
     assert snapshot(tmp_path / "to") == {"out/b": b"3"}
+
+
+def test_a_detour_through_another_folder_leads_to_the_same_target(spark, tmp_path):
+    folders = [("1", "out"), ("2", "out/x/y/../.."), ("2", "else/../out"), ("2", "out/../../to")]
+    requests = requests_for(spark, *((f"ftp://s/{source}/*", folder) for source, folder in folders))
+    servers = server_with(spark, {"/1/a": b"1", "/2/a": b"2", "/2/b": b"3"})
+    write_files(tmp_path / "to", {"out/b": b"0"})
+    assert_rows(
+        resume(requests, servers, f"{tmp_path}/to", f"{tmp_path}/l").select("target_path", "action"),
+        [(f"{folder}/a", "conflict") for _, folder in folders[:3]]
+        + [(f"{folder}/b", "replaced") for _, folder in folders[1:3]]
+        + [("out/../../to/a", "failed"), ("out/../../to/b", "failed")],
+    )
+    assert snapshot(tmp_path / "to") == {"out/b": b"3"}
