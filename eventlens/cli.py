@@ -1,4 +1,4 @@
-"""The command line. Every command reads ``--input`` and writes ``--output``."""
+"""The command line. A command reads ``--input`` and writes ``--output``, or changes a ``--log``."""
 
 import argparse
 import json
@@ -17,9 +17,11 @@ from eventlens.operators.batches import of_ended_batches
 from eventlens.operators.windows import WindowGrid
 from eventlens.plans.avrofiles.compaction import compact_files
 from eventlens.plans.avrofiles.conversion import export_as_json, merge_files, sum_equal_records
+from eventlens.plans.avrofiles.profile import profile_fields
 from eventlens.plans.avrofiles.salvage import salvage_files
 from eventlens.plans.joblogs.archive import MessageArchive
 from eventlens.plans.joblogs.publishing import summarize_log_files
+from eventlens.plans.joblogs.retention import JobLog
 from eventlens.plans.joblogs.summary_table import SummaryTable
 from eventlens.plans.series.points import write_window_report
 from eventlens.plans.sessions.building import sessions_per_window
@@ -37,6 +39,7 @@ from eventlens.streaming.silence import SilenceAlerts
 from eventlens.streaming.windows import WindowedPoints, WindowedSessions, WindowJob
 
 Options = argparse.Namespace
+Command = Callable[[SparkSession, Options], None]
 
 _POLL_SECONDS = 60
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
@@ -79,6 +82,16 @@ def _archive_logs(spark: SparkSession, options: Options) -> None:
     MessageArchive(spark, options.output).catch_up(lines)
 
 
+def _store_messages(spark: SparkSession, options: Options) -> None:
+    """Add a table of messages to a stored log with a folder per day of arrival."""
+    JobLog(spark, options.output).append(_table(spark, options, "job_messages"))
+
+
+def _expire_messages(spark: SparkSession, options: Options) -> None:
+    """Remove the old messages on which no summary rests from a stored log."""
+    JobLog(spark, options.log).expire(options.retention)
+
+
 def _train_models(spark: SparkSession, options: Options) -> None:
     """Learn from a table of messages how likely jobs are to fail and how long they run."""
     train_models(_table(spark, options, "job_messages"), options.output)
@@ -117,6 +130,11 @@ def _export_avro(spark: SparkSession, options: Options) -> None:
     export_as_json(spark, options.input, options.output)
 
 
+def _profile_avro(spark: SparkSession, options: Options) -> None:
+    """Describe the values of every field in the files matching a pattern."""
+    profile_fields(spark, options.input, options.output)
+
+
 def _compact_avro(spark: SparkSession, options: Options) -> None:
     """Rewrite the files matching a pattern into few large ones per schema."""
     compact_files(spark, options.input, options.output)
@@ -193,10 +211,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="eventlens")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable[[SparkSession, Options], None]) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Command, paths: Sequence[str] = ("--input", "--output")
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.add_argument("--input", required=True)
-        added.add_argument("--output", required=True)
+        for path in paths:
+            added.add_argument(path, required=True)
         added.set_defaults(run=run)
         return added
 
@@ -209,6 +229,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("update-summaries", _update_summaries)
     command("archive-logs", _archive_logs)
+    command("store-messages", _store_messages)
+    expire = command("expire-messages", _expire_messages, paths=["--log"])
+    expire.add_argument("--retention", type=_time_span, default="30d", help="default: 30d")
     command("train-models", _train_models)
     command("score-jobs", _score_jobs).add_argument(
         "--models", required=True, help="the output of train-models"
@@ -230,6 +253,7 @@ def _parser() -> argparse.ArgumentParser:
         )
     command("salvage-avro", _salvage_avro)
     command("export-avro", _export_avro)
+    command("profile-avro", _profile_avro)
     command("compact-avro", _compact_avro)
     command("transfer", _transfer).add_argument(
         "--resume", action="store_true", help="copy only what is missing or wrong"
