@@ -1,6 +1,7 @@
 """The block structure of HTML pages as flat arrays, from the tags of Python's own HTML parser."""
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -11,6 +12,9 @@ from typing import Self
 
 import numpy as np
 
+# Each word of an element's names sets one of this many bits, by its hash.
+NAME_BITS = 16
+
 
 class Kind(IntEnum):
     """What a node is. A ``TEXT`` is a leaf: all that lies between two block boundaries."""
@@ -68,10 +72,24 @@ _FURNITURE_WORDS = set(
     promo recommended related replies reply share sharing sidebar signup social sponsor sponsored
     subscribe toolbar topbar widget""".split()
 )
+# Words that say where or what kind of box something is, but not what it is about.
+_LAYOUT_WORDS = set(
+    """area bar block body bottom box button buttons col column container form global icons inner
+    item items left link links list main page panel posts primary right secondary section side site
+    slot thread top unit user wrap wrapper""".split()
+)
+_RUN_TOGETHER = re.compile(
+    "(?:{0})?(?:{1})(?:{0})?".format("|".join(_LAYOUT_WORDS), "|".join(_FURNITURE_WORDS))
+)
+# On a heading or in a table, these name a part of the text rather than of the site.
+_PARTS_OF_TEXT = {"footer", "header"}
 _NAMING_ATTRIBUTES = {"class", "id", "itemprop", "role"}
+_NO_HINTS = False, False, 0
 _ABOUT_OTHERS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
+# Eight digits already name no character, and Python refuses to read many thousands.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(frozen=True)
@@ -86,6 +104,7 @@ class Nodes:
     end: np.ndarray
     named_content: np.ndarray
     named_furniture: np.ndarray
+    name_bits: np.ndarray
     link_chars: np.ndarray
     texts: list[str]
 
@@ -96,7 +115,7 @@ class Nodes:
         for html in pages:
             builder = _TreeBuilder(rows)
             # Marked sections mean nothing in HTML, and the parser fails on unknown ones.
-            builder.feed(html.replace("<![", "<! ["))
+            builder.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
             builder.close()
         *numbers, texts = zip(*rows, strict=True)
         return cls(*map(np.array, numbers), list(texts))
@@ -112,7 +131,7 @@ class _TreeBuilder(HTMLParser):
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars, self._in_link = 0, False
-        rows.append([Kind.PAGE, len(rows), None, False, False, 0, ""])
+        rows.append([Kind.PAGE, len(rows), None, *_NO_HINTS, 0, ""])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
@@ -131,7 +150,7 @@ class _TreeBuilder(HTMLParser):
             return
         if kind:
             self._push(tag, len(self._rows))
-            self._rows.append([kind, parent, None, *_hints(_names(tag, attrs)), 0, ""])
+            self._rows.append([kind, parent, None, *_hints(tag, _names(attrs)), 0, ""])
         self._in_link |= tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
@@ -161,7 +180,7 @@ class _TreeBuilder(HTMLParser):
             return False
         if self._n_open[tag]:
             return True
-        return self._rows[parent][0] not in _RUNNING_TEXT and _hints(_names(tag, attrs))[1]
+        return self._rows[parent][0] not in _RUNNING_TEXT and _hints(tag, _names(attrs))[1]
 
     def _push(self, tag: str, node: int | None) -> None:
         """An element without a node is not read, nor is anything in it."""
@@ -181,7 +200,7 @@ class _TreeBuilder(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             parent = next(node for _, node in reversed(self._open) if node is not None)
             linked = min(self._link_chars, len(text))
-            self._rows.append([Kind.TEXT, parent, len(self._rows) + 1, False, False, linked, text])
+            self._rows.append([Kind.TEXT, parent, len(self._rows) + 1, *_NO_HINTS, linked, text])
         self._pieces, self._link_chars = [], 0
 
 
@@ -192,13 +211,25 @@ def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
     )
 
 
-def _names(tag: str, attrs: list[tuple[str, str | None]]) -> str:
-    """The tag of a custom element names it as much as its class does."""
-    names = [value for name, value in attrs if value and name in _NAMING_ATTRIBUTES]
-    return " ".join([tag, *names] if "-" in tag else names)
+def _names(attrs: list[tuple[str, str | None]]) -> tuple[tuple[str, str], ...]:
+    return tuple((name, value) for name, value in attrs if value and name in _NAMING_ATTRIBUTES)
 
 
 @lru_cache(maxsize=4096)
-def _hints(names: str) -> tuple[bool, bool]:
-    words = {word.lower() for word in _NAME_WORD.findall(_ABOUT_OTHERS.sub("", names))}
-    return bool(words & _CONTENT_WORDS), bool(words & _FURNITURE_WORDS)
+def _hints(tag: str, names: tuple[tuple[str, str], ...]) -> tuple[bool, bool, int]:
+    """Whether an element is named as content and as furniture, and the bits of all its words.
+
+    The tag of a custom element names it as much as its class does. An id is often made from a
+    heading, so it counts only if none of its words is a subject, and never on the heading itself.
+    """
+    kind, words, telling = _KIND_OF_TAG.get(tag), set(), set()
+    for attribute, value in [*names, ("class", tag if "-" in tag else "")]:
+        own = {word.lower() for word in _NAME_WORD.findall(_ABOUT_OTHERS.sub("", value))}
+        is_plain = all(map(_RUN_TOGETHER.fullmatch, own - _LAYOUT_WORDS - _CONTENT_WORDS))
+        words |= own
+        if attribute != "id" or (is_plain and kind not in (Kind.TITLE, Kind.HEADING)):
+            telling |= own
+    if kind in (Kind.TITLE, Kind.HEADING, Kind.TABLE):
+        telling -= _PARTS_OF_TEXT
+    bits = sum({1 << zlib.crc32(word.encode()) % NAME_BITS for word in words})
+    return bool(words & _CONTENT_WORDS), any(map(_RUN_TOGETHER.fullmatch, telling)), bits

@@ -3,7 +3,8 @@
 Nobody has labelled the pages. But where a page marks its article and its furniture, the markup
 says which text is the article's. Such a page is shown to the classifier four times, so that it also
 learns to do without marks: as it is, with tags but no names, without the marks of its article, and
-without any.
+without any. Furniture that lies within an article and has lost its marks would look like one of the
+article's own boxes, so nothing is learned from it.
 """
 
 from dataclasses import replace
@@ -12,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 from eventlens.llm.batches import bounds_of
-from eventlens.llm.dom import Kind, Nodes
+from eventlens.llm.dom import NAME_BITS, Kind, Nodes
 
 _NAMED, _IN_MAIN, _IN_ARTICLE = 1, 2, 3
 
@@ -55,8 +56,6 @@ def node_features(nodes: Nodes) -> np.ndarray:
     beside_title[nodes.parent[(nodes.kind == Kind.TITLE) & ~marks.in_furniture]] = True
     has_furniture = _below(nodes, marks.in_furniture)[page] > 0
     has_names = _below(nodes, nodes.named_content | nodes.named_furniture)[page] > 0
-    # The more kinds of marks a page uses, the more it means that none of them rules a text out.
-    thoroughness = 1 + (marks.best_certainty > 0) + has_furniture + 2 * has_names
     percent_linked = np.round(100 * subtree["link_density"])
     columns = [
         *(values[own] for own in _lineage(nodes, number) for values in subtree.values()),
@@ -69,10 +68,13 @@ def node_features(nodes: Nodes) -> np.ndarray:
         subtree["holds_title"][page],
         nodes.named_content,
         nodes.named_furniture,
+        *(nodes.name_bits >> bit & 1 for bit in range(NAME_BITS)),
         *marks,
+        marks.best_certainty - marks.certainty,
         has_furniture,
+        has_names,
         _below(nodes, own_chars * marks.in_furniture) / some_chars,
-        (_below(nodes, _favoured_texts(nodes, marks)) > 0) * thoroughness,
+        _below(nodes, own_chars * marks.certainty) / some_chars,
         _above(nodes, (nodes.kind == Kind.ARTICLE) * percent_linked),
     ]
     return np.array(columns, np.float32).T.copy()
@@ -86,11 +88,23 @@ def labelled_nodes(nodes: Nodes) -> tuple[np.ndarray, np.ndarray]:
     marks, no_hint = _marks(nodes), np.zeros(len(nodes.kind), bool)
     is_article = _favoured_texts(nodes, marks)
     clear = (marks.best_certainty > 0) | (_below(nodes, is_article)[_pages(nodes)] == 0)
-    nameless = replace(nodes, named_content=no_hint, named_furniture=no_hint)
-    unmarked = _without(replace(nodes, named_content=no_hint), Kind.ARTICLE, Kind.MAIN)
-    bare = _without(replace(unmarked, named_furniture=no_hint), Kind.FURNITURE)
-    views = [node_features(view)[clear] for view in (nodes, nameless, unmarked, bare)]
-    return np.concatenate(views), np.tile(_below(nodes, is_article)[clear] > 0, len(views))
+    nameless = replace(nodes, named_content=no_hint, named_furniture=no_hint, name_bits=no_hint * 0)
+    other_names = nodes.name_bits * ~nodes.named_content
+    unmarked = replace(nodes, named_content=no_hint, name_bits=other_names)
+    unmarked = _without(unmarked, Kind.ARTICLE, Kind.MAIN)
+    bare = _without(nameless, Kind.ARTICLE, Kind.MAIN, Kind.FURNITURE)
+    interrupts, labels = _interruptions(nodes, marks), _below(nodes, is_article) > 0
+    views = nodes, nameless, unmarked, bare
+    shown = [clear & (~interrupts | _marks(view).in_furniture) for view in views]
+    features = [node_features(view)[rows] for view, rows in zip(views, shown, strict=True)]
+    return np.concatenate(features), np.concatenate([labels[rows] for rows in shown])
+
+
+def _interruptions(nodes: Nodes, marks: Marks) -> np.ndarray:
+    """The furniture within an article, unless its links give it away."""
+    in_article = marks.certainty[nodes.parent] == np.maximum(marks.best_certainty, 1)
+    is_prose = 2 * _below(nodes, nodes.link_chars) < _below(nodes, _own_chars(nodes))
+    return _above(nodes, marks.in_furniture & in_article & is_prose) > 0
 
 
 def _marks(nodes: Nodes) -> Marks:

@@ -4,7 +4,9 @@ A corpus may have no page that marks its article, or none with comments, a sideb
 These pages are only ever learned from. Their words mean nothing, as only lengths are measured.
 """
 
+import re
 from random import Random
+from string import ascii_lowercase
 
 _FILLER = ["word"] * 5 + ["longer"] * 4 + ["word,", "stop."]
 
@@ -17,6 +19,9 @@ _TITLES = {
     "<header><h1>{}</h1></header>": 2,
     '<div class="entry-header"><h1>{}</h1></div>': 1,
 }
+# What may enclose each block of an article.
+_BLOCK_BOXES = {"{}": 15, "<div>{}</div>": 4, "<div><div>{}</div></div>": 1}
+_DEEPEST_SECTION = 2
 
 
 def practice_pages(count: int, seed: int) -> list[str]:
@@ -41,11 +46,12 @@ class _Layout:
         bottom = self._some(0.2, self._advert(), self._notice()) + self._some(0.8, footer)
         body = top + self._random.choice(["{}", "<div>{}</div>"]).format("".join(columns)) + bottom
         pages = [self._in_one_of(_FRAMES, body), self._article(), top + bottom]
-        return self._random.choices(pages, [17, 2, 1])[0]
+        return self._with_idle_names(self._random.choices(pages, [17, 2, 1])[0])
 
     def _article(self) -> str:
-        blocks = [self._block() for _ in range(self._random.choice([0, 0, 1, 2, 4, 8, 16]))]
-        body = f"<p>{self._text(2, 150)}</p>{''.join(blocks)}"
+        blocks = [self._block() for _ in range(self._random.choice([0, 0, 1, 2, 4, 8, 12]))]
+        box = self._in_one_of(_BLOCK_BOXES, "{}")
+        body = "".join(map(box.format, [f"<p>{self._text(2, 150)}</p>", *blocks]))
         body = self._random.choices([body, f"<div>{body}</div>", self._text(2, 300)], [14, 5, 1])[0]
         body += self._some(0.1, self._comments())
         wrapper = self._random.choice(
@@ -53,12 +59,17 @@ class _Layout:
         )
         return wrapper.format(self._some(0.85, self._in_one_of(_TITLES, self._text(2, 12))) + body)
 
-    def _block(self) -> str:
+    def _block(self, depth: int = 0) -> str:
+        if depth < _DEEPEST_SECTION and self._random.random() < 0.15:
+            blocks = "".join(self._block(depth + 1) for _ in range(self._random.randint(1, 3)))
+            return f"<section>{self._some(0.7, f'<h2>{self._text(1, 8)}</h2>')}{blocks}</section>"
         weights = {
             f"<p>{self._text(1, 150)}</p>": 20,
             f"<p>{self._text(3, 60)} <a>{self._text(1, 5)}</a> {self._text(1, 40)}</p>": 4,
             f"<h2>{self._text(1, 8)}</h2>": 2,
             f"<blockquote><p>{self._text(5, 60)}</p></blockquote>": 1,
+            f"<div>{self._text(2, 100)}</div>": 1,
+            f"<figure><figcaption>{self._text(2, 30)}</figcaption></figure>": 0.5,
             f"<ul>{self._repeated('<li>{}</li>', 2, 25)}</ul>": 1,
             f"<table><tr>{self._repeated('<td>{}</td>', 1, 8)}</tr></table>": 0.5,
             self._advert(): 1,
@@ -100,6 +111,16 @@ class _Layout:
     def _advert(self) -> str:
         return f'<div class="advert">{self._text(2, 20)}</div>'
 
+    def _with_idle_names(self, page: str) -> str:
+        """Most names on the web say nothing, and must not come to mean something by their hash."""
+        chance = self._random.choice([0, 0.2, 0.8])
+
+        def named(tag: re.Match) -> str:
+            word = "".join(self._random.choices(ascii_lowercase, k=8))
+            return f"<{tag[1]}{self._some(chance, f' class={word}')}>"
+
+        return re.sub(r"<(\w+)>", named, page)
+
     def _in_one_of(self, templates: dict[str, int], inner: str) -> str:
         return self._random.choices(list(templates), list(templates.values()))[0].format(inner)
 

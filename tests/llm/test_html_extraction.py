@@ -34,9 +34,9 @@ CROWDED_PAGE = f"""<!DOCTYPE html><html><head><title>Site</title><style>p {{}}</
 <footer>&copy; Site</footer>"""
 
 
-@pytest.fixture(scope="module")
-def extractor(spark, corpus):
-    return ArticleExtractor.fit(spark.read.parquet(f"{corpus}/pages.parquet"))
+@pytest.fixture(scope="module", params=[0, 1, 2])
+def extractor(spark, corpus, request):
+    return ArticleExtractor.fit(spark.read.parquet(f"{corpus}/pages.parquet"), seed=request.param)
 
 
 def article_of(page):
@@ -82,6 +82,7 @@ def test_furniture_is_left_out_and_nothing_else(extractor, tags):
         "<article><h1>Title</h1><span class=ad><span>Buy</span> now</span>{body}</article>",
         "<article><h1>Title</h1>{body}<cookie-banner>We use cookies.</cookie-banner></article>",
         "<article><h1>Title</h1>{body}<video>No player.</video><label>Mail</label></article>",
+        "<article><h1>Title</h1>{body}<ol class=commentlist><li><p>Well said.</ol></article>",
     ],
 )
 def test_the_article_is_told_from_what_heads_wraps_or_interrupts_it(extractor, layout):
@@ -93,6 +94,26 @@ def test_the_article_is_told_from_what_heads_wraps_or_interrupts_it(extractor, l
     assert extractor.main_texts([page]) == [f"Title {FIRST} {SECOND}"]
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<p>{}</p><section><h2>{head}</h2><p>{}</p></section><p>{}</p>",
+        "<p>{}</p>" + "<section><h2>{head}</h2><p>{}</p></section>" * 2,
+        "<div><p>{}</p></div>" * 3,
+        "<p>{}</p><h2 id=social-impact>{head}</h2><p>{}</p><h2 id=discussion>{head}</h2><p>{}</p>",
+        "<p>{}</p><section id=related-work><h2 class=section-header>{head}</h2><p>{}</section>",
+        "<p>{}</p><table><tr class=header><th>{head}<th>b<tr><td>1<td>2</table><p>{}</p>",
+    ],
+)
+def test_an_article_keeps_its_sections_boxes_and_headings(extractor, samples, body):
+    pages = []
+    for n, (page,) in enumerate(sample_rows(samples, "pages", "html")[:20]):
+        texts = [prose(3 * n + k, 15 + 40 * ((n + k) % 5)) for k in range(3)]
+        article = f"<article><h1>Title</h1>{body.format(*texts, head=prose(n, 3))}</article>"
+        pages.append(re.sub("(?s)<article>.*</article>", article, page))
+    assert extractor.main_texts(pages) == list(map(article_of, pages))
+
+
 def test_names_of_furniture_mean_nothing_in_running_text(extractor):
     page = f"<article><p>{FIRST}<pre>x = 1 <span class=comment># one</span>!</pre></article>"
     assert extractor.main_texts([page]) == [f"{FIRST} x = 1 # one!"]
@@ -106,6 +127,7 @@ def test_odd_pages_have_defined_texts(spark, extractor):
         FIRST: FIRST,
         f"<article class='comments-open'><h1>Title</h1><p>{FIRST}": f"Title {FIRST}",
         f"</div></p><![odd]><article>{FIRST}<a href='cut": FIRST,
+        f"<article>{FIRST}&#{'7' * 5000};&#{'0' * 5000}65;": f"{FIRST}\ufffdA",
         f"<article>{'<div>' * 20_000}{FIRST}": FIRST,
         f"<article>{f'<p>{FIRST}' * 5000}": " ".join([FIRST] * 5000),
     }
