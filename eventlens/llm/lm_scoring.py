@@ -67,7 +67,7 @@ class MaskedModel:
         counts = word_counts(texts)
         vocabulary = Vocabulary.from_counts(counts, vocabulary_size)
         shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-        network = WindowNetwork.untrained(N_INPUTS, vocabulary.class_counts, seed)
+        network = WindowNetwork.untrained(N_INPUTS, vocabulary.cell_counts, seed)
         lot = F.pmod(F.xxhash64("text"), F.lit(2**phases - 1)) + 1
         for number in range(phases):
             share = texts.where(F.shiftright(lot, number) == 1)
@@ -121,10 +121,10 @@ class MaskedModel:
 
 def _log_probabilities(network: WindowNetwork, words: Words, entries: Entries) -> np.ndarray:
     contexts = network.contexts(entries.inputs[words.codes], words.bounds)
-    classes, logs = entries.classes[words.codes], entries.log_shares[words.codes]
+    cells, logs = entries.cells[words.codes], entries.log_shares[words.codes]
     for first in range(0, len(logs), _TOKENS_PER_STEP):
         step = slice(first, first + _TOKENS_PER_STEP)
-        logs[step] += network.log_probabilities(contexts[step], classes[step])
+        logs[step] += network.log_probabilities(contexts[step], cells[step])
     return logs
 
 
@@ -148,9 +148,9 @@ def _train_phase(
             words = Words.of(rows["text"])
             entries = vocabulary.value.look_up(words.distinct)
             contexts = network.contexts(entries.inputs[words.codes], words.bounds)
-            classes, stride = entries.classes[words.codes], -(-len(contexts) // _TOKENS_PER_STEP)
+            cells, stride = entries.cells[words.codes], -(-len(contexts) // _TOKENS_PER_STEP)
             # Striding makes every step draw from all texts of the chunk.
-            yield from ((contexts[k::stride].copy(), classes[k::stride]) for k in range(stride))
+            yield from ((contexts[k::stride].copy(), cells[k::stride]) for k in range(stride))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         copy, n_tokens = network.trained(steps(batches), rate)

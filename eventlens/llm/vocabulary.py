@@ -1,10 +1,12 @@
-"""The words of a corpus, divided into classes so that a network need only predict the class.
+"""The words of a corpus, divided on two levels so that a network need only make two small choices.
 
-A word's probability is that of its class times its share of the class (Brown et al., "Class-based
-n-gram models of natural language", 1992). The commonest words are classes of their own, and the
-others are grouped by shape. Every word that occurs twice has the share that its count gives it. All
-other words share the rest of their class by the probability of their spelling, so the probabilities
-of all possible words add up to at most one.
+A word's probability is that of its class, times that of its group within the class, times its share
+of the *cell* that both make (Goodman, "Classes for fast maximum entropy training", 2001). The
+commonest words are classes of their own, and the others are classed by shape. Groups go by a hash
+of all bytes. As context, commoner words have embeddings of their own, and the others their cell's.
+
+Every word that occurs twice has the share that its count gives it. All other words share the rest
+of their cell by the probability of their spelling, so all possible words add up to at most one.
 
 The commonest words are held in memory. The other repeated ones, the rare words, stay in a table.
 """
@@ -20,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.batches import Columns, flat_bytes, map_batches, row_chunks, run_sums
+from eventlens.llm.batches import Columns, flat_bytes, map_batches, mix, row_chunks, run_sums
 from eventlens.llm.hash_array import HashArray
 from eventlens.llm.selection import first_rows
 from eventlens.llm.words import Words, hash_words
@@ -30,33 +32,37 @@ TEXT_CHUNK = 2**22
 
 _WORD_CLASSES, _SHAPE_CLASSES = 32, 63
 _OTHER_SHAPES = _WORD_CLASSES + _SHAPE_CLASSES
+_GROUPS = 32
 _INPUT_WORDS = 2048
 _EDGE = ord(" ")
+_PAIR_HASHES = mix(np.arange(2**16, dtype=np.uint64)).astype(np.uint8)
+# Stands for the count of a cell that no word can be in.
+_NEVER = 1e-6
 
-N_CLASSES = _OTHER_SHAPES + 1
-N_INPUTS = N_CLASSES + _INPUT_WORDS
+N_CELLS = (_OTHER_SHAPES + 1) * _GROUPS
+N_INPUTS = _INPUT_WORDS + N_CELLS - _WORD_CLASSES * _GROUPS
 
 
 class Entries(NamedTuple):
-    """Per word: what a network sees of it, its class, and the log of its share of that class.
+    """Per word: what a network sees of it, its cell, and the log of its share of that cell.
 
     Unless the word is ``known``, the share is that of its spelling; see ``rare_word_gains``.
     """
 
     inputs: np.ndarray
-    classes: np.ndarray
+    cells: np.ndarray
     log_shares: np.ndarray
     known: np.ndarray
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ``ranks`` of the known words with their ``counts``, and the counts of each class."""
+    """The ``ranks`` of the known words with their ``counts``, and by class and group the counts."""
 
     ranks: HashArray
     counts: np.ndarray
     shape_classes: HashArray
-    class_counts: np.ndarray
+    cell_counts: np.ndarray
     unknown_counts: np.ndarray
     log_next_byte: np.ndarray
 
@@ -64,49 +70,49 @@ class Vocabulary:
     def from_counts(cls, counts: DataFrame, size: int) -> Self:
         """Know the ``size`` commonest repeated words, and at least those that a network sees.
 
-        The classes and the model of spelling come from all ``word_counts``, whatever the size.
+        The cells and the model of spelling come from all ``word_counts``, whatever the size.
         """
         repeated = _repeated(counts)
         known = first_rows(repeated, max(size, _INPUT_WORDS), -F.col("n"), "word").toArrow()
         once = F.count_if(F.col("n") == 1).alias("once")
-        shapes = counts.groupBy("shape").agg(F.sum("n").alias("n"), once).toArrow()
-        shapes = shapes.sort_by([("n", "descending"), ("shape", "ascending")])
-
-        common = shapes["shape"].to_numpy()[:_SHAPE_CLASSES]
+        kinds = counts.groupBy("shape", "group").agg(F.sum("n").alias("n"), once).toArrow()
+        per_shape = np.bincount(kinds["shape"].to_numpy(), kinds["n"].to_numpy())
+        common = np.argsort(-per_shape, kind="stable")[:_SHAPE_CLASSES]
         shape_classes = HashArray.of(common, _WORD_CLASSES + np.arange(len(common)))
 
-        def per_class(rows: pa.Table, column: str = "n") -> np.ndarray:
+        def per_cell(rows: pa.Table, column: str = "n") -> np.ndarray:
             classes = shape_classes.get(rows["shape"].to_numpy(), _OTHER_SHAPES)
-            return np.bincount(classes, rows[column].to_numpy(), N_CLASSES)
+            cells = classes * _GROUPS + rows["group"].to_numpy()
+            return np.bincount(cells, rows[column].to_numpy(), N_CELLS).reshape(-1, _GROUPS)
 
         words, n = known["word"].combine_chunks(), known["n"].to_numpy()
-        unknown_counts = per_class(shapes, "once") + 1
-        class_counts = per_class(shapes) - per_class(known[:_WORD_CLASSES]) + 1
-        class_counts[: len(n[:_WORD_CLASSES])] = n[:_WORD_CLASSES]
+        unknown_counts = per_cell(kinds, "once") + 1 / _GROUPS
+        cell_counts = per_cell(kinds) - per_cell(known[:_WORD_CLASSES]) + 1 / _GROUPS
+        cell_counts[:_WORD_CLASSES] = _NEVER
+        cell_counts[: len(n[:_WORD_CLASSES]), 0] = n[:_WORD_CLASSES]
         pairs = _byte_pair_counts(repeated) + 0.05
         log_next_byte = np.log(pairs / pairs.sum(axis=1, keepdims=True)).ravel()
         ranks = HashArray.of(hash_words(words), np.arange(len(words)))
-        return cls(ranks, n, shape_classes, class_counts, unknown_counts, log_next_byte)
+        return cls(ranks, n, shape_classes, cell_counts, unknown_counts, log_next_byte)
 
     def look_up(self, words: pa.Array) -> Entries:
         """The entries of any words, known or not."""
-        rank = self.ranks.get(hash_words(words), -1)
-        known = rank >= 0
-        by_shape = self.shape_classes.get(_shapes(words), _OTHER_SHAPES)
-        classes = np.where(known & (rank < _WORD_CLASSES), rank, by_shape)
-        inputs = np.where(known & (rank < _INPUT_WORDS), N_CLASSES + rank, classes)
-
-        log_counts = np.log(self.unknown_counts)[classes]
+        rank, (pairs, bounds) = self.ranks.get(hash_words(words), -1), _byte_pairs(words)
+        known, classes = rank >= 0, self.shape_classes.get(_shapes(words), _OTHER_SHAPES)
+        by_shape = classes * _GROUPS + _groups(pairs, bounds)
+        cells = np.where(known & (rank < _WORD_CLASSES), rank * _GROUPS, by_shape)
+        inputs = np.where(known & (rank < _INPUT_WORDS), rank, by_shape + N_INPUTS - N_CELLS)
+
+        log_counts = np.log(self.unknown_counts).take(cells)
+        log_counts += run_sums(self.log_next_byte[pairs], bounds)
         log_counts[known] = np.log(self.counts[rank[known]])
-        pairs, bounds = _byte_pairs(words.filter(~known))
-        log_counts[~known] += run_sums(self.log_next_byte[pairs], bounds)
-        return Entries(inputs, classes, log_counts - np.log(self.class_counts)[classes], known)
+        return Entries(inputs, cells, log_counts - np.log(self.cell_counts).take(cells), known)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """Each ``word`` of any ``text``, with its ``shape`` and the number ``n`` of its occurrences."""
-    partial = map_batches(texts, _count_words, "word string, shape int, n bigint")
-    return stage(partial.groupBy("word", "shape").agg(F.sum("n").alias("n")), "words")
+    """Each ``word`` of any ``text``, with its ``shape``, its ``group`` and its count ``n``."""
+    partial = map_batches(texts, _count_words, "word string, shape int, group int, n bigint")
+    return stage(partial.groupBy("word", "shape", "group").agg(F.sum("n").alias("n")), "words")
 
 
 def rare_word_gains(counts: DataFrame, vocabulary: Broadcast) -> DataFrame:
@@ -118,7 +124,7 @@ def rare_word_gains(counts: DataFrame, vocabulary: Broadcast) -> DataFrame:
     def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in row_chunks(batches, "word"):
             entries = vocabulary.value.look_up(rows["word"])
-            shares = rows["n"].to_numpy() / vocabulary.value.class_counts[entries.classes]
+            shares = rows["n"].to_numpy() / vocabulary.value.cell_counts.take(entries.cells)
             gain, rare = np.log(shares) - entries.log_shares, ~entries.known
             yield {"word": rows["word"].filter(rare), "gain": gain[rare]}
 
@@ -146,8 +152,9 @@ def _byte_pair_counts(words: DataFrame) -> np.ndarray:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for rows in row_chunks(batches, limit=2 * TEXT_CHUNK):
         words = Words.of(rows["text"])
-        counts = np.bincount(words.codes)
-        yield {"word": words.distinct, "shape": _shapes(words.distinct), "n": counts}
+        distinct, n = words.distinct, np.bincount(words.codes)
+        group = _groups(*_byte_pairs(distinct))
+        yield {"word": distinct, "shape": _shapes(distinct), "group": group, "n": n}
 
 
 def _shapes(words: pa.Array) -> np.ndarray:
@@ -156,6 +163,10 @@ def _shapes(words: pa.Array) -> np.ndarray:
     return 256 * pc.utf8_is_title(words).to_numpy(zero_copy_only=False) + data[bounds[1:] - 1]
 
 
+def _groups(pairs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return run_sums(_PAIR_HASHES[pairs], bounds) % _GROUPS
+
+
 def _byte_pairs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of adjacent bytes of the words, each between spaces, and each word's bounds."""
     data, bounds = flat_bytes(words)

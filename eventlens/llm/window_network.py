@@ -1,7 +1,8 @@
-"""A small network that predicts a masked token's class from the tokens on both sides of it.
+"""A small network that predicts a masked token's cell from the tokens on both sides of it.
 
-The neighbours' embeddings are concatenated and pass through one tanh layer and a softmax. All
-weights lie in one vector, so that the copies trained by different tasks are easily averaged.
+The neighbours' embeddings are concatenated and pass through one tanh layer and two softmaxes, one
+for the class and one for the group within it. A *cell* numbers the pairs of both, class by class.
+All weights lie in one vector, so that the copies trained by different tasks are easily averaged.
 """
 
 import math
@@ -25,21 +26,26 @@ _GRADIENT_FLOOR = 1e-15
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """Tokens are numbers below ``n_inputs``; that number itself stands for the edge of a text."""
+    """Tokens are numbers below ``n_inputs``; that number itself stands for the edge of a text.
+
+    ``group_biases`` has, by group and class, the log of the group's share of the class.
+    """
 
     n_inputs: int
-    n_classes: int
+    group_biases: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, n_inputs: int, class_counts: np.ndarray, seed: int) -> Self:
-        """A network that predicts the classes by their frequencies alone."""
-        size = sum(map(math.prod, _shapes(n_inputs, len(class_counts))))
-        network = cls(n_inputs, len(class_counts), np.zeros(size, np.float32))
+    def untrained(cls, n_inputs: int, cell_counts: np.ndarray, seed: int) -> Self:
+        """A network that predicts by the counts alone, of which each class has a row."""
+        class_counts = cell_counts.sum(axis=1)
+        size = sum(map(math.prod, _shapes(n_inputs, sum(cell_counts.shape))))
+        group_biases = np.log(cell_counts.T / class_counts).astype(np.float32, order="C")
+        network = cls(n_inputs, group_biases, np.zeros(size, np.float32))
         random, (embeddings, hidden, _, output) = np.random.default_rng(seed), network._layers
         for layer in (embeddings, hidden):
             layer[:] = random.normal(0, layer.shape[1] ** -0.5, layer.shape)
-        output[:, -1] = np.log(class_counts / class_counts.sum())
+        output[: len(class_counts), -1] = np.log(class_counts / class_counts.sum())
         return network
 
     def contexts(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -49,52 +55,51 @@ class WindowNetwork:
         padded[places] = tokens
         return np.column_stack([padded[places + k] for k in range(-WINDOW, WINDOW + 1) if k])
 
-    def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The log of the probability of each class in its context."""
-        _, _, logits = self._forward(contexts)
-        chosen = logits[classes, np.arange(len(classes))]
-        return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+    def log_probabilities(self, contexts: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The log of the probability of each cell in its context."""
+        logs = np.zeros(len(cells))
+        for logits, chosen in self._softmaxes(self._forward(contexts)[-1], cells):
+            logs += logits[chosen] - np.log(np.exp(logits, out=logits).sum(axis=0))
+        return logs
 
-    def gradient(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    def gradient(self, contexts: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """The gradient of the negated mean of ``log_probabilities``."""
         _, hidden_weights, _, output_weights = self._layers
-        inputs, hidden, logits = self._forward(contexts)
-        # The wide error is left unscaled, and the narrow arrays that meet it are scaled instead.
-        error = np.exp(logits, out=logits)
-        totals = error.sum(axis=0)
-        error[classes, np.arange(len(classes))] -= totals
-        scale = 1 / (totals * len(classes))
+        inputs, hidden, error = self._forward(contexts)
+        for part, chosen in self._softmaxes(error, cells):
+            np.exp(part, out=part)
+            part *= 1 / (part.sum(axis=0) * len(cells))
+            part[chosen] -= 1 / len(cells)
         hidden_error = output_weights[:, :-1].T @ error
-        scaled = hidden * scale
-        hidden_error *= scale - scaled[:-1] * hidden[:-1]
+        hidden_error *= 1 - hidden[:-1] ** 2
 
         result = replace(self, weights=np.zeros_like(self.weights))
         of_embeddings, of_hidden, of_bias, of_output = result._layers
         cells = _CELLS_OF_A_ROW + _EMBEDDING * contexts.reshape(-1, 1).astype(np.intp)
         np.add.at(of_embeddings.ravel(), cells.ravel(), (hidden_error.T @ hidden_weights).ravel())
         of_hidden[:], of_bias[:, 0] = hidden_error @ inputs, hidden_error.sum(axis=1)
-        of_output[:] = error @ scaled.T
+        of_output[:] = error @ hidden.T
         return result.weights
 
     def trained(
         self, steps: Iterable[tuple[np.ndarray, np.ndarray]], rate: float
     ) -> tuple[Self, int]:
-        """A copy after one step of Adam per batch of contexts and classes, and the tokens seen."""
+        """A copy after one step of Adam per batch of contexts and cells, and the tokens seen."""
         network, n_tokens = replace(self, weights=self.weights.copy()), 0
         (mean, square), (fast, slow) = np.zeros((2, len(self.weights)), np.float32), _ADAM_DECAYS
-        for step, (contexts, classes) in enumerate(steps, 1):
-            gradient = network.gradient(contexts, classes) + _GRADIENT_FLOOR
+        for step, (contexts, cells) in enumerate(steps, 1):
+            gradient = network.gradient(contexts, cells) + _GRADIENT_FLOOR
             mean += (1 - fast) * (gradient - mean)
             square += (1 - slow) * (gradient * gradient - square)
             unbiased_rate = rate * math.sqrt(1 - slow**step) / (1 - fast**step)
             network.weights[:] -= unbiased_rate * mean / (np.sqrt(square) + _ADAM_EPSILON)
-            n_tokens += len(classes)
+            n_tokens += len(cells)
         return network, n_tokens
 
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hidden values and logits have a column per token; the greatest logit of each is zero.
+        """Hidden values and logits have a column per token.
 
-        The last hidden value is always one, so the last output weights are the classes' biases.
+        The last hidden value is always one, so the last output weights are biases.
         """
         embeddings, hidden_weights, hidden_bias, output_weights = self._layers
         inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
@@ -102,21 +107,29 @@ class WindowNetwork:
         varying = np.matmul(hidden_weights, inputs.T, out=hidden[:-1])
         varying += hidden_bias
         np.tanh(varying, out=varying)
-        logits = output_weights @ hidden
-        logits -= logits.max(axis=0)
-        return inputs, hidden, logits
+        return inputs, hidden, output_weights @ hidden
+
+    def _softmaxes(self, logits: np.ndarray, cells: np.ndarray) -> list[tuple[np.ndarray, tuple]]:
+        """The rows of the classes and of the groups, shifted in place, and where the truth lies."""
+        n_groups, n_classes = self.group_biases.shape
+        (classes, groups), tokens = np.divmod(cells, n_groups), np.arange(len(cells))
+        of_classes, of_groups = logits[:n_classes], logits[n_classes:]
+        of_groups += self.group_biases.take(classes, axis=1)
+        for part in (of_classes, of_groups):
+            part -= part.max(axis=0)
+        return [(of_classes, (classes, tokens)), (of_groups, (groups, tokens))]
 
     @property
     def _layers(self) -> list[np.ndarray]:
-        shapes = _shapes(self.n_inputs, self.n_classes)
+        shapes = _shapes(self.n_inputs, sum(self.group_biases.shape))
         parts = np.split(self.weights, bounds_of(list(map(math.prod, shapes)))[1:-1])
         return [part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)]
 
 
-def _shapes(n_inputs: int, n_classes: int) -> list[tuple[int, int]]:
+def _shapes(n_inputs: int, n_outputs: int) -> list[tuple[int, int]]:
     return [
         (n_inputs + 1, _EMBEDDING),
         (_HIDDEN, 2 * WINDOW * _EMBEDDING),
         (_HIDDEN, 1),
-        (n_classes, _HIDDEN + 1),
+        (n_outputs, _HIDDEN + 1),
     ]

@@ -9,7 +9,7 @@ import pytest
 
 from eventlens.llm.lm_scoring import MaskedModel
 from eventlens.llm.queries import pseudo_likelihood_scores
-from eventlens.llm.vocabulary import N_CLASSES, N_INPUTS
+from eventlens.llm.vocabulary import N_CELLS, N_INPUTS
 from eventlens.llm.window_network import WindowNetwork
 from tests.llm.corpus import ODD_ROWS, documents, sample_rows
 from tests.support.tables import assert_rows
@@ -30,35 +30,48 @@ def small_model(spark, sample):
     return MaskedModel.fit(documents(spark, sample[100:]), vocabulary_size=3000)
 
 
+def plain_forward_pass(model, context, cell):
+    """The probability of a cell, from the weights as Python's lists."""
+    embeddings, hidden_weights, biases, outputs = (part.tolist() for part in model.network._layers)
+    inputs = [number for token in context for number in embeddings[token]]
+    rows = zip(hidden_weights, biases, strict=True)
+    hidden = [math.tanh(math.sumprod(weights, inputs) + bias) for weights, (bias,) in rows]
+    odds = [math.exp(math.sumprod(weights, [*hidden, 1])) for weights in outputs]
+    counts = model.vocabulary.cell_counts.tolist()
+    own_class, group = divmod(cell, len(counts[0]))
+    groups = [n * own for n, own in zip(counts[own_class], odds[len(counts) :], strict=True)]
+    return odds[own_class] / sum(odds[: len(counts)]) * groups[group] / sum(groups)
+
+
 def test_the_gradient_is_that_of_finite_differences():
     rng = np.random.default_rng(0)
-    network = WindowNetwork.untrained(5, np.ones(4), seed=0)
+    network = WindowNetwork.untrained(5, rng.integers(1, 9, (4, 3)), seed=0)
     network = replace(network, weights=rng.normal(0, 0.3, len(network.weights)))
-    contexts, classes = rng.integers(6, size=(30, 4)), rng.integers(4, size=30)
+    contexts, cells = rng.integers(6, size=(30, 4)), rng.integers(12, size=30)
 
     def loss(weights):
-        return -replace(network, weights=weights).log_probabilities(contexts, classes).mean()
+        return -replace(network, weights=weights).log_probabilities(contexts, cells).mean()
 
     nudges = 1e-6 * np.eye(len(network.weights))
     slopes = [(loss(network.weights + d) - loss(network.weights - d)) / 2e-6 for d in nudges]
-    assert network.gradient(contexts, classes) == pytest.approx(slopes, abs=1e-7)
+    assert network.gradient(contexts, cells) == pytest.approx(slopes, abs=1e-7)
 
 
 def test_a_context_holds_both_sides_but_not_the_token_or_another_text():
-    network = WindowNetwork.untrained(9, np.ones(2), seed=0)
+    network = WindowNetwork.untrained(9, np.ones((2, 1)), seed=0)
     contexts = network.contexts(np.array([1, 2, 3, 4]), np.array([0, 3, 3, 4]))
     assert contexts.tolist() == [[9, 9, 2, 3], [9, 1, 3, 9], [1, 2, 9, 9], [9, 9, 9, 9]]
 
 
-def test_the_shares_of_each_class_add_up_to_at_most_one(model, sample):
+def test_the_shares_of_each_cell_add_up_to_at_most_one(model, sample):
     entries = model.vocabulary.look_up(pa.array(sorted({w for _, t in sample for w in t.split()})))
-    totals = np.bincount(entries.classes, np.exp(entries.log_shares), N_CLASSES)
+    totals = np.bincount(entries.cells, np.exp(entries.log_shares), N_CELLS)
     assert totals[0] == pytest.approx(1) and totals.max() <= 1 + 1e-9
 
 
 def test_training_improves_the_prediction_of_unseen_documents(model, sample):
     unseen = pa.array([text for _, text in sample[:100]])
-    untrained = WindowNetwork.untrained(N_INPUTS, model.vocabulary.class_counts, seed=0)
+    untrained = WindowNetwork.untrained(N_INPUTS, model.vocabulary.cell_counts, seed=0)
     by_counts, _ = replace(model, network=untrained).log_probabilities(unseen)
     assert model.log_probabilities(unseen)[0].mean() > by_counts.mean() + 0.3
 
@@ -74,13 +87,25 @@ def test_shuffled_words_and_gibberish_score_worse(spark, model, sample):
     assert len(texts) > 30 and (np.diff(perplexities) > 0).all()
 
 
+def test_shuffling_rare_words_of_one_shape_lowers_the_score(spark):
+    # A made-up language of 3000 words that end alike and always follow each other in one order.
+    rng, cycle = random.Random(0), [f"w{number}x" for number in range(1000, 4000)]
+    texts = [" ".join((cycle * 2)[start : start + 3000]) for start in range(0, 3000, 2)]
+    fitted = MaskedModel.fit(documents(spark, enumerate(texts)))
+    passages = [cycle[start : start + 90] for start in range(2100, 3000, 90)]
+    rows = [" ".join(order) for words in passages for order in (words, rng.sample(words, 90))]
+    scored = fitted.score(documents(spark, enumerate(rows))).orderBy("doc_id").collect()
+    in_order, shuffled = np.reshape([row.pseudo_log_likelihood for row in scored], (-1, 2)).T
+    assert (in_order > shuffled + 45).all()
+
+
 def test_a_score_is_the_sum_over_each_word_masked_on_its_own(spark, model):
     words, edge = "The thou of. Xyzzy and 日本 the end.".split(), [N_INPUTS] * 2
     entries = model.vocabulary.look_up(pa.array(words))
     padded, expected = [*edge, *entries.inputs, *edge], entries.log_shares.sum()
     for place in range(len(words)):
-        context = np.array([padded[place : place + 2] + padded[place + 3 : place + 5]])
-        expected += model.network.log_probabilities(context, entries.classes[[place]])[0]
+        context = padded[place : place + 2] + padded[place + 3 : place + 5]
+        expected += math.log(plain_forward_pass(model, context, entries.cells[place]))
     scored = model.score(documents(spark, [*ODD_ROWS, (1, "\n".join(words))])).where("doc_id = 1")
     assert scored.first() == pytest.approx((1, 8, expected, math.exp(-expected / 8)), rel=1e-5)
 
@@ -99,6 +124,8 @@ def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark, model, smal
 def test_a_word_that_is_not_broadcast_is_scored_by_its_count(small_model, sample):
     counts = Counter(word.decode() for _, text in sample[100:] for word in text.encode().split())
     alike = [word for word in counts if word.islower() and word.endswith("e")]
+    cells = small_model.vocabulary.look_up(pa.array(alike)).cells
+    alike = [word for word, cell in zip(alike, cells, strict=True) if cell == cells[-1]]
     words = [max(word for word in alike if counts[word] == n) for n in (2, 3)]
     (twice, thrice), _ = small_model.log_probabilities(pa.array(words))
     assert thrice - twice == pytest.approx(math.log(3 / 2), abs=1e-5)
