@@ -21,16 +21,19 @@ from pyspark.sql import functions as F
 from eventlens.llm.batches import CHUNK_SIZE, bounds_of, flat_bytes, mix, run_sums
 from eventlens.llm.hash_array import HashArray
 
+_BITS = 16
+
 ORDER = 4
+# What lies below the lowest order.
+UNIFORM = 2.0**-_BITS
 
-_BITS = 16
 _SPACE = ord(" ")
 # Letters beyond 16 bits share the code points of the surrogates, which no text holds.
 _FIRST_SURROGATE, _SURROGATES = 0xD800, 0x800
 
 
 class Level(NamedTuple):
-    """Some ``ngrams`` of one order. Their contexts' ``totals`` and the discount are of them all."""
+    """The ``ngrams`` of one order, with their ``counts`` and the ``totals`` of their contexts."""
 
     ngrams: np.ndarray
     counts: np.ndarray
@@ -58,19 +61,18 @@ class CharacterModel:
 
     @classmethod
     def from_levels(cls, levels: Iterable[Level]) -> Self:
-        """From ascending orders. The mass of an n-gram that is left out goes to the backoff."""
+        """From ascending orders."""
         mass, backoff = [], []
         for ngrams, counts, totals, discount in levels:
             contexts, first, context, _ = np.unique_all(ngrams >> _BITS)
-            left_out = totals[first] - np.bincount(context, counts)
             discounted = np.bincount(context, np.broadcast_to(discount, len(ngrams)))
             mass.append(HashArray.of(mix(ngrams), (counts - discount) / totals))
-            backoff.append(HashArray.of(mix(contexts), (left_out + discounted) / totals[first]))
+            backoff.append(HashArray.of(mix(contexts), discounted / totals[first]))
         return cls(mass, backoff)
 
     def probabilities(self, ngrams: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's last character, given the others."""
-        result = np.full(len(ngrams), 2.0**-_BITS)
+        result = np.full(len(ngrams), UNIFORM)
         for order, (mass, backoff) in enumerate(zip(self.mass, self.backoff, strict=True), 1):
             ends = _last(ngrams, order)
             result = mass.get(mix(ends), 0.0) + backoff.get(mix(ends >> _BITS), 1.0) * result

@@ -6,18 +6,20 @@ turns into a probability, are measured on a tenth of the labelled texts, with mo
 seen them. The final models then count all labelled texts.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from typing import Self
+from functools import partial
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.batches import Columns, dense_codes, map_batches, measure, row_chunks, run_sums
-from eventlens.llm.documents import valid_text
+from eventlens.llm.documents import unused_name, valid_text
 from eventlens.llm.kneser_ney import (
     ORDER,
     CharacterModel,
@@ -27,7 +29,7 @@ from eventlens.llm.kneser_ney import (
     end_of,
     ngram_windows,
 )
-from eventlens.llm.selection import first_rows
+from eventlens.llm.stored_models import StoredModels
 from eventlens.operators.keyed import attach, union_all
 from eventlens.sources.scratch import stage
 
@@ -45,6 +47,14 @@ _VERDICT = "lang_pred string, score double, cross_entropy double, rejected boole
 Models = dict[str, CharacterModel]
 
 
+class Evidence(NamedTuple):
+    """Per text: whether it has a letter, its bits per character in each language, its length."""
+
+    has_letter: np.ndarray
+    entropies: np.ndarray
+    lengths: np.ndarray
+
+
 @dataclass(frozen=True)
 class Calibration:
     """The ``usual_bits`` per character of each language, and the ``margin`` allowed above them."""
@@ -62,10 +72,11 @@ class LanguageIdentifier:
     learned language, the first in alphabetical order in a tie, even if it is rejected. A language
     that had no text to be calibrated on rejects nothing, and none does if no such text needed more
     bits than usual. If no language was learned at all, every text is ``und``, and only those
-    without a letter are rejected.
+    without a letter are rejected. Texts of any length are read whole, rows are judged one by one
+    however often they are repeated, no other column can clash, and an empty table gives no rows.
     """
 
-    models: Models
+    models: Models | StoredModels
     calibration: Calibration
 
     @classmethod
@@ -74,62 +85,41 @@ class LanguageIdentifier:
     ) -> Self:
         """Learn from the whole ``text`` of every row whose ``lang`` is not null.
 
-        About the share ``false_rejections`` of such texts will be rejected. The models are
-        broadcast, so together they keep at most ``max_ngrams`` n-grams of each order: those most
-        frequent within their language. They are estimated from all n-grams before that, and the
-        mass of the others goes to the backoff.
+        About the share ``false_rejections`` of such texts will be rejected. Models of up to
+        ``max_ngrams`` n-grams in all are broadcast, and larger ones are joined, so that number
+        changes the cost but no result.
         """
         labelled = docs.where(F.col("lang").isNotNull()).select(
             valid_text().alias("text"),
             F.col("lang").cast("string"),
             (F.pmod(F.xxhash64("text"), F.lit(_FOLDS)) == 0).alias("set_aside"),
         )
-        counts = _commonest(_all_orders(_ngram_counts(labelled)), max_ngrams)
-        unseen = labelled.where("set_aside")
-        calibration = _calibrate(_models(counts, "n_others"), unseen, false_rejections)
-        return cls(_models(counts, "n"), calibration)
+        entries = _all_orders(_ngram_counts(labelled))
+        of_all, of_others = (_models(entries, column, max_ngrams) for column in _COUNTS)
+        return cls(of_all, _calibrate(of_others, labelled.where("set_aside"), false_rejections))
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``lang_pred``, its ``score``, ``cross_entropy`` and ``rejected``.
 
-        The score is the probability of the language among the learned ones. Nothing is shuffled.
+        The score is the probability of the language among the learned ones.
         """
-        return docs.select("doc_id", self._verdict().alias("verdict")).select("doc_id", "verdict.*")
+        rows, verdict = self._verdicts(docs.select("doc_id", "text"))
+        return rows.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
     def keep_accepted(self, docs: DataFrame) -> DataFrame:
         """The rows that are not rejected, with all their columns unchanged."""
-        return docs.where(~self._verdict()["rejected"])
+        rows, verdict = self._verdicts(docs)
+        return rows.where(~verdict["rejected"]).drop(*rows.columns[len(docs.columns) :])
 
     def predict(self, texts: pa.Array) -> Columns:
-        """The columns of ``identify`` for an array of texts."""
-        has_letter = _has_letter(texts)
-        if not self.models:
-            return {
-                "lang_pred": [UNDETERMINED] * len(texts),
-                "score": np.zeros(len(texts)),
-                "cross_entropy": pa.nulls(len(texts)),
-                "rejected": ~has_letter,
-            }
-        entropies, lengths = cross_entropies(self.models, texts)
-        best, bits = entropies.argmin(axis=1), entropies.min(axis=1)
-        usual = np.array([self.calibration.usual_bits.get(name, np.inf) for name in self.models])
-        posteriors = _log_posteriors(entropies, lengths, self.calibration.temperature)
-        too_many = bits > usual[best] + self.calibration.margin * _spread(lengths)
-        names = np.array(list(self.models), object)
-        return {
-            "lang_pred": np.where(has_letter, names[best], UNDETERMINED),
-            "score": np.where(has_letter, np.exp(posteriors.max(axis=1)), 0.0),
-            "cross_entropy": pa.array(bits, mask=~has_letter),
-            "rejected": ~has_letter | too_many,
-        }
+        """The columns of ``identify`` for an array of texts, by models that are not stored."""
+        return _decide(list(self.models), self.calibration, _from_texts(self.models, texts))
 
-    def _verdict(self) -> Column:
-        shared = SparkSession.active().sparkContext.broadcast(self)
-
-        def predict(texts: pa.Array) -> Columns:
-            return shared.value.predict(texts)
-
-        return measure(valid_text(), predict, _VERDICT, _TEXT_CHUNK)
+    def _verdicts(self, docs: DataFrame) -> tuple[DataFrame, Column]:
+        rows, source, read = _evidence(self.models, docs)
+        shared = docs.sparkSession.sparkContext.broadcast(read)
+        decide = partial(_decide, list(self.models), self.calibration)
+        return rows, measure(source, lambda some: decide(shared.value(some)), _VERDICT, _TEXT_CHUNK)
 
 
 def cross_entropies(models: Models, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -145,6 +135,55 @@ def cross_entropies(models: Models, texts: pa.Array) -> tuple[np.ndarray, np.nda
     return bits / lengths[:, None], lengths
 
 
+def _evidence(
+    models: Models | StoredModels, docs: DataFrame
+) -> tuple[DataFrame, Column, Callable[[pa.Array], Evidence]]:
+    """The rows, perhaps with further columns, and a column from which a task reads their evidence.
+
+    That is the text itself if the models can be broadcast, and then nothing is shuffled.
+    """
+    if not isinstance(models, StoredModels):
+        return docs, valid_text(), partial(_from_texts, models)
+    names, digest = [unused_name("total") for _ in range(3)], F.md5(valid_text())
+    texts = docs.select(digest.alias("text_key"), valid_text().alias("text")).distinct()
+    key, length, bits = map(F.col, names)
+    rows = docs.join(stage(models.totals(texts), "totals").toDF(*names), digest == key, "left")
+    numbers = F.concat(F.array(valid_text().rlike(r"\pL").cast("double"), length), bits)
+    zeros = F.array_repeat(F.lit(0.0), len(models.names) + 2)
+    return rows, F.to_json(F.coalesce(numbers, zeros)), _from_totals
+
+
+def _from_texts(models: Models, texts: pa.Array) -> Evidence:
+    return Evidence(_has_letter(texts), *cross_entropies(models, texts))
+
+
+def _from_totals(totals: pa.Array) -> Evidence:
+    numbers = np.array(list(map(json.loads, totals.to_pylist())))
+    lengths = np.maximum(numbers[:, 1], 1)
+    return Evidence(numbers[:, 0] > 0, numbers[:, 2:] / lengths[:, None], lengths)
+
+
+def _decide(names: list[str], calibration: Calibration, evidence: Evidence) -> Columns:
+    has_letter, entropies, lengths = evidence
+    if not names:
+        return {
+            "lang_pred": [UNDETERMINED] * len(lengths),
+            "score": np.zeros(len(lengths)),
+            "cross_entropy": pa.nulls(len(lengths)),
+            "rejected": ~has_letter,
+        }
+    best, bits = entropies.argmin(axis=1), entropies.min(axis=1)
+    usual = np.array([calibration.usual_bits.get(name, np.inf) for name in names])
+    posteriors = _log_posteriors(entropies, lengths, calibration.temperature)
+    too_many = bits > usual[best] + calibration.margin * _spread(lengths)
+    return {
+        "lang_pred": np.where(has_letter, np.array(names, object)[best], UNDETERMINED),
+        "score": np.where(has_letter, np.exp(posteriors.max(axis=1)), 0.0),
+        "cross_entropy": pa.array(bits, mask=~has_letter),
+        "rejected": ~has_letter | too_many,
+    }
+
+
 def _has_letter(texts: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
 
@@ -176,9 +215,9 @@ def _ngram_counts(labelled: DataFrame) -> DataFrame:
                         "n_others": np.zeros(len(n), np.int64) if group % 2 else n,
                     }
 
-    partial = map_batches(labelled, count, "lang string, ngram bigint, n bigint, n_others bigint")
+    parts = map_batches(labelled, count, "lang string, ngram bigint, n bigint, n_others bigint")
     sums = (F.sum(name).alias(name) for name in _COUNTS)
-    return stage(partial.groupBy("lang", "ngram").agg(*sums), "ngrams")
+    return stage(parts.groupBy("lang", "ngram").agg(*sums), "ngrams")
 
 
 def _all_orders(counts: DataFrame) -> DataFrame:
@@ -204,42 +243,42 @@ def _all_orders(counts: DataFrame) -> DataFrame:
     return attach(entries, entries.groupBy(keys).agg(length, *map(discount, _COUNTS)), keys)
 
 
-def _commonest(entries: DataFrame, limit: int) -> pa.Table:
-    """Of each order, the ``limit`` entries that are most frequent within their language."""
-    crowded = [order for order, n in entries.groupBy("order").count().collect() if n > limit]
-    rank, parts = -F.col("occurrences") / F.col("length"), []
-    for order in crowded:
-        own = entries.where(F.col("order") == order)
-        parts.append(first_rows(own, limit, rank, "lang", "ngram"))
-    kept = union_all([entries.where(~F.col("order").isin(crowded)), *parts])
-    return kept.drop("occurrences", "length").toArrow()
-
-
-def _models(counts: pa.Table, column: str) -> Models:
-    seen, models = counts.filter(pc.field(column) > 0), {}
-    for name in sorted(seen["lang"].unique().to_pylist()):
-        own = seen.filter(pc.field("lang") == name)
-        levels = (_level(own, order, column) for order in range(1, ORDER + 1))
+def _models(entries: DataFrame, column: str, max_ngrams: int) -> Models | StoredModels:
+    """The models by one of the two counts of ``_all_orders``."""
+    statistics = (F.col(f"{column}_{name}").alias(name) for name in ("total", "discount"))
+    seen = entries.where(F.col(column) > 0).select(
+        "lang", "order", "ngram", F.col(column).alias("n"), *statistics
+    )
+    if seen.count() > max_ngrams:
+        return StoredModels.of(seen, max_ngrams)
+    counts, models = seen.toArrow(), {}
+    for name in sorted(counts["lang"].unique().to_pylist()):
+        own = counts.filter(pc.field("lang") == name)
+        levels = (_level(own, order) for order in range(1, ORDER + 1))
         models[name] = CharacterModel.from_levels(levels)
     return models
 
 
-def _level(counts: pa.Table, order: int, column: str) -> Level:
+def _level(counts: pa.Table, order: int) -> Level:
     rows = counts.filter(pc.field("order") == order)
-    statistics = (rows[column + suffix].to_numpy() for suffix in ("", "_total", "_discount"))
+    statistics = (rows[name].to_numpy() for name in ("n", "total", "discount"))
     return Level(rows["ngram"].to_numpy().view(np.uint64), *statistics)
 
 
-def _calibrate(models: Models, unseen: DataFrame, false_rejections: float) -> Calibration:
+def _calibrate(
+    models: Models | StoredModels, unseen: DataFrame, false_rejections: float
+) -> Calibration:
     """Bits are rounded, so that the exact quantiles need only a small table of their values."""
     if not models:
         return Calibration()
-    shared, names = unseen.sparkSession.sparkContext.broadcast(models), list(models)
+    names = list(models)
+    learned, source, read = _evidence(models, unseen.where(F.col("lang").isin(names)))
+    shared = unseen.sparkSession.sparkContext.broadcast(read)
 
     def assess(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for chunk in row_chunks(batches, limit=_TEXT_CHUNK):
-            rows = chunk.filter(_has_letter(chunk["text"]))
-            entropies, lengths = cross_entropies(shared.value, rows["text"])
+        for chunk in row_chunks(batches, "source", _TEXT_CHUNK):
+            usable, entropies, lengths = shared.value(chunk["source"])
+            rows, entropies, lengths = chunk.filter(usable), entropies[usable], lengths[usable]
             truth = np.arange(len(rows)), pc.index_in(rows["lang"], pa.array(names)).to_numpy()
             losses = [-_log_posteriors(entropies, lengths, t)[truth] for t in _TEMPERATURES]
             yield {
@@ -250,7 +289,8 @@ def _calibrate(models: Models, unseen: DataFrame, false_rejections: float) -> Ca
             }
 
     schema = "lang string, bits double, spread double, losses array<double>"
-    scored = stage(map_batches(unseen.where(F.col("lang").isin(names)), assess, schema), "scored")
+    sources = learned.select("lang", source.alias("source"))
+    scored = stage(map_batches(sources, assess, schema), "scored")
     usual = stage(scored.groupBy("lang").agg(F.median("bits").alias("usual")), "usual-bits")
     excess = F.round((F.col("bits") - F.col("usual")) / F.col("spread"), 2)
     total_losses = (F.sum(F.col("losses")[place]) for place in range(len(_TEMPERATURES)))

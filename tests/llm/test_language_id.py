@@ -12,10 +12,13 @@ from eventlens.llm import kneser_ney
 from eventlens.llm.kneser_ney import ORDER, CharacterModel, ngram_windows
 from eventlens.llm.language_id import LanguageIdentifier, cross_entropies
 from eventlens.llm.queries import document_languages
+from eventlens.llm.stored_models import StoredModels
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows
 from tests.support.tables import assert_rows
 
 SYLLABLES = {"aa": "th er an on in st ou ble ing ed", "bb": "sch ung ä ei keit zu ge ver in st"}
+TRAINING = [(i, prose(i, 80, SYLLABLES[name]), name) for i in range(60) for name in SYLLABLES]
+TRAINING += [(*row, None) for row in ODD_ROWS] + [(1, None, "aa"), (2, "123", "cc")]
 
 
 def trained_on(text):
@@ -43,9 +46,7 @@ def plain_probability(counts, ngram):
 
 @pytest.fixture(scope="module")
 def identifier(spark):
-    rows = [(i, prose(i, 80, SYLLABLES[name]), name) for i in range(60) for name in SYLLABLES]
-    rows += [(*row, None) for row in ODD_ROWS] + [(1, None, "aa"), (2, "123", "cc")]
-    return LanguageIdentifier.fit(documents(spark, rows, "lang string"))
+    return LanguageIdentifier.fit(documents(spark, TRAINING, "lang string"))
 
 
 def test_the_entropies_are_those_of_the_textbook_formula(monkeypatch):
@@ -65,21 +66,30 @@ def test_the_probabilities_after_any_context_add_up_to_one(context):
     assert trained_on(prose(0, 500)).probabilities(ngrams).sum() == pytest.approx(1)
 
 
-def test_a_pruned_model_keeps_the_estimates_from_all_ngrams(spark):
-    text = prose(0, 500)
-    docs = documents(spark, [(1, text, "aa")], "lang string")
-    whole, pruned = trained_on(text), LanguageIdentifier.fit(docs, max_ngrams=100).models["aa"]
-    assert len(whole.mass[-1].hashes) > 100
-    for kept, full in zip(pruned.mass, whole.mass, strict=True):
-        assert kept.values == pytest.approx(full.get(kept.hashes, 0.0))
-        assert len(kept.hashes) == min(100, len(full.hashes))
-
-    unpruned = LanguageIdentifier.fit(docs).models["aa"]
-    for context in (" th", "ing", "ble", "qqq"):
-        prefix = int.from_bytes(context.encode("utf-16-be")) << 16
-        ngrams = np.arange(2**16, dtype=np.uint64) + np.uint64(prefix)
-        assert pruned.probabilities(ngrams).sum() == pytest.approx(1)
-        assert unpruned.probabilities(ngrams) == pytest.approx(whole.probabilities(ngrams))
+@pytest.mark.parametrize("max_ngrams", [100, 10_000])
+def test_broadcast_and_joined_models_give_the_entropies_of_the_formula(spark, max_ngrams):
+    training = [(1, prose(0, 150, syllables), name) for name, syllables in SYLLABLES.items()]
+    texts = [prose(1, 12), prose(2, 9, SYLLABLES["bb"]), "¿Ñandú, 42 THOU?", "x"]
+
+    def entropy(text, learned):
+        counts, ngrams = Counter(plain_ngrams(learned)), plain_ngrams(text)
+        return -sum(math.log2(plain_probability(counts, ngram)) for ngram in ngrams) / len(ngrams)
+
+    fitted = LanguageIdentifier.fit(documents(spark, training, "lang string"), 0.001, max_ngrams)
+    assert isinstance(fitted.models, StoredModels) == (max_ngrams == 100)
+    assert_rows(
+        fitted.identify(documents(spark, enumerate(texts))).select("cross_entropy", "lang_pred"),
+        [min((entropy(text, learned), name) for _, learned, name in training) for text in texts],
+    )
+
+
+def test_joined_models_calibrate_and_reject_like_broadcast_ones(spark, identifier):
+    joined = LanguageIdentifier.fit(documents(spark, TRAINING, "lang string"), max_ngrams=200)
+    rows = [(n, prose(500 + n, 40, own)) for n, own in enumerate([*SYLLABLES.values(), "ka mi ko"])]
+    docs = documents(spark, rows + ODD_ROWS)
+    assert joined.calibration == identifier.calibration
+    assert_rows(joined.identify(docs), identifier.identify(docs))
+    assert_rows(joined.keep_accepted(docs), identifier.keep_accepted(docs))
 
 
 def test_held_out_documents_are_identified_with_calibrated_scores(spark, samples):
