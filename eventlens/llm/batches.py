@@ -138,6 +138,20 @@ def row_chunks(
         yield from (batch[span] for span in spans(byte_sizes(batch[column]) + 1, limit))
 
 
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows that ascend by an integer ``key``, in batches of whole groups, with their bounds."""
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        _, firsts = np.unique(rows[key].to_numpy(), return_index=True)
+        unfinished = [rows[firsts[-1] :]]
+        if firsts[-1]:
+            yield rows[: firsts[-1]], firsts
+    yield from ((rows, np.array([0, len(rows)])) for rows in unfinished)
+
+
 def _prepare_session(spark: SparkSession) -> None:
     ship_package(spark)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:

@@ -70,8 +70,7 @@ class PathSearch:
 
         Sets that are alone in a node are left out. So is a small node that another tree has too.
         """
-        heaviest = F.lit(max(1, self.block_size // 4))
-        weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT), heaviest)
+        weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT), F.lit(self.block_size))
         sets = sets.select("set_id", "signature", weight.alias("weight"))
         placed = self._branch(sets.withColumn("node", F.lit(0).cast("long")), self.n_trees)
         nodes = placed.groupBy("node").agg(

@@ -14,12 +14,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.batches import (
     Columns,
     binary_rows,
+    binary_runs,
     byte_sizes,
     flat_bytes,
     map_batches,
@@ -27,6 +29,7 @@ from eventlens.llm.batches import (
     mix,
     run_sums,
     spans,
+    whole_groups,
 )
 from eventlens.llm.chosen_paths import PathSearch
 from eventlens.llm.documents import one_row_per_key, row_key, valid_text
@@ -38,6 +41,7 @@ from eventlens.session import shuffle_partitions
 from eventlens.sources.scratch import stage
 
 _NOMINEES = 2
+_MOST_BYTES_PER_SHINGLE = 16
 _SKETCH = "n_shingles bigint, fingerprint binary, signature binary"
 
 Pairs = tuple[np.ndarray, np.ndarray]
@@ -51,7 +55,8 @@ def near_duplicates(
     Two rows are linked if their sets of ``width``-word shingles have a Jaccard similarity of at
     least ``search.percent``. A component is named by its smallest id, and exactly one row with
     that id is kept, even if the row is repeated. A null id stays only in a component without other
-    ids. A text that is null or has no word is linked with nothing. An empty table gives no rows.
+    ids. A text that is null or has no word is linked with nothing. A long one is compared
+    whole, at a cost that follows its distinct shingles. An empty table gives no rows.
     """
     rows = _judge_rows(docs, width, search)
     return rows.select("row.doc_id", "n_shingles", "component_id", "kept")
@@ -114,9 +119,10 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 def _labels(sets: DataFrame, texts: DataFrame, width: int, search: PathSearch) -> DataFrame:
     """The ``label`` of the component of each ``set_id`` that shares a node with another."""
     members = search.first_level(sets)
-    wanted = stage(sets.select("set_id", "first.row").join(members, "set_id", "semi"), "wanted")
+    firsts = sets.select("set_id", "n_shingles", "first.row")
+    wanted = stage(firsts.join(members, "set_id", "semi"), "wanted")
     texts = perhaps_among(texts, wanted, "row").join(wanted, "row").drop("row")
-    texts = stage(texts.dropDuplicates(["set_id"]), "texts")
+    texts = stage(_compact(texts.dropDuplicates(["set_id"]), width), "texts")
 
     def merged(labels: DataFrame, groups: DataFrame) -> DataFrame:
         links = _confirmed_links(groups.join(texts, "set_id"), width, search.percent)
@@ -130,6 +136,23 @@ def _labels(sets: DataFrame, texts: DataFrame, width: int, search: PathSearch) -
     return merged(labels, _candidate_groups(search.tiles(members.join(labels, "set_id")), search))
 
 
+def _compact(texts: DataFrame, width: int) -> DataFrame:
+    """Each set as its ``text``, or as its ``hashes`` if the text is far longer than those.
+
+    A text is usually the smaller of the two. This way the shingles, by which the size of a group is
+    bounded, also bound its bytes.
+    """
+
+    def hash_shingles(chunk: pa.Array) -> Columns:
+        sets = ShingleSets.of(chunk, width)
+        return {"hashes": binary_runs(sets.hashes, sets.bounds)}
+
+    is_bulky = F.octet_length("text") > _MOST_BYTES_PER_SHINGLE * F.col("n_shingles")
+    bulky, lean = (F.when(c, F.col("text")).otherwise("") for c in (is_bulky, ~is_bulky))
+    hashes = F.when(is_bulky, measure(bulky, hash_shingles, "hashes binary")["hashes"])
+    return texts.select("set_id", lean.alias("text"), hashes.alias("hashes"))
+
+
 def _nominated_pairs(blocks: DataFrame, search: PathSearch) -> DataFrame:
     """Groups of two: each set with some of the sets that are closest to it in their blocks."""
 
@@ -186,20 +209,28 @@ def _confirmed_links(members: DataFrame, width: int, percent: int) -> DataFrame:
     """Edges that span the labels which are linked, on full sets, within each ``group``."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for lists in (batch["members"] for batch in batches):
-            (labels, texts), bounds = lists.flatten().flatten(), lists.offsets.to_numpy()
-            for span in spans(run_sums(byte_sizes(texts), bounds)):
+        for rows, bounds in whole_groups(batches, "group"):
+            sizes = byte_sizes(rows["text"]) + byte_sizes(rows["hashes"])
+            for span in spans(run_sums(sizes, bounds)):
                 first, after = bounds[span.start], bounds[span.stop]
-                sets = ShingleSets.of(texts[first:after], width)
+                sets = _expanded(rows[first:after], width)
                 roots = [
                     start + roots_of(sets.between(start, end).links(percent))
                     for start, end in pairwise(bounds[span.start : span.stop + 1] - first)
                 ]
-                own = labels[first:after].to_numpy()
+                own = rows["label"][first:after].to_numpy()
                 joined = own[np.concatenate(roots)]
                 yield {"source": own[own != joined], "target": joined[own != joined]}
 
     # Groups differ in size a hundredfold. Ranges, unlike hashes, give each task equally many rows.
     spread = members.repartitionByRange(shuffle_partitions(members.sparkSession), "group")
-    groups = spread.groupBy("group").agg(F.collect_list(F.struct("label", "text")).alias("members"))
-    return map_batches(groups.select("members"), confirm, "source bigint, target bigint")
+    groups = spread.sortWithinPartitions("group")
+    return map_batches(groups, confirm, "source bigint, target bigint")
+
+
+def _expanded(rows: pa.RecordBatch, width: int) -> ShingleSets:
+    """The sets of some rows of ``_compact``."""
+    of_texts = ShingleSets.of(rows["text"], width)
+    computed = binary_runs(of_texts.hashes, of_texts.bounds)
+    hashes, bounds = flat_bytes(pc.coalesce(rows["hashes"].cast(computed.type), computed))
+    return ShingleSets(hashes.view(np.uint64), bounds // of_texts.hashes.itemsize)

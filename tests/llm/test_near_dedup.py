@@ -1,7 +1,7 @@
 import random
 import re
 import string
-from itertools import combinations
+from itertools import combinations, groupby, pairwise
 
 import pyarrow as pa
 import pytest
@@ -9,6 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from eventlens.llm import near_dedup
+from eventlens.llm.batches import whole_groups
 from eventlens.llm.chosen_paths import PathSearch
 from eventlens.llm.near_dedup import drop_near_duplicates, near_duplicates
 from eventlens.llm.queries import near_duplicate_groups
@@ -104,3 +106,32 @@ def test_dropping_keeps_one_unchanged_row_per_group(spark):
     docs = documents(spark, [*ODD_ROWS, (2, original), (1, edited(original, 3, 0).upper())])
     stay = {*ODD_ROWS, (1, edited(original, 3, 0).upper())} - {(None, "A row that is there twice.")}
     assert_rows(drop_near_duplicates(docs), documents(spark, stay))
+
+
+def test_long_repetitive_texts_are_compared_by_their_few_shingles(spark, monkeypatch):
+    confirm, shipped = near_dedup._confirmed_links, []
+
+    def watched(members, *arguments):
+        size = F.octet_length("text") + F.coalesce(F.length("hashes"), F.lit(0))
+        shipped.append(members.agg(F.max(size)).first()[0] or 0)
+        return confirm(members, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_confirmed_links", watched)
+    passage = f"{prose(0, 500)} "
+    rows = [(n, passage * (30 if n % 3 else 1) + prose(n, 2 * n)) for n in range(1, 40)]
+    assert_rows(
+        near_duplicates(documents(spark, rows), 3, PathSearch(85)), by_brute_force(rows, 3, 85)
+    )
+    assert 0 < max(shipped) < 2 * len(passage)
+
+
+@given(st.lists(st.integers(0, 6)).map(sorted), st.integers(1, 5))
+def test_groups_are_put_together_again_across_batches(keys, size):
+    rows = pa.record_batch({"key": pa.array(keys, pa.int64())})
+    batches = (rows[first : first + size] for first in range(0, len(keys) + 1, size))
+    found = [
+        batch["key"][a:b].to_pylist()
+        for batch, bounds in whole_groups(batches, "key")
+        for a, b in pairwise(bounds)
+    ]
+    assert found == [list(group) for _, group in groupby(keys)]
