@@ -25,7 +25,8 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 2, min_length: int =
     ``min_documents`` ids stays only under the smallest of them, as often as it occurs there.
 
     A null or empty text is one empty line. Rows that share an id, the null id too, count as one
-    document, and each gets its own result. An empty table gives no rows.
+    document, and each gets its own result. Texts and lines may have any length, other columns are
+    ignored, and an empty table gives no rows.
     """
     rows = docs.select(row_key().alias("row"), text_or_empty().alias("text"))
     lines = stage(_hashed_lines(rows, min_length), "lines")

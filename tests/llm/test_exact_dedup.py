@@ -1,4 +1,6 @@
 import re
+from collections import defaultdict
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
@@ -14,6 +16,18 @@ def test_the_groups_are_those_that_sql_states(spark, corpus):
     assert not re.search("Python|Arrow|RDD", groups._jdf.queryExecution().executedPlan().toString())
 
 
+def test_the_groups_are_those_of_plain_python(spark, corpus, corpus_texts):
+    groups = defaultdict(list)
+    for doc_id, text in sorted(corpus_texts, key=lambda row: (row[0] is None, row[0] or 0)):
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text).encode()].append(doc_id)
+    expected = [
+        (doc_id, ids[0], len(ids), not place, sha256(text).hexdigest())
+        for text, ids in groups.items()
+        for place, doc_id in enumerate(ids)
+    ]
+    assert_rows(exact_duplicate_groups(spark, corpus), expected)
+
+
 def test_only_runs_of_ascii_white_space_are_ignored(spark):
     rows = [(5, "a b"), (3, "a \t\r\nb"), (4, "a b "), (6, "A b"), (7, "a\u00a0b"), (None, "a\nb")]
     rows += [(9, None), (8, ""), (10, "\n")]

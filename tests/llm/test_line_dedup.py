@@ -1,3 +1,5 @@
+from hashlib import sha256
+
 from eventlens.llm.line_dedup import drop_shared_lines
 from eventlens.llm.queries import shared_line_removal
 from tests.llm.corpus import documents, stated
@@ -8,6 +10,19 @@ def test_the_remaining_lines_are_those_that_sql_states(spark, corpus):
     assert_rows(shared_line_removal(spark, corpus), stated(corpus, "shared_line_removal"))
 
 
+def test_the_remaining_lines_are_those_of_plain_python(spark, corpus, corpus_texts):
+    first_holder, expected = {}, []
+    for doc_id, text in sorted(corpus_texts, key=lambda row: (row[0] is None, row[0] or 0)):
+        lines, kept = text.encode().split(b"\n"), []
+        for line in lines:
+            key = line.strip().lower().decode()
+            if len(key) < 10 or first_holder.setdefault(key, doc_id) == doc_id:
+                kept.append(line)
+        digest = sha256(b"\n".join(kept)).hexdigest()
+        expected.append((doc_id, len(lines), len(lines) - len(kept), digest))
+    assert_rows(shared_line_removal(spark, corpus), expected)
+
+
 def test_a_shared_line_stays_only_under_the_smallest_id(spark):
     rows = [
         (2, "\tALL rights kept \r\nnine char\nown line of two\n\nÉlan of a line"),
