@@ -8,21 +8,34 @@ import json
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.running import after, along_time, so_far
+from eventlens.sources.scratch import stage
 
 RANGE = "_range"
 
+_SUMS = "so_far", "total", "rank"
 
-def weigh_keys(rows: DataFrame, key: str, slice_length: int) -> DataFrame:
+
+def weigh_keys(rows: DataFrame, key: str, slice_length: int, few: int = 2**16) -> DataFrame:
     """Per integer ``key``: its ``weight`` in rows, the sum ``so_far``, the ``total``, its ``rank``.
 
-    No task sums more keys than lie within ``slice_length`` of each other.
+    Up to ``few`` keys are summed on the spot, which saves three shuffles. Of more, no task sums any
+    that lie further apart than ``slice_length``. Either way the result is computed now, and Spark
+    knows its size.
     """
+    weights = rows.groupBy(key).agg(F.count("*").alias("weight"))
+    found = weights.limit(few + 1).toArrow().sort_by(key)
+    if len(found) <= few:
+        sums, ranks = np.cumsum(found["weight"]), np.arange(1, len(found) + 1)
+        columns = [*found.columns, sums, np.repeat(sums[-1:], len(sums)), ranks]
+        return rows.sparkSession.createDataFrame(pa.table(columns, [*weights.columns, *_SUMS]))
     summed = along_time(
-        rows.groupBy(key).agg(F.count("*").alias("weight")),
+        weights,
         [],
         [key],
         slice_ms=slice_length,
@@ -30,8 +43,8 @@ def weigh_keys(rows: DataFrame, key: str, slice_length: int) -> DataFrame:
         so_far=so_far(F.sum, "weight"),
         to_come=after(F.sum, "weight"),
     )
-    total = F.col("so_far") + F.coalesce("to_come", F.lit(0))
-    return summed.select(key, "weight", "so_far", total.alias("total"), "rank")
+    totalled = summed.withColumn("total", F.col("so_far") + F.coalesce("to_come", F.lit(0)))
+    return stage(totalled.select(*weights.columns, *_SUMS), "weights")
 
 
 @dataclass(frozen=True)

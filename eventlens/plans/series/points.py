@@ -3,10 +3,10 @@
 A window is identified by ``max_timestamp_ms``, its last millisecond, whether or not a point lies
 there.
 
-A finished row holds every point of its window, but no task sorts a whole window. Repeats are
-counted first, which makes a *run* of each distinct time. The runs of each minute are sorted into a
-*piece*, and a window's task strings its pieces together. The repeats are written out only at the
-very end. Each task gets consecutive windows with about equally many points.
+Each task gets consecutive windows with about equally many points. A finished row holds every point
+of its window, but no task sorts a crowded window. Repeats are counted first, which makes a *run* of
+each distinct time. The runs of each minute are sorted into a *piece*, and a window's task strings
+its pieces together. The repeats are written out only at the very end.
 """
 
 import math
@@ -20,7 +20,6 @@ from eventlens.operators.pages import PAGE_SIZE, group_values
 from eventlens.operators.ranges import RANGE, KeyRanges, weigh_keys
 from eventlens.operators.windows import TIME, WindowGrid, sliding_windows
 from eventlens.schemas import WINDOW_POINTS
-from eventlens.sources.scratch import stage
 from eventlens.sources.sinks import read_avro, write_avro, write_text
 from eventlens.sources.storage import require_paths
 
@@ -28,6 +27,7 @@ WINDOW = "max_timestamp_ms"
 
 _WINDOWS_PER_SLICE = 10_000
 _POINTS_PER_TASK = 2**22
+_POINTS_SORTED_AT_ONCE = 2**19
 _POINTS_SPELLED_AT_ONCE = 4096
 # Writing out a window with more points than this takes over a gigabyte of heap.
 _HUGE_WINDOW = 2**24
@@ -68,7 +68,7 @@ def write_window_report(points: DataFrame, output_path: str, grid: WindowGrid) -
     """
     require_paths(output_path=output_path)
     spark, windows, report = points.sparkSession, f"{output_path}/windows", f"{output_path}/report"
-    weighed = stage(_weighed(points, grid), "window-weights")
+    weighed = _weighed(points, grid)
     shares = _shares(weighed, grid)
     write_avro(_as_records(_whole_windows(points, grid, shares)), windows, WINDOW_POINTS)
     stored = shares.deal(read_avro(spark, windows, WINDOW_POINTS)).sortWithinPartitions(WINDOW)
@@ -155,9 +155,17 @@ def _shares(weighed: DataFrame, grid: WindowGrid) -> KeyRanges:
 
 
 def _whole_windows(points: DataFrame, grid: WindowGrid, shares: KeyRanges) -> DataFrame:
-    """Each window's ``n_points`` and ``pieces``, in the partition of its share."""
-    windows = shares.deal(window_pieces(points, grid)).groupBy(RANGE, WINDOW)
-    return windows.agg(F.sum("n_points").alias("n_points"), pieces_in_order())
+    """Each window's ``n_points`` and ``pieces``, in the partition of its share.
+
+    If all shares are light, a window is a single piece, and one shuffle is enough.
+    """
+    if max(shares.weights) > _POINTS_SORTED_AT_ONCE:
+        windows = shares.deal(window_pieces(points, grid)).groupBy(RANGE, WINDOW)
+        return windows.agg(F.sum("n_points").alias("n_points"), pieces_in_order())
+    windows = shares.deal(_in_windows(points.select(TIME), grid)).groupBy(RANGE, WINDOW)
+    n_points, times = F.count("*"), F.sort_array(F.collect_list(TIME)).alias("times")
+    piece = F.struct(times, F.array_repeat(F.lit(1), n_points.cast("int")).alias("counts"))
+    return windows.agg(n_points.alias("n_points"), F.array(piece).alias("pieces"))
 
 
 def _in_windows(rows: DataFrame, grid: WindowGrid) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from eventlens.functions.times import DAY_MS, HOUR_MS, instant_millis, iso_instant
 from eventlens.operators.ranges import RANGE, KeyRanges, weigh_keys
 from eventlens.operators.windows import TWO_HOURS_HOURLY
+from eventlens.plans.series import points as series_points
+from eventlens.plans.series import queries
 from eventlens.plans.series.points import listed_points, write_window_report
-from tests.support.tables import assert_rows, tuples
+from tests.support.tables import assert_as_stated, assert_rows, each_query, tuples
 
 
 def points_by_task(windows):
@@ -20,11 +22,12 @@ def points_by_task(windows):
     return [[row.n_points for row in own] for _, own in groupby(rows, lambda row: row[0])]
 
 
-def test_one_dense_day_uses_all_cores_evenly(spark):
-    points = spark.range(0, DAY_MS, 1000).toDF("timestamp_ms")
+@pytest.mark.parametrize("step_ms", [1000, 50])
+def test_one_dense_day_uses_all_cores_evenly(spark, step_ms):
+    points = spark.range(0, DAY_MS, step_ms).toDF("timestamp_ms")
     tasks = points_by_task(listed_points(points, TWO_HOURS_HOURLY, ordered=True))
     assert len(tasks) == spark.sparkContext.defaultParallelism
-    assert max(map(sum, tasks)) <= 1.1 * 2 * 86_400 / len(tasks)
+    assert max(map(sum, tasks)) <= 1.1 * 2 * DAY_MS / step_ms / len(tasks)
 
 
 def test_the_windows_of_a_burst_are_not_put_with_each_other(spark):
@@ -34,11 +37,13 @@ def test_the_windows_of_a_burst_are_not_put_with_each_other(spark):
     assert max(map(sum, tasks)) < 52_000 and sum(map(len, tasks)) == 1441
 
 
-@pytest.mark.parametrize("share", [1, 10, 37])
-def test_no_range_holds_much_more_than_its_share_or_one_key(spark, share):
+@pytest.mark.parametrize(("share", "few"), [(1, 54), (10, 53), (37, 0)])
+def test_no_range_holds_much_more_than_its_share_or_one_key(spark, share, few):
     weights = {-(2**63): 1, -5: 90, 0: 3, **dict.fromkeys(range(1, 50), 2), 50: 21, 2**63 - 1: 75}
     rows = tuples(spark, zip(Counter(weights).elements()), "key bigint")
-    ranges = KeyRanges.of(weigh_keys(rows, "key", slice_length=7), "key", share)
+    weighed = weigh_keys(rows, "key", 7, few)
+    assert_rows(weighed.select("rank", "key"), enumerate(sorted(weights), 1))
+    ranges = KeyRanges.of(weighed, "key", share)
     dealt = ranges.deal(rows).select(F.spark_partition_id(), RANGE, "key").distinct().collect()
     assert all(partition == number for partition, number, _ in dealt)
     keys = [[row.key for row in own] for _, own in groupby(sorted(dealt), lambda row: row[0])]
@@ -53,11 +58,19 @@ def test_only_so_many_heavy_neighbours_take_turns():
     assert ranges.joining_heavy(5, at_most=1) == ranges
 
 
-def test_finished_windows_are_not_shuffled_again(spark, capsys):
-    listed_points(spark.range(9).toDF("timestamp_ms"), TWO_HOURS_HOURLY, ordered=True).explain()
-    after_last_shuffle, last_shuffle, *earlier = capsys.readouterr().out.split("Exchange")
-    assert "collect_list" in after_last_shuffle and len(earlier) <= 2
-    assert last_shuffle.startswith(" shufflepartitionidpassthrough")
+@pytest.mark.parametrize(("n_points", "n_shuffles"), [(9, 1), (2**20, 3)])
+def test_finished_windows_are_not_shuffled_again(spark, capsys, n_points, n_shuffles):
+    points = spark.range(n_points).select((F.col("id") % 7).alias("timestamp_ms"))
+    listed_points(points, TWO_HOURS_HOURLY, ordered=True).explain()
+    after_last_shuffle, *shuffles = capsys.readouterr().out.split("Exchange")
+    assert "collect_list" in after_last_shuffle and len(shuffles) == n_shuffles
+    assert shuffles[0].startswith(" shufflepartitionidpassthrough")
+
+
+@each_query(queries.window_points, queries.window_report)
+def test_windows_sorted_in_slices_are_those_that_sql_states(spark, tables, monkeypatch, query):
+    monkeypatch.setattr(series_points, "_POINTS_SORTED_AT_ONCE", 0)
+    assert_as_stated(spark, tables, query)
 
 
 def test_the_returned_lines_are_those_of_the_stored_report(spark, tmp_path):
@@ -68,7 +81,8 @@ def test_the_returned_lines_are_those_of_the_stored_report(spark, tmp_path):
     assert not any("/windows/" in file for file in lines.inputFiles())
     counts = Counter((time // HOUR_MS + hours) * HOUR_MS - 1 for time in times for hours in (1, 2))
     expected = [(last, number, counts[last]) for number, last in enumerate(sorted(counts), 1)]
-    assert_rows(lines.withColumn("report_line", F.regexp_count("report_line", F.lit(","))), expected)
+    n_commas = F.regexp_count("report_line", F.lit(","))
+    assert_rows(lines.withColumn("report_line", n_commas), expected)
 
 
 def test_any_instant_is_read_back_from_its_text(spark):
