@@ -89,20 +89,26 @@ def _targets(catalog: DataFrame) -> list[_Target]:
         )
     )
     groups = defaultdict(list)
-    # The longest schemas go first, as they are the hardest to place.
-    for version in sorted(versions.collect(), key=lambda v: (-len(v.schema_json), v.schema_json)):
+    for version in sorted(versions.collect(), key=_placing_order):
         _place(version.asDict(), groups[version.record_name, version.signature])
     return [target for targets in groups.values() for target in targets]
 
 
+def _placing_order(version: Row) -> tuple:
+    """The longest schemas go first, as they are the hardest to place, and unused ones last."""
+    return not version["n_records"], -len(version["schema_json"]), version["schema_json"]
+
+
 def _place(version: Row, targets: list[_Target]) -> None:
     """Add a schema to the first target that can be widened to hold it, or else to a new one.
 
-    Recursive values are not encoded anew, so their branches and symbols must keep their numbers.
+    Any target holds files without records. Recursive values are not encoded anew, so their branches
+    and symbols must keep their numbers.
     """
     schema = resolve(json.loads(version["schema_json"]))
     for target in targets:
         with suppress(SchemaMismatch, SchemaError):
+            schema = schema if version["n_records"] else target.schema
             wider = resolve(merged(target.schema, schema))
             if not is_recursive(wider) or wider == resolve(merged(schema, target.schema)):
                 target.schema = wider

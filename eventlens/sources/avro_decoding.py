@@ -1,7 +1,7 @@
 """Having Spark decode Avro files where they lie, and finding those that it cannot decode.
 
-A file is sound if it gives as many good records as its blocks declare. Those numbers are compared
-by a join, and nothing about a file leaves the cluster but the path that a scan needs.
+A file is sound if it gives as many good records as its blocks declare. Spark compares those
+numbers, and nothing about a file leaves the cluster but the path that a scan needs.
 
 Avro believes every length it reads, so one corrupted byte could make it run out of memory. Files
 with lengths that no task has followed yet are therefore first read against a schema without fields.
@@ -14,20 +14,23 @@ import re
 import threading
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
-from hashlib import sha256
+from contextlib import AbstractContextManager
+from functools import partial
+from hashlib import md5, sha256
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventlens.avro_evolution import spark_form
 from eventlens.avro_schema import Schema, is_recursive, resolve, spark_type, to_json
 from eventlens.functions.avro_values import has_broken_text
 from eventlens.functions.paths import scanned_path
 from eventlens.operators.keyed import union_all
-from eventlens.session import settings
+from eventlens.session import run_concurrently, settings
 from eventlens.sources.avro_container import SYNC_BYTES, open_container, write_container
 from eventlens.sources.avro_headers import ReaderChoice, byte_ranges, header_schema
 from eventlens.sources.avro_layout import Layout
@@ -45,6 +48,7 @@ _LITERAL_PATHS = {"__globPaths__": "false"}
 _SPLIT_SIZE_SETTINGS = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _PART = "file_path string, version string, lengths string, read_path string, n_records bigint"
+_SCAN_ERRORS = Py4JJavaError, PySparkException, RecursionError
 # What a file can cause, unlike a lost executor or a full disk.
 _FILE_FAULT = re.compile(
     "FAILED_READ_FILE|SchemaParseException|IncompatibleSchemaException|StreamConstraintsException|"
@@ -63,20 +67,31 @@ class Source(NamedTuple):
     path: str
 
 
+class _Version(NamedTuple):
+    text: str
+    n_records: int
+    needs_copy: bool
+    is_risky: bool
+
+
 class Decoder:
     """Reads the rows of ``inspect_files`` that have a schema and no damage so far."""
 
     def __init__(self, files: DataFrame, split_bytes: int) -> None:
         self._spark = files.sparkSession
         files = files.withColumn("version", F.md5("schema_json"))
-        versions = files.groupBy("version", "schema_json").agg(F.max("needs_copy")).collect()
-        self.schema_texts = {version: text for version, text, _ in versions}
+        totals = F.sum("n_records"), F.max("needs_copy"), F.max(F.col("lengths") == "unchecked")
+        versions = [_Version(*v) for v in files.groupBy("schema_json").agg(*totals).collect()]
+        self.schema_texts = {md5(v.text.encode()).hexdigest(): v.text for v in versions}
+        self._n_records = sum(version.n_records for version in versions)
+        self._is_risky = any(version.is_risky for version in versions)
 
-        filled, self._copies = files.where(F.col("n_records") > 0), no_rows(self._spark, _PART)
-        if any(needs_copy for *_, needs_copy in versions):
-            self._copies = _readable_copies(byte_ranges(filled.where("needs_copy"), split_bytes))
+        filled, self._copies = files.where(F.col("n_records") > 0), None
         in_place = filled.where(~F.col("needs_copy")).withColumn("read_path", F.col("file_path"))
-        self._parts = in_place.select(self._copies.columns).union(self._copies)
+        self._parts = in_place.select(StructType.fromDDL(_PART).names)
+        if any(version.needs_copy for version in versions):
+            self._copies = _readable_copies(byte_ranges(filled.where("needs_copy"), split_bytes))
+            self._parts = self._parts.union(self._copies)
 
     def decode(
         self, choose_reader: ReaderChoice, present: Presenter | None
@@ -88,35 +103,40 @@ class Decoder:
         """
 
         def good_rows(sources: list[Source], tolerant: bool) -> DataFrame:
-            parts = (
-                self._good_rows(reading, sources, present, tolerant)
-                for reading in self._readings(sources, choose_reader)
-            )
-            return stage(union_all(parts) if present else _counted(union_all(parts)), "decoded")
-
-        sources, failed = self._safe_sources(), []
-        rows = [no_rows(self._spark, "file_path string, n_rows bigint")]
-        try:
-            rows += [good_rows(sources, tolerant=False)] if sources else []
-        except (Py4JJavaError, PySparkException, RecursionError) as error:
-            _raise_unless_due_to_a_file(error)
-            rows += _without_culprits(lambda some: good_rows(some, tolerant=True), sources)
-            failed = self._with_surplus_bytes()
-        failed.append(self._incomplete(self._parts, union_all(rows)))
-        return union_all(rows).drop("n_rows"), stage(union_all(failed).distinct(), "undecodable")
+            plan = partial(self._good_rows, sources=sources, present=present, tolerant=tolerant)
+            plans = (partial(plan, reading) for reading in self._readings(sources, choose_reader))
+            rows = union_all(run_concurrently(self._spark, plans))
+            return stage(rows if present else _counted(rows), "decoded")
+
+        nothing = no_rows(self._spark, "file_path string, n_rows bigint")
+        with _listing_on_each_core(self._spark):
+            sources, failed = self._safe_sources(), []
+            try:
+                parts = [good_rows(sources, tolerant=False)] if sources else []
+            except _SCAN_ERRORS as error:
+                _raise_unless_due_to_a_file(error)
+                parts = _without_culprits(partial(good_rows, tolerant=True), sources)
+                failed = self._with_surplus_bytes()
+        rows = union_all(parts or [nothing])
+        if rows.agg(F.sum("n_rows")).first()[0] != self._n_records:
+            failed.append(self._incomplete(self._parts, rows))
+        files = stage(union_all(failed).distinct(), "undecodable") if failed else nothing
+        return rows.drop("n_rows"), files.select("file_path")
 
     def scan(self, files: DataFrame, schema: Schema) -> DataFrame:
         """The ``file_path`` and ``row`` of each record of some sound files, read as ``schema``."""
         sources = _sources(self._parts.join(files, "file_path", "left_semi"))
-        return self._scan(sources, schema, tolerant=False)
+        with _setting_lock, _listing_on_each_core(self._spark):
+            return self._scan(sources, schema, tolerant=False)
 
     def _safe_sources(self) -> list[Source]:
         """All but the files in which Avro cannot step over every declared record."""
+        if not self._is_risky:
+            return _sources(self._parts)
         risky = self._parts.where(F.col("lengths") == "unchecked")
-        sources = _sources(risky)
-        skipped = self._scan(sources, _NO_FIELDS, tolerant=True).withColumn("n_rows", F.lit(1))
-        safe = self._parts.join(self._incomplete(risky, skipped), "file_path", "left_anti")
-        return _sources(safe if sources else self._parts)
+        skipped = self._scan(_sources(risky), _NO_FIELDS, tolerant=True)
+        unsafe = self._incomplete(risky, skipped.withColumn("n_rows", F.lit(1)))
+        return _sources(self._parts.join(unsafe, "file_path", "left_anti"))
 
     def _readings(self, sources: list[Source], choose_reader: ReaderChoice) -> list[Reading]:
         def reading(version: str) -> Reading:
@@ -182,7 +202,7 @@ def _without_culprits(
     """Halve the files for as long as reading them fails, and leave out those that fail alone."""
     try:
         return [attempt(sources)]
-    except (Py4JJavaError, PySparkException, RecursionError) as error:
+    except _SCAN_ERRORS as error:
         _raise_unless_due_to_a_file(error)
     if len(sources) == 1:
         _logger.warning("Spark cannot read %s", sources[0].path)
@@ -196,6 +216,11 @@ def _raise_unless_due_to_a_file(error: Exception) -> None:
         raise error
 
 
+def _listing_on_each_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spark would otherwise look up each path of a scan in a task of its own."""
+    return settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
+
+
 def _sources(parts: DataFrame) -> list[Source]:
     is_copy = (F.col("read_path") != F.col("file_path")).alias("is_copy")
     return sorted(Source(*row) for row in parts.select("version", is_copy, "read_path").collect())
@@ -262,9 +287,7 @@ def _scan_paths(
         return no_rows(spark, columns).select(row, *nowhere)
     reader = spark.read.format(AVRO).schema(columns)
     reader.options(avroSchema=to_json(form), ignoreCorruptFiles=tolerant, **_LITERAL_PATHS)
-    cores = spark.sparkContext.defaultParallelism
-    with _setting_lock, settings(spark, {_LISTING_TASKS: str(cores)}):
-        records = reader.load(list(paths))
+    records = reader.load(list(paths))
     origin = records.metadataColumn("_metadata")
     return records.select(
         row,

@@ -86,7 +86,7 @@ class AvroFolder:
         return self.catalog.where(F.col("schema_json").isin(*schemas))
 
     def values(self, schemas: Sequence[str], schema: Schema) -> DataFrame:
-        """The ``file_path`` and ``value`` of the ``files_of`` them, read anew as a finite schema."""
+        """The ``file_path`` and ``value`` of the ``files_of`` them, read anew as ``schema``."""
         record = as_record(resolve(schema, logical_types=False))
         value = F.col("row" if kind(schema) == "record" else "row.value").alias("value")
         return self._decoder.scan(self.files_of(schemas), record).select("file_path", value)

@@ -22,7 +22,7 @@ from eventlens.operators.keyed import aggregate_by
 from eventlens.sources.avro_container import DamagedFile, open_container
 from eventlens.sources.avro_layout import Layout, needs_layout
 from eventlens.sources.listing import FILE_SCHEMA
-from eventlens.sources.tasks import Row, map_rows, share_out
+from eventlens.sources.tasks import Row, map_rows, tasks_for
 
 # Takes the schema of a file and gives the one to read it with, or None to skip the file. It raises
 # ``SchemaMismatch`` to reject the file.
@@ -35,6 +35,8 @@ _FACTS = (
     "schema_json string, mismatch string, needs_copy boolean, lengths string, damage string"
 )
 _SIZED_KINDS = {"string", "bytes", "fixed"}
+# Following the lengths in a file up to this size costs less than opening it for another scan.
+_SMALL_FILE_BYTES = 2**17
 # Names that Spark passes over as hidden or unfinished, or that Hadoop cannot open.
 _AWKWARD_PATH = re.compile(r"/[._][^/]*\Z|\._COPYING_\Z|/[^/]*:[^/]*\Z")
 
@@ -48,22 +50,19 @@ def inspect_files(files: DataFrame, choose_reader: ReaderChoice, split_bytes: in
     are: for their name, because they hold recursive records or something other than records, or
     because Avro would stop at an empty block.
     """
-    ranges = byte_ranges(files, split_bytes)
+    ranges, any_split = _ranges(files, split_bytes)
     schema = f"{FILE_SCHEMA}, {_FACTS}, n_records bigint"
-    reports = map_rows(ranges, partial(_inspect_ranges, choose_reader), schema)
+    reports = map_rows(ranges, partial(_inspect_ranges, choose_reader, _SMALL_FILE_BYTES), schema)
+    if not any_split:
+        return reports
     keys, facts = reports.columns[:3], reports.columns[3:-1]
     n_records = F.sum("n_records").alias("n_records")
     return aggregate_by(reports, keys, *(F.max(fact).alias(fact) for fact in facts), n_records)
 
 
 def byte_ranges(files: DataFrame, split_bytes: int) -> DataFrame:
-    """Share files among tasks, each large one as several rows from ``start`` to ``end``."""
-    last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
-    starts = F.sequence(F.lit(0), last_byte, F.lit(split_bytes))
-    ranges = files.withColumn("start", F.explode(starts)).withColumn(
-        "end", F.least(F.col("start") + split_bytes, "size_bytes")
-    )
-    return share_out(ranges, F.col("end") - F.col("start"))
+    """Share stored rows of files among tasks, a large file as several from ``start`` to ``end``."""
+    return _ranges(files, split_bytes)[0]
 
 
 def header_schema(schema_text: bytes) -> Schema:
@@ -74,7 +73,20 @@ def header_schema(schema_text: bytes) -> Schema:
         raise DamagedFile(f"unreadable schema: {error}") from error
 
 
-def _inspect_ranges(choose_reader: ReaderChoice, ranges: Iterator[Row]) -> Iterator[Row]:
+def _ranges(files: DataFrame, split_bytes: int) -> tuple[DataFrame, bool]:
+    last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
+    starts = F.sequence(F.lit(0), last_byte, F.lit(split_bytes))
+    ranges = files.withColumn("start", F.explode(starts)).withColumn(
+        "end", F.least(F.col("start") + split_bytes, "size_bytes")
+    )
+    n_bytes = F.coalesce(F.sum(F.col("end") - F.col("start")), F.lit(0))
+    *work, last_start = ranges.agg(F.count("*"), n_bytes, F.max("start")).first()
+    return ranges.repartition(tasks_for(files.sparkSession, *work)), bool(last_start)
+
+
+def _inspect_ranges(
+    choose_reader: ReaderChoice, small_file_bytes: int, ranges: Iterator[Row]
+) -> Iterator[Row]:
     describe = lru_cache(partial(_describe, choose_reader))
     for report in ranges:
         try:
@@ -82,11 +94,13 @@ def _inspect_ranges(choose_reader: ReaderChoice, ranges: Iterator[Row]) -> Itera
                 description, layout = describe(file.schema_text)
                 report.update(description, codec=file.codec, n_records=0)
                 report["needs_copy"] |= bool(_AWKWARD_PATH.search(report["file_path"]))
+                if report["lengths"] == "unchecked" and file.size <= small_file_bytes:
+                    report["lengths"] = "checked"
                 wanted = "schema_json" in report
                 for block in file.blocks(report["start"], report["end"]) if wanted else ():
                     report["n_records"] += block.n_records
                     report["needs_copy"] |= not block.n_records
-                    if layout:
+                    if report["lengths"] == "checked":
                         layout.check(file.content(block), block.n_records)
         except DamagedFile as damage:
             report["damage"] = str(damage)
@@ -95,20 +109,19 @@ def _inspect_ranges(choose_reader: ReaderChoice, ranges: Iterator[Row]) -> Itera
         yield report
 
 
-def _describe(choose_reader: ReaderChoice, schema_text: bytes) -> tuple[Row, Layout | None]:
+def _describe(choose_reader: ReaderChoice, schema_text: bytes) -> tuple[Row, Layout]:
     schema = header_schema(schema_text)
     fields = schema["fields"] if kind(schema) == "record" else []
-    layout = Layout(schema) if needs_layout(schema) else None
     has_lengths = _SIZED_KINDS & set(map(kind, nested_types(schema)))
     description = {
         "record_name": type_name(schema),
         "fields": [{"name": field["name"], "type": kind(field["type"])} for field in fields],
         "needs_copy": kind(schema) != "record" or is_recursive(schema),
-        "lengths": "checked" if layout else "unchecked" if has_lengths else "none",
+        "lengths": "checked" if needs_layout(schema) else "unchecked" if has_lengths else "none",
     }
     try:
         if choose_reader(schema):
             description["schema_json"] = to_json(schema, defaults=False)
     except SchemaMismatch as mismatch:
         description["mismatch"] = str(mismatch)
-    return description, layout
+    return description, Layout(schema)

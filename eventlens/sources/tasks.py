@@ -57,9 +57,14 @@ def share_out(files: DataFrame, size_bytes: Column) -> DataFrame:
     """
     staged = stage(files, "files")
     n_files, n_bytes = staged.select(F.count("*"), F.coalesce(F.sum(size_bytes), F.lit(0))).first()
-    cores = files.sparkSession.sparkContext.defaultParallelism
+    return staged.repartition(tasks_for(files.sparkSession, n_files, n_bytes))
+
+
+def tasks_for(spark: SparkSession, n_files: int, n_bytes: int) -> int:
+    """Among how many tasks to divide so many files."""
+    cores = spark.sparkContext.defaultParallelism
     wanted = max(cores, n_files // _FILES_PER_TASK, n_bytes // BYTES_PER_TASK)
-    return staged.repartition(max(1, min(wanted, n_files)))
+    return max(1, min(wanted, n_files))
 
 
 def ship_package(spark: SparkSession) -> None:

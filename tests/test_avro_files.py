@@ -355,9 +355,10 @@ def test_compaction_merges_unions_and_enums_but_not_other_types(spark, tmp_path)
         box(["string", "long"], "HIGH", "int", {"long": 2}),
         box(["null", "int"], "LOW", "long", None),
     ]
-    pattern = inbox(tmp_path, **{f"{n}": container(*content) for n, content in enumerate(boxes)})
+    files = {f"{n}": container(*content) for n, content in enumerate(boxes)}
+    pattern = inbox(tmp_path, unused=header(box(["null"], "LOW", "boolean", None)[0]), **files)
     report = compaction.compact_files(spark, pattern, f"{tmp_path}/out")
-    assert_rows(report, [("sample.Box", "v:union,level:enum,items:array", 3, 3, 2)])
+    assert_rows(report, [("sample.Box", "v:union,level:enum,items:array", 4, 3, 2)])
     written = (read_container(path.read_bytes()) for path in tmp_path.glob("out/*/*/part-*"))
     found = sorted(compact_json(value) for file in written for value in file.records)
     assert found == sorted(compact_json(value) for _, (value,) in boxes)

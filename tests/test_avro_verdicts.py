@@ -1,4 +1,4 @@
-"""All jobs judge a file alike, in one decode on the cluster. The damage is made up for the tests."""
+"""All jobs judge a file alike, in one decode. The damaged files are made up for the tests."""
 
 import json
 import random
@@ -12,6 +12,7 @@ from eventlens.avro_schema import resolve
 from eventlens.plans.avrofiles.conversion import export_as_json, merge_files
 from eventlens.plans.avrofiles.salvage import salvage_files
 from eventlens.schemas import LEFT, record
+from eventlens.sources import avro_headers
 from eventlens.sources.avro_container import DamagedFile
 from eventlens.sources.avro_folder import AvroFolder, scan_as_written, scan_avro
 from eventlens.sources.avro_layout import Layout
@@ -39,6 +40,7 @@ def left_with(extra_type, extra):
 DAMAGED = {
     "symbol": left_with(LEVEL, encode(7, "int")),
     "text": left_with("string", b"\2\xff"),
+    "endless": left_with("string", HUGE + b"abc"),
     "nested": left_with(["null", record("Inner", level=LEVEL)], b"\2" + encode(7, "int")),
     "length": left_with(TEXTS, sized(1, HUGE + b"abc")),
     "count": left_with({"type": "array", "items": "long"}, sized(2**31 - 100, b"\2")),
@@ -53,7 +55,11 @@ SOUND = {
 }
 
 
-def test_a_file_that_the_catalog_calls_damaged_gives_no_rows_to_any_job(spark, tmp_path):
+@pytest.mark.parametrize("small_file_bytes", [0, 1000], ids=["large", "small"])
+def test_a_file_that_the_catalog_calls_damaged_gives_no_rows_to_any_job(
+    spark, tmp_path, monkeypatch, small_file_bytes
+):
+    monkeypatch.setattr(avro_headers, "_SMALL_FILE_BYTES", small_file_bytes)
     pattern, damaged = inbox(tmp_path, **DAMAGED, **SOUND), {f"{name}.avro" for name in DAMAGED}
     files = list_files(spark, pattern)
     assert reasons(AvroFolder(files).rejected).keys() == damaged
@@ -77,7 +83,8 @@ def test_fields_dropped_from_nested_records_are_checked_too(spark, tmp_path):
         return record("Box", items={"type": "map", "values": ["null", "int", item]})
 
     written = box(record("Item", note="string", n="int"))
-    sound = container(written, [{"items": {"k": {"sample.Item": {"note": "é", "n": 2}}, "l": None}}])
+    items = {"k": {"sample.Item": {"note": "é", "n": 2}}, "l": None}
+    sound = container(written, [{"items": items}])
     pattern = inbox(tmp_path, sound=sound, broken=sound.replace("é".encode(), b"\xff\xff"))
     scan = scan_avro(list_files(spark, pattern), box(record("Item", n="long")))
     assert reasons(scan.rejected).keys() == {"broken.avro"}
