@@ -57,6 +57,9 @@ def node_features(nodes: Nodes) -> np.ndarray:
     has_furniture = _below(nodes, marks.in_furniture)[page] > 0
     has_names = _below(nodes, nodes.named_content | nodes.named_furniture)[page] > 0
     percent_linked = np.round(100 * subtree["link_density"])
+    # An article without a title that follows one, or marked text, is often a comment or a teaser.
+    leads = bounds_of((is_text & (marks.certainty > 0)) | beside_title)
+    follows = (nodes.kind == Kind.ARTICLE) & ~subtree["holds_title"] & (leads[:-1] > leads[page])
     columns = [
         *(values[own] for own in _lineage(nodes, number) for values in subtree.values()),
         chars / np.maximum(largest_child[nodes.parent], 1),
@@ -76,6 +79,7 @@ def node_features(nodes: Nodes) -> np.ndarray:
         _below(nodes, own_chars * marks.in_furniture) / some_chars,
         _below(nodes, own_chars * marks.certainty) / some_chars,
         _above(nodes, (nodes.kind == Kind.ARTICLE) * percent_linked),
+        np.where(_above(nodes, follows) > 0, -1, marks.certainty),
     ]
     return np.array(columns, np.float32).T.copy()
 

@@ -21,7 +21,6 @@ _TITLES = {
 }
 # What may enclose each block of an article.
 _BLOCK_BOXES = {"{}": 15, "<div>{}</div>": 4, "<div><div>{}</div></div>": 1}
-_DEEPEST_SECTION = 2
 
 
 def practice_pages(count: int, seed: int) -> list[str]:
@@ -49,20 +48,26 @@ class _Layout:
         return self._with_idle_names(self._random.choices(pages, [17, 2, 1])[0])
 
     def _article(self) -> str:
-        blocks = [self._block() for _ in range(self._random.choice([0, 0, 1, 2, 4, 8, 12]))]
-        box = self._in_one_of(_BLOCK_BOXES, "{}")
-        body = "".join(map(box.format, [f"<p>{self._text(2, 150)}</p>", *blocks]))
-        body = self._random.choices([body, f"<div>{body}</div>", self._text(2, 300)], [14, 5, 1])[0]
-        body += self._some(0.1, self._comments())
+        blocks = [self._block() for _ in range(self._random.choice([0, 0, 1, 2, 4, 8, 16]))]
+        blocks.insert(self._random.choice([0, 0, 1]), f"<p>{self._text(2, 150)}</p>")
+        blocks = list(map(self._in_one_of(_BLOCK_BOXES, "{}").format, blocks))
+        bodies = [blocks, [f"<div>{''.join(blocks)}</div>"], [self._text(2, 300)]]
+        title = self._some(0.85, self._in_one_of(_TITLES, self._text(2, 12)))
+        parts = [title, *self._random.choices(bodies, [14, 5, 1])[0]]
         wrapper = self._random.choice(
             ["<article>{}</article>", "<main>{}</main>", '<div class="post">{}</div>']
         )
-        return wrapper.format(self._some(0.85, self._in_one_of(_TITLES, self._text(2, 12))) + body)
+        return wrapper.format(self._in_sections(parts) + self._some(0.1, self._comments()))
 
-    def _block(self, depth: int = 0) -> str:
-        if depth < _DEEPEST_SECTION and self._random.random() < 0.15:
-            blocks = "".join(self._block(depth + 1) for _ in range(self._random.randint(1, 3)))
-            return f"<section>{self._some(0.7, f'<h2>{self._text(1, 8)}</h2>')}{blocks}</section>"
+    def _in_sections(self, parts: list[str]) -> str:
+        """Any run of an article's parts may be a section, its title and other sections included."""
+        for _ in range(self._random.choice([0, 0, 1, 2, 4, 6])):
+            first, after = sorted(self._random.sample(range(len(parts) + 1), 2))
+            heading = self._some(0.5 if first else 0, f"<h2>{self._text(1, 8)}</h2>")
+            parts[first:after] = [f"<section>{heading}{''.join(parts[first:after])}</section>"]
+        return "".join(parts)
+
+    def _block(self) -> str:
         weights = {
             f"<p>{self._text(1, 150)}</p>": 20,
             f"<p>{self._text(3, 60)} <a>{self._text(1, 5)}</a> {self._text(1, 40)}</p>": 4,

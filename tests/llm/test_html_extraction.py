@@ -100,6 +100,7 @@ def test_the_article_is_told_from_what_heads_wraps_or_interrupts_it(extractor, l
         "<p>{}</p><section><h2>{head}</h2><p>{}</p></section><p>{}</p>",
         "<p>{}</p>" + "<section><h2>{head}</h2><p>{}</p></section>" * 2,
         "<div><p>{}</p></div>" * 3,
+        "<details><summary>{head}</summary><div><p>{}</p></div></details>" * 3,
         "<p>{}</p><h2 id=social-impact>{head}</h2><p>{}</p><h2 id=discussion>{head}</h2><p>{}</p>",
         "<p>{}</p><section id=related-work><h2 class=section-header>{head}</h2><p>{}</section>",
         "<p>{}</p><table><tr class=header><th>{head}<th>b<tr><td>1<td>2</table><p>{}</p>",
