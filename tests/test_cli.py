@@ -40,6 +40,20 @@ def test_a_week_that_has_not_ended_is_left_for_a_later_run(spark, tmp_path, run)
     assert SummaryTable(spark, run("update-summaries")).batch_ids == [0]
 
 
+def test_messages_are_stored_and_expired(spark, tmp_path, run):
+    messages = ({"received_ms": days * DAY_MS} for days in range(5))
+    frame(spark, "job_messages", *messages).write.parquet(f"{tmp_path}/in")
+    log = run("store-messages")
+    main(["expire-messages", "--log", log, "--retention", "1d"])
+    assert_rows(spark.read.parquet(log).select("arrival_day"), [(3,), (4,)])
+
+
+def test_profile_avro(spark, tmp_path, run):
+    write_files(tmp_path, {"in/a.avro": container(LEFT, [{"left_value": n} for n in (3, 3, -1)])})
+    profile = spark.read.parquet(f"{run('profile-avro', source='in/*.avro')}/profile")
+    assert_rows(profile, [("sample.Left", "left_value", "int", 3, 1, 2, -1, 3)])
+
+
 def test_window_sessions_with_a_chosen_grid(spark, tmp_path, run):
     frame(spark, "session_entries", ENTRY).write.parquet(f"{tmp_path}/in")
     output = run("window-sessions", "--duration", "1h", "--period", "45m")

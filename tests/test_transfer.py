@@ -107,8 +107,9 @@ def test_a_detour_through_another_folder_leads_to_the_same_target(spark, tmp_pat
     requests = requests_for(spark, *((f"ftp://s/{source}/*", folder) for source, folder in folders))
     servers = server_with(spark, {"/1/a": b"1", "/2/a": b"2", "/2/b": b"3"})
     write_files(tmp_path / "to", {"out/b": b"0"})
+    log = resume(requests, servers, f"{tmp_path}/to", f"{tmp_path}/log")
     assert_rows(
-        resume(requests, servers, f"{tmp_path}/to", f"{tmp_path}/l").select("target_path", "action"),
+        log.select("target_path", "action"),
         [(f"{folder}/a", "conflict") for _, folder in folders[:3]]
         + [(f"{folder}/b", "replaced") for _, folder in folders[1:3]]
         + [("out/../../to/a", "failed"), ("out/../../to/b", "failed")],
