@@ -3,4 +3,4 @@ SELECT server, source_path, target_path,
             ELSE 'copied' END AS status,
        CASE WHEN NOT conflict THEN octet_length(content) END AS copied_bytes,
        CASE WHEN NOT conflict THEN sha256(content) END AS sha256
-FROM (${requested_files})
+FROM (${planned_copies})

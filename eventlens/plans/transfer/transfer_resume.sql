@@ -4,7 +4,8 @@ WITH actions AS (
                 WHEN file_bytes IS NULL THEN 'copied' WHEN file_bytes = content THEN 'kept'
                 ELSE 'replaced' END AS action,
            if(conflict, file_bytes, coalesce(content, file_bytes)) AS afterwards
-    FROM (${requested_files}) LEFT JOIN target_files USING (target_path)
+    FROM (${planned_copies})
+    LEFT JOIN (SELECT ${resolved_target} AS file, file_bytes FROM target_files) USING (file)
 )
 SELECT target_path, action, octet_length(afterwards) AS final_bytes, sha256(afterwards) AS sha256
 FROM actions

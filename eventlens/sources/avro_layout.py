@@ -3,6 +3,7 @@
 Two kinds of schema need this. If a collection declares its size, Avro steps over it unseen, so a
 corrupted length within it would first be met when memory is reserved for it, and that ends the
 executor. And records that contain themselves have to be cut apart before a column can hold them.
+Small files of other schemas are followed too, which spares them a scan.
 """
 
 from eventlens.avro_recursion import is_link, linked, node_types, true_name

@@ -3,13 +3,14 @@ from hashlib import sha256
 import pytest
 from pyspark import cloudpickle
 
+from eventlens.plans.transfer import queries
 from eventlens.plans.transfer.copying import resume, transfer, transfer_pattern
 from eventlens.plans.transfer.manifest import plan_transfer
 from eventlens.plans.transfer.servers import StoredServers
 from tests.support import fake_ftp
 from tests.support.avro_bytes import read_container
 from tests.support.files import data_files, snapshot, write_files
-from tests.support.tables import assert_rows, frame
+from tests.support.tables import Tables, assert_as_stated, assert_rows, each_query, frame
 
 cloudpickle.register_pickle_by_value(fake_ftp)
 
@@ -115,3 +116,20 @@ def test_a_detour_through_another_folder_leads_to_the_same_target(spark, tmp_pat
         + [("out/../../to/a", "failed"), ("out/../../to/b", "failed")],
     )
     assert snapshot(tmp_path / "to") == {"out/b": b"3"}
+
+
+@each_query(queries.transfer_files, queries.transfer_resume)
+def test_spellings_of_one_target_give_what_sql_states(spark, tmp_path, query):
+    folders = [("1", "out"), ("2", "./out//"), ("2", "else/../out"), ("1", "../../out")]
+    sources = {"/1/a": b"1", "/2/a": b"2", "/2/b": b"3", "/2/c": b"4", "/2/d": None}
+    earlier = {"x/../out/a": b"0", "out//b": b"3", "./out/d": b""}
+    tables = Tables.create(
+        tmp_path,
+        transfer_requests=[
+            {"request_id": n, "input_uri": f"ftp://s/{source}/*", "output_dir": folder}
+            for n, (source, folder) in enumerate(folders)
+        ],
+        remote_files=[dict(server="s", source_path=p, file_bytes=b) for p, b in sources.items()],
+        target_files=[dict(target_path=p, file_bytes=b) for p, b in earlier.items()],
+    )
+    assert_as_stated(spark, tables, query)
