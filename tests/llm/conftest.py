@@ -9,6 +9,7 @@ from tests.llm.corpus import ODD_ROWS
 # Made up for the tests; the columns that a row leaves out are null.
 _ODD_TABLE_ROWS = {
     "documents": [{"doc_id": doc_id, "text": text} for doc_id, text in ODD_ROWS],
+    "embeddings": [{}, {"vec_id": 900, "embedding": []}],
     "labels": [{}, {"quality": 0}, {"doc_id": 907}, {"doc_id": 907, "quality": 1}] * 2,
     "pages": [{}, {"page_id": 900}, {"page_id": 900, "html": ""}, {"html": "<p"}],
 }

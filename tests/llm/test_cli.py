@@ -76,6 +76,16 @@ def test_pages_become_documents(run, corpus, tmp_path):
     assert len(extracted) == pq.read_metadata(f"{corpus}/pages.parquet").num_rows
 
 
+def test_passages_spellings_and_clusters(run, corpus, tmp_path):
+    left = texts_in(tmp_path / run("dedup-passages", "documents", "--min-bytes", "100"))
+    assert left == TEXTS | {1: f"\n{NOTICE}", 2: f" {NOTICE}", 3: "More."}
+    words = pq.read_table(tmp_path / run("group-spellings", "documents", "--min-count", "3"))
+    assert "reserved" in words["root"].to_pylist()
+    options = "--clusters", "3", "--rounds", "1"
+    clustered = pq.read_table(tmp_path / run("cluster", f"{corpus}/embeddings.parquet", *options))
+    assert set(clustered["cluster"].to_pylist()) == {0, 1, 2}
+
+
 def test_an_existing_output_is_refused(run, tmp_path):
     (tmp_path / "dedup-exact").mkdir()
     with pytest.raises(SystemExit, match="exists"):
