@@ -9,6 +9,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.llm.selection import sifted
+from eventlens.sources.scratch import stage
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -39,15 +42,19 @@ def unused_name(stem: str) -> str:
     return f"{stem}_{uuid.uuid4().hex[:8]}"
 
 
-def one_row_per_key(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """For each value in the only column of ``wanted``, one whole row of ``docs`` with that ``key``.
+def kept_rows(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
+    """One whole row of ``docs`` for each ``key``, a struct with the ``doc_id``, that is to stay.
 
-    Of several such rows, the one whose JSON form has the least hash stays, whatever their order.
-    Spark thins them before the shuffle, so a flood of repeated rows does not meet in one task.
+    ``verdicts`` has each row's key and whether it is kept. Only rows with an id that loses some row
+    are shuffled. Of several with one key, that whose JSON form has the least hash stays, whatever
+    their order. Spark thins them before the shuffle, so a flood of them does not meet in one task.
     """
     name, rank = unused_name("key"), unused_name("rank")
-    others = [docs[f"`{column}`"] for column in docs.columns if column != "text"]
+    keyed, verdicts = docs.withColumn(name, key), stage(verdicts.toDF(name, "kept"), "verdicts")
+    contested, sure = sifted(keyed, verdicts.where("NOT kept"), f"{name}.doc_id")
+    others = [F.col(f"`{column}`") for column in docs.columns if column != "text"]
     tie_break = F.xxhash64(text_or_empty(), F.to_json(F.struct(*others)))
     first = F.row_number().over(Window.partitionBy(name).orderBy(tie_break))
-    single = docs.withColumn(name, key).withColumn(rank, first).where(F.col(rank) == 1)
-    return single.join(wanted.toDF(name), name, "left_semi").drop(name, rank)
+    single = contested.withColumn(rank, first).where(F.col(rank) == 1)
+    winners = single.join(verdicts.where("kept").select(name), name, "left_semi")
+    return sure.drop(name).union(winners.drop(name, rank))

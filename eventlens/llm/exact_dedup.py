@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from eventlens.llm.documents import one_row_per_key, text_or_empty
+from eventlens.llm.documents import kept_rows, text_or_empty
 from eventlens.session import shuffle_partitions
 from eventlens.sources.scratch import scratch_path, stage
 
@@ -55,7 +55,8 @@ def exact_duplicates(
 
     Rows with the same ``normalized_text`` form a group, in which exactly one row is kept: that
     with the smallest id, even if the row is repeated. Null and empty texts form one group, and a
-    null id stays only in a group without other ids. An empty table gives no rows.
+    null id stays only in a group without other ids. Texts of any length are compared whole, other
+    columns are ignored, and an empty table gives no rows.
 
     The index is written to ``index_path``, a new folder, or else to scratch space. Fewer
     ``hash_bits`` make the chains longer and never change the result.
@@ -71,9 +72,9 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns unchanged."""
-    kept = exact_duplicates(docs).where("kept").select(F.struct("doc_id", "text_sha256"))
+    verdicts = exact_duplicates(docs).select(F.struct("doc_id", "text_sha256"), "kept")
     key = F.struct("doc_id", F.sha2(normalized_text(), 256).alias("text_sha256"))
-    return one_row_per_key(docs, key, kept)
+    return kept_rows(docs, key, verdicts)
 
 
 def build_directory(entries: DataFrame, bucket_bytes: int) -> Directory:

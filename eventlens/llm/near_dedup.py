@@ -32,7 +32,7 @@ from eventlens.llm.batches import (
     whole_groups,
 )
 from eventlens.llm.chosen_paths import PathSearch
-from eventlens.llm.documents import one_row_per_key, row_key, valid_text
+from eventlens.llm.documents import kept_rows, row_key, valid_text
 from eventlens.llm.selection import perhaps_among
 from eventlens.llm.shingle_sets import N_TOKENS, TOKEN_TYPE, ShingleSets, agreements, roots_of
 from eventlens.operators.graph import connected_components
@@ -66,8 +66,7 @@ def drop_near_duplicates(
     docs: DataFrame, width: int = 5, search: PathSearch = PathSearch(80)
 ) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, once each, with all their columns unchanged."""
-    kept = _judge_rows(docs, width, search).where("kept").select("row")
-    return one_row_per_key(docs, row_key(), kept)
+    return kept_rows(docs, row_key(), _judge_rows(docs, width, search).select("row", "kept"))
 
 
 def _judge_rows(docs: DataFrame, width: int, search: PathSearch) -> DataFrame:

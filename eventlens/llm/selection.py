@@ -26,9 +26,15 @@ def perhaps_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     Each wanted key sets one bit of a bitmap, which lets one in 64 of the others pass. With many
     millions of keys it lets more pass, so a join has to follow in any case.
     """
+    return sifted(rows, wanted, key)[0]
+
+
+def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that are ``perhaps_among`` the wanted ones, and all the others."""
     n_words = min(max(wanted.count(), 1), _BITMAP_WORDS)
     word, bit = F.pmod(F.xxhash64(key), F.lit(n_words)), F.pmod(F.hash(key), F.lit(64))
     flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
     bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(flag).alias("flags"))
     is_set = (word == bitmap["word"]) & (F.bit_get(bitmap["flags"], bit) == 1)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    passing, others = (rows.join(F.broadcast(bitmap), is_set, how) for how in ("semi", "anti"))
+    return passing, others

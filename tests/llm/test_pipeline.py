@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -32,6 +34,18 @@ def test_each_stage_drops_what_was_planted_for_it_and_keeps_clean_documents(spar
     assert len(pieces) == len(ids) == len(set(ids)) and {row.doc_id for row in pieces} == set(ids)
 
 
+def test_the_whole_run_packs_distinct_good_documents_without_gaps(spark, corpus, corpus_texts):
+    pieces, texts = corpus_pipeline.run(spark, corpus).collect(), dict(corpus_texts)
+    kept = [texts[row.doc_id].split() for row in pieces if not row.piece]
+    assert 0.5 * len(texts) < len(kept) == len(set(map(tuple, kept)))
+    assert min(map(len, kept)) >= 50
+    filled = Counter()
+    for row in sorted(pieces, key=lambda row: row.offset):
+        assert row.offset == filled[row.sequence_id]
+        filled[row.sequence_id] += row.length
+    assert max(filled.values()) <= 2048 and len(filled) <= filled.total() // 2048 + 2
+
+
 @pytest.mark.parametrize(
     "query",
     [
