@@ -19,7 +19,7 @@ from eventlens.llm.line_dedup import drop_shared_lines
 from eventlens.llm.lm_scoring import MaskedModel
 from eventlens.llm.near_dedup import drop_near_duplicates
 from eventlens.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
-from eventlens.llm.quality import QualityModel, rule_statistics
+from eventlens.llm.quality import QualityModel, labelled_statistics
 from eventlens.llm.spelling import count_words, group_variants, words_of
 from eventlens.llm.substring_dedup import remove_repeats
 from eventlens.llm.token_files import write_token_files
@@ -58,7 +58,7 @@ def _filter_languages(docs: DataFrame, options: Options) -> DataFrame:
 def _filter_quality(docs: DataFrame, options: Options) -> DataFrame:
     """Drop the documents that are too short, too repetitive or anomalous."""
     docs, labels = spread(docs), docs.sparkSession.read.parquet(options.labels)
-    return QualityModel.fit(rule_statistics(docs), labels).keep_accepted(docs)
+    return QualityModel.fit(labelled_statistics(docs, labels), labels).keep_accepted(docs)
 
 
 def _dedup_exact(docs: DataFrame, options: Options) -> DataFrame:

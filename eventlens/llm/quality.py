@@ -17,7 +17,7 @@ from eventlens.llm.batches import Columns, binary_rows, flat_bytes, measure
 from eventlens.llm.documents import valid_text
 from eventlens.llm.isolation_forest import IsolationForest
 from eventlens.llm.rule_statistics import count_rules
-from eventlens.llm.selection import first_rows
+from eventlens.llm.selection import first_rows, perhaps_among
 from eventlens.operators.keyed import attach
 from eventlens.sources.scratch import stage
 
@@ -43,11 +43,18 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, five counts of ``count_rules``, ``base_failed`` and ``features``.
 
     A null or empty text has counts of zero and fails. Rows are measured whole and one by one,
-    whatever their ids. The result is stored, as it is read for fitting and again for judging.
+    whatever their ids, other columns are ignored, and an empty table gives no rows. The result is
+    stored, as it is read for fitting and again for judging.
     """
     return stage(docs.select("doc_id", _statistics().alias("s")).select("doc_id", "s.*"), "rules")
 
 
+def labelled_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``rule_statistics`` that fitting needs: of the labelled documents, and few others."""
+    ids = labels.select(F.col("doc_id").try_cast(docs.schema["doc_id"].dataType))
+    return rule_statistics(perhaps_among(docs, ids, "doc_id"))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Keeps a document that passes the base rules and scores at most ``threshold``."""

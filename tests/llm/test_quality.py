@@ -3,11 +3,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from eventlens.llm.isolation_forest import IsolationForest
-from eventlens.llm.quality import QualityModel, rule_statistics
+from eventlens.llm.quality import QualityModel, labelled_statistics, rule_statistics
 from eventlens.llm.queries import quality_verdicts
 from eventlens.llm.rule_statistics import count_rules
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows
@@ -60,6 +61,28 @@ def test_the_forest_isolates_outliers_first():
     assert centre < 0.45 < edge < np.quantile(forest.scores(usual), 0.999) < far <= 1
 
 
+def test_the_scores_are_those_of_walking_each_tree_in_plain_python():
+    rows = np.random.default_rng(0).standard_cauchy(size=(300, 3)).round()
+    forest = IsolationForest.grow(rows, n_trees=9, sample_size=20, seed=0)
+
+    def path_length(row, tree, node=0):
+        value = row[forest.feature[tree, node]]
+        if not forest.low[tree, node] <= value <= forest.high[tree, node]:
+            return forest.remaining[tree, node]
+        return 1 + path_length(row, tree, 2 * node + (1 if value < forest.split[tree, node] else 2))
+
+    usual_length = 2 * sum(1 / n for n in range(1, 20)) - 2 * 19 / 20
+    lengths = [sum(path_length(row, tree) for tree in range(9)) / 9 for row in rows]
+    assert forest.scores(rows) == pytest.approx([2 ** (-n / usual_length) for n in lengths])
+
+
+def test_fitting_measures_little_more_than_the_labelled_documents(spark):
+    docs = documents(spark, [(number, "text") for number in range(2000)])
+    labels = tuples(spark, [(number, 1) for number in range(100)], "doc_id int, quality int")
+    measured = {row.doc_id for row in labelled_statistics(docs, labels).collect()}
+    assert measured >= set(range(100)) and len(measured) < 200
+
+
 def test_documents_whose_labels_were_withheld_are_judged_right(spark, samples):
     labels = sample_rows(samples, "labels", "doc_id", "quality", scale="sf0.1")
     statistics = rule_statistics(spark.read.parquet(str(samples / "sf0.1/documents.parquet")))
