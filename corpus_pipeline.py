@@ -1,8 +1,10 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return those documents' own columns, unchanged. Null and empty texts go in the
-first stage, and of repeated rows one is left after the third. An empty table stays empty.
+All but the last return those documents' own columns, unchanged, whatever their names; the last
+ignores all but the id and the text. Null and empty texts go in the first stage, and of repeated
+rows one is left after the third. A long text is judged whole by every stage, and cut into pieces by
+the last. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.llm.exact_dedup import drop_exact_duplicates
 from eventlens.llm.language_id import LanguageIdentifier
 from eventlens.llm.near_dedup import drop_near_duplicates
-from eventlens.llm.quality import QualityModel, rule_statistics
+from eventlens.llm.quality import QualityModel, labelled_statistics
 from eventlens.llm.queries import sequence_layout
 from eventlens.llm.tables import read_corpus_table
 from eventlens.sources.scratch import stage
@@ -26,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, too repetitive, or as anomalous as the documents labelled bad."""
     docs, labels = spread(docs), read_corpus_table(spark, sf_dir, "labels")
-    return QualityModel.fit(rule_statistics(docs), labels).keep_accepted(docs)
+    return QualityModel.fit(labelled_statistics(docs, labels), labels).keep_accepted(docs)
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
