@@ -56,7 +56,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, crowd: int = 1024) ->
     if min_bytes < 1 or crowd < 1:
         raise ValueError("min_bytes and crowd must be positive")
     texts = docs.select(row_key().alias("row"), text_or_empty().cast("binary").alias("content"))
-    covered = union_all(_covered(_pieces(texts, min_bytes), min_bytes, crowd))
+    covered = _covered(_pieces(texts, min_bytes), min_bytes, crowd)
     marked = texts.join(stage(_merged(covered), "spans").hint("shuffle_hash"), "row", "left")
     removed = F.coalesce("removed", F.array())
     cut = marked.select(
@@ -76,21 +76,24 @@ def _pieces(texts: DataFrame, depth: int) -> DataFrame:
     return long_enough.withColumn("start", F.explode(starts)).withColumn("content", piece)
 
 
-def _covered(pieces: DataFrame, depth: int, crowd: int) -> Iterator[DataFrame]:
-    """Tables of ``row``, ``start`` and ``end`` that together cover all repeated windows."""
+def _covered(pieces: DataFrame, depth: int, crowd: int) -> DataFrame:
+    """Spans of ``row``, ``start`` and ``end`` that together cover all repeated windows."""
+    unsorted, copied = [], []
     for width in sorted({-(-depth // 4), -(-depth * 3 // 4), depth}):
         stretches = stage(_shared_stretches(pieces, depth, width), "stretches")
-        yield _sorted_in_tasks(stretches.where(F.col("n_stretches") <= crowd), depth)
+        unsorted.append(stretches.where(F.col("n_stretches") <= crowd))
         crowded = stretches.where(F.col("n_stretches") > crowd)
         if crowded.isEmpty():
-            return
+            break
         first, copies = F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies")
         distinct = stage(aggregate_by(crowded, ["content"], first, copies), "distinct")
-        copied = crowded.join(distinct.where(F.col("copies") > 1), "content", "left_semi")
-        yield copied.select(*_PLACE, (F.col("start") + F.length("content")).alias("end"))
+        twins = crowded.join(distinct.where(F.col("copies") > 1), "content", "left_semi")
+        copied.append(twins.select(*_PLACE, (F.col("start") + F.length("content")).alias("end")))
         pieces = distinct.select("first.*", "content")
-    # Distinct stretches now share an anchor only if they repeat one byte, so there are few.
-    yield _sorted_in_tasks(_shared_stretches(pieces, depth, depth), depth)
+    else:
+        # Distinct stretches now share an anchor only if they repeat one byte, so there are few.
+        unsorted.append(_shared_stretches(pieces, depth, depth))
+    return union_all([_sorted_in_tasks(union_all(unsorted), depth), *copied])
 
 
 def _shared_stretches(pieces: DataFrame, depth: int, width: int) -> DataFrame:
