@@ -48,15 +48,18 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 
 
 class RollingStage:
-    """Stages the successive states of a loop, and removes each once the next is written."""
+    """Stages the successive states of a loop, and removes each once the next is written.
 
-    def __init__(self, label: str) -> None:
-        self._label = label
+    A ``lasting`` state outlives the ``scratch_scope`` in which it is written.
+    """
+
+    def __init__(self, label: str, *, lasting: bool = False) -> None:
+        self._label, self._lasting = label, lasting
         self._remove_previous: Callable[[], object] = lambda: None
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        spark = rows.sparkSession
-        folder, remove = Storage(spark).removable_folder(_scope.get() or application_folder(spark))
+        spark, scope = rows.sparkSession, None if self._lasting else _scope.get()
+        folder, remove = Storage(spark).removable_folder(scope or application_folder(spark))
         staged = _written(rows, f"{folder}/{self._label}")
         self._remove_previous()
         self._remove_previous = remove

@@ -3,27 +3,36 @@
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.avro_schema import Schema, resolve, spark_type
 from eventlens.plans.avrofiles.conversion import scan_wide
 from eventlens.schemas import LEFT_AND_RIGHT
 from eventlens.sources.batch_tables import AppendTable
 from eventlens.sources.listing import FILE_SCHEMA, list_files
-from eventlens.sources.scratch import scratch_scope, stage
+from eventlens.sources.scratch import RollingStage, scratch_scope, stage
 from eventlens.sources.storage import Storage, require_paths
+from eventlens.sources.tables import no_rows
 from eventlens.streaming.base import StreamingJob, each_batch_once
 
+_FOLDER_SCHEMA = "folder string, n_files bigint, names_hash bigint"
+
 
 class FolderWatcher:
     """Turns the files that appear under a pattern into a stream that names each of them once.
 
     Spark's file source would pass over empty and hidden files without a trace. The names are
     kept in the table at ``path``. A file must be complete when it gets a name that fits.
+
+    Each poll sums up the names in every folder by a hash. Only the folders in which that has
+    changed since the poll before are compared with the table, name by name.
     """
 
     def __init__(self, spark: SparkSession, pattern: str, path: str) -> None:
         require_paths(pattern=pattern, path=path)
         self._spark, self._pattern, self._path = spark, pattern, path
+        self._announced = no_rows(spark, _FOLDER_SCHEMA)
+        self._remember = RollingStage("folders", lasting=True)
         Storage(spark).make_folder(path)
 
     def arrivals(self) -> DataFrame:
@@ -32,12 +41,26 @@ class FolderWatcher:
 
     def poll(self) -> None:
         """List the folder on the cluster and announce the files that are new."""
-        known = self._spark.read.schema(FILE_SCHEMA).parquet(self._path)
         with scratch_scope(self._spark):
-            new = list_files(self._spark, self._pattern).join(known, "file_path", "left_anti")
-            arrived = stage(new.hint("rebalance"), "arrived")
-            if not arrived.isEmpty():
-                arrived.write.mode("append").parquet(self._path)
+            files = _with_folder(list_files(self._spark, self._pattern))
+            names_hash = F.bit_xor(F.xxhash64("file_path")).alias("names_hash")
+            folders = files.groupBy("folder").agg(F.count("*").alias("n_files"), names_hash)
+            changed = stage(folders.join(self._announced, folders.columns, "left_anti"), "changed")
+            after_slash = F.concat("folder", F.lit(chr(ord("/") + 1)))
+            first, beyond = changed.agg(F.min("folder"), F.max(after_slash)).first()
+            if first is not None:
+                self._announce(files, changed, first, beyond)
+                self._announced = self._remember(folders)
+
+    def _announce(self, files: DataFrame, changed: DataFrame, first: str, beyond: str) -> None:
+        """The bounds of the changed folders' paths let Parquet skip the names of earlier days."""
+        known = self._spark.read.schema(FILE_SCHEMA).parquet(self._path)
+        nearby = _with_folder(known.where(F.col("file_path").between(first, beyond)))
+        listed, nearby = (rows.join(changed, "folder", "left_semi") for rows in (files, nearby))
+        new = listed.join(nearby, "file_path", "left_anti").select(known.columns)
+        arrived = stage(new.orderBy("file_path"), "arrived")
+        if not arrived.isEmpty():
+            arrived.write.mode("append").parquet(self._path)
 
 
 class AvroMerger(StreamingJob):
@@ -67,3 +90,7 @@ class AvroMerger(StreamingJob):
             records, rejected = scan_wide(files, self._wide)
             self._rejected.append(rejected, batch_id)
             self._records.append(records, batch_id)
+
+
+def _with_folder(files: DataFrame) -> DataFrame:
+    return files.withColumn("folder", F.regexp_extract("file_path", "(?s)(.*)/", 1))

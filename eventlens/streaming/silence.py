@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import HOUR_MS
-from eventlens.operators.keyed import KEY_HASH, union_all, with_key_hash
+from eventlens.operators.keyed import KEY_HASH, aggregate_by, union_all, with_key_hash
 from eventlens.plans.joblogs.messages import has_job, is_final
-from eventlens.sources.batch_tables import AppendTable, KeyedTable
-from eventlens.sources.scratch import cached
+from eventlens.sources.batch_tables import AppendTable
 from eventlens.streaming.base import StreamingJob, each_batch_once
 from eventlens.streaming.clock import interval, with_clock
 
 _ALERT_SCHEMA = "job_id string, silent_since_ms bigint, alert_ms bigint, alert_no bigint"
-_TALLY_SCHEMA = "job_id string, n_silences bigint, finished boolean"
+_SINCE = "silent_since_ms"
 
 
 class SilenceAlerts(StreamingJob):
     """Appends an alert as soon as the clock of arrivals passes a job's last message by too much.
 
     A session window per job closes at just that moment, without a further message of the job.
-    Every closed window is a silence, and those before the job has finished are the alerts. A
-    stored tally per job carries their number and the finish from batch to batch.
+    One query appends every closed window to the folder ``silences``. A second follows that folder
+    and keeps each job's number of silences and its finish in the state store, so the cost of a
+    batch does not grow with the jobs of the past. The silences before the finish are the alerts.
     """
 
     waits_for_watermark = True
@@ -36,52 +36,50 @@ class SilenceAlerts(StreamingJob):
         super().__init__(spark, path)
         self._patience_ms = patience_ms
         self._alerts = AppendTable(spark, f"{path}/alerts", _ALERT_SCHEMA)
-        self._tallies = KeyedTable(spark, f"{path}/tallies", _TALLY_SCHEMA, ["job_id"])
 
     def start(self, rows: DataFrame) -> Self:
         """Begin to watch a stream of messages that come in the order of ``received_ms``."""
+        silences = self._silences(rows)
+        self._append_to("silences", silences)
+        closed = self.spark.readStream.schema(silences.schema).parquet(f"{self.path}/silences")
+        writer = each_batch_once(_with_tallies(closed.where(has_job())), self._alerts, self._alert)
+        return self._run("alerts", writer.outputMode("update"))
+
+    def read(self) -> DataFrame:
+        """The alerts, numbered from 1 per job; ``alert_ms`` is the deadline that was missed."""
+        return self._alerts.read()
+
+    def _silences(self, messages: DataFrame) -> DataFrame:
         # With half a millisecond more, a message right at the deadline is still in time, and the
         # clock has to be past the deadline. Messages without a job only move the clock.
         gap = f"{interval(self._patience_ms)} 500 microseconds"
 
         # The state store is sorted by key. Without the hash, a search for a new id would have to
         # step over the traces of all older jobs.
-        silences = (
-            with_clock(with_key_hash(rows, ["job_id"]), "received_ms", "heard_at", delay_ms=0)
-            .groupBy(F.session_window("heard_at", gap), KEY_HASH, "job_id")
-            .agg(
-                F.max("received_ms").alias("silent_since_ms"),
-                F.max(is_final("workflow_status")).alias("finished"),
-            )
-            .select("job_id", "silent_since_ms", F.lit(1).alias("n_silences"), "finished")
+        heard = with_clock(with_key_hash(messages, ["job_id"]), "received_ms", "heard_at", 0)
+        windows = heard.groupBy(F.session_window("heard_at", gap), KEY_HASH, "job_id").agg(
+            F.max("received_ms").alias(_SINCE), F.max(is_final("workflow_status")).alias("finished")
         )
-        return self._run("silences", each_batch_once(silences, self._tallies, self._store))
+        return windows.select("job_id", _SINCE, "finished")
+
+    def _alert(self, batch: DataFrame, batch_id: int) -> None:
+        """Count back from each job's tally; a job has one silence per ``patience_ms`` at most."""
+        since = F.col(_SINCE)
+        backwards = Window.partitionBy("job_id").orderBy(since.desc_nulls_first())
+        n_later = F.count(since).over(backwards) - 1
+        numbered = batch.select(
+            "job_id",
+            since,
+            (since + self._patience_ms).alias("alert_ms"),
+            (F.max("n_silences").over(backwards) - n_later).alias("alert_no"),
+            (F.max("finished_ms").over(backwards) <= since).eqNullSafe(True).alias("finished"),
+        )
+        alerts = numbered.where(since.isNotNull() & ~F.col("finished")).drop("finished")
+        self._alerts.append(alerts, batch_id)
 
-    def read(self) -> DataFrame:
-        """The alerts, numbered from 1 per job; ``alert_ms`` is the deadline that was missed."""
-        return self._alerts.read()
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.where(has_job())) as silences, cached(self._counted(silences)) as counted:
-            alerts = counted.where(~F.col("finished")).select(
-                "job_id",
-                "silent_since_ms",
-                (F.col("silent_since_ms") + self._patience_ms).alias("alert_ms"),
-                F.col("n_silences").alias("alert_no"),
-            )
-            tallies = counted.groupBy("job_id").agg(
-                F.max("n_silences").alias("n_silences"), F.max("finished").alias("finished")
-            )
-            self._alerts.append(alerts, batch_id)
-            self._tallies.upsert(tallies, batch_id)
-
-    def _counted(self, silences: DataFrame) -> DataFrame:
-        """Each silence with its job's tally so far; a job has one per ``patience_ms`` at most."""
-        in_order = Window.partitionBy("job_id").orderBy(F.asc_nulls_first("silent_since_ms"))
-        so_far = {
-            "n_silences": F.sum("n_silences").over(in_order),
-            "finished": F.max("finished").over(in_order),
-        }
-        tallies = self._tallies.read().join(silences, "job_id", "left_semi")
-        continued = union_all([silences, tallies]).withColumns(so_far)
-        return continued.where(F.col("silent_since_ms").isNotNull())
+def _with_tallies(silences: DataFrame) -> DataFrame:
+    """A batch's silences, and a row for each of their jobs that sums up all its silences so far."""
+    finished_ms = F.min(F.when(F.col("finished"), F.col(_SINCE))).alias("finished_ms")
+    tallies = aggregate_by(silences, ["job_id"], F.count("*").alias("n_silences"), finished_ms)
+    return union_all([silences, tallies])

@@ -133,6 +133,19 @@ def test_an_alert_comes_once_the_clock_is_past_the_deadline(spark, tmp_path):
     )
 
 
+def test_alerts_are_numbered_and_ended_by_the_state_store_across_restarts(spark, tmp_path):
+    def heard(hour, **content):
+        return at(hour * HOUR_MS, job_id="j", **content)
+
+    stream = Restarted(spark, tmp_path, "job_messages", SilenceAlerts)
+    stream.send(heard(0), heard(2), heard(4))
+    stream.send(heard(6), heard(8, workflow_status="SUCCEEDED"), heard(10))
+    alerts = stream.send(heard(12), at(DAY_MS))
+    assert_rows(alerts, [("j", 2 * n * HOUR_MS, (2 * n + 1) * HOUR_MS, n + 1) for n in range(4)])
+    stored = {folder.name for folder in (tmp_path / "job").iterdir()}
+    assert stored == {"alerts", "silences", "checkpoints"}
+
+
 def test_sessions_of_a_window_come_once_after_it_closes(spark, tmp_path):
     def make_job(session, path):
         return WindowedSessions(session, path, TWO_HOURS_HOURLY)
@@ -233,3 +246,27 @@ def test_each_landed_avro_file_counts_once(spark, tmp_path):
     job = land({"b.avro": sound})
     assert_rows(job.read().select("left.*", "right.*"), [(1, -1)] * 2)
     assert_rows(job.rejected().select("reason"), [("empty file",)])
+
+
+def test_a_watcher_compares_only_the_folders_whose_names_have_changed(spark, tmp_path, monkeypatch):
+    def announce(self, files, changed, *bounds):
+        compared.append(sorted(row.folder.rpartition("/")[2] for row in changed.collect()))
+        original(self, files, changed, *bounds)
+
+    def poll(*names):
+        write_files(tmp_path / "in", dict.fromkeys(names, b""))
+        watcher.poll()
+
+    compared, original = [], FolderWatcher._announce
+    monkeypatch.setattr(FolderWatcher, "_announce", announce)
+    watcher = FolderWatcher(spark, f"{tmp_path}/in/*/*", f"{tmp_path}/arrivals")
+    poll()
+    poll("1/a", "1-b/a", "2/a")
+    poll()
+    (tmp_path / "in/2/a").unlink()
+    poll("2/b")
+    poll("1/b", "1-b/b", "2/a")
+    assert compared == [["1", "1-b", "2"], ["2"], ["1", "1-b", "2"]]
+    names = ["1/a", "1/b", "1-b/a", "1-b/b", "2/a", "2/b"]
+    announced = spark.read.parquet(f"{tmp_path}/arrivals").select("file_path")
+    assert_rows(announced, [(f"file:{tmp_path}/in/{name}",) for name in names])
