@@ -6,8 +6,10 @@ intervals, and to move them from one cluster's sum to another's. A round shuffle
 of those sums, and keeps nothing per vector, so a lost task is simply run again.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 from typing import Self
 
 import numpy as np
@@ -21,11 +23,13 @@ from eventlens.sources.scratch import stage
 from eventlens.sources.tables import from_rows, no_rows
 
 _LONG_LIMIT = 2**63
-_QUANTILE_ACCURACY = 1000
+_QUANTILE_ACCURACY = 5000
+_RANKS_PER_BATCH = 128
 # Bounds the product of a chunk's bytes of approximations and the number of centroids.
 _CHUNK_WORK = 2**21
 _WIDE = "decimal(38,0)"
-_INDEXED = "vec_id bigint, cells binary, vector array<bigint>"
+_INDEXED = "vec_id bigint, cells binary, vector binary"
+_RANKED = "dimension int, low bigint, high bigint, ranked array<bigint>"
 _ASSIGNED = "vec_id bigint, cluster int, distance bigint"
 
 
@@ -35,40 +39,40 @@ def fixed_point(embeddings: DataFrame, dimensions: int, scale: int = 1024) -> Da
     An embedding is left out if it is null, has another length, or has a component that is null,
     not finite, or beyond 64 bits once scaled. Repeated rows all stay; other columns are ignored.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    fits = F.forall(scaled, lambda x: (x >= -float(_LONG_LIMIT)) & (x < float(_LONG_LIMIT)))
-    usable = embeddings.where((F.size("embedding") == dimensions) & fits)
-    vector = F.transform(scaled, lambda x: F.floor(x)).alias("vector")
+    components = F.col("embedding").cast("array<double>")
+    # This is null if some component is, and no comparison below would notice that.
+    all_numbers = ~F.array_contains(components, math.nan)
+    least, greatest = F.array_min(components) * scale, F.array_max(components) * scale
+    fits = (least >= -float(_LONG_LIMIT)) & (greatest < float(_LONG_LIMIT))
+    usable = embeddings.where((F.size("embedding") == dimensions) & all_numbers & fits)
+    vector = F.transform(components, lambda x: F.floor(x * scale)).alias("vector")
     return usable.select(F.col("vec_id").cast("long"), vector)
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A stored table of ``vec_id``, ``cells`` and ``vector``; without vectors it has no grid."""
+    """A stored table of ``vec_id``, ``cells`` and packed ``vector``; if empty, it has no grid."""
 
     rows: DataFrame
     grid: CellGrid | None
 
     @classmethod
     def build(cls, vectors: DataFrame, bits: int = 6) -> Self:
-        """Approximate ``fixed_point`` vectors by cells that hold about equally many of them all.
+        """Approximate ``fixed_point`` vectors by cells that are narrow where many of them lie.
 
         More ``bits`` leave fewer vectors to be fetched, and change no result.
         """
         if not 1 <= bits <= 8:
             raise ValueError("bits must be from 1 to 8")
-        shares = [cell / 2**bits for cell in range(1, 2**bits)]
-        inner = F.percentile_approx("value", shares, _QUANTILE_ACCURACY)
-        values = vectors.select(F.posexplode("vector").alias("dimension", "value"))
-        ranges = values.groupBy("dimension").agg(F.min("value"), inner, F.max("value")).collect()
-        if not ranges:
+        if not (marks := _marks(vectors, 2**bits)):
             return cls(no_rows(vectors.sparkSession, _INDEXED), None)
-        grid = CellGrid.of([sorted([low, *marks, high]) for _, low, marks, high in sorted(ranges)])
+        grid = CellGrid.of(marks)
 
         def approximate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for rows in batches:
-                cells = grid.approximate(grid.matrix(rows["vector"]))
-                yield {"vec_id": rows["vec_id"], "cells": cells, "vector": rows["vector"]}
+            for rows in filter(len, batches):
+                matrix = _matrix(rows["vector"])
+                cells = grid.approximate(matrix)
+                yield {"vec_id": rows["vec_id"], "cells": cells, "vector": grid.pack(matrix)}
 
         indexed = map_batches(vectors.select("vec_id", "vector"), approximate, _INDEXED)
         return cls(stage(indexed, "approximations"), grid)
@@ -95,7 +99,8 @@ class Clustering:
             raise ValueError("k must be positive, and rounds must not be negative")
         lot = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
         drawn = index.rows.orderBy(lot.asc_nulls_last(), "vector").limit(k).collect()
-        centroids, earlier, n_fetched = [row.vector for row in drawn], None, []
+        centroids = [index.grid.unpack(pa.array([row.vector]))[0].tolist() for row in drawn]
+        earlier, n_fetched = None, []
         totals = np.array([[0, *(0 for _ in centroid)] for centroid in centroids], object)
         while centroids and centroids != earlier and len(n_fetched) < rounds:
             changes = _changes(index, earlier, centroids).collect()
@@ -119,7 +124,7 @@ class Clustering:
 
         def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for rows in row_chunks(batches, "cells", limit):
-                vectors = grid.matrix(rows["vector"])
+                vectors = grid.unpack(rows["vector"])
                 cluster = shared.value.nearest(grid.cells(rows["cells"]), vectors)
                 distance = shared.value.distances(vectors, cluster)
                 distance = pa.array(distance, pa.int64(), mask=distance >= _LONG_LIMIT)
@@ -142,6 +147,40 @@ class Clustering:
         return described.withColumn("inertia", F.col("inertia").try_cast("long"))
 
 
+def _marks(vectors: DataFrame, n_cells: int) -> list[list[int]]:
+    """Per dimension: its least value, the quantiles between its cells, and its greatest value.
+
+    A vector's cell is narrowest on average if the marks are as dense as the square root of the
+    values' density; the shares are those that achieve this for a bell curve. Tasks sort all values
+    batch by batch and pass on evenly spaced ranks, from which Spark takes the quantiles.
+    """
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in filter(len, batches):
+            ordered = np.sort(_matrix(rows["vector"]).T)
+            step = math.ceil(len(rows) / _RANKS_PER_BATCH)
+            # Batches begin at different ranks, so that together they leave no gaps.
+            first = ordered.sum() % step
+            yield {
+                "dimension": np.arange(len(ordered)),
+                "low": ordered[:, 0],
+                "high": ordered[:, -1],
+                "ranked": ordered[:, first::step].tolist(),
+            }
+
+    bell, root = NormalDist(), NormalDist(sigma=math.sqrt(2))
+    shares = [bell.cdf(root.inv_cdf(cell / n_cells)) for cell in range(1, n_cells)]
+    inner = F.percentile_approx("value", shares, _QUANTILE_ACCURACY)
+    ranks = map_batches(vectors.select("vector"), rank, _RANKED)
+    values = ranks.withColumn("value", F.explode("ranked"))
+    ranges = values.groupBy("dimension").agg(F.min("low"), inner, F.max("high")).collect()
+    return [sorted([low, *marks, high]) for _, low, marks, high in sorted(ranges)]
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
 def _changes(
     index: VectorIndex, earlier: list[list[int]] | None, centroids: list[list[int]]
 ) -> DataFrame:
@@ -159,7 +198,7 @@ def _changes(
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         changes, n_fetched = np.zeros((k, len(grid.marks) + 1), object), np.zeros(k, np.int64)
         for rows in row_chunks(batches, "cells", limit):
-            cells, vectors = grid.cells(rows["cells"]), grid.matrix(rows["vector"])
+            cells, vectors = grid.cells(rows["cells"]), grid.unpack(rows["vector"])
             clusters = {sign: each.nearest(cells, vectors) for sign, each in shared.value.items()}
             moved = np.zeros(changes.shape, vectors.dtype)
             for sign, cluster in clusters.items():

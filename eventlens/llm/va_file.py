@@ -33,9 +33,14 @@ class CellGrid:
         """The size of one dimension's approximation."""
         return (self.marks.shape[1] - 2).bit_length()
 
-    def matrix(self, vectors: pa.Array) -> np.ndarray:
-        """Lists of integers as rows, in a type that holds their distances."""
-        return vectors.flatten().to_numpy().reshape(-1, len(self.marks)).astype(self.marks.dtype)
+    def pack(self, vectors: np.ndarray) -> pa.Array:
+        """Each row of 64-bit integers in full, as few bytes that sort as the rows do."""
+        return binary_rows((vectors - self._lows).astype(self._component))
+
+    def unpack(self, packed: pa.Array) -> np.ndarray:
+        """The inverse of ``pack``, in a type that holds the distances."""
+        steps = flat_bytes(packed)[0].view(self._component).reshape(-1, len(self.marks))
+        return (steps.astype(np.int64) + self._lows).astype(self.marks.dtype, copy=False)
 
     def approximate(self, vectors: np.ndarray) -> pa.Array:
         """The packed cell numbers of each row, one bit of all dimensions after the other."""
@@ -44,11 +49,20 @@ class CellGrid:
         return binary_rows(np.packbits(np.hstack(planes), axis=1))
 
     def cells(self, approximations: pa.Array) -> np.ndarray:
-        """The inverse of the packing, with a row per dimension and a column per vector."""
+        """The inverse of ``approximate``, with a row per dimension and a column per vector."""
         n_bits = self.bits * len(self.marks)
         packed = flat_bytes(approximations)[0].reshape(-1, -(-n_bits // 8))
         planes = np.hsplit(np.unpackbits(packed, axis=1, count=n_bits), self.bits)
-        return sum(plane << bit for bit, plane in enumerate(planes)).T
+        return sum(plane * np.uint8(2**bit) for bit, plane in enumerate(planes)).T.copy()
+
+    @property
+    def _lows(self) -> np.ndarray:
+        return self.marks[:, 0].astype(np.int64)
+
+    @property
+    def _component(self) -> np.dtype:
+        reach = int((self.marks[:, -1] - self.marks[:, 0]).max())
+        return np.min_scalar_type(reach).newbyteorder(">")
 
 
 @dataclass(frozen=True)
@@ -68,6 +82,8 @@ class DistanceTables:
         centroids = np.array(points, grid.marks.dtype)
         marks, mean = grid.marks[:, :, None], centroids.sum(axis=0) // len(centroids)
         at_marks = (marks - centroids.T[:, None]) ** 2 - (marks - mean[:, None, None]) ** 2
+        if abs(at_marks).max(axis=(1, 2)).sum() < 2**31:
+            at_marks = at_marks.astype(np.int32)
         return cls(centroids, np.sort(np.stack([at_marks[:, :-1], at_marks[:, 1:]], 2), axis=2))
 
     def candidates(self, cells: np.ndarray) -> np.ndarray:

@@ -76,6 +76,26 @@ def test_the_intervals_never_rule_out_the_nearest_centroid(seed, bits, reach):
     assert tables.nearest(cells, matrix).tolist() == [nearest(v, vectors[:6])[1] for v in vectors]
 
 
+@given(st.integers(0, 2**32), st.sampled_from([1, 2, 4, 8]))
+@settings(deadline=None)
+def test_packed_vectors_are_short_and_keep_their_values_and_their_order(seed, n_bytes):
+    reach = 2 ** (8 * n_bytes - 1)
+    vectors = np.random.default_rng(seed).integers(-reach, reach, (20, 3))
+    vectors[:2, 0] = -reach, reach - 1
+    grid = CellGrid.of(np.sort(vectors, axis=0)[[0, 9, -1]].T.tolist())
+    packed = grid.pack(vectors)
+    assert {len(each) for each in packed.to_pylist()} == {3 * n_bytes}
+    assert grid.unpack(packed.sort()).tolist() == sorted(vectors.tolist())
+
+
+def test_a_far_outlier_does_not_widen_the_cells_of_the_other_vectors(spark):
+    rng = random.Random(2)
+    rows = [(n, [rng.gauss(0, 1)]) for n in range(20_000)] + [(-1, [2.0**18])]
+    (marks,) = VectorIndex.build(fixed_point(embeddings(spark, rows), dimensions=1)).grid.marks
+    assert marks[-1] == 2**28
+    assert np.diff(marks)[8:-8].max() < 1024 / 4
+
+
 def test_the_query_equals_brute_force_on_the_sample_and_odd_rows(spark, samples, tmp_path):
     rows = sample_rows(samples, "embeddings", "vec_id", "embedding")
     rows += [(None, rows[0][1]), rows[1], (rows[2][0], [-0.5] * 64), (-1, [0.0] * 64)]
