@@ -30,7 +30,7 @@ from eventlens.avro_schema import Schema, is_recursive, resolve, spark_type, to_
 from eventlens.functions.avro_values import has_broken_text
 from eventlens.functions.paths import scanned_path
 from eventlens.operators.keyed import union_all
-from eventlens.session import run_concurrently, settings
+from eventlens.session import run_concurrently, settings, size_setting
 from eventlens.sources.avro_container import SYNC_BYTES, open_container, write_container
 from eventlens.sources.avro_headers import ReaderChoice, byte_ranges, header_schema
 from eventlens.sources.avro_layout import Layout
@@ -45,8 +45,11 @@ Presenter = Callable[[Column, Schema], list[Column]]
 
 _NO_FIELDS = {"type": "record", "name": "eventlens.Skipped", "fields": []}
 _LITERAL_PATHS = {"__globPaths__": "false"}
-_SPLIT_SIZE_SETTINGS = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+_SPLIT_SIZE, _OPEN_COST = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+_LEAST_TASKS = "spark.sql.files.minPartitionNum"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Opening a file on an object store takes roughly as long as decoding so many bytes of it.
+_OPEN_BYTES = 2**20
 _PART = "file_path string, version string, lengths string, read_path string, n_records bigint"
 _SCAN_ERRORS = Py4JJavaError, PySparkException, RecursionError
 # What a file can cause, unlike a lost executor or a full disk.
@@ -70,6 +73,7 @@ class Source(NamedTuple):
 class _Version(NamedTuple):
     text: str
     n_records: int
+    weight: int
     needs_copy: bool
     is_risky: bool
 
@@ -80,18 +84,20 @@ class Decoder:
     def __init__(self, files: DataFrame, split_bytes: int) -> None:
         self._spark = files.sparkSession
         files = files.withColumn("version", F.md5("schema_json"))
-        totals = F.sum("n_records"), F.max("needs_copy"), F.max(F.col("lengths") == "unchecked")
-        versions = [_Version(*v) for v in files.groupBy("schema_json").agg(*totals).collect()]
-        self.schema_texts = {md5(v.text.encode()).hexdigest(): v.text for v in versions}
-        self._n_records = sum(version.n_records for version in versions)
-        self._is_risky = any(version.is_risky for version in versions)
-
         filled, self._copies = files.where(F.col("n_records") > 0), None
         in_place = filled.where(~F.col("needs_copy")).withColumn("read_path", F.col("file_path"))
         self._parts = in_place.select(StructType.fromDDL(_PART).names)
+        look_ups = partial(_versions, files), partial(_sources, self._parts)
+        versions, self._sources = run_concurrently(self._spark, look_ups)
+
+        self.schema_texts = {md5(v.text.encode()).hexdigest(): v.text for v in versions}
+        self._n_records = sum(version.n_records for version in versions)
+        self._weight = sum(version.weight for version in versions)
+        self._is_risky = any(version.is_risky for version in versions)
         if any(version.needs_copy for version in versions):
             self._copies = _readable_copies(byte_ranges(filled.where("needs_copy"), split_bytes))
             self._parts = self._parts.union(self._copies)
+            self._sources = sorted(self._sources + _sources(self._copies))
 
     def decode(
         self, choose_reader: ReaderChoice, present: Presenter | None
@@ -109,7 +115,7 @@ class Decoder:
             return stage(rows if present else _counted(rows), "decoded")
 
         nothing = no_rows(self._spark, "file_path string, n_rows bigint")
-        with _listing_on_each_core(self._spark):
+        with self._splitting_alike():
             sources, failed = self._safe_sources(), []
             try:
                 parts = [good_rows(sources, tolerant=False)] if sources else []
@@ -126,13 +132,24 @@ class Decoder:
     def scan(self, files: DataFrame, schema: Schema) -> DataFrame:
         """The ``file_path`` and ``row`` of each record of some sound files, read as ``schema``."""
         sources = _sources(self._parts.join(files, "file_path", "left_semi"))
-        with _setting_lock, _listing_on_each_core(self._spark):
+        with _setting_lock, self._splitting_alike():
             return self._scan(sources, schema, tolerant=False)
 
+    def _splitting_alike(self) -> AbstractContextManager[None]:
+        """Make all scans cut a file at the same places, whichever files they read beside it.
+
+        Each core gets a share of the files to look up and to read. Spark would otherwise look up
+        each path in a task of its own.
+        """
+        cores = self._spark.sparkContext.defaultParallelism
+        share = min(self._weight // cores + _OPEN_BYTES, size_setting(self._spark, _SPLIT_SIZE))
+        sizes = {_SPLIT_SIZE: str(share), _OPEN_COST: str(_OPEN_BYTES)}
+        return settings(self._spark, sizes | {_LEAST_TASKS: "1", _LISTING_TASKS: str(cores)})
+
     def _safe_sources(self) -> list[Source]:
         """All but the files in which Avro cannot step over every declared record."""
         if not self._is_risky:
-            return _sources(self._parts)
+            return self._sources
         risky = self._parts.where(F.col("lengths") == "unchecked")
         skipped = self._scan(_sources(risky), _NO_FIELDS, tolerant=True)
         unsafe = self._incomplete(risky, skipped.withColumn("n_rows", F.lit(1)))
@@ -184,7 +201,7 @@ class Decoder:
         (largest,) = probes.agg(F.max("size")).first()
         if not largest:
             return []
-        with settings(spark, dict.fromkeys(_SPLIT_SIZE_SETTINGS, str(largest))):
+        with settings(spark, dict.fromkeys([_SPLIT_SIZE, _OPEN_COST], str(largest))):
             paths = [source.path for source in _sources(probes)]
             rows = _scan_paths(spark, paths, _NO_FIELDS, tolerant=True).join(probes, "read_path")
             return [stage(self._incomplete(probes, rows.withColumn("n_rows", F.lit(1))), "surplus")]
@@ -216,9 +233,14 @@ def _raise_unless_due_to_a_file(error: Exception) -> None:
         raise error
 
 
-def _listing_on_each_core(spark: SparkSession) -> AbstractContextManager[None]:
-    """Spark would otherwise look up each path of a scan in a task of its own."""
-    return settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
+def _versions(files: DataFrame) -> list[_Version]:
+    totals = files.groupBy("schema_json").agg(
+        F.sum("n_records"),
+        F.sum(F.col("size_bytes") + _OPEN_BYTES),
+        F.max("needs_copy"),
+        F.max(F.col("lengths") == "unchecked"),
+    )
+    return [_Version(*row) for row in totals.collect()]
 
 
 def _sources(parts: DataFrame) -> list[Source]:

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from eventlens import session
 from eventlens.avro_schema import resolve
 from eventlens.plans.avrofiles.conversion import export_as_json, merge_files
 from eventlens.plans.avrofiles.salvage import salvage_files
@@ -72,6 +73,25 @@ def test_a_file_that_the_catalog_calls_damaged_gives_no_rows_to_any_job(
     )
 
 
+@pytest.mark.parametrize(("setting", "size"), [("openCostInBytes", 1), ("maxPartitionBytes", 2040)])
+def test_surplus_bytes_that_end_a_split_are_found_beside_a_larger_file(
+    spark, tmp_path, setting, size
+):
+    sound = block(1000, b"\2" * 1000)
+    surplus = header(LEFT) + sound + block(999, b"\2" * 1000) + sound * 6
+    larger = header(record("Other", n="int")) + sound * 80
+    files = list_files(spark, inbox(tmp_path, surplus=surplus, larger=larger))
+    with session.settings(spark, {f"spark.sql.files.{setting}": str(size)}):
+        assert reasons(AvroFolder(files).rejected).keys() == {"surplus.avro"}
+
+
+def test_many_small_files_are_decoded_by_about_one_task_a_core(spark, tmp_path):
+    files = list_files(spark, inbox(tmp_path, **{f"n{n}": lefts(n) for n in range(300)}))
+    records = scan_avro(files, LEFT).records
+    assert records.count() == 300
+    assert len(records.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
+
+
 def test_a_salvage_reports_garbage_without_records_and_a_corrupted_length(spark, tmp_path):
     pattern = inbox(tmp_path, garbage=DAMAGED["garbage"], length=DAMAGED["length"])
     report = salvage_files(spark, pattern, f"{tmp_path}/out").drop("file_path")
