@@ -37,7 +37,7 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     if not any(name.startswith("day_start_ms=") for name in Storage(spark).names(folder)):
         return no_rows(spark, schema)
     scan = spark.read.schema(schema).text(folder, lineSep="\n")
-    return with_leading_marks(scan, "raw_line").select("day_start_ms", "raw_line")
+    return with_leading_marks(scan, folder, "raw_line").select("day_start_ms", "raw_line")
 
 
 class MessageArchive:

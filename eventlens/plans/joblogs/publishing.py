@@ -24,7 +24,8 @@ def summarize_log_files(
     lines. Without ``permissive``, a malformed line fails the job before the output is touched.
     """
     require_paths(input_path=input_path, output_path=output_path)
-    lines = with_leading_marks(spark.read.schema("raw_line string").text(input_path), "raw_line")
+    scan = spark.read.schema("raw_line string").text(input_path)
+    lines = with_leading_marks(scan, input_path, "raw_line")
     reduced = stage(_states_and_malformed(parse_lines(lines, permissive=permissive)), "states")
     malformed = reduced.where(~has_job()).select(F.inline(F.array_repeat("line", "copies")))
     write_parquet(malformed, f"{output_path}/quarantine")

@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 from eventlens.functions.paths import scanned_path
 from eventlens.sources.file_access import open_decompressed
 from eventlens.sources.scratch import stage
-from eventlens.sources.tables import from_rows
 from eventlens.sources.tasks import Row, map_rows
 
 _MARK = "\ufeff"
 
 
-def with_leading_marks(scan: DataFrame, line: str) -> DataFrame:
-    """A scan of text files with each ``line`` as it is stored, and with its ``file_path``."""
+def with_leading_marks(scan: DataFrame, path: str, line: str) -> DataFrame:
+    """A scan of the text files at ``path``, with each ``line`` as stored and its ``file_path``.
+
+    Tasks learn the names of the files from a second scan that reads none of their content.
+    """
     lines, place = scan.select("*", "_metadata.file_path"), ["file_path", line]
-    paths = [{"file_path": path} for path in scan.inputFiles()]
-    files = from_rows(scan.sparkSession, paths, "file_path string")
-    files = files.select(scanned_path(F.col("file_path")).alias("path"))
+    files = scan.sparkSession.read.format("binaryFile").load(path)
+    files = files.select(scanned_path(F.col("_metadata.file_path")).alias("path"))
     first_lines = map_rows(files, _marked_first_lines, "path string, first_line binary")
     if first_lines.isEmpty():
         return lines
