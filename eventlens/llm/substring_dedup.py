@@ -8,7 +8,7 @@ suffix that is alone with its digit does not travel at all. Tasks do the passes
 
 No task gets an anchor with more than ``crowd`` stretches. Their copies are merged, and the rest are
 divided again by wider anchors, in the end by whole windows. Hashes only ever bring suffixes
-together; whether two are equal is decided on their bytes.
+together; whether two are equal is decided on their bytes. Texts without a repeat stay in place.
 """
 
 from collections.abc import Iterator
@@ -30,7 +30,7 @@ from eventlens.llm.batches import (
     spans,
 )
 from eventlens.llm.documents import row_key, text_or_empty
-from eventlens.llm.selection import perhaps_among
+from eventlens.llm.selection import perhaps_among, sifted
 from eventlens.llm.suffix_sort import equal_groups, find_stretches
 from eventlens.operators.keyed import aggregate_by, union_all
 from eventlens.sources.scratch import stage
@@ -56,8 +56,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, crowd: int = 1024) ->
     if min_bytes < 1 or crowd < 1:
         raise ValueError("min_bytes and crowd must be positive")
     texts = docs.select(row_key().alias("row"), text_or_empty().cast("binary").alias("content"))
-    covered = _covered(_pieces(texts, min_bytes), min_bytes, crowd)
-    marked = texts.join(stage(_merged(covered), "spans").hint("shuffle_hash"), "row", "left")
+    losses = stage(_merged(_covered(_pieces(texts, min_bytes), min_bytes, crowd)), "spans")
+    touched, whole = sifted(texts, losses, "row.doc_id")
+    marked = union_all([touched.join(losses.hint("shuffle_hash"), "row", "left"), whole])
     removed = F.coalesce("removed", F.array())
     cut = marked.select(
         "row.doc_id",
