@@ -14,7 +14,7 @@ import re
 import threading
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager
+from contextlib import contextmanager
 from functools import partial
 from hashlib import md5, sha256
 from typing import NamedTuple
@@ -132,19 +132,22 @@ class Decoder:
     def scan(self, files: DataFrame, schema: Schema) -> DataFrame:
         """The ``file_path`` and ``row`` of each record of some sound files, read as ``schema``."""
         sources = _sources(self._parts.join(files, "file_path", "left_semi"))
-        with _setting_lock, self._splitting_alike():
+        with self._splitting_alike():
             return self._scan(sources, schema, tolerant=False)
 
-    def _splitting_alike(self) -> AbstractContextManager[None]:
+    @contextmanager
+    def _splitting_alike(self) -> Iterator[None]:
         """Make all scans cut a file at the same places, whichever files they read beside it.
 
         Each core gets a share of the files to look up and to read. Spark would otherwise look up
-        each path in a task of its own.
+        each path in a task of its own. These are settings of the session, so threads take turns.
         """
-        cores = self._spark.sparkContext.defaultParallelism
-        share = min(self._weight // cores + _OPEN_BYTES, size_setting(self._spark, _SPLIT_SIZE))
-        sizes = {_SPLIT_SIZE: str(share), _OPEN_COST: str(_OPEN_BYTES)}
-        return settings(self._spark, sizes | {_LEAST_TASKS: "1", _LISTING_TASKS: str(cores)})
+        spark, cores = self._spark, self._spark.sparkContext.defaultParallelism
+        with _setting_lock:
+            share = min(self._weight // cores + _OPEN_BYTES, size_setting(spark, _SPLIT_SIZE))
+            sizes = {_SPLIT_SIZE: str(share), _OPEN_COST: str(_OPEN_BYTES)}
+            with settings(spark, sizes | {_LEAST_TASKS: "1", _LISTING_TASKS: str(cores)}):
+                yield
 
     def _safe_sources(self) -> list[Source]:
         """All but the files in which Avro cannot step over every declared record."""

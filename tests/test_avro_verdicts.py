@@ -2,6 +2,7 @@
 
 import json
 import random
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -92,6 +93,13 @@ def test_many_small_files_are_decoded_by_about_one_task_a_core(spark, tmp_path):
     assert len(records.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
 
 
+def test_folders_read_side_by_side_leave_the_session_as_it_was(spark, tmp_path):
+    files = list_files(spark, inbox(tmp_path, a=lefts(1)))
+    before = spark.conf.getAll
+    session.run_concurrently(spark, [partial(AvroFolder, files)] * 6)
+    assert spark.conf.getAll == before
+
+
 def test_a_salvage_reports_garbage_without_records_and_a_corrupted_length(spark, tmp_path):
     pattern = inbox(tmp_path, garbage=DAMAGED["garbage"], length=DAMAGED["length"])
     report = salvage_files(spark, pattern, f"{tmp_path}/out").drop("file_path")
