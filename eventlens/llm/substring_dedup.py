@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.columns import let
 from eventlens.llm.batches import (
     Columns,
     bounds_of,
@@ -72,9 +73,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, crowd: int = 1024) ->
 def _pieces(texts: DataFrame, depth: int) -> DataFrame:
     """Parts of the texts, each with its ``start``, among which every window is held once."""
     starts = F.sequence(F.lit(0), F.length("content") - depth, F.lit(_SUFFIXES_PER_PIECE))
-    piece = F.substring("content", F.col("start") + 1, _SUFFIXES_PER_PIECE + depth - 1)
-    long_enough = texts.where(F.length("content") >= depth)
-    return long_enough.withColumn("start", F.explode(starts)).withColumn("content", piece)
+    ends = F.transform(starts, lambda start: start + (_SUFFIXES_PER_PIECE + depth - 1))
+    pieces = F.posexplode(_slices(F.col("content"), starts, ends)).alias("number", "content")
+    numbered = texts.where(F.length("content") >= depth).select("row", pieces)
+    return numbered.select("row", (F.col("number") * _SUFFIXES_PER_PIECE).alias("start"), "content")
 
 
 def _covered(pieces: DataFrame, depth: int, crowd: int) -> DataFrame:
@@ -176,5 +178,13 @@ def _without(content: Column, removed: Column) -> Column:
     """Only strings can be joined from an array, but Spark passes their bytes on unchecked."""
     starts = F.array_prepend(removed["end"], 0)
     ends = F.array_append(removed["start"], F.length(content))
-    parts = F.zip_with(starts, ends, lambda a, b: F.substring(content, a + 1, b - a).cast("string"))
-    return F.concat_ws("", parts).cast("binary")
+    return F.concat_ws("", _slices(content, starts, ends).cast("array<string>")).cast("binary")
+
+
+def _slices(content: Column, starts: Column, ends: Column) -> Column:
+    """Each mention of a column of bytes copies it whole, so it is read once for all slices."""
+
+    def cut(whole: Column) -> Column:
+        return F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a))
+
+    return let(content, cut)

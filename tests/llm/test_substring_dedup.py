@@ -97,6 +97,15 @@ def test_a_passage_is_found_across_the_pieces_of_a_long_text(spark):
     assert_rows(remove_repeats(documents(spark, rows)).drop("text"), brute_force(rows, 200))
 
 
+def test_texts_of_many_megabytes_lose_very_many_passages(spark):
+    rng, n_passages = random.Random(3), 40_000
+    shared = [rng.randbytes(100).hex() for _ in range(n_passages)]
+    own = {mark: [f"{mark}{rng.randbytes(50).hex()}{mark}" for _ in shared] for mark in "XY"}
+    rows = [(ord(mark), "".join(map(str.__add__, shared, own[mark]))) for mark in own]
+    found = remove_repeats(documents(spark, rows)).select("doc_id", F.size("removed"), "text")
+    assert_rows(found, [(ord(mark), n_passages, "".join(own[mark])) for mark in own])
+
+
 def test_no_task_gets_a_crowd_of_copies_or_of_texts_with_one_line(spark, monkeypatch):
     sort, largest = substring_dedup._sorted_in_tasks, []
 
