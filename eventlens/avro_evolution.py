@@ -1,4 +1,4 @@
-"""How resolved Avro schemas relate: which reads which, and which holds the values of two."""
+"""Which resolved Avro schema can read which, and the forms in which Spark reads them."""
 
 from eventlens.avro_recursion import wrapped
 from eventlens.avro_schema import (
@@ -7,7 +7,6 @@ from eventlens.avro_schema import (
     column_names,
     element,
     kind,
-    parts,
     type_name,
     with_parts,
 )
@@ -57,28 +56,6 @@ def check_readable(written: Schema, declared: Schema, where: str = "record") ->
             raise SchemaMismatch(f"{where} has another size")
 
 
-def merged(first: Schema, second: Schema) -> Schema:
-    """One schema for the unchanged values of both: unions gain branches and enums symbols."""
-    if _outline(first) != _outline(second):
-        raise SchemaMismatch(f"{type_name(first)} and {type_name(second)} differ")
-    if kind(first) == "union":
-        by_name = {type_name(branch): branch for branch in first}
-        for branch in second:
-            by_name[type_name(branch)] = merged(by_name.get(type_name(branch), branch), branch)
-        return list(by_name.values())
-    if kind(first) == "enum":
-        return {**first, "symbols": list(dict.fromkeys(first["symbols"] + second["symbols"]))}
-    others = iter(parts(second))
-    return with_parts(first, lambda part: merged(part, next(others)))
-
-
-def _outline(schema: Schema) -> Schema:
-    """All of a schema but what may differ between two that are merged."""
-    if kind(schema) in ("union", "enum"):
-        return [kind(schema), type_name(schema)]
-    return with_parts(schema, lambda _: "null")
-
-
 def as_record(schema: Schema) -> Schema:
     """A record as it is, and any other type as the field ``value`` of one with equal encoding."""
     return schema if kind(schema) == "record" else wrapped(schema)

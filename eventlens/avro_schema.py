@@ -202,13 +202,18 @@ def nested_types(schema: Schema) -> Iterator[Schema]:
 
 
 def named_types(schema: Schema) -> dict[str, Schema]:
-    """The records, enums and fixed types in a finite schema, by their full names."""
-    return {part["name"]: part for part in nested_types(schema) if kind(part) in _NAMED_KINDS}
+    """The records, enums and fixed types that a schema defines, by their full names."""
+    named = (part for part in nested_types(schema) if kind(part) in _NAMED_KINDS)
+    return {part["name"]: part for part in named if not _is_inner_use(part)}
 
 
 def is_recursive(schema: Schema) -> bool:
     """Whether a record is used within itself, so that no column type holds every value."""
-    return any(kind(t) == "record" and "fields" not in t for t in nested_types(schema))
+    return any(map(_is_inner_use, nested_types(schema)))
+
+
+def _is_inner_use(schema: Schema) -> bool:
+    return kind(schema) == "record" and "fields" not in schema
 
 
 def column_names(record: Schema) -> list[str]:

@@ -5,21 +5,22 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
-from contextlib import suppress
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.avro_evolution import SchemaMismatch, as_record, merged, spark_form
-from eventlens.avro_schema import Schema, SchemaError, is_recursive, kind, resolve, to_json
+from eventlens.avro_evolution import as_record, spark_form
+from eventlens.avro_merging import fewest_groups, merged
+from eventlens.avro_schema import Schema, is_recursive, kind, resolve, to_json
 from eventlens.session import run_concurrently
 from eventlens.sources.avro_container import open_container, write_container
 from eventlens.sources.avro_decoding import count_records
 from eventlens.sources.avro_folder import AvroFolder, catalog_files
-from eventlens.sources.avro_headers import SPLIT_BYTES, byte_ranges
+from eventlens.sources.avro_headers import SPLIT_BYTES, byte_ranges, header_schema
+from eventlens.sources.avro_layout import Layout
 from eventlens.sources.listing import list_files
 from eventlens.sources.scratch import scratch_path
 from eventlens.sources.sinks import drain, write_avro, write_parquet
@@ -55,8 +56,8 @@ def compact_files(
     """Rewrite the sound files into a new folder, and report on each group of like files.
 
     Files are grouped by record name and by ``signature``, the names and kinds of their top-level
-    fields. Each group gets a folder. Its schemas are merged where they differ only in the branches
-    of unions or the symbols of enums, and each that remains gets a subfolder. The output appears
+    fields. Each group gets a folder. Its schemas are merged into as few as hold them when unions
+    may gain branches and enums symbols, and each of those gets a subfolder. The output appears
     only after all record counts are checked, and the sources are not touched. Damaged files are
     listed in its table ``_rejected``.
     """
@@ -89,32 +90,22 @@ def _targets(catalog: DataFrame) -> list[_Target]:
         )
     )
     groups = defaultdict(list)
-    for version in sorted(versions.collect(), key=_placing_order):
-        _place(version.asDict(), groups[version.record_name, version.signature])
-    return [target for targets in groups.values() for target in targets]
+    for version in sorted(versions.collect()):
+        groups[version.record_name, version.signature].append(version.asDict())
+    return [target for group in groups.values() for target in _fewest_targets(group)]
 
 
-def _placing_order(version: Row) -> tuple:
-    """The longest schemas go first, as they are the hardest to place, and unused ones last."""
-    return not version["n_records"], -len(version["schema_json"]), version["schema_json"]
-
-
-def _place(version: Row, targets: list[_Target]) -> None:
-    """Add a schema to the first target that can be widened to hold it, or else to a new one.
-
-    Any target holds files without records. Recursive values are not encoded anew, so their branches
-    and symbols must keep their numbers.
-    """
-    schema = resolve(json.loads(version["schema_json"]))
-    for target in targets:
-        with suppress(SchemaMismatch, SchemaError):
-            schema = schema if version["n_records"] else target.schema
-            wider = resolve(merged(target.schema, schema))
-            if not is_recursive(wider) or wider == resolve(merged(schema, target.schema)):
-                target.schema = wider
-                target.versions.append(version)
-                return
-    targets.append(_Target(schema, [version]))
+def _fewest_targets(versions: list[Row]) -> list[_Target]:
+    """The version with most records keeps its encoding. Any target holds files without records."""
+    versions = sorted(versions, key=lambda version: -version["n_records"])
+    n_used = max(sum(version["n_records"] > 0 for version in versions), 1)
+    schemas = [resolve(json.loads(version["schema_json"])) for version in versions[:n_used]]
+    targets = [
+        _Target(merged([schemas[n] for n in group]), [versions[n] for n in group])
+        for group in fewest_groups(schemas)
+    ]
+    targets[0].versions += versions[n_used:]
+    return targets
 
 
 def _rewrite(folder: AvroFolder, output_path: str, file_bytes: int, target: _Target) -> Row:
@@ -147,14 +138,16 @@ def _encode_anew(
 def _copy_records(
     folder: AvroFolder, schemas: list[str], schema: Schema, path: str, n_files: int
 ) -> tuple[int, int]:
-    """``_encode_anew`` for a schema that Spark cannot write; each record keeps its bytes."""
+    """``_encode_anew`` for a schema that Spark cannot write; only branches and symbols change."""
     schema_text = to_json(schema).encode()
 
     def runs(ranges: Iterator[Row]) -> Iterator[tuple[int, bytes]]:
+        layout_of = cache(lambda own_text: Layout(header_schema(own_text), wider=schema))
         for row in ranges:
             with open_container(row["file_path"]) as file:
                 for block in file.blocks(row["start"], row["end"]):
-                    yield block.n_records, file.content(block)
+                    if n := block.n_records:
+                        yield n, layout_of(file.schema_text).renumbered(file.content(block), n)
 
     def write(ranges: Iterator[Row]) -> Iterator[Row]:
         part = f"{path}/part-{TaskContext.get().partitionId():05d}.avro"

@@ -2,22 +2,33 @@
 
 Two kinds of schema need this. If a collection declares its size, Avro steps over it unseen, so a
 corrupted length within it would first be met when memory is reserved for it, and that ends the
-executor. And records that contain themselves have to be cut apart before a column can hold them.
-Small files of other schemas are followed too, which spares them a scan.
+executor. And records that contain themselves have to be cut apart before a column can hold them,
+or renumbered to go under a wider schema, which Spark cannot write. Small files of other schemas are
+followed too, which spares them a scan.
 """
 
+from collections.abc import Iterable
+
 from eventlens.avro_recursion import is_link, linked, node_types, true_name
-from eventlens.avro_schema import Schema, element, is_recursive, kind, nested_types, parts
+from eventlens.avro_schema import (
+    Schema,
+    element,
+    is_recursive,
+    kind,
+    named_types,
+    nested_types,
+    parts,
+)
 from eventlens.sources.avro_container import DamagedFile, long_bytes
 
-_FIXED, _NUMBER, _LINK, _RETURN, _BLOCK_END, _SIZED, _UNION, _ITEMS = range(8)
+_FIXED, _NUMBER, _LINK, _RETURN, _BLOCK_END, _SIZED, _UNION, _ITEMS, _NEW_NUMBER = range(9)
 _WIDTHS = {"null": 0, "boolean": 1, "float": 4, "double": 8}
 # Items that take no bytes still take memory, and only their count says how many there are.
 _MOST_EMPTY_ITEMS = 2**24
 
 # What to step over, last first: each is one of the constants above, and what that needs to know.
 Steps = list[tuple]
-# Bytes from a start to an end that the flat form spells differently, the step, and its argument.
+# Bytes from a start to an end that a copy spells differently, the step, and its argument.
 Cut = tuple[int, int, int, object]
 
 
@@ -27,12 +38,17 @@ def needs_layout(schema: Schema) -> bool:
 
 
 class Layout:
-    """Follows the lengths, counts and branches of one schema's values, to any depth."""
+    """Follows the lengths, counts and branches of one schema's values, to any depth.
+
+    A ``wider`` schema has all their branches and symbols, though perhaps in another order.
+    """
 
-    def __init__(self, schema: Schema) -> None:
-        nodes = node_types(schema)
+    def __init__(self, schema: Schema, wider: Schema | None = None) -> None:
+        nodes, wider = node_types(schema), wider or schema
         self._node_names = [node["name"] for node in nodes]
-        self._root, *self._nodes = (self._steps(part, 0) for part in (linked(schema), *nodes))
+        self._wider_types, self._keeps_numbers = named_types(wider), True
+        self._root = self._steps(linked(schema), wider, 0)
+        self._nodes = [self._steps(node, node, 0) for node in nodes]
 
     def check(self, content: bytes, n_records: int) -> None:
         """Raise ``DamagedFile`` unless so many values just fill a block's content."""
@@ -51,18 +67,38 @@ class Layout:
             start = end
         return b"".join(rows)
 
-    def _steps(self, schema: Schema, depth: int) -> Steps:
+    def renumbered(self, content: bytes, n_records: int) -> bytes:
+        """A block that has passed the ``check``, in the encoding of the ``wider`` schema."""
+        if self._keeps_numbers:
+            return content
+        copy, start, end = bytearray(), 0, 0
+        for _ in range(n_records):
+            end, cuts = self._walk(content, end)
+            for first, after, step, number in cuts:
+                if step == _NEW_NUMBER:
+                    copy += content[start:first] + long_bytes(number)
+                    start = after
+        return bytes(copy + content[start:])
+
+    def _steps(self, schema: Schema, wider: Schema, depth: int) -> Steps:
         match kind(schema):
             case "record" if is_link(schema):
                 return [(_LINK, (self._node_names.index(true_name(schema)), depth))]
             case "record":
-                return [s for part in reversed(parts(schema)) for s in self._steps(part, depth + 1)]
+                fields = zip(parts(schema), parts(self._wider_types[schema["name"]]), strict=True)
+                return [s for pair in reversed(list(fields)) for s in self._steps(*pair, depth + 1)]
             case "union":
-                return [(_UNION, {n: self._steps(part, depth) for n, part in enumerate(schema)})]
+                numbers = _positions(map(true_name, schema), map(true_name, wider))
+                pairs = zip(schema, numbers, strict=True)
+                return self._choice({n: self._steps(own, wider[n], depth) for own, n in pairs})
+            case "enum" if schema != (wider := self._wider_types[schema["name"]]):
+                numbers = _positions(schema["symbols"], wider["symbols"])
+                return self._choice({n: [] for n in numbers})
             case "array":
-                return [(_ITEMS, self._steps(element(schema), depth))]
+                return [(_ITEMS, self._steps(element(schema), element(wider), depth))]
             case "map":
-                return [(_ITEMS, [*self._steps(element(schema), depth), (_SIZED, None)])]
+                value = self._steps(element(schema), element(wider), depth)
+                return [(_ITEMS, [*value, (_SIZED, None)])]
             case "string" | "bytes":
                 return [(_SIZED, None)]
             case "int" | "long" | "enum":
@@ -70,9 +106,17 @@ class Layout:
         width = schema["size"] if kind(schema) == "fixed" else _WIDTHS[kind(schema)]
         return [(_FIXED, width)] if width else []
 
+    def _choice(self, options: dict[int, Steps]) -> Steps:
+        """The options come in their written order, each under its number in the wider schema."""
+        by_written = {}
+        for written, (number, steps) in enumerate(options.items()):
+            by_written[written] = steps if written == number else [*steps, (_NEW_NUMBER, number)]
+            self._keeps_numbers &= written == number
+        return [(_UNION, by_written)]
+
     def _walk(self, content: bytes, at: int) -> tuple[int, list[Cut]]:
         """Step over one value, and return where it ends."""
-        pending, cuts, n_empty = self._root.copy(), [], 0
+        pending, cuts, n_empty, chosen_at = self._root.copy(), [], 0, at
         try:
             while pending:
                 step, argument = pending.pop()
@@ -84,6 +128,7 @@ class Layout:
                     length, at = _long_at(content, at)
                     at += length if length >= 0 else len(content)
                 elif step == _UNION:
+                    chosen_at = at
                     branch, at = _long_at(content, at)
                     pending += argument[branch]
                 elif step == _FIXED:
@@ -94,6 +139,8 @@ class Layout:
                 elif step == _BLOCK_END:
                     if at != argument:
                         raise DamagedFile("a collection does not have its declared size")
+                elif step == _NEW_NUMBER:
+                    cuts.append((chosen_at, at, step, argument))
                 else:
                     cuts.append((at, at, step, argument))
                     pending += [(_RETURN, None), *self._nodes[argument[0]]] if step == _LINK else ()
@@ -104,6 +151,11 @@ class Layout:
         return at, cuts
 
 
+def _positions(names: Iterable[str], among: Iterable[str]) -> list[int]:
+    numbers = {name: number for number, name in enumerate(among)}
+    return [numbers[name] for name in names]
+
+
 def _open_items(
     content: bytes, start: int, item: Steps, pending: Steps, cuts: list[Cut]
 ) -> tuple[int, int]:
@@ -114,7 +166,7 @@ def _open_items(
     if count < 0:
         count, (size, at) = -count, _long_at(content, at)
         pending.append((_BLOCK_END, at + size))
-        cuts.append((start, at, _ITEMS, count))
+        cuts.append((start, at, _NEW_NUMBER, count))
     if item and count > len(content) - at:
         raise DamagedFile("a collection declares too many items")
     if len(item) == 1 and item[0][0] == _FIXED:
@@ -132,7 +184,7 @@ def _cut_apart(content: bytes, start: int, end: int, cuts: list[Cut]) -> bytes:
         node, depth = enclosing[-1]
         node += content[start:first]
         start = after
-        if step == _ITEMS:
+        if step == _NEW_NUMBER:
             node += long_bytes(argument)
         elif step == _RETURN:
             enclosing.pop()
