@@ -8,6 +8,7 @@ import ftplib
 import re
 from collections.abc import Iterator
 from functools import cache, partial
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from eventlens.sources.tasks import Row, map_rows
 
 FILE_SCHEMA = "file_path string, size_bytes bigint, modified_ms bigint"
 
-_LEVELS_PER_TABLE = 3
+_LEVELS_PER_TABLE = 2
 
 
 class Glob:
@@ -62,8 +63,8 @@ def list_files(spark: SparkSession, pattern: str) -> DataFrame:
 def list_matches(patterns: DataFrame, ftp_client: FtpClient = ftplib.FTP) -> DataFrame:
     """``list_files`` for every URI in a column ``pattern``, once per pattern that a file fits.
 
-    The folders found on each level are dealt out again, so no task walks a subtree alone, however
-    deep it lies. The listing is made now and stored; all its readers see the same files.
+    Wherever the tree branches, its folders are dealt out again, so no task walks a subtree alone.
+    The listing is made now and stored; all its readers see the same files.
     """
     tasks = patterns.sparkSession.sparkContext.defaultParallelism
     schema = f"{FILE_SCHEMA}, pattern string, is_folder boolean"
@@ -79,17 +80,22 @@ def list_matches(patterns: DataFrame, ftp_client: FtpClient = ftplib.FTP) -> Dat
 
 
 def _descend(ftp_client: FtpClient, rows: Iterator[Row]) -> Iterator[Row]:
-    """Replace each folder by those of its entries that fit its pattern."""
+    """Replace each folder by its entries that fit its pattern, and a lone subfolder by its own."""
     compile_glob = cache(Glob)
 
-    def children(pattern: str, folder: str | None) -> Iterator[Row]:
+    def fitting(pattern: str, folder: str) -> Iterator[Row]:
         glob = compile_glob(pattern)
-        folder = folder or glob.root
         for entry in files.entries(folder):
             path = f"{folder}/{entry.name}"
             if (glob.leads_through if entry.is_folder else glob.matches)(path):
                 yield {**entry._asdict(), "pattern": pattern, "file_path": path}
 
+    def children(pattern: str, folder: str | None) -> Iterator[Row]:
+        found = fitting(pattern, folder or compile_glob(pattern).root)
+        while len(first := list(islice(found, 2))) == 1 and first[0]["is_folder"]:
+            found = fitting(pattern, first[0]["file_path"])
+        return chain(first, found)
+
     with FileAccess(ftp_client) as files:
         for row in rows:
             yield from children(row["pattern"], row.get("file_path")) if row["is_folder"] else [row]

@@ -70,6 +70,13 @@ def test_a_deep_subtree_is_listed_by_several_tasks(spark, tmp_path):
     assert sum(shares) == 40 and max(shares) < 30
 
 
+def test_a_chain_of_lone_folders_is_listed_in_one_table(spark, tmp_path):
+    write_files(tmp_path, {f"{'lone/' * 12}{number}/file": b"" for number in range(3)})
+    found = list_files(spark, f"{tmp_path}/**/file")
+    assert found.count() == 3
+    assert len({part.rpartition("/")[0] for part in found.inputFiles()}) == 1
+
+
 def test_readers_never_see_an_unfinished_or_doubled_batch(spark, tmp_path):
     def table():
         return AppendTable(spark, str(tmp_path), "id bigint")
