@@ -31,20 +31,19 @@ def equal_groups(
     ``buckets`` must ascend. The result is ordered by bucket and window. Each pass takes the next
     most significant digit, orders the groups in which it varies, and drops the suffixes left alone.
     """
-    digits, suffixes = _digits(data), suffixes.copy()
-    opens = np.diff(buckets, prepend=-1) != 0
+    digits = _digits(data)
+    suffixes, opens = _not_alone(suffixes, np.diff(buckets, prepend=-1) != 0)
     for offset in range(0, depth, _DIGIT_BYTES):
-        digit = digits[offset:][suffixes] >> 8 * max(offset + _DIGIT_BYTES - depth, 0)
-        varies = (digit[1:] != digit[:-1]) & ~opens[1:]
+        digit = digits[offset:].take(suffixes)
+        if offset + _DIGIT_BYTES > depth:
+            digit >>= 8 * (offset + _DIGIT_BYTES - depth)
+        varies = (digit[1:] != digit[:-1]) > opens[1:]
         if varies.any():
-            group = np.cumsum(opens)
-            mixed = np.flatnonzero(np.isin(group, group[1:][varies], kind="table"))
-            order = mixed[np.lexsort((digit[mixed], group[mixed]))]
+            mixed, group = _groups_around(np.flatnonzero(varies), opens)
+            order = mixed[_order_within(group, digit[mixed])]
             suffixes[mixed], digit[mixed] = suffixes[order], digit[order]
             opens[1:] |= digit[1:] != digit[:-1]
-        alone = opens & np.roll(opens, -1)
-        if alone.any():
-            suffixes, opens = suffixes[~alone], opens[~alone]
+            suffixes, opens = _not_alone(suffixes, opens)
     return suffixes, opens
 
 
@@ -74,6 +73,27 @@ def find_stretches(data: np.ndarray, bounds: np.ndarray, depth: int, width: int)
     return Stretches(starts, np.minimum(afters[run] - starts, depth), anchors[starts])
 
 
+def _not_alone(suffixes: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    stays = ~(opens & np.roll(opens, -1))
+    return suffixes[stays], opens[stays]
+
+
+def _groups_around(places: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places in the groups that hold some ascending ``places``, and the group of each."""
+    edges = np.flatnonzero(np.append(opens, True))
+    ends = np.searchsorted(edges, places, "right")
+    ends = ends[np.diff(ends, prepend=0) > 0]
+    bounds = bounds_of(edges[ends] - edges[ends - 1])
+    group = owners_of(bounds)
+    return np.arange(len(group)) + (edges[ends] - bounds[1:])[group], group
+
+
+def _order_within(group: np.ndarray, digit: np.ndarray) -> np.ndarray:
+    """The order by group and digit. Two sorts of plain numbers beat a ``lexsort`` severalfold."""
+    by_digit = np.argsort(digit)
+    return by_digit[np.sort(group[by_digit] << 32 | np.arange(len(group))) & 2**32 - 1]
+
+
 def _digits(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each place on, as a number that sorts as they do."""
     padded = np.concatenate([data, np.zeros(_DIGIT_BYTES, np.uint8)])
