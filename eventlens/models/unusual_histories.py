@@ -8,16 +8,20 @@ series. Normal is how often each step follows its status, and how long it usuall
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import SECOND_MS, elapsed
+from eventlens.functions.times import SECOND_MS, elapsed, floor_div
+from eventlens.operators.hot_keys import deal_by_key
 from eventlens.operators.keyed import aggregate_by, attach, union_all
 from eventlens.operators.running import along_order, so_far
 from eventlens.plans.joblogs.messages import STATUS_KINDS
 from eventlens.plans.jobreports.history import status_spells
-from eventlens.sources.scratch import stage
+from eventlens.sources.scratch import stage, stage_counted
 
 # Steps imagined to lead elsewhere from every status, so that a rarely seen one is no certainty.
 _UNSEEN_STEPS = 5
 _LEAST_SPREAD = 0.25
+# A task keeps fewer than 128 quantile sketches side by side; for more, Spark sorts all its rows.
+_COMMON_STEPS = 120
+_SPELLS_PER_PIECE = 1000
 
 
 def rank_histories(messages: DataFrame) -> DataFrame:
@@ -27,18 +31,22 @@ def rank_histories(messages: DataFrame) -> DataFrame:
     job's mean surprise plus the greatest, less what so many steps would reach by chance.
     ``oddest_step`` names the step with the greatest.
     """
-    steps = stage(union_all(_steps(messages, kind) for kind in STATUS_KINDS), "steps")
+    histories = union_all(_steps(messages, kind) for kind in STATUS_KINDS)
+    steps, n_steps = stage_counted(histories, "steps")
     deviation = (F.col("log_stay") - F.col("usual_log_stay")) / F.col("spread")
     timing = F.coalesce(2 * F.log1p(deviation * deviation), F.lit(0.0))
-    surprise = F.col("order_surprise") + timing
+    judged = _with_norms(steps).select(
+        "job_id", "piece", "step", "order_surprise", timing.alias("timing_surprise")
+    )
+    surprise = F.col("order_surprise") + F.col("timing_surprise")
     worst = F.max(F.struct(surprise.alias("surprise"), "step"))
     score = F.avg(surprise) + worst["surprise"] - F.log(F.count("*"))
     jobs = aggregate_by(
-        attach(steps, _norms(steps), ["step"]),
+        deal_by_key(judged, ["job_id", "piece"], n_steps),
         ["job_id"],
         F.count("*").alias("n_steps"),
         F.round(F.avg("order_surprise"), 6).alias("order_surprise"),
-        F.round(F.avg(timing), 6).alias("timing_surprise"),
+        F.round(F.avg("timing_surprise"), 6).alias("timing_surprise"),
         _described(worst["step"]).alias("oddest_step"),
         F.round(score, 6).alias("score"),
     )
@@ -48,7 +56,10 @@ def rank_histories(messages: DataFrame) -> DataFrame:
 
 
 def _steps(messages: DataFrame, kind: str) -> DataFrame:
-    """A null status stands for the beginning or the end of a history."""
+    """A null status stands for the beginning or the end of a history.
+
+    A long history has several values of ``piece``, so that tasks can share it.
+    """
 
     def step(source: Column, target: Column, stay_ms: Column) -> Column:
         key = F.struct(F.lit(kind).alias("kind"), source.alias("source"), target.alias("target"))
@@ -57,10 +68,24 @@ def _steps(messages: DataFrame, kind: str) -> DataFrame:
     leaving = step(F.col("status"), F.col("next_status"), elapsed("valid_from_ms", "valid_to_ms"))
     entering = step(F.lit(None).cast("string"), F.col("status"), F.lit(None).cast("long"))
     both = F.when(F.col("spell_no") == 1, F.array(entering, leaving)).otherwise(F.array(leaving))
-    return status_spells(messages, kind).select("job_id", F.inline(both))
+    piece = floor_div("spell_no", _SPELLS_PER_PIECE).alias("piece")
+    return status_spells(messages, kind).select("job_id", piece, F.inline(both))
 
 
-def _norms(steps: DataFrame) -> DataFrame:
+def _with_norms(steps: DataFrame) -> DataFrame:
+    """Each step with what is normal for it.
+
+    A few common steps make up most rows, while free-text statuses add rare ones without end. Taken
+    apart, the common ones have norms small enough to broadcast, and are never sorted by step.
+    """
+    taken = stage(steps.groupBy("step").count(), "taken")
+    departures = taken.groupBy(_origin()).agg(F.sum("count").alias("n_departures"))
+    commonest = taken.orderBy(F.desc("count"), "step").limit(_COMMON_STEPS).select("step")
+    parts = (steps.join(F.broadcast(commonest), "step", how) for how in ("semi", "anti"))
+    return union_all(attach(part, _norms(part, departures), ["step"]) for part in parts)
+
+
+def _norms(steps: DataFrame, departures: DataFrame) -> DataFrame:
     """Quartiles rather than means describe the stays, which wrong clocks would distort."""
     quartiles = F.percentile_approx("log_stay", [0.25, 0.5, 0.75])
     per_step = steps.groupBy("step").agg(
@@ -68,14 +93,17 @@ def _norms(steps: DataFrame) -> DataFrame:
         quartiles[1].alias("usual_log_stay"),
         F.greatest(quartiles[2] - quartiles[0], F.lit(_LEAST_SPREAD)).alias("spread"),
     )
-    norms = stage(per_step.withColumn("origin", F.struct("step.kind", "step.source")), "norms")
-    departures = norms.groupBy("origin").agg(F.sum("n_taken").alias("n_departures"))
+    norms = stage(per_step.select("*", _origin()), "norms")
     surprise = F.log((F.col("n_departures") + _UNSEEN_STEPS) / F.col("n_taken"))
     return attach(norms, departures, ["origin"]).select(
         "step", "usual_log_stay", "spread", surprise.alias("order_surprise")
     )
 
 
+def _origin() -> Column:
+    return F.struct("step.kind", "step.source").alias("origin")
+
+
 def _described(step: Column) -> Column:
     source = F.coalesce(step["source"], F.lit("(beginning)"))
     target = F.coalesce(step["target"], F.lit("(end)"))

@@ -1,16 +1,21 @@
 """Setting apart the keys that have too many rows to go through one task."""
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.session import shuffle_partitions
+
 Plan = Callable[[DataFrame], DataFrame]
 
 HOT_KEY_ROWS_SETTING = "spark.eventlens.hotKeyRows"
+TASK_ROWS_SETTING = "spark.eventlens.taskRows"
 
 _HOT_KEY_ROWS = 50_000
+_TASK_ROWS = 500_000
 _MOST_LISTED_KEYS = 1000
 
 _logger = logging.getLogger(__name__)
@@ -20,18 +25,38 @@ def isolate_hot_keys(rows: DataFrame, keys: Sequence[str], usual: Plan, hot: Pla
     """Compute one result in two ways: cheaply for usual keys, and spread out for hot ones.
 
     A first pass counts the rows of every key, so ``usual`` is sure to get no key with more rows
-    than the setting ``spark.eventlens.hotKeyRows``. It gets them partitioned by key, and can
+    than the setting ``spark.eventlens.hotKeyRows``. It gets them from ``deal_by_key``, and can
     group and order them without another shuffle. ``hot`` must be right for keys of any size; it
     gets all rows if there are too many hot keys to list.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
     key_hash = F.xxhash64(*keys)
-    crowded = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > limit)
-    hot_hashes = [row.key_hash for row in crowded.orderBy("key_hash").take(_MOST_LISTED_KEYS + 1)]
+    per_key = rows.groupBy(key_hash.alias("key_hash")).count()
+    # All usual keys are summed under a null, which sorts first.
+    hot_hash = F.when(F.col("count") > limit, F.col("key_hash")).alias("hot_hash")
+    totals = per_key.groupBy(hot_hash).sum("count").orderBy("hot_hash")
+    sizes = dict(totals.take(_MOST_LISTED_KEYS + 2))
+    n_usual = sizes.pop(None, 0)
+    hot_hashes = list(sizes)
     _logger.info("%d values of %s have over %d rows", len(hot_hashes), ", ".join(keys), limit)
     if len(hot_hashes) > _MOST_LISTED_KEYS:
         return hot(rows)
     if not hot_hashes:
-        return usual(rows.repartition(*keys))
+        return usual(deal_by_key(rows, keys, n_usual))
     is_hot = key_hash.isin(hot_hashes)
-    return usual(rows.where(~is_hot).repartition(*keys)).unionByName(hot(rows.where(is_hot)))
+    dealt = deal_by_key(rows.where(~is_hot), keys, n_usual)
+    return usual(dealt).unionByName(hot(rows.where(is_hot)))
+
+
+def deal_by_key(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition ``n_rows`` rows by keys that are not hot, so that more rows make more tasks.
+
+    On average no task gets more than the setting ``spark.eventlens.taskRows``. Spark by itself
+    never adds partitions, and merges them by compressed size, which for repetitive rows is a small
+    part of what each sort in a task holds.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(_TASK_ROWS))))
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, shuffle_partitions(spark)), *keys)

@@ -2,20 +2,23 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import accumulate, pairwise
 from statistics import mean, median
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import HOUR_MS, MINUTE_MS, WEEK_MS
+from eventlens.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, WEEK_MS
 from eventlens.models import job_prediction as prediction
 from eventlens.models import queries
 from eventlens.models.queries import FORECAST_FROM_MS, NEW_JOBS_FROM_MS
 from eventlens.models.session_clusters import cluster_sessions, session_profiles
 from eventlens.models.unusual_histories import rank_histories
 from eventlens.models.volume_forecast import forecast_week
+from eventlens.operators.hot_keys import TASK_ROWS_SETTING
 from eventlens.plans.joblogs.messages import REQUEST
+from eventlens.session import settings
 from eventlens.sources.tables import read_table
 from tests.support.tables import Tables, assert_rows, frame
 
@@ -142,6 +145,49 @@ def test_jobs_with_a_strange_order_or_timing_rank_first(spark):
     assert odd["slow"].order_surprise < odd["slow"].timing_surprise
 
 
+def plain_scores(histories):
+    """Each job's score, from its statuses and the seconds between them."""
+    steps = {
+        job_id: list(zip(pairwise([None, *statuses, None]), [None, *stays, None], strict=True))
+        for job_id, (statuses, stays) in histories.items()
+    }
+    stays_of, departures = defaultdict(list), Counter()
+    for history in steps.values():
+        for step, stay in history:
+            stays_of[step].append(stay)
+            departures[step[0]] += 1
+
+    def surprise(step, stay):
+        order = math.log((departures[step[0]] + 5) / len(stays_of[step]))
+        if stay is None:
+            return order
+        logs = np.log1p(stays_of[step])
+        low, usual, high = np.quantile(logs, [0.25, 0.5, 0.75], method="inverted_cdf")
+        return order + 2 * math.log1p(((math.log1p(stay) - usual) / max(high - low, 0.25)) ** 2)
+
+    surprises = {job_id: [surprise(*taken) for taken in steps[job_id]] for job_id in steps}
+    return {job_id: mean(own) + max(own) - math.log(len(own)) for job_id, own in surprises.items()}
+
+
+def test_rare_steps_and_long_histories_count_in_full_when_tasks_share_them(spark):
+    histories = {f"usual-{i}": (["QUEUED", "RUNNING", "STOPPED"], [5 + i, 90]) for i in range(50)}
+    for i in range(210):
+        histories[f"odd-{i}"] = ["QUEUED", f"error {i % 70}", "STOPPED"], [1 + i, 300 - i]
+    histories["endless"] = ["RUNNING", "RESIZING"] * 1100, [1 + i % 37 for i in range(2199)]
+    messages = (
+        {"job_id": job_id, "job_status": status, "timestamp_ms": second * SECOND_MS}
+        for job_id, (statuses, stays) in histories.items()
+        for status, second in zip(statuses, accumulate(stays, initial=0), strict=True)
+    )
+    with settings(spark, {TASK_ROWS_SETTING: "500"}):
+        ranked = rank_histories(frame(spark, "job_messages", *messages)).collect()
+    assert sorted((job.job_id, job.n_steps) for job in ranked) == sorted(
+        (job_id, len(statuses) + 1) for job_id, (statuses, _) in histories.items()
+    )
+    scores = {job.job_id: job.score for job in ranked}
+    assert scores == pytest.approx(plain_scores(histories), abs=1e-6)
+
+
 def test_every_job_with_a_status_is_ranked_by_its_score(spark, tables):
     ranked = queries.unusual_job_histories(spark, tables.path).orderBy("rank").collect()
     events = tables.rows("job_status_events") + tables.rows("workflow_status_events")

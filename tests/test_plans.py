@@ -2,11 +2,12 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import MINUTE_MS
 from eventlens.operators.batches import pending_rows
-from eventlens.operators.hot_keys import HOT_KEY_ROWS_SETTING
+from eventlens.operators.hot_keys import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING
 from eventlens.operators.pages import group_values
 from eventlens.operators.windows import TWO_HOURS_HOURLY
 from eventlens.plans.joblogs import queries as joblogs
@@ -103,6 +104,21 @@ def test_the_history_of_one_endless_job_is_shared_among_tasks(spark):
         assert largest_share_of_a_task(status_spells(messages)) < 0.4
 
 
+@pytest.mark.parametrize(("n_usual", "n_hot"), [(8_000, 0), (24_000, 0), (24_000, 200)])
+def test_more_short_histories_make_more_tasks_and_not_larger_ones(spark, n_usual, n_hot):
+    short = F.floor(F.col("id") / 4).cast("string")
+    messages = spark.range(n_usual + n_hot).select(
+        F.when(F.col("id") < n_usual, short).otherwise("endless").alias("job_id"),
+        (F.col("id") * MINUTE_MS).alias("timestamp_ms"),
+        (F.col("id") % 4).cast("string").alias("job_status"),
+    )
+    with settings(spark, {TASK_ROWS_SETTING: "1000"}):
+        tasks = status_spells(messages).groupBy(F.spark_partition_id()).count().collect()
+    sizes = [task["count"] for task in tasks]
+    assert sum(sizes) == n_usual + n_hot
+    assert max(sizes) < 1300
+
+
 def test_the_pages_of_one_flood_of_copies_are_shared_among_tasks(spark):
     copies = spark.range(2_000_000).select(F.lit("k").alias("key"), F.lit(0).alias("t"))
     assert largest_share_of_a_task(group_values(copies, ["key"], time="t")) < 0.4
